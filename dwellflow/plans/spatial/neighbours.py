@@ -1,0 +1,146 @@
+"""Nearest-neighbour searches, as equi-joins on the cubes of a spatial grid."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from dwellflow.functions.sphere import chord_m, cube, cubes_around, distance_m, is_placed, point
+from dwellflow.operators.lineage import materialize, measure
+from dwellflow.operators.sizing import as_lookup
+from dwellflow.plans.geography.places import CITY, with_city_columns
+from dwellflow.plans.market.ads import priced_homes, stored_ads
+from dwellflow.sources.warehouse import Warehouse
+
+CITY_RADIUS_M = 20_000
+
+COMPARABLES = 5
+COMPARABLE_RADIUS_M = 2_000
+COMPARABLE_AREA_RATIO = 1.25
+
+# A search uses the smallest of these cubes, in metres, whose side is at least twice its reach.
+_CUBE_SIDES = (4, 16, 64, 256, 1_024, 4_096)
+_CURVE_NEIGHBOURS = 6
+
+_KIND = ["building_type", "is_rental"]
+_SITE = [*_KIND, "latitude", "longitude", "area"]
+_SPOT = [*_KIND, "band", "latitude", "longitude"]
+
+
+def nearest_city_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the nearest city for ads whose city code is unknown or lies over 20 km from their coordinates."""
+    data = Warehouse(spark, data_dir)
+    cities = data.read(CITY.table).withColumn("city_point", F.when(is_placed(), point()))
+    ads = stored_ads(data).where(is_placed()).withColumn("point", point())
+    fault = F.when(F.isnull("is_known"), "unknown_code").when(
+        distance_m("point", "city_point") > CITY_RADIUS_M, "far_from_city"
+    )
+    faulty = (
+        with_city_columns(ads, cities, "city_point", "true AS is_known")
+        .select("ad_id", "city_insee_code", fault.alias("fault"), "point", cube("point", CITY_RADIUS_M).alias("cube"))
+        .where("fault IS NOT NULL")
+    )
+    city_reach = cities.where("city_point IS NOT NULL").select(
+        F.col("city_insee_code").alias("code"),
+        "city_point",
+        F.explode(cubes_around("city_point", CITY_RADIUS_M, CITY_RADIUS_M)).alias("city_cube"),
+    )
+    distance = distance_m("point", "city_point")
+    return (
+        faulty.join(as_lookup(city_reach), F.expr("cube = city_cube") & (distance <= CITY_RADIUS_M), "left")
+        .groupBy("ad_id", "city_insee_code", "fault")
+        .agg(F.min(F.struct(distance.alias("metres"), "code")).alias("nearest"))
+        .selectExpr(
+            "ad_id", "city_insee_code", "fault", "nearest.code AS nearest_city_code", "int(nearest.metres + 0.5D) AS distance_m"
+        )
+    )
+
+
+def comparable_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value every advertised home by the five nearest ads of its type, deal and about its size within 2 km.
+
+    Ads on the very same spot do not count. Homes equal in all that matters form a *site*, which is searched
+    once and offers only its five smallest ids. Each site searches only as far as five comparables are known
+    to lie, so the work per home stays level however dense a city is, and the result is still exact.
+    """
+    homes = priced_homes(Warehouse(spark, data_dir)).where(is_placed())
+    offers = materialize(
+        homes.withColumn("rank", F.row_number().over(Window.partitionBy(*_SITE).orderBy("ad_id")))
+        .where(f"rank <= {COMPARABLES}")
+        .selectExpr(*_SITE, "ad_id", "unit_price", "rank", f"{_area_band('area')} AS band")
+    )
+    sites = offers.where("rank = 1").selectExpr(*_SPOT, "area", "ad_id AS site_id")
+    side = " ".join(f"WHEN 2 * reach <= {side} THEN {side}" for side in _CUBE_SIDES)
+    sites, figures = measure(
+        sites.join(_reach_of_spots(sites), _SPOT).selectExpr("*", f"CASE {side} END AS side"), sides="collect_set(side)"
+    )
+
+    closest_first = Window.partitionBy("site_id").orderBy("metres", "ad_id")
+    valued_sites = (
+        _offers_in_reach(sites, offers, figures["sides"] or _CUBE_SIDES)
+        .withColumn("rank", F.row_number().over(closest_first))
+        .where(f"rank <= {COMPARABLES}")
+        .groupBy("site_id")
+        .agg(F.expr("sort_array(collect_list(struct(rank, ad_id))).ad_id AS ids"), F.expr("avg(unit_price) AS mean_price"))
+        .join(sites, "site_id")
+    )
+    return homes.join(valued_sites, _SITE, "left").selectExpr(
+        "ad_id",
+        "coalesce(array_size(ids), 0) AS comparable_count",
+        "concat_ws(',', CAST(ids AS array<string>)) AS comparable_ids",
+        "area * mean_price AS estimated_price",
+    )
+
+
+def _area_band(area: str, shift: float = 0.0) -> str:
+    """Bands just narrow enough that any two areas in one are comparable, whatever the rounding."""
+    return f"int(floor((log({COMPARABLE_AREA_RATIO}D, {area}) + {shift}D) * 1.000001D))"
+
+
+def _reach_of_spots(sites: DataFrame) -> DataFrame:
+    """For each spot and area band, a ``reach`` in metres that holds five comparables, or else the full radius.
+
+    Any five other spots of the band prove such a reach; the neighbours along a Z-order curve prove a tight one.
+    """
+    spots = sites.select(*_SPOT).distinct().withColumn("point", point())
+    bits = spots.selectExpr("*", "floor((latitude + 90) * 1e6) AS rows", "floor((longitude + 180) * 1e6) AS columns")
+    for width in (16, 8, 4, 2, 1):
+        # Each step doubles the gaps between the bits, until a zero follows every one of them.
+        mask = (2**64 - 1) // (2**width + 1)
+        bits = bits.withColumns({name: F.expr(f"({name} | shiftleft({name}, {width})) & {mask}") for name in ("rows", "columns")})
+    stretches = (
+        bits.selectExpr(*spots.columns, "rows | shiftleft(columns, 1) AS curve")
+        .repartitionByRange(*_KIND, "band", "curve")
+        .withColumn("stretch", F.spark_partition_id())
+    )
+    along_curve = Window.partitionBy("stretch", *_KIND, "band").orderBy("curve", "latitude", "longitude")
+    steps = [step for step in range(-_CURVE_NEIGHBOURS, _CURVE_NEIGHBOURS + 1) if step]
+    neighbours = {f"neighbour_{index}": F.lead("point", step).over(along_curve) for index, step in enumerate(steps)}
+    fifth = f"get(sort_array(filter(chords, metres -> metres >= 1)), {COMPARABLES - 1})"
+    # One metre more takes in all that ties with the fifth once distances are rounded.
+    return (
+        stretches.withColumns(neighbours)
+        .withColumn("chords", F.array(*[chord_m("point", name) for name in neighbours]))
+        .selectExpr(*_SPOT, f"least({fifth}, {COMPARABLE_RADIUS_M}) + 1 AS reach")
+    )
+
+
+def _offers_in_reach(sites: DataFrame, offers: DataFrame, sides: list[int] | tuple[int, ...]) -> DataFrame:
+    """The comparable offers within each site's reach, with their distance in whole ``metres``."""
+    bands = f"sequence({_area_band('area', -1.000001)}, {_area_band('area', 1.000001)})"
+    searches = (
+        sites.withColumn("origin", point())
+        .withColumn("cube", F.explode(cubes_around("origin", "reach", "side")))
+        .selectExpr(*_KIND, "side", "cube.*", f"explode({bands}) AS band", "site_id", "origin", "reach", "area AS own_area")
+    )
+    shelves = (
+        offers.withColumn("point", point())
+        .withColumn("side", F.explode(F.lit(sorted(sides))))
+        .withColumn("cube", cube("point", "side"))
+        .select(*_KIND, "side", "cube.*", "band", "point", "area", "ad_id", "unit_price")
+    )
+    is_similar = F.expr(f"greatest(area, own_area) <= {COMPARABLE_AREA_RATIO}D * least(area, own_area)")
+    return (
+        searches.join(shelves.hint("merge"), [*_KIND, "side", "x", "y", "z", "band"])
+        .where(is_similar & (chord_m("origin", "point") <= F.col("reach")))
+        .select("site_id", "ad_id", "unit_price", (distance_m("origin", "point") + 0.5).cast("int").alias("metres"))
+        .where(f"metres BETWEEN 1 AND {COMPARABLE_RADIUS_M}")
+    )
