@@ -30,7 +30,7 @@ PAGE_BOUNDS = (
     f"{_SKIP} + greatest(coalesce(query_params.page_size, {DEFAULT_PAGE_SIZE}), 0) AS last",
 )
 
-_BLOCK = 32
+_SMALL_BLOCK, _LARGE_BLOCK = 32, 32_768
 
 
 def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +94,19 @@ def cut_pages(calls: DataFrame, rows: DataFrame, keys: list[str], order: str) ->
 def join_pages(calls: DataFrame, positioned: DataFrame, keys: list[str]) -> DataFrame:
     """Join calls that know their ``list_size`` with rows that know their ``position``; adds ``page_position``.
 
-    Pages and rows meet in blocks of positions, so a page costs the same at any depth.
+    Pages and rows meet in blocks of positions, so a page costs the same at any depth. Huge pages use large blocks.
     """
-    blocks = f"explode(sequence((skip + 1) DIV {_BLOCK}, least(last, list_size) DIV {_BLOCK})) AS block"
-    pages, figures = measure(calls.where("skip < least(last, list_size)").selectExpr("*", blocks))
+    pages, figures = measure(
+        calls.where("skip < last AND skip < list_size")
+        .withColumn("last", F.least("last", "list_size"))
+        .selectExpr("*", f"if(last - skip > {_LARGE_BLOCK}, {_LARGE_BLOCK}, {_SMALL_BLOCK}) AS width")
+        .selectExpr("*", "explode(sequence((skip + 1) DIV width, last DIV width)) AS block"),
+        widths="collect_set(width)",
+    )
     return (
-        positioned.selectExpr("*", f"position DIV {_BLOCK} AS block")
-        .join(broadcast_if_few(pages, figures["rows"]), [*keys, "block"])
+        positioned.withColumn("width", F.explode(F.lit(figures["widths"] or [_SMALL_BLOCK])))
+        .selectExpr("*", "position DIV width AS block")
+        .join(broadcast_if_few(pages, figures["rows"]), [*keys, "width", "block"])
         .where("position > skip AND position <= last")
         .selectExpr("*", "CAST(position - skip AS int) AS page_position")
     )

@@ -166,7 +166,8 @@ def _shelved_ads(ads: DataFrame, searches: DataFrame, shapes: list[list[bool]])
         ", ".join(f"if({is_set}, {name}, NULL) AS {name}" for name, is_set in zip(EQUALITY_FILTERS, shape, strict=True))
         for shape in shapes or [[True] * len(EQUALITY_FILTERS)]
     ]
-    shelf = f"explode(array({', '.join(f'struct({fields})' for fields in shelves)})) AS shelf"
+    # An ad without a letter yields the same shelf for the shapes with and without that filter.
+    shelf = f"explode(array_distinct(array({', '.join(f'struct({fields})' for fields in shelves)}))) AS shelf"
     entries = ads.selectExpr("ad_id", "price", "area", shelf).join(searches, "shelf", "left_semi")
 
     edges = (

@@ -1,7 +1,7 @@
 """Types of city markets, found by k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions.codes import class_score, is_letter
@@ -44,8 +44,10 @@ def segment_city_markets(
         with_city_columns(profiles, data.read(CITY.table), how="inner").sortWithinPartitions("city_insee_code"),
         **{f"{moment}_{name}": f"{moment}({name})" for name in FEATURES for moment in ("avg", "stddev_pop")},
     )
-    if figures["rows"]:
-        scaled = cities.withColumn("features", F.array(*[_standardised(name, figures) for name in FEATURES]))
+    varying = [name for name in FEATURES if (figures[f"stddev_pop_{name}"] or 0) > _NO_SPREAD]
+    if varying:
+        standardised = [(F.col(name) - figures[f"avg_{name}"]) / figures[f"stddev_pop_{name}"] for name in varying]
+        scaled = cities.withColumn("features", F.array(*map(F.zeroifnull, standardised)))
         model = KMeans(k=segments, seed=1, maxIter=200, tol=5e-3).fit(scaled)
         cities = materialize(model.transform(scaled).selectExpr(*cities.columns, "prediction + 1 AS segment_no"))
     else:
@@ -53,8 +55,3 @@ def segment_city_markets(
     centres = cities.groupBy("segment_no").agg(F.count("*").alias("city_count"), *[F.avg(name).alias(name) for name in FEATURES])
     Warehouse.for_output(spark, output_dir).replace("city_segments", centres)
     return cities
-
-
-def _standardised(name: str, figures: dict) -> Column:
-    spread = figures[f"stddev_pop_{name}"]
-    return F.zeroifnull((F.col(name) - figures[f"avg_{name}"]) / spread) if spread > _NO_SPREAD else F.lit(0.0)
