@@ -1,19 +1,21 @@
 """Strict JSON parsing, and lenient reading of the values inside.
 
 Producers send loosely typed JSON: a price may be ``12.5`` or ``"12.5"``, while a city code must be
-text. A document is therefore parsed once into a VARIANT, which remembers each value's JSON type.
+text. Each member of an object is therefore parsed into a VARIANT column ``json_<key>``, which remembers
+its JSON type, beside a column ``text_<key>`` that is set only for JSON strings.
 
-A *form* takes the SQL of one VARIANT value and returns the SQL of its typed reading, which is null
-when the value does not have that form. Forms are SQL text so that they nest freely.
+A *form* takes a key and returns the SQL of that member's typed reading, which is null when the member
+does not have the form. Forms are SQL text so that they nest freely.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.functions.codes import BUILDING_TYPES, LETTERS
 from dwellflow.functions.times import EPOCH
+from dwellflow.operators.lineage import evaluate_once
 
 Form = Callable[[str], str]
 
@@ -34,34 +36,76 @@ _PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
-    """Keep the named columns from being computed again by every later filter.
+def parse_documents(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``document``: the text of `column` as a VARIANT, or null unless it is exactly one JSON value.
 
-    Spark pushes a filter below a projection by copying the projected expressions into it. Passing
-    the columns through a one-row generator stops that for them; other filters still reach the scan.
+    Bare ``NaN``, ``Infinity`` and ``-Infinity`` are numbers. Of a repeated key the last one counts.
     """
-    others = [name for name in rows.columns if name not in names]
-    return rows.selectExpr(*others, f"inline_outer(array(struct({', '.join(names)})))")
+    parsed = rows.withColumn("_parsed", _sealed(rows, column, "variant"))
+    is_whole = _is_whole(column, "try_variant_get(get(_parsed, 1), '$.seal', 'bigint')")
+    document = f"CASE WHEN {is_whole} THEN get(_parsed, 0) END AS document"
+    return evaluate_once(parsed.selectExpr(*rows.columns, document), "document")
 
 
-def parse_documents(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``document``: the text of `column` as a VARIANT, or null unless it is exactly one JSON value.
+def parse_objects(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """Add the members under `keys` of the JSON in `column`, ``is_object`` and ``is_json``.
+
+    Texts are judged as by ``parse_documents``, but this is faster, as all other members are skipped.
+    """
+    layout = f"struct<{', '.join(['seal: bigint', *[f'{key}: variant' for key in keys]])}>"
+    is_whole = _is_whole(column, "get(_parsed, 1).seal")
+    objects = rows.withColumn("_parsed", _sealed(rows, column, layout)).selectExpr(
+        *rows.columns, f"CASE WHEN {is_whole} THEN get(_parsed, 0) END AS _object"
+    )
+    # Only the few texts that are no object are parsed a second time.
+    others = evaluate_once(objects, "_object").withColumn(
+        "_other", F.when(F.isnull("_object"), _sealed(rows, column, "variant"))
+    )
+    is_other_value = _is_whole(column, "try_variant_get(get(_other, 1), '$.seal', 'bigint')")
+    is_json = F.expr(f"_object IS NOT NULL OR ({is_other_value}) IS TRUE")
+    return _unpack(others.withColumn("is_json", is_json).drop("_other"), keys)
+
+
+def with_members(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """Add the members under `keys` of the VARIANT in `column`, and ``is_object``."""
+    layout = f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
+    return _unpack(evaluate_once(rows.selectExpr("*", f"try_cast({column} AS {layout}) AS _object"), "_object"), keys)
+
+
+def with_readings(rows: DataFrame, readings: Mapping[str, str]) -> DataFrame:
+    """Add a column for each of many readings.
+
+    Whole-stage code generation would fuse them into one method, too large for the JVM to compile. A lambda
+    in one of them keeps this projection out of it, and Spark then generates several small methods.
+    """
+    (first, sql), *others = readings.items()
+    return rows.selectExpr(
+        "*", f"transform(array({sql}), value -> value)[0] AS {first}", *[f"{sql} AS {name}" for name, sql in others]
+    )
+
+
+def _sealed(rows: DataFrame, column: str, element: str) -> Column:
+    """Parse a list of the text and an object with its checksum.
 
-    Bare ``NaN``, ``Infinity`` and ``-Infinity`` are numbers. Of a repeated key the last one counts,
-    for which repeated keys are allowed in the session.
+    Spark's parser stops after the first value and ignores the rest. The checksum comes back in second
+    place only if nothing trails that value.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value and ignores the rest. So the text goes into a list ahead of
-    # its own checksum, and the checksum only comes back in second place if nothing trails the value.
-    checksum = f"CAST(xxhash64({column}) AS string)"
-    wrapped = F.expr(f"concat('[', {column}, ',', {checksum}, ']')")
-    # The parser also takes bare +INF, -INF and +Infinity, which no producer's JSON library reads.
+    wrapped = F.expr(f"""concat('[', {column}, ', {{"seal": ', xxhash64({column}), '}}]')""")
+    return F.from_json(wrapped, f"array<{element}>", _PARSER_OPTIONS)
+
+
+def _is_whole(column: str, seal: str) -> str:
+    # The parser also takes bare +INF, -INF and +Infinity, which are not among the allowed words.
     foreign_number = f"""(contains({column}, 'INF') OR contains({column}, '+Inf'))
         AND regexp_replace({column}, r'{_STRING_LITERAL}', '') RLIKE 'INF|[+]Inf'"""
-    document = f"""CASE WHEN try_cast(get(_parsed, 1) AS string) = {checksum} AND NOT ({foreign_number})
-        THEN get(_parsed, 0) END"""
-    parsed = rows.withColumn("_parsed", F.from_json(wrapped, "array<variant>", _PARSER_OPTIONS))
-    return evaluate_once(parsed.selectExpr(*rows.columns, f"{document} AS document"), "document")
+    return f"{seal} = xxhash64({column}) AND NOT ({foreign_number})"
+
+
+def _unpack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    members = [f"_object.{key} AS json_{key}" for key in keys]
+    texts = [f"{string_in(f'_object.{key}')} AS text_{key}" for key in keys]
+    return rows.selectExpr("*", *members, *texts, "_object IS NOT NULL AS is_object").drop("_object")
 
 
 def encode_object(fields: Iterable[Column | str]) -> Column:
@@ -69,83 +113,71 @@ def encode_object(fields: Iterable[Column | str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def member(path: str, of: str = "document") -> str:
-    """The value under a dotted `path` of keys; null if there is none."""
-    return f"try_variant_get({of}, '$.{path}', 'variant')"
-
-
-def with_members(rows: DataFrame, keys: Iterable[str], of: str = "document") -> DataFrame:
-    """Add a VARIANT column ``json_<key>`` for each of the `keys` of the object in column `of`."""
-    return rows.selectExpr("*", *[f"{member(key, of)} AS json_{key}" for key in keys])
-
-
-def elements(path: str) -> str:
-    """The elements of the document's list under `path`; null if there is no list."""
-    return f"try_variant_get(document, '$.{path}', 'array<variant>')"
+def elements(key: str) -> str:
+    """The elements of the document's list under `key`; null if there is no list."""
+    return f"try_variant_get(document, '$.{key}', 'array<variant>')"
 
 
-def is_object(value: str) -> str:
-    """Whether the value is a JSON object; only those can be cast to a struct."""
-    return f"(try_cast({value} AS struct<_: variant>) IS NOT NULL)"
+def holds_object(variant: str) -> str:
+    """Whether a VARIANT is a JSON object; only those can be cast to a struct."""
+    return f"(try_cast({variant} AS struct<_: variant>) IS NOT NULL)"
 
 
-def is_text(value: str) -> str:
-    """Whether the value is a JSON string."""
-    return f"(schema_of_variant({value}) = 'STRING')"
+def string_in(variant: str) -> str:
+    """The content of a VARIANT that is a JSON string."""
+    return f"(CASE WHEN schema_of_variant({variant}) = 'STRING' THEN CAST({variant} AS string) END)"
 
 
-def is_given(value: str) -> str:
-    """Whether the value is neither absent nor JSON null."""
-    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
+def is_given(key: str) -> str:
+    """Whether the member is neither absent nor JSON null."""
+    return f"(json_{key} IS NOT NULL AND NOT is_variant_null(json_{key}))"
 
 
-def text(value: str) -> str:
+def text(key: str) -> str:
     """A JSON string, never a number."""
-    return f"(CASE WHEN {is_text(value)} THEN CAST({value} AS string) END)"
+    return f"text_{key}"
 
 
-def letter(value: str) -> str:
+def letter(key: str) -> str:
     """Exactly one of the class letters."""
-    return f"(CASE WHEN CAST({value} AS string) IN {LETTERS} THEN CAST({value} AS string) END)"
+    return f"(CASE WHEN text_{key} IN {LETTERS} THEN text_{key} END)"
 
 
-def number(value: str) -> str:
+def number(key: str) -> str:
     """A JSON number, a boolean as 1 or 0, or text that spells a decimal, an infinity or NaN."""
-    return f"""(CASE WHEN NOT {is_text(value)} THEN try_cast({value} AS double)
-        WHEN CAST({value} AS string) RLIKE r'{NUMBER_TEXT}'
-        THEN coalesce(try_cast({value} AS double), double('nan')) END)"""
+    return f"""(CASE WHEN text_{key} IS NULL THEN try_cast(json_{key} AS double)
+        WHEN text_{key} RLIKE r'{NUMBER_TEXT}' THEN coalesce(try_cast(text_{key} AS double), double('nan')) END)"""
 
 
-def whole(value: str) -> str:
+def whole(key: str) -> str:
     """A number without a fraction that fits 32 bits."""
-    return f"(CASE WHEN {number(value)} % 1 = 0 THEN try_cast({number(value)} AS int) END)"
+    return f"(CASE WHEN {number(key)} % 1 = 0 THEN try_cast({number(key)} AS int) END)"
 
 
-def truncated(value: str) -> str:
+def truncated(key: str) -> str:
     """A JSON number without its fraction, or the text of an integer, within 32 bits."""
-    return f"""(CASE WHEN if({is_text(value)}, CAST({value} AS string) RLIKE r'{INTEGER_TEXT}',
-                             schema_of_variant({value}) <> 'BOOLEAN')
-        THEN try_cast(try_cast({value} AS double) AS int) END)"""
+    return f"""(CASE WHEN text_{key} RLIKE r'{INTEGER_TEXT}' THEN try_cast(text_{key} AS int)
+        WHEN text_{key} IS NULL AND schema_of_variant(json_{key}) <> 'BOOLEAN'
+        THEN try_cast(try_cast(json_{key} AS double) AS int) END)"""
 
 
-def building_code(value: str) -> str:
+def building_code(key: str) -> str:
     """A whole number that is the code of a building type."""
     codes = ", ".join(f"{code}D, {code}" for code in BUILDING_TYPES.values())
-    return f"try_element_at(map({codes}), {number(value)})"
+    return f"try_element_at(map({codes}), {number(key)})"
 
 
-def building_name_or_code(value: str) -> str:
+def building_name_or_code(key: str) -> str:
     """The code of a building type that is given by its exact name or by its code."""
     names = ", ".join(f"'{name}', {code}" for name, code in BUILDING_TYPES.items())
-    return f"coalesce(try_element_at(map({names}), CAST({value} AS string)), {building_code(value)})"
+    return f"coalesce(try_element_at(map({names}), text_{key}), {building_code(key)})"
 
 
-def flag(value: str) -> str:
+def flag(key: str) -> str:
     """A boolean, the number 1 or 0, or a word for yes or no in any case."""
-    word = f"lower(CAST({value} AS string))"
-    return f"""(CASE WHEN NOT {is_text(value)}
-        THEN CASE try_cast({value} AS double) WHEN 1 THEN true WHEN 0 THEN false END
-        WHEN {word} IN {TRUE_WORDS} THEN true WHEN {word} IN {FALSE_WORDS} THEN false END)"""
+    words = ", ".join([f"'{word}', true" for word in TRUE_WORDS] + [f"'{word}', false" for word in FALSE_WORDS])
+    return f"""if(text_{key} IS NULL, try_element_at(map(1D, true, 0D, false), try_cast(json_{key} AS double)),
+        try_element_at(map({words}), lower(text_{key})))"""
 
 
 def date_from_text(string: str) -> str:
@@ -158,9 +190,9 @@ def time_from_text(string: str) -> str:
     return f"try_cast(regexp_extract({string}, r'{TIME_TEXT}', 1) AS timestamp_ntz)"
 
 
-def time(value: str) -> str:
+def time(key: str) -> str:
     """Text with an ISO date or date and time, or a JSON integer of epoch seconds."""
-    seconds = f"try_cast({value} AS bigint)"
-    return f"""(CASE WHEN {is_text(value)} THEN {time_from_text(f"CAST({value} AS string)")}
-        WHEN schema_of_variant({value}) = 'BIGINT' AND {seconds} >= {FIRST_SECOND} AND {seconds} <= {LAST_SECOND}
+    seconds = f"try_cast(json_{key} AS bigint)"
+    return f"""(CASE WHEN text_{key} IS NOT NULL THEN {time_from_text(f"text_{key}")}
+        WHEN schema_of_variant(json_{key}) = 'BIGINT' AND {seconds} >= {FIRST_SECOND} AND {seconds} <= {LAST_SECOND}
         THEN {EPOCH} + INTERVAL '1' SECOND * {seconds} END)"""

@@ -4,7 +4,7 @@ Neighbour searches place points in three-dimensional space and cut that into cub
 degrees, cubes need no special case at the poles or at the date line.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
@@ -57,13 +57,13 @@ def cube(of: str, side: str | float) -> Column:
     return F.expr(f"struct({', '.join(f'CAST(floor({of}.{axis} / {side}) AS int) AS {axis}' for axis in _AXES)})")
 
 
-def cubes_around(of: str, reach: str | float, side: str | float) -> Column:
-    """All cubes with that `side` that could hold something within `reach` metres of the point."""
-    xs, ys, zs = (
-        f"sequence(int(floor(({of}.{axis} - {reach}) / {side})), int(floor(({of}.{axis} + {reach}) / {side})))"
-        for axis in _AXES
-    )
-    return F.expr(
-        f"flatten(flatten(transform({xs}, x -> transform({ys}, y -> transform({zs}, z -> "
-        "named_struct('x', x, 'y', y, 'z', z))))))"
-    )
+def with_cubes_around(rows: DataFrame, of: str, reach: str | float, side: str | float) -> DataFrame:
+    """Repeat each row for every ``cube`` with that `side` that comes within `reach` metres of its point."""
+    spanned, squared_gaps = rows, []
+    for axis in _AXES:
+        first, last = (f"int(floor(({of}.{axis} {sign} {reach}) / {side}))" for sign in "-+")
+        spanned = spanned.selectExpr("*", f"explode(sequence({first}, {last})) AS _{axis}")
+        gap = f"greatest(abs((_{axis} + 0.5D) * {side} - {of}.{axis}) - {side} / 2, 0)"
+        squared_gaps.append(f"{gap} * {gap}")
+    touched = spanned.where(f"sqrt({' + '.join(squared_gaps)}) <= {reach}")
+    return touched.selectExpr(*rows.columns, f"struct({', '.join(f'_{axis} AS {axis}' for axis in _AXES)}) AS cube")

@@ -1,4 +1,4 @@
-"""Computing an intermediate result once, in a way that survives the loss of executors."""
+"""Computing an intermediate result only once."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from dwellflow.session import checkpoint_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared checkpoint folder."""
+    """Compute the rows now and keep them in the shared checkpoint folder, where they outlive any executor."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -17,3 +17,13 @@ def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     observation = Observation()
     figures = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **aggregates}.items()]
     return materialize(rows.observe(observation, *figures)), observation.get
+
+
+def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep the named columns from being computed again by every later filter.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. Passing
+    the columns through a one-row generator stops that for them; other filters still reach the scan.
+    """
+    others = [name for name in rows.columns if name not in names]
+    return rows.selectExpr(*others, f"inline_outer(array(struct({', '.join(names)})))")

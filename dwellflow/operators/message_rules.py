@@ -10,6 +10,7 @@ from dwellflow.functions.codes import HOME_TYPES
 from dwellflow.functions.draws import drawn_letter
 from dwellflow.functions.measures import INFINITY, price_per_m2, with_class_scores
 from dwellflow.functions.times import moment
+from dwellflow.operators.lineage import evaluate_once
 from dwellflow.sources.schemas import MESSAGE_KEY
 from dwellflow.sources.topics import SALES_TOPIC
 
@@ -42,30 +43,24 @@ def route(sales_topic: str = SALES_TOPIC) -> Column:
     return F.when(F.col("topic") == sales_topic, SALE).otherwise(LISTING)
 
 
-def object_messages(messages: DataFrame) -> DataFrame:
-    """The messages whose payload is a JSON object, with their ``route`` and parsed ``document``."""
-    return js.parse_documents(messages.withColumn("route", route()), "payload").where(js.is_object("document"))
+def object_messages(messages: DataFrame, *keys: str) -> DataFrame:
+    """The messages whose payload is a JSON object, with their ``route`` and the members under `keys`."""
+    return js.parse_objects(messages.withColumn("route", route()), "payload", keys).where("is_object")
 
 
 def judge_messages(messages: DataFrame, sales_topic: str = SALES_TOPIC) -> DataFrame:
     """Add each message's ``route``, typed fields, ``is_well_formed`` and ``verdict``, in one pass.
 
     The verdict is ``accepted`` or the reason for rejection; no payload raises an error. ``listed_at`` is
-    when a listing was last seen or else published, and ``sold_at`` is the date that a sale names.
+    when a listing was last seen or else published, and ``stated_date`` is the unchecked text of its date.
     """
     routed = messages.withColumn("route", route(sales_topic))
-    members = js.with_members(js.parse_documents(routed, "payload"), _FIELDS)
     readings = _readings()
-    typed = members.selectExpr(
-        *routed.columns,
-        *[f"{sql} AS {name}" for name, sql in readings.items()],
-        *[f"{js.is_given(f'json_{name}')} AS has_{name}" for name in (*_COORDINATES, *_LETTER_FIELDS, "rooms_count")],
-        "document IS NOT NULL AS is_json",
-        f"{js.is_object('document')} AS is_object",
-    )
+    given = {f"has_{name}": js.is_given(name) for name in (*_COORDINATES, *_LETTER_FIELDS, "rooms_count")}
+    typed = js.with_readings(js.parse_objects(routed, "payload", _FIELDS), readings | given)
     checked = typed.selectExpr("*", f"({_well_formed()}) IS TRUE AS is_well_formed")
     judged = checked.selectExpr(*routed.columns, *readings, "is_well_formed", f"{_verdict()} AS verdict")
-    return js.evaluate_once(judged, *readings, "is_well_formed", "verdict")
+    return evaluate_once(judged, *readings, "is_well_formed", "verdict")
 
 
 def _by_route(sale: str, listing: str) -> str:
@@ -73,18 +68,16 @@ def _by_route(sale: str, listing: str) -> str:
 
 
 def _readings() -> dict[str, str]:
-    was_seen = f"{js.is_given('json_last_seen')} AND CAST(json_last_seen AS string) <> ''"
+    was_seen = f"{js.is_given('last_seen')} AND {js.text('last_seen')} IS DISTINCT FROM ''"
     return {
-        "city_insee_code": js.text("json_city_insee_code"),
-        "building_type": _by_route(js.truncated("json_building_type"), js.building_name_or_code("json_building_type")),
-        "rooms_count": _by_route(js.truncated("json_rooms_count"), js.whole("json_rooms_count")),
-        **{name: js.number(f"json_{name}") for name in ("price", "area", *_COORDINATES)},
-        **{name: js.letter(f"json_{name}") for name in _LETTER_FIELDS},
-        "is_rent": js.flag("json_is_rent"),
-        "listed_at": _by_route(
-            "NULL", f"if({was_seen}, {js.time('json_last_seen')}, {js.time('json_publication_date')})"
-        ),
-        "sold_at": _by_route(js.date_from_text("CAST(json_publication_date AS string)"), "NULL"),
+        "city_insee_code": js.text("city_insee_code"),
+        "building_type": _by_route(js.truncated("building_type"), js.building_name_or_code("building_type")),
+        "rooms_count": _by_route(js.truncated("rooms_count"), js.whole("rooms_count")),
+        **{name: js.number(name) for name in ("price", "area", *_COORDINATES)},
+        **{name: js.letter(name) for name in _LETTER_FIELDS},
+        "is_rent": js.flag("is_rent"),
+        "listed_at": _by_route("NULL", f"if({was_seen}, {js.time('last_seen')}, {js.time('publication_date')})"),
+        "stated_date": js.text("publication_date"),
     }
 
 
@@ -121,7 +114,7 @@ def accepted_ads(judged: DataFrame, now: datetime, keep_sale_dates: bool = False
     A sale counts as published `now`, unless `keep_sale_dates` asks for the date that it names.
     """
     is_sale = F.col("route") == SALE
-    dates = ["listed_at", F.col("sold_at").cast("timestamp_ntz")] if keep_sale_dates else ["listed_at"]
+    dates = ["listed_at", F.expr(js.time_from_text("stated_date"))] if keep_sale_dates else ["listed_at"]
     letters = {
         name: F.when(is_sale, drawn_letter(name, "city_insee_code", *MESSAGE_KEY)).otherwise(F.col(name))
         for name in _LETTER_FIELDS

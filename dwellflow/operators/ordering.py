@@ -1,11 +1,14 @@
 """Running figures over ordered groups of any size.
 
 A plain window sorts each group in one task, which fails when one city or one source holds a third of
-the table. Here the rows are cut into evenly filled ranges, *slices*, so that a large group spans many
-tasks. Windows run inside each slice, and a summary of the other slices completes them. Only the first
-and the last group of a slice can continue elsewhere, so at most two summaries per slice are broadcast.
+the table. Here a small sample finds such hot groups and sets *fences* that cut them into evenly filled
+*slices*. Windows run inside each slice, and a summary of the group's other slices completes them. All
+other groups are a single slice, so the rows are still shuffled only once.
+
+There are at most a few slices per shuffle partition, which bounds the fences and summaries to broadcast.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -14,9 +17,13 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dwellflow.operators.lineage import materialize, measure
+from dwellflow.operators.lineage import evaluate_once, materialize, measure
+
+SAMPLE_ONE_IN = 2_000
+SAMPLES_PER_SLICE = 25
+SLICES_PER_PARTITION = 4
 
-_SLICE, _GROUP = "_slice", "_group"
+_HASH, _IS_HOT, _SLICE, _GROUP = "_group_hash", "_is_hot", "_slice", "_group"
 _ROWS_PER_PARTITION = 2**33
 
 
@@ -62,19 +69,29 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    slice_count: int
+    has_hot_groups: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Cut the rows into slices. The cuts come from a sample, so they are fixed by a checkpoint."""
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        sliced, figures = measure(ranged, slice_count=f"coalesce(max({_SLICE}), 0) + 1")
-        return cls(sliced, keys, order, figures["slice_count"])
+        """Slice the hot groups. `rows` is read more than once, so materialize it first if it is costly."""
+        # The hash also leads every sort, which spares most comparisons of the keys themselves.
+        hashed = rows.selectExpr("*", f"xxhash64({', '.join(keys) or 0}) AS {_HASH}")
+        fences, most_fences = _fences(hashed.selectExpr(_HASH, f"struct({', '.join(order)}) AS _place"))
+        if not most_fences:
+            return cls(hashed, keys, order, False)
+
+        # A binary search counts the fences at or before the row.
+        searched = hashed.join(F.broadcast(fences), _HASH, "left")
+        searched = searched.selectExpr("*", f"_fences IS NOT NULL AS {_IS_HOT}", f"0 AS {_SLICE}")
+        for step in (2**bit for bit in reversed(range(most_fences.bit_length()))):
+            is_past = f"get(_fences, {_SLICE} + {step - 1}) <= struct({', '.join(order)})"
+            searched = searched.withColumn(_SLICE, F.expr(f"{_SLICE} + if({is_past}, {step}, 0)"))
+        return cls(evaluate_once(searched.drop("_fences"), _SLICE), keys, order, True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with all figures added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_HASH, _IS_HOT, _SLICE)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Self:
         """Filter the rows or add columns, keeping the slices."""
@@ -85,38 +102,41 @@ class OrderedGroups:
         near, summaries, far, complete = {}, [], {}, {}
         for earlier, folds in ((True, before or {}), (False, after or {})):
             for name, fold in folds.items():
-                near[name] = fold.reduce(fold.value).over(_side([_SLICE, *self.keys], self.order, earlier))
-                if self.slice_count == 1:
-                    complete[name] = fold.combine(F.col(name), F.lit(None))
-                    continue
-                summaries.append(self._summary(fold, earlier).alias(name))
-                far[f"_far_{name}"] = fold.reduce(name).over(_side([_GROUP], [_SLICE], earlier))
-                complete[name] = fold.combine(F.col(name), F.col(f"_far_{name}"))
+                near[name] = fold.reduce(fold.value).over(_side(self._slice_key, self.order, earlier))
+                if self.has_hot_groups:
+                    summaries.append(self._summary(fold, earlier).alias(name))
+                    far[f"_far_{name}"] = fold.reduce(name).over(_side([_GROUP], [_SLICE], earlier))
+                complete[name] = fold.combine(F.col(name), F.col(f"_far_{name}") if far else F.lit(None))
         rows = self.sliced.withColumns(near)
         if far:
-            rows = self._carry(rows, self.sliced.groupBy(_SLICE, *self.keys).agg(*summaries), far)
+            rows = self._carry(rows, self._hot_rows.groupBy(*self._slice_key).agg(*summaries), far)
         return replace(self, sliced=rows.withColumns(complete).drop(*far))
 
     def trail(self, name: str, value: str, length: int) -> Self:
         """Add the list of the never-null `value` of up to `length` rows just before each row, oldest first."""
-
-        def last_few(values: Column) -> Column:
-            return F.reverse(F.slice(F.reverse(values), 1, length))
-
-        inside = Window.partitionBy(_SLICE, *self.keys)
-        from_end = F.row_number().over(inside.orderBy(*map(F.desc, self.order)))
-        tails = (
-            self.sliced.withColumn("_from_end", from_end)
-            .where(f"_from_end <= {length}")
-            .groupBy(_SLICE, *self.keys)
-            .agg(F.expr(f"sort_array(collect_list(struct(_from_end, {value})), false).{value} AS _tail"))
-        )
-        earlier_slices = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(-length, -1)
+        inside = Window.partitionBy(*self._slice_key)
         near = F.collect_list(value).over(inside.orderBy(*self.order).rowsBetween(-length, -1))
-        far = F.flatten(F.collect_list("_tail").over(earlier_slices))
-        rows = self._carry(self.sliced.withColumn(name, near), tails, {"_far": far})
-        joined = last_few(F.coalesce(F.concat("_far", name), name))
-        return replace(self, sliced=rows.withColumn(name, joined).drop("_far"))
+        rows = self.sliced.withColumn(name, near)
+        if self.has_hot_groups:
+            tails = (
+                self._hot_rows.withColumn("_from_end", F.row_number().over(inside.orderBy(*map(F.desc, self.order))))
+                .where(f"_from_end <= {length}")
+                .groupBy(*self._slice_key)
+                .agg(F.expr(f"sort_array(collect_list(struct(_from_end, {value})), false).{value} AS _tail"))
+            )
+            earlier_slices = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(-length, -1)
+            rows = self._carry(rows, tails, {"_far": F.flatten(F.collect_list("_tail").over(earlier_slices))})
+            last_few = f"reverse(slice(reverse(coalesce(concat(_far, {name}), {name})), 1, {length}))"
+            rows = rows.withColumn(name, F.expr(last_few)).drop("_far")
+        return replace(self, sliced=rows)
+
+    @property
+    def _slice_key(self) -> list[str]:
+        return [_HASH, _SLICE, _IS_HOT, *self.keys] if self.has_hot_groups else [_HASH, *self.keys]
+
+    @property
+    def _hot_rows(self) -> DataFrame:
+        return self.sliced.where(_IS_HOT)
 
     def _summary(self, fold: Fold, earlier: bool) -> Column:
         if not fold.depends_on_order:
@@ -125,18 +145,32 @@ class OrderedGroups:
         return (F.max_by if earlier else F.min_by)(fold.value, position)
 
     def _carry(self, rows: DataFrame, summaries: DataFrame, far: Mapping[str, Column]) -> DataFrame:
-        """Hand each piece of a group that spans slices the `far` figures of its other pieces."""
+        """Hand the rows of each slice the `far` figures, which are computed from the summaries of all slices."""
         # Structs are equal also where their fields are null, which plain join keys are not.
-        group = F.struct(*self.keys) if self.keys else F.expr(f"{_SLICE} >= 0")
-        carried = (
-            summaries.withColumn(_GROUP, group)
-            .withColumns({**far, "_pieces": F.count("*").over(Window.partitionBy(_GROUP))})
-            .where("_pieces > 1")
-            .select(_SLICE, _GROUP, *far)
-        )
+        group = F.struct(_HASH, *self.keys)
+        carried = summaries.withColumn(_GROUP, group).withColumns(far).select(_SLICE, _GROUP, *far)
         return rows.withColumn(_GROUP, group).join(F.broadcast(carried), [_SLICE, _GROUP], "left").drop(_GROUP)
 
 
+def _fences(places: DataFrame) -> tuple[DataFrame | None, int]:
+    """The sorted fences of each hot group, and the length of the longest such list."""
+    draw = f"pmod(xxhash64({_HASH}, _place), {{}}) = 0"
+    sample, figures = measure(places.where(draw.format(SAMPLE_ONE_IN)))
+    if figures["rows"] <= SAMPLES_PER_SLICE:
+        return None, 0
+    most_slices = SLICES_PER_PARTITION * int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    thinning = math.ceil(figures["rows"] / (most_slices * SAMPLES_PER_SLICE))
+    fences, figures = measure(
+        sample.where(draw.format(SAMPLE_ONE_IN * thinning))
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {_HASH} ORDER BY _place) AS _rank")
+        .where(f"_rank % {SAMPLES_PER_SLICE} = 0")
+        .groupBy(_HASH)
+        .agg(F.expr("sort_array(collect_list(_place)) AS _fences")),
+        longest="coalesce(max(size(_fences)), 0)",
+    )
+    return fences, figures["longest"]
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add each row's position in its group, counted from `start`; without keys, in the whole table."""
     counted = OrderedGroups.of(rows, keys, order).scan(before={name: total(F.lit(1))})

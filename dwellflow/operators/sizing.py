@@ -9,14 +9,8 @@ from dwellflow.sources import files
 BROADCAST_ROWS = 500_000
 BROADCAST_FILE_BYTES = 16 * 2**20
 FEW_FILES = 64
-# A Parquet row group is read by one task, and writers fill groups up to about this size.
-ROW_GROUP_BYTES = 128 * 2**20
-
-
-def _file_sizes(rows: DataFrame) -> list[int]:
-    """The sizes of the files behind the rows; none if they are not read from a few files."""
-    paths = rows.inputFiles()
-    return [files.size(rows.sparkSession, path) for path in paths] if len(paths) <= FEW_FILES else []
+# Spark does not split files into pieces smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
@@ -35,8 +29,10 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
 
     Only for frames that have no more rows than their files do.
     """
-    sizes = _file_sizes(dimension)
-    return F.broadcast(dimension) if sizes and sum(sizes) <= BROADCAST_FILE_BYTES else dimension
+    paths = dimension.inputFiles()
+    sizes = (files.size(dimension.sparkSession, path) for path in paths)
+    is_small = 0 < len(paths) <= FEW_FILES and sum(sizes) <= BROADCAST_FILE_BYTES
+    return F.broadcast(dimension) if is_small else dimension
 
 
 def spread(rows: DataFrame, *key: str, like: DataFrame | None = None) -> DataFrame:
@@ -44,6 +40,11 @@ def spread(rows: DataFrame, *key: str, like: DataFrame | None = None) -> DataFra
 
     A stream has no files of its own; `like` names the table that it reads.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = sum(1 + size // ROW_GROUP_BYTES for size in _file_sizes(rows if like is None else like))
+    spark, paths = rows.sparkSession, (rows if like is None else like).inputFiles()
+    if len(paths) > FEW_FILES:
+        return rows
+    cores = spark.sparkContext.defaultParallelism
+    tasks = sum(
+        min(files.row_group_count(spark, path), 1 + files.size(spark, path) // SMALLEST_SPLIT_BYTES) for path in paths
+    )
     return rows.repartition(cores, *key) if 0 < 2 * tasks < cores else rows

@@ -29,8 +29,8 @@ from dwellflow.sources.warehouse import Warehouse
 # inside a cell, whose ads are then checked one by one.
 CELL_EDGES = 32
 
-_CELL = ["shelf", "price_band", "area_band", "tier"]
-_IS_PLAIN = " AND ".join(f"NOT isnan(bounds.{name})" for name in RANGE_FILTERS)
+_CELL = ["shelf_no", "price_band", "area_band", "tier"]
+_TIER = ["search_no", "tier"]
 
 
 @dataclass(frozen=True)
@@ -104,101 +104,110 @@ def answer_ad_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     cells that one of its bounds cuts through and from the tiers in which its page lies.
     """
     data = Warehouse(spark, data_dir)
-    searches = materialize(
+    calls = (
         data.read("api_requests")
         .where(f"{IS_AD_LIST} AND ({HAS_FILTER})")
         .selectExpr("request_id", *PAGE_BOUNDS, "query_params.*")
-        .select(
-            "request_id", "skip", "last", F.struct(*EQUALITY_FILTERS).alias("shelf"), F.struct(*RANGE_FILTERS).alias("bounds")
-        )
+        .withColumns({"shelf": F.struct(*EQUALITY_FILTERS), "bounds": F.struct(*RANGE_FILTERS)})
     )
-    search = ["shelf", "bounds"]
-    distinct, figures = measure(
-        searches.where(_IS_PLAIN).select(*search).distinct(),
+    searches, figures = measure(
+        _distinct_searches(calls),
         shapes=f"collect_set(array({', '.join(f'shelf.{name} IS NOT NULL' for name in EQUALITY_FILTERS)}))",
     )
-    entries = _shelved_ads(data.read(ADS), broadcast_if_few(distinct, figures["rows"]), figures["shapes"])
-    touched, figures = measure(_touched_cells(distinct, entries))
+    searches = broadcast_if_few(searches, figures["rows"])
+    entries = materialize(_shelved_ads(data.read(ADS), searches, figures["shapes"]))
+    cells, figures = measure(_touched_cells(searches, entries), cut="count_if(NOT is_inside)")
 
-    def matches_in(cells: DataFrame) -> DataFrame:
-        chosen = broadcast_if_few(cells.select("bounds", *_CELL), figures["rows"])
-        return entries.join(chosen, _CELL).where(_meets_bounds("price", "price", "area"))
+    def matches_in(chosen: DataFrame) -> DataFrame:
+        wanted = broadcast_if_few(chosen.select("search_no", *RANGE_FILTERS, *_CELL), figures["rows"])
+        return entries.join(wanted, _CELL).where(_meets_bounds("price", "price", "area")).select(*_TIER, "ad_id")
 
+    sizes = cells.where("is_inside").select(*_TIER, "size")
+    if figures["cut"]:
+        sizes = sizes.union(matches_in(cells.where("NOT is_inside")).selectExpr(*_TIER, "1"))
     tiers = materialize(
-        matches_in(touched.where("NOT is_inside"))
-        .selectExpr(*search, "tier", "1L AS size")
-        .unionByName(touched.where("is_inside").select(*search, "tier", "size"))
-        .groupBy(*search, "tier")
+        sizes.groupBy(*_TIER)
         .agg(F.sum("size").alias("size"))
         .selectExpr(
             "*",
-            "sum(size) OVER (PARTITION BY shelf, bounds ORDER BY tier) - size AS before",
-            "sum(size) OVER (PARTITION BY shelf, bounds) AS list_size",
+            "sum(size) OVER (PARTITION BY search_no ORDER BY tier) - size AS before",
+            "sum(size) OVER (PARTITION BY search_no) AS list_size",
         )
     )
-    counted = searches.join(tiers.where("before = 0").select(*search, "list_size"), search, "left")
-    on_pages = tiers.join(searches, search).where("before < last AND before + size > skip")
-    paged_tiers = as_lookup(on_pages.select(*search, "tier", "before").distinct())
-    paged = matches_in(touched.join(paged_tiers, [*search, "tier"], "left_semi")).select(*search, "tier", "ad_id")
-    positioned = (
-        numbered(paged, [*search, "tier"], ["ad_id"], "rank")
-        .join(paged_tiers, [*search, "tier"])
-        .selectExpr(*search, "ad_id", "before + rank AS position")
+    counted = materialize(
+        calls.join(searches, ["shelf", "bounds"], "left")
+        .join(tiers.where("before = 0"), "search_no", "left")
+        .select("request_id", "skip", "last", "search_no", "list_size")
     )
-    pages = join_pages(counted, positioned, search).groupBy("request_id").agg(F.collect_list("ad_id").alias("ids"))
+
+    on_pages = tiers.join(counted, "search_no").where("before < last AND before + size > skip")
+    paged_tiers = as_lookup(on_pages.select(*_TIER, "before").distinct())
+    paged = materialize(matches_in(cells.join(paged_tiers, _TIER, "left_semi")))
+    ranked = numbered(paged, _TIER, ["ad_id"], "rank").join(paged_tiers, _TIER)
+    shown = join_pages(counted, ranked.selectExpr("search_no", "ad_id", "before + rank AS position"), ["search_no"])
+    pages = shown.groupBy("request_id").agg(F.expr("sort_array(collect_list(ad_id)) AS ids"))
     return counted.join(pages, "request_id", "left").selectExpr(
-        "request_id",
-        "coalesce(list_size, 0) AS match_count",
-        "concat_ws(',', CAST(sort_array(ids) AS array<string>)) AS page_ids",
+        "request_id", "coalesce(list_size, 0) AS match_count", "concat_ws(',', CAST(ids AS array<string>)) AS page_ids"
     )
 
 
 def _meets_bounds(price_for_min: str, price_for_max: str, area: str) -> str:
     """Whether the values pass a search's bounds. NaN lies above infinity and so fails every bound."""
-    return f"""(bounds.min_price IS NULL OR {price_for_min} BETWEEN bounds.min_price AND {INFINITY})
-        AND (bounds.max_price IS NULL OR {price_for_max} <= bounds.max_price)
-        AND (bounds.min_area IS NULL OR {area} BETWEEN bounds.min_area AND {INFINITY})"""
+    return f"""(min_price IS NULL OR {price_for_min} BETWEEN min_price AND {INFINITY})
+        AND (max_price IS NULL OR {price_for_max} <= max_price)
+        AND (min_area IS NULL OR {area} BETWEEN min_area AND {INFINITY})"""
+
+
+def _distinct_searches(calls: DataFrame) -> DataFrame:
+    """The searches that can match at all. Each, and each shelf, is numbered after the first call for it."""
+    searches = (
+        calls.where(" AND ".join(f"NOT isnan({name})" for name in RANGE_FILTERS))
+        .groupBy("shelf", "bounds")
+        .agg(F.min("request_id").alias("search_no"))
+    )
+    return searches.join(searches.groupBy("shelf").agg(F.min("search_no").alias("shelf_no")), "shelf")
 
 
 def _shelved_ads(ads: DataFrame, searches: DataFrame, shapes: list[list[bool]]) -> DataFrame:
     """Each ad once per searched shelf that it lies on, with its cell. A shape tells which filters a shelf sets."""
-    shelves = [
-        ", ".join(f"if({is_set}, {name}, NULL) AS {name}" for name, is_set in zip(EQUALITY_FILTERS, shape, strict=True))
-        for shape in shapes or [[True] * len(EQUALITY_FILTERS)]
-    ]
-    # An ad without a letter yields the same shelf for the shapes with and without that filter.
-    shelf = f"explode(array_distinct(array({', '.join(f'struct({fields})' for fields in shelves)}))) AS shelf"
-    entries = ads.selectExpr("ad_id", "price", "area", shelf).join(searches, "shelf", "left_semi")
-
-    edges = (
-        searches.selectExpr(
-            """stack(3, 'price', '>=', bounds.min_price, 'price', '>', bounds.max_price, 'area', '>=', bounds.min_area)
-            AS (measure, comparison, edge)"""
-        )
+    flags = {name: f"shape[{index}]" for index, name in enumerate(EQUALITY_FILTERS)}
+    placings = (
+        ads.withColumn("shape", F.explode(F.lit(shapes or [[True] * len(flags)])))
+        .where(" AND ".join(f"NOT ({is_set} AND {name} IS NULL)" for name, is_set in flags.items()))
+        .selectExpr("ad_id", "price", "area", *[f"if({is_set}, {name}, NULL) AS {name}" for name, is_set in flags.items()])
+    )
+    shelves = searches.where("search_no = shelf_no")
+    is_on_shelf = F.expr(" AND ".join(f"{name} <=> shelf.{name}" for name in flags))
+    entries = placings.join(shelves, is_on_shelf).select("shelf_no", "ad_id", "price", "area")
+    cell = {**_bands(searches), "tier": F.expr("int(log2(position))")}
+    return numbered(entries, ["shelf_no"], ["ad_id"], "position").withColumns(cell).drop("position")
+
+
+def _bands(searches: DataFrame) -> dict[str, Column]:
+    """The ``price_band`` and ``area_band`` of an ad: how many of the most used bounds it exceeds."""
+    bounds = "'price', '>=', bounds.min_price, 'price', '>', bounds.max_price, 'area', '>=', bounds.min_area"
+    most_used = (
+        searches.selectExpr(f"stack(3, {bounds}) AS (figure, comparison, edge)")
         .dropna()
-        .groupBy("measure", "comparison", "edge")
+        .groupBy("figure", "comparison", "edge")
         .count()
-        .selectExpr("*", "row_number() OVER (PARTITION BY measure ORDER BY count DESC, hash(edge)) AS rank")
+        .selectExpr("*", "row_number() OVER (PARTITION BY figure ORDER BY count DESC, hash(edge)) AS rank")
         .where(f"rank <= {CELL_EDGES}")
-        .collect()
     )
-
-    def band(measure_name: str) -> Column:
-        passed = [f"int({measure_name} {e.comparison} double('{e.edge!r}'))" for e in edges if e.measure == measure_name]
-        return F.expr(f"if(isnan({measure_name}), -1, {' + '.join(['0', *passed])})")
-
-    cell = {"price_band": band("price"), "area_band": band("area"), "tier": F.expr("int(log2(position))")}
-    return materialize(numbered(entries, ["shelf"], ["ad_id"], "position").withColumns(cell).drop("position"))
+    steps = {"price": ["0"], "area": ["0"]}
+    for figure, comparison, edge, *_ in most_used.collect():
+        steps[figure].append(f"int({figure} {comparison} double('{edge!r}'))")
+    return {f"{figure}_band": F.expr(f"if(isnan({figure}), -1, {' + '.join(sql)})") for figure, sql in steps.items()}
 
 
 def _touched_cells(searches: DataFrame, entries: DataFrame) -> DataFrame:
     """The cells that may hold matches of each search; ``is_inside`` marks those in which every ad matches."""
-    cells = entries.groupBy(*_CELL).agg(
-        F.count("*").alias("size"),
-        *[F.expr(f"{end}({name}) AS {end}_{name}") for end in ("min", "max") for name in ("price", "area")],
-    )
+    extremes = ["min(price) AS cheapest", "max(price) AS dearest", "min(area) AS smallest", "max(area) AS largest"]
+    is_inside = f"{_meets_bounds('cheapest', 'dearest', 'smallest')} AS is_inside"
     return (
-        cells.join(searches, "shelf")
-        .where(_meets_bounds("max_price", "min_price", "max_area"))
-        .selectExpr("bounds", *_CELL, "size", f"{_meets_bounds('min_price', 'max_price', 'min_area')} AS is_inside")
+        entries.groupBy(*_CELL)
+        .agg(F.count("*").alias("size"), *map(F.expr, extremes))
+        .join(searches.select("search_no", "shelf_no", "bounds.*"), "shelf_no")
+        .where(_meets_bounds("dearest", "cheapest", "largest"))
+        .selectExpr("search_no", *RANGE_FILTERS, *_CELL, "size", is_inside)
     )

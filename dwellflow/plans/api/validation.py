@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions import json_values as js
-from dwellflow.operators.lineage import materialize
+from dwellflow.operators.lineage import evaluate_once, materialize
 from dwellflow.operators.sizing import spread
 from dwellflow.sources.run_log import REPORT_KINDS
 from dwellflow.sources.warehouse import Warehouse
@@ -124,22 +124,19 @@ def validate_bodies(requests: DataFrame, resources: Sequence[str]) -> DataFrame:
     """
     names = body_fields(resources)
 
-    def resources_with(name: str, role: str) -> str:
+    def is_among(role: str, name: str) -> str:
         having = [f"'{resource}'" for resource in resources if name in getattr(BODIES[resource], role)]
-        return f"resource_name IN ({', '.join(having)})" if having else "false"
+        return f"resource_name IN ({', '.join(having)})" if 0 < len(having) < len(resources) else str(bool(having))
 
-    def fault(name: str) -> str:
-        must_be_read = f"{resources_with(name, 'required')} OR {js.is_given(f'json_{name}')}"
-        is_left_out = f"{resources_with(name, 'nullable')} AND json_{name} IS NULL"
-        return f"if({name} IS NULL AND ({must_be_read} OR {is_left_out}), '{name}', NULL)"
+    def must_be_read(name: str) -> str:
+        is_left_out = f"{is_among('nullable', name)} AND json_{name} IS NULL"
+        return f"{is_among('required', name)} OR {is_among('fields', name)} AND {js.is_given(name)} OR {is_left_out}"
 
     calls = requests.where(F.col("resource_name").isin(*resources))
-    bad_fields = f"""CASE WHEN http_method = 'DELETE' THEN '' WHEN NOT {js.is_object("document")} THEN 'body'
-        ELSE concat_ws(',', {", ".join(map(fault, names))}) END"""
-    checked = (
-        js.parse_documents(calls, "request_body")
-        .selectExpr("*", *[f"if({resources_with(name, 'fields')}, {js.member(name)}, NULL) AS json_{name}" for name in names])
-        .selectExpr("*", *[f"{FORMS[name](f'json_{name}')} AS {name}" for name in names])
-        .selectExpr(*calls.columns, *names, f"{bad_fields} AS bad_fields")
-    )
-    return js.evaluate_once(checked, "bad_fields").selectExpr("*", "bad_fields = '' AS is_valid")
+    faults = [f"if({name} IS NULL AND ({must_be_read(name)}), '{name}', NULL)" for name in names]
+    bad_fields = f"""CASE WHEN http_method = 'DELETE' THEN '' WHEN NOT is_object THEN 'body'
+        ELSE concat_ws(',', {", ".join(faults)}) END"""
+    readings = {name: f"if({is_among('fields', name)}, {FORMS[name](name)}, NULL)" for name in names}
+    typed = js.with_readings(js.parse_objects(calls, "request_body", names), readings)
+    checked = typed.selectExpr(*calls.columns, *names, f"{bad_fields} AS bad_fields")
+    return evaluate_once(checked, "bad_fields").selectExpr("*", "bad_fields = '' AS is_valid")

@@ -45,8 +45,9 @@ def analysis_batch_reports(spark: SparkSession, data_dir: str, output_dir: str |
 
 def impute_sale_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give register sales plausible energy and emission letters that cluster by city, as the analyzer does."""
-    sales = object_messages(message_log(Warehouse(spark, data_dir)).where(F.col("topic") == SALES_TOPIC))
-    located = sales.selectExpr(*MESSAGE_KEY, f"nullif({js.text(js.member('city_insee_code'))}, '') AS city_insee_code")
+    sales = message_log(Warehouse(spark, data_dir)).where(F.col("topic") == SALES_TOPIC)
+    city = f"nullif({js.text('city_insee_code')}, '') AS city_insee_code"
+    located = object_messages(sales, "city_insee_code").selectExpr(*MESSAGE_KEY, city)
     letters = {
         "city_energy": standing_letter("energy_consumption", "city_insee_code"),
         "city_ges": standing_letter("ges", "city_insee_code"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions.codes import APARTMENT, HOUSE, OTHER, SALE_HOUSE, SALE_OTHER, or_unknown, padded
-from dwellflow.functions.json_values import encode_object, evaluate_once
+from dwellflow.functions.json_values import encode_object
 from dwellflow.functions.measures import is_finite, is_positive
 from dwellflow.functions.times import utc_now
 from dwellflow.operators.lineage import materialize, measure
@@ -71,8 +71,11 @@ def harvested_sales(data: Warehouse, ad_type_codes: bool = False) -> DataFrame:
     """The readable records of all sections that the walk from the stored departments reaches, cleaned."""
     responses = landed_responses(data)
     reached = responses.join(as_lookup(_listed_sections(data)), _SECTION, "left_semi")
-    building_type = f"coalesce(home_type, {OTHER})" if ad_type_codes else f"if(home_type = {HOUSE}, {SALE_HOUSE}, {SALE_OTHER})"
-    sales = sale_records(good_responses(reached, MUTATIONS), "response_id", "commune_code").selectExpr(
+    sale_type = f"if(home_type = {HOUSE}, {SALE_HOUSE}, {SALE_OTHER})"
+    building_type = f"coalesce(home_type, {OTHER})" if ad_type_codes else sale_type
+    fields = ["home_type", "price", "area", "rooms", "latitude", "longitude", "date_text", "is_readable"]
+    records = sale_records(good_responses(reached, MUTATIONS), ["response_id", "commune_code"], fields)
+    return records.where("is_readable").selectExpr(
         *_RECORD,
         f"'{REGISTER_SOURCE}' AS source_id",
         "commune_code AS city_insee_code",
@@ -83,9 +86,7 @@ def harvested_sales(data: Warehouse, ad_type_codes: bool = False) -> DataFrame:
         "latitude",
         "longitude",
         "date_text AS publication_date",
-        "is_readable",
     )
-    return evaluate_once(sales, "is_readable").where("is_readable").drop("is_readable")
 
 
 def register_failed_branches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,12 +137,12 @@ def register_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = ["department_code", "commune_code", "section_key"]
     responses = good_responses(landed_responses(Warehouse(spark, data_dir)), MUTATIONS)
     counts = {
-        "response_count": "count_if(opens_response)",
-        "record_count": "count(record_no)",
-        "clean_count": "count_if(record_no IS NOT NULL AND is_readable)",
+        "response_count": "count_if(record_no = 1)",
+        "record_count": "count_if(record_no > 1)",
+        "clean_count": "count_if(record_no > 1 AND is_readable)",
     }
     sections = materialize(
-        sale_records(responses, *codes, keep_empty=True)
+        sale_records(responses, codes, ["is_readable"], lead_with_blank=True)
         .groupBy(*[or_unknown(code).alias(code) for code in codes])
         .agg(*[F.expr(f"{sql} AS {name}") for name, sql in counts.items()])
     )
@@ -168,7 +169,7 @@ def register_deeds(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     current = good_responses(responses.join(as_lookup(latest), "response_id", "left_semi"), MUTATIONS)
     deeds = (
-        sale_records(current, "commune_code")
+        sale_records(current, ["commune_code"], ["deed_id", "sale_date", "home_type", "price", "area"])
         .where("deed_id <> ''")
         .groupBy("commune_code", "deed_id")
         .agg(

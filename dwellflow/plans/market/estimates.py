@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dwellflow.functions.codes import LETTERS, class_label, is_letter
 from dwellflow.functions.measures import log_unit_price
 from dwellflow.functions.times import month_start
-from dwellflow.operators.lineage import measure
+from dwellflow.operators.lineage import materialize, measure
 from dwellflow.operators.ordering import numbered
 from dwellflow.operators.sizing import broadcast_if_few
 from dwellflow.plans.geography.places import with_department_code
@@ -69,7 +69,7 @@ def bootstrap_class_prices(spark: SparkSession, data_dir: str, *, resamples: int
         .agg(F.count("*").alias("ads"), F.sum(log_unit_price()).alias("log_sum"))
     )
     # Numbered through in group order, the cities of a group form one run of numbers.
-    cities, figures = measure(numbered(per_city, [], [*group, "city_insee_code"], "city_no"))
+    cities, figures = measure(numbered(materialize(per_city), [], [*group, "city_insee_code"], "city_no"))
     typical_price = "exp(sum(log_sum) / sum(ads))"
     groups = cities.groupBy(*group).agg(
         F.expr("min(city_no) AS first_no"),

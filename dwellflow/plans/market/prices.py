@@ -229,9 +229,10 @@ def asking_versus_sold(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("NOT is_rental")
         .selectExpr("city_insee_code", "building_type", "year(publication_date) AS price_year", "unit_price", "'asked' AS side")
     )
-    records = sale_records(good_responses(landed_responses(data), MUTATIONS), "commune_code")
+    responses = good_responses(landed_responses(data), MUTATIONS)
     sold = (
-        records.select("commune_code", "deed_id", "home_type", "sale_date", "price", "area")
+        sale_records(responses, ["commune_code"], ["deed_id", "home_type", "sale_date", "price", "area"])
+        .drop("record_no")
         .distinct()
         .where(is_positive("price", "area") & F.expr("home_type IS NOT NULL AND sale_date IS NOT NULL"))
         .selectExpr("commune_code", "home_type", "year(sale_date)", "price / area", "'sold'")

@@ -131,7 +131,8 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     and quarters that no chain of resales connects to it have no index.
     """
     home = ["plot_id", "home_type", "area"]
-    records = sale_records(good_responses(landed_responses(Warehouse(spark, data_dir)), MUTATIONS))
+    responses = good_responses(landed_responses(Warehouse(spark, data_dir)), MUTATIONS)
+    records = sale_records(responses, [], [*home, "sale_date", "price"])
     # After the aggregation a home has at most one row per day.
     in_order = Window.partitionBy(*home).orderBy("sale_date")
     resales = (

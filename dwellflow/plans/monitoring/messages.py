@@ -83,7 +83,8 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     # One nameless entry per message counts the messages in the same pass.
     entries = "inline(array_append(map_entries(CAST(document AS map<string, variant>)), NULL))"
     counts = materialize(
-        object_messages(message_log(Warehouse(spark, data_dir)))
+        js.parse_documents(message_log(Warehouse(spark, data_dir)), "payload")
+        .where(js.holds_object("document"))
         .selectExpr("topic", "sent_at", entries)
         .groupBy("topic", F.col("key").alias("field_name"), F.expr(json_type))
         .agg(
@@ -110,9 +111,9 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_busiest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cities that dominate the sales and the listings, with a frequent-items sketch of fixed size."""
-    messages = object_messages(message_log(Warehouse(spark, data_dir)))
+    messages = object_messages(message_log(Warehouse(spark, data_dir)), "city_insee_code")
     return (
-        messages.selectExpr("route", f"{js.text(js.member('city_insee_code'))} AS city")
+        messages.selectExpr("route", f"{js.text('city_insee_code')} AS city")
         .where("city <> ''")
         .groupBy("route")
         .agg(

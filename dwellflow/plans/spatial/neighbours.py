@@ -1,10 +1,12 @@
 """Nearest-neighbour searches, as equi-joins on the cubes of a spatial grid."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellflow.functions.sphere import chord_m, cube, cubes_around, distance_m, is_placed, point
-from dwellflow.operators.lineage import materialize, measure
+from dwellflow.functions.sphere import chord_m, cube, distance_m, is_placed, point, with_cubes_around
+from dwellflow.operators.lineage import evaluate_once, materialize, measure
 from dwellflow.operators.sizing import as_lookup
 from dwellflow.plans.geography.places import CITY, with_city_columns
 from dwellflow.plans.market.ads import priced_homes, stored_ads
@@ -35,17 +37,14 @@ def nearest_city_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     faulty = (
         with_city_columns(ads, cities, "city_point", "true AS is_known")
-        .select("ad_id", "city_insee_code", fault.alias("fault"), "point", cube("point", CITY_RADIUS_M).alias("cube"))
+        .select("ad_id", "city_insee_code", fault.alias("fault"), "point", cube("point", CITY_RADIUS_M).alias("own_cube"))
         .where("fault IS NOT NULL")
     )
-    city_reach = cities.where("city_point IS NOT NULL").select(
-        F.col("city_insee_code").alias("code"),
-        "city_point",
-        F.explode(cubes_around("city_point", CITY_RADIUS_M, CITY_RADIUS_M)).alias("city_cube"),
-    )
+    placed_cities = cities.where(is_placed()).selectExpr("city_insee_code AS code", "city_point")
+    city_reach = with_cubes_around(placed_cities, "city_point", CITY_RADIUS_M, CITY_RADIUS_M)
     distance = distance_m("point", "city_point")
     return (
-        faulty.join(as_lookup(city_reach), F.expr("cube = city_cube") & (distance <= CITY_RADIUS_M), "left")
+        faulty.join(as_lookup(city_reach), F.expr("own_cube = cube") & (distance <= CITY_RADIUS_M), "left")
         .groupBy("ad_id", "city_insee_code", "fault")
         .agg(F.min(F.struct(distance.alias("metres"), "code")).alias("nearest"))
         .selectExpr(
@@ -123,24 +122,26 @@ def _reach_of_spots(sites: DataFrame) -> DataFrame:
     )
 
 
-def _offers_in_reach(sites: DataFrame, offers: DataFrame, sides: list[int] | tuple[int, ...]) -> DataFrame:
+def _offers_in_reach(sites: DataFrame, offers: DataFrame, sides: Iterable[int]) -> DataFrame:
     """The comparable offers within each site's reach, with their distance in whole ``metres``."""
+    # One number per cube sorts much faster than its parts, and the filters below decide in any case.
+    place = F.xxhash64(*_KIND, "band", "side", "cube").alias("place")
     bands = f"sequence({_area_band('area', -1.000001)}, {_area_band('area', 1.000001)})"
     searches = (
-        sites.withColumn("origin", point())
-        .withColumn("cube", F.explode(cubes_around("origin", "reach", "side")))
-        .selectExpr(*_KIND, "side", "cube.*", f"explode({bands}) AS band", "site_id", "origin", "reach", "area AS own_area")
+        with_cubes_around(sites.withColumn("origin", point()), "origin", "reach", "side")
+        .withColumn("band", F.explode(F.expr(bands)))
+        .select(place, *_KIND, "site_id", "origin", "reach", F.col("area").alias("own_area"))
     )
     shelves = (
         offers.withColumn("point", point())
         .withColumn("side", F.explode(F.lit(sorted(sides))))
         .withColumn("cube", cube("point", "side"))
-        .select(*_KIND, "side", "cube.*", "band", "point", "area", "ad_id", "unit_price")
+        .select(place, *_KIND, "point", "area", "ad_id", "unit_price")
     )
     is_similar = F.expr(f"greatest(area, own_area) <= {COMPARABLE_AREA_RATIO}D * least(area, own_area)")
-    return (
-        searches.join(shelves.hint("merge"), [*_KIND, "side", "x", "y", "z", "band"])
+    pairs = (
+        searches.join(shelves.hint("merge"), ["place", *_KIND])
         .where(is_similar & (chord_m("origin", "point") <= F.col("reach")))
         .select("site_id", "ad_id", "unit_price", (distance_m("origin", "point") + 0.5).cast("int").alias("metres"))
-        .where(f"metres BETWEEN 1 AND {COMPARABLE_RADIUS_M}")
     )
+    return evaluate_once(pairs, "metres").where(f"metres BETWEEN 1 AND {COMPARABLE_RADIUS_M}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions.measures import log_unit_price
-from dwellflow.functions.sphere import cube, cubes_around, distance_m, is_placed, point
+from dwellflow.functions.sphere import cube, distance_m, is_placed, point, with_cubes_around
 from dwellflow.operators.lineage import measure
 from dwellflow.operators.sizing import broadcast_if_small
 from dwellflow.plans.geography.places import CITY
@@ -37,9 +37,9 @@ def smooth_city_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     cities = cities.withColumn("level", F.lit(country_level).cast("double"))
     change = 0 if country_level is None else float("inf")
     while change > SETTLED_CHANGE:
-        blocks = cities.withColumn("block", F.explode(cubes_around("point", BLOCK_MARGIN_M, BLOCK_SIDE_M)))
+        blocks = with_cubes_around(cities, "point", BLOCK_MARGIN_M, BLOCK_SIDE_M)
         swept = (
-            blocks.select(*cities.columns, "block.*", (F.col("block") == cube("point", BLOCK_SIDE_M)).alias("is_own"))
+            blocks.select(*cities.columns, "cube.*", (F.col("cube") == cube("point", BLOCK_SIDE_M)).alias("is_own"))
             .groupBy("x", "y", "z")
             .applyInPandas(_block_solver(country_level), cities.withColumn("change", F.col("level")).schema)
         )
@@ -62,7 +62,7 @@ def _cities_with_neighbours(data: Warehouse) -> DataFrame:
     )
     # Every city finds at least itself, so none is lost in the join.
     return (
-        cities.withColumn("cube", F.explode(cubes_around("point", NEIGHBOUR_RADIUS_M, 2 * NEIGHBOUR_RADIUS_M)))
+        with_cubes_around(cities, "point", NEIGHBOUR_RADIUS_M, 2 * NEIGHBOUR_RADIUS_M)
         .join(broadcast_if_small(others), "cube")
         .where(distance_m("point", "other_point") <= NEIGHBOUR_RADIUS_M)
         .groupBy("city_insee_code", "point")

@@ -14,10 +14,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
+def _file(spark: SparkSession, uri: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    return spark._jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+
+
+def size(spark: SparkSession, uri: str) -> int:
     """The length of a file in bytes."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).getLen()
+    return _file(spark, uri).getLength()
+
+
+def row_group_count(spark: SparkSession, uri: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can share it."""
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(_file(spark, uri))
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -44,7 +44,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         "monotonically_increasing_id() AS position",
         "value AS line_text",
     )
-    return numbered(lines, ["file_name"], ["block", "position"], "line_no").select("file_name", "line_no", "line_text")
+    in_order = numbered(materialize(lines), ["file_name"], ["block", "position"], "line_no")
+    return in_order.select("file_name", "line_no", "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

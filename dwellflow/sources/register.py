@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.functions import json_values as js
 from dwellflow.functions.codes import register_home_type
+from dwellflow.operators.lineage import evaluate_once
 from dwellflow.operators.sizing import spread
 from dwellflow.sources.warehouse import Warehouse
 
@@ -29,8 +30,8 @@ RECORD_KEYS = {
     "latitude": "latitude",
 }
 
-# Texts that the register writes, in any case, for a missing value.
-MISSING_WORDS = ("none", "nan")
+# What the register writes for a missing value.
+MISSING_TEXT = r"(?i)^(none|nan)\z"
 
 _AMOUNTS = ("price", "area", "rooms")
 _COORDINATES = ("latitude", "longitude")
@@ -45,7 +46,7 @@ def with_documents(responses: DataFrame) -> DataFrame:
     """Replace each body by its parsed ``document``, and add ``is_good``: answered with 200 and a JSON object."""
     answered = responses.withColumn("response_body", F.expr("if(http_status = 200, response_body, NULL)"))
     parsed = js.parse_documents(spread(answered, "response_id"), "response_body").drop("response_body")
-    return parsed.selectExpr("*", f"{js.is_object('document')} AS is_good")
+    return parsed.selectExpr("*", f"{js.holds_object('document')} AS is_good")
 
 
 def good_responses(responses: DataFrame, kind: str) -> DataFrame:
@@ -55,48 +56,49 @@ def good_responses(responses: DataFrame, kind: str) -> DataFrame:
 
 def listed_codes() -> Column:
     """What a parsed response lists: commune codes, or section keys made of prefix and code."""
-    code = js.text(js.member("properties.code", of="feature"))
-    prefix = f"coalesce(CAST({js.member('properties.prefixe', of='feature')} AS string), '')"
+    code = js.string_in("try_variant_get(feature, '$.properties.code', 'variant')")
+    prefix = "coalesce(try_variant_get(feature, '$.properties.prefixe', 'string'), '')"
     entry = f"if(request_kind = '{COMMUNES}', {code}, if({code} = '', NULL, concat({prefix}, {code})))"
     return F.expr(f"array_compact(transform({js.elements('features')}, feature -> {entry}))")
 
 
-def sale_records(responses: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
-    """One row per record of parsed mutations responses: the columns to `keep`, ``record_no`` and typed values.
+def sale_records(
+    responses: DataFrame, keep: Sequence[str], fields: Sequence[str], lead_with_blank: bool = False
+) -> DataFrame:
+    """One row per record of parsed mutations responses: the columns to `keep`, ``record_no`` and the `fields`.
 
-    A value is null where it is missing or unreadable. ``is_readable`` tells whether all numbers of the record
-    are either readable or left out. With `keep_empty`, a response without records yields a null ``record_no``.
+    The fields are those of ``RECORD_KEYS``, null where missing or unreadable, and three that are derived:
+    ``sale_date``, ``home_type``, and ``is_readable``, which is false if the record holds a faulty number.
+    `lead_with_blank` puts an empty record first in every response, by which responses can be counted too.
     """
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    entries = responses.selectExpr(*keep, f"{explode}({js.elements('mutations')}) AS (position, record)")
-    entries = entries.selectExpr("*", f"if({js.is_object('record')}, position + 1, NULL) AS record_no")
-    if not keep_empty:
-        entries = entries.where("record_no IS NOT NULL")
-    values = js.with_members(entries, RECORD_KEYS.values(), of="record").selectExpr(
-        *keep,
-        "record_no",
-        "coalesce(position, 0) = 0 AS opens_response",
-        *[f"{_unless_missing(f'json_{key}')} AS raw_{name}" for name, key in RECORD_KEYS.items()],
-    )
-    numbers = (*_AMOUNTS, *_COORDINATES)
-    typed = values.selectExpr(
-        "*", *[f"{(js.number if name in numbers else js.text)(f'raw_{name}')} AS {name}" for name in RECORD_KEYS]
-    )
+    listed = js.elements("mutations")
+    if lead_with_blank:
+        listed = f"concat(array(parse_json('{{}}')), coalesce({listed}, array()))"
+    entries = responses.selectExpr(*keep, f"posexplode({listed}) AS (position, record)")
+    readings = [
+        f"if({_is_missing(name)}, NULL, {js.number(key) if name in _AMOUNTS + _COORDINATES else js.text(key)}) AS {name}"
+        for name, key in RECORD_KEYS.items()
+    ]
     derived = {
+        "record_no": F.expr("position + 1"),
         "sale_date": F.expr(js.date_from_text("date_text")),
         "home_type": register_home_type("type_label"),
-        "is_readable": F.expr(_is_readable(_AMOUNTS, _COORDINATES)),
+        "is_readable": F.expr(_is_readable()),
     }
-    return typed.withColumns(derived).select(*keep, "record_no", "opens_response", *RECORD_KEYS, *derived)
+    records = js.with_members(entries, "record", list(RECORD_KEYS.values())).where("is_object")
+    typed = records.selectExpr("*", *readings).withColumns(derived)
+    return evaluate_once(typed.select(*keep, "record_no", *fields), *fields)
 
 
-def _unless_missing(value: str) -> str:
-    is_word = f"{js.is_text(value)} AND lower(CAST({value} AS string)) IN {MISSING_WORDS}"
-    return f"CASE WHEN {js.is_given(value)} AND NOT ({is_word}) THEN {value} END"
+def _is_missing(name: str) -> str:
+    key = RECORD_KEYS[name]
+    return f"coalesce({js.text(key)} RLIKE r'{MISSING_TEXT}', NOT {js.is_given(key)})"
 
 
-def _is_readable(amounts: Sequence[str], coordinates: Sequence[str]) -> str:
+def _is_readable() -> str:
     """Empty text is as good as a missing amount, but is no coordinate. Rooms must fit an integer."""
-    conditions = [f"(raw_{name} IS NULL OR {name} IS NOT NULL OR CAST(raw_{name} AS string) = '')" for name in amounts]
-    conditions += [f"(raw_{name} IS NULL OR {name} IS NOT NULL)" for name in coordinates]
-    return " AND ".join([*conditions, "try_cast(coalesce(rooms, 0) AS int) IS NOT NULL"])
+    conditions = ["try_cast(coalesce(rooms, 0) AS int) IS NOT NULL"]
+    for name in _AMOUNTS + _COORDINATES:
+        is_empty = f"{js.text(RECORD_KEYS[name])} <=> ''" if name in _AMOUNTS else "false"
+        conditions.append(f"({name} IS NOT NULL OR {_is_missing(name)} OR {is_empty})")
+    return " AND ".join(conditions)

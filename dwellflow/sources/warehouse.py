@@ -85,7 +85,9 @@ class Warehouse:
         raise FileNotFoundError(f"there is no table {table} in {self.root}")
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's extract and everything that is appended to it, as a stream."""
+        """The table's extract and everything that is appended to it, as a stream; the table need not exist yet."""
+        if not files.exists(self.spark, self.path()):
+            raise FileNotFoundError(f"there is no folder {self.root}")
         reader = self.spark.readStream.schema(TABLES[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

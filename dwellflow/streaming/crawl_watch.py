@@ -118,7 +118,7 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
     """One alert per longest streak of enough failed runs of a source."""
     success_time = F.expr("if(success, started_at, NULL)")
     failures = (
-        OrderedGroups.of(runs, ["source_name"], ["started_at"])
+        OrderedGroups.of(materialize(runs), ["source_name"], ["started_at"])
         .scan(before={"run_no": total(F.lit(1))}, after={"recovered_at": least(success_time)})
         .scan(before={"last_success_no": greatest(F.expr("if(success, run_no, NULL)"))})
         .rows.where("NOT success")

@@ -25,14 +25,14 @@ def stream_topic_throughput(
 ) -> DataFrame:
     """Keep count of messages, bytes and unreadable payloads per topic and minute."""
     minutes = (
-        js.parse_documents(stream.messages(spark, data_dir), "payload")
+        js.parse_objects(stream.messages(spark, data_dir), "payload", [])
         .withColumn("bytes", F.expr("CAST(coalesce(octet_length(payload), 0) AS bigint)"))
         .groupBy("topic", period_start("sent_at", MINUTE).alias("minute_start"))
         .agg(
             F.expr("count(*) AS message_count"),
             F.expr("sum(bytes) AS payload_bytes"),
             F.expr("max(bytes) AS largest_bytes"),
-            F.expr("count_if(document IS NULL) AS unreadable_count"),
+            F.expr("count_if(NOT is_json) AS unreadable_count"),
             F.expr(f"count(*) / {MINUTE} AS messages_per_second"),
         )
     )
@@ -65,11 +65,11 @@ def stream_department_activity(
 ) -> DataFrame:
     """Keep count of incoming sales and listings per department and day, by the geography stored at the start."""
     cities = cities_with_departments(Warehouse(spark, data_dir))
-    messages = object_messages(stream.messages(spark, data_dir)).selectExpr(
+    messages = object_messages(stream.messages(spark, data_dir), "city_insee_code", "ges").selectExpr(
         "route",
         "CAST(sent_at AS date) AS sent_day",
-        f"{js.text(js.member('city_insee_code'))} AS city_insee_code",
-        f"if(route = '{LISTING}', {js.letter(js.member('ges'))}, NULL) AS ges",
+        f"{js.text('city_insee_code')} AS city_insee_code",
+        f"if(route = '{LISTING}', {js.letter('ges')}, NULL) AS ges",
     )
     days = (
         messages.join(as_lookup(cities.select("city_insee_code", "department_code")), "city_insee_code", "left")

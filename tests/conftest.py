@@ -58,6 +58,8 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr("dwellflow.operators.sizing.BROADCAST_ROWS", -1)
     monkeypatch.setattr("dwellflow.operators.sizing.BROADCAST_FILE_BYTES", -1)
     monkeypatch.setattr("dwellflow.operators.quantiles.SORTABLE_ROWS", 20)
+    monkeypatch.setattr("dwellflow.operators.ordering.SAMPLE_ONE_IN", 1)
+    monkeypatch.setattr("dwellflow.operators.ordering.SAMPLES_PER_SLICE", 3)
     large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, large):
         yield

@@ -11,26 +11,34 @@ from dwellflow.session import local_rows
 
 
 def parsed(spark, texts):
-    return js.parse_documents(local_rows(spark, enumerate(texts), "id int, body string"), "body")
+    documents = js.parse_documents(local_rows(spark, enumerate(texts), "id int, body string"), "body")
+    return js.parse_objects(documents, "body", ["v"])
 
 
 def test_only_one_standard_value_is_a_document(spark):
     valid = ['{"a": 1}', " {}\n", "null", "17", '""', "[1, [2]]", "NaN", '{"a": -Infinity}', '{"a": "+INF \\" -INF"}']
     invalid = [None, "", " ", "{", '{"a": 1}}', '{"a": 1}]', "1, 2", "1] [2", "{} {}", "{'a': 1}", '{"a": 1,}', "{a: 1}"]
     invalid += ['{"a": 01}', '{"a": nan}', '{"a": +Infinity}', '{"a": -INF}', '{"a": "\t"}', '{"a": "\\x"}', "/**/ {}"]
-    rows = parsed(spark, valid + invalid).selectExpr("body", "document IS NOT NULL").collect()
-    assert dict(rows) == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
+    invalid += ['{"a": 1}, {"seal": 1}', '{"a": 1}, {"seal": 1}]']
+    for verdict in ("document IS NOT NULL", "is_json"):
+        rows = parsed(spark, valid + invalid).selectExpr("body", verdict).collect()
+        assert dict(rows) == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
+
+
+def test_objects_are_told_from_other_values(spark):
+    texts = {"{}": True, '{"seal": "wax", "v": []}': True, "[]": False, '[{"v": 1}]': False, "null": False, '""': False}
+    assert dict(parsed(spark, texts).select("body", "is_object").collect()) == texts
 
 
 def test_the_last_of_a_repeated_key_counts_and_keys_match_exactly(spark):
     texts = ['{"v": 1, "v": 2}', '{"v": 1, "v": null}', '{"x": {"k": 1, "k": 2}, "v": 3}', '{"V": 4}', '{"\\u0076": 5}']
-    values = parsed(spark, texts).orderBy("id").selectExpr(js.number(js.member("v"))).collect()
+    values = parsed(spark, texts).orderBy("id").selectExpr(js.number("v")).collect()
     assert [value for (value,) in values] == [2.0, None, 3.0, None, 5.0]
 
 
 def test_a_long_document_is_read_whole(spark):
     text = json.dumps({"padding": 'INF "quoted" ' * 200_000, "v": "end"})
-    assert parsed(spark, [text]).selectExpr(js.text(js.member("v"))).first()[0] == "end"
+    assert parsed(spark, [text]).selectExpr(js.text("v")).first()[0] == "end"
 
 
 READINGS = {
@@ -79,7 +87,7 @@ READINGS = {
 def test_forms(spark, form):
     cases = READINGS[form] | {"null": None}
     documents = parsed(spark, [f'{{"v": {value}}}' for value in cases])
-    values = documents.orderBy("id").selectExpr(form(js.member("v"))).collect()
+    values = documents.orderBy("id").selectExpr(form("v")).collect()
     assert {case: repr(value) for case, (value,) in zip(cases, values, strict=True)} == {
         case: repr(value) for case, value in cases.items()
     }

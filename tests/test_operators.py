@@ -32,6 +32,7 @@ def skewed_rows(spark):
 def test_scans_see_across_slices(spark, as_if_large):
     frame, groups = skewed_rows(spark)
     ordered = OrderedGroups.of(frame, ["key"], ["step"])
+    assert ordered.has_hot_groups
     folds = {"sum": total("value"), "max": greatest("value"), "min": least("value"), "near": nearest("value")}
     scanned = ordered.scan(
         before={f"{name}_before": fold for name, fold in folds.items()},
@@ -50,8 +51,15 @@ def test_scans_see_across_slices(spark, as_if_large):
 
 def test_a_hot_group_is_spread_evenly_over_the_slices(spark, as_if_large):
     rows = spark.range(40_000).selectExpr("if(id % 10 = 0, id, -1) AS key", "id")
-    sizes = OrderedGroups.of(rows, ["key"], ["id"]).sliced.groupBy(F.spark_partition_id()).count().collect()
-    assert max(size for _, size in sizes) < 2 * 40_000 / 8
+    sizes = OrderedGroups.of(rows, ["key"], ["id"]).sliced.groupBy("key", "_slice").count()
+    assert sizes.agg(F.max("count")).first()[0] < 40_000 / 8
+
+
+def test_thousands_of_slices_as_on_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr("dwellflow.operators.ordering.SAMPLE_ONE_IN", 1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        misplaced = numbered(spark.range(150_000), [], ["id"], "no", start=0).where("no <> id")
+        assert misplaced.count() == 0
 
 
 def test_numbering_has_no_gaps(spark, as_if_large):
