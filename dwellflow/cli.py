@@ -1,45 +1,51 @@
-"""The command line: one subcommand per job, with the job's own parameters as options."""
+"""The command line: one subcommand per job, with the job's own parameters as options, and two that move tables."""
 
 import argparse
 import dataclasses
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
+from pyspark.sql import SparkSession
+
 from dwellflow.catalog import Job, all_jobs
 from dwellflow.session import open_session
+from dwellflow.sources.exchange import export_rows, import_table
+from dwellflow.sources.warehouse import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or save its result."""
-    jobs = all_jobs()
-    given = vars(build_parser(jobs).parse_args(arguments))
-    job = jobs[given["job"]]
-    result = job(open_session(given["master"]), given["data_dir"], **job_options(job, given))
-    if given["save_result"]:
-        result.write.parquet(given["save_result"])
-    else:
-        result.show(given["show"], truncate=False)
+    """Run the command that the arguments name."""
+    given = vars(build_parser(all_jobs()).parse_args(arguments))
+    given["run"](open_session(given["master"], dict(given["conf"])), given)
 
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     """A parser with one subcommand per job. The fields of a settings object become options of their own."""
     parser = argparse.ArgumentParser(prog="dwellflow", description="Property-market data jobs on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
-        command.add_argument("data_dir", help="the folder of input tables")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add_command(name: str, description: str, run: Callable[[SparkSession, dict], None]) -> argparse.ArgumentParser:
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
+        command.add_argument("data_dir", help="the folder of tables")
         command.add_argument("--master", help="the Spark master; leave it out under spark-submit")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-        command.add_argument("--save-result", metavar="PATH", help="write the result to this new Parquet folder instead")
-        for parameter in _optional_parameters(job):
-            if dataclasses.is_dataclass(parameter.annotation):
-                for field in dataclasses.fields(parameter.annotation):
-                    _add_option(command, field.name, field.type, field.default)
-            else:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default)
+        _add_pairs(command, "--conf", "a Spark setting")
+        command.set_defaults(run=run)
+        return command
+
+    for name, job in jobs.items():
+        _add_job_options(add_command(name, inspect.getdoc(job), partial(_run_job, job)), job)
+    importing = add_command("import_table", "Append an outside source to an input table.", _run_import)
+    exporting = add_command("export_table", "Write a table to an outside sink.", _run_export)
+    for command in (importing, exporting):
+        command.add_argument("table", help="the name of the table")
+        command.add_argument("--format", required=True, help="a Spark data source, such as json, csv or jdbc")
+        _add_pairs(command, "--option", "an option of that data source, such as its path or url")
+    importing.add_argument("--label", help="skip the import if one with this label was completed")
+    exporting.add_argument("--append", action="store_true", help="add to a sink that exists already")
     return parser
 
 
@@ -56,10 +62,40 @@ def job_options(job: Job, given: dict) -> dict:
     return options
 
 
+def _run_job(job: Job, spark: SparkSession, given: dict) -> None:
+    result = job(spark, given["data_dir"], **job_options(job, given))
+    if given["save_result"]:
+        export_rows(result, given["format"], {"path": given["save_result"]})
+    else:
+        result.show(given["show"], truncate=False)
+
+
+def _run_import(spark: SparkSession, given: dict) -> None:
+    target = Warehouse(spark, given["data_dir"])
+    import_table(target, given["table"], given["format"], dict(given["option"]), given["label"])
+
+
+def _run_export(spark: SparkSession, given: dict) -> None:
+    rows = Warehouse(spark, given["data_dir"]).read(given["table"])
+    export_rows(rows, given["format"], dict(given["option"]), given["append"])
+
+
 def _optional_parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    command.add_argument("--save-result", metavar="PATH", help="write the result to this new folder instead")
+    command.add_argument("--format", default="parquet", help="the file format of the saved result")
+    for parameter in _optional_parameters(job):
+        if dataclasses.is_dataclass(parameter.annotation):
+            for field in dataclasses.fields(parameter.annotation):
+                _add_option(command, field.name, field.type, field.default)
+        else:
+            _add_option(command, parameter.name, parameter.annotation, parameter.default)
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     if isinstance(kind, UnionType):
         kind = next(option for option in get_args(kind) if option is not NoneType)
@@ -71,3 +107,11 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
         reading = {"type": kind}
     hint = None if default is None else f"default: {default}"
     command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=hint, **reading)
+
+
+def _add_pairs(command: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    def pair(argument: str) -> tuple[str, str]:
+        key, value = argument.split("=", 1)
+        return key, value
+
+    command.add_argument(flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=meaning)

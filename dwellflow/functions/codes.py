@@ -45,7 +45,8 @@ UNRATED = "unrated"
 UNKNOWN = "unknown"
 
 
-def _looked_up(table: Mapping, key: str) -> str:
+def looked_up(table: Mapping, key: str) -> str:
+    """SQL for the entry of a small literal table under the SQL `key`; null if there is none."""
     entries = ", ".join(f"{name!r}, {value!r}" for name, value in table.items())
     return f"try_element_at(map({entries}), {key})"
 
@@ -53,12 +54,17 @@ def _looked_up(table: Mapping, key: str) -> str:
 def portal_type_name(label: str) -> Column:
     """The building type name for a portal's own label; OTHER for an unknown or null one."""
     names = {spelling: name for name, spellings in PORTAL_LABELS.items() for spelling in spellings}
-    return F.expr(f"coalesce({_looked_up(names, f'lower({label})')}, 'OTHER')")
+    return F.expr(f"coalesce({looked_up(names, f'lower({label})')}, 'OTHER')")
 
 
 def register_home_type(label: str) -> Column:
     """The building type code for the register's label of a home; null for other lots."""
-    return F.expr(_looked_up(REGISTER_LABELS, label))
+    return F.expr(looked_up(REGISTER_LABELS, label))
+
+
+def sale_home_type(code: str) -> Column:
+    """The building type code of the home in a sale message, which has a numbering of its own."""
+    return F.expr(f"if({code} = {SALE_HOUSE}, {HOUSE}, {APARTMENT})")
 
 
 def is_letter(column: str) -> Column:

@@ -1,4 +1,4 @@
-"""Random-looking draws computed from hashes, so that a retried task or a rerun draws the same."""
+"""Draws and digests computed from hashes, so that a retried task or a rerun arrives at the same."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +25,8 @@ def drawn_letter(scale: str, city: str, *row_key: str) -> Column:
     """The city's standing letter for three rows in four, and a fresh uniform letter for the others."""
     follows_city = F.expr(f"{_uniform(100, f'{scale} follows the city', *row_key)} < {STANDING_LETTER_PERCENT}")
     return F.when(follows_city, standing_letter(scale, city)).otherwise(_letter(f"{scale} of the row", *row_key))
+
+
+def digest(*key: str) -> str:
+    """The SQL aggregate that names a set of rows, distinct in their `key`, whatever their order."""
+    return f"hex(coalesce(bit_xor(xxhash64({', '.join(key)})), 0))"

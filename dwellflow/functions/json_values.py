@@ -1,23 +1,18 @@
-"""Strict JSON parsing, and lenient reading of the values inside.
+"""Lenient reading of the values inside JSON objects.
 
-Producers send loosely typed JSON: a price may be ``12.5`` or ``"12.5"``, while a city code must be
-text. Each member of an object is therefore parsed into a VARIANT column ``json_<key>``, which remembers
-its JSON type, beside a column ``text_<key>`` that is set only for JSON strings.
-
-A *form* takes a key and returns the SQL of that member's typed reading, which is null when the member
-does not have the form. Forms are SQL text so that they nest freely.
+Producers send loosely typed JSON: a price may be ``12.5`` or ``"12.5"``, while a city code must be text.
+A *form* says what a member may hold. It takes the member and returns the SQL of its typed reading, which is
+null when the member does not have the form. Forms are SQL text so that they nest freely.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dwellflow.functions.codes import BUILDING_TYPES, LETTERS
+from dwellflow.functions.codes import BUILDING_TYPES, LETTERS, looked_up
 from dwellflow.functions.times import EPOCH
-from dwellflow.operators.lineage import evaluate_once
-
-Form = Callable[[str], str]
 
 # Spellings accepted inside JSON strings.
 DECIMAL = r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?"
@@ -32,157 +27,92 @@ FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 # Epoch seconds of the years 1 to 9999.
 FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
-_PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
-
-
-def parse_documents(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``document``: the text of `column` as a VARIANT, or null unless it is exactly one JSON value.
-
-    Bare ``NaN``, ``Infinity`` and ``-Infinity`` are numbers. Of a repeated key the last one counts.
-    """
-    parsed = rows.withColumn("_parsed", _sealed(rows, column, "variant"))
-    is_whole = _is_whole(column, "try_variant_get(get(_parsed, 1), '$.seal', 'bigint')")
-    document = f"CASE WHEN {is_whole} THEN get(_parsed, 0) END AS document"
-    return evaluate_once(parsed.selectExpr(*rows.columns, document), "document")
-
-
-def parse_objects(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    """Add the members under `keys` of the JSON in `column`, ``is_object`` and ``is_json``.
-
-    Texts are judged as by ``parse_documents``, but this is faster, as all other members are skipped.
-    """
-    layout = f"struct<{', '.join(['seal: bigint', *[f'{key}: variant' for key in keys]])}>"
-    is_whole = _is_whole(column, "get(_parsed, 1).seal")
-    objects = rows.withColumn("_parsed", _sealed(rows, column, layout)).selectExpr(
-        *rows.columns, f"CASE WHEN {is_whole} THEN get(_parsed, 0) END AS _object"
-    )
-    # Only the few texts that are no object are parsed a second time.
-    others = evaluate_once(objects, "_object").withColumn(
-        "_other", F.when(F.isnull("_object"), _sealed(rows, column, "variant"))
-    )
-    is_other_value = _is_whole(column, "try_variant_get(get(_other, 1), '$.seal', 'bigint')")
-    is_json = F.expr(f"_object IS NOT NULL OR ({is_other_value}) IS TRUE")
-    return _unpack(others.withColumn("is_json", is_json).drop("_other"), keys)
-
-
-def with_members(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    """Add the members under `keys` of the VARIANT in `column`, and ``is_object``."""
-    layout = f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
-    return _unpack(evaluate_once(rows.selectExpr("*", f"try_cast({column} AS {layout}) AS _object"), "_object"), keys)
-
-
-def with_readings(rows: DataFrame, readings: Mapping[str, str]) -> DataFrame:
-    """Add a column for each of many readings.
-
-    Whole-stage code generation would fuse them into one method, too large for the JVM to compile. A lambda
-    in one of them keeps this projection out of it, and Spark then generates several small methods.
-    """
-    (first, sql), *others = readings.items()
-    return rows.selectExpr(
-        "*", f"transform(array({sql}), value -> value)[0] AS {first}", *[f"{sql} AS {name}" for name, sql in others]
-    )
-
 
-def _sealed(rows: DataFrame, column: str, element: str) -> Column:
-    """Parse a list of the text and an object with its checksum.
+class Member(NamedTuple):
+    """The SQL of two views of one member of a JSON object.
 
-    Spark's parser stops after the first value and ignores the rest. The checksum comes back in second
-    place only if nothing trails that value.
+    Attributes:
+        spelling: the content of a JSON string, or the JSON text of another value; null if absent or JSON null.
+        variant: the value with its JSON type. It is costly, so forms look at it only where the spelling
+            leaves doubt, as between ``true`` and ``"true"``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.expr(f"""concat('[', {column}, ', {{"seal": ', xxhash64({column}), '}}]')""")
-    return F.from_json(wrapped, f"array<{element}>", _PARSER_OPTIONS)
 
+    spelling: str
+    variant: str
 
-def _is_whole(column: str, seal: str) -> str:
-    # The parser also takes bare +INF, -INF and +Infinity, which are not among the allowed words.
-    foreign_number = f"""(contains({column}, 'INF') OR contains({column}, '+Inf'))
-        AND regexp_replace({column}, r'{_STRING_LITERAL}', '') RLIKE 'INF|[+]Inf'"""
-    return f"{seal} = xxhash64({column}) AND NOT ({foreign_number})"
+    @property
+    def is_string(self) -> str:
+        """Whether the member is a JSON string."""
+        return f"(schema_of_variant({self.variant}) = 'STRING')"
 
+    def matches(self, pattern: str) -> str:
+        """Whether the spelling matches a regular expression."""
+        return f"({self.spelling} RLIKE r'{pattern}')"
 
-def _unpack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    members = [f"_object.{key} AS json_{key}" for key in keys]
-    texts = [f"{string_in(f'_object.{key}')} AS text_{key}" for key in keys]
-    return rows.selectExpr("*", *members, *texts, "_object IS NOT NULL AS is_object").drop("_object")
 
-
-def encode_object(fields: Iterable[Column | str]) -> Column:
-    """The fields as the text of one JSON object, null ones included."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-
-
-def elements(key: str) -> str:
-    """The elements of the document's list under `key`; null if there is no list."""
-    return f"try_variant_get(document, '$.{key}', 'array<variant>')"
-
-
-def holds_object(variant: str) -> str:
-    """Whether a VARIANT is a JSON object; only those can be cast to a struct."""
-    return f"(try_cast({variant} AS struct<_: variant>) IS NOT NULL)"
+Form = Callable[[Member], str]
 
 
-def string_in(variant: str) -> str:
-    """The content of a VARIANT that is a JSON string."""
-    return f"(CASE WHEN schema_of_variant({variant}) = 'STRING' THEN CAST({variant} AS string) END)"
+def of_variant(variant: str) -> Member:
+    """The member that a VARIANT holds."""
+    return Member(f"CAST({variant} AS string)", variant)
 
 
-def is_given(key: str) -> str:
-    """Whether the member is neither absent nor JSON null."""
-    return f"(json_{key} IS NOT NULL AND NOT is_variant_null(json_{key}))"
-
-
-def text(key: str) -> str:
+def text(member: Member) -> str:
     """A JSON string, never a number."""
-    return f"text_{key}"
+    return f"(CASE WHEN {member.is_string} THEN {member.spelling} END)"
 
 
-def letter(key: str) -> str:
+def letter(member: Member) -> str:
     """Exactly one of the class letters."""
-    return f"(CASE WHEN text_{key} IN {LETTERS} THEN text_{key} END)"
+    return f"(CASE WHEN {member.spelling} IN {LETTERS} THEN {member.spelling} END)"
 
 
-def number(key: str) -> str:
+def number(member: Member) -> str:
     """A JSON number, a boolean as 1 or 0, or text that spells a decimal, an infinity or NaN."""
-    return f"""(CASE WHEN text_{key} IS NULL THEN try_cast(json_{key} AS double)
-        WHEN text_{key} RLIKE r'{NUMBER_TEXT}' THEN coalesce(try_cast(text_{key} AS double), double('nan')) END)"""
+    # A signed NaN is the one accepted spelling that the cast refuses.
+    spelled = f"coalesce(try_cast({member.spelling} AS double), double('nan'))"
+    return f"""(CASE WHEN {member.matches(NUMBER_TEXT)} THEN {spelled}
+        WHEN {member.spelling} IS NOT NULL AND NOT {member.is_string} THEN try_cast({member.variant} AS double) END)"""
 
 
-def whole(key: str) -> str:
+def whole(member: Member) -> str:
     """A number without a fraction that fits 32 bits."""
-    return f"(CASE WHEN {number(key)} % 1 = 0 THEN try_cast({number(key)} AS int) END)"
+    return f"""(CASE WHEN {member.matches(INTEGER_TEXT)} THEN try_cast({member.spelling} AS int)
+        WHEN {number(member)} % 1 = 0 THEN try_cast({number(member)} AS int) END)"""
 
 
-def truncated(key: str) -> str:
+def truncated(member: Member) -> str:
     """A JSON number without its fraction, or the text of an integer, within 32 bits."""
-    return f"""(CASE WHEN text_{key} RLIKE r'{INTEGER_TEXT}' THEN try_cast(text_{key} AS int)
-        WHEN text_{key} IS NULL AND schema_of_variant(json_{key}) <> 'BOOLEAN'
-        THEN try_cast(try_cast(json_{key} AS double) AS int) END)"""
+    return f"""if({member.matches(INTEGER_TEXT)}, try_cast({member.spelling} AS int),
+        try_cast({_bare_decimal(member)} AS int))"""
 
 
-def building_code(key: str) -> str:
+def building_code(member: Member) -> str:
     """A whole number that is the code of a building type."""
     codes = ", ".join(f"{code}D, {code}" for code in BUILDING_TYPES.values())
-    return f"try_element_at(map({codes}), {number(key)})"
+    return f"try_element_at(map({codes}), {number(member)})"
 
 
-def building_name_or_code(key: str) -> str:
+def building_name_or_code(member: Member) -> str:
     """The code of a building type that is given by its exact name or by its code."""
-    names = ", ".join(f"'{name}', {code}" for name, code in BUILDING_TYPES.items())
-    return f"coalesce(try_element_at(map({names}), text_{key}), {building_code(key)})"
+    return f"coalesce({looked_up(BUILDING_TYPES, member.spelling)}, {building_code(member)})"
 
 
-def flag(key: str) -> str:
+def flag(member: Member) -> str:
     """A boolean, the number 1 or 0, or a word for yes or no in any case."""
-    words = ", ".join([f"'{word}', true" for word in TRUE_WORDS] + [f"'{word}', false" for word in FALSE_WORDS])
-    return f"""if(text_{key} IS NULL, try_element_at(map(1D, true, 0D, false), try_cast(json_{key} AS double)),
-        try_element_at(map({words}), lower(text_{key})))"""
+    words = dict.fromkeys(TRUE_WORDS, True) | dict.fromkeys(FALSE_WORDS, False)
+    return f"""coalesce({looked_up(words, f"lower({member.spelling})")},
+        try_element_at(map(1D, true, 0D, false), {_bare_decimal(member)}))"""
 
 
-def date_from_text(string: str) -> str:
-    """The calendar date that a plain string spells as ``YYYY-MM-DD``."""
-    return f"(CASE WHEN {string} RLIKE r'^{DATE}\\z' THEN try_cast({string} AS date) END)"
+def time(member: Member) -> str:
+    """Text with an ISO date or date and time, or a JSON integer of epoch seconds."""
+    seconds = f"try_cast({member.spelling} AS bigint)"
+    # A cast that fails is slow, so this one stands in a branch of its own that only integers reach.
+    from_seconds = f"""CASE WHEN {seconds} >= {FIRST_SECOND} AND {seconds} <= {LAST_SECOND} AND NOT {member.is_string}
+        THEN {EPOCH} + INTERVAL '1' SECOND * {seconds} END"""
+    return f"if({member.matches(INTEGER_TEXT)}, {from_seconds}, {time_from_text(member.spelling)})"
 
 
 def time_from_text(string: str) -> str:
@@ -190,9 +120,21 @@ def time_from_text(string: str) -> str:
     return f"try_cast(regexp_extract({string}, r'{TIME_TEXT}', 1) AS timestamp_ntz)"
 
 
-def time(key: str) -> str:
-    """Text with an ISO date or date and time, or a JSON integer of epoch seconds."""
-    seconds = f"try_cast(json_{key} AS bigint)"
-    return f"""(CASE WHEN text_{key} IS NOT NULL THEN {time_from_text(f"text_{key}")}
-        WHEN schema_of_variant(json_{key}) = 'BIGINT' AND {seconds} >= {FIRST_SECOND} AND {seconds} <= {LAST_SECOND}
-        THEN {EPOCH} + INTERVAL '1' SECOND * {seconds} END)"""
+def date_from_text(string: str) -> str:
+    """The calendar date that a plain string spells as ``YYYY-MM-DD``."""
+    return f"(CASE WHEN {string} RLIKE r'^{DATE}\\z' THEN try_cast({string} AS date) END)"
+
+
+def holds_object(variant: str) -> str:
+    """Whether a VARIANT is a JSON object; only those can be cast to a struct."""
+    return f"(try_cast({variant} AS struct<_: variant>) IS NOT NULL)"
+
+
+def encode_object(fields: Iterable[Column | str]) -> Column:
+    """The fields as the text of one JSON object, null ones included."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def _bare_decimal(member: Member) -> str:
+    is_bare = f"{member.matches(DECIMAL_TEXT)} AND NOT {member.is_string}"
+    return f"(CASE WHEN {is_bare} THEN try_cast({member.spelling} AS double) END)"

@@ -55,7 +55,8 @@ def _found_by_padded_code(table: str, key: str) -> str:
 
 REGIONS = _found_by_padded_code("geo_regions", "region_insee_code")
 DEPARTMENTS = _found_by_padded_code("geo_departments", "department_insee_code")
-CITY_CODES = f"(SELECT city_insee_code, city_name, {padded('department_insee_code')} AS department_code FROM geo_cities)"
+CITY_CODES = f"""(SELECT city_insee_code, city_name, {padded("department_insee_code")} AS department_code
+    FROM geo_cities)"""
 CITY_LINKS = f"""(
     SELECT c.city_insee_code, c.city_insee_code AS city_code, city_name, zip_code,
         d.code AS department_code, d.department_insee_code AS department_key, department_name,
@@ -158,7 +159,8 @@ formed AS (
             THEN city_insee_code <> '' AND price IS NOT NULL AND area IS NOT NULL AND rooms_count IS NOT NULL
                 AND {given("latitude")} = (latitude IS NOT NULL) AND {given("longitude")} = (longitude IS NOT NULL)
             ELSE is_rent IS NOT NULL AND isfinite(price) AND isfinite(area) AND listed_at IS NOT NULL
-                AND (NOT {given("latitude")} OR isfinite(latitude)) AND (NOT {given("longitude")} OR isfinite(longitude))
+                AND (NOT {given("latitude")} OR isfinite(latitude))
+                AND (NOT {given("longitude")} OR isfinite(longitude))
                 AND {given("rooms_count")} = (rooms_count IS NOT NULL) AND {given("ges")} = (ges IS NOT NULL)
                 AND {given("energy_consumption")} = (energy_consumption IS NOT NULL) END, false) AS is_well_formed
     FROM typed),
@@ -211,7 +213,9 @@ records AS MATERIALIZED (
         {_present("valeur_fonciere", number("valeur_fonciere"))} AS stated_price,
         {_amount("valeur_fonciere")} AS price, {_amount("surface_reelle_bati")} AS area,
         try_cast(trunc({_amount("nombre_pieces_principales")}) AS INT) AS rooms_count,
-        {_present("latitude", number("latitude"))} AS latitude, {_present("longitude", number("longitude"))} AS longitude,
+        {_present("latitude", number("latitude"))} AS latitude,
+        {_present("longitude", number("longitude"))} AS longitude,
         price IS NOT NULL AND area IS NOT NULL AND rooms_count IS NOT NULL
-            AND {_missing("latitude")} = (latitude IS NULL) AND {_missing("longitude")} = (longitude IS NULL) AS is_clean
+            AND {_missing("latitude")} = (latitude IS NULL)
+            AND {_missing("longitude")} = (longitude IS NULL) AS is_clean
     FROM {_entries("mutations", "mutations")} WHERE json_type(doc) = 'OBJECT')"""

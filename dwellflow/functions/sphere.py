@@ -67,3 +67,14 @@ def with_cubes_around(rows: DataFrame, of: str, reach: str | float, side: str |
         squared_gaps.append(f"{gap} * {gap}")
     touched = spanned.where(f"sqrt({' + '.join(squared_gaps)}) <= {reach}")
     return touched.selectExpr(*rows.columns, f"struct({', '.join(f'_{axis} AS {axis}' for axis in _AXES)}) AS cube")
+
+
+def with_z_order(rows: DataFrame, name: str) -> DataFrame:
+    """Add each placed row's position on a Z-order curve, along which neighbours tend to lie close on the map too."""
+    axes = {"_row": "latitude + 90", "_column": "longitude + 180"}
+    bits = rows.withColumns({axis: F.expr(f"floor(({degrees}) * 1e6)") for axis, degrees in axes.items()})
+    for width in (16, 8, 4, 2, 1):
+        # Each step doubles the gaps between the bits, until a zero follows every one of them.
+        mask = (2**64 - 1) // (2**width + 1)
+        bits = bits.withColumns({axis: F.expr(f"({axis} | shiftleft({axis}, {width})) & {mask}") for axis in axes})
+    return bits.selectExpr(*rows.columns, f"_row | shiftleft(_column, 1) AS {name}")

@@ -52,7 +52,7 @@ def month_start(column: str) -> Column:
 
 def as_instant(column: str) -> Column:
     """A zone-less UTC time as an instant, the type that watermarks and Kafka need."""
-    return F.expr(f"timestamp_seconds(0) + ({column} - {EPOCH})")
+    return F.expr(f"timestamp_seconds(CAST({column} - {EPOCH} AS decimal(20, 6)))")
 
 
 def from_instant(column: str) -> Column:

@@ -1,5 +1,6 @@
 """The rules that decide whether a sale or listing message becomes an ad, and what that ad holds."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from dwellflow.functions.codes import HOME_TYPES
 from dwellflow.functions.draws import drawn_letter
 from dwellflow.functions.measures import INFINITY, price_per_m2, with_class_scores
 from dwellflow.functions.times import moment
+from dwellflow.operators.json_parsing import parse_objects
 from dwellflow.operators.lineage import evaluate_once
 from dwellflow.sources.schemas import MESSAGE_KEY
 from dwellflow.sources.topics import SALES_TOPIC
@@ -22,20 +24,63 @@ NO_RECORDS = "no_records"
 # Euros. A sale must lie strictly between the first two, and up to the third it is taken for a rent.
 MIN_SALE_PRICE, MAX_SALE_PRICE, MAX_RENT = 200, 10_000_000, 5_000
 
+REJECT_TABLE = "rejected_messages"
+REJECT_COLUMNS = (*MESSAGE_KEY, "sent_at", "route", "verdict", "payload")
+
 _LETTER_FIELDS = ("energy_consumption", "ges")
 _COORDINATES = ("latitude", "longitude")
-_FIELDS = (
-    "city_insee_code",
-    "building_type",
-    "is_rent",
-    "price",
-    "area",
-    "rooms_count",
-    *_COORDINATES,
-    *_LETTER_FIELDS,
-    "last_seen",
-    "publication_date",
-)
+
+
+def _is_finite(name: str) -> str:
+    return f"abs({name}) < {INFINITY}"
+
+
+def _if_given(name: str, condition: str) -> str:
+    return f"(raw_{name} IS NULL OR {condition})"
+
+
+def _by_route(sale: str, listing: str) -> str:
+    return f"if(route = '{SALE}', {sale}, {listing})"
+
+
+# How each member of a payload is read.
+PAYLOAD_FORMS: dict[str, js.Form] = {
+    "city_insee_code": js.text,
+    "building_type": lambda member: _by_route(js.truncated(member), js.building_name_or_code(member)),
+    "rooms_count": lambda member: _by_route(js.truncated(member), js.whole(member)),
+    **dict.fromkeys(("price", "area", *_COORDINATES), js.number),
+    **dict.fromkeys(_LETTER_FIELDS, js.letter),
+    "is_rent": js.flag,
+    "last_seen": js.time,
+    "publication_date": js.time,
+}
+
+# What each field must meet for a message to be well formed.
+FORM_RULES = {
+    SALE: {
+        "city_insee_code": "city_insee_code <> ''",
+        **{name: f"{name} IS NOT NULL" for name in ("building_type", "rooms_count", "price", "area")},
+        **{name: _if_given(name, f"{name} IS NOT NULL") for name in _COORDINATES},
+    },
+    LISTING: {
+        **{name: f"{name} IS NOT NULL" for name in ("city_insee_code", "building_type", "is_rent", "listed_at")},
+        **{name: _is_finite(name) for name in ("price", "area")},
+        **{name: _if_given(name, _is_finite(name)) for name in _COORDINATES},
+        **{name: _if_given(name, f"{name} IS NOT NULL") for name in ("rooms_count", *_LETTER_FIELDS)},
+    },
+}
+
+# What a well-formed message must also meet to be accepted. Spark orders NaN above every number,
+# so a NaN price is too high while a NaN area passes.
+ACCEPTANCE_RULES = {
+    SALE: {
+        "price": f"price > {MIN_SALE_PRICE} AND price < {MAX_SALE_PRICE}",
+        "area": "area > 0",
+        "rooms_count": "rooms_count > 0",
+        "building_type": f"building_type IN {HOME_TYPES}",
+    },
+    LISTING: {name: f"raw_{name} IS NOT NULL" for name in _LETTER_FIELDS},
+}
 
 
 def route(sales_topic: str = SALES_TOPIC) -> Column:
@@ -44,67 +89,51 @@ def route(sales_topic: str = SALES_TOPIC) -> Column:
 
 
 def object_messages(messages: DataFrame, *keys: str) -> DataFrame:
-    """The messages whose payload is a JSON object, with their ``route`` and the members under `keys`."""
-    return js.parse_objects(messages.withColumn("route", route()), "payload", keys).where("is_object")
+    """The messages whose payload is a JSON object, with their ``route`` and the readings of the `keys`."""
+    forms = {key: PAYLOAD_FORMS[key] for key in keys}
+    return parse_objects(messages.withColumn("route", route()), "payload", forms).where("is_object")
+
+
+def read_payloads(messages: DataFrame, sales_topic: str = SALES_TOPIC) -> DataFrame:
+    """Add each message's ``route``, the columns of its parsed payload and ``listed_at``.
+
+    That is when a listing was last seen or, if it does not say so, published.
+    """
+    parsed = parse_objects(messages.withColumn("route", route(sales_topic)), "payload", PAYLOAD_FORMS)
+    listed_at = _by_route("NULL", "if(raw_last_seen <> '', last_seen, publication_date)")
+    return parsed.selectExpr("*", f"{listed_at} AS listed_at")
 
 
 def judge_messages(messages: DataFrame, sales_topic: str = SALES_TOPIC) -> DataFrame:
     """Add each message's ``route``, typed fields, ``is_well_formed`` and ``verdict``, in one pass.
 
-    The verdict is ``accepted`` or the reason for rejection; no payload raises an error. ``listed_at`` is
-    when a listing was last seen or else published, and ``stated_date`` is the unchecked text of its date.
+    The verdict is ``accepted`` or the reason for rejection; no payload raises an error.
     """
-    routed = messages.withColumn("route", route(sales_topic))
-    readings = _readings()
-    given = {f"has_{name}": js.is_given(name) for name in (*_COORDINATES, *_LETTER_FIELDS, "rooms_count")}
-    typed = js.with_readings(js.parse_objects(routed, "payload", _FIELDS), readings | given)
-    checked = typed.selectExpr("*", f"({_well_formed()}) IS TRUE AS is_well_formed")
-    judged = checked.selectExpr(*routed.columns, *readings, "is_well_formed", f"{_verdict()} AS verdict")
-    return evaluate_once(judged, *readings, "is_well_formed", "verdict")
+    verdict = f"""CASE WHEN NOT is_json THEN '{INVALID_JSON}'
+        WHEN is_well_formed AND is_wanted THEN '{ACCEPTED}'
+        WHEN route = '{LISTING}' AND is_object AND NOT is_wanted THEN '{MISSING_FIELDS}'
+        ELSE '{FILTER_CONDITIONS}' END"""
+    findings = [*[name for name in PAYLOAD_FORMS if name != "last_seen"], "listed_at", "is_well_formed"]
+    judged = (
+        read_payloads(messages, sales_topic)
+        .withColumns({"is_well_formed": _meets(FORM_RULES), "is_wanted": _meets(ACCEPTANCE_RULES)})
+        .selectExpr(*messages.columns, "route", *findings, f"{verdict} AS verdict")
+    )
+    return evaluate_once(judged, *findings, "verdict")
 
 
-def _by_route(sale: str, listing: str) -> str:
-    return f"if(route = '{SALE}', {sale}, {listing})"
+def _meets(rules: Mapping[str, Mapping[str, str]]) -> Column:
+    return F.expr(f"{_by_route(*[' AND '.join(rules[side].values()) for side in (SALE, LISTING)])} IS TRUE")
 
 
-def _readings() -> dict[str, str]:
-    was_seen = f"{js.is_given('last_seen')} AND {js.text('last_seen')} IS DISTINCT FROM ''"
-    return {
-        "city_insee_code": js.text("city_insee_code"),
-        "building_type": _by_route(js.truncated("building_type"), js.building_name_or_code("building_type")),
-        "rooms_count": _by_route(js.truncated("rooms_count"), js.whole("rooms_count")),
-        **{name: js.number(name) for name in ("price", "area", *_COORDINATES)},
-        **{name: js.letter(name) for name in _LETTER_FIELDS},
-        "is_rent": js.flag("is_rent"),
-        "listed_at": _by_route("NULL", f"if({was_seen}, {js.time('last_seen')}, {js.time('publication_date')})"),
-        "stated_date": js.text("publication_date"),
-    }
+def without_accepted_payloads(judged: DataFrame) -> DataFrame:
+    """Keep the payload only where it is needed to inspect or replay a rejected message."""
+    return judged.withColumn("payload", F.expr(f"if(verdict = '{ACCEPTED}', NULL, payload)"))
 
 
-def _well_formed() -> str:
-    sale = [
-        "city_insee_code <> ''",
-        *[f"{name} IS NOT NULL" for name in ("building_type", "rooms_count", "price", "area")],
-        *[f"(NOT has_{name} OR {name} IS NOT NULL)" for name in _COORDINATES],
-    ]
-    listing = [
-        *[f"{name} IS NOT NULL" for name in ("city_insee_code", "building_type", "is_rent", "listed_at")],
-        *[f"abs({name}) < {INFINITY}" for name in ("price", "area")],
-        *[f"(NOT has_{name} OR abs({name}) < {INFINITY})" for name in _COORDINATES],
-        *[f"(NOT has_{name} OR {name} IS NOT NULL)" for name in ("rooms_count", *_LETTER_FIELDS)],
-    ]
-    return _by_route(" AND ".join(sale), " AND ".join(listing))
-
-
-def _verdict() -> str:
-    # Spark orders NaN above every number: a NaN price is too high, and a NaN area passes.
-    plausible_sale = f"""price > {MIN_SALE_PRICE} AND price < {MAX_SALE_PRICE} AND area > 0 AND rooms_count > 0
-        AND building_type IN {HOME_TYPES}"""
-    rated = "has_energy_consumption AND has_ges"
-    return f"""CASE WHEN NOT is_json THEN '{INVALID_JSON}'
-        WHEN is_well_formed AND {_by_route(plausible_sale, rated)} THEN '{ACCEPTED}'
-        WHEN route = '{LISTING}' AND is_object AND NOT ({rated}) THEN '{MISSING_FIELDS}'
-        ELSE '{FILTER_CONDITIONS}' END"""
+def rejected_messages(judged: DataFrame) -> DataFrame:
+    """The rows of the table of rejected messages."""
+    return judged.where(f"verdict <> '{ACCEPTED}'").select(*REJECT_COLUMNS)
 
 
 def accepted_ads(judged: DataFrame, now: datetime, keep_sale_dates: bool = False) -> DataFrame:
@@ -114,7 +143,7 @@ def accepted_ads(judged: DataFrame, now: datetime, keep_sale_dates: bool = False
     A sale counts as published `now`, unless `keep_sale_dates` asks for the date that it names.
     """
     is_sale = F.col("route") == SALE
-    dates = ["listed_at", F.expr(js.time_from_text("stated_date"))] if keep_sale_dates else ["listed_at"]
+    dates = ["listed_at", "publication_date"] if keep_sale_dates else ["listed_at"]
     letters = {
         name: F.when(is_sale, drawn_letter(name, "city_insee_code", *MESSAGE_KEY)).otherwise(F.col(name))
         for name in _LETTER_FIELDS

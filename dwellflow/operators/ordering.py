@@ -11,20 +11,27 @@ There are at most a few slices per shuffle partition, which bounds the fences an
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from enum import Enum, auto
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellflow.operators.lineage import evaluate_once, materialize, measure
+from dwellflow.operators.lineage import evaluate_once, measure
 
 SAMPLE_ONE_IN = 2_000
 SAMPLES_PER_SLICE = 25
 SLICES_PER_PARTITION = 4
 
 _HASH, _IS_HOT, _SLICE, _GROUP = "_group_hash", "_is_hot", "_slice", "_group"
-_ROWS_PER_PARTITION = 2**33
+
+
+class Side(Enum):
+    """Which rows of its group a row looks at."""
+
+    BEFORE = auto()
+    AFTER = auto()
+    OVERALL = auto()
 
 
 class Fold(NamedTuple):
@@ -34,6 +41,10 @@ class Fold(NamedTuple):
     reduce: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
     depends_on_order: bool = False
+    is_adjacent: bool = False
+
+
+Folds = Mapping[str, Fold]
 
 
 def total(value: Column | str) -> Fold:
@@ -56,10 +67,22 @@ def nearest(value: Column | str) -> Fold:
     return Fold(value, lambda column: F.last(column, ignorenulls=True), F.coalesce, depends_on_order=True)
 
 
-def _side(partition: Sequence[str], order: Sequence[str], earlier: bool) -> WindowSpec:
-    # Later rows are reached by reversing the order: a frame that ends unbounded costs quadratic time.
-    directed = order if earlier else [F.desc(name) for name in order]
-    return Window.partitionBy(*partition).orderBy(*directed).rowsBetween(Window.unboundedPreceding, -1)
+def adjacent(value: Column | str) -> Fold:
+    """The never-null value of the very next row. Unlike other folds, it looks ahead without a second sort."""
+    return nearest(value)._replace(is_adjacent=True)
+
+
+def _over(fold: Fold, side: Side, partition: Sequence[str], order: Sequence[str]) -> Column:
+    """The fold as a plain window function."""
+    group = Window.partitionBy(*partition)
+    if side is Side.OVERALL:
+        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+        return fold.reduce(fold.value).over(group.orderBy(*order).rowsBetween(*everything))
+    if fold.is_adjacent:
+        return (F.lag if side is Side.BEFORE else F.lead)(fold.value).over(group.orderBy(*order))
+    # Later rows are reached by reversing the order: a frame that only ends unbounded costs quadratic time.
+    directed = order if side is Side.BEFORE else [F.desc(name) for name in order]
+    return fold.reduce(fold.value).over(group.orderBy(*directed).rowsBetween(Window.unboundedPreceding, -1))
 
 
 @dataclass(frozen=True)
@@ -97,16 +120,18 @@ class OrderedGroups:
         """Filter the rows or add columns, keeping the slices."""
         return replace(self, sliced=change(self.sliced))
 
-    def scan(self, before: Mapping[str, Fold] | None = None, after: Mapping[str, Fold] | None = None) -> Self:
-        """Add one column per fold, over the rows of the group strictly `before` or `after` each row."""
+    def scan(self, before: Folds | None = None, after: Folds | None = None, overall: Folds | None = None) -> Self:
+        """Add one column per fold, over the group's rows strictly `before` or `after` each row, or over all of them."""
         near, summaries, far, complete = {}, [], {}, {}
-        for earlier, folds in ((True, before or {}), (False, after or {})):
-            for name, fold in folds.items():
-                near[name] = fold.reduce(fold.value).over(_side(self._slice_key, self.order, earlier))
+        for side, folds in zip(Side, (before, after, overall), strict=True):
+            for name, fold in (folds or {}).items():
+                near[name] = _over(fold, side, self._slice_key, self.order)
                 if self.has_hot_groups:
-                    summaries.append(self._summary(fold, earlier).alias(name))
-                    far[f"_far_{name}"] = fold.reduce(name).over(_side([_GROUP], [_SLICE], earlier))
-                complete[name] = fold.combine(F.col(name), F.col(f"_far_{name}") if far else F.lit(None))
+                    summaries.append(self._summary(fold, side).alias(name))
+                    far[f"_far_{name}"] = _over(fold._replace(value=name), side, [_GROUP], [_SLICE])
+                from_afar = F.col(f"_far_{name}") if self.has_hot_groups else F.lit(None)
+                is_overall = side is Side.OVERALL
+                complete[name] = F.coalesce(from_afar, name) if is_overall else fold.combine(F.col(name), from_afar)
         rows = self.sliced.withColumns(near)
         if far:
             rows = self._carry(rows, self._hot_rows.groupBy(*self._slice_key).agg(*summaries), far)
@@ -138,11 +163,11 @@ class OrderedGroups:
     def _hot_rows(self) -> DataFrame:
         return self.sliced.where(_IS_HOT)
 
-    def _summary(self, fold: Fold, earlier: bool) -> Column:
+    def _summary(self, fold: Fold, side: Side) -> Column:
         if not fold.depends_on_order:
             return fold.reduce(fold.value)
         position = F.when(F.isnotnull(fold.value), F.struct(*self.order))
-        return (F.max_by if earlier else F.min_by)(fold.value, position)
+        return (F.max_by if side is Side.BEFORE else F.min_by)(fold.value, position)
 
     def _carry(self, rows: DataFrame, summaries: DataFrame, far: Mapping[str, Column]) -> DataFrame:
         """Hand the rows of each slice the `far` figures, which are computed from the summaries of all slices."""
@@ -175,31 +200,3 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
     """Add each row's position in its group, counted from `start`; without keys, in the whole table."""
     counted = OrderedGroups.of(rows, keys, order).scan(before={name: total(F.lit(1))})
     return counted.rows.withColumn(name, F.col(name) + start)
-
-
-def counting_from(first_numbers: Mapping[int, int]) -> Column:
-    """Consecutive numbers within each partition, from the one given for it or from 0; needs no shuffle."""
-    firsts = ", ".join(f"{first_numbers.get(index, 0)}L" for index in range(max(first_numbers, default=0) + 1))
-    return F.expr(
-        f"coalesce(get(array({firsts}), spark_partition_id()), 0L) "
-        f"+ monotonically_increasing_id() % {_ROWS_PER_PARTITION}"
-    )
-
-
-def consecutive_ids(partition_sizes: Mapping[int, int], first_id: int) -> Column:
-    """Ids without gaps from `first_id` on, for stored rows whose partitions have the given sizes."""
-    partitions = sorted(partition_sizes)
-    firsts = accumulate((partition_sizes[partition] for partition in partitions), initial=first_id)
-    return counting_from(dict(zip(partitions, firsts, strict=False)))
-
-
-def with_ids(rows: DataFrame, name: str, first_id: int) -> DataFrame:
-    """Add ids without gaps in the order in which the rows lie, without a shuffle."""
-    stored = materialize(rows)
-    sizes = dict(stored.groupBy(F.spark_partition_id()).count().collect())
-    return stored.withColumn(name, consecutive_ids(sizes, first_id))
-
-
-def next_id(table: DataFrame, name: str) -> int:
-    """The id after the greatest one in the table; 1 for an empty table."""
-    return table.selectExpr(f"coalesce(max({name}), 0) + 1").first()[0]

@@ -62,7 +62,7 @@ def _wanted_bands(candidates: DataFrame, band: Column, positions: Mapping[str, s
 
     ``below``, the number of the group's values under a band, also tells the group's bands apart.
     """
-    holds_rank = [f"(ceil({position}) > below AND floor({position}) <= below + size)" for position in positions.values()]
+    holds_rank = [f"(ceil({rank}) > below AND floor({rank}) <= below + size)" for rank in positions.values()]
     return (
         candidates.groupBy("key", "value_count", "below", band.alias("band"))
         .agg(F.count("*").alias("size"))

@@ -29,9 +29,8 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
 
     Only for frames that have no more rows than their files do.
     """
-    paths = dimension.inputFiles()
-    sizes = (files.size(dimension.sparkSession, path) for path in paths)
-    is_small = 0 < len(paths) <= FEW_FILES and sum(sizes) <= BROADCAST_FILE_BYTES
+    paths = files.behind(dimension, FEW_FILES)
+    is_small = paths and sum(files.size(dimension.sparkSession, path) for path in paths) <= BROADCAST_FILE_BYTES
     return F.broadcast(dimension) if is_small else dimension
 
 
@@ -40,11 +39,11 @@ def spread(rows: DataFrame, *key: str, like: DataFrame | None = None) -> DataFra
 
     A stream has no files of its own; `like` names the table that it reads.
     """
-    spark, paths = rows.sparkSession, (rows if like is None else like).inputFiles()
-    if len(paths) > FEW_FILES:
+    spark, paths = rows.sparkSession, files.behind(rows if like is None else like, FEW_FILES)
+    if not paths:
         return rows
     cores = spark.sparkContext.defaultParallelism
     tasks = sum(
         min(files.row_group_count(spark, path), 1 + files.size(spark, path) // SMALLEST_SPLIT_BYTES) for path in paths
     )
-    return rows.repartition(cores, *key) if 0 < 2 * tasks < cores else rows
+    return rows.repartition(cores, *key) if 2 * tasks < cores else rows

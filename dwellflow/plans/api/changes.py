@@ -4,15 +4,17 @@ Nothing is replayed call by call. A row is gone if any delete names it, and othe
 last valid update; both follow from one aggregation, however many calls name the same row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellflow.functions.draws import digest
 from dwellflow.functions.measures import price_per_m2, with_class_scores
+from dwellflow.operators.ids import next_id
 from dwellflow.operators.lineage import measure
-from dwellflow.operators.ordering import next_id, numbered
+from dwellflow.operators.ordering import numbered
 from dwellflow.operators.sizing import broadcast_if_few
 from dwellflow.plans.api.validation import (
     ADS,
@@ -24,8 +26,14 @@ from dwellflow.plans.api.validation import (
     body_fields,
     checked_calls,
 )
-from dwellflow.sources.run_log import REPORT_TABLE
-from dwellflow.sources.schemas import AD_FIELDS, DERIVED_AD_FIELDS, TABLES
+from dwellflow.sources.schemas import (
+    AD_FIELDS,
+    AD_TABLE,
+    DERIVED_AD_FIELDS,
+    FULL_AD_SCHEMA,
+    REPORT_TABLE,
+    REQUEST_TABLE,
+)
 from dwellflow.sources.warehouse import Warehouse
 
 REFUSAL_COLUMNS = ("request_id", "received_at", "http_method", "resource_name", "outcome", "bad_fields", "request_body")
@@ -48,11 +56,11 @@ def apply_ad_requests(
     """
     data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     # Rows that an earlier merge wrote carry their first price per square metre; for others it is derived.
-    stored = data.read(ADS, f"{TABLES[ADS]}, price_per_m2 double, last_change string, is_imputed boolean")
+    stored = data.read(AD_TABLE, FULL_AD_SCHEMA)
     first_price = F.when(F.isnull("last_change"), price_per_m2()).otherwise(F.col("price_per_m2"))
     stored = stored.withColumn("price_per_m2", first_price).drop("last_change")
 
-    merge = merge_calls(stored, checked_calls(data.read("api_requests"), [ADS]), ["ad_id"], AD_FIELDS)
+    merge = merge_calls(stored, checked_calls(data.read(REQUEST_TABLE), [ADS]), ["ad_id"], AD_FIELDS)
     is_fresh = F.lit(refresh_unit_prices) | (F.col("last_change") == "created")
     ads = with_class_scores(merge.table).withColumns(
         {
@@ -60,7 +68,7 @@ def apply_ad_requests(
             "is_imputed": F.expr("is_imputed AND last_change = 'none'"),
         }
     )
-    written = target.replace_all({ADS: ads, "refused_ad_calls": merge.refused})[ADS]
+    written = store_merge(data, target, {"refused_ad_calls": merge.refused, AD_TABLE: ads})[AD_TABLE]
     return written.select("ad_id", *AD_FIELDS, *DERIVED_AD_FIELDS, "inserted_at", "last_change")
 
 
@@ -70,9 +78,20 @@ def apply_report_requests(spark: SparkSession, data_dir: str, output_dir: str |
     A call reaches only reports of its own kind. Refused calls go to ``refused_report_calls``.
     """
     data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
-    calls = checked_calls(data.read("api_requests"), REPORTS).selectExpr("*", f"{REPORT_KIND} AS report_kind")
+    calls = checked_calls(data.read(REQUEST_TABLE), REPORTS).selectExpr("*", f"{REPORT_KIND} AS report_kind")
     merge = merge_calls(data.read(REPORT_TABLE), calls, ["report_id", "report_kind"], body_fields(REPORTS))
-    return target.replace_all({REPORT_TABLE: merge.table, "refused_report_calls": merge.refused})[REPORT_TABLE]
+    return store_merge(data, target, {"refused_report_calls": merge.refused, REPORT_TABLE: merge.table})[REPORT_TABLE]
+
+
+def store_merge(data: Warehouse, target: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the tables that a batch of calls has changed.
+
+    Where they replace their own input, the write is labelled by the calls, so that a retry does not post them twice.
+    """
+    if data.path() != target.path():
+        return target.replace_all(tables)
+    calls = data.read(REQUEST_TABLE).selectExpr(digest("request_id", "received_at")).first()[0]
+    return target.replace_all(tables, f"calls-{calls}")
 
 
 def merge_calls(stored: DataFrame, calls: DataFrame, key: list[str], fields: Sequence[str]) -> Merge:
@@ -90,11 +109,11 @@ def merge_calls(stored: DataFrame, calls: DataFrame, key: list[str], fields: Seq
     )
     changes = broadcast_if_few(changes, figures["rows"])
 
-    columns = [f"if(edit IS NULL, {name}, edit.{name}) AS {name}" if name in fields else name for name in stored.columns]
     surviving = (
         stored.join(changes, key, "left")
         .where("deleted_in IS NULL")
-        .selectExpr(*columns, "if(edit IS NULL, 'none', 'updated') AS last_change")
+        .withColumns({name: F.expr(f"if(edit IS NULL, {name}, edit.{name})") for name in fields})
+        .selectExpr(*stored.columns, "if(edit IS NULL, 'none', 'updated') AS last_change")
     )
     posts = calls.where("is_valid AND http_method = 'POST'").select("received_at", "request_id", *key[1:], *fields)
     created = numbered(posts, [], ["received_at", "request_id"], key[0], start=next_id(stored, key[0])).selectExpr(

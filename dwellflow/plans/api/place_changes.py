@@ -16,9 +16,10 @@ from dwellflow.operators.components import connected_components
 from dwellflow.operators.lineage import materialize, measure
 from dwellflow.operators.ordering import OrderedGroups, nearest
 from dwellflow.operators.sizing import broadcast_if_few
-from dwellflow.plans.api.changes import REFUSAL_COLUMNS, Merge
+from dwellflow.plans.api.changes import REFUSAL_COLUMNS, Merge, store_merge
 from dwellflow.plans.api.validation import CALL_ORDER, INVALID, KEY_CLASH, NOT_FOUND, PLACES, checked_calls
 from dwellflow.plans.geography.places import LEVELS, PLACE_COLUMNS, all_places
+from dwellflow.sources.schemas import REQUEST_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 _CODE = ["resource_name", "geo_code"]
@@ -41,7 +42,7 @@ def apply_geography_requests(spark: SparkSession, data_dir: str, output_dir: str
     Nothing cascades and links are not checked. Refused calls go to ``refused_geography_calls``.
     """
     data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
-    calls = checked_calls(data.read("api_requests"), PLACES).selectExpr(
+    calls = checked_calls(data.read(REQUEST_TABLE), PLACES).selectExpr(
         "*",
         "name AS place_name",
         "coalesce(city_insee_code, department_insee_code, region_insee_code) AS new_code",
@@ -51,7 +52,7 @@ def apply_geography_requests(spark: SparkSession, data_dir: str, output_dir: str
     merge = replay_place_calls(all_places(data), calls)
     places = materialize(merge.table)
     tables = {level.table: level.from_places(places.where(f"resource_name = '{level.resource}'")) for level in LEVELS}
-    target.replace_all({**tables, "refused_geography_calls": merge.refused})
+    store_merge(data, target, {"refused_geography_calls": merge.refused, **tables})
     return all_places(target).drop("geo_level")
 
 
@@ -117,7 +118,9 @@ def _settle_renames(touches: OrderedGroups) -> OrderedGroups:
         moves = renames.where("old.exists_after AND NOT new.exists_after")
     moved = broadcast_if_few(materialize(moves.selectExpr("request_id", "true AS moved")), figures["rows"])
     exists_after = F.expr("if(moved, role = 'to', exists_after)")
-    return touches.transform(lambda rows: rows.join(moved, "request_id", "left").withColumn("exists_after", exists_after))
+    return touches.transform(
+        lambda rows: rows.join(moved, "request_id", "left").withColumn("exists_after", exists_after)
+    )
 
 
 def _renames(touches: OrderedGroups) -> tuple[DataFrame, dict]:

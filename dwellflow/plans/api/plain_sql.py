@@ -73,7 +73,8 @@ def _checked_calls(*resources: str) -> str:
                 THEN coalesce(list_aggregate(list_sort([{", ".join(faults)}]), 'string_agg', ','), '')
                 ELSE 'body' END AS bad_fields
             FROM (SELECT *, {", ".join(readings)}
-                FROM (SELECT *, {document("request_body")} AS doc FROM api_requests WHERE resource_name = '{resource}'))""")
+                FROM (SELECT *, {document("request_body")} AS doc FROM api_requests
+                    WHERE resource_name = '{resource}'))""")
     return f"({' UNION ALL BY NAME '.join(selects)})"
 
 
@@ -122,7 +123,8 @@ _REPORT_FIELDS = """success, started_at, ended_at, duration_in_seconds, source_n
     scheduled_ads_count, accepted, discard_reason"""
 
 APPLY_REPORT_REQUESTS = f"""
-WITH calls AS MATERIALIZED (SELECT *, split_part(resource_name, '_', 1) AS report_kind FROM {_checked_calls(*_REPORTS)}),
+WITH calls AS MATERIALIZED (SELECT *, split_part(resource_name, '_', 1) AS report_kind
+    FROM {_checked_calls(*_REPORTS)}),
 {_merged("run_reports", "report_id, report_kind", _REPORT_FIELDS, "inserted_at")}
 SELECT report_id, report_kind, {_REPORT_FIELDS}, inserted_at, last_change FROM merged
 """
@@ -148,7 +150,8 @@ FROM reads LEFT JOIN {_PLACES} USING (resource_name, geo_code)
 WHERE resource_name IN ('regions', 'departments', 'cities') AND geo_code IS NOT NULL
 UNION ALL BY NAME
 SELECT request_id, resource_name, inserted_at IS NOT NULL AS found, success, started_at, inserted_at
-FROM reads LEFT JOIN (SELECT *, report_kind || '_reports' AS resource_name FROM run_reports) USING (resource_name, report_id)
+FROM reads LEFT JOIN (SELECT *, report_kind || '_reports' AS resource_name FROM run_reports)
+    USING (resource_name, report_id)
 WHERE resource_name IN {_REPORTS} AND report_id IS NOT NULL
 """
 
@@ -164,7 +167,8 @@ _LISTS = """(
 def _pages(rows: str, order: str, condition: str) -> str:
     return f"""(
     SELECT request_id, (place - skipped)::INT AS page_position, r.* EXCLUDE (place)
-    FROM {_LISTS} l JOIN (SELECT *, row_number() OVER (PARTITION BY resource_name ORDER BY {order}) AS place FROM {rows}) r
+    FROM {_LISTS} l JOIN (SELECT *, row_number() OVER (PARTITION BY resource_name ORDER BY {order}) AS place
+        FROM {rows}) r
         ON place > skipped AND place <= skipped + size AND r.resource_name = l.resource_name
     WHERE {condition})"""
 
@@ -193,7 +197,8 @@ SELECT request_id, count(ad_id) AS match_count,
     coalesce(array_to_string(list(ad_id ORDER BY ad_id)[skipped + 1:skipped + size], ','), '') AS page_ids
 FROM (SELECT * FROM {_LISTS} WHERE resource_name = 'property_ads' AND lists_ads AND has_filter)
 LEFT JOIN property_ads a ON (q.city_insee_code IS NULL OR q.city_insee_code = a.city_insee_code)
-    AND (q.building_type IS NULL OR q.building_type = a.building_type) AND (q.is_rental IS NULL OR q.is_rental = a.is_rental)
+    AND (q.building_type IS NULL OR q.building_type = a.building_type)
+    AND (q.is_rental IS NULL OR q.is_rental = a.is_rental)
     AND (q.energy_consumption IS NULL OR q.energy_consumption = a.energy_consumption)
     AND (q.min_price IS NULL OR (price >= q.min_price AND NOT isnan(price)))
     AND (q.max_price IS NULL OR (price <= q.max_price AND NOT isnan(q.max_price)))

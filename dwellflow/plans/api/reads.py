@@ -10,8 +10,7 @@ from dwellflow.operators.ordering import numbered
 from dwellflow.operators.sizing import as_lookup, broadcast_if_few, broadcast_if_small
 from dwellflow.plans.api.validation import ADS, PLACES, REPORT_KIND, REPORTS
 from dwellflow.plans.geography.places import all_places
-from dwellflow.sources.run_log import REPORT_TABLE
-from dwellflow.sources.schemas import AD_FIELDS
+from dwellflow.sources.schemas import AD_FIELDS, AD_TABLE, REPORT_TABLE, REQUEST_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 # What a client sees of an ad beside its id: no scores and no price per square metre.
@@ -36,7 +35,7 @@ _SMALL_BLOCK, _LARGE_BLOCK = 32, 32_768
 def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all read-one calls on ads, places and reports, telling found from not found."""
     data = Warehouse(spark, data_dir)
-    reads = data.read("api_requests").where("http_method = 'GET'").selectExpr("*", f"{REPORT_KIND} AS report_kind")
+    reads = data.read(REQUEST_TABLE).where("http_method = 'GET'").selectExpr("*", f"{REPORT_KIND} AS report_kind")
 
     def answer(resources: tuple[str, ...], key: list[str], table: DataFrame, *shown: str) -> DataFrame:
         calls = reads.where(F.col("resource_name").isin(*resources)).dropna(subset=key)
@@ -45,7 +44,7 @@ def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # The large tables are first narrowed to the rows asked for, which usually saves shuffling them.
     asked = as_lookup(reads.select("ad_id", "report_id").distinct())
-    ads = data.read(ADS).join(asked, "ad_id", "left_semi")
+    ads = data.read(AD_TABLE).join(asked, "ad_id", "left_semi")
     reports = data.read(REPORT_TABLE).join(asked, "report_id", "left_semi")
     answers = [
         answer((ADS,), ["ad_id"], ads, *PUBLIC_AD_FIELDS),
@@ -58,8 +57,8 @@ def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all unfiltered list calls on the ad table with their pages in id order, however deep."""
     data = Warehouse(spark, data_dir)
-    ads = data.read(ADS)
-    calls = data.read("api_requests").where(f"{IS_AD_LIST} AND NOT ({HAS_FILTER})")
+    ads = data.read(AD_TABLE)
+    calls = data.read(REQUEST_TABLE).where(f"{IS_AD_LIST} AND NOT ({HAS_FILTER})")
     # Only the ids are put in order; the other columns are fetched for the rows that are shown.
     ids = ads.selectExpr(f"'{ADS}' AS resource_name", "ad_id")
     pages = cut_pages(calls.selectExpr("request_id", "resource_name", *PAGE_BOUNDS), ids, ["resource_name"], "ad_id")
@@ -114,4 +113,4 @@ def join_pages(calls: DataFrame, positioned: DataFrame, keys: list[str]) -> Data
 
 def _list_calls(data: Warehouse, resources: tuple[str, ...], target: str) -> DataFrame:
     lists = f"http_method = 'GET' AND resource_name IN {resources} AND {target} IS NULL"
-    return data.read("api_requests").where(lists).selectExpr("request_id", "resource_name", *PAGE_BOUNDS)
+    return data.read(REQUEST_TABLE).where(lists).selectExpr("request_id", "resource_name", *PAGE_BOUNDS)

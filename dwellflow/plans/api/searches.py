@@ -1,4 +1,4 @@
-"""Filtered retrieval of ads: one search with all its rows, or many searches with a page each."""
+"""Filtered retrieval of ads. Every filter reaches the scan of the ad table or of the cities."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,31 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions.codes import HOME_TYPES
-from dwellflow.functions.measures import INFINITY
 from dwellflow.functions.times import moment
-from dwellflow.operators.lineage import materialize, measure
-from dwellflow.operators.ordering import numbered
-from dwellflow.operators.sizing import as_lookup, broadcast_if_few
-from dwellflow.plans.api.reads import (
-    EQUALITY_FILTERS,
-    HAS_FILTER,
-    IS_AD_LIST,
-    PAGE_BOUNDS,
-    PUBLIC_AD_FIELDS,
-    RANGE_FILTERS,
-    join_pages,
-)
-from dwellflow.plans.api.validation import ADS
+from dwellflow.plans.api.reads import PUBLIC_AD_FIELDS
 from dwellflow.plans.geography.places import with_department_code
+from dwellflow.sources.schemas import AD_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
-# How many of the most used price bounds, and area bounds, become edges of the cells. Other bounds fall
-# inside a cell, whose ads are then checked one by one.
-CELL_EDGES = 32
-
-_CELL = ["shelf_no", "price_band", "area_band", "tier"]
-_TIER = ["search_no", "tier"]
-
 
 @dataclass(frozen=True)
 class AdFilter:
@@ -89,125 +70,7 @@ EFFICIENT_FAMILY_HOMES = AdFilter(
 def search_ads(spark: SparkSession, data_dir: str, *, wanted: AdFilter = EFFICIENT_FAMILY_HOMES) -> DataFrame:
     """Retrieve all stored ads that meet a set of filters on type, deal, price, area, class, place and date."""
     data = Warehouse(spark, data_dir)
-    ads = with_department_code(data.read(ADS), data, keep_unknown=wanted.departments is None)
+    ads = with_department_code(data.read(AD_TABLE), data, keep_unknown=wanted.departments is None)
     for condition in wanted.conditions():
         ads = ads.where(condition)
     return ads.select("ad_id", *PUBLIC_AD_FIELDS, "department_code")
-
-
-def answer_ad_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all filtered list calls at once, each with its number of matches and its page of ids.
-
-    Searches are not paired with all the ads that they match. Ads with the values that a search asks for
-    form a *shelf*, which is summarised in cells by price, area and *tier*: the first ad in id order, the next
-    two, the next four and so on. A distinct search counts whole cells, and reads single ads only from
-    cells that one of its bounds cuts through and from the tiers in which its page lies.
-    """
-    data = Warehouse(spark, data_dir)
-    calls = (
-        data.read("api_requests")
-        .where(f"{IS_AD_LIST} AND ({HAS_FILTER})")
-        .selectExpr("request_id", *PAGE_BOUNDS, "query_params.*")
-        .withColumns({"shelf": F.struct(*EQUALITY_FILTERS), "bounds": F.struct(*RANGE_FILTERS)})
-    )
-    searches, figures = measure(
-        _distinct_searches(calls),
-        shapes=f"collect_set(array({', '.join(f'shelf.{name} IS NOT NULL' for name in EQUALITY_FILTERS)}))",
-    )
-    searches = broadcast_if_few(searches, figures["rows"])
-    entries = materialize(_shelved_ads(data.read(ADS), searches, figures["shapes"]))
-    cells, figures = measure(_touched_cells(searches, entries), cut="count_if(NOT is_inside)")
-
-    def matches_in(chosen: DataFrame) -> DataFrame:
-        wanted = broadcast_if_few(chosen.select("search_no", *RANGE_FILTERS, *_CELL), figures["rows"])
-        return entries.join(wanted, _CELL).where(_meets_bounds("price", "price", "area")).select(*_TIER, "ad_id")
-
-    sizes = cells.where("is_inside").select(*_TIER, "size")
-    if figures["cut"]:
-        sizes = sizes.union(matches_in(cells.where("NOT is_inside")).selectExpr(*_TIER, "1"))
-    tiers = materialize(
-        sizes.groupBy(*_TIER)
-        .agg(F.sum("size").alias("size"))
-        .selectExpr(
-            "*",
-            "sum(size) OVER (PARTITION BY search_no ORDER BY tier) - size AS before",
-            "sum(size) OVER (PARTITION BY search_no) AS list_size",
-        )
-    )
-    counted = materialize(
-        calls.join(searches, ["shelf", "bounds"], "left")
-        .join(tiers.where("before = 0"), "search_no", "left")
-        .select("request_id", "skip", "last", "search_no", "list_size")
-    )
-
-    on_pages = tiers.join(counted, "search_no").where("before < last AND before + size > skip")
-    paged_tiers = as_lookup(on_pages.select(*_TIER, "before").distinct())
-    paged = materialize(matches_in(cells.join(paged_tiers, _TIER, "left_semi")))
-    ranked = numbered(paged, _TIER, ["ad_id"], "rank").join(paged_tiers, _TIER)
-    shown = join_pages(counted, ranked.selectExpr("search_no", "ad_id", "before + rank AS position"), ["search_no"])
-    pages = shown.groupBy("request_id").agg(F.expr("sort_array(collect_list(ad_id)) AS ids"))
-    return counted.join(pages, "request_id", "left").selectExpr(
-        "request_id", "coalesce(list_size, 0) AS match_count", "concat_ws(',', CAST(ids AS array<string>)) AS page_ids"
-    )
-
-
-def _meets_bounds(price_for_min: str, price_for_max: str, area: str) -> str:
-    """Whether the values pass a search's bounds. NaN lies above infinity and so fails every bound."""
-    return f"""(min_price IS NULL OR {price_for_min} BETWEEN min_price AND {INFINITY})
-        AND (max_price IS NULL OR {price_for_max} <= max_price)
-        AND (min_area IS NULL OR {area} BETWEEN min_area AND {INFINITY})"""
-
-
-def _distinct_searches(calls: DataFrame) -> DataFrame:
-    """The searches that can match at all. Each, and each shelf, is numbered after the first call for it."""
-    searches = (
-        calls.where(" AND ".join(f"NOT isnan({name})" for name in RANGE_FILTERS))
-        .groupBy("shelf", "bounds")
-        .agg(F.min("request_id").alias("search_no"))
-    )
-    return searches.join(searches.groupBy("shelf").agg(F.min("search_no").alias("shelf_no")), "shelf")
-
-
-def _shelved_ads(ads: DataFrame, searches: DataFrame, shapes: list[list[bool]]) -> DataFrame:
-    """Each ad once per searched shelf that it lies on, with its cell. A shape tells which filters a shelf sets."""
-    flags = {name: f"shape[{index}]" for index, name in enumerate(EQUALITY_FILTERS)}
-    placings = (
-        ads.withColumn("shape", F.explode(F.lit(shapes or [[True] * len(flags)])))
-        .where(" AND ".join(f"NOT ({is_set} AND {name} IS NULL)" for name, is_set in flags.items()))
-        .selectExpr("ad_id", "price", "area", *[f"if({is_set}, {name}, NULL) AS {name}" for name, is_set in flags.items()])
-    )
-    shelves = searches.where("search_no = shelf_no")
-    is_on_shelf = F.expr(" AND ".join(f"{name} <=> shelf.{name}" for name in flags))
-    entries = placings.join(shelves, is_on_shelf).select("shelf_no", "ad_id", "price", "area")
-    cell = {**_bands(searches), "tier": F.expr("int(log2(position))")}
-    return numbered(entries, ["shelf_no"], ["ad_id"], "position").withColumns(cell).drop("position")
-
-
-def _bands(searches: DataFrame) -> dict[str, Column]:
-    """The ``price_band`` and ``area_band`` of an ad: how many of the most used bounds it exceeds."""
-    bounds = "'price', '>=', bounds.min_price, 'price', '>', bounds.max_price, 'area', '>=', bounds.min_area"
-    most_used = (
-        searches.selectExpr(f"stack(3, {bounds}) AS (figure, comparison, edge)")
-        .dropna()
-        .groupBy("figure", "comparison", "edge")
-        .count()
-        .selectExpr("*", "row_number() OVER (PARTITION BY figure ORDER BY count DESC, hash(edge)) AS rank")
-        .where(f"rank <= {CELL_EDGES}")
-    )
-    steps = {"price": ["0"], "area": ["0"]}
-    for figure, comparison, edge, *_ in most_used.collect():
-        steps[figure].append(f"int({figure} {comparison} double('{edge!r}'))")
-    return {f"{figure}_band": F.expr(f"if(isnan({figure}), -1, {' + '.join(sql)})") for figure, sql in steps.items()}
-
-
-def _touched_cells(searches: DataFrame, entries: DataFrame) -> DataFrame:
-    """The cells that may hold matches of each search; ``is_inside`` marks those in which every ad matches."""
-    extremes = ["min(price) AS cheapest", "max(price) AS dearest", "min(area) AS smallest", "max(area) AS largest"]
-    is_inside = f"{_meets_bounds('cheapest', 'dearest', 'smallest')} AS is_inside"
-    return (
-        entries.groupBy(*_CELL)
-        .agg(F.count("*").alias("size"), *map(F.expr, extremes))
-        .join(searches.select("search_no", "shelf_no", "bounds.*"), "shelf_no")
-        .where(_meets_bounds("dearest", "cheapest", "largest"))
-        .selectExpr("search_no", *RANGE_FILTERS, *_CELL, "size", is_inside)
-    )

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions import json_values as js
+from dwellflow.operators.json_parsing import lacks_key, parse_objects
 from dwellflow.operators.lineage import evaluate_once, materialize
 from dwellflow.operators.sizing import spread
 from dwellflow.sources.run_log import REPORT_KINDS
+from dwellflow.sources.schemas import REQUEST_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 ADS = "property_ads"
@@ -93,10 +95,11 @@ def validate_request_bodies(spark: SparkSession, data_dir: str, output_dir: str
 
     Valid bodies are written as typed rows to ``valid_<resource>``, and the others to ``invalid_bodies``.
     """
-    requests = Warehouse(spark, data_dir).read("api_requests").where("http_method IN ('POST', 'PUT')")
+    requests = Warehouse(spark, data_dir).read(REQUEST_TABLE).where("http_method IN ('POST', 'PUT')")
     calls = checked_calls(requests, list(BODIES))
+    valid = calls.where("is_valid")
     tables = {
-        f"valid_{resource}": calls.where(f"is_valid AND resource_name = '{resource}'").select("request_id", *body.fields)
+        f"valid_{resource}": valid.where(f"resource_name = '{resource}'").select("request_id", *body.fields)
         for resource, body in BODIES.items()
     }
     invalid = calls.where("NOT is_valid").select("request_id", "resource_name", "bad_fields", "request_body")
@@ -129,14 +132,14 @@ def validate_bodies(requests: DataFrame, resources: Sequence[str]) -> DataFrame:
         return f"resource_name IN ({', '.join(having)})" if 0 < len(having) < len(resources) else str(bool(having))
 
     def must_be_read(name: str) -> str:
-        is_left_out = f"{is_among('nullable', name)} AND json_{name} IS NULL"
-        return f"{is_among('required', name)} OR {is_among('fields', name)} AND {js.is_given(name)} OR {is_left_out}"
+        is_left_out = f"{is_among('nullable', name)} AND {lacks_key('request_body', name)}"
+        return f"{is_among('required', name)} OR {is_among('fields', name)} AND raw_{name} IS NOT NULL OR {is_left_out}"
 
     calls = requests.where(F.col("resource_name").isin(*resources))
     faults = [f"if({name} IS NULL AND ({must_be_read(name)}), '{name}', NULL)" for name in names]
     bad_fields = f"""CASE WHEN http_method = 'DELETE' THEN '' WHEN NOT is_object THEN 'body'
         ELSE concat_ws(',', {", ".join(faults)}) END"""
-    readings = {name: f"if({is_among('fields', name)}, {FORMS[name](name)}, NULL)" for name in names}
-    typed = js.with_readings(js.parse_objects(calls, "request_body", names), readings)
-    checked = typed.selectExpr(*calls.columns, *names, f"{bad_fields} AS bad_fields")
+    own_fields = [f"if({is_among('fields', name)}, {name}, NULL) AS {name}" for name in names]
+    parsed = parse_objects(calls, "request_body", {name: FORMS[name] for name in names})
+    checked = parsed.selectExpr(*calls.columns, *own_fields, f"{bad_fields} AS bad_fields")
     return evaluate_once(checked, "bad_fields").selectExpr("*", "bad_fields = '' AS is_valid")

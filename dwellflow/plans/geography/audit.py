@@ -17,6 +17,7 @@ from dwellflow.plans.geography.places import (
     linkable,
     with_city_columns,
 )
+from dwellflow.sources.schemas import AD_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 _PLACE_NAMES = ("city_name", "zip_code", "department_code", "department_name", "region_code", "region_name")
@@ -27,7 +28,7 @@ def ads_with_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Warehouse(spark, data_dir)
     match_level = """CASE WHEN region_code IS NOT NULL THEN 'region' WHEN department_code IS NOT NULL THEN 'department'
         WHEN has_city THEN 'city' ELSE 'none' END"""
-    located = with_city_columns(data.read("property_ads"), cities_with_regions(data), *_PLACE_NAMES, "true AS has_city")
+    located = with_city_columns(data.read(AD_TABLE), cities_with_regions(data), *_PLACE_NAMES, "true AS has_city")
     return located.selectExpr(
         "ad_id", "city_insee_code", "is_rental", "price", "area", *_PLACE_NAMES, f"{match_level} AS match_level"
     )
@@ -101,7 +102,7 @@ def _territories(data: Warehouse, city_codes: DataFrame) -> DataFrame:
         .join(members, ["geo_level", "geo_code"], "left")
         .groupBy("geo_level", "geo_code", "place_name", "parent_code", "capital_city_insee_code")
         .agg(
-            F.expr("count(city_insee_code) AS city_count"),
+            F.count("city_insee_code").alias("city_count"),
             F.expr("coalesce(sum(ad_count), 0) AS ad_count"),
             F.expr("sum(if(city_insee_code = capital_city_insee_code, ad_count, 0)) AS capital_ad_count"),
         )

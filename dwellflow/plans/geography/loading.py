@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.plans.geography.places import CITY, LEVELS, ads_per_city, all_places
 from dwellflow.sources.place_files import parse_lines, read_lines
+from dwellflow.sources.schemas import CITY_TABLE, GEO_LINE_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 _EDITION_COLUMNS = ("city_name", "zip_code", "latitude", "longitude", "department_insee_code")
@@ -25,7 +26,7 @@ def seed_geography(
         for level in LEVELS
     }
     report = lines.groupBy("file_name").agg(
-        F.expr("count_if(fault IS NULL) AS loaded_count"), F.expr("count(fault) AS refused_count")
+        F.expr("count_if(fault IS NULL) AS loaded_count"), F.count("fault").alias("refused_count")
     )
     target.replace_all({**tables, "refused_geo_lines": _refused(lines), "geo_load_report": report})
     return all_places(target).drop("resource_name")
@@ -40,8 +41,8 @@ def upsert_city_edition(
     """
     data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     lines = parse_lines(_edition(spark, data_dir, csv_dir).where(f"file_name = '{CITY.file_name}'"))
-    merged = merge_cities(data.read(CITY.table), CITY.from_places(lines.where("fault IS NULL")))
-    stored = target.replace_all({CITY.table: merged, "refused_geo_lines": _refused(lines)})[CITY.table]
+    merged = merge_cities(data.read(CITY_TABLE), CITY.from_places(lines.where("fault IS NULL")))
+    stored = target.replace_all({CITY_TABLE: merged, "refused_geo_lines": _refused(lines)})[CITY_TABLE]
     return stored.join(ads_per_city(data), CITY.key, "left").fillna({"ad_count": 0})
 
 
@@ -59,7 +60,7 @@ def merge_cities(stored: DataFrame, edition: DataFrame) -> DataFrame:
 
 
 def _edition(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
-    return read_lines(spark, csv_dir) if csv_dir else Warehouse(spark, data_dir).read("geo_csv_lines")
+    return read_lines(spark, csv_dir) if csv_dir else Warehouse(spark, data_dir).read(GEO_LINE_TABLE)
 
 
 def _refused(lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dwellflow.functions.codes import or_unknown, padded
 from dwellflow.operators.sizing import broadcast_if_small
 from dwellflow.sources.place_files import CITY_FILE, DEPARTMENT_FILE, REGION_FILE
+from dwellflow.sources.schemas import AD_TABLE, CITY_TABLE, DEPARTMENT_TABLE, REGION_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 PLACE_COLUMNS = {
@@ -65,7 +66,7 @@ REGION = Level(
     "region",
     "regions",
     REGION_FILE,
-    "geo_regions",
+    REGION_TABLE,
     {
         "region_insee_code": "geo_code",
         "region_name": "place_name",
@@ -76,7 +77,7 @@ DEPARTMENT = Level(
     "department",
     "departments",
     DEPARTMENT_FILE,
-    "geo_departments",
+    DEPARTMENT_TABLE,
     {
         "department_insee_code": "geo_code",
         "department_name": "place_name",
@@ -89,7 +90,7 @@ CITY = Level(
     "city",
     "cities",
     CITY_FILE,
-    "geo_cities",
+    CITY_TABLE,
     {
         "city_insee_code": "geo_code",
         "city_name": "place_name",
@@ -123,7 +124,7 @@ def linkable(data: Warehouse, level: Level) -> DataFrame:
 def cities_with_departments(data: Warehouse) -> DataFrame:
     """Every stored city with the department that its link finds, or nulls."""
     finds_department = padded("department_insee_code") == F.col("department_code")
-    return data.read(CITY.table).join(linkable(data, DEPARTMENT), finds_department, "left")
+    return data.read(CITY_TABLE).join(linkable(data, DEPARTMENT), finds_department, "left")
 
 
 def cities_with_regions(data: Warehouse) -> DataFrame:
@@ -142,11 +143,11 @@ def with_department_code(rows: DataFrame, data: Warehouse, *, keep_unknown: bool
 
     Rows of unknown cities get the word ``unknown`` or are left out.
     """
-    cities = data.read(CITY.table).withColumn("department_code", padded("department_insee_code"))
+    cities = data.read(CITY_TABLE).withColumn("department_code", padded("department_insee_code"))
     located = with_city_columns(rows, cities, "department_code", how="left" if keep_unknown else "inner")
     return located.withColumn("department_code", or_unknown("department_code"))
 
 
 def ads_per_city(data: Warehouse) -> DataFrame:
     """The ``ad_count`` of every city code that occurs in the stored ads."""
-    return data.read("property_ads").groupBy("city_insee_code").agg(F.count("*").alias("ad_count"))
+    return data.read(AD_TABLE).groupBy("city_insee_code").agg(F.count("*").alias("ad_count"))

@@ -62,12 +62,14 @@ CAPITAL_CITIES = f"""
 WITH territories AS (
     SELECT 'region' AS geo_level, region_insee_code AS geo_code, region_name AS place_name, capital_city_insee_code
     FROM geo_regions
-    UNION ALL SELECT 'department', department_insee_code, department_name, capital_city_insee_code FROM geo_departments),
+    UNION ALL SELECT 'department', department_insee_code, department_name, capital_city_insee_code
+        FROM geo_departments),
 linked AS (SELECT * FROM property_ads JOIN {CITY_LINKS} USING (city_insee_code)),
 reached AS (
     SELECT 'region' AS geo_level, region_key AS geo_code, city_code FROM linked
     UNION ALL SELECT 'department', department_key, city_code FROM linked)
-SELECT geo_level, geo_code, place_name, capital_city_insee_code, city_name AS capital_name, count(city_code) AS ad_count,
+SELECT geo_level, geo_code, place_name, capital_city_insee_code, city_name AS capital_name,
+    count(city_code) AS ad_count,
     count(*) FILTER (city_code = capital_city_insee_code) AS capital_ad_count,
     capital_ad_count / nullif(ad_count, 0) AS capital_share
 FROM territories LEFT JOIN reached USING (geo_level, geo_code)
@@ -81,7 +83,8 @@ departments AS (
     SELECT d.*, r.region_insee_code AS region_key
     FROM geo_departments d LEFT JOIN {REGIONS} r ON r.code = {padded("d.region_insee_code")}),
 faults(geo_level, fault_kind, geo_code) AS (
-    SELECT DISTINCT 'city', 'unknown_city', city_insee_code FROM property_ads ANTI JOIN geo_cities USING (city_insee_code)
+    SELECT DISTINCT 'city', 'unknown_city', city_insee_code
+    FROM property_ads ANTI JOIN geo_cities USING (city_insee_code)
     UNION ALL SELECT 'city', 'city_unplaced', city_insee_code FROM geo_cities WHERE NOT {IS_PLACED}
     UNION ALL SELECT 'city', 'city_without_department', city_code FROM links WHERE department_key IS NULL
     UNION ALL SELECT 'department', 'department_without_region', department_insee_code FROM departments

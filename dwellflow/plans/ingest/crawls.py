@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from dwellflow.functions.codes import portal_type_name
 from dwellflow.functions.measures import is_finite
 from dwellflow.functions.times import seconds_between
+from dwellflow.operators.ids import next_id, with_ids
 from dwellflow.operators.lineage import materialize, measure
-from dwellflow.operators.ordering import next_id, with_ids
 from dwellflow.operators.sizing import as_lookup, broadcast_if_few
 from dwellflow.session import concurrently
-from dwellflow.sources.run_log import FETCH_TYPES, FETCHING, REPORT_TABLE, log_reports, report_id
-from dwellflow.sources.schemas import OFFER_FIELDS
+from dwellflow.sources.run_log import FETCH_TYPES, FETCHING, log_reports, report_id
+from dwellflow.sources.schemas import CRAWL_TABLE, DOCUMENT_TABLE, OFFER_FIELDS, REPORT_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
-DOCUMENT_TABLE = "raw_ads"
-
 _IS_OFFER = "event_kind = 'item' AND ad_item IS NOT NULL"
 _RUN = ["source_id", "run_id"]
 _OFFER_IDENTITY = ["city_insee_code", "is_rent", "area", "rooms_count", "latitude", "longitude"]
@@ -28,7 +26,7 @@ def store_crawl_runs(spark: SparkSession, data_dir: str, output_dir: str | None
     are reported. Returns the stored documents, flattened, with ``is_new`` set on the crawled ones.
     """
     data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
-    events = data.read("crawl_events")
+    events = data.read(CRAWL_TABLE)
     runs, figures = measure(_runs(events))
     last_runs = broadcast_if_few(
         runs.groupBy("source_id").agg(F.expr("max(struct(started_at, run_id)).run_id AS run_id")), figures["rows"]
@@ -46,7 +44,7 @@ def store_crawl_runs(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def fetch_run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the items, duration and success of each finished crawl, and add new reports to the monitoring table."""
-    reports = materialize(_fetch_reports(_runs(Warehouse(spark, data_dir).read("crawl_events"))))
+    reports = materialize(_fetch_reports(_runs(Warehouse(spark, data_dir).read(CRAWL_TABLE))))
     _log_once(Warehouse.for_output(spark, output_dir), reports)
     return reports
 
@@ -56,7 +54,7 @@ def crawl_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The document store forgets all this, as every run wipes it. An offer is known by its place, deal and size.
     """
-    events = Warehouse(spark, data_dir).read("crawl_events")
+    events = Warehouse(spark, data_dir).read(CRAWL_TABLE)
     in_order = Window.partitionBy("source_id").orderBy("started_at", "run_id")
     # Each comparison takes in the offers of two runs.
     sides = (
@@ -71,12 +69,14 @@ def crawl_churn(spark: SparkSession, data_dir: str) -> DataFrame:
             "stack(2, run_id, true, previous_run_id, false) AS (run_id, is_current)",
         )
     )
-    items = events.where(_IS_OFFER).select(*_RUN, "ad_item.*").withColumn("price", F.when(is_finite("price"), F.col("price")))
     return (
-        items.join(as_lookup(sides), _RUN)
+        events.where(_IS_OFFER)
+        .select(*_RUN, "ad_item.*")
+        .withColumn("price", F.when(is_finite("price"), F.col("price")))
+        .join(as_lookup(sides), _RUN)
         .groupBy("source_id", F.col("compared_run_id").alias("run_id"), "previous_run_id", *_OFFER_IDENTITY)
         .agg(
-            F.expr("bool_or(is_current) AS is_offered"),
+            F.bool_or("is_current").alias("is_offered"),
             F.expr("bool_or(NOT is_current) AS was_offered"),
             F.expr("min(if(is_current, price, NULL)) AS price"),
             F.expr("min(if(is_current, NULL, price)) AS previous_price"),
@@ -92,9 +92,29 @@ def crawl_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def portal_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each portal's labels with the building type that they become, to spot new ones that fall to OTHER."""
+    labels = materialize(
+        Warehouse(spark, data_dir)
+        .read(CRAWL_TABLE)
+        .where(_IS_OFFER)
+        .groupBy("source_id", F.lower("ad_item.type_label").alias("type_label"))
+        .agg(F.count("*").alias("item_count"), F.min("event_time").alias("first_seen_at"))
+    )
+    sources = labels.groupBy("source_id").agg(F.sum("item_count").alias("source_items"))
+    return labels.join(sources, "source_id").select(
+        "source_id",
+        "type_label",
+        portal_type_name("type_label").alias("building_type"),
+        "item_count",
+        (F.col("item_count") / F.col("source_items")).alias("source_share"),
+        "first_seen_at",
+    )
+
+
 def _runs(events: DataFrame, *figures: Column) -> DataFrame:
     return events.groupBy(*_RUN).agg(
-        F.expr("min(event_time) AS started_at"),
+        F.min("event_time").alias("started_at"),
         F.expr("max(if(event_kind = 'closed', event_time, NULL)) AS ended_at"),
         F.expr("count_if(event_kind = 'item') AS item_processed_count"),
         *figures,

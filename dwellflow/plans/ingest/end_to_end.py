@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellflow.plans.ingest.register import run_producer
+from dwellflow.plans.ingest.register import harvested_sales, publish_sales
 from dwellflow.plans.ingest.scheduling import run_scheduler
 from dwellflow.sources.schemas import AD_FIELDS, DERIVED_AD_FIELDS
 from dwellflow.sources.topics import LISTINGS_TOPIC, SALES_TOPIC, FolderTopics
@@ -20,7 +20,7 @@ def listings_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | No
 def register_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean harvested register records, publish them as messages, analyze those and return the stored ads."""
     target = Warehouse.for_output(spark, output_dir)
-    run_producer(Warehouse(spark, data_dir), target, FolderTopics(target))
+    publish_sales(harvested_sales(Warehouse(spark, data_dir)), target, FolderTopics(target))
     return _analyzed(target, SALES_TOPIC)
 
 

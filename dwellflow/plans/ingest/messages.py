@@ -3,23 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellflow.functions import json_values as js
 from dwellflow.functions.draws import drawn_letter, standing_letter
 from dwellflow.functions.times import HOUR, MINUTE, period_start
 from dwellflow.operators.lineage import materialize
-from dwellflow.operators.message_rules import ACCEPTED, batch_outcome, judge_messages, object_messages, verdict_counts
+from dwellflow.operators.message_rules import (
+    REJECT_COLUMNS,
+    REJECT_TABLE,
+    batch_outcome,
+    judge_messages,
+    object_messages,
+    rejected_messages,
+    verdict_counts,
+    without_accepted_payloads,
+)
 from dwellflow.sources.schemas import MESSAGE_KEY
 from dwellflow.sources.topics import SALES_TOPIC, message_log
 from dwellflow.sources.warehouse import Warehouse
-from dwellflow.streaming.analyzer import REJECT_COLUMNS, REJECT_TABLE
 
 
 def classify_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every message its route and verdict, and write the rejected ones with their untouched payload."""
     judged = judge_messages(message_log(Warehouse(spark, data_dir)))
-    rejected_payload = F.expr(f"if(verdict = '{ACCEPTED}', NULL, payload)")
-    verdicts = materialize(judged.select(*REJECT_COLUMNS).withColumn("payload", rejected_payload))
-    Warehouse.for_output(spark, output_dir).replace(REJECT_TABLE, verdicts.where(f"verdict <> '{ACCEPTED}'"))
+    verdicts = materialize(without_accepted_payloads(judged).select(*REJECT_COLUMNS))
+    Warehouse.for_output(spark, output_dir).replace(REJECT_TABLE, rejected_messages(verdicts))
     return verdicts.select(*MESSAGE_KEY, "route", "verdict")
 
 
@@ -29,7 +35,8 @@ def analysis_batch_reports(spark: SparkSession, data_dir: str, output_dir: str |
     Every clock hour that holds a message is reported in full, so that silent minutes show.
     """
     judged = judge_messages(message_log(Warehouse(spark, data_dir)))
-    busy_minutes = materialize(judged.groupBy(period_start("sent_at", MINUTE).alias("batch_start")).agg(*verdict_counts()))
+    batches = judged.groupBy(period_start("sent_at", MINUTE).alias("batch_start"))
+    busy_minutes = materialize(batches.agg(*verdict_counts()))
     all_minutes = (
         busy_minutes.select(period_start("batch_start", HOUR).alias("hour_start"))
         .distinct()
@@ -46,7 +53,7 @@ def analysis_batch_reports(spark: SparkSession, data_dir: str, output_dir: str |
 def impute_sale_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give register sales plausible energy and emission letters that cluster by city, as the analyzer does."""
     sales = message_log(Warehouse(spark, data_dir)).where(F.col("topic") == SALES_TOPIC)
-    city = f"nullif({js.text('city_insee_code')}, '') AS city_insee_code"
+    city = "nullif(city_insee_code, '') AS city_insee_code"
     located = object_messages(sales, "city_insee_code").selectExpr(*MESSAGE_KEY, city)
     letters = {
         "city_energy": standing_letter("energy_consumption", "city_insee_code"),

@@ -18,6 +18,13 @@ _MARKED = """(SELECT source_id, last_seen, property_ad_data.*, old_mark,
     FROM raw_ads
     LEFT JOIN (SELECT source_id, max(last_schedule_date) AS old_mark FROM schedule_marks GROUP BY 1) USING (source_id)
     WHERE source_id IS NOT NULL)"""
+_TYPE_OF_LABEL = """CASE WHEN label IN ('house', 'townhouse', 'castle') THEN 'HOUSE'
+    WHEN label IN ('flat', 'apartment', 'loft') THEN 'APARTMENT'
+    WHEN label IN ('programme', 'immeuble', 'building') THEN 'BUILDING'
+    WHEN label IN ('terrain', 'land') THEN 'LAND' WHEN label = 'parking' THEN 'PARKING'
+    WHEN label IN ('office', 'bureau') THEN 'OFFICE'
+    WHEN label IN ('commerce', 'shop', 'local_commercial') THEN 'SHOP'
+    WHEN label IN ('entrepot', 'warehouse') THEN 'WAREHOUSE' ELSE 'OTHER' END"""
 
 STORE_CRAWL_RUNS = f"""
 WITH last_runs AS (
@@ -27,13 +34,7 @@ items AS (
     SELECT source_id, event_time, ad_item.*, lower(ad_item.type_label) AS label
     FROM crawl_events SEMI JOIN last_runs USING (source_id, run_id) WHERE event_kind = 'item' AND ad_item IS NOT NULL)
 SELECT source_id, event_time AS last_seen,
-    CASE WHEN label IN ('house', 'townhouse', 'castle') THEN 'HOUSE'
-        WHEN label IN ('flat', 'apartment', 'loft') THEN 'APARTMENT'
-        WHEN label IN ('programme', 'immeuble', 'building') THEN 'BUILDING'
-        WHEN label IN ('terrain', 'land') THEN 'LAND' WHEN label = 'parking' THEN 'PARKING'
-        WHEN label IN ('office', 'bureau') THEN 'OFFICE'
-        WHEN label IN ('commerce', 'shop', 'local_commercial') THEN 'SHOP'
-        WHEN label IN ('entrepot', 'warehouse') THEN 'WAREHOUSE' ELSE 'OTHER' END AS building_type,
+    {_TYPE_OF_LABEL} AS building_type,
     {_OFFER}, true AS is_new
 FROM items
 UNION ALL BY NAME
@@ -50,7 +51,8 @@ FROM crawl_events GROUP BY 1, 2 HAVING ended_at IS NOT NULL
 
 CRAWL_CHURN = """
 WITH runs AS (
-    SELECT source_id, run_id, lag(run_id) OVER (PARTITION BY source_id ORDER BY min(event_time), run_id) AS previous_run_id
+    SELECT source_id, run_id, lag(run_id)
+        OVER (PARTITION BY source_id ORDER BY min(event_time), run_id) AS previous_run_id
     FROM crawl_events GROUP BY 1, 2
     HAVING bool_or(event_kind = 'closed') AND bool_or(event_kind = 'item' AND ad_item IS NOT NULL)
     QUALIFY previous_run_id IS NOT NULL),
@@ -60,14 +62,17 @@ offers AS MATERIALIZED (
     FROM (SELECT source_id, run_id, ad_item.* FROM crawl_events WHERE event_kind = 'item' AND ad_item IS NOT NULL)
     GROUP BY source_id, run_id, city_insee_code, is_rent, area, rooms_count, latitude, longitude),
 later AS (SELECT * FROM runs JOIN offers USING (source_id, run_id)),
-earlier AS (SELECT r.*, offer, price FROM runs r JOIN offers o ON o.source_id = r.source_id AND o.run_id = previous_run_id)
+earlier AS (SELECT r.*, offer, price
+    FROM runs r JOIN offers o ON o.source_id = r.source_id AND o.run_id = previous_run_id)
 SELECT source_id, run_id, previous_run_id, count(*) FILTER (e.offer IS NULL) AS new_count,
     count(*) FILTER (l.offer IS NULL) AS gone_count, count(*) FILTER (l.offer = e.offer) AS kept_count,
     count(*) FILTER (l.price < e.price) AS cheaper_count, count(*) FILTER (l.price > e.price) AS dearer_count
 FROM later l FULL JOIN earlier e USING (source_id, run_id, previous_run_id, offer) GROUP BY 1, 2, 3
 """
 
-SCHEDULE_NEW_ADS = f"SELECT 'property-ads' AS topic, source_id, last_seen, building_type, {_OFFER} FROM {_MARKED} WHERE is_due"
+SCHEDULE_NEW_ADS = f"""
+SELECT 'property-ads' AS topic, source_id, last_seen, building_type, {_OFFER} FROM {_MARKED} WHERE is_due
+"""
 
 SCHEDULER_SOURCE_STATUS = f"""
 SELECT source_id, count(*) AS ad_count, count(*) - count(last_seen) AS undated_count, max(last_seen) AS newest_seen,
@@ -80,10 +85,12 @@ FROM {_MARKED} GROUP BY source_id, old_mark
 LISTINGS_END_TO_END = rf"""
 WITH due AS (
     SELECT *, coalesce(list_position({TYPE_NAMES}, building_type),
-        CASE WHEN regexp_full_match(building_type, '\s*{DECIMAL}\s*') THEN try_cast(building_type AS DOUBLE) END) AS code
+        CASE WHEN regexp_full_match(building_type,
+        '\s*{DECIMAL}\s*') THEN try_cast(building_type AS DOUBLE) END) AS code
     FROM {_MARKED} WHERE is_due)
 SELECT city_insee_code, code::INT AS building_type, is_rent AS is_rental, price, area, last_seen AS publication_date,
-    rooms_count, longitude, latitude, energy_consumption, ges, {score("energy_consumption")} AS energy_consumption_score,
+    rooms_count, longitude, latitude, energy_consumption, ges,
+    {score("energy_consumption")} AS energy_consumption_score,
     {score("ges")} AS ges_score, {PRICE_PER_M2} AS price_per_m2
 FROM due
 WHERE code IN (1, 2, 3, 4, 5, 6, 7, 8, 9) AND is_rent IS NOT NULL AND city_insee_code IS NOT NULL AND isfinite(price)
@@ -120,7 +127,8 @@ FROM records SEMI JOIN listed_sections USING (harvest_id, commune_code, section_
 STORED_REGISTER_SALES = f"""
 SELECT *, {PRICE_PER_M2} AS price_per_m2 FROM (
     SELECT city_insee_code, building_type, price <= 5000 AS is_rental, price, if(isfinite(area), area, 0) AS area,
-        rooms_count, if(isfinite(longitude), longitude, NULL) AS longitude, if(isfinite(latitude), latitude, NULL) AS latitude
+        rooms_count, if(isfinite(longitude), longitude, NULL) AS longitude,
+        if(isfinite(latitude), latitude, NULL) AS latitude
     FROM ({PRODUCE_REGISTER_SALES}) WHERE price > 200 AND price < 10000000 AND NOT area <= 0 AND rooms_count > 0)
 """
 
@@ -160,12 +168,36 @@ FROM counted GROUP BY ROLLUP (d, c, s)
 REGISTER_DEEDS = f"""
 WITH {REGISTER},
 latest AS (
-    SELECT response_id FROM good WHERE request_kind = 'mutations' AND commune_code IS NOT NULL AND section_key IS NOT NULL
+    SELECT response_id FROM good WHERE request_kind = 'mutations' AND commune_code IS NOT NULL
+        AND section_key IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY commune_code, section_key ORDER BY fetched_at DESC, response_id DESC) = 1)
 SELECT *, price / home_area AS unit_price FROM (
-    SELECT commune_code, deed_id, min(sale_date) AS sale_date, max(stated_price) FILTER (isfinite(stated_price)) AS price,
+    SELECT commune_code, deed_id, min(sale_date) AS sale_date,
+        max(stated_price) FILTER (isfinite(stated_price)) AS price,
         count(*) AS lot_count, count(*) FILTER (type_local = 'Maison') AS house_count,
         count(*) FILTER (type_local = 'Appartement') AS flat_count,
         sum(area) FILTER (type_local IN ('Maison', 'Appartement') AND isfinite(area) AND area > 0) AS home_area
     FROM records SEMI JOIN latest USING (response_id) WHERE deed_id <> '' GROUP BY 1, 2)
 """
+
+HARVEST_SUMMARY = """
+WITH attempts AS (
+    SELECT *, row_number() OVER request = 1 AS is_first, count(*) OVER request AS tries,
+        count(*) FILTER (http_status = 200) OVER request AS answers
+    FROM register_responses
+    WINDOW request AS (PARTITION BY harvest_id, request_kind, CASE request_kind WHEN 'communes' THEN [department_code]
+        WHEN 'mutations' THEN [commune_code, section_key] ELSE [commune_code] END))
+SELECT harvest_id, request_kind, count(*) FILTER (is_first) AS request_count,
+    count(*) FILTER (is_first AND tries > 1) AS retried_count,
+    count(*) FILTER (is_first AND answers = 0) AS unanswered_count, count(*) AS attempt_count,
+    count(*) FILTER (http_status = 429) / count(*) AS throttled_share, min(fetched_at) AS started_at,
+    max(fetched_at) AS ended_at
+FROM attempts GROUP BY 1, 2
+"""
+
+PORTAL_LABEL_COVERAGE = f"""
+SELECT source_id, label AS type_label, {_TYPE_OF_LABEL} AS building_type, count(*) AS item_count,
+    count(*) / sum(count(*)) OVER (PARTITION BY source_id) AS source_share, min(event_time) AS first_seen_at
+FROM (SELECT *, lower(ad_item.type_label) AS label FROM crawl_events WHERE event_kind = 'item' AND ad_item IS NOT NULL)
+GROUP BY source_id, label
+"""

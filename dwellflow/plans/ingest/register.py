@@ -1,14 +1,17 @@
-"""From landed answers of the sales register to sale messages, deeds and harvest reports."""
+"""From landed answers of the sales register to sale messages and deeds."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellflow.functions.codes import APARTMENT, HOUSE, OTHER, SALE_HOUSE, SALE_OTHER, or_unknown, padded
+from dwellflow.functions.codes import APARTMENT, HOUSE, OTHER, SALE_HOUSE, SALE_OTHER
+from dwellflow.functions.draws import digest
 from dwellflow.functions.json_values import encode_object
 from dwellflow.functions.measures import is_finite, is_positive
 from dwellflow.functions.times import utc_now
-from dwellflow.operators.lineage import materialize, measure
-from dwellflow.operators.sizing import as_lookup, broadcast_if_small
+from dwellflow.operators.lineage import measure
+from dwellflow.operators.sizing import as_lookup
 from dwellflow.sources.register import (
     COMMUNES,
     MUTATIONS,
@@ -17,7 +20,7 @@ from dwellflow.sources.register import (
     landed_responses,
     listed_codes,
     sale_records,
-    with_documents,
+    walked_departments,
 )
 from dwellflow.sources.run_log import run_until_now
 from dwellflow.sources.topics import SALES_TOPIC, Topics, open_topics
@@ -27,7 +30,6 @@ REGISTER_SOURCE = "dvf"
 PRODUCER_REPORT_TABLE = "producer_reports"
 
 _SECTION = ["harvest_id", "commune_code", "section_key"]
-_BRANCH = ["harvest_id", "request_kind", "place_code", "section_key"]
 _RECORD = ["response_id", "record_no"]
 
 
@@ -38,39 +40,39 @@ def produce_register_sales(
     *,
     topic: str = SALES_TOPIC,
     brokers: str | None = None,
+    harvests: Sequence[int] | None = None,
     ad_type_codes: bool = False,
 ) -> DataFrame:
     """Walk departments, communes and sections, clean each sale record and publish it as a message.
 
-    Sale messages code houses as 2 and all other lots as 1; `ad_type_codes` sends the building type codes of
-    the ad table instead. Returns the records that were sent.
+    All landed harvests are sent unless `harvests` names some. Sale messages code houses as 2 and all other lots
+    as 1; `ad_type_codes` sends the building type codes of the ad table instead. Returns the records that were sent.
     """
     target = Warehouse.for_output(spark, output_dir)
-    return run_producer(Warehouse(spark, data_dir), target, open_topics(target, brokers), topic, ad_type_codes)
+    sales = harvested_sales(Warehouse(spark, data_dir), harvests, ad_type_codes)
+    return publish_sales(sales, target, open_topics(target, brokers), topic)
 
 
-def run_producer(
-    data: Warehouse, target: Warehouse, topics: Topics, topic: str = SALES_TOPIC, ad_type_codes: bool = False
-) -> DataFrame:
-    """Publish the harvested sales, report their number and return them.
+def publish_sales(harvested: DataFrame, target: Warehouse, topics: Topics, topic: str = SALES_TOPIC) -> DataFrame:
+    """Publish harvested sales, report their number and return them.
 
     The delivery is labelled by the records in it, so that a rerun on the same landing is recognised.
     """
     started_at = utc_now()
-    sales, figures = measure(
-        harvested_sales(data, ad_type_codes), digest=f"hex(coalesce(bit_xor(xxhash64({', '.join(_RECORD)})), 0))"
-    )
+    sales, figures = measure(harvested, digest=digest(*_RECORD))
     fields = [*sales.drop(*_RECORD).columns, F.lit(f"{started_at.isoformat()}+00:00").alias("last_seen")]
     label = f"sales-{figures['digest']}"
     topics.publish(topic, sales.select(encode_object(fields).alias("payload")), label)
-    target.append(PRODUCER_REPORT_TABLE, run_until_now(data.spark, started_at, sent_count=figures["rows"]), label)
+    target.append(PRODUCER_REPORT_TABLE, run_until_now(target.spark, started_at, sent_count=figures["rows"]), label)
     return sales
 
 
-def harvested_sales(data: Warehouse, ad_type_codes: bool = False) -> DataFrame:
+def harvested_sales(data: Warehouse, harvests: Sequence[int] | None = None, ad_type_codes: bool = False) -> DataFrame:
     """The readable records of all sections that the walk from the stored departments reaches, cleaned."""
     responses = landed_responses(data)
-    reached = responses.join(as_lookup(_listed_sections(data)), _SECTION, "left_semi")
+    if harvests is not None:
+        responses = responses.where(F.col("harvest_id").isin(list(harvests)))
+    reached = responses.join(as_lookup(_listed_sections(responses, data)), _SECTION, "left_semi")
     sale_type = f"if(home_type = {HOUSE}, {SALE_HOUSE}, {SALE_OTHER})"
     building_type = f"coalesce(home_type, {OTHER})" if ad_type_codes else sale_type
     fields = ["home_type", "price", "area", "rooms", "latitude", "longitude", "date_text", "is_readable"]
@@ -89,72 +91,6 @@ def harvested_sales(data: Warehouse, ad_type_codes: bool = False) -> DataFrame:
     )
 
 
-def register_failed_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the departments, communes and sections that a harvest skipped, with the cause, to fetch them again."""
-    data = Warehouse(spark, data_dir)
-    attempts = materialize(
-        with_documents(landed_responses(data)).select(
-            "harvest_id",
-            "request_kind",
-            F.expr(f"if(request_kind = '{COMMUNES}', department_code, commune_code) AS place_code"),
-            F.expr(f"if(request_kind = '{MUTATIONS}', section_key, '') AS section_key"),
-            "response_id",
-            "http_status",
-            "is_good",
-            listed_codes().alias("listed"),
-        )
-    )
-    departments = _department_codes(data).withColumnRenamed("department_code", "place_code")
-    of_departments = attempts.where(f"request_kind = '{COMMUNES}'").join(departments, "place_code", "left_semi")
-    communes = of_departments.where("is_good").selectExpr("harvest_id", f"'{SECTIONS}'", "explode(listed)", "''")
-    communes = communes.toDF(*_BRANCH).distinct()
-    of_communes = attempts.where("is_good").join(communes, _BRANCH, "left_semi")
-    sections = of_communes.selectExpr("harvest_id", f"'{MUTATIONS}'", "place_code", "explode(listed)")
-    expected = of_departments.select(*_BRANCH).union(communes).union(sections).distinct()
-
-    outcomes = attempts.groupBy(*_BRANCH).agg(
-        F.expr("count(*) AS attempt_count"),
-        F.expr("bool_or(is_good) AS succeeded"),
-        F.expr("max_by(http_status, response_id) AS last_status"),
-    )
-    cause = """CASE WHEN attempt_count IS NULL THEN 'not_landed' WHEN last_status = 429 THEN 'throttled'
-        WHEN last_status = 404 THEN 'not_found' WHEN last_status = 200 THEN 'bad_body' ELSE 'failed' END"""
-    return (
-        expected.join(outcomes, _BRANCH, "left")
-        .where("succeeded IS NOT TRUE")
-        .selectExpr(
-            "harvest_id",
-            "request_kind",
-            f"if(request_kind = '{MUTATIONS}', concat(place_code, '/', section_key), place_code) AS branch_code",
-            "coalesce(attempt_count, 0) AS attempt_count",
-            f"{cause} AS cause",
-        )
-    )
-
-
-def register_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count harvested responses, records and readable records per section, commune and department and in total."""
-    codes = ["department_code", "commune_code", "section_key"]
-    responses = good_responses(landed_responses(Warehouse(spark, data_dir)), MUTATIONS)
-    counts = {
-        "response_count": "count_if(record_no = 1)",
-        "record_count": "count_if(record_no > 1)",
-        "clean_count": "count_if(record_no > 1 AND is_readable)",
-    }
-    sections = materialize(
-        sale_records(responses, codes, ["is_readable"], lead_with_blank=True)
-        .groupBy(*[or_unknown(code).alias(code) for code in codes])
-        .agg(*[F.expr(f"{sql} AS {name}") for name, sql in counts.items()])
-    )
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts]
-    level = F.expr("elt(bit_count(grouping_id()) + 1, 'section', 'commune', 'department') AS rollup_level")
-    places = sections.groupingSets([codes, codes[:2], codes[:1]], *codes).agg(level, *sums)
-    # Aggregated on its own, the total is there even when nothing was harvested.
-    total = sections.agg(F.lit("total").alias("rollup_level"), *sums)
-    levels = places.unionByName(total, allowMissingColumns=True)
-    return levels.fillna("all", codes).select("rollup_level", *codes, *counts)
-
-
 def register_deeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the register's lots into one row per deed, so that a sale of several lots counts once.
 
@@ -175,7 +111,7 @@ def register_deeds(spark: SparkSession, data_dir: str, output_dir: str | None =
         .agg(
             F.min("sale_date").alias("sale_date"),
             F.max(F.when(is_finite("price"), F.col("price"))).alias("price"),
-            F.expr("count(*) AS lot_count"),
+            F.count("*").alias("lot_count"),
             F.expr(f"count_if(home_type = {HOUSE}) AS house_count"),
             F.expr(f"count_if(home_type = {APARTMENT}) AS flat_count"),
             F.sum(F.when(F.isnotnull("home_type") & is_positive("area"), F.col("area"))).alias("home_area"),
@@ -185,15 +121,9 @@ def register_deeds(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Warehouse.for_output(spark, output_dir).replace("register_deeds", deeds)
 
 
-def _department_codes(data: Warehouse) -> DataFrame:
-    departments = data.read("geo_departments")
-    return broadcast_if_small(departments.select(padded("department_insee_code").alias("department_code")))
-
-
-def _listed_sections(data: Warehouse) -> DataFrame:
+def _listed_sections(responses: DataFrame, data: Warehouse) -> DataFrame:
     """The sections that each harvest was told about; a failed request only cuts off its own branch."""
-    responses = landed_responses(data)
-    of_departments = responses.join(_department_codes(data), "department_code", "left_semi")
+    of_departments = responses.join(walked_departments(data), "department_code", "left_semi")
     communes = good_responses(of_departments, COMMUNES).select(
         "harvest_id", F.explode(listed_codes()).alias("commune_code")
     )

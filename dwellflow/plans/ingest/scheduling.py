@@ -1,20 +1,19 @@
 """The incremental scheduler, which publishes what each source has gained since its high-water mark."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellflow.functions.draws import digest
 from dwellflow.functions.json_values import encode_object
 from dwellflow.functions.times import utc_now
 from dwellflow.operators.lineage import measure
 from dwellflow.operators.sizing import as_lookup
-from dwellflow.plans.ingest.crawls import DOCUMENT_TABLE
 from dwellflow.session import concurrently
 from dwellflow.sources.run_log import SCHEDULING, log_reports, run_until_now
-from dwellflow.sources.schemas import OFFER_COLUMNS
+from dwellflow.sources.schemas import DOCUMENT_TABLE, MARK_TABLE, OFFER_COLUMNS
 from dwellflow.sources.topics import LISTINGS_TOPIC, Topics, open_topics
 from dwellflow.sources.warehouse import Warehouse
 
-MARK_TABLE = "schedule_marks"
 SET_ASIDE_TABLE = "unschedulable_documents"
 
 _IS_DUE = "last_seen IS NOT NULL AND (old_mark IS NULL OR last_seen > old_mark)"
@@ -42,9 +41,9 @@ def schedule_new_ads(
 def scheduler_source_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each source whether it is up to date, what the next run sends and which mark it leaves."""
     data = Warehouse(spark, data_dir)
-    status = _source_status(_with_marks(data.read(DOCUMENT_TABLE), data.read(MARK_TABLE, missing_ok=True)))
-    # The window spans one row per source.
-    return status.withColumn("scheduled_ads_count", F.sum("sent_count").over(Window.partitionBy()))
+    marked = _with_marks(data.read(DOCUMENT_TABLE), data.read(MARK_TABLE, missing_ok=True))
+    status, figures = measure(_source_status(marked), sent_count="sum(sent_count)")
+    return status.withColumn("scheduled_ads_count", F.lit(figures["sent_count"]).cast("bigint"))
 
 
 def run_scheduler(data: Warehouse, target: Warehouse, topics: Topics, topic: str = LISTINGS_TOPIC) -> DataFrame:
@@ -61,13 +60,13 @@ def run_scheduler(data: Warehouse, target: Warehouse, topics: Topics, topic: str
         due_sources, figures = measure(
             _source_status(marked).where("sent_count > 0"),
             sent_count="coalesce(sum(sent_count), 0)",
-            digest="hex(coalesce(bit_xor(xxhash64(source_id, old_mark, new_mark, sent_count)), 0))",
+            digest=digest("source_id", "old_mark", "new_mark", "sent_count"),
         )
-        sent = listing_messages(marked.where(_IS_DUE))
+        due = listing_messages(marked.where(_IS_DUE))
         set_aside = documents.where("source_id IS NULL OR last_seen IS NULL")
         sent, _ = concurrently(
             data.spark,
-            lambda: topics.publish(topic, sent, f"listings-{figures['digest']}"),
+            lambda: topics.publish(topic, due, f"listings-{figures['digest']}"),
             lambda: target.replace(SET_ASIDE_TABLE, set_aside),
         )
         sent_count = figures["sent_count"]
@@ -95,10 +94,10 @@ def _source_status(marked: DataFrame) -> DataFrame:
     return (
         marked.groupBy("source_id")
         .agg(
-            F.expr("count(*) AS ad_count"),
+            F.count("*").alias("ad_count"),
             F.expr("count_if(last_seen IS NULL) AS undated_count"),
-            F.expr("max(last_seen) AS newest_seen"),
-            F.expr("max(old_mark) AS old_mark"),
+            F.max("last_seen").alias("newest_seen"),
+            F.max("old_mark").alias("old_mark"),
             F.expr(f"count_if({_IS_DUE}) AS sent_count"),
         )
         .selectExpr(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dwellflow.functions.measures import is_finite, is_priced_home, unit_price
+from dwellflow.sources.schemas import AD_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 # Ads that agree in all of these are taken for sightings of one dwelling.
@@ -11,7 +12,7 @@ DWELLING = ("city_insee_code", "building_type", "is_rental", "area", "rooms_coun
 
 def stored_ads(data: Warehouse) -> DataFrame:
     """All ads."""
-    return data.read("property_ads")
+    return data.read(AD_TABLE)
 
 
 def finite_ads(data: Warehouse) -> DataFrame:

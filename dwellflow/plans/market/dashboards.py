@@ -9,7 +9,7 @@ from dwellflow.functions.codes import LETTERS, UNRATED, class_label, class_score
 from dwellflow.functions.measures import is_finite, price_per_m2
 from dwellflow.plans.geography.places import cities_with_departments, with_city_columns, with_department_code
 from dwellflow.plans.market.ads import priced_homes, stored_ads
-from dwellflow.sources.schemas import TABLES
+from dwellflow.sources.schemas import AD_TABLE, FULL_AD_SCHEMA
 from dwellflow.sources.warehouse import Warehouse
 
 POOR_LETTERS = ("F", "G")
@@ -92,6 +92,7 @@ def rental_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Warehouse(spark, data_dir)
     rentals = with_department_code(priced_homes(data).where("is_rental"), data, keep_unknown=True)
     is_poor = f"if(energy_consumption IN {LETTERS}, energy_consumption IN {POOR_LETTERS}, NULL) AS is_poor"
+    poor_rent, other_rent = (F.expr(f"avg(unit_price) FILTER (WHERE {ads})") for ads in ("is_poor", "NOT is_poor"))
     return (
         rentals.selectExpr("*", is_poor)
         .groupBy("department_code")
@@ -99,9 +100,7 @@ def rental_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             *[F.expr(f"count_if(energy_consumption = '{letter}') AS class_{letter.lower()}") for letter in LETTERS],
             F.expr("count_if(is_poor IS NULL) AS unrated"),
             F.expr("avg(int(is_poor)) AS poor_share"),
-            F.expr(
-                "try_divide(avg(if(is_poor, unit_price, NULL)), avg(if(NOT is_poor, unit_price, NULL))) AS poor_rent_ratio"
-            ),
+            F.try_divide(poor_rent, other_rent).alias("poor_rent_ratio"),
         )
     )
 
@@ -110,7 +109,7 @@ def _shown_ads(data: Warehouse, exclude_imputed: bool) -> DataFrame:
     """All ads, or only those whose letters were not drawn by the analyzer."""
     if not exclude_imputed:
         return stored_ads(data)
-    return data.read("property_ads", f"{TABLES['property_ads']}, is_imputed boolean").where("is_imputed IS NOT TRUE")
+    return data.read(AD_TABLE, FULL_AD_SCHEMA).where("is_imputed IS NOT TRUE")
 
 
 def _correlation(first: str, second: str) -> Column:

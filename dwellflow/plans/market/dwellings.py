@@ -6,27 +6,32 @@ from pyspark.sql import functions as F
 from dwellflow.functions.codes import class_label
 from dwellflow.functions.sphere import is_placed
 from dwellflow.functions.times import DAY, seconds_between
-from dwellflow.operators.ordering import OrderedGroups, least, nearest, total
-from dwellflow.plans.market.ads import DWELLING, finite_ads, stored_ads
-from dwellflow.sources.schemas import AD_FIELDS
+from dwellflow.operators.ordering import OrderedGroups, adjacent, least, total
+from dwellflow.plans.market.ads import DWELLING, finite_ads
+from dwellflow.sources.schemas import AD_FIELDS, AD_TABLE, FULL_AD_SCHEMA
 from dwellflow.sources.warehouse import Warehouse
 
 LONGEST_PAUSE_DAYS = 30
 
 
 def remove_replayed_ads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compact the ad table: of ads that differ only in id and insert time, keep the one stored first."""
+    """Compact the ad table: of ads that differ only in id and insert time, keep the one stored first.
+
+    The written table also keeps what other jobs have stored with that ad, such as the mark on drawn letters.
+    """
+    ads = Warehouse(spark, data_dir).read(AD_TABLE, FULL_AD_SCHEMA)
+    extras = ads.drop("inserted_at", "ad_id", *AD_FIELDS).columns
     compacted = (
-        stored_ads(Warehouse(spark, data_dir))
-        .groupBy(*AD_FIELDS)
+        ads.groupBy(*AD_FIELDS)
         .agg(
-            F.expr("min(struct(inserted_at, ad_id)) AS first"),
-            F.expr("count(*) AS copy_count"),
-            F.expr("max(inserted_at) AS last_inserted_at"),
+            F.min(F.struct("inserted_at", "ad_id", *extras)).alias("first"),
+            F.count("*").alias("copy_count"),
+            F.max("inserted_at").alias("last_inserted_at"),
         )
-        .select("first.ad_id", *AD_FIELDS, "first.inserted_at", "copy_count", "last_inserted_at")
+        .select("first.*", *AD_FIELDS, "copy_count", "last_inserted_at")
     )
-    return Warehouse.for_output(spark, output_dir).replace("property_ads", compacted)
+    written = Warehouse.for_output(spark, output_dir).replace(AD_TABLE, compacted)
+    return written.select("ad_id", *AD_FIELDS, "inserted_at", "copy_count", "last_inserted_at")
 
 
 def dwelling_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,56 +40,57 @@ def dwelling_price_history(spark: SparkSession, data_dir: str, output_dir: str |
     price_changes = (
         _sightings(Warehouse(spark, data_dir))
         .scan(
-            before={"previous_price": nearest("price"), "earlier": total(one), "least_earlier_id": least("ad_id")},
-            after={"later": total(one), "least_later_id": least("ad_id")},
+            before={"previous_price": adjacent("price"), "earlier": total(one)},
+            overall={"sightings": total(one), "dwelling_id": least("ad_id")},
         )
         .transform(lambda rows: rows.where("price IS DISTINCT FROM previous_price"))
     )
     versions = price_changes.scan(
         before={"earlier_versions": total(one)},
-        after={"valid_to": nearest("publication_date"), "next_earlier": nearest("earlier")},
+        after={"valid_to": adjacent("publication_date"), "next_earlier": adjacent("earlier")},
     )
     history = versions.rows.selectExpr(
-        "least(least_earlier_id, ad_id, least_later_id) AS dwelling_id",
+        "dwelling_id",
         "CAST(earlier_versions + 1 AS int) AS version_no",
         "price",
         "publication_date AS valid_from",
         "valid_to",
-        "coalesce(next_earlier - earlier, later + 1) AS sighting_count",
+        "coalesce(next_earlier, sightings) - earlier AS sighting_count",
         "try_divide(price, previous_price) AS price_ratio",
     )
     return Warehouse.for_output(spark, output_dir).replace("dwelling_price_history", history)
 
 
-def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_on_market(spark: SparkSession, data_dir: str, *, longest_pause_days: int = LONGEST_PAUSE_DAYS) -> DataFrame:
     """Measure by energy class how long dwellings stay advertised, and how often they are reduced or relisted.
 
-    A spell is a dwelling's sightings up to a pause of more than 30 days.
+    A spell is a dwelling's sightings up to a pause of more than `longest_pause_days`.
     """
-    pause = f"INTERVAL '{LONGEST_PAUSE_DAYS}' DAY"
+    pause = f"INTERVAL '{longest_pause_days}' DAY"
+    sighting = F.struct("publication_date", "price")
 
     def spell_ends(rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
             "*",
             f"(publication_date <= seen_before + {pause}) IS NOT TRUE AS opens",
-            f"if(seen_next <= publication_date + {pause}, NULL, struct(publication_date, price)) AS closing",
-        ).where("opens OR closing IS NOT NULL")
+            f"(seen_next <= publication_date + {pause}) IS NOT TRUE AS closes",
+        ).where("opens OR closes")
 
     spells = (
         _sightings(Warehouse(spark, data_dir), "energy_consumption")
-        .scan(before={"seen_before": nearest("publication_date")}, after={"seen_next": nearest("publication_date")})
+        .scan(before={"seen_before": adjacent("publication_date")}, after={"seen_next": adjacent("publication_date")})
         .transform(spell_ends)
-        .scan(after={"next_closing": nearest("closing")})
+        .scan(after={"next_end": adjacent(sighting)})
         .rows.where("opens")
-        .withColumn("last", F.coalesce("closing", "next_closing"))
+        .withColumn("last", F.when(F.col("closes"), sighting).otherwise(F.col("next_end")))
         .withColumn("days", seconds_between("publication_date", "last.publication_date") / DAY)
     )
     return spells.groupBy("is_rental", class_label("energy_consumption").alias("energy_class")).agg(
-        F.expr("count(*) AS spell_count"),
-        F.expr("avg(days) AS mean_days"),
-        F.expr("max(days) AS max_days"),
+        F.count("*").alias("spell_count"),
+        F.avg("days").alias("mean_days"),
+        F.max("days").alias("max_days"),
         F.expr("avg(int(last.price < price)) AS reduced_share"),
-        F.expr("count(seen_before) AS relisted_count"),
+        F.count("seen_before").alias("relisted_count"),
     )
 
 

@@ -47,11 +47,12 @@ def approx_distinct_dwellings(spark: SparkSession, data_dir: str) -> DataFrame:
     dwelling = F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in DWELLING)})")
     return (
         stored_ads(Warehouse(spark, data_dir))
-        .groupBy(class_label("energy_consumption").alias("energy_class"), month_start("publication_date").alias("month"))
+        .withColumns({"energy_class": class_label("energy_consumption"), "month": month_start("publication_date")})
+        .groupBy("energy_class", "month")
         .agg(F.count("*").alias("ads"), F.hll_sketch_agg(dwelling, SKETCH_BITS).alias("sketch"))
         .selectExpr("*", "explode(array(left(string(month), 7), left(string(month), 4), 'all')) AS period_label")
         .groupBy("energy_class", "period_label")
-        .agg(F.expr("sum(ads) AS ad_count"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS dwelling_estimate"))
+        .agg(F.sum("ads").alias("ad_count"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS dwelling_estimate"))
     )
 
 
@@ -72,9 +73,9 @@ def bootstrap_class_prices(spark: SparkSession, data_dir: str, *, resamples: int
     cities, figures = measure(numbered(materialize(per_city), [], [*group, "city_insee_code"], "city_no"))
     typical_price = "exp(sum(log_sum) / sum(ads))"
     groups = cities.groupBy(*group).agg(
-        F.expr("min(city_no) AS first_no"),
-        F.expr("sum(ads) AS ad_count"),
-        F.expr("count(*) AS city_count"),
+        F.min("city_no").alias("first_no"),
+        F.sum("ads").alias("ad_count"),
+        F.count("*").alias("city_count"),
         F.expr(f"{typical_price} AS typical_unit_price"),
     )
     draws = (

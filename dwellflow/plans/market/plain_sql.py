@@ -19,7 +19,8 @@ _ENERGY_CLASS = f"{class_label('energy_consumption')} AS energy_class"
 _MONTH = "date_trunc('month', publication_date)::DATE AS month_start"
 
 PRICE_BY_ENERGY_CLASS = f"""
-SELECT is_rental, {_ENERGY_CLASS}, count(*) AS ad_count, avg(price) AS mean_price, avg({PRICE_PER_M2}) AS mean_price_per_m2
+SELECT is_rental, {_ENERGY_CLASS}, count(*) AS ad_count, avg(price) AS mean_price,
+    avg({PRICE_PER_M2}) AS mean_price_per_m2
 FROM {FINITE_ADS} GROUP BY 1, 2
 """
 
@@ -95,7 +96,8 @@ MONTHLY_PRICE_TREND = f"""
 WITH months AS (
     SELECT department_code, is_rental, {_MONTH}, count(*) AS ad_count, median(unit_price) AS median_unit_price
     FROM {HOMES} JOIN {CITY_CODES} USING (city_insee_code) GROUP BY 1, 2, 3)
-SELECT m.*, m.median_unit_price / p.median_unit_price AS month_ratio, m.median_unit_price / y.median_unit_price AS year_ratio
+SELECT m.*, m.median_unit_price / p.median_unit_price AS month_ratio,
+    m.median_unit_price / y.median_unit_price AS year_ratio
 FROM months m
 LEFT JOIN months p ON p.department_code = m.department_code AND p.is_rental = m.is_rental
     AND p.month_start + INTERVAL 1 MONTH = m.month_start
@@ -114,7 +116,8 @@ WINDOW market AS (PARTITION BY city_insee_code, building_type, is_rental ORDER B
 RENTAL_YIELD_BY_CITY = f"""
 SELECT city_insee_code, building_type, city_name, count(*) FILTER (is_rental) AS rental_count,
     count(*) FILTER (NOT is_rental) AS sale_count, median(unit_price) FILTER (is_rental) AS median_unit_rent,
-    median(unit_price) FILTER (NOT is_rental) AS median_unit_price, 12 * median_unit_rent / median_unit_price AS gross_yield
+    median(unit_price) FILTER (NOT is_rental) AS median_unit_price,
+    12 * median_unit_rent / median_unit_price AS gross_yield
 FROM {HOMES} JOIN {CITY_CODES} USING (city_insee_code) GROUP BY 1, 2, 3 HAVING rental_count >= 3 AND sale_count >= 3
 """
 
@@ -161,7 +164,8 @@ FROM prices JOIN {CITY_CODES} USING (city_insee_code) GROUP BY 1, 2, 3
 """
 
 REMOVE_REPLAYED_ADS = f"""
-SELECT ad_id, {AD_FIELDS}, inserted_at, count(*) OVER copies AS copy_count, max(inserted_at) OVER copies AS last_inserted_at
+SELECT ad_id, {AD_FIELDS}, inserted_at, count(*) OVER copies AS copy_count, max(inserted_at)
+    OVER copies AS last_inserted_at
 FROM property_ads WINDOW copies AS (PARTITION BY {AD_FIELDS})
 QUALIFY row_number() OVER (copies ORDER BY inserted_at, ad_id) = 1
 """
@@ -170,7 +174,8 @@ _SIGHTINGS = f"""(
     SELECT *, lag(price) OVER history AS price_before, lag(publication_date) OVER history AS seen_before
     FROM (
         SELECT *, min(ad_id) OVER (
-            PARTITION BY city_insee_code, building_type, is_rental, area, rooms_count, latitude, longitude) AS dwelling_id
+            PARTITION BY city_insee_code, building_type, is_rental, area, rooms_count, latitude,
+            longitude) AS dwelling_id
         FROM {FINITE_ADS} WHERE {IS_PLACED})
     WINDOW history AS (PARTITION BY dwelling_id ORDER BY publication_date, ad_id))"""
 

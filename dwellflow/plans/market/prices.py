@@ -10,9 +10,10 @@ from dwellflow.operators.lineage import materialize
 from dwellflow.operators.ordering import OrderedGroups, total
 from dwellflow.operators.quantiles import MEDIAN, exact_quantiles, ranked
 from dwellflow.operators.sizing import as_lookup
-from dwellflow.plans.geography.places import CITY, cities_with_regions, with_city_columns, with_department_code
+from dwellflow.plans.geography.places import LEVELS, cities_with_regions, with_city_columns, with_department_code
 from dwellflow.plans.market.ads import finite_ads, priced_homes
 from dwellflow.sources.register import MUTATIONS, good_responses, landed_responses, sale_records
+from dwellflow.sources.schemas import CITY_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 ROLLING_DAYS = 90
@@ -44,8 +45,8 @@ def class_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("baseline IS NOT NULL")
         .groupBy("class_scale", "is_rental", "class_letter")
         .agg(
-            F.expr("sum(ads) AS ad_count"),
-            F.expr("count(*) AS stratum_count"),
+            F.sum("ads").alias("ad_count"),
+            F.count("*").alias("stratum_count"),
             F.expr("exp(sum(ads * (mean_log - baseline)) / sum(ads)) AS price_ratio"),
         )
     )
@@ -58,7 +59,7 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     homes, cities = priced_homes(data), cities_with_regions(data)
 
     def at_every_level(rows: DataFrame) -> DataFrame:
-        codes = ", ".join(f"'{level}', coalesce({level}_code, '{UNKNOWN}')" for level in ("city", "department", "region"))
+        codes = ", ".join(f"'{level.name}', coalesce({level.name}_code, '{UNKNOWN}')" for level in LEVELS)
         located = with_city_columns(rows, cities, "city_insee_code AS city_code", "department_code", "region_code")
         return located.selectExpr("*", f"stack(4, {codes}, 'country', 'all') AS (geo_level, geo_code)")
 
@@ -66,8 +67,8 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         homes.withColumn("score", class_score("energy_consumption"))
         .groupBy("city_insee_code", "is_rental")
         .agg(
-            F.expr("count(*) AS ads"),
-            F.expr("count(score) AS rated"),
+            F.count("*").alias("ads"),
+            F.count("score").alias("rated"),
             *[F.expr(f"sum({name}) AS {name}") for name in ("price", "area", "score")],
         )
     )
@@ -75,8 +76,8 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         at_every_level(per_city)
         .groupBy(*key)
         .agg(
-            F.expr("sum(ads) AS ad_count"),
-            F.expr("count(*) AS city_count"),
+            F.sum("ads").alias("ad_count"),
+            F.count("*").alias("city_count"),
             F.expr("sum(price) / sum(area) AS pooled_unit_price"),
             F.expr("try_divide(sum(score), sum(rated)) AS mean_energy_score"),
         )
@@ -164,7 +165,7 @@ def rental_yield_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .dropna()
     )
-    return with_city_columns(both_deals, data.read(CITY.table), "city_name", how="inner").selectExpr(
+    return with_city_columns(both_deals, data.read(CITY_TABLE), "city_name", how="inner").selectExpr(
         *key,
         "city_name",
         *both_deals.drop(*key).columns,
@@ -178,7 +179,8 @@ def top_cities_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
     cities = exact_quantiles(
         priced_homes(data), ["city_insee_code", "is_rental"], "unit_price", median_unit_price=ranked(1, 2)
     ).where(f"value_count >= {MIN_ADS_FOR_RANKING}")
-    named = with_city_columns(with_department_code(cities, data, keep_unknown=False), data.read(CITY.table), "city_name")
+    located = with_department_code(cities, data, keep_unknown=False)
+    named = with_city_columns(located, data.read(CITY_TABLE), "city_name")
     dearest_first = Window.partitionBy("department_code", "is_rental").orderBy(
         F.desc("median_unit_price"), "city_insee_code"
     )
@@ -227,7 +229,8 @@ def asking_versus_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = (
         priced_homes(data)
         .where("NOT is_rental")
-        .selectExpr("city_insee_code", "building_type", "year(publication_date) AS price_year", "unit_price", "'asked' AS side")
+        .withColumn("price_year", F.year("publication_date"))
+        .selectExpr("city_insee_code", "building_type", "price_year", "unit_price", "'asked' AS side")
     )
     responses = good_responses(landed_responses(data), MUTATIONS)
     sold = (

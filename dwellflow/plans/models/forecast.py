@@ -1,6 +1,6 @@
 """Forecasting departmental price levels."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellflow.operators.least_squares import product_sums, ridge_coefficients
@@ -35,7 +35,8 @@ def forecast_department_prices(
     """
     data = Warehouse(spark, data_dir)
     month_no = F.expr(f"int(months_between(month_start, DATE '{first_month}'))")
-    medians = materialize(monthly_medians(priced_homes(data).where("NOT is_rental"), data).withColumn("month_no", month_no))
+    sales = priced_homes(data).where("NOT is_rental")
+    medians = materialize(monthly_medians(sales, data).withColumn("month_no", month_no))
     history = medians.where("month_no < 0").selectExpr(
         "*", "ln(median_unit_price) AS log_price", f"ad_count / (ad_count + {HALF_TRUST_ADS}) AS trust"
     )
@@ -44,7 +45,7 @@ def forecast_department_prices(
     departments = (
         history.groupBy("department_code")
         .agg(
-            F.expr("count(*) AS known_months"),
+            F.count("*").alias("known_months"),
             F.expr("max_by(median_unit_price, month_no) AS naive_unit_price"),
             F.expr(f"sum({weight} * (log_price - ({shared}))) / sum({weight}) AS level"),
         )
@@ -68,10 +69,12 @@ def forecast_department_prices(
 def _shared_movement(history: DataFrame) -> str:
     """The SQL of the common movement, by weighted least squares on deviations from each department's means."""
     department = Window.partitionBy("department_code")
-    deviations = {
-        name: F.sqrt("trust") * (F.expr(sql) - F.expr(f"sum(trust * {sql})").over(department) / F.sum("trust").over(department))
-        for name, sql in {**_SHARED, "deviation": "log_price"}.items()
-    }
+
+    def weighted_deviation(value: Column) -> Column:
+        mean = F.sum(F.col("trust") * value).over(department) / F.sum("trust").over(department)
+        return F.sqrt("trust") * (value - mean)
+
+    deviations = {name: weighted_deviation(F.expr(sql)) for name, sql in {**_SHARED, "deviation": "log_price"}.items()}
     products = product_sums(history.withColumns(deviations), list(deviations))[()]
     slopes = ridge_coefficients(products, 1, _SHARED_PENALTY)[1:, 0].tolist()
     return " + ".join(f"{slope!r}D * {sql}" for slope, sql in zip(slopes, _SHARED.values(), strict=True))

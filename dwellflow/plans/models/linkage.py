@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellflow.functions.codes import APARTMENT, HOUSE, SALE_HOUSE
+from dwellflow.functions.codes import sale_home_type
 from dwellflow.functions.measures import is_priced_home
 from dwellflow.functions.sphere import is_placed
 from dwellflow.functions.times import DAY, period_number
@@ -18,8 +18,9 @@ from dwellflow.operators.lineage import materialize, measure
 from dwellflow.operators.message_rules import ACCEPTED, LISTING, SALE, judge_messages
 from dwellflow.operators.ordering import OrderedGroups, nearest
 from dwellflow.operators.sizing import as_lookup
-from dwellflow.plans.geography.places import CITY, with_city_columns
+from dwellflow.plans.geography.places import with_city_columns
 from dwellflow.session import local_rows
+from dwellflow.sources.schemas import CITY_TABLE
 from dwellflow.sources.topics import message_log
 from dwellflow.sources.warehouse import Warehouse
 
@@ -92,14 +93,15 @@ def link_listings_to_sales(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _homes(data: Warehouse) -> DataFrame:
     """Accepted sales and listings of homes for sale, in one shape. ``spot`` is null unless it is precise."""
-    home_type = f"if(route = '{SALE}', if(building_type = {SALE_HOUSE}, {HOUSE}, {APARTMENT}), building_type)"
+    home_type = F.when(F.col("route") == SALE, sale_home_type("building_type")).otherwise(F.col("building_type"))
     messages = judge_messages(message_log(data)).where(f"verdict = '{ACCEPTED}' AND (route = '{SALE}' OR NOT is_rent)")
-    located = with_city_columns(messages.where(is_priced_home()), data.read(CITY.table), "struct(latitude, longitude) AS centre")
+    centre = "struct(latitude, longitude) AS centre"
+    located = with_city_columns(messages.where(is_priced_home()), data.read(CITY_TABLE), centre)
     spot = F.struct("latitude", "longitude")
     return materialize(
         located.withColumns(
             {
-                "building_type": F.expr(home_type),
+                "building_type": home_type,
                 "spot": F.when(is_placed() & ~spot.eqNullSafe(F.col("centre")), spot),
                 "period": period_number("sent_at", PERIOD_DAYS * DAY),
             }
@@ -143,7 +145,8 @@ def _closest_in_price(sales: DataFrame, listings: DataFrame, equal: list[str], l
         .rows.where("sale IS NOT NULL")
         .withColumn("listing", F.expr("explode(array(cheaper, dearer))"))
         .where(f"abs(ln(sale.price / listing.price)) <= {MAX_LOG_PRICE_GAP}")
-        .selectExpr(*equal, "sale", "listing", "periods_back", "area_gap", "abs(log_price - ln(listing.price)) AS price_gap")
+        .withColumn("price_gap", F.expr("abs(log_price - ln(listing.price))"))
+        .select(*equal, "sale", "listing", "periods_back", "area_gap", "price_gap")
     )
 
 

@@ -1,23 +1,25 @@
 """A regression with place effects, the model behind the predictions of classes and prices.
 
 A linear part is fitted first. What it leaves unexplained is then averaged per department, per city and per
-dwelling in turn, each mean shrunk toward zero the more the fewer rows it rests on. Every step is one
-aggregation, and an unknown place simply has no effect.
+dwelling in turn, each mean shrunk toward zero the more the fewer rows it rests on. As the places nest, one
+rollup of the residuals holds all that this takes. An unknown place simply has no effect.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.functions.codes import APARTMENT, or_unknown, padded
 from dwellflow.functions.measures import INFINITY
 from dwellflow.operators.least_squares import product_sums, ridge_coefficients
-from dwellflow.operators.sizing import as_lookup, broadcast_if_small
-from dwellflow.plans.geography.places import CITY, with_city_columns
+from dwellflow.operators.lineage import measure
+from dwellflow.operators.sizing import broadcast_if_few
+from dwellflow.plans.geography.places import with_city_columns
 from dwellflow.session import local_rows
+from dwellflow.sources.schemas import CITY_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 
@@ -28,6 +30,7 @@ class PlaceLevel(NamedTuple):
     shrinkage: float
 
 
+# From wide to narrow; each place lies in one place of the level before.
 PLACE_LEVELS = (PlaceLevel("department_code", 15.0), PlaceLevel("city_insee_code", 3.0), PlaceLevel("dwelling", 0.5))
 RIDGE_PENALTY = 1.0
 
@@ -43,7 +46,7 @@ HOME_FEATURES = {
 
 def with_home_features(homes: DataFrame, data: Warehouse) -> DataFrame:
     """Add the columns of ``HOME_FEATURES`` and ``PLACE_LEVELS``."""
-    cities = data.read(CITY.table).withColumn("department_code", padded("department_insee_code"))
+    cities = data.read(CITY_TABLE).withColumn("department_code", padded("department_insee_code"))
     return with_city_columns(homes, cities, "department_code", "population").withColumns(
         {
             "department_code": or_unknown("department_code"),
@@ -55,53 +58,73 @@ def with_home_features(homes: DataFrame, data: Warehouse) -> DataFrame:
 
 @dataclass(frozen=True)
 class PlaceModel:
-    """Coefficients by target and term, and one table of effects by place column."""
+    """A fitted model.
+
+    Attributes:
+        coefficients: the linear part, by target and term.
+        places: the ``row_count`` and summed residuals of every place; ``depth`` is its index in ``PLACE_LEVELS``.
+        place_counts: how many places there are at each depth, which decides what may be broadcast.
+    """
 
     coefficients: Mapping[str, Mapping[str, float]]
-    effects: Mapping[str, DataFrame]
+    places: DataFrame
+    place_counts: Sequence[int]
 
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str], targets: Sequence[str]) -> Self:
-        """Fit all `targets` together; none of them may be null."""
+        """Fit all `targets` together, in two passes over the rows; no target may be null."""
         solution = ridge_coefficients(product_sums(training, [*features, *targets])[()], len(targets), RIDGE_PENALTY)
         # Rounding hides the order in which tasks added up, so that a rerun fits the same model.
         coefficients = {
             target: dict(zip(["intercept", *features], weights.round(9).tolist(), strict=True))
             for target, weights in zip(targets, solution.T, strict=True)
         }
-        effects = {}
-        for column, shrinkage in PLACE_LEVELS:
-            means = [F.expr(f"sum({name} - fitted_{name}) / (count(*) + {shrinkage}D) AS effect_{name}") for name in targets]
-            effects[column] = as_lookup(cls(coefficients, effects).predict(training).groupBy(column).agg(*means))
-        return cls(coefficients, effects)
+        columns = [level.column for level in PLACE_LEVELS]
+        places = training.groupingSets([columns[: depth + 1] for depth in range(len(columns))], *columns).agg(
+            F.expr(f"{len(columns) - 1} - bit_count(grouping_id()) AS depth"),
+            F.count("*").alias("row_count"),
+            *[F.expr(f"sum({name} - ({_linear(coefficients[name])})) AS residual_{name}") for name in targets],
+        )
+        return cls._counted(coefficients, places)
+
+    @classmethod
+    def load(cls, store: Warehouse, name: str) -> Self:
+        """The model whose ``tables`` were written under that name."""
+        coefficients: dict[str, dict[str, float]] = {}
+        for target, term, weight in store.read(f"{name}_coefficients").collect():
+            coefficients.setdefault(target, {})[term] = weight
+        return cls._counted(coefficients, store.read(f"{name}_places"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``fitted_<target>`` for each target."""
-        sums = {
-            target: [f"{weight!r}D" if term == "intercept" else f"{weight!r}D * {term}" for term, weight in terms.items()]
-            for target, terms in self.coefficients.items()
-        }
-        placed = rows
-        for column, table in self.effects.items():
-            placed = placed.join(table.selectExpr(column, f"struct(*) AS of_{column}"), column, "left")
-            for target, addends in sums.items():
-                addends.append(f"coalesce(of_{column}.effect_{target}, 0)")
-        fitted = [f"{' + '.join(addends)} AS fitted_{target}" for target, addends in sums.items()]
+        placed = rows.withColumns({f"effect_{target}": F.lit(0.0) for target in self.coefficients})
+        for depth, (column, shrinkage) in enumerate(PLACE_LEVELS):
+            figures = F.struct("row_count", *[f"residual_{target}" for target in self.coefficients])
+            level = self.places.where(f"depth = {depth}").select(column, figures.alias("place"))
+            effects = {f"effect_{target}": _refined_effect(target, shrinkage) for target in self.coefficients}
+            placed = placed.join(broadcast_if_few(level, self.place_counts[depth]), column, "left")
+            placed = placed.withColumns(effects).drop("place")
+        fitted = [f"{_linear(terms)} + effect_{name} AS fitted_{name}" for name, terms in self.coefficients.items()]
         return placed.selectExpr(*rows.columns, *fitted)
 
     def tables(self, name: str) -> dict[str, DataFrame]:
-        """The model as tables to write, from which ``load`` restores it."""
-        spark = next(iter(self.effects.values())).sparkSession
+        """The model as tables to write."""
         weights = [(target, *entry) for target, terms in self.coefficients.items() for entry in terms.items()]
-        return {
-            f"{name}_coefficients": local_rows(spark, weights, "target string, term string, coefficient double").coalesce(1),
-            **{f"{name}_by_{column}": table for column, table in self.effects.items()},
-        }
+        coefficients = local_rows(self.places.sparkSession, weights, "target string, term string, coefficient double")
+        return {f"{name}_coefficients": coefficients.coalesce(1), f"{name}_places": self.places}
 
     @classmethod
-    def load(cls, store: Warehouse, name: str) -> Self:
-        """The model that was saved under that name."""
-        coefficients: dict[str, dict[str, float]] = {}
-        for target, term, weight in store.read(f"{name}_coefficients").collect():
-            coefficients.setdefault(target, {})[term] = weight
-        return cls(coefficients, {column: broadcast_if_small(store.read(f"{name}_by_{column}")) for column, _ in PLACE_LEVELS})
+    def _counted(cls, coefficients: Mapping[str, Mapping[str, float]], places: DataFrame) -> Self:
+        counts = ", ".join(f"count_if(depth = {depth})" for depth in range(len(PLACE_LEVELS)))
+        stored, figures = measure(places, counts=f"array({counts})")
+        return cls(coefficients, stored, figures["counts"])
+
+
+def _linear(terms: Mapping[str, float]) -> str:
+    return " + ".join(f"{weight!r}D * {1 if term == 'intercept' else term}" for term, weight in terms.items())
+
+
+def _refined_effect(target: str, shrinkage: float) -> Column:
+    """The effect of the wider places, plus the shrunk mean of what they leave unexplained in this one."""
+    unexplained = f"place.residual_{target} - place.row_count * effect_{target}"
+    return F.expr(f"effect_{target} + coalesce(({unexplained}) / (place.row_count + {shrinkage}D), 0)")

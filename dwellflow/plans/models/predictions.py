@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions.codes import (
-    APARTMENT,
     BASELINE_LETTER,
     HOUSE,
     LETTERS,
-    SALE_HOUSE,
     class_score,
     is_letter,
     nearest_letter,
+    sale_home_type,
 )
 from dwellflow.functions.measures import is_home, is_positive, log_unit_price
 from dwellflow.functions.times import moment
@@ -21,6 +20,7 @@ from dwellflow.operators.quantiles import MEDIAN, exact_quantiles
 from dwellflow.operators.sizing import as_lookup
 from dwellflow.plans.market.ads import priced_homes, stored_ads
 from dwellflow.plans.models.place_model import HOME_FEATURES, PlaceModel, with_home_features
+from dwellflow.session import concurrently
 from dwellflow.sources.schemas import MESSAGE_KEY
 from dwellflow.sources.topics import message_log
 from dwellflow.sources.warehouse import Warehouse
@@ -39,7 +39,7 @@ def predict_missing_classes(
 ) -> DataFrame:
     """Learn energy and emission classes from rated homes, and predict them for homes that lack one.
 
-    Rated homes published from `train_until` on are predicted too, as a test; ``ad_class_model_errors`` has the result.
+    Rated homes published from `train_until` on are predicted too, as a test that ``ad_class_model_errors`` reports.
     """
     data = Warehouse(spark, data_dir)
     is_rated = is_letter("energy_consumption") & is_letter("ges")
@@ -55,19 +55,18 @@ def predict_register_classes(
 ) -> DataFrame:
     """Predict the classes of register sales from what listings show, in place of drawing them at random.
 
-    Listings sent from `train_until` on are predicted too, as a test; ``sale_class_model_errors`` has the result.
+    Listings sent from `train_until` on are predicted too, as a test that ``sale_class_model_errors`` reports.
     """
     data = Warehouse(spark, data_dir)
     is_sale = F.col("route") == SALE
     role = F.when(is_sale, "sale").when(F.col("sent_at") < moment(train_until), "train").otherwise("test")
-    sale_type = F.expr(f"if(building_type = {SALE_HOUSE}, {HOUSE}, {APARTMENT})")
     homes = (
         judge_messages(message_log(data))
         .where(F.expr(f"verdict = '{ACCEPTED}'") & is_home())
         .withColumns(
             {
                 "role": role,
-                "building_type": F.when(is_sale, sale_type).otherwise(F.col("building_type")),
+                "building_type": F.when(is_sale, sale_home_type("building_type")).otherwise(F.col("building_type")),
                 "is_rental": ~is_sale & F.col("is_rent"),
             }
         )
@@ -82,22 +81,25 @@ def predict_register_classes(
 def _predict_classes(homes: DataFrame, keep: list[str], data: Warehouse, target: Warehouse, name: str) -> DataFrame:
     """Train on the homes whose ``role`` is train, predict the others, and save the model with its test errors."""
     dearness = F.expr(f"ln(price) - ln(area) - ln({USUAL_UNIT_PRICE})")
+    is_credible = is_positive("price", "area") & (F.abs(dearness) < ABSURD_LOG_RATIO)
     rows = with_home_features(homes, data).withColumns(
         {
-            "dearness": F.when(is_positive("price", "area") & (F.abs(dearness) < ABSURD_LOG_RATIO), dearness).otherwise(0),
+            "dearness": F.when(is_credible, dearness).otherwise(0),
             **{f"{scale}_offset": class_score(column) - _MIDDLE_SCORE for scale, column in _SCALES.items()},
         }
     )
     offsets = [f"{scale}_offset" for scale in _SCALES]
     training = rows.where("role = 'train'")
-    model = PlaceModel.fit(training, [*HOME_FEATURES, "dearness"], offsets)
+    # There are only seven scores, so their exact median needs no more memory than that.
+    baseline = training.agg(*[F.expr(f"coalesce(median({offset}), 0)") for offset in offsets])
+    model, medians = concurrently(
+        data.spark, lambda: PlaceModel.fit(training, [*HOME_FEATURES, "dearness"], offsets), baseline.first
+    )
     letters = {f"predicted_{scale}": nearest_letter(f"{_MIDDLE_SCORE} + fitted_{scale}_offset") for scale in _SCALES}
     predicted = materialize(
         model.predict(rows.where("role <> 'train'")).withColumns(letters).select(*keep, "role", *letters, *offsets)
     )
 
-    # There are only seven scores, so their exact median needs no more memory than that.
-    medians = training.agg(*[F.expr(f"coalesce(median({offset}), 0)") for offset in offsets]).first()
     errors = [
         f"""struct('{scale}' AS class_scale, count(*) AS test_count,
         avg(abs(ascii(predicted_{scale}) - ascii('{BASELINE_LETTER}') - {scale}_offset)) AS model_error,
@@ -144,6 +146,7 @@ def estimate_ad_prices(
         )
     )
     errors = ["model_error", "baseline_error"]
-    report = estimates.selectExpr("count(*) AS test_count", *[f"percentile_approx({name}, 0.5) AS {name}" for name in errors])
+    typical_errors = [f"percentile_approx({name}, 0.5) AS {name}" for name in errors]
+    report = estimates.selectExpr("count(*) AS test_count", *typical_errors)
     Warehouse.for_output(spark, output_dir).replace_all({**model.tables("price_model"), "price_model_errors": report})
     return estimates.drop(*errors)

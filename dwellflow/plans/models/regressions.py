@@ -44,9 +44,8 @@ def hedonic_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         for (is_rental,), products in product_sums(design, [*terms, "log_price"], by=["is_rental"]).items()
         for term, figures in zip(["intercept", *terms], _ordinary_fit(products), strict=True)
     ]
-    return local_rows(
-        spark, rows, "is_rental boolean, term string, ad_count bigint, coefficient double, std_error double, r_squared double"
-    )
+    schema = "is_rental boolean, term string, ad_count bigint, coefficient double, std_error double, r_squared double"
+    return local_rows(spark, rows, schema)
 
 
 def _ordinary_fit(products: np.ndarray) -> list[tuple]:
@@ -94,10 +93,18 @@ def class_effect_net_of_place(spark: SparkSession, data_dir: str) -> DataFrame:
     of_market_means = (
         markets.selectExpr("*", "explode(entries) AS first")
         .selectExpr("is_rental", "size", "mean_log", "first", "explode(entries) AS second")
-        .selectExpr("is_rental", "first.term", "second.term", "0", "-first.ads / size * second.ads", "-first.ads * mean_log")
+        .selectExpr(
+            "is_rental",
+            "first.term",
+            "second.term AS other",
+            "0 AS ads",
+            "-first.ads / size * second.ads AS product",
+            "-first.ads * mean_log AS moment",
+        )
     )
+    # What is collected has one row per deal and two terms, and so grows only with the calendar.
     equations = (
-        gross.union(of_market_means)
+        gross.unionByName(of_market_means)
         .groupBy("is_rental", "term", "other")
         .agg(*[F.sum(name).alias(name) for name in ("ads", "product", "moment")])
         .collect()
@@ -133,7 +140,7 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     home = ["plot_id", "home_type", "area"]
     responses = good_responses(landed_responses(Warehouse(spark, data_dir)), MUTATIONS)
     records = sale_records(responses, [], [*home, "sale_date", "price"])
-    # After the aggregation a home has at most one row per day.
+    # After the aggregation a home has at most one row per day. What is collected has one row per two quarters.
     in_order = Window.partitionBy(*home).orderBy("sale_date")
     resales = (
         records.where(is_positive("price", "area"))
@@ -168,5 +175,6 @@ def _quarter_levels(resales: list[Row]) -> Iterable[tuple[date, int, float | Non
     levels = np.zeros(len(index))
     levels[free] = np.linalg.solve(gram[np.ix_(free, free)], moments[free])
     return [
-        (quarter, round(gram[at, at]), 100 * np.exp(levels[at]) if is_linked[at] else None) for quarter, at in index.items()
+        (quarter, round(gram[at, at]), 100 * np.exp(levels[at]) if is_linked[at] else None)
+        for quarter, at in index.items()
     ]

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from dwellflow.functions.codes import class_score, is_letter
 from dwellflow.functions.measures import log_unit_price
 from dwellflow.operators.lineage import materialize, measure
-from dwellflow.plans.geography.places import CITY, with_city_columns
+from dwellflow.plans.geography.places import with_city_columns
 from dwellflow.plans.market.ads import priced_homes
+from dwellflow.sources.schemas import CITY_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 FEWEST_ADS = 5
@@ -35,13 +36,13 @@ def segment_city_markets(
             F.expr("avg(ln(area)) AS log_area"),
             F.expr("avg(int(is_rental)) AS rental_share"),
             F.avg(class_score("energy_consumption")).alias("energy_score"),
-            F.expr("count(*) AS ads"),
+            F.count("*").alias("ads"),
         )
         .where(f"ads >= {FEWEST_ADS} AND log_unit_price IS NOT NULL")
         .drop("ads")
     )
     cities, figures = measure(
-        with_city_columns(profiles, data.read(CITY.table), how="inner").sortWithinPartitions("city_insee_code"),
+        with_city_columns(profiles, data.read(CITY_TABLE), how="inner").sortWithinPartitions("city_insee_code"),
         **{f"{moment}_{name}": f"{moment}({name})" for name in FEATURES for moment in ("avg", "stddev_pop")},
     )
     varying = [name for name in FEATURES if (figures[f"stddev_pop_{name}"] or 0) > _NO_SPREAD]
@@ -52,6 +53,7 @@ def segment_city_markets(
         cities = materialize(model.transform(scaled).selectExpr(*cities.columns, "prediction + 1 AS segment_no"))
     else:
         cities = cities.withColumn("segment_no", F.lit(1))
-    centres = cities.groupBy("segment_no").agg(F.count("*").alias("city_count"), *[F.avg(name).alias(name) for name in FEATURES])
+    means = [F.avg(name).alias(name) for name in FEATURES]
+    centres = cities.groupBy("segment_no").agg(F.count("*").alias("city_count"), *means)
     Warehouse.for_output(spark, output_dir).replace("city_segments", centres)
     return cities

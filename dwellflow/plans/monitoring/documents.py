@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dwellflow.functions.codes import BUILDING_TYPES, LETTERS, or_unknown
 from dwellflow.functions.json_values import time_from_text
 from dwellflow.functions.measures import INFINITY
-from dwellflow.plans.ingest.crawls import DOCUMENT_TABLE
+from dwellflow.sources.schemas import DOCUMENT_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 # What a value that is not null must meet to be of use.

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from dwellflow.functions import json_values as js
 from dwellflow.functions.times import seconds_between
+from dwellflow.operators.json_parsing import parse_documents
 from dwellflow.operators.lineage import materialize
 from dwellflow.operators.message_rules import object_messages
 from dwellflow.operators.ordering import OrderedGroups, greatest, nearest
 from dwellflow.operators.quantiles import exact_quantiles, ranked
 from dwellflow.sources.run_log import ANALYSIS, reports_of
-from dwellflow.sources.schemas import MESSAGE_KEY
-from dwellflow.sources.topics import MESSAGE_TABLE, message_log
+from dwellflow.sources.schemas import MESSAGE_KEY, MESSAGE_TABLE
+from dwellflow.sources.topics import message_log
 from dwellflow.sources.warehouse import Warehouse
 
 LATENCY_GOAL_SECONDS = 0.2
@@ -32,12 +33,12 @@ def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .rows.selectExpr("*", "coalesce(msg_offset - previous_offset - 1, 0) AS gap")
         .groupBy(*partition)
         .agg(
-            F.expr("count(*) AS message_count"),
-            F.expr("min(msg_offset) AS first_offset"),
-            F.expr("max(msg_offset) AS last_offset"),
+            F.count("*").alias("message_count"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
             F.expr("count_if(gap > 0) AS gap_count"),
-            F.expr("sum(gap) AS missing_count"),
-            F.expr("max(gap) AS longest_gap"),
+            F.sum("gap").alias("missing_count"),
+            F.max("gap").alias("longest_gap"),
             F.expr("count_if(sent_at < latest_sent) AS late_count"),
         )
     )
@@ -66,11 +67,11 @@ def message_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     key = ["topic", "sent_day"]
     days = latencies.groupBy(*key).agg(
-        F.expr("count(*) AS message_count"),
+        F.count("*").alias("message_count"),
         F.expr("count_if(seconds IS NULL) AS waiting_count"),
         F.expr(f"count_if(seconds < {LATENCY_GOAL_SECONDS}D) AS fast_count"),
-        F.expr("avg(seconds) AS mean_seconds"),
-        F.expr("max(seconds) AS max_seconds"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.max("seconds").alias("max_seconds"),
     )
     tails = exact_quantiles(latencies, key, "seconds", p95_seconds=ranked(19, 20))
     return days.join(tails, key, "left").select(*days.columns[:-1], "p95_seconds", "max_seconds")
@@ -83,14 +84,14 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     # One nameless entry per message counts the messages in the same pass.
     entries = "inline(array_append(map_entries(CAST(document AS map<string, variant>)), NULL))"
     counts = materialize(
-        js.parse_documents(message_log(Warehouse(spark, data_dir)), "payload")
+        parse_documents(message_log(Warehouse(spark, data_dir)), "payload")
         .where(js.holds_object("document"))
         .selectExpr("topic", "sent_at", entries)
         .groupBy("topic", F.col("key").alias("field_name"), F.expr(json_type))
         .agg(
-            F.expr("count(*) AS message_count"),
-            F.expr("min(sent_at) AS first_sent_at"),
-            F.expr("max(sent_at) AS last_sent_at"),
+            F.count("*").alias("message_count"),
+            F.min("sent_at").alias("first_sent_at"),
+            F.max("sent_at").alias("last_sent_at"),
         )
     )
     topics = counts.where("field_name IS NULL").selectExpr("topic", "message_count AS object_count")
@@ -113,12 +114,11 @@ def approx_busiest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cities that dominate the sales and the listings, with a frequent-items sketch of fixed size."""
     messages = object_messages(message_log(Warehouse(spark, data_dir)), "city_insee_code")
     return (
-        messages.selectExpr("route", f"{js.text('city_insee_code')} AS city")
-        .where("city <> ''")
+        messages.where("city_insee_code <> ''")
         .groupBy("route")
         .agg(
-            F.expr("count(*) AS route_count"),
-            F.expr(f"approx_top_k(city, {int(2 / BUSY_SHARE)}, {TRACKED_CITIES}) AS leaders"),
+            F.count("*").alias("route_count"),
+            F.expr(f"approx_top_k(city_insee_code, {int(2 / BUSY_SHARE)}, {TRACKED_CITIES}) AS leaders"),
         )
         .selectExpr("route", "route_count", "inline(leaders)")
         .where(f"count >= {BUSY_SHARE} * route_count")

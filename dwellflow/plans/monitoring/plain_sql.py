@@ -1,6 +1,17 @@
 """What the monitoring jobs return, as plain DuckDB SQL."""
 
-from dwellflow.functions.plain_sql import IS_SALE, JSON_NUMBERS, LETTERS, TYPE_NAMES, document, ranked, time_in
+from dwellflow.functions.plain_sql import (
+    IS_SALE,
+    JSON_NUMBERS,
+    JUDGED_MESSAGES,
+    LETTERS,
+    TYPE_NAMES,
+    document,
+    given,
+    ranked,
+    spelling,
+    time_in,
+)
 
 FETCH_HEALTH = """
 SELECT coalesce(source_name, 'unknown') AS source_name, started_at::DATE AS report_day, count(*) AS run_count,
@@ -39,7 +50,8 @@ GROUP BY report_day, reason, day_batch_count, day_error_rate
 
 SCHEDULING_HEALTH = """
 SELECT started_at::DATE AS report_day, count(*) AS run_count, count(*) FILTER (NOT success) AS failed_count,
-    count(*) FILTER (success AND ads = 0) AS idle_count, sum(ads)::BIGINT AS scheduled_ads, max(ads)::BIGINT AS largest_run,
+    count(*) FILTER (success AND ads = 0) AS idle_count, sum(ads)::BIGINT AS scheduled_ads,
+    max(ads)::BIGINT AS largest_run,
     (sum(scheduled_ads) OVER (ORDER BY report_day))::BIGINT AS scheduled_to_date
 FROM (SELECT *, coalesce(scheduled_ads_count, 0) AS ads FROM run_reports WHERE report_kind = 'scheduling') GROUP BY 1
 """
@@ -53,7 +65,8 @@ WITH events AS (
 SELECT flow_day, coalesce(sum(item_processed_count) FILTER (kind = 'fetching'), 0)::BIGINT AS fetched_items,
     coalesce(sum(scheduled_ads_count) FILTER (kind = 'scheduling'), 0)::BIGINT AS scheduled_ads,
     count(*) FILTER (NOT is_sale) AS listing_messages, count(*) FILTER (is_sale) AS sale_messages,
-    count(*) FILTER (kind = 'analysis') AS batch_count, count(*) FILTER (kind = 'analysis' AND accepted) AS accepted_batches,
+    count(*) FILTER (kind = 'analysis') AS batch_count,
+    count(*) FILTER (kind = 'analysis' AND accepted) AS accepted_batches,
     count(ad_id) AS stored_ads, count(ad_id) / nullif(count(is_sale), 0) AS stored_per_message
 FROM events GROUP BY 1
 """
@@ -75,7 +88,8 @@ FROM gaps WHERE outage_seconds > 600
 FETCH_VOLUME_DROPS = """
 SELECT report_id, source_name, started_at, item_processed_count,
     CASE WHEN count(*) OVER recent >= 3 THEN median(item_processed_count::DOUBLE) OVER recent END AS usual_count,
-    item_processed_count / usual_count AS volume_ratio, coalesce(item_processed_count < usual_count / 2, false) AS is_drop
+    item_processed_count / usual_count AS volume_ratio,
+    coalesce(item_processed_count < usual_count / 2, false) AS is_drop
 FROM run_reports WHERE report_kind = 'fetching' AND source_name IS NOT NULL AND item_processed_count > 0
 WINDOW recent AS (PARTITION BY source_name ORDER BY started_at, report_id ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 """
@@ -92,7 +106,8 @@ GROUP BY 1, 2
 
 MESSAGE_LATENCY = f"""
 WITH batches AS (
-    SELECT started_at, arg_min(ended_at, report_id) AS ended_at FROM run_reports WHERE report_kind = 'analysis' GROUP BY 1),
+    SELECT started_at, arg_min(ended_at, report_id) AS ended_at FROM run_reports WHERE report_kind = 'analysis'
+    GROUP BY 1),
 latencies AS (
     SELECT topic, sent_at::DATE AS sent_day,
         CASE WHEN ended_at IS NOT NULL THEN greatest(epoch_us(ended_at) - epoch_us(sent_at), 0) / 1e6 END AS s
@@ -137,3 +152,44 @@ SOURCE_COMPLETENESS = " UNION ALL ".join(
     FROM (SELECT source_id, property_ad_data.* FROM raw_ads) GROUP BY 1"""
     for name, usable in _USABLE.items()
 )
+
+# Per field: for which messages it matters, whether it is given, whether it is readable and whether it is plausible.
+_CHECKS = {
+    "city_insee_code": ("true", given("city_insee_code"), "length(city_insee_code) >= is_sale::INT", "true"),
+    "building_type": ("true", given("building_type"), "building_type IS NOT NULL", "building_type IN (1, 2)"),
+    "rooms_count": ("is_sale OR is_given", given("rooms_count"), "rooms_count IS NOT NULL", "rooms_count > 0"),
+    "price": ("true", given("price"), "if(is_sale, price IS NOT NULL, isfinite(price))", "price > 200 AND price < 1e7"),
+    "area": ("true", given("area"), "if(is_sale, area IS NOT NULL, isfinite(area))", "NOT area <= 0"),
+    "latitude": ("is_given", given("latitude"), "if(is_sale, latitude IS NOT NULL, isfinite(latitude))", "true"),
+    "longitude": ("is_given", given("longitude"), "if(is_sale, longitude IS NOT NULL, isfinite(longitude))", "true"),
+    "is_rent": ("NOT is_sale", given("is_rent"), "is_rent IS NOT NULL", "true"),
+    "energy_consumption": ("NOT is_sale", given("energy_consumption"), "energy_consumption IS NOT NULL", "true"),
+    "ges": ("NOT is_sale", given("ges"), "ges IS NOT NULL", "true"),
+    "listed_at": (
+        "NOT is_sale",
+        f"coalesce({spelling('last_seen')}, '') <> '' OR {given('publication_date')}",
+        "listed_at IS NOT NULL",
+        "true",
+    ),
+}
+_FIELD_FAULTS = " UNION ALL BY NAME ".join(
+    f"""
+    SELECT *, '{name}' AS field_name, {is_given} AS is_given,
+        CASE WHEN NOT is_given THEN 'missing' WHEN ({is_readable}) IS NOT TRUE THEN 'malformed'
+            WHEN is_sale AND NOT ({is_plausible}) THEN 'implausible' END AS fault
+    FROM rejected WHERE json_type(doc) = 'OBJECT' AND ({matters}) AND fault IS NOT NULL"""
+    for name, (matters, is_given, is_readable, is_plausible) in _CHECKS.items()
+)
+
+REJECTION_CAUSES = f"""
+WITH {JUDGED_MESSAGES},
+rejected AS MATERIALIZED (FROM judged WHERE verdict <> 'accepted'),
+faults AS (
+    SELECT *, 'payload' AS field_name, if(doc IS NULL, 'not_json', 'not_an_object') AS fault
+    FROM rejected WHERE json_type(doc) IS DISTINCT FROM 'OBJECT'
+    UNION ALL BY NAME {_FIELD_FAULTS})
+SELECT if(is_sale, 'sale', 'listing') AS route, field_name, fault, count(*) AS message_count,
+    count(*) FILTER (fault_count = 1) AS sole_cause_count, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at
+FROM (SELECT *, count(*) OVER (PARTITION BY topic, partition_id, msg_offset) AS fault_count FROM faults)
+GROUP BY 1, 2, 3
+"""

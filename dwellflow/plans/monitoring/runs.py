@@ -8,8 +8,9 @@ from dwellflow.functions.measures import INFINITY
 from dwellflow.functions.times import HOUR, MINUTE, period_start, seconds_between
 from dwellflow.operators.ordering import OrderedGroups, greatest, least
 from dwellflow.operators.quantiles import exact_quantiles, interpolated
-from dwellflow.sources.run_log import ANALYSIS, FETCHING, REPORT_TABLE, SCHEDULING, reports_of
-from dwellflow.sources.topics import MESSAGE_TABLE, SALES_TOPIC
+from dwellflow.sources.run_log import ANALYSIS, FETCHING, SCHEDULING, reports_of
+from dwellflow.sources.schemas import AD_TABLE, MESSAGE_TABLE, REPORT_TABLE
+from dwellflow.sources.topics import SALES_TOPIC
 from dwellflow.sources.warehouse import Warehouse
 
 POLLING_SECONDS = 300
@@ -27,9 +28,9 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", _REPORT_DAY, "coalesce(item_processed_count, 0) AS items")
         .groupBy(or_unknown("source_name").alias("source_name"), "report_day")
         .agg(
-            F.expr("count(*) AS run_count"),
+            F.count("*").alias("run_count"),
             F.expr("avg(int(success)) AS success_rate"),
-            F.expr("sum(items) AS item_count"),
+            F.sum("items").alias("item_count"),
             F.expr(f"{speed} AS items_per_minute"),
             F.expr("max(if(success, ended_at, NULL)) AS last_success_at"),
         )
@@ -38,15 +39,16 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, tail and maximum duration of the analyzer's micro-batches per hour."""
+    is_timed = f"duration_in_seconds >= 0 AND duration_in_seconds < {INFINITY}"
     batches = reports_of(Warehouse(spark, data_dir), ANALYSIS).select(
         period_start("started_at", HOUR).alias("hour_start"),
-        F.expr(f"if(duration_in_seconds >= 0 AND duration_in_seconds < {INFINITY}, duration_in_seconds, NULL) AS seconds"),
+        F.expr(f"if({is_timed}, duration_in_seconds, NULL) AS seconds"),
     )
     hours = batches.groupBy("hour_start").agg(
-        F.expr("count(*) AS batch_count"),
-        F.expr("count(seconds) AS timed_count"),
-        F.expr("avg(seconds) AS mean_seconds"),
-        F.expr("max(seconds) AS max_seconds"),
+        F.count("*").alias("batch_count"),
+        F.count("seconds").alias("timed_count"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.max("seconds").alias("max_seconds"),
     )
     percentiles = {f"p{percent}_seconds": interpolated(percent / 100) for percent in (50, 95, 99)}
     return hours.join(exact_quantiles(batches, ["hour_start"], "seconds", **percentiles), "hour_start", "left").select(
@@ -63,7 +65,7 @@ def discard_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("reports"))
     )
     days = outcomes.groupBy("report_day").agg(
-        F.expr("sum(reports) AS day_batch_count"),
+        F.sum("reports").alias("day_batch_count"),
         F.expr("sum(if(is_discarded, reports, 0)) / sum(reports) AS day_error_rate"),
     )
     return (
@@ -91,11 +93,11 @@ def scheduling_health(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("success", _REPORT_DAY, "CAST(coalesce(scheduled_ads_count, 0) AS bigint) AS ads")
         .groupBy("report_day")
         .agg(
-            F.expr("count(*) AS run_count"),
+            F.count("*").alias("run_count"),
             F.expr("count_if(NOT success) AS failed_count"),
             F.expr("count_if(success AND ads = 0) AS idle_count"),
-            F.expr("sum(ads) AS scheduled_ads"),
-            F.expr("max(ads) AS largest_run"),
+            F.sum("ads").alias("scheduled_ads"),
+            F.max("ads").alias("largest_run"),
         )
     )
     # The window spans one row per day.
@@ -103,7 +105,7 @@ def scheduling_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_flow_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set side by side what was fetched, scheduled, sent, analyzed and stored each day, to show where records get lost."""
+    """Set side by side what was fetched, scheduled, sent, analyzed and stored each day, to see what gets lost."""
     data = Warehouse(spark, data_dir)
 
     def per_day(table: str, time: str, *figures: str) -> DataFrame:
@@ -123,7 +125,7 @@ def daily_flow_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         f"count_if(topic <> '{SALES_TOPIC}') AS listing_messages",
         f"count_if(topic = '{SALES_TOPIC}') AS sale_messages",
     )
-    ads = per_day("property_ads", "inserted_at", "count(*) AS stored_ads")
+    ads = per_day(AD_TABLE, "inserted_at", "count(*) AS stored_ads")
     return (
         runs.join(messages, "flow_day", "full")
         .join(ads, "flow_day", "full")
@@ -177,7 +179,8 @@ def fetch_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     The usual count is the median of the source's last seven crawls that brought anything.
     """
     columns = ["report_id", "source_name", "started_at", "item_processed_count"]
-    crawls = reports_of(Warehouse(spark, data_dir), FETCHING).where("source_name IS NOT NULL AND item_processed_count > 0")
+    fetches = reports_of(Warehouse(spark, data_dir), FETCHING)
+    crawls = fetches.where("source_name IS NOT NULL AND item_processed_count > 0")
     median = "(double(recent[(size(recent) - 1) DIV 2]) + recent[size(recent) DIV 2]) / 2"
     return (
         OrderedGroups.of(crawls.select(*columns), ["source_name"], ["started_at", "report_id"])

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from dwellflow.functions.sphere import is_placed
 from dwellflow.operators.lineage import materialize, measure
 from dwellflow.operators.sizing import as_lookup, broadcast_if_few
-from dwellflow.plans.geography.places import CITY, with_city_columns
+from dwellflow.plans.geography.places import with_city_columns
 from dwellflow.plans.market.ads import stored_ads
+from dwellflow.sources.schemas import CITY_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 FEWEST_POINTS = 3
@@ -35,8 +36,9 @@ def city_centre_from_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     it again, finer.
     """
     data = Warehouse(spark, data_dir)
-    cities = data.read(CITY.table).withColumn("is_placed", is_placed())
-    points = materialize(stored_ads(data).where(is_placed()).select("city_insee_code", "latitude", "longitude").distinct())
+    cities = data.read(CITY_TABLE).withColumn("is_placed", is_placed())
+    placed_ads = stored_ads(data).where(is_placed())
+    points = materialize(placed_ads.select("city_insee_code", "latitude", "longitude").distinct())
     guesses = points.groupBy("city_insee_code").agg(
         F.count("*").alias("point_count"),
         *[F.expr(f"percentile_approx({name}, 0.5, 100) AS centre_{name}") for name in ("latitude", "longitude")],
@@ -76,7 +78,7 @@ def _improve(points: DataFrame, centres: DataFrame, sectors: int) -> DataFrame:
     return (
         points.join(as_lookup(medians), "city_insee_code")
         .groupBy(*medians.columns)
-        .agg(F.expr("count(*) AS point_count"), F.expr(f"avg({_DISTANCE}) AS mean_distance"))
+        .agg(F.count("*").alias("point_count"), F.expr(f"avg({_DISTANCE}) AS mean_distance"))
     )
 
 
@@ -109,7 +111,13 @@ def _median_solver() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
                 needed = is_moving[city]
                 city, cell, weight = city[needed], cell[needed], weight[needed]
 
-            columns = [batch["city_insee_code"], *map(np.ascontiguousarray, (centre.real, centre.imag, lower_bound))]
-            yield pa.record_batch(columns, names=["city_insee_code", "centre_latitude", "centre_longitude", "lower_bound"])
+            yield pa.record_batch(
+                {
+                    "city_insee_code": batch["city_insee_code"],
+                    "centre_latitude": centre.real.copy(),
+                    "centre_longitude": centre.imag.copy(),
+                    "lower_bound": lower_bound,
+                }
+            )
 
     return solve

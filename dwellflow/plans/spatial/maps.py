@@ -30,11 +30,16 @@ def price_grid_map(spark: SparkSession, data_dir: str, output_dir: str | None =
     tiles = (
         homes.withColumns({**map_cell(finest), "score": class_score("ges")})
         .groupBy("cell_y", "cell_x", "is_rental")
-        .agg(*map(F.expr, ["count(*) AS ads", "sum(unit_price) AS prices", "count(score) AS rated", "sum(score) AS scores"]))
+        .agg(
+            F.count("*").alias("ads"),
+            F.sum("unit_price").alias("prices"),
+            F.count("score").alias("rated"),
+            F.sum("score").alias("scores"),
+        )
         .selectExpr("*", f"explode(array{ZOOM_LEVELS}) AS cells_per_degree")
         .groupBy("cells_per_degree", *coarser, "is_rental")
         .agg(
-            F.expr("sum(ads) AS ad_count"),
+            F.sum("ads").alias("ad_count"),
             F.expr("sum(prices) / sum(ads) AS mean_unit_price"),
             F.expr("try_divide(sum(scores), sum(rated)) AS mean_ges_score"),
         )
@@ -78,11 +83,11 @@ def market_zones(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("cell_y", "cell_x")
         .agg(
             F.expr(f"cell_y * {row}L + cell_x AS node"),
-            F.expr("count(*) AS ads"),
+            F.count("*").alias("ads"),
             F.expr("count_if(NOT is_rental) AS sales"),
             F.expr("sum(if(is_rental, NULL, unit_price)) AS sale_prices"),
-            F.expr("count(score) AS rated"),
-            F.expr("sum(score) AS scores"),
+            F.count("score").alias("rated"),
+            F.sum("score").alias("scores"),
         ),
         ad_count="coalesce(sum(ads), 0)",
     )
@@ -95,8 +100,8 @@ def market_zones(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("min_by(cell_y, node) AS anchor_y"),
             F.expr("min_by(cell_x, node) AS anchor_x"),
-            F.expr("count(*) AS cell_count"),
-            F.expr("sum(ads) AS ad_count"),
+            F.count("*").alias("cell_count"),
+            F.sum("ads").alias("ad_count"),
             F.expr("try_divide(sum(sale_prices), sum(sales)) AS sale_unit_price"),
             F.expr("try_divide(sum(scores), sum(rated)) AS mean_energy_score"),
         )

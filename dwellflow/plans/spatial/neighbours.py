@@ -5,11 +5,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellflow.functions.sphere import chord_m, cube, distance_m, is_placed, point, with_cubes_around
+from dwellflow.functions.sphere import chord_m, cube, distance_m, is_placed, point, with_cubes_around, with_z_order
 from dwellflow.operators.lineage import evaluate_once, materialize, measure
 from dwellflow.operators.sizing import as_lookup
-from dwellflow.plans.geography.places import CITY, with_city_columns
+from dwellflow.plans.geography.places import with_city_columns
 from dwellflow.plans.market.ads import priced_homes, stored_ads
+from dwellflow.sources.schemas import CITY_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 CITY_RADIUS_M = 20_000
@@ -27,29 +28,30 @@ _SITE = [*_KIND, "latitude", "longitude", "area"]
 _SPOT = [*_KIND, "band", "latitude", "longitude"]
 
 
-def nearest_city_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_city_repair(spark: SparkSession, data_dir: str, *, radius_m: int = CITY_RADIUS_M) -> DataFrame:
     """Propose the nearest city for ads whose city code is unknown or lies over 20 km from their coordinates."""
     data = Warehouse(spark, data_dir)
-    cities = data.read(CITY.table).withColumn("city_point", F.when(is_placed(), point()))
+    cities = data.read(CITY_TABLE).withColumn("city_point", F.when(is_placed(), point()))
     ads = stored_ads(data).where(is_placed()).withColumn("point", point())
-    fault = F.when(F.isnull("is_known"), "unknown_code").when(
-        distance_m("point", "city_point") > CITY_RADIUS_M, "far_from_city"
-    )
+    chord, distance = chord_m("point", "city_point"), distance_m("point", "city_point")
+    fault = F.when(F.isnull("is_known"), "unknown_code").when(distance > radius_m, "far_from_city")
     faulty = (
         with_city_columns(ads, cities, "city_point", "true AS is_known")
-        .select("ad_id", "city_insee_code", fault.alias("fault"), "point", cube("point", CITY_RADIUS_M).alias("own_cube"))
+        .select("ad_id", "city_insee_code", fault.alias("fault"), "point")
         .where("fault IS NOT NULL")
     )
     placed_cities = cities.where(is_placed()).selectExpr("city_insee_code AS code", "city_point")
-    city_reach = with_cubes_around(placed_cities, "city_point", CITY_RADIUS_M, CITY_RADIUS_M)
-    distance = distance_m("point", "city_point")
+    city_reach = as_lookup(with_cubes_around(placed_cities, "city_point", radius_m, radius_m))
+    is_near = cube("point", radius_m) == F.col("cube")
+    # The least distance is found first and its city second: only a plain number aggregates without a sort.
     return (
-        faulty.join(as_lookup(city_reach), F.expr("own_cube = cube") & (distance <= CITY_RADIUS_M), "left")
-        .groupBy("ad_id", "city_insee_code", "fault")
-        .agg(F.min(F.struct(distance.alias("metres"), "code")).alias("nearest"))
-        .selectExpr(
-            "ad_id", "city_insee_code", "fault", "nearest.code AS nearest_city_code", "int(nearest.metres + 0.5D) AS distance_m"
-        )
+        faulty.join(city_reach, is_near & (chord <= radius_m), "left")
+        .groupBy(*faulty.columns)
+        .agg(F.min(chord).alias("least_chord"))
+        .join(city_reach, is_near & (chord <= F.col("least_chord")) & (distance <= radius_m), "left")
+        .groupBy(*faulty.columns)
+        .agg(F.min("code").alias("nearest_city_code"), (F.min(distance) + 0.5).cast("int").alias("distance_m"))
+        .drop("point")
     )
 
 
@@ -78,14 +80,14 @@ def comparable_ads(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("rank", F.row_number().over(closest_first))
         .where(f"rank <= {COMPARABLES}")
         .groupBy("site_id")
-        .agg(F.expr("sort_array(collect_list(struct(rank, ad_id))).ad_id AS ids"), F.expr("avg(unit_price) AS mean_price"))
+        .agg(F.expr("sort_array(collect_list(struct(rank, ad_id))).ad_id AS ids"), F.avg("unit_price").alias("mean"))
         .join(sites, "site_id")
     )
     return homes.join(valued_sites, _SITE, "left").selectExpr(
         "ad_id",
         "coalesce(array_size(ids), 0) AS comparable_count",
         "concat_ws(',', CAST(ids AS array<string>)) AS comparable_ids",
-        "area * mean_price AS estimated_price",
+        "area * mean AS estimated_price",
     )
 
 
@@ -100,16 +102,8 @@ def _reach_of_spots(sites: DataFrame) -> DataFrame:
     Any five other spots of the band prove such a reach; the neighbours along a Z-order curve prove a tight one.
     """
     spots = sites.select(*_SPOT).distinct().withColumn("point", point())
-    bits = spots.selectExpr("*", "floor((latitude + 90) * 1e6) AS rows", "floor((longitude + 180) * 1e6) AS columns")
-    for width in (16, 8, 4, 2, 1):
-        # Each step doubles the gaps between the bits, until a zero follows every one of them.
-        mask = (2**64 - 1) // (2**width + 1)
-        bits = bits.withColumns({name: F.expr(f"({name} | shiftleft({name}, {width})) & {mask}") for name in ("rows", "columns")})
-    stretches = (
-        bits.selectExpr(*spots.columns, "rows | shiftleft(columns, 1) AS curve")
-        .repartitionByRange(*_KIND, "band", "curve")
-        .withColumn("stretch", F.spark_partition_id())
-    )
+    in_order = with_z_order(spots, "curve").repartitionByRange(*_KIND, "band", "curve")
+    stretches = in_order.withColumn("stretch", F.spark_partition_id())
     along_curve = Window.partitionBy("stretch", *_KIND, "band").orderBy("curve", "latitude", "longitude")
     steps = [step for step in range(-_CURVE_NEIGHBOURS, _CURVE_NEIGHBOURS + 1) if step]
     neighbours = {f"neighbour_{index}": F.lead("point", step).over(along_curve) for index, step in enumerate(steps)}
@@ -126,14 +120,15 @@ def _offers_in_reach(sites: DataFrame, offers: DataFrame, sides: Iterable[int])
     """The comparable offers within each site's reach, with their distance in whole ``metres``."""
     # One number per cube sorts much faster than its parts, and the filters below decide in any case.
     place = F.xxhash64(*_KIND, "band", "side", "cube").alias("place")
-    bands = f"sequence({_area_band('area', -1.000001)}, {_area_band('area', 1.000001)})"
+    # Bands are joined in twos, so that the three which a search spans cost it only two copies.
+    smallest, largest = (f"shiftright({_area_band('area', shift)}, 1)" for shift in (-1.000001, 1.000001))
     searches = (
         with_cubes_around(sites.withColumn("origin", point()), "origin", "reach", "side")
-        .withColumn("band", F.explode(F.expr(bands)))
+        .withColumn("band", F.expr(f"explode(sequence({smallest}, {largest}))"))
         .select(place, *_KIND, "site_id", "origin", "reach", F.col("area").alias("own_area"))
     )
     shelves = (
-        offers.withColumn("point", point())
+        offers.withColumns({"point": point(), "band": F.shiftright("band", 1)})
         .withColumn("side", F.explode(F.lit(sorted(sides))))
         .withColumn("cube", cube("point", "side"))
         .select(place, *_KIND, "point", "area", "ad_id", "unit_price")

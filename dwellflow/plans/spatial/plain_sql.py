@@ -40,7 +40,8 @@ WITH cities AS MATERIALIZED (SELECT * FROM geo_cities WHERE {IS_PLACED}),
 ads AS MATERIALIZED (SELECT * FROM property_ads WHERE {IS_PLACED}),
 faulty AS (
     SELECT *, 'unknown_code' AS fault FROM ads ANTI JOIN geo_cities USING (city_insee_code)
-    UNION ALL SELECT a.*, 'far_from_city' FROM ads a JOIN cities c USING (city_insee_code) WHERE {metres("a", "c")} > 20000),
+    UNION ALL SELECT a.*, 'far_from_city' FROM ads a JOIN cities c USING (city_insee_code)
+        WHERE {metres("a", "c")} > 20000),
 closest AS (
     SELECT ad_id, c.city_insee_code AS nearest_city_code, {metres("a", "c")} AS distance
     FROM faulty a JOIN cities c ON c.latitude BETWEEN a.latitude - 0.2 AND a.latitude + 0.2 WHERE distance <= 20000
@@ -67,9 +68,11 @@ CROSS_PORTAL_CLUSTERS = f"""
 WITH RECURSIVE nodes AS (SELECT doc_id AS node, source_id, property_ad_data.* FROM raw_ads),
 linkable AS (SELECT * FROM nodes WHERE {IS_PLACED} AND isfinite(price) AND isfinite(area) AND price > 0 AND area > 0),
 edges AS MATERIALIZED (
-    SELECT a.node AS one, b.node AS other FROM linkable a JOIN linkable b USING (city_insee_code, building_type, is_rent)
+    SELECT a.node AS one, b.node AS other
+    FROM linkable a JOIN linkable b USING (city_insee_code, building_type, is_rent)
     WHERE a.source_id <> b.source_id AND abs(a.area - b.area) <= 1.25 AND abs(a.latitude - b.latitude) <= 1 / 1024
-        AND abs(a.longitude - b.longitude) <= 1 / 1024 AND greatest(a.price, b.price) <= 1.0625 * least(a.price, b.price)),
+        AND abs(a.longitude - b.longitude) <= 1 / 1024
+        AND greatest(a.price, b.price) <= 1.0625 * least(a.price, b.price)),
 {_LABELS}
 SELECT node AS doc_id, label AS cluster_id, count(*) OVER (PARTITION BY label) AS cluster_size,
     count(DISTINCT source_id) OVER (PARTITION BY label) AS source_count

@@ -1,10 +1,10 @@
 """Recognising one property on several portals.
 
 Documents are compared on a grid whose cells are as wide as the tolerances in latitude, longitude, area and
-price. The offers of one portal in one cell form a *lot*. A crowded lot is not paired with its neighbours
-offer by offer: everyone is first compared with a few *scouts* of each lot nearby, which connects nearly
-all that belongs together. The remaining offers are then compared only where that could still join two
-clusters, so the result is exact.
+price. A crowded cell is not paired with its neighbours offer by offer: everyone is first compared with a few
+*scouts* of each cell nearby, taken from as many portals as possible. That connects nearly all that belongs
+together. The remaining offers are then compared only where that could still join two clusters, so the
+result is exact.
 """
 
 from collections.abc import Callable
@@ -16,13 +16,13 @@ from dwellflow.functions.measures import is_positive
 from dwellflow.functions.sphere import is_placed
 from dwellflow.operators.components import connected_components
 from dwellflow.operators.lineage import materialize, measure
-from dwellflow.plans.ingest.crawls import DOCUMENT_TABLE
+from dwellflow.sources.schemas import DOCUMENT_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 DEGREE_TOLERANCE = 1 / 1024
 AREA_TOLERANCE = 1.25
 PRICE_RATIO = 1.0625
-SCOUTS_PER_LOT = 6
+SCOUTS_PER_CELL = 8
 
 _KIND = ["city_insee_code", "building_type", "is_rent"]
 # Each figure, in units of its tolerance.
@@ -36,7 +36,6 @@ _FIGURES = list(_SCALED)
 _OFFER = ["source_id", *_KIND, *_FIGURES]
 _CELL = [f"{name}_cell" for name in _FIGURES]
 _TILE = [f"{name}_tile" for name in _FIGURES]
-_LOT = ["source_id", *_KIND, *_CELL]
 
 
 def cross_portal_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +55,8 @@ def cross_portal_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     linked = materialize(offers.join(_components(offers, figures["rows"]), "node"))
     clusters = linked.groupBy("component").agg(
-        F.expr("min(node) AS cluster_id"),
-        F.expr("sum(copies) AS cluster_size"),
+        F.min("node").alias("cluster_id"),
+        F.sum("copies").alias("cluster_size"),
         F.expr("count(DISTINCT source_id) AS source_count"),
     )
     return documents.join(linked.join(clusters, "component"), _OFFER, "left").selectExpr(
@@ -70,13 +69,8 @@ def cross_portal_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _components(offers: DataFrame, offer_count: int) -> DataFrame:
     """The ``component`` of every offer that has a link."""
-    scouts, figures = measure(
-        offers.withColumn("rank", F.row_number().over(Window.partitionBy(*_LOT).orderBy(F.xxhash64("node"))))
-        .where(f"rank <= {SCOUTS_PER_LOT}")
-        .drop("rank")
-    )
-    near = _in_neighbouring_cells(offers, scouts, ["node", *_FIGURES]).where(_within_tolerance(_point("a"), _point("b")))
-    components = connected_components(near.selectExpr("a.node AS one", "b.node AS other"))
+    scouts, figures = measure(_scouts(offers))
+    components = connected_components(_links(_in_neighbouring_cells(offers, scouts, ["node", "source_id", *_FIGURES])))
     if figures["rows"] == offer_count:
         return components
 
@@ -85,51 +79,65 @@ def _components(offers: DataFrame, offer_count: int) -> DataFrame:
     return connected_components(missed.union(components)) if figures["rows"] else components
 
 
+def _scouts(offers: DataFrame) -> DataFrame:
+    """A few offers of each cell, for which its portals take turns."""
+    of_portal = Window.partitionBy(*_KIND, *_CELL, "source_id").orderBy(F.xxhash64("node"))
+    of_cell = Window.partitionBy(*_KIND, *_CELL).orderBy("turn", "source_id")
+    for window in (of_portal, of_cell):
+        offers = offers.withColumn("turn", F.row_number().over(window)).where(f"turn <= {SCOUTS_PER_CELL}")
+    return offers.drop("turn")
+
+
 def _links_between_clusters(offers: DataFrame) -> DataFrame:
     """The links among the offers that join different components, or offers that have none yet.
 
-    A *piece* is what one lot holds of one component. Pieces are compared by their bounding boxes, and an
-    offer takes part only if it comes close enough to the other piece's box.
+    A *piece* is what a cell holds of one component, or the cell's offers of one portal that are still alone.
+    Pieces are compared by their bounding boxes, and an offer takes part only if it comes close enough to the
+    other piece's box.
     """
-    members = offers.withColumn("piece", F.struct(*_LOT, "component"))
-    box = [f"{end}_{name}" for name in _FIGURES for end in ("min", "max")]
-    pieces = members.groupBy(*_LOT, "piece").agg(*[F.expr(f"{name.replace('_', '(', 1)}) AS {name}") for name in box])
+    lone_portal = F.when(F.isnull("component"), F.col("source_id"))
+    members = offers.withColumn("piece", F.struct(*_KIND, *_CELL, "component", lone_portal))
+    outline = {f"{end}_{name}": f"{end}({name})" for name in ("source_id", *_FIGURES) for end in ("min", "max")}
+    pieces = members.groupBy(*_KIND, *_CELL, "piece").agg(*[F.expr(sql).alias(name) for name, sql in outline.items()])
     open_pairs = materialize(
-        _in_neighbouring_cells(pieces, pieces, ["piece", *box])
-        .where("a.source_id < b.source_id AND (a.piece.component = b.piece.component) IS NOT TRUE")
+        _in_neighbouring_cells(pieces, pieces, ["piece", *outline])
+        .where("a.piece < b.piece AND (a.piece.component = b.piece.component) IS NOT TRUE")
+        .where("least(a.min_source_id, b.min_source_id) < greatest(a.max_source_id, b.max_source_id)")
         .where(_within_tolerance(_box("a"), _box("b")))
     )
+    offer = F.struct(F.coalesce("component", "node").alias("node"), "source_id", *_FIGURES)
 
     def fringe(own: str, other: str) -> DataFrame:
         return (
-            members.selectExpr("piece", f"struct(coalesce(component, node) AS node, {', '.join(_FIGURES)}) AS offer")
+            members.select("piece", offer.alias("offer"))
             .join(open_pairs, F.expr(f"piece = {own}.piece"))
             .where(_within_tolerance(_point("offer"), _box(other)))
             .selectExpr("a.piece AS a_piece", "b.piece AS b_piece", f"offer AS {own}")
         )
 
-    return (
-        fringe("a", "b")
-        .join(fringe("b", "a"), ["a_piece", "b_piece"])
-        .where(_within_tolerance(_point("a"), _point("b")))
-        .selectExpr("a.node AS one", "b.node AS other")
-        .distinct()
-    )
+    return _links(fringe("a", "b").join(fringe("b", "a"), ["a_piece", "b_piece"])).distinct()
+
+
+def _links(candidates: DataFrame) -> DataFrame:
+    """The edges for those pairs of offers ``a`` and ``b`` that differ in portal and agree within the tolerances."""
+    linked = candidates.where(f"a.source_id <> b.source_id AND {_within_tolerance(_point('a'), _point('b'))}")
+    return linked.selectExpr("a.node AS one", "b.node AS other")
 
 
 def _in_neighbouring_cells(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
-    """Structs ``a`` and ``b`` for rows of different portals and one kind, at least for all in touching cells.
+    """Structs ``a`` and ``b`` of the `columns` for rows of one kind, at least for all in touching cells.
 
     Tiles are two cells wide. A left row lies in one, and a right row visits the sixteen that it borders on.
     """
-    fields = f"struct(source_id, {', '.join(columns)})"
+    fields = f"struct({', '.join(columns)})"
     at_home = left.selectExpr(
         *_KIND, *[f"shiftright({cell}, 1) AS {tile}" for cell, tile in zip(_CELL, _TILE, strict=True)], f"{fields} AS a"
     )
     visiting = right.selectExpr(*_KIND, *_CELL, f"{fields} AS b")
     for cell, tile in zip(_CELL, _TILE, strict=True):
-        visiting = visiting.selectExpr("*", f"explode(array(shiftright({cell} - 1, 1), shiftright({cell} + 1, 1))) AS {tile}")
-    return at_home.join(visiting.hint("merge"), [*_KIND, *_TILE]).where("a.source_id <> b.source_id").select("a", "b")
+        bordering = f"array(shiftright({cell} - 1, 1), shiftright({cell} + 1, 1))"
+        visiting = visiting.selectExpr("*", f"explode({bordering}) AS {tile}")
+    return at_home.join(visiting.hint("merge"), [*_KIND, *_TILE]).select("a", "b")
 
 
 Extent = Callable[[str, str], str]

@@ -11,8 +11,8 @@ from dwellflow.functions.measures import log_unit_price
 from dwellflow.functions.sphere import cube, distance_m, is_placed, point, with_cubes_around
 from dwellflow.operators.lineage import measure
 from dwellflow.operators.sizing import broadcast_if_small
-from dwellflow.plans.geography.places import CITY
 from dwellflow.plans.market.ads import priced_homes
+from dwellflow.sources.schemas import CITY_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 NEIGHBOUR_RADIUS_M = 10_000
@@ -52,7 +52,7 @@ def smooth_city_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cities_with_neighbours(data: Warehouse) -> DataFrame:
     """Every placed city with its sale ads summed up and the codes of the other cities within the radius."""
-    cities = data.read(CITY.table).where(is_placed()).select("city_insee_code", point().alias("point"))
+    cities = data.read(CITY_TABLE).where(is_placed()).select("city_insee_code", point().alias("point"))
     others = cities.toDF("other_code", "other_point").withColumn("cube", cube("other_point", 2 * NEIGHBOUR_RADIUS_M))
     sales = (
         priced_homes(data)

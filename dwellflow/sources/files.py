@@ -1,11 +1,11 @@
-"""The few file-system calls that jobs need, through Hadoop so that any storage scheme works."""
+"""The few file-system calls that jobs need, through Hadoop so that any storage scheme works.
 
-from pyspark.sql import SparkSession
+PySpark has no API for these, so this is the one module that talks to the JVM directly.
+"""
 
+from collections.abc import Iterator
 
-def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -14,35 +14,50 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def _file(spark: SparkSession, uri: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    return spark._jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of what matches a glob, greatest first. Each is fetched from the JVM only when it is asked for."""
+    system, location = _open(spark, pattern)
+    found = system.globStatus(location) or []
+    return (found[index].getPath().getName() for index in reversed(range(len(found))))
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a freshly written folder its final name, which must be free."""
+    system, location = _open(spark, path)
+    if system.exists(location) or not system.rename(_open(spark, draft)[1], location):
+        raise FileExistsError(f"could not publish {path}; is another job writing the same table?")
+
+
+def behind(rows: DataFrame, at_most: int) -> list[str] | None:
+    """The URIs of the files that the rows are read from, or None if there are more than that many."""
+    uris = rows._jdf.inputFiles()
+    return list(uris) if len(uris) <= at_most else None
 
 
 def size(spark: SparkSession, uri: str) -> int:
     """The length of a file in bytes."""
-    return _file(spark, uri).getLength()
+    return _input_file(spark, uri).getLength()
 
 
 def row_group_count(spark: SparkSession, uri: str) -> int:
     """The number of row groups in a Parquet file, which is the most tasks that can share it."""
-    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(_file(spark, uri))
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(_input_file(spark, uri))
     try:
         return reader.getRowGroups().size()
     finally:
         reader.close()
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, location = _open(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
 
 
-def publish(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a freshly written folder its final name, which must be free."""
-    system, location = _open(spark, path)
-    if system.exists(location) or not system.rename(_open(spark, draft)[1], location):
-        raise FileExistsError(f"could not publish {path}; is another job writing the same table?")
+def _open(spark: SparkSession, path: str):
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _input_file(spark: SparkSession, uri: str):
+    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
+    input_file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    return input_file.fromPath(location, spark._jsc.hadoopConfiguration())

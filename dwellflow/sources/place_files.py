@@ -74,7 +74,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     firsts = parsed.where("is_good").groupBy("file_name", "geo_code").agg(F.min("line_no").alias("first_line_no"))
     fault = F.expr("CASE WHEN NOT is_good THEN 'bad_line' WHEN line_no > first_line_no THEN 'repeated_code' END")
-    return parsed.join(firsts, ["file_name", "geo_code"], "left").select(*lines.columns, *readings, fault.alias("fault"))
+    compared = parsed.join(firsts, ["file_name", "geo_code"], "left")
+    return compared.select(*lines.columns, *readings, fault.alias("fault"))
 
 
 def _reading(field: str, kind: str) -> str:

@@ -10,26 +10,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.functions import json_values as js
-from dwellflow.functions.codes import register_home_type
+from dwellflow.functions.codes import padded, register_home_type
+from dwellflow.operators.json_parsing import parse_documents
 from dwellflow.operators.lineage import evaluate_once
-from dwellflow.operators.sizing import spread
+from dwellflow.operators.sizing import broadcast_if_small, spread
+from dwellflow.sources.schemas import DEPARTMENT_TABLE, RESPONSE_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 COMMUNES, SECTIONS, MUTATIONS = "communes", "sections", "mutations"
 
-# The keys of a sale record, by what they hold.
-RECORD_KEYS = {
-    "deed_id": "id_mutation",
-    "date_text": "date_mutation",
-    "price": "valeur_fonciere",
-    "plot_id": "id_parcelle",
-    "type_label": "type_local",
-    "area": "surface_reelle_bati",
-    "rooms": "nombre_pieces_principales",
-    "longitude": "longitude",
-    "latitude": "latitude",
+# The schema of a sale record: for each field, the register's key and the form of its value.
+RECORD_FIELDS: dict[str, tuple[str, js.Form]] = {
+    "deed_id": ("id_mutation", js.text),
+    "date_text": ("date_mutation", js.text),
+    "price": ("valeur_fonciere", js.number),
+    "plot_id": ("id_parcelle", js.text),
+    "type_label": ("type_local", js.text),
+    "area": ("surface_reelle_bati", js.number),
+    "rooms": ("nombre_pieces_principales", js.number),
+    "longitude": ("longitude", js.number),
+    "latitude": ("latitude", js.number),
 }
 
+# The lists in the three kinds of answer. Values stay VARIANT, as the register mixes text and numbers.
+FEATURES_SCHEMA = "array<struct<properties: struct<code: variant, prefixe: string>>>"
+MUTATIONS_SCHEMA = f"array<struct<{', '.join(f'{key}: variant' for key, _ in RECORD_FIELDS.values())}>>"
+
 # What the register writes for a missing value.
 MISSING_TEXT = r"(?i)^(none|nan)\z"
 
@@ -39,13 +45,19 @@ _COORDINATES = ("latitude", "longitude")
 
 def landed_responses(data: Warehouse) -> DataFrame:
     """All attempts of all harvests."""
-    return data.read("register_responses")
+    return data.read(RESPONSE_TABLE)
+
+
+def walked_departments(data: Warehouse) -> DataFrame:
+    """The ``department_code`` of each stored department, padded as the register wants it; harvests start there."""
+    departments = data.read(DEPARTMENT_TABLE)
+    return broadcast_if_small(departments.select(padded("department_insee_code").alias("department_code")))
 
 
 def with_documents(responses: DataFrame) -> DataFrame:
     """Replace each body by its parsed ``document``, and add ``is_good``: answered with 200 and a JSON object."""
     answered = responses.withColumn("response_body", F.expr("if(http_status = 200, response_body, NULL)"))
-    parsed = js.parse_documents(spread(answered, "response_id"), "response_body").drop("response_body")
+    parsed = parse_documents(spread(answered, "response_id"), "response_body").drop("response_body")
     return parsed.selectExpr("*", f"{js.holds_object('document')} AS is_good")
 
 
@@ -56,10 +68,11 @@ def good_responses(responses: DataFrame, kind: str) -> DataFrame:
 
 def listed_codes() -> Column:
     """What a parsed response lists: commune codes, or section keys made of prefix and code."""
-    code = js.string_in("try_variant_get(feature, '$.properties.code', 'variant')")
-    prefix = "coalesce(try_variant_get(feature, '$.properties.prefixe', 'string'), '')"
-    entry = f"if(request_kind = '{COMMUNES}', {code}, if({code} = '', NULL, concat({prefix}, {code})))"
-    return F.expr(f"array_compact(transform({js.elements('features')}, feature -> {entry}))")
+    features = f"try_variant_get(document, '$.features', '{FEATURES_SCHEMA}')"
+    code = js.text(js.of_variant("feature.properties.code"))
+    section_key = f"if({code} = '', NULL, concat(coalesce(feature.properties.prefixe, ''), {code}))"
+    entry = f"if(request_kind = '{COMMUNES}', {code}, {section_key})"
+    return F.expr(f"array_compact(transform({features}, feature -> {entry}))")
 
 
 def sale_records(
@@ -67,17 +80,16 @@ def sale_records(
 ) -> DataFrame:
     """One row per record of parsed mutations responses: the columns to `keep`, ``record_no`` and the `fields`.
 
-    The fields are those of ``RECORD_KEYS``, null where missing or unreadable, and three that are derived:
+    The fields are those of ``RECORD_FIELDS``, null where missing or unreadable, and three that are derived:
     ``sale_date``, ``home_type``, and ``is_readable``, which is false if the record holds a faulty number.
     `lead_with_blank` puts an empty record first in every response, by which responses can be counted too.
     """
-    listed = js.elements("mutations")
+    listed = f"try_variant_get(document, '$.mutations', '{MUTATIONS_SCHEMA}')"
     if lead_with_blank:
-        listed = f"concat(array(parse_json('{{}}')), coalesce({listed}, array()))"
-    entries = responses.selectExpr(*keep, f"posexplode({listed}) AS (position, record)")
+        listed = f"concat(CAST(parse_json('[{{}}]') AS {MUTATIONS_SCHEMA}), coalesce({listed}, array()))"
+    spellings = [f"CAST(record.{key} AS string) AS raw_{name}" for name, (key, _) in RECORD_FIELDS.items()]
     readings = [
-        f"if({_is_missing(name)}, NULL, {js.number(key) if name in _AMOUNTS + _COORDINATES else js.text(key)}) AS {name}"
-        for name, key in RECORD_KEYS.items()
+        f"if({_is_missing(name)}, NULL, {form(_member(name))}) AS {name}" for name, (_, form) in RECORD_FIELDS.items()
     ]
     derived = {
         "record_no": F.expr("position + 1"),
@@ -85,20 +97,28 @@ def sale_records(
         "home_type": register_home_type("type_label"),
         "is_readable": F.expr(_is_readable()),
     }
-    records = js.with_members(entries, "record", list(RECORD_KEYS.values())).where("is_object")
-    typed = records.selectExpr("*", *readings).withColumns(derived)
-    return evaluate_once(typed.select(*keep, "record_no", *fields), *fields)
+    records = (
+        responses.selectExpr(*keep, f"posexplode({listed}) AS (position, record)")
+        .where("record IS NOT NULL")
+        .selectExpr("*", *spellings)
+        .selectExpr("*", *readings)
+        .withColumns(derived)
+    )
+    return evaluate_once(records.select(*keep, "record_no", *fields), *fields)
+
+
+def _member(name: str) -> js.Member:
+    return js.Member(f"raw_{name}", f"record.{RECORD_FIELDS[name][0]}")
 
 
 def _is_missing(name: str) -> str:
-    key = RECORD_KEYS[name]
-    return f"coalesce({js.text(key)} RLIKE r'{MISSING_TEXT}', NOT {js.is_given(key)})"
+    member = _member(name)
+    return f"({member.spelling} IS NULL OR {member.matches(MISSING_TEXT)} AND {member.is_string})"
 
 
 def _is_readable() -> str:
     """Empty text is as good as a missing amount, but is no coordinate. Rooms must fit an integer."""
     conditions = ["try_cast(coalesce(rooms, 0) AS int) IS NOT NULL"]
-    for name in _AMOUNTS + _COORDINATES:
-        is_empty = f"{js.text(RECORD_KEYS[name])} <=> ''" if name in _AMOUNTS else "false"
-        conditions.append(f"({name} IS NOT NULL OR {_is_missing(name)} OR {is_empty})")
+    conditions += [f"({name} IS NOT NULL OR {_is_missing(name)} OR raw_{name} = '')" for name in _AMOUNTS]
+    conditions += [f"({name} IS NOT NULL OR {_is_missing(name)})" for name in _COORDINATES]
     return " AND ".join(conditions)

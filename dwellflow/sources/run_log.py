@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions.times import moment, seconds_between, utc_now
+from dwellflow.sources.schemas import REPORT_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
-REPORT_TABLE = "run_reports"
 FETCHING, SCHEDULING, ANALYSIS = REPORT_KINDS = ("fetching", "scheduling", "analysis")
 
 # How a source was fetched.

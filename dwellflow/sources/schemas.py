@@ -1,4 +1,17 @@
-"""Declared schemas of the tables that the jobs read. All timestamps are zone-less and mean UTC."""
+"""Names and declared schemas of the tables that the jobs read. All timestamps are zone-less and mean UTC."""
+
+AD_TABLE = "property_ads"
+MESSAGE_TABLE = "ad_messages"
+DOCUMENT_TABLE = "raw_ads"
+CRAWL_TABLE = "crawl_events"
+MARK_TABLE = "schedule_marks"
+RESPONSE_TABLE = "register_responses"
+REPORT_TABLE = "run_reports"
+REQUEST_TABLE = "api_requests"
+REGION_TABLE = "geo_regions"
+DEPARTMENT_TABLE = "geo_departments"
+CITY_TABLE = "geo_cities"
+GEO_LINE_TABLE = "geo_csv_lines"
 
 # What a crawler records about an offer, apart from its building type.
 _OFFER = {
@@ -31,36 +44,40 @@ AD_FIELDS = (
     "ges",
 )
 DERIVED_AD_FIELDS = ("energy_consumption_score", "ges_score", "price_per_m2")
-DERIVED_AD_COLUMNS = "energy_consumption_score int, ges_score int, price_per_m2 double"
 
 MESSAGE_KEY = ("topic", "partition_id", "msg_offset")
 
 TABLES = {
-    "property_ads": """ad_id bigint, city_insee_code string, building_type int, is_rental boolean, price double,
+    AD_TABLE: """ad_id bigint, city_insee_code string, building_type int, is_rental boolean, price double,
         area double, publication_date timestamp_ntz, rooms_count int, longitude double, latitude double,
         energy_consumption string, ges string, inserted_at timestamp_ntz""",
-    "ad_messages": "topic string, partition_id int, msg_offset bigint, sent_at timestamp_ntz, payload string",
-    "raw_ads": f"""doc_id bigint, source_id string, property_ad_data struct<building_type string, {OFFER_COLUMNS}>,
+    MESSAGE_TABLE: "topic string, partition_id int, msg_offset bigint, sent_at timestamp_ntz, payload string",
+    DOCUMENT_TABLE: f"""doc_id bigint, source_id string, property_ad_data struct<building_type string, {OFFER_COLUMNS}>,
         last_seen timestamp_ntz""",
-    "crawl_events": f"""run_id bigint, source_id string, event_kind string, event_time timestamp_ntz,
+    CRAWL_TABLE: f"""run_id bigint, source_id string, event_kind string, event_time timestamp_ntz,
         ad_item struct<type_label string, {OFFER_COLUMNS}>""",
-    "schedule_marks": "source_id string, last_schedule_date timestamp_ntz",
-    "register_responses": """response_id bigint, harvest_id bigint, request_kind string, department_code string,
+    MARK_TABLE: "source_id string, last_schedule_date timestamp_ntz",
+    RESPONSE_TABLE: """response_id bigint, harvest_id bigint, request_kind string, department_code string,
         commune_code string, section_key string, http_status int, fetched_at timestamp_ntz, response_body string""",
-    "run_reports": """report_id bigint, report_kind string, success boolean, started_at timestamp_ntz,
+    REPORT_TABLE: """report_id bigint, report_kind string, success boolean, started_at timestamp_ntz,
         ended_at timestamp_ntz, duration_in_seconds double, source_name string, fetch_type int,
         item_processed_count int, scheduled_ads_count int, accepted boolean, discard_reason string,
         inserted_at timestamp_ntz""",
-    "api_requests": """request_id bigint, received_at timestamp_ntz, http_method string, resource_name string,
+    REQUEST_TABLE: """request_id bigint, received_at timestamp_ntz, http_method string, resource_name string,
         ad_id bigint, report_id bigint, geo_code string,
         query_params struct<skip_rows int, page_size int, city_insee_code string, building_type int,
             is_rental boolean, energy_consumption string, min_price double, max_price double, min_area double>,
         request_body string""",
-    "geo_regions": """region_insee_code string, region_name string, area double, population int,
+    REGION_TABLE: """region_insee_code string, region_name string, area double, population int,
         capital_city_insee_code string""",
-    "geo_departments": """department_insee_code string, department_name string, area double, population int,
+    DEPARTMENT_TABLE: """department_insee_code string, department_name string, area double, population int,
         region_insee_code string, capital_city_insee_code string""",
-    "geo_cities": """city_insee_code string, city_name string, zip_code int, latitude double, longitude double,
+    CITY_TABLE: """city_insee_code string, city_name string, zip_code int, latitude double, longitude double,
         area double, population int, department_insee_code string""",
-    "geo_csv_lines": "file_name string, line_no bigint, line_text string",
+    GEO_LINE_TABLE: "file_name string, line_no bigint, line_text string",
 }
+
+# The ad table with all that its writers add: derived figures, whether the letters were drawn, the message
+# that the ad came from, and what the latest batch of calls did to it. These columns are null in an extract.
+FULL_AD_SCHEMA = f"""{TABLES[AD_TABLE]}, energy_consumption_score int, ges_score int, price_per_m2 double,
+    is_imputed boolean, topic string, partition_id int, msg_offset bigint, last_change string"""

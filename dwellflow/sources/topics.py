@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions.times import from_instant, moment, utc_now
-from dwellflow.operators.ordering import counting_from
+from dwellflow.operators.ids import counting_from
 from dwellflow.operators.sizing import spread
-from dwellflow.sources.schemas import MESSAGE_KEY
+from dwellflow.sources.schemas import MESSAGE_KEY, MESSAGE_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 SALES_TOPIC = "dvf-property-ads"
 LISTINGS_TOPIC = "property-ads"
-MESSAGE_TABLE = "ad_messages"
 
 
 def message_log(data: Warehouse) -> DataFrame:
@@ -41,7 +40,7 @@ class FolderTopics:
         """
         log = self.warehouse.read(MESSAGE_TABLE, missing_ok=True).where(F.col("topic") == topic)
         ends = log.groupBy("partition_id").agg(F.max("msg_offset") + 1)
-        next_offsets = dict(ends.collect()) if log.inputFiles() else {}
+        next_offsets = dict(ends.collect()) if self.warehouse.has(MESSAGE_TABLE) else {}
         envelope = {
             "topic": F.lit(topic),
             "partition_id": F.spark_partition_id(),

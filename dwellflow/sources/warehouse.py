@@ -12,7 +12,7 @@ table at once, but nothing else may write to it while one job replaces it.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -25,7 +25,11 @@ from dwellflow.session import concurrently, local_rows, new_work_folder
 from dwellflow.sources import files
 from dwellflow.sources.schemas import TABLES
 
-_PART_NAME = re.compile(r"(\d{10})-(add|full)-(.+)")
+# Unless told otherwise, a stream works off a backlog in micro-batches of about this size.
+BATCH_BYTES_PER_CORE = 128 * 2**20
+
+_LABEL = re.compile(r"[\w.-]+")
+_DIGITS = 10
 
 
 class Part(NamedTuple):
@@ -38,7 +42,16 @@ class Part(NamedTuple):
     @property
     def folder(self) -> str:
         """The name of the part's folder."""
-        return f"{self.number:010d}-{self.kind}-{self.label}"
+        return f"{self.number:0{_DIGITS}d}-{self.kind}-{self.label}"
+
+
+class Draft(NamedTuple):
+    """Rows written under a hidden `path`, which is None if the table held their label already."""
+
+    table: str
+    label: str
+    schema: StructType
+    path: str | None
 
 
 @dataclass(frozen=True)
@@ -57,19 +70,18 @@ class Warehouse:
         """A path below the folder."""
         return "/".join([str(self.root).rstrip("/"), *names])
 
-    def parts(self, table: str) -> list[Part]:
-        """All completed writes of a table, oldest first."""
-        matches = map(_PART_NAME.fullmatch, files.names_in(self.spark, self.path(table)))
-        return [Part(int(match[1]), match[2], match[3]) for match in matches if match]
-
     def live_parts(self, table: str) -> list[Part]:
-        """The writes that no later one has superseded."""
-        parts = self.parts(table)
-        return parts[max((index for index, part in enumerate(parts) if part.kind == "full"), default=0) :]
+        """The completed writes of a table that no later one has superseded, oldest first."""
+        parts = []
+        for part in self._newest_parts(table):
+            parts.append(part)
+            if part.kind == "full":
+                break
+        return parts[::-1]
 
     def holds(self, table: str, label: str) -> bool:
         """Whether the write with that label was completed."""
-        return any(part.label == label for part in self.parts(table))
+        return any(self._newest_parts(table, label))
 
     def has(self, table: str) -> bool:
         """Whether the table exists."""
@@ -91,22 +103,33 @@ class Warehouse:
         reader = self.spark.readStream.schema(TABLES[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         return reader.parquet(self.path(f"{{{table}.parquet,{table}/*-add-*}}"))
 
     def append(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows to a table, at most once per label, and return them as stored."""
-        return self._write(table, rows, "add", label, ())
+        return self._publish(self._draft(table, rows, label), "add")
 
     def replace(
         self, table: str, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make the rows the whole content of a table, at most once per label, and return them as stored."""
-        return self._write(table, rows, "full", label, partition_by)
+        return self._publish(self._draft(table, rows, label, partition_by), "full")
+
+    def replace_all(self, tables: Mapping[str, DataFrame], label: str | None = None) -> dict[str, DataFrame]:
+        """Replace several tables and return them as stored.
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables side by side and return them as stored."""
-        writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
-        return dict(zip(tables, concurrently(self.spark, *writes), strict=True))
+        They are written side by side, and none is renamed into place before all are complete.
+        """
+        drafts = concurrently(self.spark, *[partial(self._draft, table, rows, label) for table, rows in tables.items()])
+        return {draft.table: self._publish(draft, "full") for draft in drafts}
+
+    def _newest_parts(self, table: str, label: str = "*") -> Iterator[Part]:
+        for name in files.names_matching(self.spark, self.path(table, f"{'[0-9]' * _DIGITS}-{{add,full}}-{label}")):
+            number, kind, found_label = name.split("-", 2)
+            yield Part(int(number), kind, found_label)
 
     def _live_paths(self, table: str) -> list[str]:
         parts = self.live_parts(table)
@@ -116,14 +139,21 @@ class Warehouse:
             paths.append(extract)
         return paths
 
-    def _write(
-        self, table: str, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str]
-    ) -> DataFrame:
-        parts = self.parts(table)
-        part = next((part for part in parts if part.label == label), None)
-        if part is None:
-            part = Part(parts[-1].number + 1 if parts else 1, kind, label or uuid4().hex)
-            draft = self.path(table, f"_draft-{uuid4().hex}")
-            rows.write.partitionBy(*partition_by).parquet(draft)
-            files.publish(self.spark, draft, self.path(table, part.folder))
-        return self.spark.read.schema(rows.schema).parquet(self.path(table, part.folder)).selectExpr(*rows.columns)
+    def _draft(self, table: str, rows: DataFrame, label: str | None, partition_by: Sequence[str] = ()) -> Draft:
+        if label and not _LABEL.fullmatch(label):
+            raise ValueError(f"a label may hold only letters, digits, dots and dashes, unlike {label!r}")
+        if label and self.holds(table, label):
+            return Draft(table, label, rows.schema, None)
+        path = self.path(table, f"_draft-{uuid4().hex}")
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return Draft(table, label or uuid4().hex, rows.schema, path)
+
+    def _publish(self, draft: Draft, kind: str) -> DataFrame:
+        if draft.path:
+            latest = next(self._newest_parts(draft.table), None)
+            part = Part(latest.number + 1 if latest else 1, kind, draft.label)
+            files.publish(self.spark, draft.path, self.path(draft.table, part.folder))
+        else:
+            part = next(self._newest_parts(draft.table, draft.label))
+        stored = self.spark.read.schema(draft.schema).parquet(self.path(draft.table, part.folder))
+        return stored.selectExpr(*draft.schema.names)

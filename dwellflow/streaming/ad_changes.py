@@ -7,6 +7,7 @@ from dwellflow.operators.lineage import materialize, measure
 from dwellflow.operators.sizing import broadcast_if_few
 from dwellflow.plans.api.validation import ADS, CALL_ORDER, INVALID, NOT_FOUND, validate_bodies
 from dwellflow.session import concurrently
+from dwellflow.sources.schemas import AD_TABLE, REQUEST_TABLE
 from dwellflow.sources.warehouse import Warehouse
 from dwellflow.streaming.runner import UNTIL_CAUGHT_UP, LiveTable, StreamSettings, run_stream
 
@@ -35,9 +36,15 @@ def stream_ad_changes(
     def apply_batch(batch: DataFrame, label: str) -> None:
         if states.holds(label):
             return
-        calls, figures = measure(batch)
-        targets = broadcast_if_few(calls.select("ad_id"), figures["rows"])
-        touched = data.read(ADS).join(targets, "ad_id", "left_semi").selectExpr("ad_id", f"{_VALUES} AS stored")
+        calls, figures = measure(batch, first_id="min(ad_id)", last_id="max(ad_id)")
+        # Ids grow with time and calls mostly name recent ads, so their range lets the scans skip most files.
+        in_range = F.col("ad_id").between(figures["first_id"], figures["last_id"])
+        touched = (
+            data.read(AD_TABLE)
+            .where(in_range)
+            .join(broadcast_if_few(calls.select("ad_id"), figures["rows"]), "ad_id", "left_semi")
+            .selectExpr("ad_id", f"{_VALUES} AS stored")
+        )
         stored = broadcast_if_few(materialize(touched), figures["rows"])
         outcome = f"CASE WHEN NOT is_valid THEN '{INVALID}' WHEN stored IS NULL THEN '{NOT_FOUND}' END AS outcome"
         judged = calls.join(stored, "ad_id", "left").selectExpr("*", outcome)
@@ -48,9 +55,9 @@ def stream_ad_changes(
             lambda: target.append(_LOG_TABLE, admitted, label),
             lambda: target.append(REFUSED_TABLE, refused, label),
         )
-        states.upsert(_current_states(target.read(_LOG_TABLE, _LOG), stored), label)
+        states.upsert(_current_states(target.read(_LOG_TABLE, _LOG).where(in_range), stored), label)
 
-    requests = data.stream("api_requests", stream.batch_limit)
+    requests = data.stream(REQUEST_TABLE, stream.batch_limit)
     changes = validate_bodies(requests.where("http_method IN ('PUT', 'DELETE')"), [ADS])
     run_stream(changes.select(*_CALL, *_TRACKED, "is_valid", "bad_fields"), states.name, target, stream, apply_batch)
     return states.read()
@@ -68,7 +75,7 @@ def _current_states(log: DataFrame, stored: DataFrame) -> DataFrame:
             F.expr("bool_or(http_method = 'DELETE') AS is_deleted"),
             F.expr("count_if(http_method = 'PUT') AS update_count"),
             F.expr(f"max_by({_VALUES}, if(http_method = 'PUT', turn, NULL)) AS edited"),
-            F.expr("max(received_at) AS changed_at"),
+            F.max("received_at").alias("changed_at"),
         )
         .join(stored, "ad_id")
         .withColumn("current", F.coalesce("edited", "stored"))

@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions.times import utc_now
-from dwellflow.operators.message_rules import ACCEPTED, REASONS, accepted_ads, batch_outcome, judge_messages
-from dwellflow.operators.ordering import consecutive_ids, next_id
+from dwellflow.operators.ids import consecutive_ids, next_id
+from dwellflow.operators.message_rules import (
+    ACCEPTED,
+    REASONS,
+    REJECT_TABLE,
+    accepted_ads,
+    batch_outcome,
+    judge_messages,
+    rejected_messages,
+    without_accepted_payloads,
+)
 from dwellflow.session import concurrently
 from dwellflow.sources.run_log import ANALYSIS, log_reports, run_until_now
-from dwellflow.sources.schemas import AD_FIELDS, DERIVED_AD_COLUMNS, DERIVED_AD_FIELDS, MESSAGE_KEY, TABLES
+from dwellflow.sources.schemas import AD_FIELDS, AD_TABLE, DERIVED_AD_FIELDS, FULL_AD_SCHEMA, MESSAGE_KEY
 from dwellflow.sources.topics import SALES_TOPIC
 from dwellflow.sources.warehouse import Warehouse
 from dwellflow.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings, run_stream
 
-AD_TABLE = "property_ads"
-REJECT_TABLE = "rejected_messages"
-REJECT_COLUMNS = (*MESSAGE_KEY, "sent_at", "route", "verdict", "payload")
-
-_ANALYZED_AD = f"""{TABLES[AD_TABLE]}, {DERIVED_AD_COLUMNS}, is_imputed boolean,
-    topic string, partition_id int, msg_offset bigint"""
-
 
 def analyze_ads_stream(
     spark: SparkSession,
@@ -68,10 +70,9 @@ def run_analyzer(
     keep_sale_dates: bool = False,
 ) -> DataFrame:
     """Analyze a stream of messages into `target` and return the ads there that came from messages."""
-    judged = judge_messages(messages, sales_topic)
-    slim = judged.withColumn("payload", F.expr(f"if(verdict = '{ACCEPTED}', NULL, payload)"))
-    run_stream(slim, "analyzer", target, settings, AnalyzerSink(target, keep_sale_dates))
-    return target.read(AD_TABLE, _ANALYZED_AD, missing_ok=True).where("topic IS NOT NULL")
+    judged = without_accepted_payloads(judge_messages(messages, sales_topic))
+    run_stream(judged, "analyzer", target, settings, AnalyzerSink(target, keep_sale_dates))
+    return target.read(AD_TABLE, FULL_AD_SCHEMA, missing_ok=True).where("topic IS NOT NULL")
 
 
 class AnalyzerSink:
@@ -93,11 +94,10 @@ class AnalyzerSink:
             tally = judged.groupBy(F.spark_partition_id(), "verdict").count().collect()
             ads = accepted_ads(judged, started_at, self._keep_sale_dates)
             ad_counts = {partition: count for partition, verdict, count in tally if verdict == ACCEPTED}
-            rejects = judged.where(f"verdict <> '{ACCEPTED}'").select(*REJECT_COLUMNS)
             concurrently(
                 judged.sparkSession,
                 lambda: self._store_ads(ads, ad_counts, label),
-                lambda: self._target.append(REJECT_TABLE, rejects, label),
+                lambda: self._target.append(REJECT_TABLE, rejected_messages(judged), label),
             )
         finally:
             judged.unpersist()

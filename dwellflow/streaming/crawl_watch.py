@@ -11,7 +11,8 @@ from dwellflow.functions.times import MINUTE, period_number, seconds_between
 from dwellflow.operators.lineage import materialize
 from dwellflow.operators.ordering import OrderedGroups, greatest, least, total
 from dwellflow.operators.sizing import as_lookup
-from dwellflow.sources.run_log import FETCHING, REPORT_TABLE
+from dwellflow.sources.run_log import FETCHING
+from dwellflow.sources.schemas import CRAWL_TABLE, REPORT_TABLE
 from dwellflow.sources.warehouse import Warehouse
 from dwellflow.streaming.runner import UNTIL_CAUGHT_UP, LiveTable, StreamSettings, run_stream
 
@@ -40,9 +41,9 @@ def stream_crawl_sessions(
         slots = materialize(
             items.groupBy("source_id", period_number("event_time", LONGEST_PAUSE_SECONDS).alias("slot"))
             .agg(
-                F.expr("min(event_time) AS burst_start"),
-                F.expr("max(event_time) AS burst_end"),
-                F.expr("count(*) AS item_count"),
+                F.min("event_time").alias("burst_start"),
+                F.max("event_time").alias("burst_end"),
+                F.count("*").alias("item_count"),
             )
             .drop("slot")
         )
@@ -50,7 +51,7 @@ def stream_crawl_sessions(
         touched = bursts.read().join(reach, "source_id").where("burst_end >= since").drop("since")
         bursts.upsert(_merge_spans(slots.union(touched.select(*slots.columns))), label, instead_of=touched)
 
-    events = Warehouse(spark, data_dir).stream("crawl_events", stream.batch_limit)
+    events = Warehouse(spark, data_dir).stream(CRAWL_TABLE, stream.batch_limit)
     items = events.where("event_kind = 'item'").select("source_id", "event_time")
     run_stream(items, bursts.name, target, stream, revise)
     return bursts.read()
@@ -60,17 +61,18 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     """Join spans of activity that overlap or nearly touch. A source has at most two spans per slot."""
     in_order = Window.partitionBy("source_id").orderBy("burst_start", "burst_end")
     active_until = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    minutes = seconds_between("burst_start", "burst_end") / MINUTE
     return (
         spans.withColumn("active_until", active_until)
         .withColumn("burst_no", F.expr(f"count_if(burst_start > active_until + {_PAUSE})").over(in_order))
         .groupBy("source_id", "burst_no")
         .agg(
-            F.expr("min(burst_start) AS burst_start"),
-            F.expr("max(burst_end) AS burst_end"),
-            F.expr("sum(item_count) AS item_count"),
+            F.min("burst_start").alias("burst_start"),
+            F.max("burst_end").alias("burst_end"),
+            F.sum("item_count").alias("item_count"),
         )
         .drop("burst_no")
-        .withColumn("items_per_minute", F.try_divide("item_count", seconds_between("burst_start", "burst_end") / MINUTE))
+        .withColumn("items_per_minute", F.try_divide("item_count", minutes))
     )
 
 
@@ -125,10 +127,10 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
     )
     raises_alert = f"run_no - coalesce(last_success_no, -1) = {FAILURES_TO_ALERT}"
     streaks = failures.groupBy("source_name", "last_success_no").agg(
-        F.expr("min(started_at) AS first_failed_at"),
+        F.min("started_at").alias("first_failed_at"),
         F.expr(f"max(if({raises_alert}, started_at, NULL)) AS alerted_at"),
-        F.expr("max(started_at) AS last_failed_at"),
-        F.expr("count(*) AS failed_runs"),
-        F.expr("max(recovered_at) AS recovered_at"),
+        F.max("started_at").alias("last_failed_at"),
+        F.count("*").alias("failed_runs"),
+        F.max("recovered_at").alias("recovered_at"),
     )
     return streaks.where("alerted_at IS NOT NULL").drop("last_success_no")

@@ -1,18 +1,19 @@
 """Live tables behind the monitoring and price dashboards.
 
-Messages can be days late and all of them must count, so these aggregations use no watermark. Their state
-is one small row per group, which grows with the calendar and not with the traffic.
+Messages can be days late and by default all of them count. The state is one small row per group, which grows
+with the calendar and not with the traffic; ``StreamSettings.max_delay`` lets old windows go.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellflow.functions import json_values as js
 from dwellflow.functions.codes import class_score, is_letter, or_unknown
-from dwellflow.functions.times import MINUTE, period_start
+from dwellflow.functions.times import MINUTE, from_instant
+from dwellflow.operators.json_parsing import parse_objects
 from dwellflow.operators.message_rules import ACCEPTED, LISTING, SALE, judge_messages, object_messages
 from dwellflow.operators.sizing import as_lookup
 from dwellflow.plans.geography.places import cities_with_departments
+from dwellflow.sources.schemas import CRAWL_TABLE
 from dwellflow.sources.topics import SALES_TOPIC
 from dwellflow.sources.warehouse import Warehouse
 from dwellflow.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings, keep_current
@@ -25,16 +26,18 @@ def stream_topic_throughput(
 ) -> DataFrame:
     """Keep count of messages, bytes and unreadable payloads per topic and minute."""
     minutes = (
-        js.parse_objects(stream.messages(spark, data_dir), "payload", [])
+        stream.timed(parse_objects(stream.messages(spark, data_dir), "payload", {}), "sent_at")
         .withColumn("bytes", F.expr("CAST(coalesce(octet_length(payload), 0) AS bigint)"))
-        .groupBy("topic", period_start("sent_at", MINUTE).alias("minute_start"))
+        .groupBy("topic", F.window("instant", "1 minute"))
         .agg(
-            F.expr("count(*) AS message_count"),
-            F.expr("sum(bytes) AS payload_bytes"),
-            F.expr("max(bytes) AS largest_bytes"),
+            F.count("*").alias("message_count"),
+            F.sum("bytes").alias("payload_bytes"),
+            F.max("bytes").alias("largest_bytes"),
             F.expr("count_if(NOT is_json) AS unreadable_count"),
             F.expr(f"count(*) / {MINUTE} AS messages_per_second"),
         )
+        .withColumn("window", from_instant("window.start"))
+        .withColumnRenamed("window", "minute_start")
     )
     return keep_current(minutes, "topic_throughput", ["topic", "minute_start"], output_dir, stream)
 
@@ -42,7 +45,10 @@ def stream_topic_throughput(
 def stream_class_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stream: StreamSettings = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep daily prices by energy class current, from accepted listings; sales have no real letters."""
+    """Keep daily prices by energy class current, from accepted listings; sales have no real letters.
+
+    The day is the one that a listing states, which can lie anywhere in the past, so no day is ever closed.
+    """
     listings = judge_messages(stream.messages(spark, data_dir).where(F.col("topic") != SALES_TOPIC))
     keys = ["listing_day", "is_rental", "energy_consumption"]
     days = (
@@ -50,10 +56,10 @@ def stream_class_prices(
         .selectExpr("*", "CAST(listed_at AS date) AS listing_day", "is_rent AS is_rental")
         .groupBy(*keys)
         .agg(
-            F.expr("count(*) AS ad_count"),
-            F.expr("avg(price) AS mean_price"),
-            F.expr("min(price) AS min_price"),
-            F.expr("max(price) AS max_price"),
+            F.count("*").alias("ad_count"),
+            F.avg("price").alias("mean_price"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
             F.expr("avg(if(area > 0, price / area, NULL)) AS mean_unit_price"),
         )
     )
@@ -66,24 +72,25 @@ def stream_department_activity(
     """Keep count of incoming sales and listings per department and day, by the geography stored at the start."""
     cities = cities_with_departments(Warehouse(spark, data_dir))
     messages = object_messages(stream.messages(spark, data_dir), "city_insee_code", "ges").selectExpr(
-        "route",
-        "CAST(sent_at AS date) AS sent_day",
-        f"{js.text('city_insee_code')} AS city_insee_code",
-        f"if(route = '{LISTING}', {js.letter('ges')}, NULL) AS ges",
+        "route", "sent_at", "city_insee_code", f"if(route = '{LISTING}', ges, NULL) AS ges"
     )
     days = (
-        messages.join(as_lookup(cities.select("city_insee_code", "department_code")), "city_insee_code", "left")
-        .groupBy("sent_day", or_unknown("department_code").alias("department_code"))
+        stream.timed(messages, "sent_at")
+        .join(as_lookup(cities.select("city_insee_code", "department_code")), "city_insee_code", "left")
+        .groupBy(F.window("instant", "1 day"), or_unknown("department_code").alias("department_code"))
         .agg(
             F.expr(f"count_if(route = '{SALE}') AS sale_count"),
             F.expr(f"count_if(route = '{LISTING}') AS listing_count"),
             F.avg(class_score("ges")).alias("mean_ges_score"),
         )
+        .withColumn("sent_day", from_instant("window.start").cast("date"))
     )
     # Names stay out of the state, so that renaming a department does not restart its counts.
     names = as_lookup(cities.select("department_code", "department_name").distinct())
     keys = ["sent_day", "department_code"]
-    named = days.join(names, "department_code", "left").select(*keys, "department_name", *days.columns[2:])
+    named = days.join(names, "department_code", "left").select(
+        *keys, "department_name", "sale_count", "listing_count", "mean_ges_score"
+    )
     return keep_current(named, "department_activity", keys, output_dir, stream)
 
 
@@ -91,18 +98,19 @@ def stream_crawl_velocity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stream: StreamSettings = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep each portal's scraping speed current over a sliding quarter of an hour."""
-    items = Warehouse(spark, data_dir).stream("crawl_events", stream.batch_limit).where("event_kind = 'item'")
+    items = Warehouse(spark, data_dir).stream(CRAWL_TABLE, stream.batch_limit).where("event_kind = 'item'")
     is_rated = is_letter("ad_item.energy_consumption") & is_letter("ad_item.ges")
     windows = (
-        items.groupBy("source_id", F.window("event_time", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes"))
+        stream.timed(items, "event_time")
+        .groupBy("source_id", F.window("instant", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes"))
         .agg(F.count("*").alias("item_count"), F.count_if(is_rated).alias("rated_count"))
-        .selectExpr(
+        .select(
             "source_id",
-            "window.start AS window_start",
-            "window.end AS window_end",
+            from_instant("window.start").alias("window_start"),
+            from_instant("window.end").alias("window_end"),
             "item_count",
-            f"item_count / {WINDOW_MINUTES} AS items_per_minute",
-            "rated_count / item_count AS rated_share",
+            (F.col("item_count") / WINDOW_MINUTES).alias("items_per_minute"),
+            (F.col("rated_count") / F.col("item_count")).alias("rated_share"),
         )
     )
     return keep_current(windows, "crawl_velocity", ["source_id", "window_start"], output_dir, stream)

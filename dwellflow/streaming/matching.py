@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.functions.measures import is_positive
 from dwellflow.functions.sphere import is_placed
-from dwellflow.functions.times import DAY, as_instant, period_number, seconds_between
+from dwellflow.functions.times import DAY, period_number, seconds_between
 from dwellflow.operators.message_rules import judge_messages
 from dwellflow.sources.schemas import MESSAGE_KEY
 from dwellflow.sources.topics import SALES_TOPIC
@@ -25,22 +25,20 @@ def stream_drop_resent_messages(
 ) -> DataFrame:
     """Pass each distinct payload of a topic on once, however far apart a producer's retries arrive.
 
-    The state holds digests, not payloads. Copies are thinned out in shards first, so that a payload that
-    floods the topic does not flood one task. ``distinct_messages`` also keeps the payloads.
+    The state holds digests, not payloads, for good or for the stream's ``max_delay``. Copies are thinned out in
+    shards first, so that a payload that floods the topic does not flood one task. ``distinct_messages`` also
+    keeps the payloads.
     """
-    digest = ["topic", "payload_sha256"]
-    messages = stream.messages(spark, data_dir).where("payload IS NOT NULL")
-    distinct = (
-        messages.selectExpr(
-            "*",
-            "sha2(payload, 256) AS payload_sha256",
-            "CAST(octet_length(payload) AS bigint) AS payload_bytes",
-            f"pmod(hash({', '.join(MESSAGE_KEY)}), {PAYLOAD_SHARDS}) AS shard",
-        )
-        .dropDuplicates([*digest, "shard"])
-        .dropDuplicates(digest)
-        .select(*digest, "payload_bytes", "partition_id", "msg_offset", "sent_at", "payload")
+    identity = ["topic", "payload_sha256"]
+    messages = stream.timed(stream.messages(spark, data_dir).where("payload IS NOT NULL"), "sent_at").selectExpr(
+        "*",
+        "sha2(payload, 256) AS payload_sha256",
+        "CAST(octet_length(payload) AS bigint) AS payload_bytes",
+        f"{_shard(PAYLOAD_SHARDS)} AS shard",
     )
+    for key in ([*identity, "shard"], identity):
+        messages = messages.dropDuplicatesWithinWatermark(key) if stream.max_delay else messages.dropDuplicates(key)
+    distinct = messages.select(*identity, "payload_bytes", "partition_id", "msg_offset", "sent_at", "payload")
     return keep_appending(distinct, "distinct_messages", output_dir, stream).drop("payload")
 
 
@@ -50,50 +48,35 @@ def stream_listing_sale_match(
     output_dir: str | None = None,
     *,
     stream: StreamSettings = UNTIL_CAUGHT_UP,
-    max_delay: str | None = None,
+    spot_shards: int = SPOT_SHARDS,
 ) -> DataFrame:
     """Pair each sale with the listings of the same spot in the 30 days before, to learn its class and discount.
 
-    Either side may arrive first, so messages wait in the state for good. Where messages are known to be at
-    most `max_delay` late, for example ``"4 days"``, name it, and those that can no longer match are let go.
+    Either side may arrive first, so messages wait in the state for good, or until the stream's ``max_delay``
+    rules out a partner. The listings of one spot are split over `spot_shards` state keys per month; like all
+    of the state's layout, that number must stay the same for the life of a checkpoint.
     """
-    messages = stream.messages(spark, data_dir)
-
-    def side(name: str, of_topics: DataFrame, wanted: str, *columns: str) -> DataFrame:
-        usable = judge_messages(of_topics).where(F.expr(f"is_well_formed AND {wanted}") & is_placed() & is_positive("price"))
-        timed = usable.withColumns(
-            {"period": period_number("sent_at", MATCH_DAYS * DAY), f"{name}_time": as_instant("sent_at")}
-        ).selectExpr(
-            *_SPOT,
-            f"{name}_time",
-            f"sent_at AS {name}_sent_at",
-            f"partition_id AS {name}_partition_id",
-            f"msg_offset AS {name}_offset",
-            "period",
-            *columns,
-        )
-        return timed.withWatermark(f"{name}_time", max_delay) if max_delay else timed
-
-    is_sale = F.col("topic") == SALES_TOPIC
-    listings = side(
-        "listing",
-        messages.where(~is_sale),
-        "NOT is_rent",
+    messages, is_sale = stream.messages(spark, data_dir), F.col("topic") == SALES_TOPIC
+    listings = _side(_located(messages.where(~is_sale)).where("NOT is_rent"), "listing", stream).selectExpr(
+        *_side_columns("listing"),
         "topic AS listing_topic",
         "price AS asked_price",
         "energy_consumption",
-        f"pmod(hash({', '.join(MESSAGE_KEY)}), {SPOT_SHARDS}) AS shard",
+        f"{_shard(spot_shards)} AS shard",
     )
     # A sale looks into its own and the previous period of every shard, so no busy spot rests on one key.
     sales = (
-        side("sale", messages.where(is_sale), "true", "price AS sold_price")
+        _side(_located(messages.where(is_sale)), "sale", stream)
+        .selectExpr(*_side_columns("sale"), "price AS sold_price")
         .withColumn("period", F.expr("explode(array(period - 1, period))"))
-        .withColumn("shard", F.expr(f"explode(sequence(0, {SPOT_SHARDS - 1}))"))
+        .withColumn("shard", F.expr(f"explode(sequence(0, {spot_shards - 1}))"))
     )
-    in_time = f"sale_time >= listing_time AND sale_time <= listing_time + INTERVAL {MATCH_DAYS + 1} DAYS"
+    # The condition on the instants tells Spark when state has expired; the zone-less one is exact.
+    in_time = f"""sale_instant >= listing_instant AND sale_instant <= listing_instant + INTERVAL {MATCH_DAYS + 1} DAYS
+        AND sale_sent_at <= listing_sent_at + INTERVAL {MATCH_DAYS} DAYS"""
     pairs = (
         sales.join(listings, [*_SPOT, "period", "shard"])
-        .where(f"{in_time} AND sale_sent_at <= listing_sent_at + INTERVAL {MATCH_DAYS} DAYS")
+        .where(in_time)
         .select(
             "sale_partition_id",
             "sale_offset",
@@ -103,9 +86,28 @@ def stream_listing_sale_match(
             "city_insee_code",
             "sold_price",
             "asked_price",
-            F.expr("sold_price / asked_price AS sold_to_asked"),
+            (F.col("sold_price") / F.col("asked_price")).alias("sold_to_asked"),
             (seconds_between("listing_sent_at", "sale_sent_at") / DAY).alias("days_between"),
             "energy_consumption",
         )
     )
     return keep_appending(pairs, "listing_sale_pairs", output_dir, stream)
+
+
+def _shard(shard_count: int) -> str:
+    return f"pmod(hash({', '.join(MESSAGE_KEY)}), {shard_count})"
+
+
+def _located(messages: DataFrame) -> DataFrame:
+    """The well-formed messages that have a place and a price."""
+    return judge_messages(messages).where(F.col("is_well_formed") & is_placed() & is_positive("price"))
+
+
+def _side(messages: DataFrame, name: str, stream: StreamSettings) -> DataFrame:
+    periods = messages.withColumn("period", period_number("sent_at", MATCH_DAYS * DAY))
+    return stream.timed(periods, "sent_at", f"{name}_instant")
+
+
+def _side_columns(name: str) -> list[str]:
+    own = [f"sent_at AS {name}_sent_at", f"partition_id AS {name}_partition_id", f"msg_offset AS {name}_offset"]
+    return [*_SPOT, "period", f"{name}_instant", *own]

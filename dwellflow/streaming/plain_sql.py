@@ -7,7 +7,8 @@ from dwellflow.plans.api.plain_sql import CHECKED_AD_CALLS
 ANALYZED_ADS = f"""
 WITH {JUDGED_MESSAGES}
 SELECT *, {PRICE_PER_M2} AS price_per_m2 FROM (
-    SELECT topic, partition_id, msg_offset, city_insee_code, building_type, if(is_sale, price <= 5000, is_rent) AS is_rental,
+    SELECT topic, partition_id, msg_offset, city_insee_code, building_type,
+        if(is_sale, price <= 5000, is_rent) AS is_rental,
         price, if(isfinite(area), area, 0) AS area, rooms_count, if(isfinite(latitude), latitude, NULL) AS latitude,
         if(isfinite(longitude), longitude, NULL) AS longitude, listed_at,
         if(is_sale, NULL, energy_consumption || ges) AS listed_letters
@@ -55,7 +56,8 @@ GROUP BY 1, 2
 
 STREAM_CRAWL_SESSIONS = """
 WITH items AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY source_id ORDER BY event_time) + INTERVAL 600 SECOND AS opens
+    SELECT *, event_time > lag(event_time)
+        OVER (PARTITION BY source_id ORDER BY event_time) + INTERVAL 600 SECOND AS opens
     FROM crawl_events WHERE event_kind = 'item')
 SELECT source_id, min(event_time) AS burst_start, max(event_time) AS burst_end, count(*) AS item_count,
     count(*) / nullif((epoch_us(burst_end) - epoch_us(burst_start)) / 60e6, 0) AS items_per_minute
@@ -66,7 +68,8 @@ GROUP BY source_id, burst
 STREAM_BLOCKED_SOURCES = """
 WITH runs AS (
     SELECT source_name, started_at, bool_or(success) AS succeeded,
-        min(CASE WHEN succeeded THEN started_at END) OVER (PARTITION BY source_name ORDER BY started_at DESC) AS recovered_at
+        min(CASE WHEN succeeded THEN started_at END)
+        OVER (PARTITION BY source_name ORDER BY started_at DESC) AS recovered_at
     FROM run_reports WHERE report_kind = 'fetching' AND source_name IS NOT NULL GROUP BY 1, 2)
 SELECT source_name, min(started_at) AS first_failed_at, list(started_at ORDER BY started_at)[3] AS alerted_at,
     max(started_at) AS last_failed_at, count(*) AS failed_runs, recovered_at

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellflow.functions.times import as_instant
 from dwellflow.sources.topics import open_topics
 from dwellflow.sources.warehouse import Warehouse
 
@@ -22,6 +23,8 @@ class StreamSettings:
         batch_limit: the most files, or Kafka messages, that one micro-batch takes; the rest waits for the next.
         brokers: read messages from these Kafka brokers instead of the data folder.
         topics: the topics to read; by default all that the data folder holds, or sales and listings on Kafka.
+        max_delay: how late a row can be, for example ``"4 days"``. Streams that keep state by event time then
+            let older state go and ignore later rows. By default every row counts and no state is dropped.
     """
 
     checkpoint_dir: str | None = None
@@ -29,11 +32,17 @@ class StreamSettings:
     batch_limit: int | None = None
     brokers: str | None = None
     topics: Sequence[str] | None = None
+    max_delay: str | None = None
 
     def messages(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The message stream that these settings name."""
         return open_topics(Warehouse(spark, data_dir), self.brokers).subscribe(self.topics, self.batch_limit)
 
+    def timed(self, rows: DataFrame, time: str, name: str = "instant") -> DataFrame:
+        """Add the zone-less `time` as the event time `name`, with a watermark if there is a `max_delay`."""
+        stamped = rows.withColumn(name, as_instant(time))
+        return stamped.withWatermark(name, self.max_delay) if self.max_delay else stamped
+
 
 UNTIL_CAUGHT_UP = StreamSettings()
 

@@ -132,13 +132,15 @@ class _Maker:
         messages = []
         for offset in self.ids(900):
             topic = self.pick(["dvf-property-ads"] * 4 + ["property-ads"] * 4 + ["DVF-property-ads"])
-            members = self.ad_members() | {"last_seen": self.mostly("2025-03-30 02:15:00.5", [*TIMES, None, ABSENT], 0.3)}
+            members = self.ad_members()
+            members["last_seen"] = self.mostly("2025-03-30 02:15:00.5", [*TIMES, None, ABSENT], 0.3)
             if topic == "dvf-property-ads":
                 members["price"] = self.mostly(members["price"], [200, 200.01, 5000, 5000.01, 9_999_999.99, 10_000_000])
             else:
                 members["is_rent"] = self.loose(self.random.random() < 0.2, FLAGS)
                 members["building_type"] = self.mostly(members["building_type"], ["HOUSE", "APARTMENT", "LAND"], 0.6)
-            payload = self.pick(messages[:20])["payload"] if messages and self.random.random() < 0.1 else self.body(members)
+            is_resent = messages and self.random.random() < 0.1
+            payload = self.pick(messages[:20])["payload"] if is_resent else self.body(members)
             sent_at = self.time(self.pick([60, 60, 15 * 86_400]), 6 if self.random.random() < 0.5 else 90)
             place = {"topic": topic, "partition_id": self.pick([0, 0, 0, 1]), "msg_offset": offset}
             messages.append(place | {"sent_at": sent_at, "payload": payload})
@@ -146,7 +148,8 @@ class _Maker:
 
     def raw_ads(self) -> Rows:
         def nested() -> dict:
-            return self.crawled_offer() | {"building_type": self.mostly("HOUSE", ["SHOP", "2", " 3.0", "house", "12", None], 0.2)}
+            odd_types = ["SHOP", "2", " 3.0", "house", "12", None]
+            return self.crawled_offer() | {"building_type": self.mostly("HOUSE", odd_types, 0.2)}
 
         return [
             {
@@ -172,7 +175,8 @@ class _Maker:
         return [*events, *events[:30], empty_run | {"event_kind": "opened"}, empty_run | {"event_kind": "closed"}]
 
     def schedule_marks(self) -> Rows:
-        marks = [("alpha", at(600)), ("alpha", at(3000)), ("alpha", None), ("beta", at(days=1)), ("", None), ("gone", at())]
+        marks = [("alpha", at(600)), ("alpha", at(3000)), ("alpha", None)]
+        marks += [("beta", at(days=1)), ("", None), ("gone", at())]
         return [{"source_id": source, "last_schedule_date": mark} for source, mark in marks * 2]
 
     def record(self) -> object:
@@ -205,8 +209,12 @@ class _Maker:
             if kind == "mutations":
                 return {"mutations": self.loose([self.record() for _ in count], [{}, "x"])}
             if kind == "communes":
-                return {"features": self.loose([feature({"code": self.loose(self.pick(communes), TEXTS)}) for _ in count], [3])}
-            keys = [{"prefixe": self.pick(["0", None, ABSENT]), "code": self.loose(self.pick("AB"), ["", 4, "Z"])} for _ in count]
+                features = [feature({"code": self.loose(self.pick(communes), TEXTS)}) for _ in count]
+                return {"features": self.loose(features, [3])}
+            keys = [
+                {"prefixe": self.pick(["0", None, ABSENT]), "code": self.loose(self.pick("AB"), ["", 4, "Z"])}
+                for _ in count
+            ]
             return {"features": self.loose([feature(key) for key in keys], [{}])}
 
         responses = []
@@ -252,10 +260,11 @@ class _Maker:
         if resource == "property_ads":
             return self.ad_members() | {"is_rental": self.loose(False, FLAGS)}
         if resource.endswith("_reports"):
+            counts = ("fetch_type", "item_processed_count", "scheduled_ads_count")
             return {
                 **{name: self.loose(self.pick([True, False]), FLAGS) for name in ("success", "accepted")},
                 **{name: self.loose("2025-05-05T05:05:05.5", TIMES) for name in ("started_at", "ended_at")},
-                **{name: self.loose(4, WHOLES) for name in ("fetch_type", "item_processed_count", "scheduled_ads_count")},
+                **{name: self.loose(4, WHOLES) for name in counts},
                 **{name: self.loose("alpha", TEXTS) for name in ("source_name", "discard_reason")},
                 "duration_in_seconds": self.loose(self.random.random(), NUMBERS),
             }
@@ -293,14 +302,19 @@ class _Maker:
         for request_id in self.ids(2000):
             resource = self.mostly(self.pick(resources + ["property_ads"] * 4), ["other"], 0.01)
             method = self.mostly(self.pick(["GET", "GET", "GET", "POST", "PUT", "PUT", "PUT", "DELETE"]), ["put"], 0.01)
-            targets = {"ad_id": self.random.randrange(150), "report_id": self.random.randrange(90), "geo_code": self.place_code()}
+            targets = {
+                "ad_id": self.random.randrange(150),
+                "report_id": self.random.randrange(90),
+                "geo_code": self.place_code(),
+            }
+            untargeted = 0.7 if method == "GET" else 0.05
             requests.append(
                 {
                     "request_id": request_id,
                     "received_at": self.time(60, 80),
                     "http_method": method,
                     "resource_name": resource,
-                    **{name: self.mostly(target, [None], 0.7 if method == "GET" else 0.05) for name, target in targets.items()},
+                    **{name: self.mostly(target, [None], untargeted) for name, target in targets.items()},
                     "query_params": self.mostly(self.query_params(), [None]),
                     "request_body": self.body(self.request_members(resource)),
                 }
@@ -360,7 +374,13 @@ EDITION = {
         "3,Too,many,1,1,x",
         "4,Too large,1,2147483648,x",
     ],
-    "departments.csv": ["code,name", " 007,Seventh,.5,0,07001,01 ", "7A,Letters,1,1,x,1", "8,Fraction,1,1.0,x,1", "9,Short,1,1,x"],
+    "departments.csv": [
+        "code,name",
+        " 007,Seventh,.5,0,07001,01 ",
+        "7A,Letters,1,1,x,1",
+        "8,Fraction,1,1.0,x,1",
+        "9,Short,1,1,x",
+    ],
     "cities.csv": [
         "code,zip,name,latitude,longitude,department",
         "07001,1000,City 07001,45.0,1.0,07",

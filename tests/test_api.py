@@ -6,10 +6,11 @@ from random import Random
 import pytest
 
 from dwellflow.plans.api import plain_sql
+from dwellflow.plans.api.bulk_searches import answer_ad_searches
 from dwellflow.plans.api.changes import apply_ad_requests
 from dwellflow.plans.api.place_changes import apply_geography_requests
 from dwellflow.plans.api.reads import page_ads
-from dwellflow.plans.api.searches import AdFilter, answer_ad_searches, search_ads
+from dwellflow.plans.api.searches import AdFilter, search_ads
 from dwellflow.plans.api.validation import BODIES, validate_request_bodies
 from dwellflow.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, at, by_key, run_sql, write_file, write_tables
@@ -19,6 +20,7 @@ OWN_AND_PARENT_CODE = {
     "departments": ("department_insee_code", "region_insee_code"),
     "cities": ("city_insee_code", "department_insee_code"),
 }
+COPIED_FIELDS = ("resource_name", "capital_city_insee_code", "area", "population", "zip_code", "latitude", "longitude")
 AD = {"city_insee_code": "07001", "building_type": 1, "is_rental": False, "price": 100.0, "area": 10.0}
 
 
@@ -42,9 +44,8 @@ def replay_one_by_one(folder):
         else:
             places.pop(old, None)
             if new:
-                copied = ("resource_name", "capital_city_insee_code", "area", "population", "zip_code", "latitude", "longitude")
                 named = {"geo_code": request[own], "place_name": request["name"], "parent_code": request.get(parent)}
-                places[new] = named | {name: request[name] for name in copied}
+                places[new] = named | {name: request[name] for name in COPIED_FIELDS}
     return list(places.values()), refused
 
 
@@ -71,7 +72,8 @@ def test_one_long_chain_of_renames_with_retries(spark, tmp_path):
         for number, (old, new) in enumerate(moves)
     ]
     regions = [{"region_insee_code": code, "region_name": code} for code in "ab"]
-    assert_replayed_alike(spark, write_tables(tmp_path / "in", api_requests=calls, geo_regions=regions), tmp_path / "out")
+    folder = write_tables(tmp_path / "in", api_requests=calls, geo_regions=regions)
+    assert_replayed_alike(spark, folder, tmp_path / "out")
 
 
 def test_ad_calls_are_refused_with_their_outcome(spark, tmp_path):
@@ -87,11 +89,15 @@ def test_ad_calls_are_refused_with_their_outcome(spark, tmp_path):
         call(8, "PUT", "property_ads", body | {"area": "wide"}, ad_id=1),
         call(9, "DELETE", "property_ads"),
     ]
-    stored = [AD | {"ad_id": ad_id, "publication_date": at(), "inserted_at": at(), "energy_consumption": "A"} for ad_id in (1, 2)]
+    rated = AD | {"publication_date": at(), "inserted_at": at(), "energy_consumption": "A"}
+    stored = [rated | {"ad_id": ad_id} for ad_id in (1, 2)]
     folder, output = write_tables(tmp_path / "in", api_requests=calls, property_ads=stored), str(tmp_path / "out")
 
     def figures(ads):
-        return {ad.ad_id: (ad.price_per_m2, ad.energy_consumption_score, ad.ges_score, ad.inserted_at) for ad in ads.collect()}
+        return {
+            ad.ad_id: (ad.price_per_m2, ad.energy_consumption_score, ad.ges_score, ad.inserted_at)
+            for ad in ads.collect()
+        }
 
     merged = figures(apply_ad_requests(spark, folder, output))
     assert merged == {1: (10.0, None, 7, at()), 3: (20.0, None, 7, at(3))}
@@ -104,6 +110,16 @@ def test_ad_calls_are_refused_with_their_outcome(spark, tmp_path):
     assert figures(apply_ad_requests(spark, output, output)) == merged
 
 
+def test_a_retry_in_place_does_not_post_the_same_calls_twice(spark, tmp_path):
+    post = call(1, "POST", "property_ads", AD | {"publication_date": "2025-01-01"})
+    folder = write_tables(tmp_path, api_requests=[post])
+    assert [apply_ad_requests(spark, folder, folder).count() for _ in range(2)] == [1, 1]
+
+    store = Warehouse(spark, folder)
+    store.replace("api_requests", store.read("api_requests").replace(1, 2, "request_id"))
+    assert sorted(by_key(apply_ad_requests(spark, folder, folder), "ad_id")) == [1, 2]
+
+
 def test_valid_bodies_are_written_typed_and_the_others_apart(spark, awkward_dir, tmp_path):
     verdicts = by_key(validate_request_bodies(spark, awkward_dir, str(tmp_path)), "request_id")
     output = Warehouse(spark, str(tmp_path))
@@ -113,9 +129,8 @@ def test_valid_bodies_are_written_typed_and_the_others_apart(spark, awkward_dir,
 
     typed = output.read("valid_property_ads")
     wanted = "bad_fields = '' AND http_method IN ('POST', 'PUT')"
-    assert_same_rows(
-        typed, run_sql(awkward_dir, f"SELECT {', '.join(typed.columns)} FROM ({plain_sql.CHECKED_AD_CALLS}) WHERE {wanted}")
-    )
+    sql = f"SELECT {', '.join(typed.columns)} FROM ({plain_sql.CHECKED_AD_CALLS}) WHERE {wanted}"
+    assert_same_rows(typed, run_sql(awkward_dir, sql))
 
 
 def test_huge_and_small_pages_mix(spark, awkward_dir, monkeypatch):
@@ -124,7 +139,7 @@ def test_huge_and_small_pages_mix(spark, awkward_dir, monkeypatch):
 
 
 def test_searches_stay_exact_when_their_bounds_cut_through_cells(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("dwellflow.plans.api.searches.CELL_EDGES", 1)
+    monkeypatch.setattr("dwellflow.plans.api.bulk_searches.CELL_EDGES", 1)
     assert_same_rows(answer_ad_searches(spark, awkward_dir), run_sql(awkward_dir, plain_sql.ANSWER_AD_SEARCHES))
 
 

@@ -1,24 +1,33 @@
 """The command line reaches every job and every option."""
 
+from pathlib import Path
+
 import pytest
 
 from dwellflow.catalog import all_jobs
 from dwellflow.cli import build_parser, job_options, main
 from dwellflow.plans.api.searches import AdFilter
+from dwellflow.sources.warehouse import Warehouse
 from dwellflow.streaming.runner import StreamSettings
+from tests.support import assert_same_rows
 
 JOBS = all_jobs()
 
 
 def options_for(command: str) -> dict:
     given = vars(build_parser(JOBS).parse_args(command.split()))
-    return job_options(JOBS[given["job"]], given)
+    return job_options(JOBS[given["command"]], given)
 
 
 def test_the_help_lists_every_job():
     assert all(name in build_parser(JOBS).format_help() for name in ["analyze_ads_stream", *JOBS])
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 @pytest.mark.parametrize(
     ("command", "options"),
     [
@@ -38,8 +47,16 @@ def test_options_become_keyword_arguments(command, options):
 
 
 def test_a_result_is_shown_or_saved(spark, awkward_dir, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr("dwellflow.cli.open_session", lambda master: spark)
+    monkeypatch.setattr("dwellflow.cli.open_session", lambda master, settings: spark)
     main(["price_by_energy_class", awkward_dir])
     assert "unrated" in capsys.readouterr().out
     main(["price_by_energy_class", awkward_dir, "--save-result", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 16
+
+
+def test_a_table_is_exported_and_imported(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("dwellflow.cli.open_session", lambda master, settings: spark)
+    transfer = ["geo_regions", "--format", "csv", "--option", f"path={tmp_path / 'export'}", "--option", "header=true"]
+    main(["export_table", awkward_dir, *transfer])
+    main(["import_table", str(tmp_path), *transfer])
+    assert_same_rows(*[Warehouse(spark, folder).read("geo_regions") for folder in (str(tmp_path), awkward_dir)])

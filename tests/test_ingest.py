@@ -17,7 +17,13 @@ from tests.support import assert_same_rows, at, by_key, rows_of, run_sql, stoppe
 
 SALES, LISTINGS = "dvf-property-ads", "property-ads"
 SALE = {"city_insee_code": "07001", "price": 250000, "area": 80, "rooms_count": 3, "building_type": 2}
-LISTING = SALE | {"building_type": "HOUSE", "is_rent": False, "energy_consumption": "C", "ges": "D", "last_seen": "2024-02-01"}
+LISTING = SALE | {
+    "building_type": "HOUSE",
+    "is_rent": False,
+    "energy_consumption": "C",
+    "ges": "D",
+    "last_seen": "2024-02-01",
+}
 
 VERDICTS = [
     (SALES, {}, "accepted"),
@@ -50,8 +56,8 @@ VERDICTS = [
 
 def messages(payloads):
     return [
-        {"topic": topic, "partition_id": offset % 3, "msg_offset": offset, "sent_at": at(), "payload": json.dumps(members)}
-        for offset, (topic, members) in enumerate(payloads)
+        {"topic": topic, "partition_id": offset % 3, "msg_offset": offset, "sent_at": at(), "payload": json.dumps(body)}
+        for offset, (topic, body) in enumerate(payloads)
     ]
 
 
@@ -59,7 +65,8 @@ def test_verdicts_at_the_edges_of_the_rules(spark, tmp_path):
     log = messages((topic, (SALE if topic == SALES else LISTING) | change) for topic, change, _ in VERDICTS)
     folder = write_tables(tmp_path, ad_messages=log)
     verdicts = by_key(classify_messages(spark, folder, folder), "msg_offset")
-    assert [(topic, change, verdicts[offset]["verdict"]) for offset, (topic, change, _) in enumerate(VERDICTS)] == VERDICTS
+    judged = [(topic, change, verdicts[offset]["verdict"]) for offset, (topic, change, _) in enumerate(VERDICTS)]
+    assert judged == VERDICTS
 
     rejected = by_key(Warehouse(spark, folder).read("rejected_messages"), "msg_offset")
     assert {offset: row["payload"] for offset, row in rejected.items()} == {
@@ -81,7 +88,8 @@ def test_drawn_letters_cluster_by_city_and_repeat_in_any_row_order(spark, tmp_pa
     seventh = pytest.approx(1 / 7, abs=2 / math.sqrt(cities))
     assert sum(energy == ges for _, energy, ges in standing) / cities == seventh
     for place, (own, of_city) in enumerate([("energy_consumption", "city_energy"), ("ges", "city_ges")], 1):
-        assert sum(row[own] == row[of_city] for row in drawn) / count == pytest.approx(11 / 14, abs=2 / math.sqrt(count))
+        following = sum(row[own] == row[of_city] for row in drawn)
+        assert following / count == pytest.approx(11 / 14, abs=2 / math.sqrt(count))
         tally = Counter(city[place] for city in standing)
         assert [tally[letter] / cities for letter in "ABCDEFG"] == [seventh] * 7
 
@@ -123,7 +131,8 @@ def test_listings_arrive_once_although_each_stage_was_stopped(spark, awkward_dir
     assert [row.success for row in output.read("run_reports").collect()] == [False]
     with stopped_at("property_ads"):
         listings_end_to_end(spark, awkward_dir, output.root)
-    assert_same_rows(listings_end_to_end(spark, awkward_dir, output.root), run_sql(awkward_dir, plain_sql.LISTINGS_END_TO_END))
+    ads = listings_end_to_end(spark, awkward_dir, output.root)
+    assert_same_rows(ads, run_sql(awkward_dir, plain_sql.LISTINGS_END_TO_END))
 
 
 def test_register_sales_arrive_once_with_drawn_letters(spark, awkward_dir, tmp_path):
@@ -135,7 +144,8 @@ def test_register_sales_arrive_once_with_drawn_letters(spark, awkward_dir, tmp_p
     expected = run_sql(awkward_dir, plain_sql.STORED_REGISTER_SALES)
     assert_same_rows(ads.select(*expected[0]), expected)
     for ad in ads.collect():
-        assert ("ABCDEFG"[ad.energy_consumption_score - 1], "ABCDEFG"[ad.ges_score - 1]) == (ad.energy_consumption, ad.ges)
+        assert "ABCDEFG"[ad.energy_consumption_score - 1] == ad.energy_consumption
+        assert "ABCDEFG"[ad.ges_score - 1] == ad.ges
         assert ad.publication_date > at()
     sent = len(run_sql(awkward_dir, plain_sql.PRODUCE_REGISTER_SALES))
     assert [row.sent_count for row in output.read("producer_reports").collect()] == [sent]
@@ -146,4 +156,13 @@ def test_sales_can_be_sent_with_the_type_codes_of_the_ad_table(spark, awkward_di
     key = ("response_id", "record_no")
     usual = by_key(produce_register_sales(spark, awkward_dir), *key)
     recoded = by_key(produce_register_sales(spark, awkward_dir, ad_type_codes=True), *key)
-    assert {(usual[record]["building_type"], row["building_type"]) for record, row in recoded.items()} == {(2, 1), (1, 2), (1, 9)}
+    codes = {(usual[record]["building_type"], row["building_type"]) for record, row in recoded.items()}
+    assert codes == {(2, 1), (1, 2), (1, 9)}
+
+
+def test_only_the_named_harvests_are_sent(spark, awkward_dir):
+    sql = f"""SELECT * FROM ({plain_sql.PRODUCE_REGISTER_SALES})
+        WHERE response_id IN (SELECT response_id FROM register_responses WHERE harvest_id IN (1, 3, 4))"""
+    expected = run_sql(awkward_dir, sql)
+    assert 0 < len(expected) < len(run_sql(awkward_dir, plain_sql.PRODUCE_REGISTER_SALES))
+    assert_same_rows(produce_register_sales(spark, awkward_dir, harvests=[1, 3, 4]), expected)

@@ -7,17 +7,19 @@ from datetime import date, datetime
 import pytest
 
 from dwellflow.functions import json_values as js
+from dwellflow.operators.json_parsing import parse_documents, parse_objects
 from dwellflow.session import local_rows
 
 
-def parsed(spark, texts):
-    documents = js.parse_documents(local_rows(spark, enumerate(texts), "id int, body string"), "body")
-    return js.parse_objects(documents, "body", ["v"])
+def parsed(spark, texts, form=js.number):
+    documents = parse_documents(local_rows(spark, enumerate(texts), "id int, body string"), "body")
+    return parse_objects(documents, "body", {"v": form})
 
 
 def test_only_one_standard_value_is_a_document(spark):
     valid = ['{"a": 1}', " {}\n", "null", "17", '""', "[1, [2]]", "NaN", '{"a": -Infinity}', '{"a": "+INF \\" -INF"}']
-    invalid = [None, "", " ", "{", '{"a": 1}}', '{"a": 1}]', "1, 2", "1] [2", "{} {}", "{'a': 1}", '{"a": 1,}', "{a: 1}"]
+    invalid = [None, "", " ", "{", '{"a": 1}}', '{"a": 1}]', "1, 2", "1] [2", "{} {}"]
+    invalid += ["{'a': 1}", '{"a": 1,}', "{a: 1}"]
     invalid += ['{"a": 01}', '{"a": nan}', '{"a": +Infinity}', '{"a": -INF}', '{"a": "\t"}', '{"a": "\\x"}', "/**/ {}"]
     invalid += ['{"a": 1}, {"seal": 1}', '{"a": 1}, {"seal": 1}]']
     for verdict in ("document IS NOT NULL", "is_json"):
@@ -32,13 +34,13 @@ def test_objects_are_told_from_other_values(spark):
 
 def test_the_last_of_a_repeated_key_counts_and_keys_match_exactly(spark):
     texts = ['{"v": 1, "v": 2}', '{"v": 1, "v": null}', '{"x": {"k": 1, "k": 2}, "v": 3}', '{"V": 4}', '{"\\u0076": 5}']
-    values = parsed(spark, texts).orderBy("id").selectExpr(js.number("v")).collect()
+    values = parsed(spark, texts).orderBy("id").select("v").collect()
     assert [value for (value,) in values] == [2.0, None, 3.0, None, 5.0]
 
 
 def test_a_long_document_is_read_whole(spark):
     text = json.dumps({"padding": 'INF "quoted" ' * 200_000, "v": "end"})
-    assert parsed(spark, [text]).selectExpr(js.text("v")).first()[0] == "end"
+    assert parsed(spark, [text], js.text).select("v").first()[0] == "end"
 
 
 READINGS = {
@@ -60,12 +62,16 @@ READINGS = {
         '"64,5"': None,
         '"1 250"': None,
         '"true"': None,
+        '"\\"NaN\\""': None,
         "[1]": None,
     },
-    js.whole: {"3": 3, "3.0": 3, '"3.0"': 3, "true": 1, "-2147483648": -(2**31), "3.7": None, "2147483648": None, "NaN": None},
-    js.truncated: {"3.7": 3, "-3.7": -3, '" +3 "': 3, "2147483647.9": 2**31 - 1, '"3.0"': None, "true": None, "Infinity": None},
+    js.whole: {"3": 3, "3.0": 3, '"3.0"': 3, "3e2": 300, "true": 1, "-2147483648": -(2**31)}
+    | dict.fromkeys(["3.7", "2147483648", "NaN", '"true"']),
+    js.truncated: {"3.7": 3, "-3.7": -3, '" +3 "': 3, "2147483647.9": 2**31 - 1}
+    | dict.fromkeys(['"3.0"', "true", "Infinity", "1e400"]),
     js.building_name_or_code: {'"HOUSE"': 1, '"OTHER"': 9, '"2"': 2, "9.0": 9, '"house"': None, "0": None, "10": None},
-    js.flag: {"true": True, "0": False, '"Y"': True, '"off"': False, "2": None, '"non"': None, '" yes"': None},
+    js.flag: {"true": True, "0": False, "1.0": True, '"Y"': True, '"off"': False}
+    | dict.fromkeys(["2", '"1.0"', '"non"', '" yes"']),
     js.time: {
         '"2024-02-29"': datetime(2024, 2, 29),
         '"2025-03-30 02:30:00"': datetime(2025, 3, 30, 2, 30),
@@ -86,8 +92,8 @@ READINGS = {
 @pytest.mark.parametrize("form", READINGS, ids=lambda form: form.__name__)
 def test_forms(spark, form):
     cases = READINGS[form] | {"null": None}
-    documents = parsed(spark, [f'{{"v": {value}}}' for value in cases])
-    values = documents.orderBy("id").selectExpr(form("v")).collect()
+    documents = parsed(spark, [f'{{"v": {value}}}' for value in cases], form)
+    values = documents.orderBy("id").select("v").collect()
     assert {case: repr(value) for case, (value,) in zip(cases, values, strict=True)} == {
         case: repr(value) for case, value in cases.items()
     }
@@ -95,4 +101,5 @@ def test_forms(spark, form):
 
 def test_dates_must_be_real_and_stand_alone(spark):
     texts = local_rows(spark, [("2024-02-29",), ("2023-02-29",), ("2024-2-9",), ("2024-02-29 10:00:00",)], "t string")
-    assert [day for (day,) in texts.selectExpr(js.date_from_text("t")).collect()] == [date(2024, 2, 29), None, None, None]
+    days = [day for (day,) in texts.selectExpr(js.date_from_text("t")).collect()]
+    assert days == [date(2024, 2, 29), None, None, None]

@@ -12,7 +12,7 @@ from dwellflow.functions.plain_sql import CITY_CODES, HOMES, JUDGED_MESSAGES, LE
 from dwellflow.plans.market.plain_sql import MONTHLY_PRICE_TREND
 from dwellflow.plans.models.forecast import forecast_department_prices
 from dwellflow.plans.models.linkage import link_listings_to_sales
-from dwellflow.plans.models.place_model import PlaceModel
+from dwellflow.plans.models.place_model import PLACE_LEVELS, PlaceModel
 from dwellflow.plans.models.predictions import estimate_ad_prices, predict_missing_classes, predict_register_classes
 from dwellflow.plans.models.regressions import class_effect_net_of_place, hedonic_price_regression, repeat_sales_index
 from dwellflow.plans.models.segments import FEATURES, segment_city_markets
@@ -51,7 +51,8 @@ def test_hedonic_regression(spark, request, tables):
 
 
 @pytest.mark.parametrize(
-    "change", ["* REPLACE (33.3::DOUBLE AS area)", "* REPLACE (energy_consumption AS ges)", "* REPLACE (1 AS building_type)"]
+    "change",
+    ["* REPLACE (33.3::DOUBLE AS area)", "* REPLACE (energy_consumption AS ges)", "* REPLACE (1 AS building_type)"],
 )
 def test_hedonic_figures_are_null_for_dependent_terms(spark, awkward_dir, tmp_path, change):
     folder = write_tables(tmp_path, property_ads=run_sql(awkward_dir, f"SELECT {change} FROM property_ads"))
@@ -62,7 +63,8 @@ def test_class_effects_equal_a_regression_with_one_term_per_market(spark, awkwar
     ads = table(
         awkward_dir,
         f"""SELECT is_rental, ln(unit_price) AS y, city_insee_code || '/' || building_type AS market,
-        strftime(publication_date, '%Y-%m') AS month, energy_consumption AS letter FROM {HOMES} WHERE letter IN {LETTERS}""",
+        strftime(publication_date, '%Y-%m') AS month, energy_consumption AS letter FROM {HOMES}
+        WHERE letter IN {LETTERS}""",
     )
     expected = []
     for is_rental, deal in ads.groupby("is_rental"):
@@ -70,7 +72,8 @@ def test_class_effects_equal_a_regression_with_one_term_per_market(spark, awkwar
         effects = dict(zip(design.columns, np.linalg.lstsq(design, deal.y, rcond=1e-10)[0], strict=True))
         for letter, count in deal.letter.value_counts().items():
             ratio = np.exp(effects[f"letter_{letter}"] - effects["letter_D"])
-            expected.append({"is_rental": bool(is_rental), "energy_consumption": letter, "ad_count": count, "price_ratio": ratio})
+            group = {"is_rental": bool(is_rental), "energy_consumption": letter}
+            expected.append(group | {"ad_count": count, "price_ratio": ratio})
     assert_same_rows(class_effect_net_of_place(spark, awkward_dir), expected)
 
 
@@ -93,7 +96,9 @@ def test_repeat_sales_index(spark, request, tables):
     pairs = [pair for _, history in groupby(sales, lambda sale: sale["home"]) for pair in pairwise(history)]
     pairs = [(first, second) for first, second in pairs if first["quarter"] != second["quarter"]]
     quarters = sorted({sale["quarter"] for pair in pairs for sale in pair})
-    design = np.array([[(q == second["quarter"]) - (q == first["quarter"]) for q in quarters] for first, second in pairs])
+    design = np.array(
+        [[(q == second["quarter"]) - (q == first["quarter"]) for q in quarters] for first, second in pairs]
+    )
     levels = [0, *np.linalg.lstsq(design[:, 1:], [second["y"] - first["y"] for first, second in pairs])[0]]
     expected = [
         {"quarter_start": quarter, "pair_count": count, "price_index": 100 * np.exp(level)}
@@ -105,8 +110,11 @@ def test_repeat_sales_index(spark, request, tables):
 def test_quarters_without_a_chain_to_the_first_have_no_index(spark, tmp_path):
     sales = [("a", "2020-01-05", 1e5), ("a", "2020-07-05", 2e5), ("b", "2020-04-05", 1e5), ("b", "2020-10-05", 3e5)]
     house = {"type_local": "Maison", "surface_reelle_bati": 50}
-    records = [house | {"id_parcelle": plot, "date_mutation": day, "valeur_fonciere": price} for plot, day, price in sales]
-    response = {"response_id": 1, "request_kind": "mutations", "http_status": 200, "response_body": json.dumps({"mutations": records})}
+    records = [
+        house | {"id_parcelle": plot, "date_mutation": day, "valeur_fonciere": price} for plot, day, price in sales
+    ]
+    body = json.dumps({"mutations": records})
+    response = {"response_id": 1, "request_kind": "mutations", "http_status": 200, "response_body": body}
     index = repeat_sales_index(spark, write_tables(tmp_path, register_responses=[response])).orderBy("quarter_start")
     assert [row.price_index for row in index.collect()] == [100, None, pytest.approx(200), None]
 
@@ -181,17 +189,31 @@ def test_predictions_cope_with_odd_rows_and_ignore_the_answers(spark, awkward_di
 
 def test_a_saved_model_predicts_the_same(spark, tmp_path):
     rows = spark.range(200).selectExpr(
-        "id", "id % 3 AS department_code", "id % 12 AS city_insee_code", "id % 60 AS dwelling", "sin(id) AS x", "2 * sin(id) + id % 12 AS y"
+        "id",
+        "id % 3 AS department_code",
+        "id % 12 AS city_insee_code",
+        "id % 60 AS dwelling",
+        "sin(id) AS x",
+        "2 * sin(id) + id % 12 AS y",
     )
     model, store = PlaceModel.fit(rows, ["x"], ["y"]), Warehouse(spark, str(tmp_path))
     store.replace_all(model.tables("toy"))
     assert_same_rows(PlaceModel.load(store, "toy").predict(rows), model.predict(rows))
 
+    # The rollup gives what averaging the residuals level by level does.
+    homes = model.predict(rows).toPandas()
+    fitted = model.coefficients["y"]["intercept"] + model.coefficients["y"]["x"] * homes.x
+    for column, shrinkage in PLACE_LEVELS:
+        residuals = (homes.y - fitted).groupby(homes[column])
+        fitted += residuals.transform("sum") / (residuals.transform("count") + shrinkage)
+    assert homes.fitted_y.tolist() == pytest.approx(fitted.tolist())
+
 
 def test_city_segments_are_compact(spark, sample_dir, tmp_path):
     result = segment_city_markets(spark, sample_dir, str(tmp_path))
     profiles = f"""SELECT city_insee_code, avg(ln(unit_price)) FILTER (NOT is_rental) AS log_unit_price,
-            avg(ln(area)) AS log_area, avg(is_rental::INT) AS rental_share, avg({score("energy_consumption")}) AS energy_score
+            avg(ln(area)) AS log_area, avg(is_rental::INT) AS rental_share,
+            avg({score("energy_consumption")}) AS energy_score
         FROM {HOMES} JOIN {CITY_CODES} USING (city_insee_code) WHERE energy_consumption IN {LETTERS}
         GROUP BY 1 HAVING count(*) >= 5 AND NOT bool_and(is_rental)"""
     assert_same_rows(result.drop("segment_no"), run_sql(sample_dir, profiles))
@@ -208,7 +230,8 @@ def test_city_segments_are_compact(spark, sample_dir, tmp_path):
 
 
 def test_fewer_cities_than_segments(spark, tmp_path):
-    home = {"city_insee_code": "a", "building_type": 1, "is_rental": False, "price": 9.0, "area": 3.0, "energy_consumption": "A"}
+    home = {"city_insee_code": "a", "building_type": 1, "is_rental": False, "price": 9.0, "area": 3.0}
+    home |= {"energy_consumption": "A"}
     folder = write_tables(tmp_path, property_ads=[home] * 5, geo_cities=[{"city_insee_code": "a"}])
     assert [city.segment_no for city in segment_city_markets(spark, folder).collect()] == [1]
 
@@ -225,11 +248,14 @@ def test_forecasts_beat_the_last_value_without_seeing_the_future(spark, sample_d
     assert_same_rows(result.drop("forecast_unit_price"), expected)
 
     rows = result.toPandas()
-    errors = {name: np.log(rows[f"{name}_unit_price"] / rows.actual_unit_price).abs().mean() for name in ("forecast", "naive")}
+    errors = {
+        name: np.log(rows[f"{name}_unit_price"] / rows.actual_unit_price).abs().mean() for name in ("forecast", "naive")
+    }
     assert errors["forecast"] <= 0.9 * errors["naive"]
     early = run_sql(sample_dir, "FROM property_ads WHERE publication_date < '2025-01-01'")
     blind = write_tables(tmp_path, property_ads=early, geo_cities=run_sql(sample_dir, "FROM geo_cities"))
-    assert_same_rows(forecast_department_prices(spark, blind).drop("actual_unit_price"), result.drop("actual_unit_price"))
+    blind_result = forecast_department_prices(spark, blind)
+    assert_same_rows(blind_result.drop("actual_unit_price"), result.drop("actual_unit_price"))
 
 
 def test_links_are_recovered_for_sales_without_coordinates(spark, tmp_path):
@@ -244,14 +270,17 @@ def test_links_are_recovered_for_sales_without_coordinates(spark, tmp_path):
             "latitude": 45 + number / 1e4,
             "longitude": 1.0,
         }
-        listing = home | {"building_type": "HOUSE", "is_rent": False, "energy_consumption": "ABC"[number % 3], "ges": "D", "last_seen": 0}
+        listing = home | {"building_type": "HOUSE", "is_rent": False, "last_seen": 0}
+        listing |= {"energy_consumption": "ABC"[number % 3], "ges": "D"}
         sale = home | {"building_type": 2, "price": home["price"] * random.uniform(0.92, 0.98)}
         sale |= {"latitude": None} if number % 4 == 0 else {}
         listed = random.uniform(0, 60)
         # The first third of the homes is never sold, and the last third was never listed.
-        sent = [("property-ads", listing, listed)] * (number < 1_000) + [("dvf-property-ads", sale, listed + 9)] * (number >= 500)
+        sent = [("property-ads", listing, listed)] * (number < 1_000)
+        sent += [("dvf-property-ads", sale, listed + 9)] * (number >= 500)
+        place = {"partition_id": 0, "msg_offset": number}
         messages += [
-            {"topic": topic, "partition_id": 0, "msg_offset": number, "sent_at": at(days=day), "payload": json.dumps(members)}
+            place | {"topic": topic, "sent_at": at(days=day), "payload": json.dumps(members)}
             for topic, members, day in sent
         ]
     folder = write_tables(tmp_path, ad_messages=messages)

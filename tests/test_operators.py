@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from dwellflow.operators.components import connected_components
-from dwellflow.operators.ordering import OrderedGroups, greatest, least, nearest, numbered, total, with_ids
+from dwellflow.operators.ids import with_ids
+from dwellflow.operators.ordering import OrderedGroups, adjacent, greatest, least, nearest, numbered, total
 from dwellflow.operators.quantiles import MEDIAN, exact_quantiles, interpolated, ranked
 from dwellflow.operators.sizing import as_lookup, broadcast_if_small
 from dwellflow.session import local_rows
 from dwellflow.sources.warehouse import Warehouse
-from tests.support import by_key, rows_of, settings
+from tests.support import assert_same_rows, by_key, rows_of, settings
 
 
 def skewed_rows(spark):
@@ -49,6 +50,23 @@ def test_scans_see_across_slices(spark, as_if_large):
             assert result[step]["trail"] == [earlier for earlier, _ in members[:index][-70:]]
 
 
+def test_neighbours_and_overall_figures_see_across_slices(spark, as_if_large):
+    frame, groups = skewed_rows(spark)
+    scanned = OrderedGroups.of(frame, ["key"], ["step"]).scan(
+        before={"previous": adjacent("step")},
+        after={"following": adjacent("step")},
+        overall={"sum": total("step"), "start": least("step")},
+    )
+    expected = []
+    for members in groups.values():
+        steps = [step for step, _ in members]
+        expected += [
+            {"previous": previous, "step": step, "following": following, "sum": sum(steps), "start": steps[0]}
+            for previous, step, following in zip([None, *steps], steps, [*steps[1:], None], strict=False)
+        ]
+    assert_same_rows(scanned.rows.drop("key", "value"), expected)
+
+
 def test_a_hot_group_is_spread_evenly_over_the_slices(spark, as_if_large):
     rows = spark.range(40_000).selectExpr("if(id % 10 = 0, id, -1) AS key", "id")
     sizes = OrderedGroups.of(rows, ["key"], ["id"]).sliced.groupBy("key", "_slice").count()
@@ -81,7 +99,8 @@ def test_quantiles_are_exact_whatever_the_values(spark, as_if_large):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("only nulls", None)]
     frame = local_rows(spark, rows, "key string, value double")
-    result = by_key(exact_quantiles(frame, ["key"], "value", p50=MEDIAN, p99=interpolated(0.99), q1=ranked(1, 4)), "key")
+    quantiles = exact_quantiles(frame, ["key"], "value", p50=MEDIAN, p99=interpolated(0.99), q1=ranked(1, 4))
+    result = by_key(quantiles, "key")
 
     assert result.keys() == groups.keys()
     for key, values in groups.items():

@@ -5,10 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from dwellflow.functions.times import as_instant
 from dwellflow.plans.geography.loading import seed_geography, upsert_city_edition
 from dwellflow.plans.monitoring.messages import offset_audit
 from dwellflow.session import checkpoint_folder, local_rows
+from dwellflow.sources.exchange import export_rows, import_table
+from dwellflow.sources.schemas import TABLES
 from dwellflow.sources.topics import FolderTopics, KafkaTopics, from_kafka_records, to_kafka_records
 from dwellflow.sources.warehouse import Warehouse
 from tests.awkward_tables import EDITION
@@ -18,7 +22,7 @@ MARKS = "schedule_marks"
 
 
 def marks(spark, *sources):
-    return local_rows(spark, [(source, None) for source in sources], "source_id string, last_schedule_date timestamp_ntz")
+    return local_rows(spark, [(source, None) for source in sources], TABLES[MARKS])
 
 
 def sources_in(store):
@@ -48,6 +52,35 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert sources_in(store) == ["old"]
 
 
+def test_tables_that_belong_together_are_replaced_only_if_all_were_written(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path))
+    store.replace(MARKS, marks(spark, "old"))
+    failing = spark.range(100).selectExpr("if(id = 99, raise_error('stop'), 'new') AS source_id")
+    with pytest.raises(PySparkException):
+        store.replace_all({MARKS: marks(spark, "new"), "other": failing})
+    assert sources_in(store) == ["old"]
+
+
+def test_a_label_cannot_lead_out_of_its_table(spark, tmp_path):
+    with pytest.raises(ValueError, match="label"):
+        Warehouse(spark, str(tmp_path)).append(MARKS, marks(spark, "any"), "../elsewhere")
+
+
+@pytest.mark.parametrize(
+    ("table", "file_format"), [("raw_ads", "json"), ("geo_cities", "csv"), ("run_reports", "orc")]
+)
+def test_an_exported_table_is_imported_unchanged_and_only_once(spark, awkward_dir, tmp_path, table, file_format):
+    original, options = Warehouse(spark, awkward_dir).read(table), {"path": str(tmp_path / "export")}
+    export_rows(original, file_format, options)
+    with pytest.raises(PySparkException, match="exists"):
+        export_rows(original, file_format, options)
+
+    store = Warehouse(spark, str(tmp_path / "tables"))
+    for _ in range(2):
+        import_table(store, table, file_format, options, "migration")
+    assert_same_rows(store.read(table).selectExpr("hash(*) AS row"), original.selectExpr("hash(*) AS row"))
+
+
 def test_a_missing_table_is_an_error_unless_allowed(spark, tmp_path):
     store = Warehouse(spark, str(tmp_path))
     assert store.read("raw_ads", missing_ok=True).count() == 0
@@ -77,11 +110,20 @@ def test_kafka_records_convert_to_messages_and_back(spark):
     records = to_kafka_records("news", local_rows(spark, [("é",)], "payload string"), "run-1")
     assert records.first().headers[0].value == b"run-1"
     delivered = records.selectExpr(
-        "topic", "binary(value) AS value", "3 AS partition", "9L AS offset", "timestamp_seconds(1743301800.5) AS timestamp"
+        "topic",
+        "binary(value) AS value",
+        "3 AS partition",
+        "9L AS offset",
+        "timestamp_seconds(1743301800.5) AS timestamp",
     )
     assert tuple(from_kafka_records(delivered).first()) == ("news", 3, 9, datetime(2025, 3, 30, 2, 30, 0, 500000), "é")
 
 
+def test_a_summer_time_becomes_the_same_instant_in_any_zone(spark):
+    times = local_rows(spark, [(datetime(2025, 7, 1, 0, 0, 0, 1),)], "time timestamp_ntz")
+    assert times.select(F.unix_micros(as_instant("time"))).first()[0] == 1_751_328_000_000_001
+
+
 def test_kafka_subscriptions_start_at_the_end_unless_told_otherwise(spark):
     assert KafkaTopics(spark, "broker:9092").reader_options(None, None) == {
         "kafka.bootstrap.servers": "broker:9092",
@@ -89,7 +131,7 @@ def test_kafka_subscriptions_start_at_the_end_unless_told_otherwise(spark):
         "startingOffsets": "latest",
     }
     options = KafkaTopics(spark, "broker:9092", {"startingOffsets": "earliest"}).reader_options(["news"], 50)
-    assert (options["subscribe"], options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("news", "earliest", "50")
+    assert options.items() >= {"subscribe": "news", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "50"}.items()
 
 
 def test_seeding_from_csv_files_reports_what_it_refuses(spark, awkward_dir, tmp_path):
@@ -103,7 +145,8 @@ def test_seeding_from_csv_files_reports_what_it_refuses(spark, awkward_dir, tmp_
 
     store = Warehouse(spark, output)
     refused = by_key(store.read("refused_geo_lines").where("file_name = 'regions.csv'"), "line_no")
-    assert {line: row["fault"] for line, row in refused.items()} == {3: "repeated_code"} | dict.fromkeys([4, 5, 7, 8], "bad_line")
+    faults = {line: row["fault"] for line, row in refused.items()}
+    assert faults == {3: "repeated_code"} | dict.fromkeys([4, 5, 7, 8], "bad_line")
     loaded = {row["file_name"]: row["loaded_count"] for row in rows_of(store.read("geo_load_report"))}
     assert loaded == {"regions.csv": 2, "departments.csv": 1, "cities.csv": 5}
     assert store.read("geo_departments").first()[:2] == ("7", "Seventh")

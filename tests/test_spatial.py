@@ -36,12 +36,12 @@ def test_comparables_where_density_varies_a_millionfold(spark, as_if_large, tmp_
     assert_same_rows(comparable_ads(spark, folder), run_sql(folder, plain_sql.COMPARABLE_ADS))
 
 
-@pytest.mark.parametrize("scouts", [1, 6])
-def test_clusters_stay_exact_in_crowded_cells(spark, tmp_path, monkeypatch, scouts):
-    monkeypatch.setattr("dwellflow.plans.spatial.portal_clusters.SCOUTS_PER_LOT", scouts)
+@pytest.mark.parametrize(("scouts", "portals"), [(1, ["a", "b"]), (6, ["a", "b"]), (1, ["aaaac", "bbbbc"])])
+def test_clusters_stay_exact_in_crowded_cells(spark, tmp_path, monkeypatch, scouts, portals):
+    monkeypatch.setattr("dwellflow.plans.spatial.portal_clusters.SCOUTS_PER_CELL", scouts)
     random = Random(7)
     documents = []
-    # In each city two crowds of one portal each lie so far apart that only their fringes can touch.
+    # In each city two crowds, mostly of one portal each, lie so far apart that only their fringes can touch.
     for doc_id in range(1_500):
         city, side = random.randrange(25), random.randrange(2)
         offer = {
@@ -53,7 +53,8 @@ def test_clusters_stay_exact_in_crowded_cells(spark, tmp_path, monkeypatch, scou
             "area": 50 + random.uniform(0, 1) + side,
             "price": random.uniform(100_000, 104_000),
         }
-        documents.append({"doc_id": doc_id, "source_id": "ab"[side], "property_ad_data": offer})
+        portal = portals[side][doc_id % len(portals[side])]
+        documents.append({"doc_id": doc_id, "source_id": portal, "property_ad_data": offer})
     folder = write_tables(tmp_path, raw_ads=documents)
     assert_same_rows(cross_portal_clusters(spark, folder), run_sql(folder, plain_sql.CROSS_PORTAL_CLUSTERS))
 
@@ -65,7 +66,8 @@ def test_smooth_prices_satisfy_their_equations(spark, request, tables):
     sums = f"""SELECT city_insee_code, count(ad_id) AS n, coalesce(sum(ln(unit_price)), 0) AS s
         FROM {placed} LEFT JOIN (FROM {HOMES} WHERE NOT is_rental) USING (city_insee_code) GROUP BY 1"""
     pairs = f"""SELECT a.city_insee_code AS one, b.city_insee_code AS other FROM {placed} a JOIN {placed} b
-        ON b.latitude BETWEEN a.latitude - 0.1 AND a.latitude + 0.1 WHERE one <> other AND {metres("a", "b")} <= 10000"""
+        ON b.latitude BETWEEN a.latitude - 0.1 AND a.latitude + 0.1
+        WHERE one <> other AND {metres("a", "b")} <= 10000"""
     cities, neighbours = by_key(run_sql(folder, sums), "city_insee_code"), defaultdict(list)
     for pair in run_sql(folder, pairs):
         neighbours[pair["one"]].append(pair["other"])

@@ -1,11 +1,16 @@
 """Streams end with the same result whatever the arrival order, the batch boundaries and the stops in between."""
 
+from dataclasses import replace
 from functools import cache
 from random import Random
 
+import numpy as np
 import pytest
 
 from dwellflow.plans.market.dashboards import class_distribution
+from dwellflow.plans.market.dwellings import remove_replayed_ads
+from dwellflow.plans.monitoring.acceptance import drawn_letter_bias
+from dwellflow.sources.schemas import FULL_AD_SCHEMA
 from dwellflow.sources.warehouse import Warehouse
 from dwellflow.streaming import plain_sql
 from dwellflow.streaming.ad_changes import stream_ad_changes
@@ -18,7 +23,7 @@ from dwellflow.streaming.dashboards import (
     stream_topic_throughput,
 )
 from dwellflow.streaming.matching import stream_drop_resent_messages, stream_listing_sale_match
-from dwellflow.streaming.runner import StreamSettings
+from dwellflow.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, at, by_key, rows_of, run_sql, stopped_at, write_file, write_tables
 
@@ -50,7 +55,9 @@ def run_in_instalments(spark, tmp_path, job, source, sink):
         (stream_ad_changes, "api_requests", "ad_change_log"),
     ],
 )
-def test_instalments_and_a_replay_do_not_change_the_result(spark, awkward_dir, tmp_path, monkeypatch, job, source, sink):
+def test_instalments_and_a_replay_do_not_change_the_result(
+    spark, awkward_dir, tmp_path, monkeypatch, job, source, sink
+):
     monkeypatch.setattr("dwellflow.streaming.runner.COMPACT_AFTER_PARTS", 2)
     result, _ = run_in_instalments(spark, tmp_path, job, source, sink)
     assert_same_rows(result, run_sql(awkward_dir, getattr(plain_sql, job.__name__.upper())))
@@ -66,19 +73,47 @@ def test_the_analyzer_stores_every_message_once(spark, awkward_dir, tmp_path):
     assert len(expected) + rejected_count == len(tables()["ad_messages"])
     reports = rows_of(output.read("run_reports", "accepted_count bigint, rejected_count bigint, accepted boolean"))
     assert [report["accepted"] for report in reports] == [True] * 3
-    assert [sum(report[name] for report in reports) for name in ("accepted_count", "rejected_count")] == [len(expected), rejected_count]
+    assert sum(report["accepted_count"] for report in reports) == len(expected)
+    assert sum(report["rejected_count"] for report in reports) == rejected_count
 
     real_letters = class_distribution(spark, output.root, exclude_imputed=True).groupBy().sum("ad_count").first()[0]
     assert real_letters == sum(ad["listed_letters"] is not None for ad in expected)
 
 
+def test_the_bias_of_drawn_letters_is_that_of_the_stored_ads(spark, awkward_dir):
+    homes = analyze_ads_stream(spark, awkward_dir).where("building_type <= 2 AND price > 0 AND area > 0").toPandas()
+    homes["mixed"] = np.log(homes.price / homes.area)
+    homes["stated"] = homes.mixed.where(homes.listed_letters.notna())
+    classes = homes.groupby(["is_rental", "energy_consumption"])[["stated", "mixed"]]
+    counts, levels = classes.count(), classes.mean()
+
+    result = by_key(drawn_letter_bias(spark, awkward_dir), "is_rental", "energy_consumption")
+    assert result.keys() == set(counts.index)
+    for (is_rental, letter), row in result.items():
+        stated_count, ad_count = counts.loc[(is_rental, letter)]
+        assert (row["stated_count"], row["drawn_count"]) == (stated_count, ad_count - stated_count)
+        ratios = np.exp(levels.loc[(is_rental, letter)] - levels.loc[(is_rental, "D")])
+        shown = np.array([row["stated_ratio"], row["mixed_ratio"]], dtype=float)
+        assert shown == pytest.approx(ratios.to_numpy(), nan_ok=True)
+
+
+def test_compacting_the_ads_keeps_the_mark_on_drawn_letters(spark, awkward_dir, tmp_path):
+    output = Warehouse(spark, str(tmp_path))
+    stored_count = analyze_ads_stream(spark, awkward_dir, output.root).count()
+    kept_count = remove_replayed_ads(spark, output.root, output.root).count()
+    assert remove_replayed_ads(spark, output.root, output.root).count() == kept_count < stored_count
+    ads = output.read("property_ads", FULL_AD_SCHEMA)
+    assert ads.where("is_imputed = (topic = 'dvf-property-ads')").count() == kept_count
+
+
 def test_the_analyzer_on_the_sample_tables(spark, sample_dir):
     expected = run_sql(sample_dir, plain_sql.ANALYZED_ADS)
     assert_same_rows(analyze_ads_stream(spark, sample_dir).select(*expected[0]), expected)
 
 
 def test_the_analyzer_reads_only_the_named_topics_and_can_keep_sale_dates(spark, tmp_path):
-    sale = '{"city_insee_code": "a", "price": 900, "area": 9, "rooms_count": 1, "building_type": 1, "publication_date": "2025-03-30"}'
+    sale = """{"city_insee_code": "a", "price": 900, "area": 9, "rooms_count": 1, "building_type": 1,
+        "publication_date": "2025-03-30"}"""
     envelope = {"partition_id": 0, "sent_at": at()}
     folder = write_tables(
         tmp_path,
@@ -100,7 +135,9 @@ def test_the_analyzer_reads_only_the_named_topics_and_can_keep_sale_dates(spark,
 
 
 def test_each_distinct_message_is_passed_on_once(spark, awkward_dir, tmp_path):
-    passed, output = run_in_instalments(spark, tmp_path, stream_drop_resent_messages, "ad_messages", "distinct_messages")
+    passed, output = run_in_instalments(
+        spark, tmp_path, stream_drop_resent_messages, "ad_messages", "distinct_messages"
+    )
     expected = run_sql(awkward_dir, plain_sql.DISTINCT_PAYLOADS)
     assert_same_rows(passed.select(*expected[0]), expected)
     originals = tables()["ad_messages"]
@@ -133,8 +170,20 @@ def test_a_late_item_joins_two_bursts(spark, tmp_path):
 
 
 def test_a_known_greatest_delay_keeps_all_pairs(spark, awkward_dir, tmp_path):
-    def job(*arguments, **options):
-        return stream_listing_sale_match(*arguments, max_delay="1500 days", **options)
+    def job(*arguments, stream=UNTIL_CAUGHT_UP):
+        return stream_listing_sale_match(*arguments, stream=replace(stream, max_delay="1500 days"))
 
     pairs, _ = run_in_instalments(spark, tmp_path, job, "ad_messages", "listing_sale_pairs")
     assert_same_rows(pairs, run_sql(awkward_dir, plain_sql.STREAM_LISTING_SALE_MATCH))
+
+
+@pytest.mark.parametrize("job", [stream_topic_throughput, stream_department_activity, stream_drop_resent_messages])
+def test_only_messages_beyond_the_greatest_delay_are_ignored(spark, tmp_path, job):
+    def messages(*days):
+        envelope = {"topic": "news", "partition_id": 0}
+        return [envelope | {"msg_offset": n, "sent_at": at(days=n), "payload": f'{{"day": {n}}}'} for n in days]
+
+    folder, stream = write_tables(tmp_path, ad_messages=messages(20)), StreamSettings(max_delay="4 days")
+    job(spark, folder, folder, stream=stream)
+    write_file(folder, "ad_messages", messages(1, 18))
+    assert job(spark, folder, folder, stream=stream).count() == 2
