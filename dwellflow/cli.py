@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from dwellflow.catalog import Job, all_jobs
 from dwellflow.session import open_session
 from dwellflow.sources.exchange import export_rows, import_table
+from dwellflow.sources.live_tables import read_table
 from dwellflow.sources.warehouse import Warehouse
 
 
@@ -76,7 +77,7 @@ def _run_import(spark: SparkSession, given: dict) -> None:
 
 
 def _run_export(spark: SparkSession, given: dict) -> None:
-    rows = Warehouse(spark, given["data_dir"]).read(given["table"])
+    rows = read_table(Warehouse(spark, given["data_dir"]), given["table"])
     export_rows(rows, given["format"], dict(given["option"]), given["append"])
 
 

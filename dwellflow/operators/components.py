@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.operators.lineage import materialize, measure
-from dwellflow.operators.sizing import broadcast_if_few
+from dwellflow.operators.sizing import broadcast_if_fits
 
 EDGES_IN_MEMORY = 2_000_000
 
@@ -34,17 +34,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.expr("sort_array(collect_set(component)) AS sets"))
         )
         memberships, figures = measure(merged, ties="count_if(size(sets) > 1)")
-        passes.append((memberships.selectExpr("node", "sets[0] AS component"), figures["rows"]))
+        passes.append((memberships.selectExpr("node", "sets[0] AS component"), figures["bytes"]))
         if not figures["ties"]:
             break
         edges = memberships.selectExpr("sets[0] AS one", "explode(slice(sets, 2, size(sets))) AS other").distinct()
 
-    labels, label_count = passes.pop()
-    for finer, finer_count in reversed(passes):
-        coarser = broadcast_if_few(labels.toDF("component", "merged"), label_count)
+    labels, label_bytes = passes.pop()
+    for finer, finer_bytes in reversed(passes):
+        coarser = broadcast_if_fits(labels.toDF("component", "merged"), label_bytes)
         renamed = finer.join(coarser, "component", "left")
         labels = materialize(renamed.selectExpr("node", "coalesce(merged, component) AS component"))
-        label_count = finer_count
+        label_bytes = finer_bytes
     return labels
 
 

@@ -1,9 +1,14 @@
 """Strict parsing of JSON text columns with Spark's own parser. No text raises an error.
 
 A text is JSON only if it is exactly one standard value. Bare ``NaN``, ``Infinity`` and ``-Infinity`` are
-numbers, and of a repeated key the last one counts.
+numbers, and of a repeated key the last one counts. The parser's own limits apply: 1,000 levels of nesting,
+1,000 digits in a number and 50,000 characters in a key.
+
+Spark's parser stops after the first value and ignores whatever trails it. So the text is parsed as the middle
+of a list, between two *seals* that no producer can guess. Both come back in place only if it is one value.
 """
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -12,16 +17,20 @@ from pyspark.sql import functions as F
 from dwellflow.functions import json_values as js
 from dwellflow.operators.lineage import evaluate_once
 
-_PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_SEAL = secrets.token_hex(8)
 
 
 def parse_documents(rows: DataFrame, column: str) -> DataFrame:
     """Add ``document``: the text of `column` as a VARIANT, or null unless it is JSON."""
     _allow_repeated_keys(rows)
-    parsed = rows.withColumn("_values", _sealed(column, "variant"))
-    document = f"CASE WHEN {_is_one_value(column, '_values')} THEN get(_values, 0) END AS document"
-    return evaluate_once(parsed.selectExpr(*rows.columns, document), "document")
+    parsed = rows.withColumn("_sealed", _sealed(column, "variant"))
+    return evaluate_once(parsed.selectExpr(*rows.columns, f"{_unsealed_variant(column)} AS document"), "document")
 
 
 def parse_objects(rows: DataFrame, column: str, forms: Mapping[str, js.Form]) -> DataFrame:
@@ -31,7 +40,7 @@ def parse_objects(rows: DataFrame, column: str, forms: Mapping[str, js.Form]) ->
     ``raw_<key>``, the member's spelling, which tells an unreadable value from an absent or null one.
     """
     _allow_repeated_keys(rows)
-    layout, members = ["seal: bigint"], {}
+    layout, members = ["seal: string"], {}
     for key, form in forms.items():
         # Text must always be told from numbers, so it keeps its JSON type. Other members are parsed again if in doubt.
         if form is js.text:
@@ -41,15 +50,15 @@ def parse_objects(rows: DataFrame, column: str, forms: Mapping[str, js.Form]) ->
             layout.append(f"{key}: string")
             members[key] = js.Member(f"_object.{key}", _typed_member(column, key))
 
-    parsed = rows.withColumn("_objects", _sealed(column, f"struct<{', '.join(layout)}>"))
-    is_one_object = _is_sealed(column, "get(_objects, 1).seal")
-    objects = parsed.selectExpr(*rows.columns, f"CASE WHEN {is_one_object} THEN get(_objects, 0) END AS _object")
+    parsed = rows.withColumn("_sealed", _sealed(column, f"struct<{', '.join(layout)}>"))
+    objects = parsed.selectExpr(*rows.columns, f"{_unsealed(column, '{}.seal')} AS _object")
+    # Only the few texts that are no object are parsed a second time, to see whether they are JSON at all.
     return (
         evaluate_once(objects, "_object")
-        .withColumn("_values", F.when(F.isnull("_object"), _sealed(column, "variant")))
+        .withColumn("_sealed", F.when(F.isnull("_object"), _sealed(column, "variant")))
         .selectExpr(
             *rows.columns,
-            f"_object IS NOT NULL OR ({_is_one_value(column, '_values')}) IS TRUE AS is_json",
+            f"_object IS NOT NULL OR {_unsealed_variant(column)} IS NOT NULL AS is_json",
             "_object IS NOT NULL AS is_object",
             *[f"{member.spelling} AS raw_{key}" for key, member in members.items()],
             *[f"{forms[key](member)} AS {key}" for key, member in members.items()],
@@ -71,22 +80,22 @@ def _allow_repeated_keys(rows: DataFrame) -> None:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _sealed(column: str, element: str) -> Column:
-    """Parse a list of the text and an object with its checksum, the *seal*.
-
-    Spark's parser stops after the first value and ignores the rest. The seal comes back in second place
-    only if nothing trails that value.
-    """
-    wrapped = F.expr(f"""concat('[', {column}, ', {{"seal": ', xxhash64({column}), '}}]')""")
-    return F.from_json(wrapped, f"array<{element}>", _PARSER_OPTIONS)
+def _sealed(column: str, item_type: str) -> Column:
+    seal = f'{{"seal": "{_SEAL}"}}'
+    wrapped = F.concat(F.lit(f'{{"items": [{seal}, '), F.col(column), F.lit(f", {seal}]}}"))
+    return F.from_json(wrapped, f"items array<{item_type}>, corrupt string", _PARSER_OPTIONS)
 
 
-def _is_sealed(column: str, seal: str) -> str:
-    # The parser also takes bare +INF, -INF and +Infinity, which are not among the allowed words.
-    foreign_number = f"""(contains({column}, 'INF') OR contains({column}, '+Inf'))
+def _unsealed(column: str, seal_of_item: str) -> str:
+    """SQL for the middle item of ``_sealed``, or null unless the text was JSON."""
+    first, last = (seal_of_item.format(f"get(_sealed.items, {index})") for index in (0, 2))
+    # The parser may carry on after an error, but then it marks the text as corrupt.
+    is_intact = f"_sealed.corrupt IS NULL AND {first} = '{_SEAL}' AND {last} = '{_SEAL}'"
+    # It also takes bare +INF, -INF and +Infinity, which are not among the allowed words.
+    has_foreign_number = f"""(contains({column}, 'INF') OR contains({column}, '+Inf'))
         AND regexp_replace({column}, r'{_STRING_LITERAL}', '') RLIKE 'INF|[+]Inf'"""
-    return f"{seal} = xxhash64({column}) AND NOT ({foreign_number})"
+    return f"(CASE WHEN {is_intact} AND NOT ({has_foreign_number}) THEN get(_sealed.items, 1) END)"
 
 
-def _is_one_value(column: str, values: str) -> str:
-    return _is_sealed(column, f"try_variant_get(get({values}, 1), '$.seal', 'bigint')")
+def _unsealed_variant(column: str) -> str:
+    return _unsealed(column, "try_variant_get({}, '$.seal', 'string')")

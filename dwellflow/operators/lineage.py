@@ -1,10 +1,13 @@
-"""Computing an intermediate result only once."""
+"""Computing an intermediate result only once, and measuring it on the way."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from dwellflow.session import checkpoint_folder
 
+_WORD = "8L"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared checkpoint folder, where they outlive any executor."""
@@ -13,10 +16,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """Materialize the rows; also return their number as ``rows`` and the named SQL aggregates, from the same pass."""
+    """Materialize the rows, and take figures in the same pass: ``rows``, ``bytes`` and the named SQL aggregates."""
     observation = Observation()
-    figures = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **aggregates}.items()]
-    return materialize(rows.observe(observation, *figures)), observation.get
+    named = {"rows": "count(*)", "bytes": total_bytes(rows), **aggregates}
+    observed = rows.observe(observation, *[F.expr(sql).alias(name) for name, sql in named.items()])
+    return materialize(observed), observation.get
+
+
+def total_bytes(rows: DataFrame, condition: str = "true") -> str:
+    """The SQL aggregate for about how much memory the rows take that meet the condition."""
+    row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return f"coalesce(sum(if({condition}, {_WORD} + {row_bytes}, 0)), 0)"
 
 
 def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
@@ -27,3 +37,17 @@ def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in names]
     return rows.selectExpr(*others, f"inline_outer(array(struct({', '.join(names)})))")
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    """Every value takes one word, and texts, lists and structs take their content on top."""
+    match kind:
+        case StructType():
+            content = " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        case ArrayType():
+            content = f"coalesce(aggregate({value}, 0L, (size, item) -> size + {_bytes('item', kind.elementType)}), 0)"
+        case StringType():
+            content = f"coalesce(octet_length({value}), 0)"
+        case _:
+            return _WORD
+    return f"({_WORD} + {content})"

@@ -20,6 +20,7 @@ SALE, LISTING = "sale", "listing"
 ACCEPTED = "accepted"
 FILTER_CONDITIONS, INVALID_JSON, MISSING_FIELDS = REASONS = ("filter_conditions", "invalid_json", "missing_fields")
 NO_RECORDS = "no_records"
+VERDICT_COUNTS = {f"{verdict}_count": verdict for verdict in (ACCEPTED, *REASONS)}
 
 # Euros. A sale must lie strictly between the first two, and up to the third it is taken for a rent.
 MIN_SALE_PRICE, MAX_SALE_PRICE, MAX_RENT = 200, 10_000_000, 5_000
@@ -164,7 +165,7 @@ def accepted_ads(judged: DataFrame, now: datetime, keep_sale_dates: bool = False
 
 def verdict_counts() -> list[Column]:
     """Aggregates that count judged messages, one ``<verdict>_count`` per verdict."""
-    return [F.expr(f"count_if(verdict = '{verdict}') AS {verdict}_count") for verdict in (ACCEPTED, *REASONS)]
+    return [F.expr(f"count_if(verdict = '{verdict}') AS {name}") for name, verdict in VERDICT_COUNTS.items()]
 
 
 def batch_outcome() -> dict[str, Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.operators.lineage import measure
-from dwellflow.operators.sizing import broadcast_if_few
+from dwellflow.operators.sizing import broadcast_if_fits
 
 SORTABLE_ROWS = 2_000_000
 
@@ -44,7 +44,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column | str, *
     for resolution in _RESOLUTIONS:
         band = F.expr(f"floor(signum(value) * log1p(abs(value)) * {resolution}D)")
         wanted, figures = measure(_wanted_bands(candidates, band, positions), largest="coalesce(max(size), 0)")
-        bands = broadcast_if_few(wanted.drop("size"), figures["rows"])
+        bands = broadcast_if_fits(wanted.drop("size"), figures["bytes"])
         candidates = values.withColumn("band", band).join(bands, ["key", "band"])
         if figures["largest"] <= SORTABLE_ROWS:
             break

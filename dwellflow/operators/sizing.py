@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 from dwellflow.operators.lineage import measure
 from dwellflow.sources import files
 
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 * 2**20
 BROADCAST_FILE_BYTES = 16 * 2**20
 FEW_FILES = 64
 # Spark does not split files into pieces smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
-def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their count allows it; otherwise the join shuffles."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+def broadcast_if_fits(rows: DataFrame, byte_count: int) -> DataFrame:
+    """Mark rows for broadcast if their measured size, or a bound on it, allows that; otherwise the join shuffles."""
+    return F.broadcast(rows) if byte_count <= BROADCAST_BYTES else rows
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Compute and count the small side of a join first, so that the large side need not be shuffled."""
+    """Compute and measure the small side of a join first, so that the large side need not be shuffled."""
     stored, figures = measure(rows)
-    return broadcast_if_few(stored, figures["rows"])
+    return broadcast_if_fits(stored, figures["bytes"])
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions.measures import INFINITY
-from dwellflow.operators.lineage import materialize, measure
+from dwellflow.operators.lineage import evaluate_once, materialize, measure
 from dwellflow.operators.ordering import numbered
-from dwellflow.operators.sizing import as_lookup, broadcast_if_few
+from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
 from dwellflow.plans.api.reads import EQUALITY_FILTERS, HAS_FILTER, IS_AD_LIST, PAGE_BOUNDS, RANGE_FILTERS, join_pages
 from dwellflow.session import concurrently
 from dwellflow.sources.schemas import AD_TABLE, REQUEST_TABLE
@@ -40,12 +40,13 @@ def answer_ad_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     (searches, figures), bands, tier = concurrently(
         spark, lambda: measure(_distinct_searches(calls), shapes=shapes), lambda: _bands(calls), lambda: _tier(ads)
     )
-    searches = broadcast_if_few(searches, figures["rows"])
-    entries = _shelved_ads(ads.withColumns({**bands, "tier": tier}), searches, figures["shapes"])
+    searches = broadcast_if_fits(searches, figures["bytes"])
+    banded = evaluate_once(ads.withColumns({**bands, "tier": tier}), *bands, "tier")
+    entries = _shelved_ads(banded, searches, figures["shapes"])
     cells, figures = measure(_touched_cells(searches, entries), cut="count_if(NOT is_inside)")
 
     def matches_in(chosen: DataFrame) -> DataFrame:
-        wanted = broadcast_if_few(chosen.select("search_no", *RANGE_FILTERS, *_CELL), figures["rows"])
+        wanted = broadcast_if_fits(chosen.select("search_no", *RANGE_FILTERS, *_CELL), figures["bytes"])
         return entries.join(wanted, _CELL).where(_meets_bounds("price", "price", "area")).select(*_TIER, "ad_id")
 
     sizes = cells.where("is_inside").select(*_TIER, "size")

@@ -15,7 +15,7 @@ from dwellflow.functions.measures import price_per_m2, with_class_scores
 from dwellflow.operators.ids import next_id
 from dwellflow.operators.lineage import measure
 from dwellflow.operators.ordering import numbered
-from dwellflow.operators.sizing import broadcast_if_few
+from dwellflow.operators.sizing import broadcast_if_fits
 from dwellflow.plans.api.validation import (
     ADS,
     CALL_ORDER,
@@ -107,7 +107,7 @@ def merge_calls(stored: DataFrame, calls: DataFrame, key: list[str], fields: Seq
             F.expr(f"max_by(struct({', '.join(fields)}), {CALL_ORDER}) AS edit"),
         )
     )
-    changes = broadcast_if_few(changes, figures["rows"])
+    changes = broadcast_if_fits(changes, figures["bytes"])
 
     surviving = (
         stored.join(changes, key, "left")
@@ -125,7 +125,7 @@ def merge_calls(stored: DataFrame, calls: DataFrame, key: list[str], fields: Seq
         WHEN is_stored IS NULL OR {CALL_ORDER} > deleted_in THEN '{NOT_FOUND}' END AS outcome"""
     untargeted = calls.where(f"NOT is_valid OR (http_method <> 'POST' AND {key[0]} IS NULL)")
     refused = (
-        edits.join(broadcast_if_few(reachable, figures["rows"]), key, "left")
+        edits.join(broadcast_if_fits(reachable, figures["bytes"]), key, "left")
         .unionByName(untargeted, allowMissingColumns=True)
         .selectExpr("*", outcome)
         .where("outcome IS NOT NULL")

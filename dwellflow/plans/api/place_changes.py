@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dwellflow.operators.components import connected_components
 from dwellflow.operators.lineage import materialize, measure
 from dwellflow.operators.ordering import OrderedGroups, nearest
-from dwellflow.operators.sizing import broadcast_if_few
+from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
 from dwellflow.plans.api.changes import REFUSAL_COLUMNS, Merge, store_merge
 from dwellflow.plans.api.validation import CALL_ORDER, INVALID, KEY_CLASH, NOT_FOUND, PLACES, checked_calls
 from dwellflow.plans.geography.places import LEVELS, PLACE_COLUMNS, all_places
@@ -99,7 +99,7 @@ def _settle_renames(touches: OrderedGroups) -> OrderedGroups:
     renames, figures = _renames(touches)
     if figures["retries"]:
         # Repeating a rename straight away changes nothing; without the retries, chains stay short.
-        retries = broadcast_if_few(renames.where("is_retry").select("request_id"), figures["retries"])
+        retries = broadcast_if_fits(renames.where("is_retry").select("request_id"), figures["bytes"])
         renames, figures = _renames(touches.transform(lambda rows: rows.join(retries, "request_id", "left_anti")))
 
     if figures["chained"]:
@@ -116,7 +116,7 @@ def _settle_renames(touches: OrderedGroups) -> OrderedGroups:
         )
     else:
         moves = renames.where("old.exists_after AND NOT new.exists_after")
-    moved = broadcast_if_few(materialize(moves.selectExpr("request_id", "true AS moved")), figures["rows"])
+    moved = as_lookup(moves.selectExpr("request_id", "true AS moved"))
     exists_after = F.expr("if(moved, role = 'to', exists_after)")
     return touches.transform(
         lambda rows: rows.join(moved, "request_id", "left").withColumn("exists_after", exists_after)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.operators.lineage import measure
 from dwellflow.operators.ordering import numbered
-from dwellflow.operators.sizing import as_lookup, broadcast_if_few, broadcast_if_small
+from dwellflow.operators.sizing import as_lookup, broadcast_if_fits, broadcast_if_small
 from dwellflow.plans.api.validation import ADS, PLACES, REPORT_KIND, REPORTS
 from dwellflow.plans.geography.places import all_places
 from dwellflow.sources.schemas import AD_FIELDS, AD_TABLE, REPORT_TABLE, REQUEST_TABLE
@@ -105,7 +105,7 @@ def join_pages(calls: DataFrame, positioned: DataFrame, keys: list[str]) -> Data
     return (
         positioned.withColumn("width", F.explode(F.lit(figures["widths"] or [_SMALL_BLOCK])))
         .selectExpr("*", "position DIV width AS block")
-        .join(broadcast_if_few(pages, figures["rows"]), [*keys, "width", "block"])
+        .join(broadcast_if_fits(pages, figures["bytes"]), [*keys, "width", "block"])
         .where("position > skip AND position <= last")
         .selectExpr("*", "CAST(position - skip AS int) AS page_position")
     )

@@ -8,7 +8,7 @@ from dwellflow.functions.measures import is_finite
 from dwellflow.functions.times import seconds_between
 from dwellflow.operators.ids import next_id, with_ids
 from dwellflow.operators.lineage import materialize, measure
-from dwellflow.operators.sizing import as_lookup, broadcast_if_few
+from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
 from dwellflow.session import concurrently
 from dwellflow.sources.run_log import FETCH_TYPES, FETCHING, log_reports, report_id
 from dwellflow.sources.schemas import CRAWL_TABLE, DOCUMENT_TABLE, OFFER_FIELDS, REPORT_TABLE
@@ -28,8 +28,8 @@ def store_crawl_runs(spark: SparkSession, data_dir: str, output_dir: str | None
     data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     events = data.read(CRAWL_TABLE)
     runs, figures = measure(_runs(events))
-    last_runs = broadcast_if_few(
-        runs.groupBy("source_id").agg(F.expr("max(struct(started_at, run_id)).run_id AS run_id")), figures["rows"]
+    last_runs = broadcast_if_fits(
+        runs.groupBy("source_id").agg(F.expr("max(struct(started_at, run_id)).run_id AS run_id")), figures["bytes"]
     )
     kept = data.read(DOCUMENT_TABLE, missing_ok=True).join(last_runs, "source_id", "left_anti")
     crawled = events.where(_IS_OFFER).join(last_runs, _RUN, "left_semi").select(*_document_columns())

@@ -1,11 +1,13 @@
 """The incremental scheduler, which publishes what each source has gained since its high-water mark."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions.draws import digest
 from dwellflow.functions.json_values import encode_object
-from dwellflow.functions.times import utc_now
+from dwellflow.functions.times import moment, utc_now
 from dwellflow.operators.lineage import measure
 from dwellflow.operators.sizing import as_lookup
 from dwellflow.session import concurrently
@@ -20,6 +22,15 @@ _IS_DUE = "last_seen IS NOT NULL AND (old_mark IS NULL OR last_seen > old_mark)"
 _LISTING_MESSAGE = f"source_id string, last_seen string, building_type string, {OFFER_COLUMNS}"
 
 
+class Delivery(NamedTuple):
+    """What one run has to send, and the marks that it leaves."""
+
+    messages: DataFrame
+    size: int
+    label: str
+    new_marks: DataFrame
+
+
 def schedule_new_ads(
     spark: SparkSession,
     data_dir: str,
@@ -56,24 +67,18 @@ def run_scheduler(data: Warehouse, target: Warehouse, topics: Topics, topic: str
     try:
         documents = data.read(DOCUMENT_TABLE)
         marks = data.read(MARK_TABLE, missing_ok=True).union(target.read(MARK_TABLE, missing_ok=True))
-        marked = _with_marks(documents, marks)
-        due_sources, figures = measure(
-            _source_status(marked).where("sent_count > 0"),
-            sent_count="coalesce(sum(sent_count), 0)",
-            digest=digest("source_id", "old_mark", "new_mark", "sent_count"),
-        )
-        due = listing_messages(marked.where(_IS_DUE))
-        set_aside = documents.where("source_id IS NULL OR last_seen IS NULL")
-        sent, _ = concurrently(
+        delivery, _ = concurrently(
             data.spark,
-            lambda: topics.publish(topic, due, f"listings-{figures['digest']}"),
-            lambda: target.replace(SET_ASIDE_TABLE, set_aside),
+            lambda: _next_delivery(documents, marks),
+            lambda: target.replace(SET_ASIDE_TABLE, documents.where("source_id IS NULL OR last_seen IS NULL")),
         )
-        sent_count = figures["sent_count"]
-        if sent_count:
-            target.append(MARK_TABLE, due_sources.selectExpr("source_id", "new_mark AS last_schedule_date"))
+        messages = delivery.messages
+        if delivery.size:
+            messages = topics.publish(topic, messages, delivery.label)
+            sent_count = delivery.size
+            target.append(MARK_TABLE, delivery.new_marks)
         success = True
-        return sent
+        return messages
     finally:
         report = run_until_now(data.spark, started_at, success=success, scheduled_ads_count=sent_count)
         log_reports(target, SCHEDULING, report)
@@ -85,6 +90,23 @@ def listing_messages(documents: DataFrame) -> DataFrame:
     return documents.select(encode_object(["source_id", last_seen, "property_ad_data.*"]).alias("payload"))
 
 
+def _next_delivery(documents: DataFrame, marks: DataFrame) -> Delivery:
+    """Find out what is due from two narrow columns; whole documents are read only from the oldest due mark on."""
+    marked = _with_marks(documents, marks)
+    due_sources, figures = measure(
+        _source_status(marked).where("sent_count > 0"),
+        size="coalesce(sum(sent_count), 0)",
+        oldest_mark="if(bool_and(old_mark IS NOT NULL), string(min(old_mark)), NULL)",
+        digest=digest("source_id", "old_mark", "new_mark", "sent_count"),
+    )
+    due = marked.where(_IS_DUE if figures["size"] else "false")
+    if figures["oldest_mark"]:
+        # Unlike the joined marks, a literal reaches the scan.
+        due = due.where(F.col("last_seen") > moment(figures["oldest_mark"]))
+    new_marks = due_sources.selectExpr("source_id", "new_mark AS last_schedule_date")
+    return Delivery(listing_messages(due), figures["size"], f"listings-{figures['digest']}", new_marks)
+
+
 def _with_marks(documents: DataFrame, marks: DataFrame) -> DataFrame:
     latest = marks.groupBy("source_id").agg(F.max("last_schedule_date").alias("old_mark"))
     return documents.where("source_id IS NOT NULL").join(as_lookup(latest), "source_id", "left")

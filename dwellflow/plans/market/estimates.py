@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellflow.functions.codes import LETTERS, class_label, is_letter
+from dwellflow.functions.codes import class_label, is_letter
 from dwellflow.functions.measures import log_unit_price
 from dwellflow.functions.times import month_start
 from dwellflow.operators.lineage import materialize, measure
 from dwellflow.operators.ordering import numbered
-from dwellflow.operators.sizing import broadcast_if_few
+from dwellflow.operators.sizing import broadcast_if_fits
 from dwellflow.plans.geography.places import with_department_code
 from dwellflow.plans.market.ads import DWELLING, priced_homes, stored_ads
 from dwellflow.sources.warehouse import Warehouse
@@ -72,6 +72,7 @@ def bootstrap_class_prices(spark: SparkSession, data_dir: str, *, resamples: int
     # Numbered through in group order, the cities of a group form one run of numbers.
     cities, figures = measure(numbered(materialize(per_city), [], [*group, "city_insee_code"], "city_no"))
     typical_price = "exp(sum(log_sum) / sum(ads))"
+    # At most fourteen rows: two deals by seven letters.
     groups = cities.groupBy(*group).agg(
         F.min("city_no").alias("first_no"),
         F.sum("ads").alias("ad_count"),
@@ -79,13 +80,13 @@ def bootstrap_class_prices(spark: SparkSession, data_dir: str, *, resamples: int
         F.expr(f"{typical_price} AS typical_unit_price"),
     )
     draws = (
-        cities.join(broadcast_if_few(groups, 2 * len(LETTERS)), group)
+        cities.join(F.broadcast(groups), group)
         .repartition(spark.sparkContext.defaultParallelism, "city_no")
         .selectExpr("first_no", "city_count", "city_no", f"explode(sequence(1, {resamples})) AS resample")
         .selectExpr("first_no", "resample", "first_no + pmod(xxhash64(city_no, resample), city_count) AS city_no")
     )
     intervals = (
-        draws.join(broadcast_if_few(cities.select("city_no", "ads", "log_sum"), figures["rows"]), "city_no")
+        draws.join(broadcast_if_fits(cities.select("city_no", "ads", "log_sum"), figures["bytes"]), "city_no")
         .groupBy("first_no", "resample")
         .agg(F.expr(f"{typical_price} AS price"))
         .groupBy("first_no")

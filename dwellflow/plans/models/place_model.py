@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from dwellflow.functions.codes import APARTMENT, or_unknown, padded
 from dwellflow.functions.measures import INFINITY
 from dwellflow.operators.least_squares import product_sums, ridge_coefficients
-from dwellflow.operators.lineage import measure
-from dwellflow.operators.sizing import broadcast_if_few
+from dwellflow.operators.lineage import measure, total_bytes
+from dwellflow.operators.sizing import broadcast_if_fits
 from dwellflow.plans.geography.places import with_city_columns
 from dwellflow.session import local_rows
 from dwellflow.sources.schemas import CITY_TABLE
@@ -63,12 +63,12 @@ class PlaceModel:
     Attributes:
         coefficients: the linear part, by target and term.
         places: the ``row_count`` and summed residuals of every place; ``depth`` is its index in ``PLACE_LEVELS``.
-        place_counts: how many places there are at each depth, which decides what may be broadcast.
+        place_bytes: the size of the places at each depth, which decides what may be broadcast.
     """
 
     coefficients: Mapping[str, Mapping[str, float]]
     places: DataFrame
-    place_counts: Sequence[int]
+    place_bytes: Sequence[int]
 
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str], targets: Sequence[str]) -> Self:
@@ -85,7 +85,7 @@ class PlaceModel:
             F.count("*").alias("row_count"),
             *[F.expr(f"sum({name} - ({_linear(coefficients[name])})) AS residual_{name}") for name in targets],
         )
-        return cls._counted(coefficients, places)
+        return cls._measured(coefficients, places)
 
     @classmethod
     def load(cls, store: Warehouse, name: str) -> Self:
@@ -93,7 +93,7 @@ class PlaceModel:
         coefficients: dict[str, dict[str, float]] = {}
         for target, term, weight in store.read(f"{name}_coefficients").collect():
             coefficients.setdefault(target, {})[term] = weight
-        return cls._counted(coefficients, store.read(f"{name}_places"))
+        return cls._measured(coefficients, store.read(f"{name}_places"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``fitted_<target>`` for each target."""
@@ -102,7 +102,7 @@ class PlaceModel:
             figures = F.struct("row_count", *[f"residual_{target}" for target in self.coefficients])
             level = self.places.where(f"depth = {depth}").select(column, figures.alias("place"))
             effects = {f"effect_{target}": _refined_effect(target, shrinkage) for target in self.coefficients}
-            placed = placed.join(broadcast_if_few(level, self.place_counts[depth]), column, "left")
+            placed = placed.join(broadcast_if_fits(level, self.place_bytes[depth]), column, "left")
             placed = placed.withColumns(effects).drop("place")
         fitted = [f"{_linear(terms)} + effect_{name} AS fitted_{name}" for name, terms in self.coefficients.items()]
         return placed.selectExpr(*rows.columns, *fitted)
@@ -114,10 +114,10 @@ class PlaceModel:
         return {f"{name}_coefficients": coefficients.coalesce(1), f"{name}_places": self.places}
 
     @classmethod
-    def _counted(cls, coefficients: Mapping[str, Mapping[str, float]], places: DataFrame) -> Self:
-        counts = ", ".join(f"count_if(depth = {depth})" for depth in range(len(PLACE_LEVELS)))
-        stored, figures = measure(places, counts=f"array({counts})")
-        return cls(coefficients, stored, figures["counts"])
+    def _measured(cls, coefficients: Mapping[str, Mapping[str, float]], places: DataFrame) -> Self:
+        sizes = ", ".join(total_bytes(places, f"depth = {depth}") for depth in range(len(PLACE_LEVELS)))
+        stored, figures = measure(places, sizes=f"array({sizes})")
+        return cls(coefficients, stored, figures["sizes"])
 
 
 def _linear(terms: Mapping[str, float]) -> str:

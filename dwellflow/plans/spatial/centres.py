@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.functions.sphere import is_placed
 from dwellflow.operators.lineage import materialize, measure
-from dwellflow.operators.sizing import as_lookup, broadcast_if_few
+from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
 from dwellflow.plans.geography.places import with_city_columns
 from dwellflow.plans.market.ads import stored_ads
 from dwellflow.sources.schemas import CITY_TABLE
@@ -50,7 +50,7 @@ def city_centre_from_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     for sectors in _SECTORS_BY_PASS:
         located, figures = measure(_improve(points, centres, sectors), unproven=f"count_if(NOT ({is_proven}))")
         finished.append(located.where(is_proven))
-        centres = broadcast_if_few(located.where(f"NOT ({is_proven})"), figures["unproven"])
+        centres = broadcast_if_fits(located.where(f"NOT ({is_proven})"), figures["bytes"])
         if not figures["unproven"]:
             break
     else:

@@ -1,4 +1,11 @@
-"""Nearest-neighbour searches, as equi-joins on the cubes of a spatial grid."""
+"""Valuing homes by their nearest comparable ads, with an equi-join on the cubes of a spatial grid.
+
+Three reductions keep the work per home level however dense a city is, and none changes the result:
+
+- Homes equal in all that matters form a *site*, which is searched once and offers only its five smallest ids.
+- Each site searches only as far as five comparables are known to lie, its *reach*.
+- A spot that holds many sites, such as a city's centre, keeps only the offers that some search could choose.
+"""
 
 from collections.abc import Iterable
 
@@ -7,17 +14,16 @@ from pyspark.sql import functions as F
 
 from dwellflow.functions.sphere import chord_m, cube, distance_m, is_placed, point, with_cubes_around, with_z_order
 from dwellflow.operators.lineage import evaluate_once, materialize, measure
+from dwellflow.operators.ordering import OrderedGroups, least
 from dwellflow.operators.sizing import as_lookup
-from dwellflow.plans.geography.places import with_city_columns
-from dwellflow.plans.market.ads import priced_homes, stored_ads
-from dwellflow.sources.schemas import CITY_TABLE
+from dwellflow.plans.market.ads import priced_homes
 from dwellflow.sources.warehouse import Warehouse
 
-CITY_RADIUS_M = 20_000
-
 COMPARABLES = 5
 COMPARABLE_RADIUS_M = 2_000
 COMPARABLE_AREA_RATIO = 1.25
+# With more sites than this in one band of areas, a spot's offers are thinned out.
+CROWDED_SITES = 64
 
 # A search uses the smallest of these cubes, in metres, whose side is at least twice its reach.
 _CUBE_SIDES = (4, 16, 64, 256, 1_024, 4_096)
@@ -28,39 +34,10 @@ _SITE = [*_KIND, "latitude", "longitude", "area"]
 _SPOT = [*_KIND, "band", "latitude", "longitude"]
 
 
-def nearest_city_repair(spark: SparkSession, data_dir: str, *, radius_m: int = CITY_RADIUS_M) -> DataFrame:
-    """Propose the nearest city for ads whose city code is unknown or lies over 20 km from their coordinates."""
-    data = Warehouse(spark, data_dir)
-    cities = data.read(CITY_TABLE).withColumn("city_point", F.when(is_placed(), point()))
-    ads = stored_ads(data).where(is_placed()).withColumn("point", point())
-    chord, distance = chord_m("point", "city_point"), distance_m("point", "city_point")
-    fault = F.when(F.isnull("is_known"), "unknown_code").when(distance > radius_m, "far_from_city")
-    faulty = (
-        with_city_columns(ads, cities, "city_point", "true AS is_known")
-        .select("ad_id", "city_insee_code", fault.alias("fault"), "point")
-        .where("fault IS NOT NULL")
-    )
-    placed_cities = cities.where(is_placed()).selectExpr("city_insee_code AS code", "city_point")
-    city_reach = as_lookup(with_cubes_around(placed_cities, "city_point", radius_m, radius_m))
-    is_near = cube("point", radius_m) == F.col("cube")
-    # The least distance is found first and its city second: only a plain number aggregates without a sort.
-    return (
-        faulty.join(city_reach, is_near & (chord <= radius_m), "left")
-        .groupBy(*faulty.columns)
-        .agg(F.min(chord).alias("least_chord"))
-        .join(city_reach, is_near & (chord <= F.col("least_chord")) & (distance <= radius_m), "left")
-        .groupBy(*faulty.columns)
-        .agg(F.min("code").alias("nearest_city_code"), (F.min(distance) + 0.5).cast("int").alias("distance_m"))
-        .drop("point")
-    )
-
-
 def comparable_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every advertised home by the five nearest ads of its type, deal and about its size within 2 km.
 
-    Ads on the very same spot do not count. Homes equal in all that matters form a *site*, which is searched
-    once and offers only its five smallest ids. Each site searches only as far as five comparables are known
-    to lie, so the work per home stays level however dense a city is, and the result is still exact.
+    Ads on the very same spot do not count, and of equally distant ones the smaller id comes first.
     """
     homes = priced_homes(Warehouse(spark, data_dir)).where(is_placed())
     offers = materialize(
@@ -71,8 +48,12 @@ def comparable_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = offers.where("rank = 1").selectExpr(*_SPOT, "area", "ad_id AS site_id")
     side = " ".join(f"WHEN 2 * reach <= {side} THEN {side}" for side in _CUBE_SIDES)
     sites, figures = measure(
-        sites.join(_reach_of_spots(sites), _SPOT).selectExpr("*", f"CASE {side} END AS side"), sides="collect_set(side)"
+        sites.join(_reach_of_spots(sites), _SPOT).selectExpr("*", f"CASE {side} END AS side"),
+        sides="collect_set(side)",
+        has_crowds=f"bool_or(site_count > {CROWDED_SITES})",
     )
+    if figures["has_crowds"]:
+        offers = _thinned(offers, as_lookup(sites.where(f"site_count > {CROWDED_SITES}").select(*_SPOT).distinct()))
 
     closest_first = Window.partitionBy("site_id").orderBy("metres", "ad_id")
     valued_sites = (
@@ -97,11 +78,11 @@ def _area_band(area: str, shift: float = 0.0) -> str:
 
 
 def _reach_of_spots(sites: DataFrame) -> DataFrame:
-    """For each spot and area band, a ``reach`` in metres that holds five comparables, or else the full radius.
+    """Per spot and band, its ``site_count`` and a ``reach`` that holds five comparables, or else the full radius.
 
     Any five other spots of the band prove such a reach; the neighbours along a Z-order curve prove a tight one.
     """
-    spots = sites.select(*_SPOT).distinct().withColumn("point", point())
+    spots = sites.groupBy(*_SPOT).agg(F.count("*").alias("site_count")).withColumn("point", point())
     in_order = with_z_order(spots, "curve").repartitionByRange(*_KIND, "band", "curve")
     stretches = in_order.withColumn("stretch", F.spark_partition_id())
     along_curve = Window.partitionBy("stretch", *_KIND, "band").orderBy("curve", "latitude", "longitude")
@@ -112,10 +93,24 @@ def _reach_of_spots(sites: DataFrame) -> DataFrame:
     return (
         stretches.withColumns(neighbours)
         .withColumn("chords", F.array(*[chord_m("point", name) for name in neighbours]))
-        .selectExpr(*_SPOT, f"least({fifth}, {COMPARABLE_RADIUS_M}) + 1 AS reach")
+        .selectExpr(*_SPOT, "site_count", f"least({fifth}, {COMPARABLE_RADIUS_M}) + 1 AS reach")
     )
 
 
+def _thinned(offers: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The offers without those at `crowded` spots that five smaller ids of the same spot always beat.
+
+    A search that admits an offer also admits all of its band below it, or all above it. So five smaller ids on
+    each side rule the offer out. They are found as the least id of each of five lanes into which a hash deals the ids.
+    """
+    lanes = [least(F.expr(f"if(pmod(hash(ad_id), {COMPARABLES}) = {n}, ad_id, NULL)")) for n in range(COMPARABLES)]
+    below, above = ({f"{side}_{n}": lane for n, lane in enumerate(lanes)} for side in ("below", "above"))
+    is_beaten = " AND ".join(f"{rival} < ad_id" for rival in [*below, *above])
+    by_area = OrderedGroups.of(offers.join(crowded, _SPOT, "left_semi"), _SPOT, ["area", "ad_id"])
+    unbeaten = by_area.scan(before=below, after=above).rows.where(f"({is_beaten}) IS NOT TRUE")
+    return offers.join(crowded, _SPOT, "left_anti").unionByName(unbeaten.select(*offers.columns))
+
+
 def _offers_in_reach(sites: DataFrame, offers: DataFrame, sides: Iterable[int]) -> DataFrame:
     """The comparable offers within each site's reach, with their distance in whole ``metres``."""
     # One number per cube sorts much faster than its parts, and the filters below decide in any case.

@@ -19,6 +19,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot partitions of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per department or month exceed the default of 128 groups, beyond which a task sorts its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # The state of a stream can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

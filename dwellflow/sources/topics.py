@@ -29,8 +29,7 @@ class FolderTopics:
 
     def subscribe(self, topics: Sequence[str] | None = None, batch_limit: int | None = None) -> DataFrame:
         """One stream of the named topics, or of all, from the start; `batch_limit` counts files."""
-        stored = self.warehouse.read(MESSAGE_TABLE, missing_ok=True)
-        messages = spread(self.warehouse.stream(MESSAGE_TABLE, batch_limit), *MESSAGE_KEY, like=stored)
+        messages = self.warehouse.stream(MESSAGE_TABLE, batch_limit)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
     def publish(self, topic: str, messages: DataFrame, label: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellflow.operators.lineage import materialize, measure
-from dwellflow.operators.sizing import broadcast_if_few
+from dwellflow.operators.lineage import measure
+from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
 from dwellflow.plans.api.validation import ADS, CALL_ORDER, INVALID, NOT_FOUND, validate_bodies
 from dwellflow.session import concurrently
+from dwellflow.sources.live_tables import LiveTable
 from dwellflow.sources.schemas import AD_TABLE, REQUEST_TABLE
 from dwellflow.sources.warehouse import Warehouse
-from dwellflow.streaming.runner import UNTIL_CAUGHT_UP, LiveTable, StreamSettings, run_stream
+from dwellflow.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings, run_stream
 
 REFUSED_TABLE = "refused_ad_changes"
 
@@ -31,7 +32,7 @@ def stream_ad_changes(
     works out the ads that it touches from their whole log.
     """
     data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
-    states = LiveTable(target, "ad_states", ["ad_id"], _STATE)
+    states = LiveTable(target, "ad_states", _STATE)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         if states.holds(label):
@@ -42,10 +43,10 @@ def stream_ad_changes(
         touched = (
             data.read(AD_TABLE)
             .where(in_range)
-            .join(broadcast_if_few(calls.select("ad_id"), figures["rows"]), "ad_id", "left_semi")
+            .join(broadcast_if_fits(calls.select("ad_id"), figures["bytes"]), "ad_id", "left_semi")
             .selectExpr("ad_id", f"{_VALUES} AS stored")
         )
-        stored = broadcast_if_few(materialize(touched), figures["rows"])
+        stored = as_lookup(touched)
         outcome = f"CASE WHEN NOT is_valid THEN '{INVALID}' WHEN stored IS NULL THEN '{NOT_FOUND}' END AS outcome"
         judged = calls.join(stored, "ad_id", "left").selectExpr("*", outcome)
         admitted = judged.where("outcome IS NULL").select(*_CALL, *_TRACKED)

@@ -1,20 +1,18 @@
 """The main streaming job, which turns sale and listing messages into stored ads."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions.times import utc_now
 from dwellflow.operators.ids import consecutive_ids, next_id
 from dwellflow.operators.message_rules import (
-    ACCEPTED,
-    REASONS,
     REJECT_TABLE,
+    VERDICT_COUNTS,
     accepted_ads,
     batch_outcome,
     judge_messages,
     rejected_messages,
+    verdict_counts,
     without_accepted_payloads,
 )
 from dwellflow.session import concurrently
@@ -79,7 +77,8 @@ class AnalyzerSink:
     """Stores one micro-batch of judged messages: its ads, its rejects and, last, its report.
 
     Each of the three is written at most once per batch, so a replay completes whatever a stop left undone.
-    Ids count on from the greatest stored one; nothing else may create ads in the table meanwhile.
+    Ids count on from the greatest stored one; nothing else may create ads in the table meanwhile. A partition
+    that is computed again after the loss of an executor holds the same messages, and so the same range of ids.
     """
 
     def __init__(self, target: Warehouse, keep_sale_dates: bool = False) -> None:
@@ -91,20 +90,18 @@ class AnalyzerSink:
         started_at = utc_now()
         judged.persist()
         try:
-            tally = judged.groupBy(F.spark_partition_id(), "verdict").count().collect()
-            ads = accepted_ads(judged, started_at, self._keep_sale_dates)
-            ad_counts = {partition: count for partition, verdict, count in tally if verdict == ACCEPTED}
+            # One row per partition.
+            tallies = judged.groupBy(F.spark_partition_id().alias("partition")).agg(*verdict_counts()).collect()
+            ad_counts = {tally.partition: tally.accepted_count for tally in tallies}
             concurrently(
                 judged.sparkSession,
-                lambda: self._store_ads(ads, ad_counts, label),
+                lambda: self._store_ads(accepted_ads(judged, started_at, self._keep_sale_dates), ad_counts, label),
                 lambda: self._target.append(REJECT_TABLE, rejected_messages(judged), label),
             )
         finally:
             judged.unpersist()
 
-        counts = Counter({f"{verdict}_count": 0 for verdict in (ACCEPTED, *REASONS)})
-        for _, verdict, count in tally:
-            counts[f"{verdict}_count"] += count
+        counts = {name: sum(tally[name] for tally in tallies) for name in VERDICT_COUNTS}
         report = run_until_now(judged.sparkSession, started_at, **counts)
         log_reports(self._target, ANALYSIS, report.withColumns(batch_outcome()), label)
 

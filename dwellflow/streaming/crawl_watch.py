@@ -11,10 +11,11 @@ from dwellflow.functions.times import MINUTE, period_number, seconds_between
 from dwellflow.operators.lineage import materialize
 from dwellflow.operators.ordering import OrderedGroups, greatest, least, total
 from dwellflow.operators.sizing import as_lookup
+from dwellflow.sources.live_tables import LiveTable
 from dwellflow.sources.run_log import FETCHING
 from dwellflow.sources.schemas import CRAWL_TABLE, REPORT_TABLE
 from dwellflow.sources.warehouse import Warehouse
-from dwellflow.streaming.runner import UNTIL_CAUGHT_UP, LiveTable, StreamSettings, run_stream
+from dwellflow.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings, run_stream
 
 LONGEST_PAUSE_SECONDS = 600
 FAILURES_TO_ALERT = 3
@@ -32,7 +33,7 @@ def stream_crawl_sessions(
 ) -> DataFrame:
     """Split each portal's items into bursts without a pause of over ten minutes, to show when crawlers stall."""
     target = Warehouse.for_output(spark, output_dir)
-    bursts = LiveTable(target, "crawl_bursts", ["source_id", "burst_start"], _BURST)
+    bursts = LiveTable(target, "crawl_bursts", _BURST)
 
     def revise(items: DataFrame, label: str) -> None:
         if bursts.holds(label):
@@ -84,7 +85,7 @@ def stream_blocked_sources(
     A success that is reported late can split a streak and withdraw its alert.
     """
     target = Warehouse.for_output(spark, output_dir)
-    alerts = LiveTable(target, "blocked_sources", ["source_name", "first_failed_at"], _ALERT)
+    alerts = LiveTable(target, "blocked_sources", _ALERT)
 
     def revise(reports: DataFrame, label: str) -> None:
         if alerts.holds(label):

@@ -39,7 +39,7 @@ def stream_topic_throughput(
         .withColumn("window", from_instant("window.start"))
         .withColumnRenamed("window", "minute_start")
     )
-    return keep_current(minutes, "topic_throughput", ["topic", "minute_start"], output_dir, stream)
+    return keep_current(minutes, "topic_throughput", output_dir, stream)
 
 
 def stream_class_prices(
@@ -50,11 +50,10 @@ def stream_class_prices(
     The day is the one that a listing states, which can lie anywhere in the past, so no day is ever closed.
     """
     listings = judge_messages(stream.messages(spark, data_dir).where(F.col("topic") != SALES_TOPIC))
-    keys = ["listing_day", "is_rental", "energy_consumption"]
     days = (
         listings.where(f"verdict = '{ACCEPTED}'")
         .selectExpr("*", "CAST(listed_at AS date) AS listing_day", "is_rent AS is_rental")
-        .groupBy(*keys)
+        .groupBy("listing_day", "is_rental", "energy_consumption")
         .agg(
             F.count("*").alias("ad_count"),
             F.avg("price").alias("mean_price"),
@@ -63,7 +62,7 @@ def stream_class_prices(
             F.expr("avg(if(area > 0, price / area, NULL)) AS mean_unit_price"),
         )
     )
-    return keep_current(days, "class_prices", keys, output_dir, stream)
+    return keep_current(days, "class_prices", output_dir, stream)
 
 
 def stream_department_activity(
@@ -87,11 +86,10 @@ def stream_department_activity(
     )
     # Names stay out of the state, so that renaming a department does not restart its counts.
     names = as_lookup(cities.select("department_code", "department_name").distinct())
-    keys = ["sent_day", "department_code"]
     named = days.join(names, "department_code", "left").select(
-        *keys, "department_name", "sale_count", "listing_count", "mean_ges_score"
+        "sent_day", "department_code", "department_name", "sale_count", "listing_count", "mean_ges_score"
     )
-    return keep_current(named, "department_activity", keys, output_dir, stream)
+    return keep_current(named, "department_activity", output_dir, stream)
 
 
 def stream_crawl_velocity(
@@ -113,4 +111,4 @@ def stream_crawl_velocity(
             (F.col("rated_count") / F.col("item_count")).alias("rated_share"),
         )
     )
-    return keep_current(windows, "crawl_velocity", ["source_id", "window_start"], output_dir, stream)
+    return keep_current(windows, "crawl_velocity", output_dir, stream)

@@ -4,14 +4,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dwellflow.functions.times import as_instant
+from dwellflow.operators.sizing import spread
+from dwellflow.sources.live_tables import LiveTable
+from dwellflow.sources.schemas import MESSAGE_KEY, MESSAGE_TABLE
 from dwellflow.sources.topics import open_topics
 from dwellflow.sources.warehouse import Warehouse
 
-COMPACT_AFTER_PARTS = 20
-
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -35,8 +35,16 @@ class StreamSettings:
     max_delay: str | None = None
 
     def messages(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The message stream that these settings name."""
-        return open_topics(Warehouse(spark, data_dir), self.brokers).subscribe(self.topics, self.batch_limit)
+        """The message stream that these settings name.
+
+        A backlog in few files is spread over the cores for parsing. The small batches of a running stream are
+        not, as that would only cost them a shuffle and many tiny files.
+        """
+        data = Warehouse(spark, data_dir)
+        messages = open_topics(data, self.brokers).subscribe(self.topics, self.batch_limit)
+        if self.brokers or self.interval:
+            return messages
+        return spread(messages, *MESSAGE_KEY, like=data.read(MESSAGE_TABLE, missing_ok=True))
 
     def timed(self, rows: DataFrame, time: str, name: str = "instant") -> DataFrame:
         """Add the zone-less `time` as the event time `name`, with a watermark if there is a `max_delay`."""
@@ -75,52 +83,10 @@ def run_stream(
         query.stop()
 
 
-@dataclass(frozen=True)
-class LiveTable:
-    """A keyed table that a stream keeps current.
-
-    A micro-batch appends only the rows that it changed, and reading takes the newest row of each key.
-    Every so often the table is written out whole, which keeps reading cheap.
-    """
-
-    warehouse: Warehouse
-    name: str
-    keys: Sequence[str]
-    schema: str
-
-    def holds(self, label: str) -> bool:
-        """Whether the micro-batch with that label was applied."""
-        return self.warehouse.holds(self.name, label)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        changes = self.warehouse.read(self.name, f"{self.schema}, revision bigint, removed boolean", missing_ok=True)
-        columns = changes.columns[:-2]
-        if len(self.warehouse.live_parts(self.name)) > 1:
-            values = [name for name in changes.columns if name not in self.keys]
-            newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "revision").alias("newest"))
-            changes = newest.select(*self.keys, "newest.*")
-        return changes.where("NOT removed").select(*columns)
-
-    def upsert(self, rows: DataFrame, label: str, instead_of: DataFrame | None = None) -> None:
-        """Insert or replace the rows by key, once per label; keys that only `instead_of` has are removed."""
-        parts = self.warehouse.live_parts(self.name)
-        revision = parts[-1].number if parts else 0
-        if len(parts) >= COMPACT_AFTER_PARTS:
-            self.warehouse.replace(self.name, self.read().selectExpr("*", "0L AS revision", "false AS removed"))
-        changes = rows.withColumn("removed", F.lit(False))
-        if instead_of is not None and parts:
-            gone = instead_of.join(rows, list(self.keys), "left_anti")
-            changes = changes.unionByName(gone.withColumn("removed", F.lit(True)))
-        self.warehouse.append(self.name, changes.selectExpr("*", f"{revision + 1}L AS revision"), label)
-
-
-def keep_current(
-    aggregated: DataFrame, name: str, keys: Sequence[str], output_dir: str | None, settings: StreamSettings
-) -> DataFrame:
+def keep_current(aggregated: DataFrame, name: str, output_dir: str | None, settings: StreamSettings) -> DataFrame:
     """Maintain a streaming aggregation as the live table `name` and return the table when the stream ends."""
     target = Warehouse.for_output(aggregated.sparkSession, output_dir)
-    table = LiveTable(target, name, keys, ", ".join(f"{column} {kind}" for column, kind in aggregated.dtypes))
+    table = LiveTable(target, name, ", ".join(f"{column} {kind}" for column, kind in aggregated.dtypes))
     run_stream(aggregated, name, target, settings, _stateful_sink(target, name, table.upsert), "update")
     return table.read()
 

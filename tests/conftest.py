@@ -57,7 +57,7 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Send small data down the paths of large data: many partitions, no broadcasts, tiny task limits."""
-    monkeypatch.setattr("dwellflow.operators.sizing.BROADCAST_ROWS", -1)
+    monkeypatch.setattr("dwellflow.operators.sizing.BROADCAST_BYTES", -1)
     monkeypatch.setattr("dwellflow.operators.sizing.BROADCAST_FILE_BYTES", -1)
     monkeypatch.setattr("dwellflow.operators.quantiles.SORTABLE_ROWS", 20)
     monkeypatch.setattr("dwellflow.operators.ordering.SAMPLE_ONE_IN", 1)

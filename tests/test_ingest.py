@@ -13,7 +13,7 @@ from dwellflow.plans.ingest.messages import classify_messages, impute_sale_class
 from dwellflow.plans.ingest.register import produce_register_sales
 from dwellflow.plans.ingest.scheduling import schedule_new_ads
 from dwellflow.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, at, by_key, rows_of, run_sql, stopped_at, write_tables
+from tests.support import assert_same_rows, at, by_key, rows_of, run_sql, stopped_at, write_file, write_tables
 
 SALES, LISTINGS = "dvf-property-ads", "property-ads"
 SALE = {"city_insee_code": "07001", "price": 250000, "area": 80, "rooms_count": 3, "building_type": 2}
@@ -124,6 +124,17 @@ def test_a_second_scheduler_run_publishes_nothing(spark, awkward_dir, tmp_path):
     )
 
 
+def test_each_run_sends_what_its_source_has_gained(spark, tmp_path):
+    def documents(*sightings):
+        return [{"source_id": source, "last_seen": at(second)} for source, second in sightings]
+
+    folder = write_tables(tmp_path, raw_ads=documents(("slow", 1), ("fast", 100)))
+    schedule_new_ads(spark, folder, folder)
+    gained = documents(("slow", 1.000001), ("fast", 101))
+    write_file(folder, "raw_ads", gained + documents(("slow", 1), ("fast", 50)))
+    assert_same_rows(schedule_new_ads(spark, folder, folder).select("source_id", "last_seen"), gained)
+
+
 def test_listings_arrive_once_although_each_stage_was_stopped(spark, awkward_dir, tmp_path):
     output = Warehouse(spark, str(tmp_path))
     with stopped_at("schedule_marks"):
@@ -160,9 +171,11 @@ def test_sales_can_be_sent_with_the_type_codes_of_the_ad_table(spark, awkward_di
     assert codes == {(2, 1), (1, 2), (1, 9)}
 
 
-def test_only_the_named_harvests_are_sent(spark, awkward_dir):
-    sql = f"""SELECT * FROM ({plain_sql.PRODUCE_REGISTER_SALES})
-        WHERE response_id IN (SELECT response_id FROM register_responses WHERE harvest_id IN (1, 3, 4))"""
-    expected = run_sql(awkward_dir, sql)
-    assert 0 < len(expected) < len(run_sql(awkward_dir, plain_sql.PRODUCE_REGISTER_SALES))
-    assert_same_rows(produce_register_sales(spark, awkward_dir, harvests=[1, 3, 4]), expected)
+def test_only_the_named_harvests_are_sent(spark, sample_dir):
+    sql = f"""SELECT harvest_id, s.* FROM ({plain_sql.PRODUCE_REGISTER_SALES}) s
+        JOIN register_responses USING (response_id) ORDER BY 1"""
+    sales = run_sql(sample_dir, sql)
+    first = sales[0]["harvest_id"]
+    expected = [sale for sale in sales if sale.pop("harvest_id") == first]
+    assert len(expected) < len(sales)
+    assert_same_rows(produce_register_sales(spark, sample_dir, harvests=[first]), expected)

@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import date, datetime
+from random import Random
 
 import pytest
 
@@ -21,12 +22,40 @@ def test_only_one_standard_value_is_a_document(spark):
     invalid = [None, "", " ", "{", '{"a": 1}}', '{"a": 1}]', "1, 2", "1] [2", "{} {}"]
     invalid += ["{'a': 1}", '{"a": 1,}', "{a: 1}"]
     invalid += ['{"a": 01}', '{"a": nan}', '{"a": +Infinity}', '{"a": -INF}', '{"a": "\t"}', '{"a": "\\x"}', "/**/ {}"]
-    invalid += ['{"a": 1}, {"seal": 1}', '{"a": 1}, {"seal": 1}]']
+    invalid += ['{"a": 1}, {"seal": 1}', '{"a": 1}, {"seal": 1}]}', '{"a": 1}], "items": [{"a": 1}']
     for verdict in ("document IS NOT NULL", "is_json"):
         rows = parsed(spark, valid + invalid).selectExpr("body", verdict).collect()
         assert dict(rows) == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
 
 
+def test_randomly_damaged_texts_are_judged_as_by_the_standard_library(spark):
+    random = Random(11)
+    intact = [
+        '{"v": "a\\"b\\u00e9", "w": [1, -2.5e3, true, null, {"v": NaN}], "x": "\\n"}',
+        '{"w": {"k": -Infinity}, "v": 10}',
+        '[0.5, "v", false]',
+        "12",
+    ]
+    debris = [*'{}[]",:\\ \t\n\f\0-+.e0u/é\xa0\ufeff', "", "NaN", "null", "INF", "Infinity"]
+    texts = set()
+    for text in random.choices(intact, k=6_000):
+        for _ in range(random.randint(1, 2)):
+            place = random.randint(0, len(text))
+            text = text[:place] + random.choice(debris) + text[place + random.randint(0, 1) :]
+        texts.add(text)
+
+    def judged(text):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return False, False, False, None
+        member = value.get("v") if isinstance(value, dict) else None
+        return True, True, isinstance(value, dict), member if isinstance(member, str) else None
+
+    rows = parsed(spark, texts, js.text).selectExpr("body", "document IS NOT NULL", "is_json", "is_object", "v")
+    assert [row for row in rows.collect() if row[1:] != judged(row.body)] == []
+
+
 def test_objects_are_told_from_other_values(spark):
     texts = {"{}": True, '{"seal": "wax", "v": []}': True, "[]": False, '[{"v": 1}]': False, "null": False, '""': False}
     assert dict(parsed(spark, texts).select("body", "is_object").collect()) == texts

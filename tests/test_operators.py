@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.operators.components import connected_components
 from dwellflow.operators.ids import with_ids
+from dwellflow.operators.lineage import measure
 from dwellflow.operators.ordering import OrderedGroups, adjacent, greatest, least, nearest, numbered, total
 from dwellflow.operators.quantiles import MEDIAN, exact_quantiles, interpolated, ranked
 from dwellflow.operators.sizing import as_lookup, broadcast_if_small
@@ -134,6 +135,13 @@ def test_a_side_is_broadcast_only_within_its_size_limit(spark, awkward_dir, monk
         return "BroadcastHashJoin" in capsys.readouterr().out
 
     assert is_broadcast()
-    monkeypatch.setattr("dwellflow.operators.sizing.BROADCAST_ROWS", 3)
+    monkeypatch.setattr("dwellflow.operators.sizing.BROADCAST_BYTES", 3)
     monkeypatch.setattr("dwellflow.operators.sizing.BROADCAST_FILE_BYTES", 100)
     assert not is_broadcast()
+
+
+@pytest.mark.parametrize("holder", ["text", "struct(1, text)", "array(NULL, struct(array(text)))"])
+def test_few_rows_with_long_texts_measure_large(spark, holder):
+    texts = spark.range(3).selectExpr("if(id = 0, NULL, repeat('é', 50000)) AS text")
+    _, figures = measure(texts.selectExpr(f"{holder} AS value"))
+    assert figures == {"rows": 3, "bytes": pytest.approx(200_000, abs=500)}

@@ -31,7 +31,7 @@ def scan_of(plan: str, table: str) -> str:
 def test_messages_are_judged_in_the_jvm_without_a_shuffle(spark, awkward_dir, plan_of):
     plan = plan_of(accepted_ads(judge_messages(Warehouse(spark, awkward_dir).read("ad_messages")), at()))
     assert not re.search("Exchange|Python|Arrow", plan)
-    assert plan.count("from_json(ArrayType(StructType") == 1
+    assert plan.count("from_json(StructField(items,ArrayType(StructType") == 1
 
 
 def test_a_filter_on_the_topic_reaches_the_scan_through_the_parser(spark, awkward_dir, plan_of):

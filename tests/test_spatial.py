@@ -9,7 +9,7 @@ import pytest
 from dwellflow.functions.plain_sql import HOMES, IS_PLACED, metres
 from dwellflow.plans.spatial import plain_sql
 from dwellflow.plans.spatial.centres import city_centre_from_ads
-from dwellflow.plans.spatial.neighbours import comparable_ads
+from dwellflow.plans.spatial.comparables import comparable_ads
 from dwellflow.plans.spatial.portal_clusters import cross_portal_clusters
 from dwellflow.plans.spatial.smoothing import smooth_city_prices
 from tests.support import assert_same_rows, by_key, run_sql, write_tables
@@ -36,6 +36,21 @@ def test_comparables_where_density_varies_a_millionfold(spark, as_if_large, tmp_
     assert_same_rows(comparable_ads(spark, folder), run_sql(folder, plain_sql.COMPARABLE_ADS))
 
 
+def test_comparables_on_spots_crowded_with_different_areas(spark, as_if_large, tmp_path):
+    random = Random(12)
+    homes = numbered_homes(
+        {
+            "latitude": 45 + random.choice([0, 0, 0, 0.001, 0.001, random.uniform(-0.5, 0.5)]),
+            "longitude": 1.0,
+            "area": round(random.uniform(40, 80), random.choice([0, 2, 2])),
+            "price": random.uniform(1e5, 3e5),
+        }
+        for _ in range(2_000)
+    )
+    folder = write_tables(tmp_path, property_ads=homes)
+    assert_same_rows(comparable_ads(spark, folder), run_sql(folder, plain_sql.COMPARABLE_ADS))
+
+
 @pytest.mark.parametrize(("scouts", "portals"), [(1, ["a", "b"]), (6, ["a", "b"]), (1, ["aaaac", "bbbbc"])])
 def test_clusters_stay_exact_in_crowded_cells(spark, tmp_path, monkeypatch, scouts, portals):
     monkeypatch.setattr("dwellflow.plans.spatial.portal_clusters.SCOUTS_PER_CELL", scouts)

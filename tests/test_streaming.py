@@ -10,6 +10,7 @@ import pytest
 from dwellflow.plans.market.dashboards import class_distribution
 from dwellflow.plans.market.dwellings import remove_replayed_ads
 from dwellflow.plans.monitoring.acceptance import drawn_letter_bias
+from dwellflow.sources.live_tables import read_table
 from dwellflow.sources.schemas import FULL_AD_SCHEMA
 from dwellflow.sources.warehouse import Warehouse
 from dwellflow.streaming import plain_sql
@@ -58,7 +59,7 @@ def run_in_instalments(spark, tmp_path, job, source, sink):
 def test_instalments_and_a_replay_do_not_change_the_result(
     spark, awkward_dir, tmp_path, monkeypatch, job, source, sink
 ):
-    monkeypatch.setattr("dwellflow.streaming.runner.COMPACT_AFTER_PARTS", 2)
+    monkeypatch.setattr("dwellflow.sources.live_tables.COMPACT_AFTER_PARTS", 2)
     result, _ = run_in_instalments(spark, tmp_path, job, source, sink)
     assert_same_rows(result, run_sql(awkward_dir, getattr(plain_sql, job.__name__.upper())))
 
@@ -167,6 +168,7 @@ def test_a_late_item_joins_two_bursts(spark, tmp_path):
     assert [tuple(burst) for burst in stream_crawl_sessions(spark, folder, folder).collect()] == [
         ("alpha", at(0), at(1200), 3, 0.15)
     ]
+    assert [burst.item_count for burst in read_table(Warehouse(spark, folder), "crawl_bursts").collect()] == [3]
 
 
 def test_a_known_greatest_delay_keeps_all_pairs(spark, awkward_dir, tmp_path):
