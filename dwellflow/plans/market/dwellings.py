@@ -21,8 +21,10 @@ def remove_replayed_ads(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     ads = Warehouse(spark, data_dir).read(AD_TABLE, FULL_AD_SCHEMA)
     extras = ads.drop("inserted_at", "ad_id", *AD_FIELDS).columns
+    # This aggregation sorts, and the date tells most ads apart at the first comparison.
+    identity = sorted(AD_FIELDS, key=lambda name: name != "publication_date")
     compacted = (
-        ads.groupBy(*AD_FIELDS)
+        ads.groupBy(*identity)
         .agg(
             F.min(F.struct("inserted_at", "ad_id", *extras)).alias("first"),
             F.count("*").alias("copy_count"),

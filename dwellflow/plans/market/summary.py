@@ -19,15 +19,21 @@ _SUMMARY = """month_start date, department_code string, is_rental boolean, energ
 
 
 def refresh_market_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, first_load_until: str = "2025-06-01"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_load_until: str = "2025-06-01",
+    rebuild: bool = False,
 ) -> DataFrame:
     """Bring the market summary up to date by merging in the ads stored since its last refresh, late ones too.
 
-    If there is no summary yet, it is first built from the ads stored before `first_load_until`.
+    If there is no summary yet, it is first built from the ads stored before `first_load_until`. A merge sees
+    only newer insert times, so `rebuild` the summary after ads were edited, deleted or imported with old ones.
     ``new_ad_count`` counts what the latest merge added.
     """
     data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
-    if not target.has(SUMMARY_TABLE):
+    if rebuild or not target.has(SUMMARY_TABLE):
         build_summary(data, target, datetime.fromisoformat(first_load_until))
     return merge_new_ads(data, target).drop("read_until")
 

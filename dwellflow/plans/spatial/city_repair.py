@@ -31,7 +31,7 @@ def nearest_city_repair(spark: SparkSession, data_dir: str, *, radius_m: int = C
         .where("fault IS NOT NULL")
     )
     # Spots are small but costly to search, so they are kept from being coalesced into a few tasks.
-    spots = faulty.select(*_SPOT).distinct().repartition(spark.sparkContext.defaultParallelism, *_SPOT)
+    spots = faulty.select(*_SPOT).distinct().repartition(2 * spark.sparkContext.defaultParallelism, *_SPOT)
     proposals = _nearest_cities(spots, cities.where(is_placed()), radius_m)
     return faulty.join(proposals, _SPOT, "left").drop(*_SPOT)
 

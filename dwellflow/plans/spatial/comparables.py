@@ -4,7 +4,8 @@ Three reductions keep the work per home level however dense a city is, and none
 
 - Homes equal in all that matters form a *site*, which is searched once and offers only its five smallest ids.
 - Each site searches only as far as five comparables are known to lie, its *reach*.
-- A spot that holds many sites, such as a city's centre, keeps only the offers that some search could choose.
+- A spot that holds many sites, such as a city's centre, is searched for as one row, so that its own sites never
+  meet each other. To the others it shows only the offers that some search could choose.
 """
 
 from collections.abc import Iterable
@@ -52,12 +53,18 @@ def comparable_ads(spark: SparkSession, data_dir: str) -> DataFrame:
         sides="collect_set(side)",
         has_crowds=f"bool_or(site_count > {CROWDED_SITES})",
     )
+    sides = figures["sides"] or _CUBE_SIDES
     if figures["has_crowds"]:
-        offers = _thinned(offers, as_lookup(sites.where(f"site_count > {CROWDED_SITES}").select(*_SPOT).distinct()))
+        crowds = as_lookup(sites.where(f"site_count > {CROWDED_SITES}").select(*_SPOT).distinct())
+        of_crowds = as_lookup(_thinned(offers.join(crowds, _SPOT, "left_semi")))
+        candidates = _in_reach(sites, offers.join(crowds, _SPOT, "left_anti").hint("merge"), sides)
+        candidates = candidates.unionByName(_in_reach(sites, crowds, sides).join(of_crowds, _SPOT))
+    else:
+        candidates = _in_reach(sites, offers.hint("merge"), sides)
 
     closest_first = Window.partitionBy("site_id").orderBy("metres", "ad_id")
     valued_sites = (
-        _offers_in_reach(sites, offers, figures["sides"] or _CUBE_SIDES)
+        candidates.where(f"greatest(area, own_area) <= {COMPARABLE_AREA_RATIO}D * least(area, own_area)")
         .withColumn("rank", F.row_number().over(closest_first))
         .where(f"rank <= {COMPARABLES}")
         .groupBy("site_id")
@@ -97,8 +104,8 @@ def _reach_of_spots(sites: DataFrame) -> DataFrame:
     )
 
 
-def _thinned(offers: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The offers without those at `crowded` spots that five smaller ids of the same spot always beat.
+def _thinned(offers: DataFrame) -> DataFrame:
+    """The offers without those that five smaller ids of the same spot always beat.
 
     A search that admits an offer also admits all of its band below it, or all above it. So five smaller ids on
     each side rule the offer out. They are found as the least id of each of five lanes into which a hash deals the ids.
@@ -106,32 +113,31 @@ def _thinned(offers: DataFrame, crowded: DataFrame) -> DataFrame:
     lanes = [least(F.expr(f"if(pmod(hash(ad_id), {COMPARABLES}) = {n}, ad_id, NULL)")) for n in range(COMPARABLES)]
     below, above = ({f"{side}_{n}": lane for n, lane in enumerate(lanes)} for side in ("below", "above"))
     is_beaten = " AND ".join(f"{rival} < ad_id" for rival in [*below, *above])
-    by_area = OrderedGroups.of(offers.join(crowded, _SPOT, "left_semi"), _SPOT, ["area", "ad_id"])
-    unbeaten = by_area.scan(before=below, after=above).rows.where(f"({is_beaten}) IS NOT TRUE")
-    return offers.join(crowded, _SPOT, "left_anti").unionByName(unbeaten.select(*offers.columns))
+    by_area = OrderedGroups.of(offers, _SPOT, ["area", "ad_id"]).scan(before=below, after=above)
+    return by_area.rows.where(f"({is_beaten}) IS NOT TRUE").select(*offers.columns)
 
 
-def _offers_in_reach(sites: DataFrame, offers: DataFrame, sides: Iterable[int]) -> DataFrame:
-    """The comparable offers within each site's reach, with their distance in whole ``metres``."""
-    # One number per cube sorts much faster than its parts, and the filters below decide in any case.
-    place = F.xxhash64(*_KIND, "band", "side", "cube").alias("place")
+def _in_reach(sites: DataFrame, targets: DataFrame, sides: Iterable[int]) -> DataFrame:
+    """Each site with the offers or spots of a fitting band within its reach, and their distance in whole ``metres``."""
+    # One number per cube sorts much faster than its parts, and the filters decide in any case.
+    place = F.xxhash64(*_KIND, "band_pair", "side", "cube").alias("place")
     # Bands are joined in twos, so that the three which a search spans cost it only two copies.
     smallest, largest = (f"shiftright({_area_band('area', shift)}, 1)" for shift in (-1.000001, 1.000001))
     searches = (
         with_cubes_around(sites.withColumn("origin", point()), "origin", "reach", "side")
-        .withColumn("band", F.expr(f"explode(sequence({smallest}, {largest}))"))
+        .withColumn("band_pair", F.expr(f"explode(sequence({smallest}, {largest}))"))
         .select(place, *_KIND, "site_id", "origin", "reach", F.col("area").alias("own_area"))
     )
     shelves = (
-        offers.withColumns({"point": point(), "band": F.shiftright("band", 1)})
+        targets.withColumns({"point": point(), "band_pair": F.shiftright("band", 1)})
         .withColumn("side", F.explode(F.lit(sorted(sides))))
         .withColumn("cube", cube("point", "side"))
-        .select(place, *_KIND, "point", "area", "ad_id", "unit_price")
+        .select(place, "point", *targets.columns)
     )
-    is_similar = F.expr(f"greatest(area, own_area) <= {COMPARABLE_AREA_RATIO}D * least(area, own_area)")
+    metres = (distance_m("origin", "point") + 0.5).cast("int").alias("metres")
     pairs = (
-        searches.join(shelves.hint("merge"), ["place", *_KIND])
-        .where(is_similar & (chord_m("origin", "point") <= F.col("reach")))
-        .select("site_id", "ad_id", "unit_price", (distance_m("origin", "point") + 0.5).cast("int").alias("metres"))
+        searches.join(shelves, ["place", *_KIND])
+        .where(chord_m("origin", "point") <= F.col("reach"))
+        .select("site_id", "own_area", *targets.columns, metres)
     )
     return evaluate_once(pairs, "metres").where(f"metres BETWEEN 1 AND {COMPARABLE_RADIUS_M}")
