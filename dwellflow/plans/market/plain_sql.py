@@ -164,8 +164,8 @@ FROM prices JOIN {CITY_CODES} USING (city_insee_code) GROUP BY 1, 2, 3
 """
 
 REMOVE_REPLAYED_ADS = f"""
-SELECT ad_id, {AD_FIELDS}, inserted_at, count(*) OVER copies AS copy_count, max(inserted_at)
-    OVER copies AS last_inserted_at
+SELECT ad_id, {AD_FIELDS}, inserted_at, count(*) OVER copies AS copy_count,
+    max(inserted_at) OVER copies AS last_inserted_at
 FROM property_ads WINDOW copies AS (PARTITION BY {AD_FIELDS})
 QUALIFY row_number() OVER (copies ORDER BY inserted_at, ad_id) = 1
 """
@@ -174,8 +174,8 @@ _SIGHTINGS = f"""(
     SELECT *, lag(price) OVER history AS price_before, lag(publication_date) OVER history AS seen_before
     FROM (
         SELECT *, min(ad_id) OVER (
-            PARTITION BY city_insee_code, building_type, is_rental, area, rooms_count, latitude,
-            longitude) AS dwelling_id
+            PARTITION BY city_insee_code, building_type, is_rental, area, rooms_count, latitude, longitude
+        ) AS dwelling_id
         FROM {FINITE_ADS} WHERE {IS_PLACED})
     WINDOW history AS (PARTITION BY dwelling_id ORDER BY publication_date, ad_id))"""
 

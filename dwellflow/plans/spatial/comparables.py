@@ -23,16 +23,20 @@ from dwellflow.sources.warehouse import Warehouse
 COMPARABLES = 5
 COMPARABLE_RADIUS_M = 2_000
 COMPARABLE_AREA_RATIO = 1.25
-# With more sites than this in one band of areas, a spot's offers are thinned out.
+# With more sites than this in one band of areas and within about a metre, a spot is crowded.
 CROWDED_SITES = 64
 
 # A search uses the smallest of these cubes, in metres, whose side is at least twice its reach.
-_CUBE_SIDES = (4, 16, 64, 256, 1_024, 4_096)
-_CURVE_NEIGHBOURS = 6
+_CUBE_SIDES = (16, 64, 256, 1_024, 4_096)
+# Reaches are worked out per *patch* of the map; no patch measures more than the given metres across.
+_PATCHES_PER_DEGREE, _PATCH_M = 100_000, 1.6
+# Which patches ahead and behind on the curve are looked at. The far ones serve where every patch is filled.
+_CURVE_STEPS = (1, 2, 3, 4, 16, 32, 48)
 
 _KIND = ["building_type", "is_rental"]
 _SITE = [*_KIND, "latitude", "longitude", "area"]
 _SPOT = [*_KIND, "band", "latitude", "longitude"]
+_PATCH = [*_KIND, "band", "latitude_patch", "longitude_patch"]
 
 
 def comparable_ads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +50,11 @@ def comparable_ads(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(f"rank <= {COMPARABLES}")
         .selectExpr(*_SITE, "ad_id", "unit_price", "rank", f"{_area_band('area')} AS band")
     )
-    sites = offers.where("rank = 1").selectExpr(*_SPOT, "area", "ad_id AS site_id")
+    patch = [f"int(rint({axis} * {_PATCHES_PER_DEGREE})) AS {axis}_patch" for axis in ("latitude", "longitude")]
+    sites = offers.where("rank = 1").selectExpr(*_SPOT, *patch, "area", "ad_id AS site_id")
     side = " ".join(f"WHEN 2 * reach <= {side} THEN {side}" for side in _CUBE_SIDES)
     sites, figures = measure(
-        sites.join(_reach_of_spots(sites), _SPOT).selectExpr("*", f"CASE {side} END AS side"),
+        sites.join(_reaches(sites), _PATCH).selectExpr("*", f"CASE {side} END AS side"),
         sides="collect_set(side)",
         has_crowds=f"bool_or(site_count > {CROWDED_SITES})",
     )
@@ -84,23 +89,26 @@ def _area_band(area: str, shift: float = 0.0) -> str:
     return f"int(floor((log({COMPARABLE_AREA_RATIO}D, {area}) + {shift}D) * 1.000001D))"
 
 
-def _reach_of_spots(sites: DataFrame) -> DataFrame:
-    """Per spot and band, its ``site_count`` and a ``reach`` that holds five comparables, or else the full radius.
+def _reaches(sites: DataFrame) -> DataFrame:
+    """Per patch and band, its ``site_count`` and a ``reach`` that holds five comparables, or else the full radius.
 
-    Any five other spots of the band prove such a reach; the neighbours along a Z-order curve prove a tight one.
+    Any five patches of the band that are clearly apart from this one prove such a reach, and the neighbours along
+    a Z-order curve prove a tight one.
     """
-    spots = sites.groupBy(*_SPOT).agg(F.count("*").alias("site_count")).withColumn("point", point())
-    in_order = with_z_order(spots, "curve").repartitionByRange(*_KIND, "band", "curve")
-    stretches = in_order.withColumn("stretch", F.spark_partition_id())
-    along_curve = Window.partitionBy("stretch", *_KIND, "band").orderBy("curve", "latitude", "longitude")
-    steps = [step for step in range(-_CURVE_NEIGHBOURS, _CURVE_NEIGHBOURS + 1) if step]
+    centre = {axis: F.col(f"{axis}_patch") / _PATCHES_PER_DEGREE for axis in ("latitude", "longitude")}
+    patches = sites.groupBy(*_PATCH).agg(F.count("*").alias("site_count")).withColumns(centre)
+    in_order = with_z_order(patches, "curve").repartitionByRange(*_KIND, "band", "curve")
+    stretches = in_order.withColumns({"stretch": F.spark_partition_id(), "point": point()})
+    along_curve = Window.partitionBy("stretch", *_KIND, "band").orderBy("curve")
+    steps = [sign * step for step in _CURVE_STEPS for sign in (-1, 1)]
     neighbours = {f"neighbour_{index}": F.lead("point", step).over(along_curve) for index, step in enumerate(steps)}
-    fifth = f"get(sort_array(filter(chords, metres -> metres >= 1)), {COMPARABLES - 1})"
-    # One metre more takes in all that ties with the fifth once distances are rounded.
+    # Half a metre rounds to one. One metre more takes in all that ties with the fifth once distances are rounded.
+    fifth = f"get(sort_array(filter(chords, metres -> metres >= 0.5D + {_PATCH_M}D)), {COMPARABLES - 1})"
     return (
         stretches.withColumns(neighbours)
         .withColumn("chords", F.array(*[chord_m("point", name) for name in neighbours]))
-        .selectExpr(*_SPOT, "site_count", f"least({fifth}, {COMPARABLE_RADIUS_M}) + 1 AS reach")
+        .transform(evaluate_once, "chords")
+        .selectExpr(*_PATCH, "site_count", f"least({fifth} + {_PATCH_M}D, {COMPARABLE_RADIUS_M}) + 1 AS reach")
     )
 
 

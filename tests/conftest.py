@@ -8,7 +8,7 @@ import pytest
 
 from dwellflow.session import open_session
 from tests.awkward_tables import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import large_data_paths, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -55,13 +55,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small data down the paths of large data: many partitions, no broadcasts, tiny task limits."""
-    monkeypatch.setattr("dwellflow.operators.sizing.BROADCAST_BYTES", -1)
-    monkeypatch.setattr("dwellflow.operators.sizing.BROADCAST_FILE_BYTES", -1)
-    monkeypatch.setattr("dwellflow.operators.quantiles.SORTABLE_ROWS", 20)
-    monkeypatch.setattr("dwellflow.operators.ordering.SAMPLE_ONE_IN", 1)
-    monkeypatch.setattr("dwellflow.operators.ordering.SAMPLES_PER_SLICE", 3)
-    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+def as_if_large(spark):
+    with large_data_paths(spark):
         yield

@@ -107,6 +107,19 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Send small data down the paths of large data: many partitions, no broadcasts, tiny task limits."""
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, large):
+        patch.setattr("dwellflow.operators.sizing.BROADCAST_BYTES", -1)
+        patch.setattr("dwellflow.operators.sizing.BROADCAST_FILE_BYTES", -1)
+        patch.setattr("dwellflow.operators.quantiles.SORTABLE_ROWS", 20)
+        patch.setattr("dwellflow.operators.ordering.SAMPLE_ONE_IN", 1)
+        patch.setattr("dwellflow.operators.ordering.SAMPLES_PER_SLICE", 3)
+        yield
+
+
 @contextmanager
 def stopped_at(table: str, *, after_writing: bool = False) -> Iterator[None]:
     """The job in the block dies when it appends to the table, just before or just after the write."""

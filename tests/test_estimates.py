@@ -38,10 +38,10 @@ def test_quantiles_are_within_one_percent_of_rank(spark, folder):
 def test_distinct_dwellings_are_within_four_percent(spark, folder):
     key = ("energy_class", "period_label")
     sql = f"""SELECT {ENERGY_CLASS}, period_label, count(*) AS ads,
-            count(DISTINCT (city_insee_code, building_type, is_rental, area, rooms_count, latitude,
-            longitude)) AS dwellings
-        FROM (SELECT *, unnest([strftime(publication_date, '%Y-%m'), strftime(publication_date, '%Y'),
-            'all']) AS period_label
+            count(DISTINCT (city_insee_code, building_type, is_rental, area, rooms_count, latitude, longitude))
+                AS dwellings
+        FROM (SELECT *,
+                unnest([strftime(publication_date, '%Y-%m'), strftime(publication_date, '%Y'), 'all']) AS period_label
             FROM property_ads) GROUP BY 1, 2"""
     exact, result = by_key(run_sql(folder, sql), *key), by_key(approx_distinct_dwellings(spark, folder), *key)
     assert {group: (row["ad_count"], row["dwelling_estimate"]) for group, row in result.items()} == {
@@ -52,9 +52,8 @@ def test_distinct_dwellings_are_within_four_percent(spark, folder):
 def test_busy_cities_are_found_and_quiet_ones_are_not(spark, folder):
     key = ("route", "city_insee_code")
     sql = f"""WITH {JUDGED_MESSAGES} SELECT if(is_sale, 'sale', 'listing') AS route, city_insee_code,
-        count(*) AS messages,
-        (sum(messages) OVER (PARTITION BY route))::BIGINT AS total FROM judged WHERE city_insee_code <> ''
-        GROUP BY 1, 2"""
+        count(*) AS messages, (sum(messages) OVER (PARTITION BY route))::BIGINT AS total
+        FROM judged WHERE city_insee_code <> '' GROUP BY 1, 2"""
     exact, result = by_key(run_sql(folder, sql), *key), by_key(approx_busiest_cities(spark, folder), *key)
     assert {city for city, row in exact.items() if row["messages"] >= 0.01 * row["total"]} <= result.keys()
     for city, row in result.items():
@@ -64,8 +63,8 @@ def test_busy_cities_are_found_and_quiet_ones_are_not(spark, folder):
 
 
 def test_the_map_sample_is_fair_weighted_and_repeatable(spark, folder):
-    sql = f"""SELECT ad_id, coalesce(department_code, 'unknown') AS department, {ENERGY_CLASS}, count(*)
-        OVER peers AS size,
+    sql = f"""SELECT ad_id, coalesce(department_code, 'unknown') AS department, {ENERGY_CLASS},
+            count(*) OVER peers AS size,
             (row_number() OVER (peers ORDER BY ad_id) - 0.5) / size AS position
         FROM property_ads LEFT JOIN {CITY_CODES} USING (city_insee_code) WHERE {IS_PLACED}
         WINDOW peers AS (PARTITION BY department, energy_class)"""

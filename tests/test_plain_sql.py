@@ -1,12 +1,14 @@
 """Every job whose result plain SQL can state returns just that, on ordinary, awkward and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from dwellflow.catalog import Job, all_jobs
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, large_data_paths, rows_of, run_sql
 
 
 def plain_sql(job: Job) -> str | None:
@@ -18,22 +20,48 @@ JOBS = all_jobs()
 STATED = {name: sql for name, job in JOBS.items() if (sql := plain_sql(job))}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    expected = run_sql(sample_dir, STATED[name])
-    result = JOBS[name](spark, sample_dir)
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+def run_selected_jobs(request, spark, folder: str) -> Iterator[dict[str, Future]]:
+    """Start the jobs of a test class a few at a time, since one alone leaves most cores idle on small tables."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job: rows_of(job(spark, folder)), JOBS[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_on_the_paths_of_large_data(spark, awkward_dir, as_if_large, name):
-    expected = run_sql(awkward_dir, STATED[name])
-    assert expected
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+@pytest.fixture(scope="class")
+def sample_results(request, spark, sample_dir):
+    yield from run_selected_jobs(request, spark, sample_dir)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    expected = run_sql(empty_dir, STATED[name]) if name in STATED else []
-    assert rows_of(JOBS[name](spark, empty_dir)) == expected
+@pytest.fixture(scope="class")
+def awkward_results(request, spark, awkward_dir):
+    with large_data_paths(spark):
+        yield from run_selected_jobs(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="class")
+def empty_results(request, spark, empty_dir):
+    yield from run_selected_jobs(request, spark, empty_dir)
+
+
+class TestSampleTables:
+    @pytest.mark.parametrize("name", STATED)
+    def test_rows_and_column_order(self, sample_results, sample_dir, name):
+        expected, rows = run_sql(sample_dir, STATED[name]), sample_results[name].result()
+        assert list(rows[0]) == list(expected[0])
+        assert_same_rows(rows, expected)
+
+
+class TestAwkwardTables:
+    @pytest.mark.parametrize("name", STATED)
+    def test_rows_on_the_paths_of_large_data(self, awkward_results, awkward_dir, name):
+        expected = run_sql(awkward_dir, STATED[name])
+        assert expected
+        assert_same_rows(awkward_results[name].result(), expected)
+
+
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", JOBS)
+    def test_rows(self, empty_results, empty_dir, name):
+        expected = run_sql(empty_dir, STATED[name]) if name in STATED else []
+        assert empty_results[name].result() == expected
