@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, with the job's own parameters as options, and two that move tables."""
+"""The command line: one subcommand per job, with the job's own parameters as options, and three for tables."""
 
 import argparse
 import dataclasses
@@ -41,8 +41,10 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         _add_job_options(add_command(name, inspect.getdoc(job), partial(_run_job, job)), job)
     importing = add_command("import_table", "Append an outside source to an input table.", _run_import)
     exporting = add_command("export_table", "Write a table to an outside sink.", _run_export)
-    for command in (importing, exporting):
+    compacting = add_command("compact_table", "Rewrite the many small parts of a table as one.", _run_compaction)
+    for command in (importing, exporting, compacting):
         command.add_argument("table", help="the name of the table")
+    for command in (importing, exporting):
         command.add_argument("--format", required=True, help="a Spark data source, such as json, csv or jdbc")
         _add_pairs(command, "--option", "an option of that data source, such as its path or url")
     importing.add_argument("--label", help="skip the import if one with this label was completed")
@@ -81,6 +83,10 @@ def _run_export(spark: SparkSession, given: dict) -> None:
     export_rows(rows, given["format"], dict(given["option"]), given["append"])
 
 
+def _run_compaction(spark: SparkSession, given: dict) -> None:
+    Warehouse(spark, given["data_dir"]).compact(given["table"])
+
+
 def _optional_parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 

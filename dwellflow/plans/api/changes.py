@@ -54,7 +54,7 @@ def apply_ad_requests(
     An update recomputes the scores but leaves the price per square metre as first stored, unless
     `refresh_unit_prices` is set. Refused calls go to ``refused_ad_calls``.
     """
-    data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir).watching(AD_TABLE)
     # Rows that an earlier merge wrote carry their first price per square metre; for others it is derived.
     stored = data.read(AD_TABLE, FULL_AD_SCHEMA)
     first_price = F.when(F.isnull("last_change"), price_per_m2()).otherwise(F.col("price_per_m2"))
@@ -77,7 +77,7 @@ def apply_report_requests(spark: SparkSession, data_dir: str, output_dir: str |
 
     A call reaches only reports of its own kind. Refused calls go to ``refused_report_calls``.
     """
-    data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir).watching(REPORT_TABLE)
     calls = checked_calls(data.read(REQUEST_TABLE), REPORTS).selectExpr("*", f"{REPORT_KIND} AS report_kind")
     merge = merge_calls(data.read(REPORT_TABLE), calls, ["report_id", "report_kind"], body_fields(REPORTS))
     return store_merge(data, target, {"refused_report_calls": merge.refused, REPORT_TABLE: merge.table})[REPORT_TABLE]

@@ -25,7 +25,7 @@ def store_crawl_runs(spark: SparkSession, data_dir: str, output_dir: str | None
     Even an empty or unfinished run wipes its source, so only the run that started last counts. Closed runs
     are reported. Returns the stored documents, flattened, with ``is_new`` set on the crawled ones.
     """
-    data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir).watching(DOCUMENT_TABLE)
     events = data.read(CRAWL_TABLE)
     runs, figures = measure(_runs(events))
     last_runs = broadcast_if_fits(

@@ -19,6 +19,7 @@ def remove_replayed_ads(spark: SparkSession, data_dir: str, output_dir: str | No
 
     The written table also keeps what other jobs have stored with that ad, such as the mark on drawn letters.
     """
+    target = Warehouse.for_output(spark, output_dir).watching(AD_TABLE)
     ads = Warehouse(spark, data_dir).read(AD_TABLE, FULL_AD_SCHEMA)
     extras = ads.drop("inserted_at", "ad_id", *AD_FIELDS).columns
     # This aggregation sorts, and the date tells most ads apart at the first comparison.
@@ -32,7 +33,7 @@ def remove_replayed_ads(spark: SparkSession, data_dir: str, output_dir: str | No
         )
         .select("first.*", *AD_FIELDS, "copy_count", "last_inserted_at")
     )
-    written = Warehouse.for_output(spark, output_dir).replace(AD_TABLE, compacted)
+    written = target.replace(AD_TABLE, compacted)
     return written.select("ad_id", *AD_FIELDS, "inserted_at", "copy_count", "last_inserted_at")
 
 

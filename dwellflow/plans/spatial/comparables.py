@@ -24,7 +24,7 @@ COMPARABLES = 5
 COMPARABLE_RADIUS_M = 2_000
 COMPARABLE_AREA_RATIO = 1.25
 # With more sites than this in one band of areas and within about a metre, a spot is crowded.
-CROWDED_SITES = 64
+CROWDED_SITES = 200
 
 # A search uses the smallest of these cubes, in metres, whose side is at least twice its reach.
 _CUBE_SIDES = (16, 64, 256, 1_024, 4_096)

@@ -8,12 +8,12 @@ A table starts as an optional extract ``<name>.parquet``. Each write adds one fo
 A part is written under a hidden name and renamed when it is complete, so a job that stops midway
 leaves the table as it was. A write whose label is already there is skipped, so a replay adds nothing.
 The output folder of one job is thus a valid input folder for the next. Several jobs may append to a
-table at once, but nothing else may write to it while one job replaces it.
+table at once. A job that rewrites such a table watches it, and fails rather than lose what they add meanwhile.
 """
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple, Self
 from uuid import uuid4
@@ -56,16 +56,21 @@ class Draft(NamedTuple):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under one folder."""
+    """The tables under one folder. `watched` holds the parts that some of them had at an earlier moment."""
 
     spark: SparkSession
     root: str
+    watched: Mapping[str, list[Part]] = field(default_factory=dict)
 
     @classmethod
     def for_output(cls, spark: SparkSession, root: str | None) -> Self:
         """The warehouse at `root`, or a new one on shared storage if none is named."""
         return cls(spark, root or new_work_folder(spark))
 
+    def watching(self, table: str) -> Self:
+        """The same warehouse, but one that refuses to replace the table if it is written to from now on."""
+        return type(self)(self.spark, self.root, {**self.watched, table: self.live_parts(table)})
+
     def path(self, *names: str) -> str:
         """A path below the folder."""
         return "/".join([str(self.root).rstrip("/"), *names])
@@ -116,7 +121,7 @@ class Warehouse:
         self, table: str, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make the rows the whole content of a table, at most once per label, and return them as stored."""
-        return self._publish(self._draft(table, rows, label, partition_by), "full")
+        return self._supersede([self._draft(table, rows, label, partition_by)])[table]
 
     def replace_all(self, tables: Mapping[str, DataFrame], label: str | None = None) -> dict[str, DataFrame]:
         """Replace several tables and return them as stored.
@@ -124,7 +129,13 @@ class Warehouse:
         They are written side by side, and none is renamed into place before all are complete.
         """
         drafts = concurrently(self.spark, *[partial(self._draft, table, rows, label) for table, rows in tables.items()])
-        return {draft.table: self._publish(draft, "full") for draft in drafts}
+        return self._supersede(drafts)
+
+    def compact(self, table: str) -> None:
+        """Rewrite the many small parts that a stream leaves as one, with every column that any of them has."""
+        guarded = self.watching(table)
+        if len(paths := self._live_paths(table)) > 1:
+            guarded.replace(table, self.spark.read.option("mergeSchema", True).parquet(*paths).hint("rebalance"))
 
     def _newest_parts(self, table: str, label: str = "*") -> Iterator[Part]:
         for name in files.names_matching(self.spark, self.path(table, f"{'[0-9]' * _DIGITS}-{{add,full}}-{label}")):
@@ -148,6 +159,12 @@ class Warehouse:
         rows.write.partitionBy(*partition_by).parquet(path)
         return Draft(table, label or uuid4().hex, rows.schema, path)
 
+    def _supersede(self, drafts: Sequence[Draft]) -> dict[str, DataFrame]:
+        for table in self.watched.keys() & {draft.table for draft in drafts}:
+            if self.live_parts(table) != self.watched[table]:
+                raise RuntimeError(f"another job wrote to {table} meanwhile; nothing was replaced")
+        return {draft.table: self._publish(draft, "full") for draft in drafts}
+
     def _publish(self, draft: Draft, kind: str) -> DataFrame:
         if draft.path:
             latest = next(self._newest_parts(draft.table), None)

@@ -61,6 +61,25 @@ def test_tables_that_belong_together_are_replaced_only_if_all_were_written(spark
     assert sources_in(store) == ["old"]
 
 
+def test_a_rewrite_does_not_lose_rows_that_were_appended_meanwhile(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path))
+    store.append(MARKS, marks(spark, "old"))
+    rewriter, rewritten = store.watching(MARKS), store.read(MARKS)
+    store.append(MARKS, marks(spark, "meanwhile"))
+    with pytest.raises(RuntimeError, match=MARKS):
+        rewriter.replace_all({"other": rewritten, MARKS: rewritten})
+    assert sources_in(store) == ["meanwhile", "old"] and not store.has("other")
+
+
+def test_compacting_keeps_all_rows_columns_and_labels(spark, tmp_path):
+    write_file(tmp_path, MARKS, [{"source_id": "extract"}])
+    store = Warehouse(spark, str(tmp_path))
+    store.append(MARKS, marks(spark, "noted").selectExpr("*", "'extra' AS note"), "batch-1")
+    store.compact(MARKS)
+    assert [part.kind for part in store.live_parts(MARKS)] == ["full"] and store.holds(MARKS, "batch-1")
+    assert dict(store.read(MARKS, "source_id string, note string").collect()) == {"extract": None, "noted": "extra"}
+
+
 def test_a_label_cannot_lead_out_of_its_table(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         Warehouse(spark, str(tmp_path)).append(MARKS, marks(spark, "any"), "../elsewhere")

@@ -36,7 +36,8 @@ def test_comparables_where_density_varies_a_millionfold(spark, as_if_large, tmp_
     assert_same_rows(comparable_ads(spark, folder), run_sql(folder, plain_sql.COMPARABLE_ADS))
 
 
-def test_comparables_on_spots_crowded_with_different_areas(spark, as_if_large, tmp_path):
+def test_comparables_on_spots_crowded_with_different_areas(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr("dwellflow.plans.spatial.comparables.CROWDED_SITES", 64)
     random = Random(12)
     homes = numbered_homes(
         {
