@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from dwellflow.session import checkpoint_folder
 
@@ -46,7 +46,7 @@ def _bytes(value: str, kind: DataType) -> str:
             content = " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
         case ArrayType():
             content = f"coalesce(aggregate({value}, 0L, (size, item) -> size + {_bytes('item', kind.elementType)}), 0)"
-        case StringType():
+        case StringType() | BinaryType():
             content = f"coalesce(octet_length({value}), 0)"
         case _:
             return _WORD

@@ -3,8 +3,10 @@
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from io import BytesIO
 from pathlib import Path
 from uuid import uuid4
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dwellflow.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULTS = {
@@ -57,6 +61,19 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{checkpoint_folder(spark)}/output-{uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let executors import this library, once per application. An archive given to ``--py-files`` is there already."""
+    package = Path(__file__).parent
+    archive_path = f"{checkpoint_folder(spark)}/{package.name}-sources.zip"
+    if not package.is_dir() or files.exists(spark, archive_path):
+        return
+    with ZipFile(content := BytesIO(), "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    files.create(spark, archive_path, content.getvalue())
+    spark.sparkContext.addPyFile(archive_path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

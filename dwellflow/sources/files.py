@@ -28,6 +28,16 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"could not publish {path}; is another job writing the same table?")
 
 
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, whose name must be free."""
+    system, location = _open(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def behind(rows: DataFrame, at_most: int) -> list[str] | None:
     """The URIs of the files that the rows are read from, or None if there are more than that many."""
     uris = rows._jdf.inputFiles()
