@@ -5,7 +5,8 @@ from collections.abc import Sequence
 import numpy as np
 
 _BYTE_VALUES = 256
-_INFERENCE_WINDOWS = 96
+_BATCH = 96
+_LEARNING_RATE = 0.03
 
 
 class ByteNetwork:
@@ -21,7 +22,8 @@ class ByteNetwork:
         feature_count = len(widths) * filters_per_width
         self.kernels = [drawn(0.3 / width**0.5, width, _BYTE_VALUES, filters_per_width) for width in widths]
         self.thresholds = np.zeros(feature_count, np.float32)
-        self.weights, self.biases = drawn(feature_count**-0.5, feature_count, class_count), np.zeros(class_count, np.float32)
+        self.weights = drawn(feature_count**-0.5, feature_count, class_count)
+        self.biases = np.zeros(class_count, np.float32)
 
     @property
     def parameters(self) -> list[np.ndarray]:
@@ -30,8 +32,8 @@ class ByteNetwork:
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """For each window, the probability of each class. Windows go through in batches that fit the cache."""
         pooled = np.empty((len(windows), len(self.thresholds)), self.thresholds.dtype)
-        for first in range(0, len(windows), _INFERENCE_WINDOWS):
-            batch = slice(first, first + _INFERENCE_WINDOWS)
+        for first in range(0, len(windows), _BATCH):
+            batch = slice(first, first + _BATCH)
             pooled[batch] = np.hstack([responses.max(axis=0) for responses in self._responses(windows[batch])])
         return self._head(pooled)[1]
 
@@ -52,17 +54,14 @@ class ByteNetwork:
             kernel_gradients.append(gradient)
         return [*kernel_gradients, feature_errors.sum(axis=0), features.T @ errors, errors.sum(axis=0)]
 
-    def train(
-        self, windows: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator,
-        batch_size: int = 96, learning_rate: float = 0.03,
-    ) -> None:
+    def train(self, windows: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator) -> None:
         """Adam with a falling rate. Some windows of each batch are cut short, so that short texts are learnt too."""
         means, squares = ([np.zeros_like(each) for each in self.parameters] for _ in range(2))
         length = windows.shape[1]
         for step in range(1, steps + 1):
-            chosen = random.integers(len(windows), size=batch_size)
-            batch = windows[chosen] * (np.arange(length) < random.integers(length // 8, 3 * length, (batch_size, 1)))
-            rate = learning_rate * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+            chosen = random.integers(len(windows), size=_BATCH)
+            batch = windows[chosen] * (np.arange(length) < random.integers(length // 8, 3 * length, (_BATCH, 1)))
+            rate = _LEARNING_RATE * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             gradients = self.gradients(batch, labels[chosen])
             for parameter, gradient, mean, square in zip(self.parameters, gradients, means, squares, strict=True):
                 mean += 0.1 * (gradient - mean)

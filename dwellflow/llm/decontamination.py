@@ -69,7 +69,8 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
 def plain_words(texts: pa.Array) -> Ragged:
     """The hashes of the words of each text, without regard to case and punctuation."""
     folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-    return word_hashes(Ragged.from_bytes(pc.replace_substring_regex(folded, r"[^\x00-\x7f\pL\pM\pN]", " ")), _SEPARATORS)
+    without_wide_marks = pc.replace_substring_regex(folded, r"[^\x00-\x7f\pL\pM\pN]", " ")
+    return word_hashes(Ragged.from_bytes(without_wide_marks), _SEPARATORS)
 
 
 class WordWeights:
@@ -152,7 +153,8 @@ class PassageSearch:
             for size, (passages, index) in self._indexes.items():
                 windows, near = index.search(np.concatenate(fingerprints[size]))
                 starts = first + windows
-                within_text = np.flatnonzero(starts + size <= words.offsets[np.searchsorted(words.offsets, starts, "right")])
+                text_ends = words.offsets[np.searchsorted(words.offsets, starts, "right")]
+                within_text = np.flatnonzero(starts + size <= text_ends)
                 for portion in range(0, len(within_text), _VERIFIED_WINDOWS):
                     chosen = within_text[portion : portion + _VERIFIED_WINDOWS]
                     yield size, starts[chosen], passages[near[chosen]]

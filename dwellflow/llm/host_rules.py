@@ -47,7 +47,7 @@ def host_of(url: Column) -> Column:
 
 
 def judge_hosts(docs: DataFrame, host: Column | str = "source", rules: HostRules = HostRules()) -> DataFrame:
-    """Per ``host``: ``n_docs``, ``n_failed``, the failures of each rule, the shrunk ``host_rate`` and ``host_blocked``."""
+    """Per ``host``: ``n_docs``, ``n_failed``, each rule's failures, the shrunk ``host_rate`` and ``host_blocked``."""
     return _host_verdicts(_counted(docs, host), rules)
 
 
@@ -87,7 +87,9 @@ def drop_low_quality(docs: DataFrame, host: Column | str = "source", rules: Host
     )
 
 
-def beta_prior(hosts: int, docs: int, failures: int, squared_sizes: float, weighted_squares: float) -> tuple[float, float]:
+def beta_prior(
+    hosts: int, docs: int, failures: int, squared_sizes: float, weighted_squares: float
+) -> tuple[float, float]:
     """The mean and strength of the beta distribution of the hosts' rates, by Kleinman's method of moments.
 
     `squared_sizes` sums the squared number of documents over the hosts, and `weighted_squares` documents times
@@ -117,10 +119,9 @@ def _counted(docs: DataFrame, host: Column | str) -> DataFrame:
 def _host_verdicts(counted: DataFrame, rules: HostRules) -> DataFrame:
     conditions = {**rules.base, **rules.signs}
     failures = {"failed": _any_of(conditions), **conditions}
+    tallies = [F.count_if(F.expr(sql)).alias(f"n_{name}") for name, sql in failures.items()]
     hosts, sums = measure(
-        counted.where("host IS NOT NULL")
-        .groupBy("host")
-        .agg(F.count("*").alias("n_docs"), *[F.count_if(F.expr(sql)).alias(f"n_{name}") for name, sql in failures.items()]),
+        counted.where("host IS NOT NULL").groupBy("host").agg(F.count("*").alias("n_docs"), *tallies),
         docs="sum(n_docs)",
         failures="sum(n_failed)",
         sizes="sum(pow(n_docs, 2))",

@@ -95,15 +95,15 @@ def _sample_windows(labelled: DataFrame, settings: NetworkSettings) -> tuple[tup
     counts = rows.groupBy("lang").sum("windows").orderBy("lang").take(MOST_LANGUAGES + 1)
     if len(counts) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
-    rates = [(label, lang, settings.training_windows / len(counts) / count) for label, (lang, count) in enumerate(counts)]
+    quota = settings.training_windows / max(len(counts), 1)
+    rates = [(label, lang, quota / count) for label, (lang, count) in enumerate(counts)]
 
-    draw = f"shiftrightunsigned(xxhash64({settings.seed}, doc_id, windows, place), 11) / {2**53}D"
-    drawn = f"filter(transform(sequence(0, windows - 1), place -> struct(place, {draw} / rate AS rank)), w -> w.rank < 1)"
+    rank = f"shiftrightunsigned(xxhash64({settings.seed}, doc_id, windows, place), 11) / {2**53}D / rate"
+    drawn = f"filter(sequence(0, windows - 1), place -> {rank} < 1)"
+    window = f"substr(text, place * {length} + 1, {length})"
     sample = (
         rows.join(F.broadcast(local_rows(rows.sparkSession, rates, "label int, lang string, rate double")), "lang")
-        .selectExpr(
-            "label", f"inline(transform({drawn}, w -> struct(w.rank, substr(text, w.place * {length} + 1, {length}) AS window)))"
-        )
+        .selectExpr("label", f"inline(transform({drawn}, place -> struct({rank} AS rank, {window} AS window)))")
         .orderBy("rank", "label", "window")
         .limit(settings.training_windows)
     )

@@ -91,9 +91,9 @@ def _largest_sources(docs: DataFrame, count: int) -> list[str]:
 
 
 def _queue_up(docs: DataFrame, sources: list[str], tokenizer: Broadcast, end_id: int, seed: int) -> DataFrame:
-    """Tokenise and store the documents in ranges of their random rank, so that each task has a stretch of each queue."""
-    queues, parts = local_rows(docs.sparkSession, enumerate(sources), "queue int, source string"), shuffle_partitions(docs)
-    rank = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 32)
+    """Tokenise and store the documents in ranges of a random rank, so that each task has a stretch of each queue."""
+    queues = local_rows(docs.sparkSession, enumerate(sources), "queue int, source string")
+    rank, parts = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 32), shuffle_partitions(docs)
     return materialize(
         docs.join(F.broadcast(queues), "source", "left")
         .withColumns({"queue": F.coalesce("queue", F.lit(len(sources))), "rank": rank})
@@ -106,13 +106,13 @@ def _queue_up(docs: DataFrame, sources: list[str], tokenizer: Broadcast, end_id:
 def _tokenise(
     tokenizer: Broadcast, end_id: int, queue_count: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    queued = [0] * queue_count
+    encoder, queued = encoder_for(tokenizer.value), [0] * queue_count
+    narrowest = np.min_scalar_type(max(end_id, encoder.greatest_id))
     for rows in in_slices(batches):
-        ids, starts = encoder_for(tokenizer.value).encode(rows["text"], end_id), []
+        ids, starts = encoder.encode(rows["text"], end_id), []
         for queue, size in zip(rows["queue"].to_numpy().tolist(), ids.sizes.tolist(), strict=True):
             starts.append(queued[queue])
             queued[queue] += size
-        narrowest = np.min_scalar_type(max(end_id, encoder_for(tokenizer.value).greatest_id))
         yield pa.record_batch(
             {
                 "part": np.full(len(rows), TaskContext.get().partitionId(), np.int32),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.llm.frames import look_up, text_key, unused_name, whole_text
-from dwellflow.llm.spans import find_spans, let, no_spans, replace_spans, span
+from dwellflow.llm.spans import find_spans, let, no_spans, replace_spans, with_values
 from dwellflow.operators.lineage import materialize
 from dwellflow.operators.sizing import as_lookup
 
@@ -90,21 +90,18 @@ def _is_card_number(digits: Column) -> Column:
     def addend(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).cast("int")
 
-    luhn_sum = F.aggregate(F.transform(F.split(F.reverse(digits), ""), addend), F.lit(0), lambda total, more: total + more)
+    addends = F.transform(F.split(F.reverse(digits), ""), addend)
+    luhn_sum = F.aggregate(addends, F.lit(0), lambda total, more: total + more)
     return F.when(F.length(digits).between(16, 19), luhn_sum % 10 == 0).otherwise(False)
 
 
 def _with_spans(docs: DataFrame, disclosure: Disclosure, name: str) -> tuple[DataFrame, Column]:
     """The rows with the working column `name`, and the column of their spans."""
     text, edits = whole_text(), F.col(name)
-    masks = F.transform(
-        entity_spans(text), lambda found: found.withField("value", F.concat(F.lit("["), F.upper(found.kind), F.lit("]")))
-    )
+    masks = with_values(entity_spans(text), lambda found: F.format_string("[%s]", F.upper(found.kind)))
 
     def term_spans(stand_ins: Column) -> Column:
-        words = F.transform(
-            find_spans(text, TERM_KIND, _WORD), lambda word: span(word.kind, word.start, word.end, stand_ins[F.lower(word.value)])
-        )
+        words = with_values(find_spans(text, TERM_KIND, _WORD), lambda word: stand_ins[F.lower(word.value)])
         return F.filter(words, lambda word: word.value.isNotNull())
 
     terms = F.when(edits.isNotNull(), let(F.map_from_entries(edits.stand_ins), term_spans)).otherwise(no_spans())
@@ -117,7 +114,10 @@ def _terms(text: Column) -> Column:
 
 
 def _with_broader_terms(terms: Column, disclosure: Disclosure) -> Column:
-    return let(terms, lambda own: F.array_union(own, F.array_compact(F.transform(own, lambda term: disclosure.generalise(term)))))
+    def broader(own: Column) -> Column:
+        return F.array_compact(F.transform(own, lambda term: disclosure.generalise(term)))
+
+    return let(terms, lambda own: F.array_union(own, broader(own)))
 
 
 def _mentioning_texts(docs: DataFrame) -> DataFrame:
@@ -127,11 +127,11 @@ def _mentioning_texts(docs: DataFrame) -> DataFrame:
         is_number = found.kind.isin("card", "phone")
         return F.concat_ws(":", found.kind, F.when(is_number, _digits(found.value)).otherwise(F.lower(found.value)))
 
-    found = docs.select("text", F.explode(F.array(entity_spans(whole_text()))).alias("spans")).where(F.size("spans") > 0)
+    found = docs.where(F.size(entity_spans(whole_text())) > 0)
     texts = found.groupBy("text").agg(F.count("*").alias("n_rows")).withColumn("spans", entity_spans(F.col("text")))
-    rest = replace_spans(F.col("text"), F.transform("spans", lambda each: each.withField("value", F.lit(" "))))
-    entities = F.array_distinct(F.transform("spans", entity))
-    return materialize(texts.select(text_key().alias("key"), "n_rows", entities.alias("entities"), _terms(rest).alias("terms")))
+    rest = replace_spans(F.col("text"), with_values(F.col("spans"), lambda _: F.lit(" ")))
+    entities = F.array_distinct(F.transform("spans", entity)).alias("entities")
+    return materialize(texts.select(text_key().alias("key"), "n_rows", entities, _terms(rest).alias("terms")))
 
 
 def _subjects(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
@@ -141,16 +141,14 @@ def _subjects(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
     an address book from pairing each of their entities with each of their words.
     """
     mentions = texts.select("key", "n_rows", F.explode("entities").alias("entity"))
-    entities = mentions.groupBy("entity").agg(
-        F.count("*").alias("texts"), F.sum("n_rows").alias("subject_rows"), F.bit_xor(F.xxhash64("key")).alias("subject")
-    )
-    known = entities.where(F.col("texts") >= disclosure.min_texts).withColumnsRenamed({"entity": "key", "texts": "n_rows"})
+    entities = mentions.groupBy("entity").agg(F.count("*"), F.sum("n_rows"), F.bit_xor(F.xxhash64("key")))
+    known = entities.toDF("key", "n_rows", "subject_rows", "subject").where(F.col("n_rows") >= disclosure.min_texts)
     found = look_up(mentions, F.col("entity"), known, "known").where("known IS NOT NULL")
     return found.select("key", "known.subject", "known.subject_rows").distinct()
 
 
 def _stand_ins(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Per text with disclosing words: its ``key``, ``n_rows``, and ``stand_ins``, which pairs each with its replacement."""
+    """Per text with disclosing words: its ``key``, ``n_rows``, and these words with their ``stand_ins``."""
     texts = _mentioning_texts(docs)
     about = materialize(texts.drop("entities").join(_subjects(texts, disclosure), "key"))
     together = materialize(
@@ -182,6 +180,7 @@ def _stand_ins(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
 
     def stand_in(term: Column) -> Column:
         broader = disclosure.generalise(term)
-        return F.struct(term.alias("term"), F.when(~F.array_contains("terms", broader), broader).otherwise(REMOVED).alias("by"))
+        replacement = F.when(~F.array_contains("terms", broader), broader).otherwise(REMOVED)
+        return F.struct(term.alias("term"), replacement.alias("by"))
 
     return telling.select("key", "n_rows", F.transform("terms", stand_in).alias("stand_ins"))

@@ -40,7 +40,8 @@ triples AS (
 repeated AS (SELECT doc_id, place FROM triples QUALIFY count(triple) OVER (PARTITION BY doc_id, triple) > 1),
 covered AS (SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) steps(step) GROUP BY doc_id),
 counted AS (
-    SELECT doc_id, host, len(words) AS n_words, length(regexp_replace(body, '[\\x20\\x09-\\x0D]', '', 'g')) AS word_chars,
+    SELECT doc_id, host, len(words) AS n_words,
+        length(regexp_replace(body, '[\\x20\\x09-\\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(covered.n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
         base_failed OR 10 * n_symbols > n_words OR 10 * n_dup_lines > 3 * len(lines) AS failed
@@ -53,7 +54,8 @@ moments AS (
         sum(n * pow(k / n - mean, 2)) - variance * (count(*) - 1) AS excess
     FROM hosts GROUP BY mean),
 verdicts AS (
-    SELECT host, if(excess > 0 AND evidence > 0, least(greatest(variance * evidence / excess - 1, 2), 200), 200) AS strength,
+    SELECT host,
+        if(excess > 0 AND evidence > 0, least(greatest(variance * evidence / excess - 1, 2), 200), 200) AS strength,
         (k + mean * strength) / (n + strength) AS host_rate, least(host_rate, k / n) > 0.5 AS blocked
     FROM hosts JOIN moments USING (mean))
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,

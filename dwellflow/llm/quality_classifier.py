@@ -7,6 +7,7 @@ Random Fourier features stand in for the kernel (Rahimi and Recht, "Random featu
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,7 @@ class QualityClassifier:
     probabilities: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, settings: KernelSettings = KernelSettings()) -> "QualityClassifier":
+    def fit(cls, docs: DataFrame, labels: DataFrame, settings: KernelSettings = KernelSettings()) -> Self:
         """Learn from the documents that `labels` (``doc_id``, ``quality`` 0 or 1) covers.
 
         Null labels and ids teach nothing, and several labels for one id are averaged. Without any labelled document,
@@ -76,10 +77,11 @@ class QualityClassifier:
             deviations=f"array({', '.join(f'coalesce(stddev_pop(point[{axis}]), 1)' for axis in range(_DIMENSIONS))})",
         )
         features = FourierFeatures(np.array(figures["means"]), np.array(figures["deviations"]), settings)
-        equations = _normal_equations(examples.withColumn("label", F.col("label") - figures["share"]), features, settings)
+        centred = examples.withColumn("label", F.col("label") - figures["share"])
+        equations = _normal_equations(centred, features, settings)
         without_fold = np.array([_solve(equations.sum(axis=0) - own, settings.ridge) for own in equations])
-        knots = isotonic_knots(*_score_histogram(examples, features, without_fold)) if figures["rows"] else ([0.0], [0.5])
-        return cls(features, _solve(equations.sum(axis=0), settings.ridge), *map(np.array, knots))
+        bins = _score_histogram(examples, features, without_fold) if figures["rows"] else ([0.0], [0.5], [1])
+        return cls(features, _solve(equations.sum(axis=0), settings.ridge), *map(np.array, isotonic_knots(*bins)))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and ``score``, the probability of the label 1 given the whole text. Null is empty."""
@@ -101,7 +103,8 @@ def isotonic_knots(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray) -
         first = score
         while pools and pools[-1][2] >= label:
             first, _, earlier_label, earlier_count = pools.pop()
-            label, count = (label * count + earlier_label * earlier_count) / (count + earlier_count), count + earlier_count
+            label = (label * count + earlier_label * earlier_count) / (count + earlier_count)
+            count += earlier_count
         pools.append((first, score, label, count))
     knots = {score: label for first, last, label, _ in pools for score in (first, last)}
     return list(knots), list(knots.values())
@@ -115,7 +118,8 @@ def _points(docs: DataFrame) -> DataFrame:
         return F.sqrt(F.col(part) / F.greatest(whole, F.lit(1)))
 
     shares = [share(name, "n_words") for name in _PER_WORD] + [share(name, "word_chars") for name in _PER_CHARACTER]
-    return counted.select("doc_id", F.array(F.log1p("n_words"), share("n_dup_lines", "n_lines"), *shares).alias("point"))
+    point = F.array(F.log1p("n_words"), share("n_dup_lines", "n_lines"), *shares)
+    return counted.select("doc_id", point.alias("point"))
 
 
 def _mapped(features: FourierFeatures, points: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
@@ -132,10 +136,13 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures, settings:
     """
     shape = (settings.folds, features.count, features.count + 1)
     sums = examples.hint("rebalance").mapInArrow(partial(_partition_sums, features, shape), "sums binary")
-    return sums.rdd.treeAggregate(0.0, lambda total, row: total + np.frombuffer(row.sums).reshape(shape), np.add, 3) + np.zeros(shape)
+    tables = sums.rdd.map(lambda row: np.frombuffer(row.sums).reshape(shape))
+    return np.zeros(shape) + tables.treeAggregate(0.0, np.add, np.add, depth=3)
 
 
-def _partition_sums(features: FourierFeatures, shape: tuple, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partition_sums(
+    features: FourierFeatures, shape: tuple[int, int, int], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     sums = np.zeros(shape)
     for batch in batches:
         labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()

@@ -95,7 +95,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, from a model that has seen no label of a held-out fifth."""
     docs, held_out = read(spark, data_dir), _remainder(5).eqNullSafe(0)
-    scored = QualityClassifier.fit(docs.where(~held_out), read(spark, data_dir, "labels").where(~held_out)).predict(docs)
+    labels = read(spark, data_dir, "labels").where(~held_out)
+    scored = QualityClassifier.fit(docs.where(~held_out), labels).predict(docs)
     predicted = (F.col("score") >= LEAST_GOOD_SCORE).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 

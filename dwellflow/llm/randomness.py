@@ -3,6 +3,7 @@
 import math
 import re
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,7 +78,8 @@ def normal_tail(z: Column) -> Column:
     """The chance that a standard normal exceeds z, to about 0.3 % of its value (Börjesson and Sundberg, 1979)."""
 
     def tail(value: Column) -> Column:
-        outer = F.exp(-value * value / 2) / math.sqrt(2 * math.pi) / (0.661 * F.abs(value) + 0.339 * F.sqrt(value * value + 5.51))
+        density = F.exp(-value * value / 2) / math.sqrt(2 * math.pi)
+        outer = density / (0.661 * F.abs(value) + 0.339 * F.sqrt(value * value + 5.51))
         return let(outer, lambda share: F.when(value >= 0, share).otherwise(1 - share))
 
     return let(z, tail)
@@ -96,7 +98,7 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _over_neighbours(values: Column, term) -> Column:
+def _over_neighbours(values: Column, term: Callable[[Column, Column], Column]) -> Column:
     """The sum of a term of each value and the next."""
     return _total(F.zip_with(F.slice(values, 1, F.size(values) - 1), F.slice(values, 2, F.size(values)), term))
 
@@ -127,7 +129,7 @@ def _classes(token: Column, encoding: Column) -> Column:
     counts = F.array(*[length - F.octet_length(F.translate(token, members, "")) for members in _CLASSES])
 
     def tested(shares: Column) -> Column:
-        terms = F.zip_with(counts, shares, lambda count, share: F.when(share > 0, F.pow(count, 2) / share).otherwise(0.0))
+        terms = F.zip_with(counts, shares, lambda count, share: F.zeroifnull(F.try_divide(F.pow(count, 2), share)))
         return chi_squared_tail(_total(terms) / length - length, F.size(F.array_remove(shares, 0.0)) - 1)
 
     return let(_by_encoding(class_shares)[encoding], tested)

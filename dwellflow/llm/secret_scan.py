@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.llm import randomness
 from dwellflow.llm.frames import whole_text
-from dwellflow.llm.spans import by_start, find_spans, let, no_spans, replace_spans, span
+from dwellflow.llm.spans import by_start, find_spans, let, no_spans, replace_spans, with_values
 
 KNOWN_KINDS = ("assign", "access", "hex")
 RANDOM_KIND = "random"
@@ -61,7 +61,7 @@ def find_secrets(docs: DataFrame, settings: ScanSettings = ScanSettings()) -> Da
 
 def mask_secrets(docs: DataFrame, settings: ScanSettings = ScanSettings(), mask: str = "[SECRET]") -> DataFrame:
     """The rows with the spans of `find_secrets` masked in ``text``; a null text stays null."""
-    masks = F.transform(_secret_spans(docs, settings), lambda found: span(found.kind, found.start, found.end, F.lit(mask)))
+    masks = with_values(_secret_spans(docs, settings), lambda _: F.lit(mask))
     return docs.withColumn("text", replace_spans(F.col("text"), masks))
 
 
@@ -90,7 +90,8 @@ def _secret_spans(docs: DataFrame, settings: ScanSettings) -> Column:
     """There are at most 62 bands of lengths for each encoding, so the cutoffs fit into one constant."""
     cutoffs = sorted(randomness_cutoffs(docs, settings).collect())
     cutoff_of = F.map_from_arrays(
-        F.lit([row.stratum for row in cutoffs]).cast("array<string>"), F.lit([row.cutoff for row in cutoffs]).cast("array<int>")
+        F.lit([row.stratum for row in cutoffs]).cast("array<string>"),
+        F.lit([row.cutoff for row in cutoffs]).cast("array<int>"),
     )
 
     def is_random(token: Column) -> Column:
@@ -125,7 +126,8 @@ def _graded(token: Column) -> Column:
 
 
 def _grade(p_value: Column) -> Column:
-    return F.least(F.greatest(F.floor(-_GRADES_PER_DECADE * F.log10(p_value)), F.lit(0)), F.lit(_WORST_GRADE)).cast("int")
+    grade = F.floor(-_GRADES_PER_DECADE * F.log10(p_value))
+    return F.least(F.greatest(grade, F.lit(0)), F.lit(_WORST_GRADE)).cast("int")
 
 
 def _greatest_p(grade: Column) -> Column:

@@ -49,9 +49,11 @@ def shard_of(key: Column, layout: Sequence[Shard]) -> Column:
     if not shards:
         raise ValueError("some shard must have a positive weight")
 
+    def draw(child: Column) -> Column:
+        return F.struct(_waiting_time(key, child).alias("time"), child.below.alias("below"))
+
     def winner(children: Column) -> Column:
-        draws = F.transform(children, lambda child: F.struct(_waiting_time(key, child).alias("time"), child.below.alias("below")))
-        return F.array_min(draws).below
+        return F.array_min(F.transform(children, draw)).below
 
     return winner(winner(winner(_tree(shards, 0))))
 
@@ -84,7 +86,8 @@ def movement(docs: DataFrame, old_layout: Sequence[Shard], new_layout: Sequence[
     """What a change of layout moves: ``n_docs`` per ``from_shard`` and ``to_shard``."""
     doc_id = F.col("doc_id").cast("bigint")
     ends = shard_of(doc_id, old_layout).alias("from_shard"), shard_of(doc_id, new_layout).alias("to_shard")
-    return docs.select(*ends).groupBy("from_shard", "to_shard").agg(F.count("*").alias("n_docs")).where("from_shard != to_shard")
+    moved = docs.select(*ends).where("from_shard != to_shard")
+    return moved.groupBy("from_shard", "to_shard").agg(F.count("*").alias("n_docs"))
 
 
 def _tree(shards: list[Shard], depth: int) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 
 _SCAN_CHUNK = 256
-_BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -26,39 +25,47 @@ def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
     Appending copies an array, so long arrays are folded in chunks.
     """
 
+    def append_next(states: Column, item: Column) -> Column:
+        return F.array_append(states, step(F.element_at(states, -1), item))
+
     def fold(items: Column, start: Column) -> Column:
-        return F.aggregate(items, F.array(start), lambda states, item: F.array_append(states, step(F.element_at(states, -1), item)))
+        return F.aggregate(items, F.array(start), append_next)
 
-    def in_chunks(items: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(items), F.lit(_SCAN_CHUNK))
-        return let(F.transform(firsts, lambda first: F.slice(items, first, _SCAN_CHUNK)), join_chunks)
+    def fold_from(starts: Column, chunks: Column) -> Column:
+        folded = F.transform(chunks, lambda chunk, index: F.slice(fold(chunk, starts[index]), 2, _SCAN_CHUNK))
+        return F.array_prepend(F.flatten(folded), 0)
 
-    def join_chunks(chunks: Column) -> Column:
+    def fold_chunks(chunks: Column) -> Column:
         totals = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), step))
-        return let(
-            fold(totals, F.lit(0)),
-            lambda starts: F.array_prepend(
-                F.flatten(F.transform(chunks, lambda chunk, index: F.slice(fold(chunk, starts[index]), 2, _SCAN_CHUNK))), 0
-            ),
-        )
+        return let(fold(totals, F.lit(0)), lambda starts: fold_from(starts, chunks))
+
+    def fold_all(items: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(items), F.lit(_SCAN_CHUNK))
+        chunks = F.transform(firsts, lambda first: F.slice(items, first, _SCAN_CHUNK))
+        return F.when(F.size(items) <= _SCAN_CHUNK, fold(items, F.lit(0))).otherwise(let(chunks, fold_chunks))
 
-    return let(values, lambda items: F.when(F.size(items) <= _SCAN_CHUNK, fold(items, F.lit(0))).otherwise(in_chunks(items)))
+    return let(values, fold_all)
 
 
 def find_spans(text: Column, kind: str, pattern: str) -> Column:
     """The leftmost matches that do not overlap, with their text as ``value``. The pattern must not match nothing."""
 
+    def span(value: Column, end: Column) -> Column:
+        start = end - F.length(value)
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"))
+
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         ends = running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), lambda a, b: a + b)
-        return F.zip_with(values, F.slice(ends, 2, F.size(values)), lambda value, end: span(kind, end - F.length(value), end, value))
+        return F.zip_with(values, F.slice(ends, 2, F.size(values)), span)
 
     matches = F.regexp_extract_all(text, F.lit(pattern), 0)
     return let(matches, lambda values: F.when(F.size(values) > 0, located(values)).otherwise(no_spans()))
 
 
-def span(kind: str | Column, start: Column, end: Column, value: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"))
+def with_values(spans: Column, value_of: Callable[[Column], Column]) -> Column:
+    """The same spans with other values."""
+    return F.transform(spans, lambda each: each.withField("value", value_of(each)))
 
 
 def no_spans() -> Column:
@@ -67,8 +74,11 @@ def no_spans() -> Column:
 
 def by_start(spans: Column) -> Column:
     """The spans in the order of their starts; those that start together keep their order."""
-    keyed = F.transform(spans, lambda each, index: F.struct(each.start.alias("start"), index.alias("index"), each.alias("span")))
-    return F.sort_array(keyed).span
+
+    def keyed(each: Column, index: Column) -> Column:
+        return F.struct(each.start.alias("start"), index.alias("index"), each.alias("span"))
+
+    return F.sort_array(F.transform(spans, keyed)).span
 
 
 def count_of(spans: Column, kind: str) -> Column:
@@ -85,12 +95,13 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
     def rewritten(wide: Column, ordered: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            content = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), content), "UTF-32")
+
+        def up_to_its_end(each: Column, index: Column) -> Column:
+            return F.when(each.start >= covered[index], F.concat(between(covered[index], each.start), each.value))
 
-        parts = F.transform(
-            ordered,
-            lambda each, index: F.when(each.start >= covered[index], F.concat(between(covered[index], each.start), each.value)),
-        )
+        parts = F.transform(ordered, up_to_its_end)
         return F.concat(F.array_join(parts, ""), between(F.element_at(covered, -1), F.length(text)))
 
     def with_order(ordered: Column) -> Column:

@@ -122,8 +122,8 @@ def unpack_block(block: bytes) -> tuple[pa.Array, Ragged]:
 def _encode_part(
     tokenizer: Broadcast, end_id: int, block_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoded = ((rows["doc_id"], encoder_for(tokenizer.value).encode(rows["text"], end_id)) for rows in in_slices(batches))
-    start = 0
+    encoder, start = encoder_for(tokenizer.value), 0
+    encoded = ((rows["doc_id"], encoder.encode(rows["text"], end_id)) for rows in in_slices(batches))
     for doc_ids, ids in _gathered(encoded, block_tokens):
         yield pa.record_batch(
             {
