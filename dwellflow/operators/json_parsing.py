@@ -1,8 +1,8 @@
 """Strict parsing of JSON text columns with Spark's own parser. No text raises an error.
 
 A text is JSON only if it is exactly one standard value. Bare ``NaN``, ``Infinity`` and ``-Infinity`` are
-numbers, and of a repeated key the last one counts. The parser's own limits apply: 1,000 levels of nesting,
-1,000 digits in a number and 50,000 characters in a key.
+numbers, and of a repeated key the last one counts. Numbers, strings and keys may have any length. Nesting ends at
+`MOST_LEVELS`, since values are built recursively and a deeper one could overflow the stack and fail its whole batch.
 
 Spark's parser stops after the first value and ignores whatever trails it. So the text is parsed as the middle
 of a list, between two *seals* that no producer can guess. Both come back in place only if it is one value.
@@ -17,19 +17,28 @@ from pyspark.sql import functions as F
 from dwellflow.functions import json_values as js
 from dwellflow.operators.lineage import evaluate_once
 
+MOST_LEVELS = 2_500
+
+_LIMITS = {"maxNestingDepth": str(MOST_LEVELS), "maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
 _PARSER_OPTIONS = {
+    **_LIMITS,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
     "columnNameOfCorruptRecord": "corrupt",
 }
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# The parser refuses keys of more than 50,000 UTF-16 units. No wanted key is long, so longer ones lose their tail.
+_LONGEST_KEY = 24_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_LONG_KEY_OR_STRING = rf'("{_CHARACTER}{{{_LONGEST_KEY}}}+){_CHARACTER}++("\s*+:)|({_STRING_LITERAL}?)'
 _SEAL = secrets.token_hex(8)
+_READABLE = "_json_text"
 
 
 def parse_documents(rows: DataFrame, column: str) -> DataFrame:
     """Add ``document``: the text of `column` as a VARIANT, or null unless it is JSON."""
     _allow_repeated_keys(rows)
-    parsed = rows.withColumn("_sealed", _sealed(column, "variant"))
+    parsed = _with_readable_text(rows, column).withColumn("_sealed", _sealed("variant"))
     return evaluate_once(parsed.selectExpr(*rows.columns, f"{_unsealed_variant(column)} AS document"), "document")
 
 
@@ -48,16 +57,17 @@ def parse_objects(rows: DataFrame, column: str, forms: Mapping[str, js.Form]) ->
             members[key] = js.of_variant(f"_object.{key}")
         else:
             layout.append(f"{key}: string")
-            members[key] = js.Member(f"_object.{key}", _typed_member(column, key))
+            members[key] = js.Member(f"_object.{key}", _typed_member(key))
 
-    parsed = rows.withColumn("_sealed", _sealed(column, f"struct<{', '.join(layout)}>"))
-    objects = parsed.selectExpr(*rows.columns, f"{_unsealed(column, '{}.seal')} AS _object")
+    parsed = _with_readable_text(rows, column).withColumn("_sealed", _sealed(f"struct<{', '.join(layout)}>"))
+    objects = parsed.selectExpr(*rows.columns, _READABLE, f"{_unsealed(column, '{}.seal')} AS _object")
     # Only the few texts that are no object are parsed a second time, to see whether they are JSON at all.
     return (
         evaluate_once(objects, "_object")
-        .withColumn("_sealed", F.when(F.isnull("_object"), _sealed(column, "variant")))
+        .withColumn("_sealed", F.when(F.isnull("_object"), _sealed("variant")))
         .selectExpr(
             *rows.columns,
+            _READABLE,
             f"_object IS NOT NULL OR {_unsealed_variant(column)} IS NOT NULL AS is_json",
             "_object IS NOT NULL AS is_object",
             *[f"{member.spelling} AS raw_{key}" for key, member in members.items()],
@@ -66,13 +76,19 @@ def parse_objects(rows: DataFrame, column: str, forms: Mapping[str, js.Form]) ->
     )
 
 
-def lacks_key(column: str, key: str) -> str:
-    """SQL for whether the object in the text `column` has no such key, not even with a null."""
-    return f"({_typed_member(column, key)} IS NULL)"
+def lacks_key(key: str) -> str:
+    """SQL for whether the object that `parse_objects` has read has no such key, not even with a null."""
+    return f"({_typed_member(key)} IS NULL)"
+
+
+def _typed_member(key: str) -> str:
+    limits = ", ".join(f"'{name}', '{value}'" for name, value in _LIMITS.items())
+    return f"from_json({_READABLE}, '{key} variant', map({limits})).{key}"
 
 
-def _typed_member(column: str, key: str) -> str:
-    return f"from_json({column}, '{key} variant').{key}"
+def _with_readable_text(rows: DataFrame, column: str) -> DataFrame:
+    shortened = f"regexp_replace({column}, r'{_LONG_KEY_OR_STRING}', '$1$2$3')"
+    return rows.withColumn(_READABLE, F.expr(f"if(octet_length({column}) > {2 * _LONGEST_KEY}, {shortened}, {column})"))
 
 
 def _allow_repeated_keys(rows: DataFrame) -> None:
@@ -80,9 +96,9 @@ def _allow_repeated_keys(rows: DataFrame) -> None:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _sealed(column: str, item_type: str) -> Column:
+def _sealed(item_type: str) -> Column:
     seal = f'{{"seal": "{_SEAL}"}}'
-    wrapped = F.concat(F.lit(f'{{"items": [{seal}, '), F.col(column), F.lit(f", {seal}]}}"))
+    wrapped = F.concat(F.lit(f'{{"items": [{seal}, '), F.col(_READABLE), F.lit(f", {seal}]}}"))
     return F.from_json(wrapped, f"items array<{item_type}>, corrupt string", _PARSER_OPTIONS)
 
 
