@@ -3,7 +3,7 @@
 import argparse
 import dataclasses
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -13,7 +13,6 @@ from pyspark.sql import SparkSession
 from dwellflow.catalog import Job, all_jobs
 from dwellflow.session import open_session
 from dwellflow.sources.exchange import export_rows, import_table
-from dwellflow.sources.live_tables import read_table
 from dwellflow.sources.warehouse import Warehouse
 
 
@@ -41,7 +40,7 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         _add_job_options(add_command(name, inspect.getdoc(job), partial(_run_job, job)), job)
     importing = add_command("import_table", "Append an outside source to an input table.", _run_import)
     exporting = add_command("export_table", "Write a table to an outside sink.", _run_export)
-    compacting = add_command("compact_table", "Rewrite the many small parts of a table as one.", _run_compaction)
+    compacting = add_command("compact_table", "Pack all parts of a table into one.", _run_compaction)
     for command in (importing, exporting, compacting):
         command.add_argument("table", help="the name of the table")
     for command in (importing, exporting):
@@ -79,7 +78,7 @@ def _run_import(spark: SparkSession, given: dict) -> None:
 
 
 def _run_export(spark: SparkSession, given: dict) -> None:
-    rows = read_table(Warehouse(spark, given["data_dir"]), given["table"])
+    rows = Warehouse(spark, given["data_dir"]).read(given["table"])
     export_rows(rows, given["format"], dict(given["option"]), given["append"])
 
 
@@ -110,6 +109,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
         reading = {"action": argparse.BooleanOptionalAction}
     elif get_origin(kind) is Sequence:
         reading = {"nargs": "+", "type": get_args(kind)[0]}
+    elif get_origin(kind) is Mapping:
+        reading = {"nargs": "+", "type": _pair, "action": _CollectPairs, "metavar": "KEY=VALUE"}
     else:
         reading = {"type": kind}
     hint = None if default is None else f"default: {default}"
@@ -117,8 +118,14 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
 
 
 def _add_pairs(command: argparse.ArgumentParser, flag: str, meaning: str) -> None:
-    def pair(argument: str) -> tuple[str, str]:
-        key, value = argument.split("=", 1)
-        return key, value
+    command.add_argument(flag, type=_pair, action="append", default=[], metavar="KEY=VALUE", help=meaning)
 
-    command.add_argument(flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=meaning)
+
+def _pair(argument: str) -> tuple[str, str]:
+    key, value = argument.split("=", 1)
+    return key, value
+
+
+class _CollectPairs(argparse.Action):
+    def __call__(self, parser, namespace, pairs, option_string=None) -> None:
+        setattr(namespace, self.dest, getattr(namespace, self.dest, {}) | dict(pairs))

@@ -13,9 +13,11 @@ from dwellflow.functions.measures import INFINITY, price_per_m2, with_class_scor
 from dwellflow.functions.times import moment
 from dwellflow.operators.json_parsing import parse_objects
 from dwellflow.operators.lineage import evaluate_once
-from dwellflow.sources.schemas import MESSAGE_KEY
+from dwellflow.sources.schemas import AD_FIELDS, DERIVED_AD_FIELDS, MESSAGE_KEY
 from dwellflow.sources.topics import SALES_TOPIC
 
+Forms = Mapping[str, js.Form]
+
 SALE, LISTING = "sale", "listing"
 ACCEPTED = "accepted"
 FILTER_CONDITIONS, INVALID_JSON, MISSING_FIELDS = REASONS = ("filter_conditions", "invalid_json", "missing_fields")
@@ -27,6 +29,8 @@ MIN_SALE_PRICE, MAX_SALE_PRICE, MAX_RENT = 200, 10_000_000, 5_000
 
 REJECT_TABLE = "rejected_messages"
 REJECT_COLUMNS = (*MESSAGE_KEY, "sent_at", "route", "verdict", "payload")
+# What the ad table keeps of an accepted message, beside the id.
+MESSAGE_AD_COLUMNS = (*AD_FIELDS, "inserted_at", *DERIVED_AD_FIELDS, "is_imputed", *MESSAGE_KEY)
 
 _LETTER_FIELDS = ("energy_consumption", "ges")
 _COORDINATES = ("latitude", "longitude")
@@ -45,7 +49,7 @@ def _by_route(sale: str, listing: str) -> str:
 
 
 # How each member of a payload is read.
-PAYLOAD_FORMS: dict[str, js.Form] = {
+PAYLOAD_FORMS: Forms = {
     "city_insee_code": js.text,
     "building_type": lambda member: _by_route(js.truncated(member), js.building_name_or_code(member)),
     "rooms_count": lambda member: _by_route(js.truncated(member), js.whole(member)),
@@ -95,17 +99,17 @@ def object_messages(messages: DataFrame, *keys: str) -> DataFrame:
     return parse_objects(messages.withColumn("route", route()), "payload", forms).where("is_object")
 
 
-def read_payloads(messages: DataFrame, sales_topic: str = SALES_TOPIC) -> DataFrame:
+def read_payloads(messages: DataFrame, sales_topic: str = SALES_TOPIC, forms: Forms = PAYLOAD_FORMS) -> DataFrame:
     """Add each message's ``route``, the columns of its parsed payload and ``listed_at``.
 
     That is when a listing was last seen or, if it does not say so, published.
     """
-    parsed = parse_objects(messages.withColumn("route", route(sales_topic)), "payload", PAYLOAD_FORMS)
+    parsed = parse_objects(messages.withColumn("route", route(sales_topic)), "payload", forms)
     listed_at = _by_route("NULL", "if(raw_last_seen <> '', last_seen, publication_date)")
     return parsed.selectExpr("*", f"{listed_at} AS listed_at")
 
 
-def judge_messages(messages: DataFrame, sales_topic: str = SALES_TOPIC) -> DataFrame:
+def judge_messages(messages: DataFrame, sales_topic: str = SALES_TOPIC, forms: Forms = PAYLOAD_FORMS) -> DataFrame:
     """Add each message's ``route``, typed fields, ``is_well_formed`` and ``verdict``, in one pass.
 
     The verdict is ``accepted`` or the reason for rejection; no payload raises an error.
@@ -116,7 +120,7 @@ def judge_messages(messages: DataFrame, sales_topic: str = SALES_TOPIC) -> DataF
         ELSE '{FILTER_CONDITIONS}' END"""
     findings = [*[name for name in PAYLOAD_FORMS if name != "last_seen"], "listed_at", "is_well_formed"]
     judged = (
-        read_payloads(messages, sales_topic)
+        read_payloads(messages, sales_topic, forms)
         .withColumns({"is_well_formed": _meets(FORM_RULES), "is_wanted": _meets(ACCEPTANCE_RULES)})
         .selectExpr(*messages.columns, "route", *findings, f"{verdict} AS verdict")
     )

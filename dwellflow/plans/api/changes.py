@@ -1,134 +1,197 @@
-"""Merging a batch of create, update and delete calls into a table with generated ids.
+"""Applying create, update and delete calls to a table with generated ids, at the cost of the rows that they touch.
 
-Nothing is replayed call by call. A row is gone if any delete names it, and otherwise takes the body of its
-last valid update; both follow from one aggregation, however many calls name the same row.
+Nothing is replayed call by call. A row is gone from its first delete on, and until then takes the body of each valid
+update; both follow from one aggregation, however many calls name the same row. Every call's outcome, with the row as
+the call left it, is kept in a journal, and a call that is found there is not applied again.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellflow.functions.draws import digest
 from dwellflow.functions.measures import price_per_m2, with_class_scores
-from dwellflow.operators.ids import next_id
-from dwellflow.operators.lineage import measure
-from dwellflow.operators.ordering import numbered
-from dwellflow.operators.sizing import broadcast_if_fits
+from dwellflow.operators.lineage import materialize, measure
+from dwellflow.operators.ordering import OrderedGroups, nearest, numbered
+from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
 from dwellflow.plans.api.validation import (
     ADS,
     CALL_ORDER,
+    DONE,
     INVALID,
+    IS_CREATION,
     NOT_FOUND,
+    OUTCOME_COLUMNS,
     REPORT_KIND,
     REPORTS,
     body_fields,
     checked_calls,
 )
+from dwellflow.session import concurrently
+from dwellflow.sources.journal import Journal
+from dwellflow.sources.parts import with_removals
 from dwellflow.sources.schemas import (
     AD_FIELDS,
     AD_TABLE,
     DERIVED_AD_FIELDS,
     FULL_AD_SCHEMA,
+    FULL_REPORT_SCHEMA,
     REPORT_TABLE,
     REQUEST_TABLE,
 )
+from dwellflow.sources.sequence import IdSequence
 from dwellflow.sources.warehouse import Warehouse
 
-REFUSAL_COLUMNS = ("request_id", "received_at", "http_method", "resource_name", "outcome", "bad_fields", "request_body")
+_ORDER = ["received_at", "request_id"]
 
 
-class Merge(NamedTuple):
-    """The table after a batch of calls, and the calls that were refused."""
+@dataclass(frozen=True)
+class CalledTable:
+    """A table that calls change. They name a row by `key`, whose first column is the id, and set all its `fields`."""
 
-    table: DataFrame
-    refused: DataFrame
+    name: str
+    schema: str
+    outcome_table: str
+    resources: Sequence[str]
+    key: list[str]
+    fields: Sequence[str]
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    """Completes created and updated rows."""
+    reachable: str = "true"
+    """Which of the stored rows a call can name."""
+
+
+def _derive_ad_figures(ads: DataFrame, refresh_unit_prices: bool = False) -> DataFrame:
+    is_fresh = F.lit(refresh_unit_prices) | (F.col("last_change") == "created")
+    unit_price = F.when(is_fresh, price_per_m2()).otherwise(F.col("price_per_m2"))
+    return with_class_scores(ads).withColumns({"price_per_m2": unit_price, "is_imputed": F.lit(False)})
+
+
+CALLED_ADS = CalledTable(AD_TABLE, FULL_AD_SCHEMA, "ad_call_outcomes", [ADS], ["ad_id"], AD_FIELDS, _derive_ad_figures)
+CALLED_REPORTS = CalledTable(
+    REPORT_TABLE, FULL_REPORT_SCHEMA, "report_call_outcomes", REPORTS, ["report_id", "report_kind"], body_fields(REPORTS)
+)
+# For calls that were recorded before any new id was given out, and so can only mean the ads that the table began with.
+ORIGINAL_ADS = replace(CALLED_ADS, reachable="topic IS NULL AND created_by IS NULL")
 
 
 def apply_ad_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, refresh_unit_prices: bool = False
 ) -> DataFrame:
-    """Merge create, update and delete calls into the ad table, with validation, new ids and derived figures.
+    """Merge new create, update and delete calls into the ad table, with validation, new ids and derived figures.
 
     An update recomputes the scores but leaves the price per square metre as first stored, unless
-    `refresh_unit_prices` is set. Refused calls go to ``refused_ad_calls``.
+    `refresh_unit_prices` is set. ``ad_call_outcomes`` tells each call why it was refused, or its ad and id.
     """
-    data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir).watching(AD_TABLE)
-    # Rows that an earlier merge wrote carry their first price per square metre; for others it is derived.
-    stored = data.read(AD_TABLE, FULL_AD_SCHEMA)
-    first_price = F.when(F.isnull("last_change"), price_per_m2()).otherwise(F.col("price_per_m2"))
-    stored = stored.withColumn("price_per_m2", first_price).drop("last_change")
-
-    merge = merge_calls(stored, checked_calls(data.read(REQUEST_TABLE), [ADS]), ["ad_id"], AD_FIELDS)
-    is_fresh = F.lit(refresh_unit_prices) | (F.col("last_change") == "created")
-    ads = with_class_scores(merge.table).withColumns(
-        {
-            "price_per_m2": F.when(is_fresh, price_per_m2()).otherwise(F.col("price_per_m2")),
-            "is_imputed": F.expr("is_imputed AND last_change = 'none'"),
-        }
-    )
-    written = store_merge(data, target, {"refused_ad_calls": merge.refused, AD_TABLE: ads})[AD_TABLE]
-    return written.select("ad_id", *AD_FIELDS, *DERIVED_AD_FIELDS, "inserted_at", "last_change")
+    data = Warehouse(spark, data_dir)
+    target = Warehouse.for_output(spark, output_dir).starting_from(data, AD_TABLE)
+    table = replace(CALLED_ADS, derive=partial(_derive_ad_figures, refresh_unit_prices=refresh_unit_prices))
+    CallDesk(target, table).apply(data.read(REQUEST_TABLE))
+    ads = with_class_scores(_stored_rows(target, table)).fillna({"last_change": "none"})
+    return ads.select("ad_id", *AD_FIELDS, *DERIVED_AD_FIELDS, "inserted_at", "last_change")
 
 
 def apply_report_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge posted, corrected and deleted run reports into the monitoring table.
+    """Merge newly posted, corrected and deleted run reports into the monitoring table.
 
-    A call reaches only reports of its own kind. Refused calls go to ``refused_report_calls``.
+    A call reaches only reports of its own kind. ``report_call_outcomes`` tells each call what became of it.
     """
-    data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir).watching(REPORT_TABLE)
-    calls = checked_calls(data.read(REQUEST_TABLE), REPORTS).selectExpr("*", f"{REPORT_KIND} AS report_kind")
-    merge = merge_calls(data.read(REPORT_TABLE), calls, ["report_id", "report_kind"], body_fields(REPORTS))
-    return store_merge(data, target, {"refused_report_calls": merge.refused, REPORT_TABLE: merge.table})[REPORT_TABLE]
+    data = Warehouse(spark, data_dir)
+    target = Warehouse.for_output(spark, output_dir).starting_from(data, REPORT_TABLE)
+    CallDesk(target, CALLED_REPORTS).apply(data.read(REQUEST_TABLE))
+    reports = _stored_rows(target, CALLED_REPORTS).fillna({"last_change": "none"})
+    return reports.select(*reports.columns[: reports.columns.index("inserted_at") + 1], "last_change")
 
 
-def store_merge(data: Warehouse, target: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write the tables that a batch of calls has changed.
+class CallDesk:
+    """Applies batches of calls to one table, to which other jobs may be appending.
 
-    Where they replace their own input, the write is labelled by the calls, so that a retry does not post them twice.
+    Created rows get the next ids in call order and cannot be reached by calls of the same batch. An update that
+    arrives after a later one on the same row was applied leaves the row as it is.
     """
-    if data.path() != target.path():
-        return target.replace_all(tables)
-    calls = data.read(REQUEST_TABLE).selectExpr(digest("request_id", "received_at")).first()[0]
-    return target.replace_all(tables, f"calls-{calls}")
 
+    def __init__(self, store: Warehouse, table: CalledTable):
+        self._store, self._table, self._id = store, table, table.key[0]
+        self._journal = Journal(store, table.outcome_table, ["request_id"], self._carry_out, table.name)
 
-def merge_calls(stored: DataFrame, calls: DataFrame, key: list[str], fields: Sequence[str]) -> Merge:
-    """Apply checked calls to a table whose rows they name by `key`; the first key column is the generated id.
+    def apply(self, requests: DataFrame, with_reads: bool = False, among: str = "true") -> None:
+        """Apply the writing calls that are new; `with_reads` also answers those that read one row, each in its turn."""
+        is_read = f"{with_reads} AND http_method = 'GET' AND {self._id} IS NOT NULL"
+        unseen = self._journal.unseen(requests.where(F.col("resource_name").isin(*self._table.resources)), among)
+        (calls, figures), ids = concurrently(
+            self._store.spark, lambda: checked_calls(unseen, self._table.resources, is_read), lambda: self._ids
+        )
+        if figures["rows"] or not self._store.has(self._table.outcome_table):
+            first_id = ids.reserve(figures["creations"], figures["digest"])
+            outcomes = self._outcomes(calls.selectExpr("*", f"{REPORT_KIND} AS report_kind"), first_id)
+            outcomes = self._with_read_rows(materialize(outcomes)) if with_reads else outcomes
+            self._journal.record(outcomes.select(*OUTCOME_COLUMNS, self._id, "result"))
+
+    @cached_property
+    def _ids(self) -> IdSequence:
+        return IdSequence(self._store, self._table.name, self._id)
+
+    def _outcomes(self, calls: DataFrame, first_id: int) -> DataFrame:
+        """Each call with its ``outcome``, the row that was ``stored`` before the batch, and the row as its ``result``."""
+        stored, key = _stored_rows(self._store, self._table), self._table.key
+        named, created = concurrently(
+            self._store.spark,
+            lambda: self._named_rows(calls, stored),
+            lambda: numbered(calls.where(IS_CREATION).drop(self._id), [], _ORDER, self._id, first_id),
+        )
+        outcome = f"""CASE WHEN NOT is_valid THEN '{INVALID}' WHEN http_method = 'POST' THEN '{DONE}'
+            WHEN stored IS NULL OR {CALL_ORDER} > deleted_in THEN '{NOT_FOUND}' ELSE '{DONE}' END"""
+        columns = {name: f"stored.{name}" for name in stored.drop(*key, *self._table.fields).columns} | {
+            "outcome": outcome,
+            "inserted_at": "if(stored IS NULL, received_at, stored.inserted_at)",
+            "last_change": "if(stored IS NULL, 'created', 'updated')",
+            "created_by": "if(stored IS NULL, request_id, stored.created_by)",
+            "changed_in": CALL_ORDER,
+        }
+        result = f"""CASE WHEN outcome <> '{DONE}' OR http_method NOT IN ('POST', 'PUT') THEN NULL
+            WHEN changed_in < stored.changed_in THEN stored ELSE struct({", ".join(stored.columns)}) END"""
+        return (
+            calls.where(f"NOT ({IS_CREATION})")
+            .join(named, key, "left")
+            .unionByName(created, allowMissingColumns=True)
+            .withColumns({name: F.expr(sql) for name, sql in columns.items()})
+            .transform(self._table.derive)
+            .selectExpr(*OUTCOME_COLUMNS, *key, "stored", f"{result} AS result")
+        )
 
-    Created rows get the next ids in call order and cannot be reached by calls of the same batch. Updates
-    replace all `fields`. The table gains ``last_change``: created, updated or none.
-    """
-    edits = calls.where(f"is_valid AND http_method <> 'POST' AND {key[0]} IS NOT NULL")
-    changes, figures = measure(
-        edits.groupBy(*key).agg(
-            F.expr(f"min(if(http_method = 'DELETE', {CALL_ORDER}, NULL)) AS deleted_in"),
-            F.expr(f"max_by(struct({', '.join(fields)}), {CALL_ORDER}) AS edit"),
+    def _named_rows(self, calls: DataFrame, stored: DataFrame) -> DataFrame:
+        """The stored rows that valid calls name, each with the turn of its first delete. The table is not shuffled."""
+        keys, figures = measure(
+            calls.where(f"is_valid AND http_method <> 'POST' AND {self._id} IS NOT NULL")
+            .groupBy(*self._table.key)
+            .agg(F.expr(f"min(if(http_method = 'DELETE', {CALL_ORDER}, NULL)) AS deleted_in")),
+            least=f"min({self._id})",
+            greatest=f"max({self._id})",
         )
-    )
-    changes = broadcast_if_fits(changes, figures["bytes"])
-
-    surviving = (
-        stored.join(changes, key, "left")
-        .where("deleted_in IS NULL")
-        .withColumns({name: F.expr(f"if(edit IS NULL, {name}, edit.{name})") for name in fields})
-        .selectExpr(*stored.columns, "if(edit IS NULL, 'none', 'updated') AS last_change")
-    )
-    posts = calls.where("is_valid AND http_method = 'POST'").select("received_at", "request_id", *key[1:], *fields)
-    created = numbered(posts, [], ["received_at", "request_id"], key[0], start=next_id(stored, key[0])).selectExpr(
-        *key, *fields, "received_at AS inserted_at", "'created' AS last_change"
-    )
-
-    reachable = stored.join(changes, key).selectExpr(*key, "deleted_in", "true AS is_stored")
-    outcome = f"""CASE WHEN NOT is_valid THEN '{INVALID}'
-        WHEN is_stored IS NULL OR {CALL_ORDER} > deleted_in THEN '{NOT_FOUND}' END AS outcome"""
-    untargeted = calls.where(f"NOT is_valid OR (http_method <> 'POST' AND {key[0]} IS NULL)")
-    refused = (
-        edits.join(broadcast_if_fits(reachable, figures["bytes"]), key, "left")
-        .unionByName(untargeted, allowMissingColumns=True)
-        .selectExpr("*", outcome)
-        .where("outcome IS NOT NULL")
-        .select(*REFUSAL_COLUMNS, key[0])
-    )
-    return Merge(surviving.unionByName(created, allowMissingColumns=True), refused)
+        in_range = stored.where(self._table.reachable).where(F.col(self._id).between(figures["least"], figures["greatest"]))
+        found = in_range.join(broadcast_if_fits(keys, figures["bytes"]), self._table.key)
+        return as_lookup(found.select(*keys.columns, F.struct(*stored.columns).alias("stored")))
+
+    def _with_read_rows(self, outcomes: DataFrame) -> DataFrame:
+        turns = OrderedGroups.of(outcomes, self._table.key, _ORDER).scan(before={"latest": nearest("result")})
+        read_row = f"if(http_method = 'GET' AND outcome = '{DONE}', coalesce(latest, stored), result)"
+        return turns.rows.withColumn("result", F.expr(read_row))
+
+    def _carry_out(self, outcomes: DataFrame, label: str) -> None:
+        done = outcomes.where(f"outcome = '{DONE}'")
+        edits = done.where("http_method IN ('PUT', 'DELETE')").groupBy(self._id)
+        edited = edits.agg(F.expr(f"max_by(result, {CALL_ORDER}) AS result"))
+        results = done.where("http_method = 'POST'").select("result").union(edited.select("result"))
+        rows = results.where("result IS NOT NULL").select("result.*")
+        self._store.edit(self._table.name, with_removals(rows, edited.select(self._id)), label)
+
+
+def _stored_rows(store: Warehouse, table: CalledTable) -> DataFrame:
+    rows = store.read(table.name, table.schema, missing_ok=True)
+    if table.name != AD_TABLE:
+        return rows
+    # Ads that a call has written carry their first price per square metre; for the others it is derived.
+    first_unit_price = F.when(F.isnull("last_change"), price_per_m2()).otherwise(F.col("price_per_m2"))
+    return rows.withColumn("price_per_m2", first_unit_price)

@@ -7,6 +7,7 @@ renames are decided first, in independent chains of renames that follow each oth
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,52 +17,102 @@ from dwellflow.operators.components import connected_components
 from dwellflow.operators.lineage import materialize, measure
 from dwellflow.operators.ordering import OrderedGroups, nearest
 from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
-from dwellflow.plans.api.changes import REFUSAL_COLUMNS, Merge, store_merge
-from dwellflow.plans.api.validation import CALL_ORDER, INVALID, KEY_CLASH, NOT_FOUND, PLACES, checked_calls
+from dwellflow.plans.api.validation import (
+    CALL_ORDER,
+    DONE,
+    INVALID,
+    KEY_CLASH,
+    NOT_FOUND,
+    OUTCOME_COLUMNS,
+    PLACES,
+    checked_calls,
+)
 from dwellflow.plans.geography.places import LEVELS, PLACE_COLUMNS, all_places
+from dwellflow.sources.journal import Journal
 from dwellflow.sources.schemas import REQUEST_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
+PLACE_OUTCOME_TABLE = "geography_call_outcomes"
+PLACE_TABLES = tuple(level.table for level in LEVELS)
+
 _CODE = ["resource_name", "geo_code"]
 _ORDER = ["received_at", "request_id"]
-_DETAILS = f"struct({', '.join(name for name in PLACE_COLUMNS if name != 'geo_code')})"
 
 # What a valid call does to each code that it touches, and whether the code is sure to exist afterwards.
 _TOUCHES = """inline(CASE
     WHEN http_method = 'POST' THEN array(struct(new_code AS geo_code, 'take' AS role, true AS exists_after))
     WHEN http_method = 'DELETE' THEN array(struct(geo_code, 'leave' AS role, false AS exists_after))
-    WHEN geo_code = new_code THEN array(struct(geo_code, 'keep' AS role, NULL AS exists_after))
+    WHEN http_method = 'GET' OR geo_code = new_code THEN array(struct(geo_code, 'keep' AS role, NULL AS exists_after))
     ELSE array(struct(geo_code, 'from' AS role, NULL AS exists_after),
                struct(new_code AS geo_code, 'to' AS role, NULL AS exists_after)) END)"""
 _IS_RENAME = "role IN ('from', 'to')"
 
 
 def apply_geography_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply create, update and delete calls to regions, departments and cities as if one after another.
+    """Apply new create, update and delete calls to regions, departments and cities as if one after another.
 
-    Nothing cascades and links are not checked. Refused calls go to ``refused_geography_calls``.
+    Nothing cascades and links are not checked. ``geography_call_outcomes`` tells each call what became of it.
     """
-    data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
-    calls = checked_calls(data.read(REQUEST_TABLE), PLACES).selectExpr(
+    data = Warehouse(spark, data_dir)
+    target = Warehouse.for_output(spark, output_dir).starting_from(data, *PLACE_TABLES)
+    apply_place_calls(target, data.read(REQUEST_TABLE))
+    return all_places(target).drop("geo_level")
+
+
+def apply_place_calls(store: Warehouse, requests: DataFrame, with_reads: bool = False) -> None:
+    """Apply the writing calls that are new; `with_reads` also answers those that read one place, each in its turn."""
+    journal = Journal(store, PLACE_OUTCOME_TABLE, ["request_id"], partial(_carry_out, store), PLACE_TABLES[-1])
+    unseen = journal.unseen(requests.where(F.col("resource_name").isin(*PLACES)))
+    calls, figures = checked_calls(unseen, PLACES, f"{with_reads} AND http_method = 'GET' AND geo_code IS NOT NULL")
+    if not figures["rows"] and store.has(PLACE_OUTCOME_TABLE):
+        return
+    calls = calls.selectExpr(
         "*",
         "name AS place_name",
         "coalesce(city_insee_code, department_insee_code, region_insee_code) AS new_code",
         """CASE resource_name WHEN 'cities' THEN department_insee_code WHEN 'departments' THEN region_insee_code
         END AS parent_code""",
     )
-    merge = replay_place_calls(all_places(data), calls)
-    places = materialize(merge.table)
+    stored = all_places(store)
+    written = f"struct(new_code AS geo_code, {', '.join(list(PLACE_COLUMNS)[1:])})"
+    result = f"if(outcome = '{DONE}' AND http_method IN ('POST', 'PUT'), {written}, NULL) AS result"
+    outcomes = _with_outcomes(stored, calls).selectExpr(*OUTCOME_COLUMNS, "geo_code", result)
+    journal.record(_with_read_places(stored, materialize(outcomes)) if with_reads else outcomes)
+
+
+def _states(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each time that a code got a ``place``, or lost it. Stored places have no time, which sorts them first."""
+    done = outcomes.where(f"outcome = '{DONE}' AND http_method <> 'GET'")
+    written = done.where("result IS NOT NULL").withColumn("geo_code", F.col("result.geo_code"))
+    vacated = done.where("http_method <> 'POST' AND geo_code IS DISTINCT FROM result.geo_code")
+    return (
+        written.selectExpr(*_CODE, *_ORDER, "result AS place")
+        .unionByName(vacated.select(*_CODE, *_ORDER), allowMissingColumns=True)
+        .unionByName(stored.select(*_CODE, F.struct(*PLACE_COLUMNS).alias("place")), allowMissingColumns=True)
+    )
+
+
+def _with_read_places(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
+    is_read = f"http_method = 'GET' AND outcome = '{DONE}'"
+    line = outcomes.where(is_read).unionByName(_states(stored, outcomes), allowMissingColumns=True)
+    reads = OrderedGroups.of(line, _CODE, _ORDER).scan(before={"result": nearest("place")}).rows.where(is_read)
+    return outcomes.where(f"NOT ({is_read})").unionByName(reads.select(*outcomes.columns))
+
+
+def _carry_out(store: Warehouse, outcomes: DataFrame, label: str) -> None:
+    """Tables that an interrupted run has replaced already come out the same again."""
+    states = _states(all_places(store), outcomes)
+    last = states.groupBy(*_CODE).agg(F.expr(f"max_by(place, {CALL_ORDER}) AS place"))
+    places = materialize(last.where("place IS NOT NULL").select("resource_name", "place.*"))
     tables = {level.table: level.from_places(places.where(f"resource_name = '{level.resource}'")) for level in LEVELS}
-    store_merge(data, target, {"refused_geography_calls": merge.refused, **tables})
-    return all_places(target).drop("geo_level")
+    store.replace_all(tables, label)
 
 
-def replay_place_calls(stored: DataFrame, calls: DataFrame) -> Merge:
-    """Apply checked calls, which name a target ``geo_code`` and carry a ``new_code``, to stored places."""
+def _with_outcomes(stored: DataFrame, calls: DataFrame) -> DataFrame:
+    """Add the ``outcome`` of checked calls, which name a target ``geo_code`` and carry a ``new_code``."""
     touches = (
         calls.where("is_valid AND (http_method = 'POST' OR geo_code IS NOT NULL)")
         .selectExpr("resource_name", *_ORDER, _TOUCHES)
-        # Stored places have no time, which sorts them before all calls.
         .unionByName(stored.selectExpr(*_CODE, "true AS exists_after"), allowMissingColumns=True)
     )
     settled = _settle_renames(OrderedGroups.of(touches, _CODE, _ORDER))
@@ -76,22 +127,8 @@ def replay_place_calls(stored: DataFrame, calls: DataFrame) -> Merge:
     )
     outcome = f"""CASE WHEN NOT is_valid THEN '{INVALID}'
         WHEN http_method <> 'POST' AND has_target IS NOT TRUE THEN '{NOT_FOUND}'
-        WHEN is_taken THEN '{KEY_CLASH}' END AS outcome"""
-    judged = materialize(calls.join(findings, "request_id", "left").selectExpr("*", outcome))
-
-    applied = judged.where("outcome IS NULL")
-    written = applied.where("http_method <> 'DELETE'").withColumn("geo_code", F.col("new_code"))
-    vacated = applied.where("http_method = 'DELETE' OR (http_method = 'PUT' AND geo_code <> new_code)")
-    table = (
-        written.selectExpr(*_CODE, *_ORDER, f"{_DETAILS} AS details")
-        .unionByName(vacated.select(*_CODE, *_ORDER), allowMissingColumns=True)
-        .unionByName(stored.selectExpr(*_CODE, f"{_DETAILS} AS details"), allowMissingColumns=True)
-        .groupBy(*_CODE)
-        .agg(F.expr(f"max_by(details, {CALL_ORDER}) AS details"))
-        .where("details IS NOT NULL")
-        .select(*_CODE, "details.*")
-    )
-    return Merge(table, judged.where("outcome IS NOT NULL").select(*REFUSAL_COLUMNS, "geo_code"))
+        WHEN is_taken THEN '{KEY_CLASH}' ELSE '{DONE}' END AS outcome"""
+    return calls.join(findings, "request_id", "left").selectExpr("*", outcome)
 
 
 def _settle_renames(touches: OrderedGroups) -> OrderedGroups:

@@ -108,6 +108,9 @@ SELECT * EXCLUDE (doc) FROM {_checked_calls("regions", "departments", "cities")}
 WHERE http_method = 'DELETE' OR (http_method IN ('POST', 'PUT') AND bad_fields = '') ORDER BY received_at, request_id
 """
 
+# All calls on the seven resources, typed and in order.
+CHECKED_CALLS = f"SELECT * EXCLUDE (doc) FROM {_checked_calls(*_BODIES)} ORDER BY received_at, request_id"
+
 CHECKED_AD_CALLS = f"SELECT * FROM {_checked_calls('property_ads')}"
 
 APPLY_AD_REQUESTS = f"""

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions import json_values as js
+from dwellflow.functions.draws import digest
 from dwellflow.operators.json_parsing import lacks_key, parse_objects
-from dwellflow.operators.lineage import evaluate_once, materialize
+from dwellflow.operators.lineage import evaluate_once, measure
 from dwellflow.operators.sizing import spread
 from dwellflow.sources.run_log import REPORT_KINDS
 from dwellflow.sources.schemas import REQUEST_TABLE
@@ -21,9 +22,11 @@ REPORTS = tuple(f"{kind}_reports" for kind in REPORT_KINDS)
 # The kind of report that a call is about, and the order in which calls take effect.
 REPORT_KIND = "substring_index(resource_name, '_', 1)"
 CALL_ORDER = "struct(received_at, request_id)"
+IS_CREATION = "is_valid AND http_method = 'POST'"
 
-# Why a call is refused.
-INVALID, NOT_FOUND, KEY_CLASH = "invalid", "not_found", "key_clash"
+# What can become of a call, and what is kept of every call beside its target and its resulting row.
+DONE, INVALID, NOT_FOUND, KEY_CLASH = "done", "invalid", "not_found", "key_clash"
+OUTCOME_COLUMNS = ("request_id", "received_at", "http_method", "resource_name", "outcome", "bad_fields", "request_body")
 
 # A field has the same form in every body that has it.
 FORMS: dict[str, js.Form] = {
@@ -96,7 +99,7 @@ def validate_request_bodies(spark: SparkSession, data_dir: str, output_dir: str
     Valid bodies are written as typed rows to ``valid_<resource>``, and the others to ``invalid_bodies``.
     """
     requests = Warehouse(spark, data_dir).read(REQUEST_TABLE).where("http_method IN ('POST', 'PUT')")
-    calls = checked_calls(requests, list(BODIES))
+    calls, _ = checked_calls(requests, list(BODIES))
     valid = calls.where("is_valid")
     tables = {
         f"valid_{resource}": valid.where(f"resource_name = '{resource}'").select("request_id", *body.fields)
@@ -112,18 +115,22 @@ def body_fields(resources: Sequence[str]) -> list[str]:
     return sorted({name for resource in resources for name in BODIES[resource].fields})
 
 
-def checked_calls(requests: DataFrame, resources: Sequence[str]) -> DataFrame:
-    """The writing calls on the resources, validated once and materialized; only invalid ones keep their body."""
-    writes = spread(requests.where("http_method IN ('POST', 'PUT', 'DELETE')").drop("query_params"), "request_id")
-    checked = validate_bodies(writes, resources)
-    return materialize(checked.withColumn("request_body", F.expr("if(is_valid, NULL, request_body)")))
+def checked_calls(requests: DataFrame, resources: Sequence[str], is_read: str = "false") -> tuple[DataFrame, dict]:
+    """The writing calls on the resources and the named reads, validated and measured; only invalid ones keep a body."""
+    wanted = requests.where(f"http_method IN ('POST', 'PUT', 'DELETE') OR {is_read}").drop("query_params")
+    checked = validate_bodies(spread(wanted, "request_id"), resources)
+    return measure(
+        checked.withColumn("request_body", F.expr("if(is_valid, NULL, request_body)")),
+        creations=f"count_if({IS_CREATION})",
+        digest=digest("request_id"),
+    )
 
 
 def validate_bodies(requests: DataFrame, resources: Sequence[str]) -> DataFrame:
     """The calls on the resources with one typed column per body field, ``bad_fields`` and ``is_valid``.
 
     ``bad_fields`` names the faulty fields, sorted and joined by commas, or is ``body`` if there is no JSON
-    object at all. A delete needs no body. Fields of other resources are null.
+    object at all. A delete or read needs no body. Fields of other resources are null.
     """
     names = body_fields(resources)
 
@@ -132,12 +139,12 @@ def validate_bodies(requests: DataFrame, resources: Sequence[str]) -> DataFrame:
         return f"resource_name IN ({', '.join(having)})" if 0 < len(having) < len(resources) else str(bool(having))
 
     def must_be_read(name: str) -> str:
-        is_left_out = f"{is_among('nullable', name)} AND {lacks_key('request_body', name)}"
+        is_left_out = f"{is_among('nullable', name)} AND {lacks_key(name)}"
         return f"{is_among('required', name)} OR {is_among('fields', name)} AND raw_{name} IS NOT NULL OR {is_left_out}"
 
     calls = requests.where(F.col("resource_name").isin(*resources))
     faults = [f"if({name} IS NULL AND ({must_be_read(name)}), '{name}', NULL)" for name in names]
-    bad_fields = f"""CASE WHEN http_method = 'DELETE' THEN '' WHEN NOT is_object THEN 'body'
+    bad_fields = f"""CASE WHEN http_method IN ('DELETE', 'GET') THEN '' WHEN NOT is_object THEN 'body'
         ELSE concat_ws(',', {", ".join(faults)}) END"""
     own_fields = [f"if({is_among('fields', name)}, {name}, NULL) AS {name}" for name in names]
     parsed = parse_objects(calls, "request_body", {name: FORMS[name] for name in names})

@@ -38,11 +38,12 @@ def upsert_city_edition(
     """Merge a new edition of the city file into the city table, and show how many ads each change touches.
 
     Cities keep their stored area and population, which the file lacks; those without a good line stay as they are.
+    Lines that are not merged go to ``refused_edition_lines``.
     """
     data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     lines = parse_lines(_edition(spark, data_dir, csv_dir).where(f"file_name = '{CITY.file_name}'"))
     merged = merge_cities(data.read(CITY_TABLE), CITY.from_places(lines.where("fault IS NULL")))
-    stored = target.replace_all({CITY_TABLE: merged, "refused_geo_lines": _refused(lines)})[CITY_TABLE]
+    stored = target.replace_all({CITY_TABLE: merged, "refused_edition_lines": _refused(lines)})[CITY_TABLE]
     return stored.join(ads_per_city(data), CITY.key, "left").fillna({"ad_count": 0})
 
 

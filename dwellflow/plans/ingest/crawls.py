@@ -4,16 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellflow.functions.codes import portal_type_name
+from dwellflow.functions.draws import digest
 from dwellflow.functions.measures import is_finite
 from dwellflow.functions.times import seconds_between
 from dwellflow.operators.ids import next_id, with_ids
 from dwellflow.operators.lineage import materialize, measure
+from dwellflow.operators.ordering import numbered
 from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
 from dwellflow.session import concurrently
-from dwellflow.sources.run_log import FETCH_TYPES, FETCHING, log_reports, report_id
-from dwellflow.sources.schemas import CRAWL_TABLE, DOCUMENT_TABLE, OFFER_FIELDS, REPORT_TABLE
+from dwellflow.sources.parts import ADD, with_removals
+from dwellflow.sources.run_log import FETCH_TYPES, FETCHING, as_reports, report_ids
+from dwellflow.sources.schemas import CRAWL_TABLE, DOCUMENT_TABLE, FULL_REPORT_SCHEMA, OFFER_FIELDS, REPORT_TABLE, TABLES
 from dwellflow.sources.warehouse import Warehouse
 
+LOADED_TABLE = "loaded_crawls"
+
+_LOADED = "source_id string, run_id bigint, offer_count bigint"
 _IS_OFFER = "event_kind = 'item' AND ad_item IS NOT NULL"
 _RUN = ["source_id", "run_id"]
 _OFFER_IDENTITY = ["city_insee_code", "is_rent", "area", "rooms_count", "latitude", "longitude"]
@@ -25,21 +31,37 @@ def store_crawl_runs(spark: SparkSession, data_dir: str, output_dir: str | None
     Even an empty or unfinished run wipes its source, so only the run that started last counts. Closed runs
     are reported. Returns the stored documents, flattened, with ``is_new`` set on the crawled ones.
     """
-    data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir).watching(DOCUMENT_TABLE)
+    data = Warehouse(spark, data_dir)
+    target = Warehouse.for_output(spark, output_dir).starting_from(data, DOCUMENT_TABLE)
+    load_crawls(data, target)
+    stored = target.read(DOCUMENT_TABLE, f"{TABLES[DOCUMENT_TABLE]}, run_id bigint", missing_ok=True)
+    return stored.selectExpr("source_id", "last_seen", "property_ad_data.*", "run_id IS NOT NULL AS is_new")
+
+
+def load_crawls(data: Warehouse, target: Warehouse) -> None:
+    """Replace the documents of the sources whose last run is new or has grown. No other document is written."""
     events = data.read(CRAWL_TABLE)
-    runs, figures = measure(_runs(events))
-    last_runs = broadcast_if_fits(
-        runs.groupBy("source_id").agg(F.expr("max(struct(started_at, run_id)).run_id AS run_id")), figures["bytes"]
+    runs, first_id = concurrently(
+        data.spark,
+        lambda: materialize(_runs(events, F.expr(f"count_if({_IS_OFFER}) AS offer_count"))),
+        lambda: next_id(target.read(DOCUMENT_TABLE, missing_ok=True), "doc_id"),
     )
-    kept = data.read(DOCUMENT_TABLE, missing_ok=True).join(last_runs, "source_id", "left_anti")
-    crawled = events.where(_IS_OFFER).join(last_runs, _RUN, "left_semi").select(*_document_columns())
 
-    first_new_id = next_id(kept, "doc_id")
-    documents = kept.unionByName(with_ids(crawled, "doc_id", first_new_id))
-    stored, _ = concurrently(
-        spark, lambda: target.replace(DOCUMENT_TABLE, documents), lambda: _log_once(target, _fetch_reports(runs))
-    )
-    return stored.selectExpr("source_id", "last_seen", "property_ad_data.*", f"doc_id >= {first_new_id} AS is_new")
+    def replace_sources() -> None:
+        last_runs = runs.groupBy("source_id").agg(F.expr("max(struct(started_at, run_id, offer_count)) AS last"))
+        loaded = target.read(LOADED_TABLE, _LOADED, missing_ok=True)
+        due, size = measure(last_runs.select("source_id", "last.run_id", "last.offer_count").subtract(loaded))
+        if size["rows"]:
+            items = events.where(_IS_OFFER).join(broadcast_if_fits(due, size["bytes"]), _RUN, "left_semi")
+            documents = with_ids(items.select(*_document_columns(), "run_id"), "doc_id", first_id)
+            _, receipt = concurrently(
+                data.spark,
+                lambda: target.edit(DOCUMENT_TABLE, with_removals(documents, due.select("source_id"))),
+                lambda: target.draft(LOADED_TABLE, due, None),
+            )
+            target.publish(receipt, ADD)
+
+    concurrently(data.spark, replace_sources, lambda: _log_once(target, _fetch_reports(runs)))
 
 
 def fetch_run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -142,6 +164,10 @@ def _fetch_reports(runs: DataFrame) -> DataFrame:
 
 def _log_once(target: Warehouse, reports: DataFrame) -> None:
     """Append the reports of the runs that the monitoring table does not know yet."""
-    identified = reports.withColumn("report_id", report_id("source_name", "run_id"))
-    logged = target.read(REPORT_TABLE, missing_ok=True).where(f"report_kind = '{FETCHING}'")
-    log_reports(target, FETCHING, identified.join(logged, "report_id", "left_anti"))
+    logged = target.read(REPORT_TABLE, FULL_REPORT_SCHEMA, missing_ok=True).where(f"report_kind = '{FETCHING}'")
+    run = ["source_name", "run_id"]
+    new, figures = measure(reports.join(logged, run, "left_anti"), digest=digest(*run))
+    if figures["rows"]:
+        first_id = report_ids(target).reserve(figures["rows"], figures["digest"])
+        in_order = numbered(new, [], ["ended_at", *run], "report_id", first_id)
+        target.append(REPORT_TABLE, as_reports(in_order, FETCHING))

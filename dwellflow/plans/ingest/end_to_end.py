@@ -1,29 +1,153 @@
-"""Whole routes from a source to the ad table. Run one again with the same output folder to resume it."""
+"""Whole routes from the sources to the ad table and its summaries. Run one again on its output folder to resume it."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dwellflow.plans.ingest.register import harvested_sales, publish_sales
+from dwellflow.functions.codes import class_label
+from dwellflow.functions.measures import is_positive, unit_price
+from dwellflow.functions.times import moment, utc_now
+from dwellflow.operators.sizing import as_lookup
+from dwellflow.plans.api.changes import CALLED_ADS, ORIGINAL_ADS, CallDesk, CalledTable
+from dwellflow.plans.ingest.crawls import load_crawls
+from dwellflow.plans.ingest.register import publish_new_sales
 from dwellflow.plans.ingest.scheduling import run_scheduler
-from dwellflow.sources.schemas import AD_FIELDS, DERIVED_AD_FIELDS
-from dwellflow.sources.topics import LISTINGS_TOPIC, SALES_TOPIC, FolderTopics
+from dwellflow.plans.market.summary import MARKET_SUMMARY, AdSummary
+from dwellflow.session import concurrently
+from dwellflow.sources.register import landed_responses
+from dwellflow.sources.run_log import run_until_now
+from dwellflow.sources.schemas import (
+    AD_FIELDS,
+    AD_TABLE,
+    CITY_TABLE,
+    DERIVED_AD_FIELDS,
+    DOCUMENT_TABLE,
+    MARK_TABLE,
+    REPORT_TABLE,
+    REQUEST_TABLE,
+)
+from dwellflow.sources.sequence import IdSequence
+from dwellflow.sources.topics import LISTINGS_TOPIC, SALES_TOPIC, Topics
 from dwellflow.sources.warehouse import Warehouse
 from dwellflow.streaming.analyzer import run_analyzer
+from dwellflow.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings
+
+CYCLE_TABLE = "flow_cycles"
+ORIGIN_SUMMARY_TABLE = "origin_summary"
+
+_ORIGIN_KEY = ["origin", "cycle_no", "department_code", "is_rental", "energy_class"]
+_CYCLE = "cycle_no bigint, next_ad_id bigint"
 
 
-def listings_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def listings_end_to_end(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stream: StreamSettings = UNTIL_CAUGHT_UP
+) -> DataFrame:
     """Schedule new crawled documents, publish them as messages, analyze those and return the stored ads."""
     target = Warehouse.for_output(spark, output_dir)
-    run_scheduler(Warehouse(spark, data_dir), target, FolderTopics(target))
-    return _analyzed(target, LISTINGS_TOPIC)
+    run_scheduler(Warehouse(spark, data_dir), target, _topics(target, stream))
+    return _analyze(target, stream).where(F.col("topic") == LISTINGS_TOPIC).select(*AD_FIELDS, *DERIVED_AD_FIELDS)
 
 
-def register_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean harvested register records, publish them as messages, analyze those and return the stored ads."""
-    target = Warehouse.for_output(spark, output_dir)
-    publish_sales(harvested_sales(Warehouse(spark, data_dir)), target, FolderTopics(target))
-    return _analyzed(target, SALES_TOPIC)
+def register_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    stream: StreamSettings = UNTIL_CAUGHT_UP,
+    harvests: Sequence[int] | None = None,
+) -> DataFrame:
+    """Clean newly harvested register records, publish them as messages, analyze those and return the stored ads."""
+    data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    publish_new_sales(landed_responses(data, harvests), data, target, _topics(target, stream))
+    return _analyze(target, stream).where(F.col("topic") == SALES_TOPIC).select(*AD_FIELDS, *DERIVED_AD_FIELDS)
+
+
+def run_flow_cycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stream: StreamSettings = UNTIL_CAUGHT_UP
+) -> DataFrame:
+    """Take all new crawls, harvests and calls through the whole flow once, and refresh the summaries.
+
+    Returns the ads by origin and by the cycle that added them. A cycle that finds nothing new changes no ad.
+    """
+    flow = _Flow(Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir), stream)
+    return flow.run_cycle(landed_responses(flow.data), CALLED_ADS)
+
+
+def sources_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    stream: StreamSettings = UNTIL_CAUGHT_UP,
+    backlog_until: str = "2025-07-04",
+) -> DataFrame:
+    """Start the flow on a store with a backlog, and summarise the ads by origin and by the cycle that added them.
+
+    The first cycle sends the stored documents before any crawl can replace them, and the harvests that ended before
+    `backlog_until`. The second takes the crawls, the other harvests and the calls, which can name only the ads that
+    the store began with. A later run on the same folder does one more cycle of the second kind.
+    """
+    flow = _Flow(Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir), stream)
+    responses = landed_responses(flow.data)
+    if not flow.store.has(CYCLE_TABLE):
+        later = responses.where(F.col("fetched_at") >= moment(backlog_until)).select("harvest_id").distinct()
+        flow.run_cycle(responses.join(as_lookup(later), "harvest_id", "left_anti"), called=None, with_crawls=False)
+    return flow.run_cycle(responses, ORIGINAL_ADS)
+
+
+class _Flow:
+    """All stages on one store. Each learns from the store what is new to it, so a stopped cycle is just run again."""
+
+    def __init__(self, data: Warehouse, target: Warehouse, stream: StreamSettings):
+        self.data, self._stream = data, replace(stream, interval=None)
+        self.store = target.starting_from(data, AD_TABLE, DOCUMENT_TABLE, MARK_TABLE, REPORT_TABLE, CITY_TABLE)
+
+    def run_cycle(self, responses: DataFrame, called: CalledTable | None, with_crawls: bool = True) -> DataFrame:
+        started_at, store, topics = utc_now(), self.store, _topics(self.store, self._stream)
+
+        def publish_listings() -> None:
+            if with_crawls:
+                load_crawls(self.data, store)
+            run_scheduler(store, store, topics)
+
+        concurrently(store.spark, publish_listings, lambda: publish_new_sales(responses, self.data, store, topics))
+        _analyze(store, self._stream)
+        if called:
+            CallDesk(store, called).apply(self.data.read(REQUEST_TABLE))
+
+        # One number per cycle so far.
+        ends = [row.next_ad_id for row in store.read(CYCLE_TABLE, _CYCLE, missing_ok=True).collect()]
+        summaries = AdSummary(ORIGIN_SUMMARY_TABLE, _ORIGIN_KEY, partial(_origin_contributions, ends)), MARKET_SUMMARY
+        by_origin, _ = concurrently(store.spark, *[partial(summary.refresh, store, store) for summary in summaries])
+        next_ad_id = IdSequence(store, AD_TABLE, "ad_id").reserve(0, label := f"cycle-{len(ends) + 1}")
+        cycle = run_until_now(store.spark, started_at, cycle_no=len(ends) + 1, next_ad_id=next_ad_id)
+        store.append(CYCLE_TABLE, cycle, label)
+        return by_origin.selectExpr(*_ORIGIN_KEY, "ad_count", "unit_price_sum / priced_count AS mean_unit_price")
+
+
+def _origin_contributions(cycle_ends: list[int], ads: DataFrame) -> DataFrame:
+    """Ids rise with time, so the ids at which earlier cycles ended tell which cycle added an ad."""
+    origin = f"""CASE WHEN created_by IS NOT NULL THEN 'call' WHEN topic = '{SALES_TOPIC}' THEN 'register'
+        WHEN topic IS NOT NULL THEN 'listing' ELSE 'stored' END"""
+    ends = f"array({', '.join(f'{end}L' for end in cycle_ends)})"
+    return ads.withColumn("origin", F.expr(origin)).select(
+        "origin",
+        F.expr(f"if(origin = 'stored', 0, 1 + size(filter({ends}, id -> id <= ad_id))) AS cycle_no"),
+        "department_code",
+        "is_rental",
+        F.when(F.col("is_imputed"), "drawn").otherwise(class_label("energy_consumption")).alias("energy_class"),
+        F.lit(1).alias("ad_count"),
+        F.when(is_positive("price", "area"), 1).alias("priced_count"),
+        F.when(is_positive("price", "area"), unit_price()).alias("unit_price_sum"),
+    )
+
+
+def _topics(target: Warehouse, stream: StreamSettings) -> Topics:
+    return stream.open_topics(target, from_start=True)
 
 
-def _analyzed(target: Warehouse, topic: str) -> DataFrame:
-    ads = run_analyzer(FolderTopics(target).subscribe(), target)
-    return ads.where(ads.topic == topic).select(*AD_FIELDS, *DERIVED_AD_FIELDS)
+def _analyze(target: Warehouse, stream: StreamSettings) -> DataFrame:
+    return run_analyzer(_topics(target, stream).subscribe(stream.topics, stream.batch_limit), target, stream)

@@ -8,7 +8,6 @@ from dwellflow.functions.times import HOUR, MINUTE, period_start
 from dwellflow.operators.lineage import materialize
 from dwellflow.operators.message_rules import (
     REJECT_COLUMNS,
-    REJECT_TABLE,
     batch_outcome,
     judge_messages,
     object_messages,
@@ -22,10 +21,10 @@ from dwellflow.sources.warehouse import Warehouse
 
 
 def classify_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give every message its route and verdict, and write the rejected ones with their untouched payload."""
+    """Give every message its route and verdict, and write the rejected ones, untouched, to ``classified_rejects``."""
     judged = judge_messages(message_log(Warehouse(spark, data_dir)))
     verdicts = materialize(without_accepted_payloads(judged).select(*REJECT_COLUMNS))
-    Warehouse.for_output(spark, output_dir).replace(REJECT_TABLE, rejected_messages(verdicts))
+    Warehouse.for_output(spark, output_dir).replace("classified_rejects", rejected_messages(verdicts))
     return verdicts.select(*MESSAGE_KEY, "route", "verdict")
 
 

@@ -1,15 +1,18 @@
 """What the ingest jobs return, as plain DuckDB SQL."""
 
 from dwellflow.functions.plain_sql import (
+    CITY_CODES,
     DECIMAL,
     JUDGED_MESSAGES,
     LETTERS,
     PRICE_PER_M2,
     REGISTER,
     TYPE_NAMES,
+    class_label,
     padded,
     score,
 )
+from dwellflow.plans.api.plain_sql import APPLY_AD_REQUESTS
 
 _OFFER = """is_rent, price, area, latitude, longitude, rooms_count, energy_consumption, ges, city_insee_code,
     publication_date"""
@@ -201,3 +204,25 @@ SELECT source_id, label AS type_label, {_TYPE_OF_LABEL} AS building_type, count(
 FROM (SELECT *, lower(ad_item.type_label) AS label FROM crawl_events WHERE event_kind = 'item' AND ad_item IS NOT NULL)
 GROUP BY source_id, label
 """
+
+# Each later stage is the statement of its own job, over tables that are redefined as the earlier stages left them.
+SOURCES_TO_DASHBOARD = f"""
+WITH crawled AS (SELECT source_id, last_seen, struct_pack(building_type, {_OFFER}) AS property_ad_data
+    FROM ({STORE_CRAWL_RUNS})),
+advanced AS (FROM schedule_marks UNION ALL SELECT source_id, new_mark FROM ({SCHEDULER_SOURCE_STATUS})),
+cycles AS (SELECT response_id, if(max(fetched_at) OVER (PARTITION BY harvest_id) < '2025-07-04', 1, 2) AS cycle_no
+    FROM register_responses),
+ads AS (
+    SELECT *, if(last_change = 'created', 'call', 'stored') AS origin, if(last_change = 'created', 2, 0) AS cycle_no
+    FROM ({APPLY_AD_REQUESTS})
+    UNION ALL BY NAME SELECT *, 'listing' AS origin, 1 AS cycle_no FROM ({LISTINGS_END_TO_END})
+    UNION ALL BY NAME SELECT *, 'listing' AS origin, 2 AS cycle_no
+    FROM (WITH raw_ads AS (FROM crawled), schedule_marks AS (FROM advanced) FROM ({LISTINGS_END_TO_END}))
+    UNION ALL BY NAME SELECT city_insee_code, price, area, price <= 5000 AS is_rental, 'register' AS origin, cycle_no
+    FROM ({PRODUCE_REGISTER_SALES}) JOIN cycles USING (response_id)
+    WHERE price > 200 AND price < 10000000 AND NOT area <= 0 AND rooms_count > 0)
+SELECT origin, cycle_no, coalesce(department_code, 'unknown') AS department_code, is_rental,
+    if(origin = 'register', 'drawn', {class_label("energy_consumption")}) AS energy_class, count(*) AS ad_count,
+    avg(price / area) FILTER (isfinite(price) AND isfinite(area) AND price > 0 AND area > 0) AS mean_unit_price
+FROM ads LEFT JOIN {CITY_CODES} USING (city_insee_code) GROUP BY 1, 2, 3, 4, 5
+"""

@@ -1,17 +1,17 @@
 """From landed answers of the sales register to sale messages and deeds."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions.codes import APARTMENT, HOUSE, OTHER, SALE_HOUSE, SALE_OTHER
-from dwellflow.functions.draws import digest
 from dwellflow.functions.json_values import encode_object
 from dwellflow.functions.measures import is_finite, is_positive
 from dwellflow.functions.times import utc_now
 from dwellflow.operators.lineage import measure
-from dwellflow.operators.sizing import as_lookup
+from dwellflow.operators.sizing import as_lookup, broadcast_if_small
+from dwellflow.sources.journal import Journal
 from dwellflow.sources.register import (
     COMMUNES,
     MUTATIONS,
@@ -28,6 +28,7 @@ from dwellflow.sources.warehouse import Warehouse
 
 REGISTER_SOURCE = "dvf"
 PRODUCER_REPORT_TABLE = "producer_reports"
+SENT_TABLE = "sent_responses"
 
 _SECTION = ["harvest_id", "commune_code", "section_key"]
 _RECORD = ["response_id", "record_no"]
@@ -40,39 +41,50 @@ def produce_register_sales(
     *,
     topic: str = SALES_TOPIC,
     brokers: str | None = None,
+    kafka_options: Mapping[str, str] | None = None,
     harvests: Sequence[int] | None = None,
     ad_type_codes: bool = False,
 ) -> DataFrame:
     """Walk departments, communes and sections, clean each sale record and publish it as a message.
 
-    All landed harvests are sent unless `harvests` names some. Sale messages code houses as 2 and all other lots
-    as 1; `ad_type_codes` sends the building type codes of the ad table instead. Returns the records that were sent.
+    Each landed response is sent once, whichever run comes to it; `harvests` restricts a run to some. Sale messages
+    code houses as 2 and all other lots as 1; `ad_type_codes` sends the building type codes of the ad table instead.
+    Returns the records that this run has sent.
     """
-    target = Warehouse.for_output(spark, output_dir)
-    sales = harvested_sales(Warehouse(spark, data_dir), harvests, ad_type_codes)
-    return publish_sales(sales, target, open_topics(target, brokers), topic)
+    data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    topics = open_topics(target, brokers, kafka_options)
+    return publish_new_sales(landed_responses(data, harvests), data, target, topics, topic, ad_type_codes)
 
 
-def publish_sales(harvested: DataFrame, target: Warehouse, topics: Topics, topic: str = SALES_TOPIC) -> DataFrame:
-    """Publish harvested sales, report their number and return them.
-
-    The delivery is labelled by the records in it, so that a rerun on the same landing is recognised.
-    """
+def publish_new_sales(
+    responses: DataFrame,
+    data: Warehouse,
+    target: Warehouse,
+    topics: Topics,
+    topic: str = SALES_TOPIC,
+    ad_type_codes: bool = False,
+) -> DataFrame:
+    """Publish the records of the reached responses that were not sent yet, report their number and return them."""
     started_at = utc_now()
-    sales, figures = measure(harvested, digest=digest(*_RECORD))
-    fields = [*sales.drop(*_RECORD).columns, F.lit(f"{started_at.isoformat()}+00:00").alias("last_seen")]
-    label = f"sales-{figures['digest']}"
-    topics.publish(topic, sales.select(encode_object(fields).alias("payload")), label)
-    target.append(PRODUCER_REPORT_TABLE, run_until_now(target.spark, started_at, sent_count=figures["rows"]), label)
-    return sales
-
-
-def harvested_sales(data: Warehouse, harvests: Sequence[int] | None = None, ad_type_codes: bool = False) -> DataFrame:
-    """The readable records of all sections that the walk from the stored departments reaches, cleaned."""
-    responses = landed_responses(data)
-    if harvests is not None:
-        responses = responses.where(F.col("harvest_id").isin(list(harvests)))
-    reached = responses.join(as_lookup(_listed_sections(responses, data)), _SECTION, "left_semi")
+
+    def send(chosen: DataFrame, label: str) -> DataFrame:
+        bodies = landed_responses(data).join(broadcast_if_small(chosen), "response_id", "left_semi")
+        sales, figures = measure(_cleaned_sales(bodies, ad_type_codes))
+        fields = [*sales.drop(*_RECORD).columns, F.lit(f"{started_at.isoformat()}+00:00").alias("last_seen")]
+        topics.publish(topic, sales.select(encode_object(fields).alias("payload")), label)
+        target.append(PRODUCER_REPORT_TABLE, run_until_now(data.spark, started_at, sent_count=figures["rows"]), label)
+        return sales
+
+    journal = Journal(target, SENT_TABLE, ["response_id"], send, PRODUCER_REPORT_TABLE)
+    answered = responses.where(f"request_kind = '{MUTATIONS}' AND http_status = 200").select("response_id", *_SECTION)
+    unsent = journal.unseen(answered)
+    if target.has(SENT_TABLE):
+        responses = responses.join(as_lookup(unsent.select("harvest_id").distinct()), "harvest_id", "left_semi")
+    return journal.record(unsent.join(_listed_sections(responses, data), _SECTION, "left_semi").select("response_id"))
+
+
+def _cleaned_sales(reached: DataFrame, ad_type_codes: bool) -> DataFrame:
+    """The readable records of the responses, cleaned."""
     sale_type = f"if(home_type = {HOUSE}, {SALE_HOUSE}, {SALE_OTHER})"
     building_type = f"coalesce(home_type, {OTHER})" if ad_type_codes else sale_type
     fields = ["home_type", "price", "area", "rooms", "latitude", "longitude", "date_text", "is_readable"]

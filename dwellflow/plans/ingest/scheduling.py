@@ -1,6 +1,8 @@
 """The incremental scheduler, which publishes what each source has gained since its high-water mark."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from dwellflow.functions.times import moment, utc_now
 from dwellflow.operators.lineage import measure
 from dwellflow.operators.sizing import as_lookup
 from dwellflow.session import concurrently
-from dwellflow.sources.run_log import SCHEDULING, log_reports, run_until_now
-from dwellflow.sources.schemas import DOCUMENT_TABLE, MARK_TABLE, OFFER_COLUMNS
+from dwellflow.sources.parts import ADD, FULL
+from dwellflow.sources.run_log import SCHEDULING, as_reports, report_ids, run_until_now
+from dwellflow.sources.schemas import DOCUMENT_TABLE, MARK_TABLE, OFFER_COLUMNS, REPORT_TABLE, TABLES
 from dwellflow.sources.topics import LISTINGS_TOPIC, Topics, open_topics
 from dwellflow.sources.warehouse import Warehouse
 
@@ -38,13 +41,14 @@ def schedule_new_ads(
     *,
     topic: str = LISTINGS_TOPIC,
     brokers: str | None = None,
+    kafka_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Publish each source's documents newer than its mark as flat JSON messages, then advance the marks.
 
     This is one run; repeat it every few minutes with the same `output_dir`. Returns this run's messages, decoded.
     """
     target = Warehouse.for_output(spark, output_dir)
-    sent = run_scheduler(Warehouse(spark, data_dir), target, open_topics(target, brokers), topic)
+    sent = run_scheduler(Warehouse(spark, data_dir), target, open_topics(target, brokers, kafka_options), topic)
     decoded = sent.select(F.lit(topic).alias("topic"), F.inline(F.array(F.from_json("payload", _LISTING_MESSAGE))))
     return decoded.withColumn("last_seen", F.col("last_seen").cast("timestamp_ntz"))
 
@@ -61,27 +65,33 @@ def run_scheduler(data: Warehouse, target: Warehouse, topics: Topics, topic: str
     """Do one run and return the messages sent. The run is reported whether or not it succeeds.
 
     Marks are written only after the messages, so a stop in between loses nothing. The delivery is labelled
-    by what it covers, which lets the next run recognise it instead of sending it again.
+    by what it covers, which lets the next run recognise it instead of sending it again. The documents that are set
+    aside come last, labelled by the version of the document store, and the next run reads only what is newer.
     """
     started_at, sent_count, success = utc_now(), 0, False
     try:
-        documents = data.read(DOCUMENT_TABLE)
+        store = data.existing(DOCUMENT_TABLE)
+        changes = store.changes_since(target.last_label(SET_ASIDE_TABLE), TABLES[DOCUMENT_TABLE])
+        documents = changes.added if changes else store.rows(TABLES[DOCUMENT_TABLE])
         marks = data.read(MARK_TABLE, missing_ok=True).union(target.read(MARK_TABLE, missing_ok=True))
-        delivery, _ = concurrently(
+        unschedulable = documents.where("source_id IS NULL OR last_seen IS NULL")
+        delivery, set_aside = concurrently(
             data.spark,
             lambda: _next_delivery(documents, marks),
-            lambda: target.replace(SET_ASIDE_TABLE, documents.where("source_id IS NULL OR last_seen IS NULL")),
+            lambda: target.draft(SET_ASIDE_TABLE, unschedulable, store.version),
         )
         messages = delivery.messages
         if delivery.size:
             messages = topics.publish(topic, messages, delivery.label)
             sent_count = delivery.size
             target.append(MARK_TABLE, delivery.new_marks)
+        target.publish(set_aside, ADD if changes else FULL)
         success = True
         return messages
     finally:
-        report = run_until_now(data.spark, started_at, success=success, scheduled_ads_count=sent_count)
-        log_reports(target, SCHEDULING, report)
+        report_id = report_ids(target).reserve(1, uuid4().hex)
+        report = run_until_now(data.spark, started_at, success, report_id=report_id, scheduled_ads_count=sent_count)
+        target.append(REPORT_TABLE, as_reports(report, SCHEDULING))
 
 
 def listing_messages(documents: DataFrame) -> DataFrame:

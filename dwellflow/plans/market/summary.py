@@ -1,68 +1,77 @@
-"""The monthly summary table behind the dashboards, refreshed from newly stored ads only."""
+"""Summary tables behind the dashboards, refreshed from what has changed in the ad table."""
 
-from datetime import datetime, timedelta
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions.codes import class_label
+from dwellflow.functions.measures import is_finite
 from dwellflow.functions.times import moment, month_start
+from dwellflow.operators.sizing import as_lookup
 from dwellflow.plans.geography.places import with_department_code
-from dwellflow.plans.market.ads import finite_ads
+from dwellflow.sources.parts import Changes
+from dwellflow.sources.schemas import AD_TABLE, CITY_TABLE, FULL_AD_SCHEMA
 from dwellflow.sources.warehouse import Warehouse
 
-SUMMARY_TABLE = "market_summary"
 
-_KEY = ["month_start", "department_code", "is_rental", "energy_class"]
-_SUMMARY = """month_start date, department_code string, is_rental boolean, energy_class string, ad_count bigint,
-    price_sum double, area_sum double, new_ad_count bigint, last_inserted_at timestamp_ntz, read_until timestamp_ntz"""
+@dataclass(frozen=True)
+class AdSummary:
+    """Sums over the ads per `key`. `contributions` turns each ad, which has its ``department_code``, into a row.
 
-
-def refresh_market_summary(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    first_load_until: str = "2025-06-01",
-    rebuild: bool = False,
-) -> DataFrame:
-    """Bring the market summary up to date by merging in the ads stored since its last refresh, late ones too.
-
-    If there is no summary yet, it is first built from the ads stored before `first_load_until`. A merge sees
-    only newer insert times, so `rebuild` the summary after ads were edited, deleted or imported with old ones.
-    ``new_ad_count`` counts what the latest merge added.
+    The label of each write names the versions of the ads and cities that it has read. The summary and how far it has
+    read thus change in one step, and an ad is found by the write that brought it, whatever times it carries.
     """
-    data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
-    if rebuild or not target.has(SUMMARY_TABLE):
-        build_summary(data, target, datetime.fromisoformat(first_load_until))
-    return merge_new_ads(data, target).drop("read_until")
-
-
-def build_summary(data: Warehouse, target: Warehouse, until: datetime) -> DataFrame:
-    """Write the summary of all ads that were stored before `until`."""
-    ads = finite_ads(data).where(F.col("inserted_at") < moment(until))
-    return _store(target, _contributions(ads, data, is_new=False), until)
-
-
-def merge_new_ads(data: Warehouse, target: Warehouse) -> DataFrame:
-    """Add the ads stored since the summary's mark, and return the summary.
 
-    The mark is a column of the summary, so both are written in one step and no ad can count twice.
-    """
-    summary = target.read(SUMMARY_TABLE, _SUMMARY)
-    mark = summary.agg(F.max("read_until")).first()[0]
-    ads = finite_ads(data).where(F.col("inserted_at") >= moment(mark)) if mark else finite_ads(data)
-    newest = ads.agg(F.max("inserted_at")).first()[0]
-    if newest is None:
-        return summary
-    earlier = summary.drop("read_until").withColumn("new_ad_count", F.lit(0))
-    merged = earlier.unionByName(_contributions(ads, data, is_new=True))
-    return _store(target, merged, newest + timedelta(microseconds=1))
-
-
-def _contributions(ads: DataFrame, data: Warehouse, is_new: bool) -> DataFrame:
-    """Each ad as a summary row of its own."""
-    return with_department_code(ads, data, keep_unknown=True).select(
+    table: str
+    key: Sequence[str]
+    contributions: Callable[[DataFrame], DataFrame]
+
+    def refresh(
+        self, data: Warehouse, target: Warehouse, first_load_until: str | None = None, rebuild: bool = False
+    ) -> DataFrame:
+        """Add new ads, and count the groups of updated and deleted ones again. Returns the summary.
+
+        It is built anew if the ad table was replaced or the cities have changed. ``new_ad_count`` counts the ads that
+        the latest merge brought, which after a new build are those from `first_load_until` on.
+        """
+        ads, cities = data.existing(AD_TABLE), data.snapshot(CITY_TABLE)
+        read_ads, _, rest = (target.last_label(self.table) or "").partition("-")
+        is_usable = not rebuild and rest.startswith(cities.version)
+        if is_usable and read_ads == ads.version:
+            return target.read(self.table)
+
+        def contributed(rows: DataFrame, is_new: bool) -> DataFrame:
+            located = with_department_code(rows, data, keep_unknown=True)
+            return self.contributions(located).withColumn("new_ad_count", F.lit(int(is_new)))
+
+        if changes := is_usable and ads.changes_since(read_ads, FULL_AD_SCHEMA):
+            earlier = target.read(self.table).withColumn("new_ad_count", F.lit(0))
+        else:
+            rows = ads.rows(FULL_AD_SCHEMA)
+            is_late = (F.col("inserted_at") >= moment(first_load_until)) if first_load_until else F.lit(False)
+            earlier, changes = contributed(rows.where(~is_late.eqNullSafe(True)), False), Changes(rows.where(is_late))
+            if first_load_until:
+                earlier = target.replace(self.table, self._summed(earlier))
+        if changes.removed is not None:
+            stale = as_lookup(contributed(changes.removed, False).select(F.struct(*self.key).alias("stale")).distinct())
+            is_stale = F.struct(*self.key) == F.col("stale")
+            recounted = contributed(changes.kept, False).join(stale, is_stale, "left_semi")
+            earlier = earlier.join(stale, is_stale, "left_anti").unionByName(recounted)
+        merged = self._summed(earlier.unionByName(contributed(changes.added, True)))
+        return target.replace(self.table, merged, f"{ads.version}-{cities.version}-{uuid4().hex[:8]}")
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        """Numbers are added up, and of times the latest is kept."""
+        figures = rows.drop(*self.key).dtypes
+        totals = [(F.max if kind.startswith("timestamp") else F.sum)(name).alias(name) for name, kind in figures]
+        return rows.groupBy(*self.key).agg(*totals)
+
+
+def _market_contributions(ads: DataFrame) -> DataFrame:
+    return ads.where(is_finite("price", "area")).select(
         month_start("publication_date").alias("month_start"),
         "department_code",
         "is_rental",
@@ -70,15 +79,28 @@ def _contributions(ads: DataFrame, data: Warehouse, is_new: bool) -> DataFrame:
         F.lit(1).alias("ad_count"),
         F.col("price").alias("price_sum"),
         F.col("area").alias("area_sum"),
-        F.lit(int(is_new)).alias("new_ad_count"),
+        F.lit(0).alias("new_ad_count"),
         F.col("inserted_at").alias("last_inserted_at"),
     )
 
 
-def _store(target: Warehouse, rows: DataFrame, read_until: datetime) -> DataFrame:
-    summary = rows.groupBy(*_KEY).agg(
-        *[F.sum(name).alias(name) for name in ("ad_count", "price_sum", "area_sum", "new_ad_count")],
-        F.max("last_inserted_at").alias("last_inserted_at"),
-        moment(read_until).alias("read_until"),
-    )
-    return target.replace(SUMMARY_TABLE, summary)
+MARKET_SUMMARY = AdSummary(
+    "market_summary", ["month_start", "department_code", "is_rental", "energy_class"], _market_contributions
+)
+
+
+def refresh_market_summary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_load_until: str = "2025-06-01",
+    rebuild: bool = False,
+) -> DataFrame:
+    """Bring the market summary up to date with the ads stored, posted, updated and deleted since its last refresh.
+
+    If there is no summary yet, or with `rebuild`, it is first built from the ads stored before `first_load_until`.
+    ``new_ad_count`` counts what the latest merge added.
+    """
+    target = Warehouse.for_output(spark, output_dir)
+    return MARKET_SUMMARY.refresh(Warehouse(spark, data_dir), target, first_load_until, rebuild)

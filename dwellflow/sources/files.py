@@ -3,7 +3,9 @@
 PySpark has no API for these, so this is the one module that talks to the JVM directly.
 """
 
-from collections.abc import Iterator
+from functools import cache
+from os.path import commonprefix
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +16,43 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The names of what matches a glob, greatest first. Each is fetched from the JVM only when it is asked for."""
-    system, location = _open(spark, pattern)
-    found = system.globStatus(location) or []
-    return (found[index].getPath().getName() for index in reversed(range(len(found))))
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds, fetched from the JVM in one piece; none if there is no such folder."""
+    system, location = _open(spark, folder)
+    if not system.exists(location):
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    in_braces = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{in_braces[1:-1]}".split(f",{system.makeQualified(location).toString()}/")[1:]
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def either(spark: SparkSession, one: str, other: str) -> str:
+    """One glob for two paths or globs on the same file system."""
+    paths = [absolute(spark, path) for path in (one, other)]
+    shared = commonprefix(paths).rpartition("/")[0] + "/"
+    if shared == "/" or shared.endswith("://"):
+        raise ValueError(f"{one} and {other} are on different file systems")
+    return f"{shared}{{{','.join(path.removeprefix(shared) for path in paths)}}}"
+
+
+def claim(spark: SparkSession, folder: str, entry: str) -> bool:
+    """Try to create a folder with one entry in it. Of several jobs that try at once, just one succeeds."""
+    system, location = _open(spark, folder)
+    if system.exists(location):
+        return False
+    draft = f"{folder.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    system.mkdirs(_open(spark, f"{draft}/{entry}")[1])
+    # If the name was taken meanwhile, the draft lands inside the winner's folder, where it does no harm.
+    system.rename(_open(spark, draft)[1], location)
+    if not system.exists(location):
+        raise OSError(f"could not create {folder}")
+    return exists(spark, f"{folder}/{entry}")
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
@@ -38,6 +72,22 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _open(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def behind(rows: DataFrame, at_most: int) -> list[str] | None:
     """The URIs of the files that the rows are read from, or None if there are more than that many."""
     uris = rows._jdf.inputFiles()
@@ -59,7 +109,12 @@ def row_group_count(spark: SparkSession, uri: str) -> int:
 
 
 def _java(spark: SparkSession, class_name: str):
-    return getattr(spark._jvm, class_name)
+    return _class_in(spark._jvm, class_name)
+
+
+@cache
+def _class_in(jvm, class_name: str):
+    return getattr(jvm, class_name)
 
 
 def _open(spark: SparkSession, path: str):

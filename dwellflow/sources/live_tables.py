@@ -1,41 +1,22 @@
-"""Keyed tables that streams keep current.
-
-A micro-batch appends only the rows that it changed, and reading takes the newest row of each key. Every so
-often the table is written out whole, which keeps reading cheap. Anyone may read while the stream runs.
-"""
+"""Keyed tables that streams keep current. A micro-batch writes only the rows that it changed."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellflow.sources.parts import REMOVES, with_removals
+from dwellflow.sources.schemas import EDIT_KEYS
 from dwellflow.sources.warehouse import Warehouse
 
-# The live tables and their keys.
-LIVE_TABLES = {
-    "ad_states": ["ad_id"],
-    "blocked_sources": ["source_name", "first_failed_at"],
-    "class_prices": ["listing_day", "is_rental", "energy_consumption"],
-    "crawl_bursts": ["source_id", "burst_start"],
-    "crawl_velocity": ["source_id", "window_start"],
-    "department_activity": ["sent_day", "department_code"],
-    "topic_throughput": ["topic", "minute_start"],
-}
-COMPACT_AFTER_PARTS = 20
-
 
 @dataclass(frozen=True)
 class LiveTable:
-    """One of the ``LIVE_TABLES`` of a warehouse. The `schema` is needed only to read it before its first batch."""
+    """A table with one row per key of ``EDIT_KEYS``, which anyone may read while its stream runs."""
 
     warehouse: Warehouse
     name: str
-    schema: str | None = None
-
-    @property
-    def keys(self) -> list[str]:
-        """The columns that identify a row."""
-        return LIVE_TABLES[self.name]
+    schema: str
 
     def holds(self, label: str) -> bool:
         """Whether the micro-batch with that label was applied."""
@@ -43,28 +24,15 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        schema = self.schema and f"{self.schema}, revision bigint, removed boolean"
-        changes = self.warehouse.read(self.name, schema, missing_ok=True)
-        columns = changes.drop("revision", "removed").columns
-        if len(self.warehouse.live_parts(self.name)) > 1:
-            values = changes.drop(*self.keys).columns
-            newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "revision").alias("newest"))
-            changes = newest.select(*self.keys, "newest.*")
-        return changes.where("NOT removed").select(*columns)
+        return self.warehouse.read(self.name, self.schema, missing_ok=True)
 
     def upsert(self, rows: DataFrame, label: str, instead_of: DataFrame | None = None) -> None:
         """Insert or replace the rows by key, once per label; keys that only `instead_of` has are removed."""
-        parts = self.warehouse.live_parts(self.name)
-        revision = parts[-1].number if parts else 0
-        if len(parts) >= COMPACT_AFTER_PARTS:
-            self.warehouse.replace(self.name, self.read().selectExpr("*", "false AS removed", "0L AS revision"))
-        changes = rows.withColumn("removed", F.lit(False))
-        if instead_of is not None and parts:
-            gone = instead_of.join(rows, self.keys, "left_anti")
-            changes = changes.unionByName(gone.withColumn("removed", F.lit(True)))
-        self.warehouse.append(self.name, changes.selectExpr("*", f"{revision + 1}L AS revision"), label)
-
-
-def read_table(warehouse: Warehouse, name: str) -> DataFrame:
-    """The current rows of any table, live or not."""
-    return LiveTable(warehouse, name).read() if name in LIVE_TABLES else warehouse.read(name)
+        if not self.warehouse.has(self.name):
+            self.warehouse.append(self.name, rows, label)
+            return
+        # Each row doubles as the removal of its key, so that the batch of a stateful stream is computed only once.
+        changes = rows.withColumn(REMOVES, F.explode(F.lit([None, True])))
+        if instead_of is not None:
+            changes = with_removals(changes, instead_of.select(*EDIT_KEYS[self.name]))
+        self.warehouse.edit(self.name, changes, label)

@@ -43,9 +43,10 @@ _AMOUNTS = ("price", "area", "rooms")
 _COORDINATES = ("latitude", "longitude")
 
 
-def landed_responses(data: Warehouse) -> DataFrame:
-    """All attempts of all harvests."""
-    return data.read(RESPONSE_TABLE)
+def landed_responses(data: Warehouse, harvests: Sequence[int] | None = None) -> DataFrame:
+    """All attempts of the named harvests, or of all."""
+    responses = data.read(RESPONSE_TABLE)
+    return responses if harvests is None else responses.where(F.col("harvest_id").isin(list(harvests)))
 
 
 def walked_departments(data: Warehouse) -> DataFrame:

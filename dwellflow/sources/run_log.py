@@ -1,13 +1,13 @@
 """The monitoring table, to which every stage appends a report of each run."""
 
 from datetime import datetime
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.functions.times import moment, seconds_between, utc_now
 from dwellflow.sources.schemas import REPORT_TABLE
+from dwellflow.sources.sequence import IdSequence
 from dwellflow.sources.warehouse import Warehouse
 
 FETCHING, SCHEDULING, ANALYSIS = REPORT_KINDS = ("fetching", "scheduling", "analysis")
@@ -21,30 +21,25 @@ def reports_of(data: Warehouse, kind: str) -> DataFrame:
     return data.read(REPORT_TABLE).where(f"report_kind = '{kind}'")
 
 
-def report_id(*identity: Column | str) -> Column:
-    """An id computed from what identifies a run, so that stages need not coordinate; it leaves room above."""
-    return F.shiftrightunsigned(F.xxhash64(*identity), 2)
+def report_ids(target: Warehouse) -> IdSequence:
+    """The sequence that the reports of all stages, and posted ones, share."""
+    return IdSequence(target, REPORT_TABLE, "report_id")
 
 
-def run_until_now(spark: SparkSession, started_at: datetime, success: bool = True, **counts: int) -> DataFrame:
+def run_until_now(spark: SparkSession, started_at: datetime, success: bool = True, **numbers: int) -> DataFrame:
     """The one-row report of a run that ends now."""
-    columns = {
-        "report_id": report_id(F.lit(uuid4().hex)),
-        "started_at": moment(started_at),
-        "ended_at": moment(utc_now()),
-        "success": F.lit(success),
-        **{name: F.lit(count).cast("bigint") for name, count in counts.items()},
-    }
-    return spark.range(1, numPartitions=1).withColumns(columns).drop("id")
+    times = f"TIMESTAMP_NTZ '{started_at}' AS started_at, TIMESTAMP_NTZ '{utc_now()}' AS ended_at"
+    figures = "".join(f", {number}L AS {name}" for name, number in numbers.items())
+    return spark.sql(f"SELECT {times}, {success} AS success{figures}")
 
 
-def log_reports(target: Warehouse, kind: str, reports: DataFrame, label: str | None = None) -> None:
-    """Append reports of one kind, at most once per label. A count beyond the table's 32 bits is stored as null."""
-    counts = [name for name in ("item_processed_count", "scheduled_ads_count") if name in reports.columns]
+def as_reports(runs: DataFrame, kind: str) -> DataFrame:
+    """Runs of one kind as rows of the monitoring table. A count beyond the table's 32 bits is stored as null."""
+    counts = [name for name in ("item_processed_count", "scheduled_ads_count") if name in runs.columns]
     stamps = {
         "report_kind": F.lit(kind),
         "duration_in_seconds": seconds_between("started_at", "ended_at"),
         "inserted_at": moment(utc_now()),
         **{name: F.col(name).try_cast("int") for name in counts},
     }
-    target.append(REPORT_TABLE, reports.withColumns(stamps), label)
+    return runs.withColumns(stamps)

@@ -77,7 +77,26 @@ TABLES = {
     GEO_LINE_TABLE: "file_name string, line_no bigint, line_text string",
 }
 
-# The ad table with all that its writers add: derived figures, whether the letters were drawn, the message
-# that the ad came from, and what the latest batch of calls did to it. These columns are null in an extract.
+# What calls last did to a row, the call that created it, and the turn of the call that last wrote it.
+_CALL_MARKS = "last_change string, created_by bigint, changed_in struct<received_at timestamp_ntz, request_id bigint>"
+
+# Two tables with all that their writers add, which is null in an extract. For ads, these are derived figures, whether
+# the letters were drawn, and the message that the ad came from; for reports, the crawl's id and the batch's verdicts.
 FULL_AD_SCHEMA = f"""{TABLES[AD_TABLE]}, energy_consumption_score int, ges_score int, price_per_m2 double,
-    is_imputed boolean, topic string, partition_id int, msg_offset bigint, last_change string"""
+    is_imputed boolean, topic string, partition_id int, msg_offset bigint, {_CALL_MARKS}"""
+FULL_REPORT_SCHEMA = f"""{TABLES[REPORT_TABLE]}, run_id bigint, accepted_count bigint, rejected_count bigint,
+    filter_conditions_count bigint, invalid_json_count bigint, missing_fields_count bigint, {_CALL_MARKS}"""
+
+# The tables that are edited in place, and the columns by which an edit names the rows that it strikes out.
+EDIT_KEYS = {
+    AD_TABLE: ("ad_id",),
+    REPORT_TABLE: ("report_id",),
+    DOCUMENT_TABLE: ("source_id",),
+    "ad_states": ("ad_id",),
+    "blocked_sources": ("source_name", "first_failed_at"),
+    "class_prices": ("listing_day", "is_rental", "energy_consumption"),
+    "crawl_bursts": ("source_id", "burst_start"),
+    "crawl_velocity": ("source_id", "window_start"),
+    "department_activity": ("sent_day", "department_code"),
+    "topic_throughput": ("topic", "minute_start"),
+}

@@ -1,6 +1,7 @@
 """Message topics, on Kafka or in a table folder. Both deliver rows in the shape of ``ad_messages``."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from dwellflow.functions.times import from_instant, moment, utc_now
 from dwellflow.operators.ids import counting_from
 from dwellflow.operators.sizing import spread
+from dwellflow.session import local_rows
 from dwellflow.sources.schemas import MESSAGE_KEY, MESSAGE_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 SALES_TOPIC = "dvf-property-ads"
 LISTINGS_TOPIC = "property-ads"
+ENDS_TABLE = "topic_ends"
 
 
 def message_log(data: Warehouse) -> DataFrame:
@@ -37,17 +40,29 @@ class FolderTopics:
 
         Each writing task is one partition of the topic and carries on from that partition's last offset.
         """
-        log = self.warehouse.read(MESSAGE_TABLE, missing_ok=True).where(F.col("topic") == topic)
-        ends = log.groupBy("partition_id").agg(F.max("msg_offset") + 1)
-        next_offsets = dict(ends.collect()) if self.warehouse.has(MESSAGE_TABLE) else {}
         envelope = {
             "topic": F.lit(topic),
             "partition_id": F.spark_partition_id(),
-            "msg_offset": counting_from(next_offsets),
+            "msg_offset": counting_from(self._next_offsets(topic)),
             "sent_at": moment(utc_now()),
         }
         return self.warehouse.append(MESSAGE_TABLE, messages.withColumns(envelope), label).select(*messages.columns)
 
+    def _next_offsets(self, topic: str) -> dict[int, int]:
+        """The ends of all partitions are kept under the version of the log that they cover; only the rest is read."""
+        log, schema = self.warehouse.snapshot(MESSAGE_TABLE), "topic string, partition_id int, msg_offset bigint"
+        if not log.live_parts():
+            return {}
+        known = self.warehouse.last_write(ENDS_TABLE)
+        if changes := known and log.changes_since(known.label, schema):
+            messages = changes.added.union(self.warehouse.spark.read.schema(schema).parquet(known.path))
+        else:
+            messages = log.rows(schema)
+        ends = messages.groupBy("topic", "partition_id").max("msg_offset").collect()
+        with suppress(FileExistsError):
+            self.warehouse.replace(ENDS_TABLE, local_rows(self.warehouse.spark, ends, schema).coalesce(1), log.version)
+        return {partition: last + 1 for name, partition, last in ends if name == topic}
+
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -68,6 +83,11 @@ class KafkaTopics:
             options["maxOffsetsPerTrigger"] = str(batch_limit)
         return options | dict(self.options)
 
+    def writer_options(self) -> dict[str, str]:
+        """The connector's options for a producer that waits for all replicas."""
+        of_client = {name: value for name, value in self.options.items() if name.startswith("kafka.")}
+        return {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all"} | of_client
+
     def subscribe(self, topics: Sequence[str] | None = None, batch_limit: int | None = None) -> DataFrame:
         """One stream of the named topics, or of sales and listings; `batch_limit` counts messages."""
         records = self.spark.readStream.format("kafka").options(**self.reader_options(topics, batch_limit)).load()
@@ -78,8 +98,7 @@ class KafkaTopics:
 
         Delivery is at least once: the label travels in a header, by which a consumer can tell a repeat.
         """
-        options = {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all"} | dict(self.options)
-        to_kafka_records(topic, messages, label).write.format("kafka").options(**options).save()
+        to_kafka_records(topic, messages, label).write.format("kafka").options(**self.writer_options()).save()
         return messages
 
 
@@ -105,6 +124,6 @@ def to_kafka_records(topic: str, messages: DataFrame, label: str) -> DataFrame:
     )
 
 
-def open_topics(warehouse: Warehouse, brokers: str | None) -> Topics:
+def open_topics(warehouse: Warehouse, brokers: str | None, options: Mapping[str, str] | None = None) -> Topics:
     """The topics on the named Kafka brokers, or else those in the warehouse."""
-    return KafkaTopics(warehouse.spark, brokers) if brokers else FolderTopics(warehouse)
+    return KafkaTopics(warehouse.spark, brokers, options or {}) if brokers else FolderTopics(warehouse)

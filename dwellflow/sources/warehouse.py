@@ -1,18 +1,15 @@
-"""A folder of Parquet tables that jobs read, append to and replace without ever deleting a file.
+"""A folder of Parquet tables that jobs read, append to, edit and replace without ever deleting a file.
 
-A table starts as an optional extract ``<name>.parquet``. Each write adds one folder under ``<name>/``::
-
-    0000000001-add-<label>     rows appended to what came before
-    0000000002-full-<label>    the whole table, superseding what came before
-
-A part is written under a hidden name and renamed when it is complete, so a job that stops midway
-leaves the table as it was. A write whose label is already there is skipped, so a replay adds nothing.
-The output folder of one job is thus a valid input folder for the next. Several jobs may append to a
-table at once. A job that rewrites such a table watches it, and fails rather than lose what they add meanwhile.
+A table is an optional extract ``<name>.parquet`` and the parts under ``<name>/`` that `parts` describes. A part is
+written under a hidden name and renamed when it is complete, so a job that stops midway leaves the table as it was. A
+write whose label is already there is skipped, so a replay adds nothing. The output folder of one job is thus a valid
+input folder for the next. Several jobs may append to a table and edit it at once. A job that replaces such a table
+watches it, and fails rather than lose what they write meanwhile.
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple, Self
@@ -21,46 +18,50 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dwellflow.session import concurrently, local_rows, new_work_folder
+from dwellflow.session import concurrently, new_work_folder
 from dwellflow.sources import files
-from dwellflow.sources.schemas import TABLES
+from dwellflow.sources.parts import (
+    ADD,
+    DIGITS,
+    EDIT,
+    FULL,
+    PACKS,
+    Part,
+    Schema,
+    Snapshot,
+    with_removal_column,
+    with_removals,
+)
+from dwellflow.sources.schemas import EDIT_KEYS, TABLES
 
 # Unless told otherwise, a stream works off a backlog in micro-batches of about this size.
 BATCH_BYTES_PER_CORE = 128 * 2**20
+# Every so many writes are packed, and every so many packs, as long as they are small together.
+PACKED_PARTS = 16
+LARGEST_PACK_BYTES = 2**30
 
 _LABEL = re.compile(r"[\w.-]+")
-_DIGITS = 10
-
-
-class Part(NamedTuple):
-    """One completed write of a table."""
-
-    number: int
-    kind: str
-    label: str
-
-    @property
-    def folder(self) -> str:
-        """The name of the part's folder."""
-        return f"{self.number:0{_DIGITS}d}-{self.kind}-{self.label}"
+_PART = re.compile(rf"(\d{{{DIGITS}}})-({ADD}|{EDIT}|{FULL})-(.+)")
+_EXTRACT_LINK = "_extract"
 
 
 class Draft(NamedTuple):
-    """Rows written under a hidden `path`, which is None if the table held their label already."""
+    """Rows written under a hidden `path`, or the part that held their label already."""
 
     table: str
     label: str
     schema: StructType
-    path: str | None
+    path: str
+    is_new: bool
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under one folder. `watched` holds the parts that some of them had at an earlier moment."""
+    """The tables under one folder. `watched` holds the versions that some of them had at an earlier moment."""
 
     spark: SparkSession
     root: str
-    watched: Mapping[str, list[Part]] = field(default_factory=dict)
+    watched: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def for_output(cls, spark: SparkSession, root: str | None) -> Self:
@@ -69,108 +70,174 @@ class Warehouse:
 
     def watching(self, table: str) -> Self:
         """The same warehouse, but one that refuses to replace the table if it is written to from now on."""
-        return type(self)(self.spark, self.root, {**self.watched, table: self.live_parts(table)})
+        return type(self)(self.spark, self.root, {**self.watched, table: self.snapshot(table).version})
+
+    def starting_from(self, data: Self, *tables: str) -> Self:
+        """Let the tables that do not exist here start as those of `data`. A bare extract is linked to, not copied."""
+        for table in tables:
+            if not self.has(table) and (parts := data.live_parts(table)):
+                if parts[-1].number:
+                    self.replace(table, data.snapshot(table).rows(None))
+                else:
+                    link, draft = files.absolute(self.spark, parts[0].path), self._draft_path(table)
+                    files.create(self.spark, draft, link.encode())
+                    files.publish(self.spark, draft, self.path(table, _EXTRACT_LINK))
+        return self
 
     def path(self, *names: str) -> str:
         """A path below the folder."""
         return "/".join([str(self.root).rstrip("/"), *names])
 
+    def snapshot(self, table: str) -> Snapshot:
+        """The table as it is now, whatever is written later."""
+        link, extract = self.path(table, _EXTRACT_LINK), self.path(f"{table}.parquet")
+        if is_linked := files.exists(self.spark, link):
+            extract = files.read_text(self.spark, link)
+        extracts = [Part(0, FULL, "extract", extract)] if is_linked or files.exists(self.spark, extract) else []
+        origin = f"{self.path(table)} {sum(files.total_size(self.spark, part.path) for part in extracts)}"
+        packs = self._parts_in(table, PACKS)
+        return Snapshot(self.spark, table, extracts + self._parts_in(table), packs, origin)
+
     def live_parts(self, table: str) -> list[Part]:
-        """The completed writes of a table that no later one has superseded, oldest first."""
-        parts = []
-        for part in self._newest_parts(table):
-            parts.append(part)
-            if part.kind == "full":
-                break
-        return parts[::-1]
+        """The folders that reading the table takes, oldest first."""
+        return self.snapshot(table).live_parts()
 
     def holds(self, table: str, label: str) -> bool:
         """Whether the write with that label was completed."""
-        return any(self._newest_parts(table, label))
+        return any(part.label == label for part in self._parts_in(table))
+
+    def last_write(self, table: str) -> Part | None:
+        """The latest completed write, if any."""
+        return max(self._parts_in(table), default=None)
+
+    def last_label(self, table: str) -> str | None:
+        """The label of that write."""
+        return part.label if (part := self.last_write(table)) else None
 
     def has(self, table: str) -> bool:
         """Whether the table exists."""
-        return bool(self._live_paths(table))
+        return bool(self.live_parts(table))
 
-    def read(self, table: str, schema: StructType | str | None = None, *, missing_ok: bool = False) -> DataFrame:
+    def read(self, table: str, schema: Schema = None, *, missing_ok: bool = False) -> DataFrame:
         """The table as it is now, with the given schema, else its declared one, else that of its files."""
         schema = schema or TABLES.get(table)
-        if paths := self._live_paths(table):
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
-        if missing_ok and schema:
-            return local_rows(self.spark, [], schema)
-        raise FileNotFoundError(f"there is no table {table} in {self.root}")
+        return (self.snapshot(table) if missing_ok and schema else self.existing(table)).rows(schema)
+
+    def existing(self, table: str) -> Snapshot:
+        """The snapshot of a table that must exist."""
+        if not (snapshot := self.snapshot(table)).live_parts():
+            raise FileNotFoundError(f"there is no table {table} in {self.root}")
+        return snapshot
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's extract and everything that is appended to it, as a stream; the table need not exist yet."""
+        """The table's rows as a stream, and then all rows that are written to it; the table need not exist yet.
+
+        A row that was delivered is not taken back: its edit arrives as one more row, and its removal not at all.
+        """
         if not files.exists(self.spark, self.path()):
             raise FileNotFoundError(f"there is no folder {self.root}")
-        reader = self.spark.readStream.schema(TABLES[table])
+        snapshot = self.snapshot(table)
+        start = max((part.number for part in snapshot.writes if part.kind == FULL), default=0)
+        if not snapshot.has_writes_from(max(start, 1)):
+            raise FileNotFoundError(f"writes of {table} have been expired; replace the table to stream it again")
+        is_editable = table in EDIT_KEYS
+        reader = self.spark.readStream.schema(with_removal_column(TABLES[table]) if is_editable else TABLES[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-        return reader.parquet(self.path(f"{{{table}.parquet,{table}/*-add-*}}"))
+        extract = next((part.path for part in snapshot.writes_between(0, 0)), self.path(f"{table}.parquet"))
+        rows = reader.parquet(files.either(self.spark, extract, self.path(table, "[0-9]*")))
+        rows = rows.where(snapshot.written_in() >= start) if start else rows
+        return snapshot.without_removed(rows) if is_editable else rows
 
     def append(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows to a table, at most once per label, and return them as stored."""
-        return self._publish(self._draft(table, rows, label), "add")
+        return self._stored(self.publish(self.draft(table, rows, label), ADD))
+
+    def edit(self, table: str, changes: DataFrame, label: str | None = None) -> None:
+        """Add rows and removals (see `with_removals`), at most once per label. No other row is written."""
+        self.publish(self.draft(table, changes, label), EDIT)
 
     def replace(
         self, table: str, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make the rows the whole content of a table, at most once per label, and return them as stored."""
-        return self._supersede([self._draft(table, rows, label, partition_by)])[table]
+        return self._supersede([self.draft(table, rows, label, partition_by)])[table]
 
     def replace_all(self, tables: Mapping[str, DataFrame], label: str | None = None) -> dict[str, DataFrame]:
         """Replace several tables and return them as stored.
 
         They are written side by side, and none is renamed into place before all are complete.
         """
-        drafts = concurrently(self.spark, *[partial(self._draft, table, rows, label) for table, rows in tables.items()])
+        drafts = concurrently(self.spark, *[partial(self.draft, table, rows, label) for table, rows in tables.items()])
         return self._supersede(drafts)
 
-    def compact(self, table: str) -> None:
-        """Rewrite the many small parts that a stream leaves as one, with every column that any of them has."""
-        guarded = self.watching(table)
-        if len(paths := self._live_paths(table)) > 1:
-            guarded.replace(table, self.spark.read.option("mergeSchema", True).parquet(*paths).hint("rebalance"))
-
-    def _newest_parts(self, table: str, label: str = "*") -> Iterator[Part]:
-        for name in files.names_matching(self.spark, self.path(table, f"{'[0-9]' * _DIGITS}-{{add,full}}-{label}")):
-            number, kind, found_label = name.split("-", 2)
-            yield Part(int(number), kind, found_label)
-
-    def _live_paths(self, table: str) -> list[str]:
-        parts = self.live_parts(table)
-        paths = [self.path(table, part.folder) for part in parts]
-        extract = self.path(f"{table}.parquet")
-        if all(part.kind == "add" for part in parts) and files.exists(self.spark, extract):
-            paths.append(extract)
-        return paths
-
-    def _draft(self, table: str, rows: DataFrame, label: str | None, partition_by: Sequence[str] = ()) -> Draft:
+    def draft(self, table: str, rows: DataFrame, label: str | None, partition_by: Sequence[str] = ()) -> Draft:
+        """The first half of a write: store the rows unseen, unless the table holds their label."""
         if label and not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, dots and dashes, unlike {label!r}")
-        if label and self.holds(table, label):
-            return Draft(table, label, rows.schema, None)
-        path = self.path(table, f"_draft-{uuid4().hex}")
-        rows.write.partitionBy(*partition_by).parquet(path)
-        return Draft(table, label or uuid4().hex, rows.schema, path)
+        for part in self._parts_in(table) if label else ():
+            if part.label == label:
+                return Draft(table, label, rows.schema, part.path, False)
+        rows.write.partitionBy(*partition_by).parquet(path := self._draft_path(table))
+        return Draft(table, label or uuid4().hex, rows.schema, path, True)
+
+    def publish(self, draft: Draft, kind: str) -> Draft:
+        """The second half: make the draft a part of the table."""
+        if not draft.is_new:
+            return draft
+        number = latest.number + 1 if (latest := self.last_write(draft.table)) else 1
+        path = self.path(draft.table, _folder_name(number, kind, draft.label))
+        files.publish(self.spark, draft.path, path)
+        if kind != FULL and number % PACKED_PARTS == 0:
+            self._pack_latest(self.snapshot(draft.table), number)
+        return draft._replace(path=path, is_new=False)
+
+    def compact(self, table: str) -> None:
+        """Pack the whole table, with every column that any part has. Other jobs may go on writing to it."""
+        if len((snapshot := self.snapshot(table)).live_parts()) > 1:
+            self._pack(snapshot, 0)
+
+    def _pack_latest(self, snapshot: Snapshot, number: int) -> None:
+        """Pack the longest run of a power of `PACKED_PARTS` writes that ends here and is small enough."""
+        snapshot, span = snapshot.up_to(number), PACKED_PARTS
+        while number % (span * PACKED_PARTS) == 0:
+            span *= PACKED_PARTS
+        while span > 1:
+            parts = snapshot.live_parts(number - span + 1)
+            if sum(files.total_size(self.spark, part.path) for part in parts) <= LARGEST_PACK_BYTES:
+                self._pack(snapshot, 0 if parts[0].kind == FULL else number - span + 1)
+                return
+            span //= PACKED_PARTS
+
+    def _pack(self, snapshot: Snapshot, first: int) -> None:
+        rows, kind = snapshot.rows(None, first), ADD if first else FULL
+        if first and (removals := snapshot.removals(None, first)) is not None:
+            rows, kind = with_removals(rows, removals.drop("removed_in")), EDIT
+        name = _folder_name(snapshot.number, kind, f"{first}.{len(snapshot.writes_between(first, snapshot.number))}")
+        rows.hint("rebalance").write.parquet(draft := self._draft_path(snapshot.table, PACKS))
+        with suppress(FileExistsError):
+            files.publish(self.spark, draft, self.path(snapshot.table, PACKS, name))
+
+    def _parts_in(self, *folder: str) -> list[Part]:
+        path = self.path(*folder)
+        found = filter(None, map(_PART.fullmatch, files.names_in(self.spark, path)))
+        return sorted(Part(int(name[1]), name[2], name[3], f"{path}/{name[0]}") for name in found)
+
+    def _draft_path(self, *folder: str) -> str:
+        return self.path(*folder, f"_draft-{uuid4().hex}")
 
     def _supersede(self, drafts: Sequence[Draft]) -> dict[str, DataFrame]:
         for table in self.watched.keys() & {draft.table for draft in drafts}:
-            if self.live_parts(table) != self.watched[table]:
+            if self.snapshot(table).version != self.watched[table]:
                 raise RuntimeError(f"another job wrote to {table} meanwhile; nothing was replaced")
-        return {draft.table: self._publish(draft, "full") for draft in drafts}
+        return {draft.table: self._stored(self.publish(draft, FULL)) for draft in drafts}
 
-    def _publish(self, draft: Draft, kind: str) -> DataFrame:
-        if draft.path:
-            latest = next(self._newest_parts(draft.table), None)
-            part = Part(latest.number + 1 if latest else 1, kind, draft.label)
-            files.publish(self.spark, draft.path, self.path(draft.table, part.folder))
-        else:
-            part = next(self._newest_parts(draft.table, draft.label))
-        stored = self.spark.read.schema(draft.schema).parquet(self.path(draft.table, part.folder))
-        return stored.selectExpr(*draft.schema.names)
+    def _stored(self, written: Draft) -> DataFrame:
+        return self.spark.read.schema(written.schema).parquet(written.path).selectExpr(*written.schema.names)
+
+
+def _folder_name(number: int, kind: str, label: str) -> str:
+    return f"{number:0{DIGITS}d}-{kind}-{label}"

@@ -66,7 +66,8 @@ def stream_ad_changes(
 
 def _current_states(log: DataFrame, stored: DataFrame) -> DataFrame:
     """Fold the logged calls on the `stored` ads, up to each ad's first delete."""
-    calls = log.join(stored, "ad_id", "left_semi").selectExpr("*", f"{CALL_ORDER} AS turn")
+    # A replaced table of requests may bring calls again.
+    calls = log.join(stored, "ad_id", "left_semi").distinct().selectExpr("*", f"{CALL_ORDER} AS turn")
     deletions = calls.where("http_method = 'DELETE'").groupBy("ad_id").agg(F.min("turn").alias("deleted_in"))
     return (
         calls.join(deletions, "ad_id", "left")

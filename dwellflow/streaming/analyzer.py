@@ -1,11 +1,13 @@
 """The main streaming job, which turns sale and listing messages into stored ads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dwellflow.functions.times import utc_now
-from dwellflow.operators.ids import consecutive_ids, next_id
+from dwellflow.operators.ids import consecutive_ids
 from dwellflow.operators.message_rules import (
+    MESSAGE_AD_COLUMNS,
     REJECT_TABLE,
     VERDICT_COUNTS,
     accepted_ads,
@@ -16,11 +18,13 @@ from dwellflow.operators.message_rules import (
     without_accepted_payloads,
 )
 from dwellflow.session import concurrently
-from dwellflow.sources.run_log import ANALYSIS, log_reports, run_until_now
-from dwellflow.sources.schemas import AD_FIELDS, AD_TABLE, DERIVED_AD_FIELDS, FULL_AD_SCHEMA, MESSAGE_KEY
+from dwellflow.sources.parts import ADD
+from dwellflow.sources.run_log import ANALYSIS, as_reports, report_ids, run_until_now
+from dwellflow.sources.schemas import AD_TABLE, FULL_AD_SCHEMA, MESSAGE_KEY, REPORT_TABLE
+from dwellflow.sources.sequence import IdSequence
 from dwellflow.sources.topics import SALES_TOPIC
-from dwellflow.sources.warehouse import Warehouse
-from dwellflow.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings, run_stream
+from dwellflow.sources.warehouse import Draft, Warehouse
+from dwellflow.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings, await_streams, start_stream
 
 
 def analyze_ads_stream(
@@ -68,23 +72,35 @@ def run_analyzer(
     keep_sale_dates: bool = False,
 ) -> DataFrame:
     """Analyze a stream of messages into `target` and return the ads there that came from messages."""
-    judged = without_accepted_payloads(judge_messages(messages, sales_topic))
-    run_stream(judged, "analyzer", target, settings, AnalyzerSink(target, keep_sale_dates))
+    await_streams(start_analyzer(messages, target, settings, sales_topic, keep_sale_dates))
     return target.read(AD_TABLE, FULL_AD_SCHEMA, missing_ok=True).where("topic IS NOT NULL")
 
 
+def start_analyzer(
+    messages: DataFrame,
+    target: Warehouse,
+    settings: StreamSettings,
+    sales_topic: str = SALES_TOPIC,
+    keep_sale_dates: bool = False,
+) -> StreamingQuery:
+    """Start analyzing a stream of messages into `target`."""
+    judged = without_accepted_payloads(judge_messages(messages, sales_topic))
+    return start_stream(judged, "analyzer", target, settings, AnalyzerSink(target, keep_sale_dates))
+
+
 class AnalyzerSink:
     """Stores one micro-batch of judged messages: its ads, its rejects and, last, its report.
 
-    Each of the three is written at most once per batch, so a replay completes whatever a stop left undone.
-    Ids count on from the greatest stored one; nothing else may create ads in the table meanwhile. A partition
-    that is computed again after the loss of an executor holds the same messages, and so the same range of ids.
+    Each of the three is written at most once per batch, so a replay completes whatever a stop left undone. They are
+    written side by side, so the reported duration is that of reading and judging. Ids come from the table's sequence,
+    which other jobs may use meanwhile. A partition that is computed again after the loss of an executor holds the
+    same messages, and so the same range of ids.
     """
 
     def __init__(self, target: Warehouse, keep_sale_dates: bool = False) -> None:
         self._target = target
         self._keep_sale_dates = keep_sale_dates
-        self._next_ad_id = next_id(target.read(AD_TABLE), "ad_id") if target.has(AD_TABLE) else 1
+        self._ad_ids, self._report_ids = IdSequence(target, AD_TABLE, "ad_id"), report_ids(target)
 
     def __call__(self, judged: DataFrame, label: str) -> None:
         started_at = utc_now()
@@ -92,23 +108,25 @@ class AnalyzerSink:
         try:
             # One row per partition.
             tallies = judged.groupBy(F.spark_partition_id().alias("partition")).agg(*verdict_counts()).collect()
-            ad_counts = {tally.partition: tally.accepted_count for tally in tallies}
-            concurrently(
+            counts = {name: sum(tally[name] for tally in tallies) for name in VERDICT_COUNTS}
+            report = run_until_now(judged.sparkSession, started_at, **counts)
+            drafts = concurrently(
                 judged.sparkSession,
-                lambda: self._store_ads(accepted_ads(judged, started_at, self._keep_sale_dates), ad_counts, label),
-                lambda: self._target.append(REJECT_TABLE, rejected_messages(judged), label),
+                lambda: self._draft_ads(accepted_ads(judged, started_at, self._keep_sale_dates), tallies, label),
+                lambda: self._target.draft(REJECT_TABLE, rejected_messages(judged), label),
+                lambda: self._draft_report(report.withColumns(batch_outcome()), label),
             )
         finally:
             judged.unpersist()
+        for draft in drafts:
+            self._target.publish(draft, ADD)
+
+    def _draft_ads(self, ads: DataFrame, tallies: list[Row], label: str) -> Draft:
+        sizes = {tally.partition: tally.accepted_count for tally in tallies}
+        first_id = 0 if self._target.holds(AD_TABLE, label) else self._ad_ids.reserve(sum(sizes.values()), label)
+        identified = ads.withColumn("ad_id", consecutive_ids(sizes, first_id))
+        return self._target.draft(AD_TABLE, identified.selectExpr("ad_id", *MESSAGE_AD_COLUMNS), label)
 
-        counts = {name: sum(tally[name] for tally in tallies) for name in VERDICT_COUNTS}
-        report = run_until_now(judged.sparkSession, started_at, **counts)
-        log_reports(self._target, ANALYSIS, report.withColumns(batch_outcome()), label)
-
-    def _store_ads(self, ads: DataFrame, partition_sizes: dict[int, int], label: str) -> None:
-        if self._target.holds(AD_TABLE, label):
-            return
-        ad_id = consecutive_ids(partition_sizes, self._next_ad_id).alias("ad_id")
-        columns = [ad_id, *AD_FIELDS, "inserted_at", *DERIVED_AD_FIELDS, "is_imputed", *MESSAGE_KEY]
-        self._target.append(AD_TABLE, ads.select(*columns), label)
-        self._next_ad_id += sum(partition_sizes.values())
+    def _draft_report(self, report: DataFrame, label: str) -> Draft:
+        identified = report.selectExpr(f"{self._report_ids.reserve(1, label)}L AS report_id", "*")
+        return self._target.draft(REPORT_TABLE, as_reports(identified, ANALYSIS), label)

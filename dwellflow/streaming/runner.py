@@ -1,17 +1,20 @@
 """Starting a stream, and sinks that make a replayed micro-batch harmless."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from dwellflow.functions.times import as_instant
 from dwellflow.operators.sizing import spread
 from dwellflow.sources.live_tables import LiveTable
 from dwellflow.sources.schemas import MESSAGE_KEY, MESSAGE_TABLE
-from dwellflow.sources.topics import open_topics
+from dwellflow.sources.topics import Topics, open_topics
 from dwellflow.sources.warehouse import Warehouse
 
+Sink = Callable[[DataFrame, str], object]
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -25,6 +28,7 @@ class StreamSettings:
         topics: the topics to read; by default all that the data folder holds, or sales and listings on Kafka.
         max_delay: how late a row can be, for example ``"4 days"``. Streams that keep state by event time then
             let older state go and ignore later rows. By default every row counts and no state is dropped.
+        kafka_options: options for the Kafka connector, such as ``startingOffsets`` or ``kafka.linger.ms``.
     """
 
     checkpoint_dir: str | None = None
@@ -33,6 +37,12 @@ class StreamSettings:
     brokers: str | None = None
     topics: Sequence[str] | None = None
     max_delay: str | None = None
+    kafka_options: Mapping[str, str] | None = None
+
+    def open_topics(self, warehouse: Warehouse, from_start: bool = False) -> Topics:
+        """The topics that these settings name. A new stream skips what Kafka holds already, unless `from_start`."""
+        start = {"startingOffsets": "earliest"} if from_start else {}
+        return open_topics(warehouse, self.brokers, start | dict(self.kafka_options or {}))
 
     def messages(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The message stream that these settings name.
@@ -41,7 +51,7 @@ class StreamSettings:
         not, as that would only cost them a shuffle and many tiny files.
         """
         data = Warehouse(spark, data_dir)
-        messages = open_topics(data, self.brokers).subscribe(self.topics, self.batch_limit)
+        messages = self.open_topics(data).subscribe(self.topics, self.batch_limit)
         if self.brokers or self.interval:
             return messages
         return spread(messages, *MESSAGE_KEY, like=data.read(MESSAGE_TABLE, missing_ok=True))
@@ -55,14 +65,9 @@ class StreamSettings:
 UNTIL_CAUGHT_UP = StreamSettings()
 
 
-def run_stream(
-    stream: DataFrame,
-    name: str,
-    target: Warehouse,
-    settings: StreamSettings,
-    store_batch: Callable[[DataFrame, str], object],
-    output_mode: str = "append",
-) -> None:
+def start_stream(
+    stream: DataFrame, name: str, target: Warehouse, settings: StreamSettings, store_batch: Sink, mode: str = "append"
+) -> StreamingQuery:
     """Hand each micro-batch to `store_batch`, with a label that is the same when the batch is replayed."""
 
     def label_and_store(batch: DataFrame, batch_id: int) -> None:
@@ -70,17 +75,31 @@ def run_stream(
         store_batch(batch, f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
+    return (
+        stream.writeStream.outputMode(mode)
         .option("checkpointLocation", settings.checkpoint_dir or target.path("checkpoints", name))
         .trigger(**trigger)
         .foreachBatch(label_and_store)
         .start()
     )
+
+
+def await_streams(*queries: StreamingQuery) -> None:
+    """Wait until all the streams have ended. If one fails, the others are stopped."""
     try:
-        query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
+
+
+def run_stream(
+    stream: DataFrame, name: str, target: Warehouse, settings: StreamSettings, store_batch: Sink, mode: str = "append"
+) -> None:
+    """Start one stream and wait for its end."""
+    await_streams(start_stream(stream, name, target, settings, store_batch, mode))
 
 
 def keep_current(aggregated: DataFrame, name: str, output_dir: str | None, settings: StreamSettings) -> DataFrame:
@@ -99,9 +118,7 @@ def keep_appending(stream: DataFrame, name: str, output_dir: str | None, setting
     return target.read(name, stream.schema, missing_ok=True)
 
 
-def _stateful_sink(
-    target: Warehouse, table: str, write: Callable[[DataFrame, str], object]
-) -> Callable[[DataFrame, str], None]:
+def _stateful_sink(target: Warehouse, table: str, write: Sink) -> Sink:
     def store_batch(batch: DataFrame, label: str) -> None:
         if target.holds(table, label):
             # The rows are stored already, but the stream's state only advances if the batch is computed.

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellflow.sources.schemas import TABLES
-from dwellflow.sources.warehouse import Warehouse
+from dwellflow.sources.warehouse import Draft, Warehouse
 
 Rows = list[dict]
 
@@ -122,16 +122,16 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def stopped_at(table: str, *, after_writing: bool = False) -> Iterator[None]:
-    """The job in the block dies when it appends to the table, just before or just after the write."""
-    append = Warehouse.append
+    """The job in the block dies when it writes to the table, just before or just after the write takes effect."""
+    publish = Warehouse.publish
 
-    def append_or_stop(warehouse: Warehouse, name: str, *arguments):
-        if name != table:
-            return append(warehouse, name, *arguments)
+    def publish_or_stop(warehouse: Warehouse, draft: Draft, kind: str):
+        if draft.table != table:
+            return publish(warehouse, draft, kind)
         if after_writing:
-            append(warehouse, name, *arguments)
+            publish(warehouse, draft, kind)
         raise RuntimeError("simulated stop")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-        patch.setattr(Warehouse, "append", append_or_stop)
+        patch.setattr(Warehouse, "publish", publish_or_stop)
         yield

@@ -1,8 +1,11 @@
 """The command line reaches every job and every option."""
 
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from dwellflow.catalog import all_jobs
 from dwellflow.cli import build_parser, job_options, main
@@ -60,3 +63,27 @@ def test_a_table_is_exported_and_imported(spark, awkward_dir, tmp_path, monkeypa
     main(["export_table", awkward_dir, *transfer])
     main(["import_table", str(tmp_path), *transfer])
     assert_same_rows(*[Warehouse(spark, folder).read("geo_regions") for folder in (str(tmp_path), awkward_dir)])
+
+
+@pytest.mark.parametrize("job", ["listings_end_to_end", "register_end_to_end", "schedule_new_ads"])
+def test_kafka_options_reach_the_connector(spark, awkward_dir, monkeypatch, job):
+    handed = {}
+
+    def write_nowhere(writer, **options):
+        handed.setdefault("writer", options)
+        return writer.format("noop").mode("append")
+
+    def refuse_to_read(reader, **options):
+        handed["reader"] = options
+        raise ConnectionError
+
+    monkeypatch.setattr("dwellflow.cli.open_session", lambda master, settings: spark)
+    monkeypatch.setattr(DataFrameWriter, "options", write_nowhere)
+    monkeypatch.setattr(DataStreamReader, "options", refuse_to_read)
+    with suppress(ConnectionError):
+        main([job, awkward_dir, "--brokers", "b:9092", "--kafka-options", "kafka.linger.ms=20", "kafka.retries=5"])
+
+    wanted = {"kafka.bootstrap.servers": "b:9092", "kafka.linger.ms": "20", "kafka.retries": "5"}
+    assert handed["writer"] == wanted | {"kafka.acks": "all"}
+    if job.endswith("end_to_end"):
+        assert handed["reader"].items() >= (wanted | {"startingOffsets": "earliest"}).items()

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -11,8 +12,10 @@ from dwellflow.plans.ingest.crawls import store_crawl_runs
 from dwellflow.plans.ingest.end_to_end import listings_end_to_end, register_end_to_end
 from dwellflow.plans.ingest.messages import classify_messages, impute_sale_classes
 from dwellflow.plans.ingest.register import produce_register_sales
+from dwellflow.plans.ingest.replay import replay_rejected_messages
 from dwellflow.plans.ingest.scheduling import schedule_new_ads
 from dwellflow.sources.warehouse import Warehouse
+from dwellflow.streaming.plain_sql import ANALYZED_ADS
 from tests.support import assert_same_rows, at, by_key, rows_of, run_sql, stopped_at, write_file, write_tables
 
 SALES, LISTINGS = "dvf-property-ads", "property-ads"
@@ -68,7 +71,7 @@ def test_verdicts_at_the_edges_of_the_rules(spark, tmp_path):
     judged = [(topic, change, verdicts[offset]["verdict"]) for offset, (topic, change, _) in enumerate(VERDICTS)]
     assert judged == VERDICTS
 
-    rejected = by_key(Warehouse(spark, folder).read("rejected_messages"), "msg_offset")
+    rejected = by_key(Warehouse(spark, folder).read("classified_rejects"), "msg_offset")
     assert {offset: row["payload"] for offset, row in rejected.items()} == {
         offset: log[offset]["payload"] for offset, case in enumerate(VERDICTS) if case[2] != "accepted"
     }
@@ -179,3 +182,75 @@ def test_only_the_named_harvests_are_sent(spark, sample_dir):
     expected = [sale for sale in sales if sale.pop("harvest_id") == first]
     assert len(expected) < len(sales)
     assert_same_rows(produce_register_sales(spark, sample_dir, harvests=[first]), expected)
+
+
+def test_huge_unknown_members_do_not_matter(spark, tmp_path):
+    extras = [
+        '"x": ' + "[" * 2000 + "]" * 2000,
+        '"x": ' + "7" * 5000,
+        f'"{"é" * 60_000}": 1, "y": "{"k" * 60_000}"',
+        # Deliberately broken, made up for the test.
+        f'"{"k" * 60_000}\\q": 1',
+        '"city_insee_code": ' + "[" * 2400 + "]" * 2400,
+    ]
+    log = [row | {"payload": f"{json.dumps(SALE)[:-1]}, {extra}}}"} for row, extra in zip(messages([(SALES, {})] * 5), extras, strict=True)]
+    verdicts = classify_messages(spark, write_tables(tmp_path, ad_messages=log)).orderBy("msg_offset")
+    assert [row.verdict for row in verdicts.collect()] == ["accepted"] * 3 + ["invalid_json", "filter_conditions"]
+
+
+def test_a_new_crawl_writes_only_its_own_source_and_the_scheduler_reads_only_that(spark, awkward_copy):
+    store = Warehouse(spark, awkward_copy)
+    store_crawl_runs(spark, store.root, store.root)
+    schedule_new_ads(spark, store.root, store.root)
+    others, set_aside = store.read("raw_ads").where("NOT source_id <=> 'alpha'"), store.read("unschedulable_documents")
+
+    item = {"source_id": "alpha", "run_id": 999, "event_kind": "item", "event_time": at(days=900), "ad_item": {"price": 5}}
+    write_file(store.root, "crawl_events", [item] * 2)
+    assert store_crawl_runs(spark, store.root, store.root).count() == others.count() + 2
+    written = spark.read.parquet(store.last_write("raw_ads").path)
+    assert [row.source_id for row in written.collect()] == ["alpha"] * 3
+    assert [row.price for row in schedule_new_ads(spark, store.root, store.root).collect()] == [5, 5]
+    assert store.read("unschedulable_documents").count() == set_aside.count() > 0
+    assert spark.read.parquet(store.last_write("unschedulable_documents").path).count() == 0
+
+
+def repaired(payload: str | None) -> str | None:
+    try:
+        members = dict(json.loads(payload).items())
+    except (TypeError, ValueError, AttributeError):
+        return payload
+    for key, value in members.items():
+        if key in ("energy_consumption", "ges", "building_type") and isinstance(value, str):
+            members[key] = value.strip(" ").encode().upper().decode()
+        elif key in ("price", "area") and isinstance(value, str):
+            members[key] = value.replace(" ", "").replace(",", ".")
+        elif key in ("last_seen", "publication_date") and isinstance(value, str):
+            members[key] = re.sub(r"^(\d\d)/(\d\d)/(\d{4})\Z", r"\3-\2-\1", value)
+        elif key == "city_insee_code" and type(value) is int and 0 <= value <= 99_999:
+            members[key] = f"{value:05d}"
+    return json.dumps(members)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_replaying_equals_judging_the_repaired_messages(spark, request, tmp_path, tables):
+    folder, key = request.getfixturevalue(tables), ("topic", "partition_id", "msg_offset")
+    rejected = run_sql(folder, f"FROM ad_messages ANTI JOIN ({ANALYZED_ADS}) USING ({', '.join(key)})")
+    mended = write_tables(tmp_path, ad_messages=[row | {"payload": repaired(row["payload"])} for row in rejected])
+    shown = ", ".join([*key, "city_insee_code, building_type, price, area, listed_letters"])
+    sql = f"SELECT {shown}, price IS NOT NULL AS is_recovered FROM ad_messages NATURAL LEFT JOIN ({ANALYZED_ADS})"
+    assert_same_rows(replay_rejected_messages(spark, folder), expected := run_sql(mended, sql))
+    assert {row["is_recovered"] for row in expected} == {True, False}
+
+
+def test_a_recovered_ad_is_stored_once(spark, tmp_path):
+    slips = {"city_insee_code": 7001, "price": "1 250,5", "building_type": " house", "ges": "d ", "last_seen": "03/02/2024"}
+    log = messages([(LISTINGS, LISTING | slips), (LISTINGS, LISTING | {"city_insee_code": 7001.0}), (SALES, SALE)])
+    store = Warehouse(spark, write_tables(tmp_path, ad_messages=log, property_ads=[{"ad_id": 6}]))
+    with stopped_at("property_ads"):
+        replay_rejected_messages(spark, store.root, store.root)
+    for _ in range(2):
+        assert replay_rejected_messages(spark, store.root, store.root).count() == 2
+    (ad,) = store.read("property_ads").where("ad_id <> 6").collect()
+    assert (*ad[:5], ad.ges, str(ad.publication_date.date())) == (7, "07001", 1, False, 1250.5, "D", "2024-02-03")
+    failing = store.read("replayed_messages").where("ad IS NULL").select("verdict", "payload")
+    assert [tuple(row) for row in failing.collect()] == [("filter_conditions", log[1]["payload"])]

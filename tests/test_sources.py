@@ -1,6 +1,8 @@
 """Table folders, topics and CSV files."""
 
+import shutil
 from datetime import datetime
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -10,15 +12,19 @@ from pyspark.sql import functions as F
 from dwellflow.functions.times import as_instant
 from dwellflow.plans.geography.loading import seed_geography, upsert_city_edition
 from dwellflow.plans.monitoring.messages import offset_audit
-from dwellflow.session import checkpoint_folder, local_rows
+from dwellflow.session import checkpoint_folder, concurrently, local_rows
 from dwellflow.sources.exchange import export_rows, import_table
+from dwellflow.sources.parts import Snapshot, with_removals
 from dwellflow.sources.schemas import TABLES
+from dwellflow.sources.sequence import IdSequence
 from dwellflow.sources.topics import FolderTopics, KafkaTopics, from_kafka_records, to_kafka_records
 from dwellflow.sources.warehouse import Warehouse
+from dwellflow.streaming.runner import UNTIL_CAUGHT_UP, keep_appending
 from tests.awkward_tables import EDITION
 from tests.support import assert_same_rows, by_key, rows_of, settings, write_file
 
-MARKS = "schedule_marks"
+MARKS, ADS = "schedule_marks", "property_ads"
+PRICES = "ad_id bigint, price double"
 
 
 def marks(spark, *sources):
@@ -80,6 +86,83 @@ def test_compacting_keeps_all_rows_columns_and_labels(spark, tmp_path):
     assert dict(store.read(MARKS, "source_id string, note string").collect()) == {"extract": None, "noted": "extra"}
 
 
+def edit_prices(store, prices):
+    """Set the price of each ad, or remove the ad if it is None."""
+    rows = local_rows(store.spark, prices.items(), PRICES).coalesce(1)
+    store.edit(ADS, with_removals(rows.dropna(), rows.select("ad_id")))
+
+
+def test_edits_and_packs_amount_to_the_rows_of_a_dictionary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dwellflow.sources.warehouse.PACKED_PARTS", 3)
+    store, random, expected = Warehouse(spark, str(tmp_path)), Random(1), dict.fromkeys(range(6), 0.0)
+    write_file(tmp_path, ADS, [{"ad_id": ad_id, "price": 0} for ad_id in expected])
+    for step in range(1, 14):
+        changes = {ad_id: random.choice([None, float(step), float(step)]) for ad_id in random.sample(range(14), 2)}
+        edit_prices(store, changes)
+        expected = {ad_id: price for ad_id, price in (expected | changes).items() if price is not None}
+        if step == 7:
+            version, earlier = store.snapshot(ADS).version, expected
+    assert sorted(map(tuple, store.read(ADS, PRICES).collect())) == sorted(expected.items())
+    assert [part.number for part in store.live_parts(ADS)] == [0, 9, 12, 13]
+
+    added, removed, kept = (set(map(tuple, rows.collect())) for rows in store.snapshot(ADS).changes_since(version, PRICES))
+    assert (added, removed) == (expected.items() - earlier.items(), earlier.items() - expected.items())
+    assert kept == earlier.items() & expected.items()
+    write_file(tmp_path, ADS, [{"ad_id": 99}])
+    assert store.snapshot(ADS).changes_since(version, PRICES) is None
+
+
+def test_a_pack_hides_no_write_that_took_its_number_at_the_same_time(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path))
+    for source in "ab":
+        store.append(MARKS, marks(spark, source), source)
+    store.compact(MARKS)
+    shutil.copytree(tmp_path / MARKS / "0000000002-add-b", tmp_path / MARKS / "0000000002-add-late")
+    assert sources_in(store) == ["a", "b", "b"]
+
+
+def test_a_stream_starts_from_the_live_rows_and_then_gets_each_write_once(spark, tmp_path):
+    write_file(tmp_path, ADS, [{"ad_id": 0, "price": 0}])
+    store = Warehouse(spark, str(tmp_path))
+
+    def streamed():
+        rows = keep_appending(store.stream(ADS).select("ad_id", "price"), "copy", store.root, UNTIL_CAUGHT_UP)
+        return sorted(map(tuple, rows.collect()))
+
+    store.replace(ADS, local_rows(spark, [(1, 1.0), (2, 1.0), (3, 1.0)], PRICES))
+    edit_prices(store, {1: None, 2: 2.0})
+    assert streamed() == [(2, 2), (3, 1)]
+    edit_prices(store, {4: 3.0})
+    store.compact(ADS)
+    assert streamed() == [(2, 2), (3, 1), (4, 3)]
+
+
+def test_jobs_at_the_same_time_get_different_ids(spark, tmp_path):
+    write_file(tmp_path, ADS, [{"ad_id": 41}])
+
+    def take_ranges(job):
+        sequence = IdSequence(Warehouse(spark, str(tmp_path)), ADS, "ad_id")
+        return [sequence.reserve(3, f"{job}-{batch}") for batch in range(15)]
+
+    firsts = concurrently(spark, *[lambda job=job: take_ranges(job) for job in "abcd"])
+    assert sorted(sum(firsts, [])) == list(range(42, 222, 3))
+    retried = IdSequence(Warehouse(spark, str(tmp_path)), ADS, "ad_id")
+    assert [retried.reserve(5, "again"), retried.reserve(5, "again"), retried.reserve(1, "next")] == [222, 222, 227]
+
+
+def test_publishing_reads_only_the_delivery_before(spark, tmp_path, monkeypatch):
+    topics, scanned, scan = FolderTopics(Warehouse(spark, str(tmp_path))), [], Snapshot._scan
+
+    def recording(snapshot, parts, schema):
+        scanned.extend(part.label for part in parts)
+        return scan(snapshot, parts, schema)
+
+    monkeypatch.setattr(Snapshot, "_scan", recording)
+    for label in "abcd":
+        topics.publish("news", spark.range(3).selectExpr("string(id) AS payload"), label)
+    assert scanned == ["a", "b", "c"]
+
+
 def test_a_label_cannot_lead_out_of_its_table(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         Warehouse(spark, str(tmp_path)).append(MARKS, marks(spark, "any"), "../elsewhere")
