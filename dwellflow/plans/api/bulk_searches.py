@@ -1,152 +1,90 @@
-"""Answering many filtered list calls at once, without pairing each with all the ads that it matches.
+"""Answering many filtered list calls at once, without pairing each with the ads that it matches.
 
-The ads that have the exact values a search asks for form a *shelf*. A shelf is summarised in *cells* by price
-band, area band and *tier*, a range of ids; tiers start with a few ads and grow geometrically. A search counts
-whole cells. It reads single ads only from cells that one of its bounds cuts through, and from the tiers in
-which its page lies. The ad table is scanned for this, but not shuffled.
+The ads are cut into *blocks* by ranges of ids. Every search is counted against an index of each block, whatever its
+bounds. The running counts tell in which blocks its page lies, however deep, and only there are its ids picked out.
+The work is that of sorting the ads, and a few steps for each search and block.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellflow.functions.measures import INFINITY
-from dwellflow.operators.lineage import evaluate_once, materialize, measure
-from dwellflow.operators.ordering import numbered
-from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
-from dwellflow.plans.api.reads import EQUALITY_FILTERS, HAS_FILTER, IS_AD_LIST, PAGE_BOUNDS, RANGE_FILTERS, join_pages
-from dwellflow.session import concurrently
+from dwellflow.operators.lineage import materialize, measure
+from dwellflow.operators.range_index import Columns, RangeIndex
+from dwellflow.operators.sizing import as_lookup
+from dwellflow.plans.api.reads import EQUALITY_FILTERS, HAS_FILTER, IS_AD_LIST, PAGE_BOUNDS, RANGE_FILTERS
+from dwellflow.session import concurrently, ship_library
 from dwellflow.sources.schemas import AD_TABLE, REQUEST_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
-# How many of the most used price bounds, and area bounds, become edges of the cells. Other bounds fall
-# inside a cell, whose ads are then checked one by one.
-CELL_EDGES = 32
+# About how many ads and searches meet in one task.
+BLOCK_ADS = 1_000_000
+BATCH_SEARCHES = 250_000
 
-_CELL = ["shelf_no", "price_band", "area_band", "tier"]
-_TIER = ["search_no", "tier"]
+_COLUMNS = Columns(EQUALITY_FILTERS, "price", "area")
 
 
 def answer_ad_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all filtered list calls on the ads, each with its number of matches and its page of ids."""
+    ship_library(spark)
     data = Warehouse(spark, data_dir)
-    ads = data.read(AD_TABLE)
+    ads = data.read(AD_TABLE).select("ad_id", "price", "area", *EQUALITY_FILTERS)
     calls = (
         data.read(REQUEST_TABLE)
         .where(f"{IS_AD_LIST} AND ({HAS_FILTER})")
         .selectExpr("request_id", *PAGE_BOUNDS, "query_params.*")
-        .withColumns({"shelf": F.struct(*EQUALITY_FILTERS), "bounds": F.struct(*RANGE_FILTERS)})
+        .select("request_id", F.struct("skip", "last", *EQUALITY_FILTERS, *RANGE_FILTERS).alias("search"))
     )
-    shapes = f"collect_set(array({', '.join(f'shelf.{name} IS NOT NULL' for name in EQUALITY_FILTERS)}))"
-    (searches, figures), bands, tier = concurrently(
-        spark, lambda: measure(_distinct_searches(calls), shapes=shapes), lambda: _bands(calls), lambda: _tier(ads)
+    can_match = " AND ".join(f"NOT isnan(search.{name})" for name in RANGE_FILTERS)
+    block_count = max(1, math.ceil(ads.count() / BLOCK_ADS))
+    (searches, figures), blocks = concurrently(
+        spark,
+        lambda: measure(calls.where(can_match).groupBy("search").agg(F.min("request_id").alias("search_no"))),
+        lambda: materialize(ads.repartitionByRange(block_count, "ad_id").withColumn("block", F.spark_partition_id())),
     )
-    searches = broadcast_if_fits(searches, figures["bytes"])
-    banded = evaluate_once(ads.withColumns({**bands, "tier": tier}), *bands, "tier")
-    entries = _shelved_ads(banded, searches, figures["shapes"])
-    cells, figures = measure(_touched_cells(searches, entries), cut="count_if(NOT is_inside)")
-
-    def matches_in(chosen: DataFrame) -> DataFrame:
-        wanted = broadcast_if_fits(chosen.select("search_no", *RANGE_FILTERS, *_CELL), figures["bytes"])
-        return entries.join(wanted, _CELL).where(_meets_bounds("price", "price", "area")).select(*_TIER, "ad_id")
-
-    sizes = cells.where("is_inside").select(*_TIER, "size")
-    if figures["cut"]:
-        sizes = sizes.union(matches_in(cells.where("NOT is_inside")).selectExpr(*_TIER, "1"))
-    tiers = as_lookup(_tier_positions(sizes))
-    counted = materialize(
-        calls.join(searches, ["shelf", "bounds"], "left")
-        .join(tiers.where("before = 0"), "search_no", "left")
-        .select("request_id", "skip", "last", "search_no", "list_size")
-    )
-
-    on_pages = counted.join(tiers, "search_no").where("before < last AND before + size > skip")
-    paged = materialize(matches_in(cells.join(on_pages.select(*_TIER).distinct(), _TIER, "left_semi")))
-    ranked = numbered(paged, _TIER, ["ad_id"], "rank").join(tiers, _TIER)
-    shown = join_pages(counted, ranked.selectExpr("search_no", "ad_id", "before + rank AS position"), ["search_no"])
-    pages = shown.groupBy("request_id").agg(F.expr("sort_array(collect_list(ad_id)) AS ids"))
-    return counted.join(pages, "request_id", "left").selectExpr(
-        "request_id", "coalesce(list_size, 0) AS match_count", "concat_ws(',', CAST(ids AS array<string>)) AS page_ids"
+    batch_count = max(1, math.ceil(figures["rows"] / BATCH_SEARCHES))
+
+    def meet(rows: DataFrame, visits: DataFrame, task: Callable, schema: str) -> DataFrame:
+        copies = rows.withColumn("batch", F.expr(f"explode(sequence(0, {batch_count - 1}))"))
+        dealt = visits.withColumn("batch", F.expr(f"pmod(hash(search_no), {batch_count})"))
+        return copies.groupBy("block", "batch").cogroup(dealt.groupBy("block", "batch")).applyInArrow(task, schema)
+
+    flat = searches.select("search_no", "search.*")
+    everywhere = flat.withColumn("block", F.expr(f"explode(sequence(0, {block_count - 1}))"))
+    counts = materialize(
+        meet(blocks, everywhere, _count, "search_no bigint, block int, size bigint")
+        .withColumn("before", F.sum("size").over(Window.partitionBy("search_no").orderBy("block")) - F.col("size"))
     )
-
-
-def _meets_bounds(price_for_min: str, price_for_max: str, area: str) -> str:
-    """Whether the values pass a search's bounds. NaN lies above infinity and so fails every bound."""
-    return f"""(min_price IS NULL OR {price_for_min} BETWEEN min_price AND {INFINITY})
-        AND (max_price IS NULL OR {price_for_max} <= max_price)
-        AND (min_area IS NULL OR {area} BETWEEN min_area AND {INFINITY})"""
-
-
-def _distinct_searches(calls: DataFrame) -> DataFrame:
-    """The searches that can match at all. Each, and each shelf, is numbered after the first call for it."""
-    searches = (
-        calls.where(" AND ".join(f"NOT isnan({name})" for name in RANGE_FILTERS))
-        .groupBy("shelf", "bounds")
-        .agg(F.min("request_id").alias("search_no"))
+    on_pages = (
+        flat.join(counts, "search_no")
+        .where("greatest(before, skip) < least(before + size, last)")
+        .withColumns({name: F.col(name) - F.col("before") for name in ("skip", "last")})
     )
-    return searches.join(searches.groupBy("shelf").agg(F.min("search_no").alias("shelf_no")), "shelf")
-
-
-def _bands(calls: DataFrame) -> dict[str, Column]:
-    """The ``price_band`` and ``area_band`` of an ad: how many of the most used bounds it exceeds."""
-    bounds = "'price', '>=', min_price, 'price', '>', max_price, 'area', '>=', min_area"
-    most_used = (
-        calls.selectExpr(f"stack(3, {bounds}) AS (figure, comparison, edge)")
-        .dropna()
-        .groupBy("figure", "comparison", "edge")
-        .count()
-        .selectExpr("*", "row_number() OVER (PARTITION BY figure ORDER BY count DESC, hash(edge)) AS rank")
-        .where(f"rank <= {CELL_EDGES}")
+    paged_blocks = blocks.join(as_lookup(on_pages.select("block").distinct()), "block", "left_semi")
+    pages = meet(paged_blocks, on_pages, _pick, "search_no bigint, ad_id bigint")
+    answers = (
+        searches.join(counts.groupBy("search_no").agg(F.sum("size").alias("size")), "search_no")
+        .join(pages.groupBy("search_no").agg(F.expr("sort_array(collect_list(ad_id)) AS ids")), "search_no", "left")
     )
-    steps = {"price": ["0"], "area": ["0"]}
-    for figure, comparison, edge, *_ in most_used.collect():
-        steps[figure].append(f"int({figure} {comparison} double('{edge!r}'))")
-    return {f"{figure}_band": F.expr(f"if(isnan({figure}), -1, {' + '.join(sql)})") for figure, sql in steps.items()}
-
-
-def _tier(ads: DataFrame) -> Column:
-    """The ``tier`` of an ad, with edges that are found without sorting the table.
-
-    A hash splits the ads into a half, a quarter, an eighth and so on. The smallest id of each of these at
-    most 64 samples lies about twice as deep in the table as that of the one before.
-    """
-    samples = ads.groupBy(F.expr("floor(log2(shiftrightunsigned(xxhash64(ad_id), 1)))")).agg(F.min("ad_id"))
-    steps = [f"int(ad_id > {edge}L)" for edge in sorted(edge for _, edge in samples.collect())]
-    return F.expr(" + ".join(steps) or "0")
-
-
-def _shelved_ads(ads: DataFrame, searches: DataFrame, shapes: list[list[bool]]) -> DataFrame:
-    """Each ad once per searched shelf that it lies on. A shape tells which filters a shelf sets."""
-    flags = {name: f"shape[{index}]" for index, name in enumerate(EQUALITY_FILTERS)}
-    placings = (
-        ads.withColumn("shape", F.explode(F.lit(sorted(shapes) or [[True] * len(flags)])))
-        .where(" AND ".join(f"NOT ({is_set} AND {name} IS NULL)" for name, is_set in flags.items()))
-        .withColumns({name: F.expr(f"if({is_set}, {name}, NULL)") for name, is_set in flags.items()})
+    return calls.join(answers, "search", "left").selectExpr(
+        "request_id", "coalesce(size, 0) AS match_count", "concat_ws(',', CAST(ids AS array<string>)) AS page_ids"
     )
-    is_on_shelf = F.expr(" AND ".join(f"{name} <=> shelf.{name}" for name in flags))
-    return placings.join(searches.where("search_no = shelf_no"), is_on_shelf).select(*_CELL, "ad_id", "price", "area")
 
 
-def _touched_cells(searches: DataFrame, entries: DataFrame) -> DataFrame:
-    """The cells that may hold matches of each search; ``is_inside`` marks those in which every ad matches."""
-    extremes = ["min(price) AS cheapest", "max(price) AS dearest", "min(area) AS smallest", "max(area) AS largest"]
-    is_inside = f"{_meets_bounds('cheapest', 'dearest', 'smallest')} AS is_inside"
-    return (
-        entries.groupBy(*_CELL)
-        .agg(F.count("*").alias("size"), *map(F.expr, extremes))
-        .join(searches.select("search_no", "shelf_no", "bounds.*"), "shelf_no")
-        .where(_meets_bounds("dearest", "cheapest", "largest"))
-        .selectExpr("search_no", *RANGE_FILTERS, *_CELL, "size", is_inside)
-    )
+def _count(ads: pa.Table, searches: pa.Table) -> pa.Table:
+    sizes = RangeIndex(ads, searches, _COLUMNS).counts() if len(ads) and len(searches) else np.zeros(len(searches), int)
+    return searches.select(["search_no", "block"]).append_column("size", [sizes]).filter(sizes > 0)
 
 
-def _tier_positions(sizes: DataFrame) -> DataFrame:
-    """Per search and tier, the matches in the tier (``size``), ``before`` it and in all (``list_size``)."""
-    return (
-        sizes.groupBy(*_TIER)
-        .agg(F.sum("size").alias("size"))
-        .selectExpr(
-            "*",
-            "sum(size) OVER (PARTITION BY search_no ORDER BY tier) - size AS before",
-            "sum(size) OVER (PARTITION BY search_no) AS list_size",
-        )
-    )
+def _pick(ads: pa.Table, searches: pa.Table) -> pa.Table:
+    picked = [pa.table({"search_no": searches["search_no"][:0], "ad_id": ads["ad_id"][:0]})]
+    if len(searches):
+        ads = ads.sort_by("ad_id")
+        index = RangeIndex(ads, searches, _COLUMNS)
+        for asking, found in index.pages(searches["skip"].to_numpy(), searches["last"].to_numpy()):
+            picked.append(pa.table({"search_no": searches["search_no"].take(asking), "ad_id": ads["ad_id"].take(found)}))
+    return pa.concat_tables(picked)

@@ -6,14 +6,16 @@ from random import Random
 import pytest
 
 from dwellflow.plans.api import plain_sql
+from dwellflow.plans.api.answers import answer_api_calls
 from dwellflow.plans.api.bulk_searches import answer_ad_searches
-from dwellflow.plans.api.changes import apply_ad_requests
+from dwellflow.plans.api.changes import apply_ad_requests, apply_report_requests
 from dwellflow.plans.api.place_changes import apply_geography_requests
 from dwellflow.plans.api.reads import page_ads
 from dwellflow.plans.api.searches import AdFilter, search_ads
 from dwellflow.plans.api.validation import BODIES, validate_request_bodies
+from dwellflow.sources.schemas import FULL_REPORT_SCHEMA
 from dwellflow.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, at, by_key, run_sql, write_file, write_tables
+from tests.support import assert_same_rows, at, by_key, run_sql, stopped_at, write_file, write_tables
 
 OWN_AND_PARENT_CODE = {
     "regions": ("region_insee_code", None),
@@ -52,8 +54,8 @@ def replay_one_by_one(folder):
 def assert_replayed_alike(spark, folder, output):
     places, refused = replay_one_by_one(folder)
     assert_same_rows(apply_geography_requests(spark, folder, str(output)), places)
-    outcomes = Warehouse(spark, str(output)).read("refused_geography_calls").where("outcome <> 'invalid'")
-    assert dict(outcomes.select("request_id", "outcome").collect()) == refused
+    outcomes = Warehouse(spark, str(output)).read("geography_call_outcomes")
+    assert dict(outcomes.where("outcome NOT IN ('done', 'invalid')").select("request_id", "outcome").collect()) == refused
 
 
 def test_geography_calls_on_the_sample_tables(spark, sample_dir, tmp_path):
@@ -101,7 +103,9 @@ def test_ad_calls_are_refused_with_their_outcome(spark, tmp_path):
 
     merged = figures(apply_ad_requests(spark, folder, output))
     assert merged == {1: (10.0, None, 7, at()), 3: (20.0, None, 7, at(3))}
-    refused = Warehouse(spark, output).read("refused_ad_calls").select("request_id", "outcome")
+    outcomes = Warehouse(spark, output).read("ad_call_outcomes")
+    assert dict(outcomes.where("outcome = 'done'").select("request_id", "ad_id").collect()) == {1: 1, 2: 2, 3: 2, 6: 3}
+    refused = outcomes.where("outcome <> 'done'").select("request_id", "outcome")
     assert dict(refused.collect()) == {8: "invalid"} | dict.fromkeys([4, 5, 7, 9], "not_found")
     assert figures(apply_ad_requests(spark, folder, refresh_unit_prices=True))[1][0] == 20.0
 
@@ -138,8 +142,9 @@ def test_huge_and_small_pages_mix(spark, awkward_dir, monkeypatch):
     assert_same_rows(page_ads(spark, awkward_dir), run_sql(awkward_dir, plain_sql.PAGE_ADS))
 
 
-def test_searches_stay_exact_when_their_bounds_cut_through_cells(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("dwellflow.plans.api.bulk_searches.CELL_EDGES", 1)
+def test_searches_stay_exact_when_their_pages_run_over_blocks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("dwellflow.plans.api.bulk_searches.BLOCK_ADS", 150)
+    monkeypatch.setattr("dwellflow.plans.api.bulk_searches.BATCH_SEARCHES", 40)
     assert_same_rows(answer_ad_searches(spark, awkward_dir), run_sql(awkward_dir, plain_sql.ANSWER_AD_SEARCHES))
 
 
@@ -156,3 +161,112 @@ def test_searches_stay_exact_when_their_bounds_cut_through_cells(spark, awkward_
 def test_every_search_filter_is_optional(spark, awkward_dir, wanted, condition):
     expected = run_sql(awkward_dir, f"SELECT ad_id FROM property_ads WHERE {condition}")
     assert_same_rows(search_ads(spark, awkward_dir, wanted=wanted).select("ad_id"), expected)
+
+
+def test_searches_with_free_bounds_and_deep_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dwellflow.plans.api.bulk_searches.BLOCK_ADS", 2_500)
+    random = Random(3)
+    ads = [
+        AD | {"ad_id": 7 * n, "price": n + random.uniform(0, 900), "area": random.uniform(9, 99), "is_rental": n % 5 == 0}
+        for n in range(6_000)
+    ]
+
+    def parameters():
+        bounds = {"min_price": random.uniform(0, 5_000), "max_price": random.choice(ads)["price"], "min_area": random.uniform(0, 99)}
+        given = bounds | {"is_rental": random.random() < 0.5, "skip_rows": random.randrange(900), "page_size": random.randrange(70)}
+        return {name: value for name, value in given.items() if random.random() < 0.7}
+
+    calls = [call(number, "GET", "property_ads", query_params=parameters()) for number in range(1_500)]
+    folder = write_tables(tmp_path, property_ads=ads, api_requests=calls)
+    assert_same_rows(answer_ad_searches(spark, folder), run_sql(folder, plain_sql.ANSWER_AD_SEARCHES))
+
+
+def answer_one_by_one(folder):
+    rows = {("property_ads", ad["ad_id"]): ad | {"row_id": ad["ad_id"]} for ad in run_sql(folder, "FROM property_ads")}
+    for report in run_sql(folder, "FROM run_reports"):
+        rows[f"{report['report_kind']}_reports", report["report_id"]] = report | {"row_id": report["report_id"]}
+    last_ids = {name: max(row.get(name, 0) for row in rows.values()) for name in ("ad_id", "report_id")}
+    rows |= by_key(run_sql(folder, plain_sql.STORED_PLACES), "resource_name", "geo_code")
+
+    def answer(request, resource, method, target):
+        key = None if method == "POST" else (resource, request[target])
+        if method in ("POST", "PUT") and request["bad_fields"]:
+            return 422, {}
+        if key and key not in rows:
+            return 404, {}
+        if method in ("GET", "DELETE"):
+            return (200, rows[key]) if method == "GET" else (204, rows.pop(key) and {})
+        values = {"price": request["price"], "success": request["success"]}
+        if target == "geo_code":
+            new = (resource, request[OWN_AND_PARENT_CODE[resource][0]])
+            if new != key and new in rows:
+                return 500, {}
+            rows.pop(key, None)
+            rows[new] = row = {"geo_code": new[1], "place_name": request["name"]}
+        elif key:
+            rows[key] = row = rows[key] | values
+        else:
+            last_ids[target] += 1
+            row = values | {"row_id": last_ids[target], "inserted_at": request["received_at"]}
+        return 200 if key else 201, row
+
+    for request in run_sql(folder, plain_sql.CHECKED_CALLS):
+        resource, method = request["resource_name"], request["http_method"]
+        target = "geo_code" if resource in OWN_AND_PARENT_CODE else "ad_id" if "ads" in resource else "report_id"
+        if method in ("POST", "PUT", "DELETE") or method == "GET" and request[target] is not None:
+            status, row = answer(request, resource, method, target)
+            shown = {name: row.get(name) for name in ("row_id", "inserted_at", "price", "success", "geo_code", "place_name")}
+            yield {"request_id": request["request_id"], "http_status": status} | shown
+
+
+def test_answers_on_the_sample_tables(spark, sample_dir):
+    assert_same_rows(answer_api_calls(spark, sample_dir), list(answer_one_by_one(sample_dir)))
+
+
+def test_answers_stay_the_same_when_calls_come_in_two_runs_with_stops(spark, awkward_dir, awkward_copy, as_if_large):
+    store = Warehouse(spark, awkward_copy)
+    requests = store.read("api_requests")
+    is_early = f"received_at < TIMESTAMP_NTZ '{run_sql(store.root, 'SELECT median(received_at) AS t FROM api_requests')[0]['t']}'"
+    store.replace("api_requests", requests.where(is_early))
+    with stopped_at("geo_departments"):
+        answer_api_calls(spark, store.root, store.root)
+    store.append("api_requests", requests.where(f"NOT {is_early}"))
+    with stopped_at("ad_call_outcomes"):
+        answer_api_calls(spark, store.root, store.root)
+    assert_same_rows(answer_api_calls(spark, store.root, store.root), list(answer_one_by_one(awkward_dir)))
+
+
+def test_calls_write_only_the_rows_that_they_touch(spark, tmp_path):
+    body = AD | {"publication_date": "2025-01-01"}
+    calls = [call(1, "PUT", "property_ads", body, ad_id=5), call(2, "DELETE", "property_ads", ad_id=499)]
+    store = Warehouse(spark, write_tables(tmp_path, api_requests=calls, property_ads=[{"ad_id": n} for n in range(500)]))
+    untouched = {path: path.stat().st_mtime_ns for path in tmp_path.glob("property_ads.parquet/*")}
+    with stopped_at("property_ads"):
+        apply_ad_requests(spark, store.root, store.root)
+    assert store.read("property_ads").where("price IS NULL").count() == 500
+
+    write_file(store.root, "api_requests", [call(3, "GET", "property_ads", ad_id=5), call(4, "POST", "property_ads", body)])
+    ads = apply_ad_requests(spark, store.root, store.root)
+    assert dict(ads.where("ad_id = 5 OR ad_id > 497").select("ad_id", "last_change").collect()) == {5: "updated", 498: "none", 500: "created"}
+    assert [spark.read.parquet(part.path).count() for part in store.live_parts("property_ads")] == [500, 3, 1]
+    assert untouched == {path: path.stat().st_mtime_ns for path in untouched}
+
+
+def test_report_calls_reach_their_own_kind_and_keep_what_the_stages_wrote(spark, tmp_path):
+    run = {"success": False, "started_at": "2025-01-01", "ended_at": "2025-01-02", "duration_in_seconds": -1}
+    calls = [
+        call(1, "PUT", "analysis_reports", run | {"accepted": "no"}, report_id=1),
+        call(2, "DELETE", "fetching_reports", report_id=2),
+        call(3, "DELETE", "analysis_reports", report_id=3),
+        call(4, "POST", "scheduling_reports", run | {"scheduled_ads_count": "12", "accepted": True}),
+    ]
+    store = Warehouse(spark, write_tables(tmp_path, api_requests=calls))
+    batches = spark.range(1, 4).selectExpr("id AS report_id", "'analysis' AS report_kind", "true AS accepted", "id * 10 AS accepted_count")
+    store.append("run_reports", batches)
+    reports = apply_report_requests(spark, store.root, store.root).orderBy("report_id")
+    assert [tuple(row) for row in reports.select("report_id", "accepted", "scheduled_ads_count", "last_change").collect()] == [
+        (1, False, None, "updated"),
+        (2, True, None, "none"),
+        (4, None, 12, "created"),
+    ]
+    assert dict(store.read("run_reports", FULL_REPORT_SCHEMA).select("report_id", "accepted_count").collect()) == {1: 10, 2: 20, 4: None}
