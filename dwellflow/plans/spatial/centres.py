@@ -20,7 +20,7 @@ FEWEST_POINTS = 3
 # A centre is final once its mean distance is proven to be within this share of the least possible.
 TOLERANCE = 5e-4
 
-_SECTORS_BY_PASS = (256, 512, 1_024, 2_048)
+_SECTORS_BY_PASS = tuple(2**power for power in range(8, 20))
 _RINGS_PER_DOUBLING = 4
 _SOLVER_STEPS = 20_000
 _OFFSETS = ("latitude - centre_latitude", "longitude - centre_longitude")
@@ -33,7 +33,7 @@ def city_centre_from_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     A city's points never meet in one task. They are merged into the cells of a polar grid around a first guess,
     and the median of these few weighted cells is computed. Merging can only shorten mean distances, so the cells
     also bound the optimum from below. Where that does not prove the centre good enough, the grid is laid around
-    it again, finer.
+    it again, finer. No centre is returned without that proof.
     """
     data = Warehouse(spark, data_dir)
     cities = data.read(CITY_TABLE).withColumn("is_placed", is_placed())
@@ -54,7 +54,7 @@ def city_centre_from_ads(spark: SparkSession, data_dir: str) -> DataFrame:
         if not figures["unproven"]:
             break
     else:
-        finished.append(centres)
+        raise RuntimeError(f"the centres of {figures['unproven']} cities could not be proven, even on the finest grid")
     return with_city_columns(reduce(DataFrame.union, finished), cities, "is_placed").select(
         "city_insee_code", "is_placed", "point_count", "centre_latitude", "centre_longitude", "mean_distance"
     )

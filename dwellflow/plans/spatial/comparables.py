@@ -4,27 +4,26 @@ Three reductions keep the work per home level however dense a city is, and none
 
 - Homes equal in all that matters form a *site*, which is searched once and offers only its five smallest ids.
 - Each site searches only as far as five comparables are known to lie, its *reach*.
-- A spot that holds many sites, such as a city's centre, is searched for as one row, so that its own sites never
-  meet each other. To the others it shows only the offers that some search could choose.
+- A cube that many sites search is not joined offer by offer. It is cut into ever smaller boxes of position and area,
+  each of which shows only its smallest ids, and a site goes on only into boxes that could still beat its fifth.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellflow.functions.sphere import chord_m, cube, distance_m, is_placed, point, with_cubes_around, with_z_order
 from dwellflow.operators.lineage import evaluate_once, materialize, measure
-from dwellflow.operators.ordering import OrderedGroups, least
-from dwellflow.operators.sizing import as_lookup
+from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
 from dwellflow.plans.market.ads import priced_homes
 from dwellflow.sources.warehouse import Warehouse
 
 COMPARABLES = 5
 COMPARABLE_RADIUS_M = 2_000
 COMPARABLE_AREA_RATIO = 1.25
-# With more sites than this in one band of areas and within about a metre, a spot is crowded.
-CROWDED_SITES = 200
+# With more searches than this, a cube is crowded.
+CROWDED_SITES = 300
 
 # A search uses the smallest of these cubes, in metres, whose side is at least twice its reach.
 _CUBE_SIDES = (16, 64, 256, 1_024, 4_096)
@@ -32,10 +31,13 @@ _CUBE_SIDES = (16, 64, 256, 1_024, 4_096)
 _PATCHES_PER_DEGREE, _PATCH_M = 100_000, 1.6
 # Which patches ahead and behind on the curve are looked at. The far ones serve where every patch is filled.
 _CURVE_STEPS = (1, 2, 3, 4, 16, 32, 48)
+# How many offers a box of a crowded cube shows at once, into about how many boxes it is cut, and along what.
+_HEAD_SIZE, _SPLIT_WAYS, _SPLIT_FIGURES = 8, 40, ("latitude", "longitude", "area")
 
 _KIND = ["building_type", "is_rental"]
 _SITE = [*_KIND, "latitude", "longitude", "area"]
 _SPOT = [*_KIND, "band", "latitude", "longitude"]
+_LAST_SHOWN_ID = "element_at(head, -1).ad_id"
 _PATCH = [*_KIND, "band", "latitude_patch", "longitude_patch"]
 
 
@@ -54,24 +56,20 @@ def comparable_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = offers.where("rank = 1").selectExpr(*_SPOT, *patch, "area", "ad_id AS site_id")
     side = " ".join(f"WHEN 2 * reach <= {side} THEN {side}" for side in _CUBE_SIDES)
     sites, figures = measure(
-        sites.join(_reaches(sites), _PATCH).selectExpr("*", f"CASE {side} END AS side"),
-        sides="collect_set(side)",
-        has_crowds=f"bool_or(site_count > {CROWDED_SITES})",
+        sites.join(_reaches(sites), _PATCH).selectExpr("*", f"CASE {side} END AS side"), sides="collect_set(side)"
     )
-    sides = figures["sides"] or _CUBE_SIDES
-    if figures["has_crowds"]:
-        crowds = as_lookup(sites.where(f"site_count > {CROWDED_SITES}").select(*_SPOT).distinct())
-        of_crowds = as_lookup(_thinned(offers.join(crowds, _SPOT, "left_semi")))
-        candidates = _in_reach(sites, offers.join(crowds, _SPOT, "left_anti").hint("merge"), sides)
-        candidates = candidates.unionByName(_in_reach(sites, crowds, sides).join(of_crowds, _SPOT))
+    searches, shelves = _searches(sites), _shelves(offers, figures["sides"] or _CUBE_SIDES)
+    crowds, figures = measure(searches.groupBy("place").count().where(f"count > {CROWDED_SITES}").select("place"))
+    if figures["rows"]:
+        crowds = broadcast_if_fits(crowds, figures["bytes"])
+        in_crowds = _descend(*[rows.join(crowds, "place", "left_semi") for rows in (searches, shelves)])
+        candidates = _in_reach(*[rows.join(crowds, "place", "left_anti") for rows in (searches, shelves)])
+        candidates = candidates.unionByName(in_crowds)
     else:
-        candidates = _in_reach(sites, offers.hint("merge"), sides)
+        candidates = _in_reach(searches, shelves)
 
-    closest_first = Window.partitionBy("site_id").orderBy("metres", "ad_id")
     valued_sites = (
-        candidates.where(f"greatest(area, own_area) <= {COMPARABLE_AREA_RATIO}D * least(area, own_area)")
-        .withColumn("rank", F.row_number().over(closest_first))
-        .where(f"rank <= {COMPARABLES}")
+        _closest(candidates)
         .groupBy("site_id")
         .agg(F.expr("sort_array(collect_list(struct(rank, ad_id))).ad_id AS ids"), F.avg("unit_price").alias("mean"))
         .join(sites, "site_id")
@@ -90,13 +88,13 @@ def _area_band(area: str, shift: float = 0.0) -> str:
 
 
 def _reaches(sites: DataFrame) -> DataFrame:
-    """Per patch and band, its ``site_count`` and a ``reach`` that holds five comparables, or else the full radius.
+    """Per patch and band, a ``reach`` that holds five comparables, or else the full radius.
 
     Any five patches of the band that are clearly apart from this one prove such a reach, and the neighbours along
     a Z-order curve prove a tight one.
     """
     centre = {axis: F.col(f"{axis}_patch") / _PATCHES_PER_DEGREE for axis in ("latitude", "longitude")}
-    patches = sites.groupBy(*_PATCH).agg(F.count("*").alias("site_count")).withColumns(centre)
+    patches = sites.select(*_PATCH).distinct().withColumns(centre)
     in_order = with_z_order(patches, "curve").repartitionByRange(*_KIND, "band", "curve")
     stretches = in_order.withColumns({"stretch": F.spark_partition_id(), "point": point()})
     along_curve = Window.partitionBy("stretch", *_KIND, "band").orderBy("curve")
@@ -108,44 +106,121 @@ def _reaches(sites: DataFrame) -> DataFrame:
         stretches.withColumns(neighbours)
         .withColumn("chords", F.array(*[chord_m("point", name) for name in neighbours]))
         .transform(evaluate_once, "chords")
-        .selectExpr(*_PATCH, "site_count", f"least({fifth} + {_PATCH_M}D, {COMPARABLE_RADIUS_M}) + 1 AS reach")
+        .selectExpr(*_PATCH, f"least({fifth} + {_PATCH_M}D, {COMPARABLE_RADIUS_M}) + 1 AS reach")
     )
 
 
-def _thinned(offers: DataFrame) -> DataFrame:
-    """The offers without those that five smaller ids of the same spot always beat.
+def _place() -> Column:
+    """One number for a cube, a kind and two bands sorts much faster than its parts."""
+    return F.xxhash64(*_KIND, "band_pair", "side", "cube").alias("place")
 
-    A search that admits an offer also admits all of its band below it, or all above it. So five smaller ids on
-    each side rule the offer out. They are found as the least id of each of five lanes into which a hash deals the ids.
-    """
-    lanes = [least(F.expr(f"if(pmod(hash(ad_id), {COMPARABLES}) = {n}, ad_id, NULL)")) for n in range(COMPARABLES)]
-    below, above = ({f"{side}_{n}": lane for n, lane in enumerate(lanes)} for side in ("below", "above"))
-    is_beaten = " AND ".join(f"{rival} < ad_id" for rival in [*below, *above])
-    by_area = OrderedGroups.of(offers, _SPOT, ["area", "ad_id"]).scan(before=below, after=above)
-    return by_area.rows.where(f"({is_beaten}) IS NOT TRUE").select(*offers.columns)
-
-
-def _in_reach(sites: DataFrame, targets: DataFrame, sides: Iterable[int]) -> DataFrame:
-    """Each site with the offers or spots of a fitting band within its reach, and their distance in whole ``metres``."""
-    # One number per cube sorts much faster than its parts, and the filters decide in any case.
-    place = F.xxhash64(*_KIND, "band_pair", "side", "cube").alias("place")
-    # Bands are joined in twos, so that the three which a search spans cost it only two copies.
+
+def _searches(sites: DataFrame) -> DataFrame:
+    """Each site once per place within its reach. Bands go in twos, so the three that it spans cost only two copies."""
     smallest, largest = (f"shiftright({_area_band('area', shift)}, 1)" for shift in (-1.000001, 1.000001))
-    searches = (
+    return (
         with_cubes_around(sites.withColumn("origin", point()), "origin", "reach", "side")
         .withColumn("band_pair", F.expr(f"explode(sequence({smallest}, {largest}))"))
-        .select(place, *_KIND, "site_id", "origin", "reach", F.col("area").alias("own_area"))
+        .select(_place(), *_KIND, "site_id", "origin", "reach", F.col("area").alias("own_area"))
     )
-    shelves = (
-        targets.withColumns({"point": point(), "band_pair": F.shiftright("band", 1)})
+
+
+def _shelves(offers: DataFrame, sides: Iterable[int]) -> DataFrame:
+    """Each offer in its place of every size that is searched."""
+    return (
+        offers.withColumns({"point": point(), "band_pair": F.shiftright("band", 1)})
         .withColumn("side", F.explode(F.lit(sorted(sides))))
         .withColumn("cube", cube("point", "side"))
-        .select(place, "point", *targets.columns)
+        .select(_place(), *_SITE, "point", "ad_id", "unit_price")
     )
-    metres = (distance_m("origin", "point") + 0.5).cast("int").alias("metres")
-    pairs = (
-        searches.join(shelves, ["place", *_KIND])
-        .where(chord_m("origin", "point") <= F.col("reach"))
-        .select("site_id", "own_area", *targets.columns, metres)
+
+
+def _in_reach(searches: DataFrame, shelves: DataFrame) -> DataFrame:
+    pairs = searches.join(shelves.hint("merge"), ["place", *_KIND])
+    return _candidates(pairs.where(chord_m("origin", "point") <= F.col("reach")))
+
+
+def _metres(point_name: str) -> Column:
+    return (distance_m("origin", point_name) + 0.5).cast("int")
+
+
+def _fits(smallest: str, largest: str) -> str:
+    """Whether a range of areas has any that is comparable to the site's own."""
+    return f"{smallest} <= {COMPARABLE_AREA_RATIO}D * own_area AND own_area <= {COMPARABLE_AREA_RATIO}D * {largest}"
+
+
+def _candidates(pairs: DataFrame, *kept: str) -> DataFrame:
+    """The pairs of site and offer that fit in area and distance, with that distance in whole ``metres``."""
+    measured = pairs.where(_fits("area", "area")).withColumn("metres", _metres("point"))
+    narrow = measured.select("site_id", "ad_id", "unit_price", "metres", *kept)
+    return evaluate_once(narrow, "metres").where(f"metres BETWEEN 1 AND {COMPARABLE_RADIUS_M}")
+
+
+def _closest(candidates: DataFrame) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("site_id").orderBy("metres", "ad_id"))
+    return candidates.withColumn("rank", rank).where(f"rank <= {COMPARABLES}")
+
+
+def _descend(searches: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The five best candidates of each site in crowded places, by branch and bound.
+
+    Each round shows the sites the smallest unseen ids of every box that they are still in. The rest of a box is then
+    cut into smaller ones, for the sites to which it may yet offer something better than their ``fifth``.
+    """
+    fifth = f"struct(int(reach) + 1 AS metres, {2**63 - 1}L AS ad_id) AS fifth"
+    probes = searches.selectExpr("place AS parent", "site_id", "origin", "own_area", fifth)
+    members, best = materialize(shelves.selectExpr("*", "place AS parent", "place AS box")), None
+    # Few rows stand for much work here, so they are not left to be gathered into few tasks.
+    tasks = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while True:
+        boxes = as_lookup(_boxes(members))
+        visits = probes.repartition(tasks, "site_id").join(boxes, "parent")
+        visits = _promising(visits.where(_fits("min_area", "max_area")), "head[0].ad_id")
+        shown = _candidates(visits.selectExpr(*probes.columns, "inline(head)"), "fifth")
+        better = shown.where("struct(metres, ad_id) <= fifth").drop("fifth")
+        best = materialize(_closest(better if best is None else better.unionByName(best.drop("rank"))))
+
+        fifths = best.where(f"rank = {COMPARABLES}").selectExpr("site_id", "struct(metres, ad_id) AS found")
+        updated = visits.where(f"size > {_HEAD_SIZE}").join(as_lookup(fifths), "site_id", "left")
+        still_open = _promising(updated.withColumn("fifth", F.least("fifth", "found")), _LAST_SHOWN_ID)
+        probes, figures = measure(still_open.withColumn("parent", F.col("box")).select(*probes.columns))
+        if not figures["rows"]:
+            return best.drop("rank")
+        members = materialize(_subdivided(members, boxes.join(probes.selectExpr("parent AS box").distinct(), "box")))
+
+
+def _boxes(members: DataFrame) -> DataFrame:
+    """Per box, its ``size``, its extent, and as its ``head`` the offers with the smallest ids."""
+    figures = {name: name for name in _SPLIT_FIGURES} | {axis: f"point.{axis}" for axis in "xyz"}
+    extent = [F.expr(f"{end}({sql}) AS {end}_{name}") for name, sql in figures.items() for end in ("min", "max")]
+    heads = (
+        members.withColumn("turn", F.row_number().over(Window.partitionBy("box").orderBy("ad_id")))
+        .where(f"turn <= {_HEAD_SIZE}")
+        .groupBy("box")
+        .agg(F.expr("sort_array(collect_list(struct(ad_id, point, area, unit_price))) AS head"))
+    )
+    outlines = members.groupBy("box").agg(F.min("parent").alias("parent"), F.count("*").alias("size"), *extent)
+    return outlines.join(heads, "box")
+
+
+def _promising(visits: DataFrame, least_id: str) -> DataFrame:
+    """The visits to boxes that reach beyond the site's own spot and whose nearest corner could beat its fifth."""
+    nearest = [f"least(greatest(origin.{axis}, min_{axis}), max_{axis}) AS {axis}" for axis in "xyz"]
+    farthest = [f"if(origin.{a} - min_{a} > max_{a} - origin.{a}, min_{a}, max_{a}) AS {a}" for a in "xyz"]
+    corners = {"nearest": F.struct(*map(F.expr, nearest)), "farthest": F.struct(*map(F.expr, farthest))}
+    hope = F.struct(F.greatest(_metres("nearest"), F.lit(1)).alias("metres"), F.expr(least_id).alias("ad_id"))
+    return visits.withColumns(corners).where((hope <= F.col("fifth")) & (_metres("farthest") >= 1)).drop(*corners)
+
+
+def _subdivided(members: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The unseen members of the boxes, dealt to smaller boxes along each figure in which they differ."""
+    varying = " + ".join(f"int(min_{name} < max_{name})" for name in _SPLIT_FIGURES)
+    ways = f"int(rint(pow({_SPLIT_WAYS}, 1 / greatest({varying}, 1))))"
+    steps = [f"width_bucket({name}, min_{name}, max_{name}, {ways})" for name in _SPLIT_FIGURES]
+    return (
+        members.drop("parent")
+        .join(boxes, "box")
+        .where(f"ad_id > {_LAST_SHOWN_ID}")
+        .withColumns({"parent": F.col("box"), "box": F.expr(f"xxhash64(box, {', '.join(steps)})")})
+        .select(*members.columns)
     )
-    return evaluate_once(pairs, "metres").where(f"metres BETWEEN 1 AND {COMPARABLE_RADIUS_M}")

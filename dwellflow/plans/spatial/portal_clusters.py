@@ -8,6 +8,8 @@ result is exact.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from dwellflow.functions.measures import is_positive
 from dwellflow.functions.sphere import is_placed
 from dwellflow.operators.components import connected_components
 from dwellflow.operators.lineage import materialize, measure
+from dwellflow.operators.sizing import broadcast_if_fits
 from dwellflow.sources.schemas import DOCUMENT_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
@@ -23,7 +26,10 @@ DEGREE_TOLERANCE = 1 / 1024
 AREA_TOLERANCE = 1.25
 PRICE_RATIO = 1.0625
 SCOUTS_PER_CELL = 8
+# Two sets of offers are compared one by one if either is as small as this, and cut into slices otherwise.
+COMPARED_WHOLE = 64
 
+_SLICES = 6
 _KIND = ["city_insee_code", "building_type", "is_rent"]
 # Each figure, in units of its tolerance.
 _SCALED = {
@@ -91,31 +97,70 @@ def _scouts(offers: DataFrame) -> DataFrame:
 def _links_between_clusters(offers: DataFrame) -> DataFrame:
     """The links among the offers that join different components, or offers that have none yet.
 
-    A *piece* is what a cell holds of one component, or the cell's offers of one portal that are still alone.
-    Pieces are compared by their bounding boxes, and an offer takes part only if it comes close enough to the
-    other piece's box.
+    A *piece* is what a cell holds of one portal and one component, or of one portal's offers that are still alone.
+    Only pieces whose bounding boxes come close enough are compared.
     """
-    lone_portal = F.when(F.isnull("component"), F.col("source_id"))
-    members = offers.withColumn("piece", F.struct(*_KIND, *_CELL, "component", lone_portal))
-    outline = {f"{end}_{name}": f"{end}({name})" for name in ("source_id", *_FIGURES) for end in ("min", "max")}
+    members = offers.withColumn("piece", F.struct(*_KIND, *_CELL, "component", "source_id"))
+    outline = {f"{end}_{name}": f"{end}({name})" for name in _FIGURES for end in ("min", "max")}
     pieces = members.groupBy(*_KIND, *_CELL, "piece").agg(*[F.expr(sql).alias(name) for name, sql in outline.items()])
-    open_pairs = materialize(
+    open_pairs = (
         _in_neighbouring_cells(pieces, pieces, ["piece", *outline])
-        .where("a.piece < b.piece AND (a.piece.component = b.piece.component) IS NOT TRUE")
-        .where("least(a.min_source_id, b.min_source_id) < greatest(a.max_source_id, b.max_source_id)")
+        .where("a.piece.source_id < b.piece.source_id AND (a.piece.component = b.piece.component) IS NOT TRUE")
         .where(_within_tolerance(_box("a"), _box("b")))
     )
+    sides = materialize(open_pairs.withColumn("pair", F.monotonically_increasing_id())).selectExpr(
+        "array(pair) AS pair", "stack(2, 'a', a.piece, 'b', b.piece) AS (side, piece)"
+    )
     offer = F.struct(F.coalesce("component", "node").alias("node"), "source_id", *_FIGURES)
+    return _links_across(members.select("piece", offer.alias("offer")).join(sides, "piece").drop("piece")).distinct()
 
-    def fringe(own: str, other: str) -> DataFrame:
-        return (
-            members.select("piece", offer.alias("offer"))
-            .join(open_pairs, F.expr(f"piece = {own}.piece"))
-            .where(_within_tolerance(_point("offer"), _box(other)))
-            .selectExpr("a.piece AS a_piece", "b.piece AS b_piece", f"offer AS {own}")
-        )
 
-    return _links(fringe("a", "b").join(fringe("b", "a"), ["a_piece", "b_piece"])).distinct()
+def _links_across(offers: DataFrame) -> DataFrame:
+    """Enough links between the two sides of each ``pair`` of sets to connect all that every link would.
+
+    If one side is small, all offers are compared. If the boxes are wholly within the tolerances, everyone is linked to
+    one offer. If each side is one component and a trial links them, nothing more is needed. Otherwise both sides are
+    sliced along a figure that is still in doubt, and the slices are paired in the next round.
+    """
+    outlines = []
+    for side in "ab":
+        own = f"if(side = '{side}', offer, NULL)"
+        ends = [f"{end}({own}.{name}) AS {end}_{name}" for name in ("node", *_FIGURES) for end in ("min", "max")]
+        outlines.append(F.expr(f"struct({', '.join(ends)}, count({own}) AS size, min({own}) AS trial) AS {side}"))
+    farthest = [_far_side(_box(side)) for side in "ab"]
+    in_doubt = " ".join(f"WHEN NOT ({_within_tolerance(*farthest, [name])}) THEN '{name}'" for name in _FIGURES)
+    trials_link = _within_tolerance(_point("a.trial"), _point("b.trial"))
+    is_settled = f"a.min_node = a.max_node AND b.min_node = b.max_node AND {trials_link}"
+    step = f"""CASE WHEN {is_settled} THEN 'settled' WHEN least(a.size, b.size) <= {COMPARED_WHOLE} THEN 'compare'
+        {in_doubt} ELSE 'all' END AS step"""
+    slices = " ".join(
+        f"WHEN '{name}' THEN width_bucket(offer.{name}, own.min_{name}, own.max_{name}, {_SLICES})" for name in _FIGURES
+    )
+
+    links = []
+    while True:
+        offers = materialize(offers)
+        close = offers.groupBy("pair").agg(*outlines).where(_within_tolerance(_box("a"), _box("b")))
+        pairs, figures = measure(close.selectExpr("*", step), open=f"count_if(step IN {tuple(_FIGURES)})")
+        fringe = (
+            offers.join(broadcast_if_fits(pairs, figures["bytes"]), "pair")
+            .selectExpr("*", "if(side = 'a', a, b) AS own", "if(side = 'a', b, a) AS other")
+            .where(_within_tolerance(_point("offer"), _box("other")))
+        )
+        few = fringe.where("step = 'compare'")
+        a, b = (few.where(f"side = '{side}'").selectExpr("pair", f"offer AS {side}") for side in "ab")
+        settled = pairs.where("step = 'settled'").selectExpr("a.min_node AS one", "b.min_node AS other")
+        links += [_links(a.join(b, "pair")), settled, fringe.where("step = 'all'").select("offer.node", "a.min_node")]
+        if not figures["open"]:
+            return reduce(DataFrame.union, links)
+        is_linked = "a.min_node = one AND a.max_node = one AND b.min_node = linked AND b.max_node = linked"
+        offers = (
+            fringe.where(f"step IN {tuple(_FIGURES)}")
+            .join(broadcast_if_fits(settled.toDF("one", "linked"), figures["bytes"]), F.expr(is_linked), "left_anti")
+            .selectExpr("*", f"least(CASE step {slices} END, {_SLICES}) AS slice")
+            .selectExpr("*", f"explode(sequence(1L, {_SLICES})) AS partner")
+            .selectExpr("pair || if(side = 'a', array(slice, partner), array(partner, slice)) AS pair", "side", "offer")
+        )
 
 
 def _links(candidates: DataFrame) -> DataFrame:
@@ -151,11 +196,17 @@ def _box(struct: str) -> Extent:
     return lambda end, name: f"{struct}.{end}_{name}"
 
 
-def _within_tolerance(first: Extent, second: Extent) -> str:
-    """Whether two points or boxes come within the tolerance of each other in every figure."""
+def _far_side(box: Extent) -> Extent:
+    """The box with its ends swapped, so that a test of its nearest points becomes one of its farthest."""
+    return lambda end, name: box("max" if end == "min" else "min", name)
+
+
+def _within_tolerance(first: Extent, second: Extent, figures: list[str] = _FIGURES) -> str:
+    """Whether two points or boxes come within the tolerance of each other in all these figures."""
     tolerances = {"latitude": DEGREE_TOLERANCE, "longitude": DEGREE_TOLERANCE, "area": AREA_TOLERANCE}
     conditions = []
-    for upper, lower in ((first, second), (second, first)):
-        conditions += [f"{upper('min', name)} - {lower('max', name)} <= {most}D" for name, most in tolerances.items()]
-        conditions.append(f"{upper('min', 'price')} <= {PRICE_RATIO}D * {lower('max', 'price')}")
+    for name, (upper, lower) in product(figures, ((first, second), (second, first))):
+        high, low = upper("min", name), lower("max", name)
+        is_ratio = name not in tolerances
+        conditions.append(f"{high} <= {PRICE_RATIO}D * {low}" if is_ratio else f"{high} - {low} <= {tolerances[name]}D")
     return " AND ".join(conditions)

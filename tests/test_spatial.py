@@ -1,5 +1,6 @@
 """Spatial jobs against brute force, on maps that are crowded in places."""
 
+import json
 from collections import defaultdict
 from random import Random
 
@@ -7,12 +8,13 @@ import numpy as np
 import pytest
 
 from dwellflow.functions.plain_sql import HOMES, IS_PLACED, metres
-from dwellflow.plans.spatial import plain_sql
+from dwellflow.plans.spatial import comparables, plain_sql, portal_clusters
 from dwellflow.plans.spatial.centres import city_centre_from_ads
 from dwellflow.plans.spatial.comparables import comparable_ads
+from dwellflow.plans.spatial.outlines import ads_within_outlines
 from dwellflow.plans.spatial.portal_clusters import cross_portal_clusters
 from dwellflow.plans.spatial.smoothing import smooth_city_prices
-from tests.support import assert_same_rows, by_key, run_sql, write_tables
+from tests.support import assert_same_rows, at, by_key, run_sql, write_tables
 
 HOME = {"city_insee_code": "a", "building_type": 1, "is_rental": False, "price": 1e5, "area": 50.0}
 
@@ -52,9 +54,58 @@ def test_comparables_on_spots_crowded_with_different_areas(spark, as_if_large, t
     assert_same_rows(comparable_ads(spark, folder), run_sql(folder, plain_sql.COMPARABLE_ADS))
 
 
+def count_inputs(monkeypatch, module, function_name):
+    """From now on, note how many rows each call of the function is given."""
+    counts, function = [], getattr(module, function_name)
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return function(rows, *arguments)
+
+    monkeypatch.setattr(module, function_name, counting)
+    return counts
+
+
+def within_two_metres(count):
+    random = Random(count)
+    return [{"latitude": 45 + random.uniform(0, 2e-5), "longitude": 1 + random.uniform(0, 2e-5)} for _ in range(count)]
+
+
+def two_spots_with_ids_rising_by_area(count):
+    return [{"latitude": 45 + n % 2 / 1000, "longitude": 1.0, "area": 40 + 20 * n / count} for n in range(count)]
+
+
+@pytest.mark.parametrize("layout", [within_two_metres, two_spots_with_ids_rising_by_area])
+def test_comparables_in_a_crowd_are_exact_and_far_from_all_pairs(spark, tmp_path, monkeypatch, layout):
+    small = write_tables(tmp_path / "small", property_ads=numbered_homes(layout(1_200)))
+    assert_same_rows(comparable_ads(spark, small), run_sql(small, plain_sql.COMPARABLE_ADS))
+    pairs = count_inputs(monkeypatch, comparables, "_candidates")
+    large = write_tables(tmp_path / "large", property_ads=numbered_homes(layout(8_000)))
+    assert comparable_ads(spark, large).where("comparable_count = 5").count() == 8_000
+    assert sum(pairs) < 500 * 8_000
+
+
+def test_crowds_that_nearly_touch_are_not_compared_pair_by_pair(spark, tmp_path, monkeypatch):
+    """Area and latitude trade off along both crowds, so their boxes are close although no two offers are."""
+    offer = {"city_insee_code": "a", "building_type": "HOUSE", "is_rent": False, "longitude": 1.0, "price": 1e5}
+    documents = [
+        {
+            "doc_id": 2 * n + side,
+            "source_id": "ab"[side],
+            "property_ad_data": offer | {"latitude": 45 + (n / 4_000 + 1.001 * side) / 1024, "area": 51 - n / 3_200 + 1.251 * side},
+        }
+        for n in range(2_000)
+        for side in (0, 1)
+    ]
+    pairs = count_inputs(monkeypatch, portal_clusters, "_links")
+    clusters = cross_portal_clusters(spark, write_tables(tmp_path, raw_ads=documents))
+    assert clusters.where("cluster_size = 1").count() == 4_000 and sum(pairs) < 80 * 4_000
+
+
 @pytest.mark.parametrize(("scouts", "portals"), [(1, ["a", "b"]), (6, ["a", "b"]), (1, ["aaaac", "bbbbc"])])
 def test_clusters_stay_exact_in_crowded_cells(spark, tmp_path, monkeypatch, scouts, portals):
     monkeypatch.setattr("dwellflow.plans.spatial.portal_clusters.SCOUTS_PER_CELL", scouts)
+    monkeypatch.setattr("dwellflow.plans.spatial.portal_clusters.COMPARED_WHOLE", 2)
     random = Random(7)
     documents = []
     # In each city two crowds, mostly of one portal each, lie so far apart that only their fringes can touch.
@@ -148,3 +199,54 @@ def test_city_centres_are_geometric_medians(spark, tmp_path):
         assert (city["point_count"], city["is_placed"]) == (len(points), False)
         assert city["mean_distance"] == pytest.approx(np.abs(points - centre).mean())
         assert city["mean_distance"] <= 1.0005 * least_mean_distance(points)
+
+
+def test_a_centre_that_cannot_be_proven_is_not_returned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dwellflow.plans.spatial.centres._SECTORS_BY_PASS", (2,))
+    folder = write_tables(tmp_path, property_ads=numbered_homes(within_two_metres(300)), geo_cities=[{"city_insee_code": "a"}])
+    with pytest.raises(RuntimeError, match="proven"):
+        city_centre_from_ads(spark, folder)
+
+
+def square(west, south, side):
+    return [[west, south], [west + side, south], [west + side, south + side], [west, south + side], [west, south]]
+
+
+def commune_list(number, **geometries):
+    features = [{"properties": {"code": code}, "geometry": {"type": kind, "coordinates": rings}} for code, (kind, rings) in geometries.items()]
+    answer = {"request_kind": "communes", "http_status": 200, "response_body": json.dumps({"features": [7, *features]})}
+    return answer | {"response_id": number, "fetched_at": at(number)}
+
+
+def test_outlines_with_holes_islands_edges_and_faults(spark, tmp_path, as_if_large):
+    responses = [
+        commune_list(1, a=("Polygon", [square(50, 50, 1)]), b=("MultiPolygon", [[square(3, 3, 3)], [square(-9, -9, 0.01)]])),
+        commune_list(2, a=("Polygon", [square(1, 1, 3), square(2, 2, 0.5)]), c=("Point", [1, 1])),
+        # Deliberately malformed outlines, made up for the test.
+        commune_list(3, a=("Polygon", [square(1, 1, 80)[:-1]]), b=("Polygon", [[[1, "x"]] * 4]), c=("Polygon", []), d=("Polygon", 5)),
+    ]
+    cases = [
+        ("a", 1.5, 2.0, "a", "inside"),
+        ("a", 2.2, 2.2, "", "outside"),
+        ("a", 2.5, 2.2, "a", "inside"),
+        ("a", 1 - 5e-10, 1 - 5e-10, "a", "inside"),
+        ("a", 1 - 9e-10, 1 - 9e-10, "", "outside"),
+        ("a", 50.5, 50.5, "", "outside"),
+        ("b", -8.995, -8.995, "b", "inside"),
+        ("a", 5.0, 4.0, "b", "outside"),
+        ("c", 3.5, 3.5, "a,b", "no_outline"),
+    ]
+    ads = numbered_homes({"city_insee_code": code, "longitude": x, "latitude": y} for code, x, y, *_ in [*cases, ("a", 0, 0)])
+    placed = ads_within_outlines(spark, write_tables(tmp_path, property_ads=ads, register_responses=responses))
+    assert [row[2:] for row in placed.orderBy("ad_id").collect()] == [case[3:] for case in cases]
+
+
+def test_a_detailed_outline_agrees_with_winding_numbers(spark, tmp_path):
+    random = np.random.default_rng(2)
+    ring = 5 + 45j + random.uniform(0.2, 1, 700) * np.exp(2j * np.pi * np.arange(700) / 700)
+    spots = 5 + 45j + random.uniform(-1, 1, 2_000) + 1j * random.uniform(-1, 1, 2_000)
+    turns = np.angle((np.roll(ring, -1) - spots[:, None]) / (ring - spots[:, None])).sum(axis=1)
+    ads = numbered_homes({"longitude": spot.real, "latitude": spot.imag} for spot in spots)
+    outline = commune_list(1, a=("Polygon", [[[corner.real, corner.imag] for corner in [*ring, ring[0]]]]))
+    placed = ads_within_outlines(spark, write_tables(tmp_path, property_ads=ads, register_responses=[outline]))
+    assert sorted(by_key(placed.where("code_check = 'inside'"), "ad_id")) == np.flatnonzero(turns > np.pi).tolist()
