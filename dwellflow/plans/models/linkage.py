@@ -5,6 +5,8 @@ regression what a true pair looks like without coordinates, and it judges the ca
 none, or only its city's centre.
 """
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from dwellflow.functions.codes import sale_home_type
 from dwellflow.functions.measures import is_priced_home
 from dwellflow.functions.sphere import is_placed
-from dwellflow.functions.times import DAY, period_number
+from dwellflow.functions.times import DAY, seconds_between
 from dwellflow.operators.lineage import materialize, measure
 from dwellflow.operators.message_rules import ACCEPTED, LISTING, SALE, judge_messages
 from dwellflow.operators.ordering import OrderedGroups, nearest
@@ -24,40 +26,61 @@ from dwellflow.sources.schemas import CITY_TABLE
 from dwellflow.sources.topics import message_log
 from dwellflow.sources.warehouse import Warehouse
 
-# A listing may be sent up to this many periods before the sale, and be this many square metres off.
-PERIOD_DAYS, PERIODS_BACK = 15, 2
-AREA_STEPS = 1
-# The largest natural logarithm of the ratio between paid and asked price that a link may have.
-MAX_LOG_PRICE_GAP = 0.25
 LINK_PROBABILITY = 0.5
+# With fewer true or false pairs than this to learn from, links rest mostly on the prior, and say so.
 FEWEST_EXAMPLES = 10
 
-_FEATURES = ["price_gap", "area_gap", "periods_back", "log_market_size"]
+_FEATURES = ["price_gap", "area_gap", "days_before", "log_market_size"]
+# The prior, as typical true and false pairs that join the examples.
+_PRIOR_PAIRS = [
+    (1.0, 0.01, 0.0, 10.0, 0.0),
+    (1.0, 0.04, 0.0, 40.0, 2.0),
+    (1.0, 0.02, 1.0, 20.0, 0.0),
+    (0.0, 0.20, 0.0, 15.0, 0.0),
+    (0.0, 0.10, 1.0, 40.0, 1.0),
+    (0.0, 0.06, 0.0, 50.0, 6.0),
+]
+# Prices are compared in steps of this natural logarithm.
+_PRICE_STEP = 0.01
 _MARKET = ["city_insee_code", "building_type", "rooms_count"]
+_SPOT = ["city_insee_code", "building_type", "spot"]
 _IS_HELD_OUT = "pmod(xxhash64('held out', sale.spot), 5) = 0"
 
 
-def link_listings_to_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find for register sales the listing of the same property, to carry its real letters over.
+@dataclass(frozen=True)
+class LinkLimits:
+    """How far a listing may be from its sale: days before it, square metres, and the logarithm of the price ratio."""
+
+    max_days: float = 90.0
+    max_area_gap: int = 1
+    max_log_price_gap: float = 0.25
+
+
+def link_listings_to_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limits: LinkLimits = LinkLimits()
+) -> DataFrame:
+    """Find for register sales the earlier listing of the same property, to carry its real letters over.
 
-    One row per linked sale. ``link_basis`` is ``same_spot`` or ``learned``. The model's coefficients, and its
-    precision and recall on held-out sales with their coordinates hidden, are written beside the links.
+    One row per linked sale. ``link_basis`` is ``same_spot``, ``learned``, or ``prior`` if there was little to learn
+    from. The model's coefficients are written beside the links, and so is a test on held-out sales with their
+    coordinates hidden: its precision and recall, and how many of them the `limits` rule out.
     """
     target = Warehouse.for_output(spark, output_dir)
     homes = _homes(Warehouse(spark, data_dir))
     sales, listings = homes.where(f"route = '{SALE}'"), homes.where(f"route = '{LISTING}'")
 
-    on_spot = _closest_in_price(sales, listings, ["city_insee_code", "building_type", "spot"], log_discount=0.0)
+    on_spot = _candidates(sales, listings, _SPOT, limits, log_discount=0.0)
     certain, figures = measure(
         _best_per_sale(on_spot.selectExpr("*", "1D AS match_probability")),
         log_discount="coalesce(avg(ln(sale.price / listing.price)), 0)",
     )
     # Listings with and without precise coordinates are searched apart: the first kind trains, the second is judged.
     market_sizes = listings.groupBy(*_MARKET).agg(F.expr("ln(count(*)) AS log_market_size"))
-    candidates = _closest_in_price(
+    candidates = _candidates(
         sales.selectExpr("*", "explode(array(true, false)) AS has_spot"),
         listings.selectExpr("*", "spot IS NOT NULL AS has_spot"),
         [*_MARKET, "has_spot"],
+        limits,
         round(figures["log_discount"], 4),
     )
     candidates, figures = measure(
@@ -65,16 +88,16 @@ def link_listings_to_sales(spark: SparkSession, data_dir: str, output_dir: str |
         examples=f"least(count_if(label = 1 AND NOT {_IS_HELD_OUT}), count_if(label = 0 AND NOT {_IS_HELD_OUT}))",
     )
 
-    links = certain.selectExpr("*", "'same_spot' AS link_basis")
-    tables = {}
-    if figures["examples"] >= FEWEST_EXAMPLES:
-        weights = _train(candidates.where(f"label IS NOT NULL AND NOT {_IS_HELD_OUT}"))
-        scored = candidates.withColumn("match_probability", _probability(weights))
-        likely = scored.where(f"match_probability >= {LINK_PROBABILITY}")
-        learned = _best_per_sale(likely.where("label IS NULL")).join(certain, "sale", "left_anti")
-        links = links.unionByName(learned.selectExpr("*", "'learned' AS link_basis"))
-        tables["link_model_coefficients"] = local_rows(spark, weights.items(), "term string, coefficient double")
-        tables["link_model_errors"] = _test_report(likely, certain)
+    weights = _train(candidates.where(f"label IS NOT NULL AND NOT {_IS_HELD_OUT}"))
+    scored = candidates.withColumn("match_probability", _probability(weights))
+    likely = scored.where(f"match_probability >= {LINK_PROBABILITY}")
+    judged = _best_per_sale(likely.where("label IS NULL")).join(certain, "sale", "left_anti")
+    basis = F.lit("learned" if figures["examples"] >= FEWEST_EXAMPLES else "prior")
+    links = certain.selectExpr("*", "'same_spot' AS link_basis").unionByName(judged.withColumn("link_basis", basis))
+    tables = {
+        "link_model_coefficients": local_rows(spark, weights.items(), "term string, coefficient double"),
+        "link_model_errors": _test_report(likely, certain, _sold_after_listing(sales, listings)),
+    }
     tables["listing_sale_links"] = links.selectExpr(
         "sale.partition_id AS sale_partition_id",
         "sale.msg_offset AS sale_offset",
@@ -103,60 +126,61 @@ def _homes(data: Warehouse) -> DataFrame:
             {
                 "building_type": home_type,
                 "spot": F.when(is_placed() & ~spot.eqNullSafe(F.col("centre")), spot),
-                "period": period_number("sent_at", PERIOD_DAYS * DAY),
             }
         ).selectExpr(
             "route",
             *_MARKET,
             "spot",
-            "period",
+            f"floor(ln(price) / {_PRICE_STEP}D) AS price_step",
             "rint(area) AS area_step",
-            "struct(topic, partition_id, msg_offset, city_insee_code, spot, price, energy_consumption, ges) AS home",
+            """struct(topic, partition_id, msg_offset, sent_at, city_insee_code, spot, price, energy_consumption, ges)
+            AS home""",
         )
     )
 
 
-def _closest_in_price(sales: DataFrame, listings: DataFrame, equal: list[str], log_discount: float) -> DataFrame:
-    """Candidate pairs: per sale and block of listings, those next to the asking price that the sale suggests.
+def _candidates(
+    sales: DataFrame, listings: DataFrame, equal: list[str], limits: LinkLimits, log_discount: float
+) -> DataFrame:
+    """Pairs of a sale and, from each block within the limits, the last listing that was sent no later than the sale.
 
-    A block is the listings that are `equal` to the sale in some columns and share a period and a whole area.
-    They differ only in price, so the best of them is one of these two, however large the block is.
+    A block is the listings that are `equal` to the sale in some columns and share a whole area and a step of price.
+    They differ only in time, so one stands for all, however large the block is.
     """
-    block = [*equal, "period", "area_step"]
-    offers = listings.dropna(subset=equal).selectExpr(*block, "ln(home.price) AS log_price", "home AS listing")
+    shelf, block = [*equal, "area_step"], [*equal, "area_step", "price_step"]
+    offers = listings.dropna(subset=equal).selectExpr(*block, "home.sent_at", "home AS listing")
+    price_steps = offers.groupBy(*shelf).agg(F.collect_set("price_step").alias("price_steps"))
+    is_near = f"abs(step - price_step) <= {limits.max_log_price_gap / _PRICE_STEP}D"
     probes = (
-        sales.selectExpr("*", f"explode(sequence(0, {PERIODS_BACK})) AS periods_back")
-        .selectExpr("*", f"explode(sequence(-{AREA_STEPS}, {AREA_STEPS})) AS area_shift")
-        .selectExpr(
-            *equal,
-            "period - periods_back AS period",
-            "area_step + area_shift AS area_step",
-            f"ln(home.price) - ({log_discount}D) AS log_price",
-            "periods_back",
-            "abs(area_shift) AS area_gap",
-            "home AS sale",
-        )
-        .join(offers.select(*block).distinct(), block, "left_semi")
+        sales.selectExpr("*", f"explode(sequence(-{limits.max_area_gap}, {limits.max_area_gap})) AS area_shift")
+        .withColumn("area_step", F.col("area_step") + F.col("area_shift"))
+        .join(price_steps, shelf)
+        .withColumn("price_step", F.expr(f"explode(filter(price_steps, step -> {is_near}))"))
+        .selectExpr(*block, "home.sent_at", "abs(area_shift) AS area_gap", "home AS sale")
+    )
+    line = probes.unionByName(offers, allowMissingColumns=True).selectExpr(
+        "*", "sale IS NOT NULL AS is_sale", "xxhash64(sale, listing) AS tie_break"
     )
-    line = probes.unionByName(offers, allowMissingColumns=True).withColumn("tie_break", F.xxhash64("sale", "listing"))
     return (
-        OrderedGroups.of(line, block, ["log_price", "tie_break"])
-        .scan(before={"cheaper": nearest("listing")}, after={"dearer": nearest("listing")})
-        .rows.where("sale IS NOT NULL")
-        .withColumn("listing", F.expr("explode(array(cheaper, dearer))"))
-        .where(f"abs(ln(sale.price / listing.price)) <= {MAX_LOG_PRICE_GAP}")
-        .withColumn("price_gap", F.expr("abs(log_price - ln(listing.price))"))
-        .select(*equal, "sale", "listing", "periods_back", "area_gap", "price_gap")
+        OrderedGroups.of(line, block, ["sent_at", "is_sale", "tie_break"])
+        .scan(before={"latest": nearest("listing")})
+        .rows.where("is_sale")
+        .selectExpr(*equal, "sale", "latest AS listing", "area_gap")
+        .withColumn("days_before", seconds_between("listing.sent_at", "sale.sent_at") / DAY)
+        .where(F.col("days_before") <= limits.max_days)
+        .withColumn("price_gap", F.abs(F.expr("ln(sale.price / listing.price)") - log_discount))
     )
 
 
 def _best_per_sale(candidates: DataFrame) -> DataFrame:
-    merit = "struct(match_probability, -area_gap, -price_gap, -periods_back, listing)"
+    merit = "struct(match_probability, -area_gap, -price_gap, -days_before, listing)"
     best = candidates.groupBy("sale").agg(F.expr(f"max({merit}) AS best"))
     return best.select("sale", "best.listing", "best.match_probability")
 
 
 def _train(examples: DataFrame) -> dict[str, float]:
+    prior = local_rows(examples.sparkSession, _PRIOR_PAIRS, " double, ".join(["label", *_FEATURES]) + " double")
+    examples = examples.select(*prior.columns).union(prior.coalesce(1))
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
     model = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5).fit(vectors)
     return {"intercept": model.intercept, **dict(zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True))}
@@ -167,14 +191,25 @@ def _probability(weights: dict[str, float]) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _test_report(likely: DataFrame, certain: DataFrame) -> DataFrame:
-    """How well the model alone recovers the links that coordinates prove, on the held-out sales."""
+def _sold_after_listing(sales: DataFrame, listings: DataFrame) -> DataFrame:
+    """The sales with any earlier listing on their precise spot, whatever the limits."""
+    listed = listings.groupBy(*_SPOT).agg(F.min("home.sent_at").alias("first_listed_at"))
+    return sales.join(listed, _SPOT).where("first_listed_at <= home.sent_at").selectExpr("home AS sale")
+
+
+def _test_report(likely: DataFrame, certain: DataFrame, linkable: DataFrame) -> DataFrame:
+    """How well the model alone recovers the links that coordinates suggest, on the held-out sales."""
     proposed = _best_per_sale(likely.where(f"label IS NOT NULL AND {_IS_HELD_OUT}"))
-    outcomes = proposed.selectExpr("true AS is_proposed", "sale.spot = listing.spot AS is_right").union(
-        certain.where(_IS_HELD_OUT).selectExpr("false", "false")
+    events = (
+        proposed.selectExpr("if(sale.spot = listing.spot, 'right', 'wrong') AS event")
+        .union(certain.where(_IS_HELD_OUT).selectExpr("'within limits'"))
+        .union(linkable.where(_IS_HELD_OUT).selectExpr("'linkable'"))
     )
-    return outcomes.selectExpr(
-        "count_if(NOT is_proposed) AS test_count",
-        "try_divide(count_if(is_right), count_if(is_proposed)) AS link_precision",
-        "try_divide(count_if(is_right), count_if(NOT is_proposed)) AS link_recall",
+    kinds = ("right", "wrong", "within limits", "linkable")
+    right, wrong, within_limits, tested = (f"count_if(event = '{kind}')" for kind in kinds)
+    return events.selectExpr(
+        f"{tested} AS test_count",
+        f"{tested} - {within_limits} AS beyond_limits_count",
+        f"try_divide({right}, {right} + {wrong}) AS link_precision",
+        f"try_divide({right}, {tested}) AS link_recall",
     )

@@ -112,11 +112,17 @@ def _predict_classes(homes: DataFrame, keep: list[str], data: Warehouse, target:
 
 
 def estimate_ad_prices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, train_until: str = "2025-01-01"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    train_until: str = "2025-01-01",
+    absurd_log_ratio: float = ABSURD_LOG_RATIO,
 ) -> DataFrame:
     """Learn a valuation model from the ads before `train_until` and estimate the price or rent of each later home.
 
     The model corrects a baseline, the area times the median price per square metre of the home's type and deal.
+    Every earlier ad is learnt from, but its price counts as at most `absurd_log_ratio` away from that baseline.
     ``price_model_errors`` sets the median absolute log errors of the two side by side.
     """
     data = Warehouse(spark, data_dir)
@@ -133,7 +139,8 @@ def estimate_ad_prices(
         .withColumns({**features, "log_baseline": F.expr(f"coalesce(ln(median_unit_price), ln({USUAL_UNIT_PRICE}))")})
         .withColumn("premium", log_unit_price() - F.col("log_baseline"))
     )
-    training = rows.where(f"is_early AND abs(premium) < {ABSURD_LOG_RATIO}")
+    clipped = F.least(F.greatest("premium", F.lit(-absurd_log_ratio)), F.lit(absurd_log_ratio))
+    training = rows.where("is_early").withColumn("premium", clipped)
     model = PlaceModel.fit(training, [*HOME_FEATURES, *features], ["premium"])
     estimates = materialize(
         model.predict(rows.where("NOT is_early")).selectExpr(

@@ -11,7 +11,7 @@ import pytest
 from dwellflow.functions.plain_sql import CITY_CODES, HOMES, JUDGED_MESSAGES, LETTERS, REGISTER, score
 from dwellflow.plans.market.plain_sql import MONTHLY_PRICE_TREND
 from dwellflow.plans.models.forecast import forecast_department_prices
-from dwellflow.plans.models.linkage import link_listings_to_sales
+from dwellflow.plans.models.linkage import LinkLimits, link_listings_to_sales
 from dwellflow.plans.models.place_model import PLACE_LEVELS, PlaceModel
 from dwellflow.plans.models.predictions import estimate_ad_prices, predict_missing_classes, predict_register_classes
 from dwellflow.plans.models.regressions import class_effect_net_of_place, hedonic_price_regression, repeat_sales_index
@@ -299,3 +299,24 @@ def test_links_are_recovered_for_sales_without_coordinates(spark, tmp_path):
 def test_linking_copes_with_odd_messages(spark, awkward_dir):
     links = by_key(link_listings_to_sales(spark, awkward_dir), "sale_partition_id", "sale_offset")
     assert links and all(0.5 <= link["match_probability"] <= 1 for link in links.values())
+
+
+def test_a_single_pair_is_linked_by_the_prior_and_by_exact_times(spark, tmp_path):
+    home = {"area": 60, "rooms_count": 3, "price": 2e5}
+    listing = home | {"building_type": "HOUSE", "is_rent": False, "last_seen": 0, "energy_consumption": "B", "ges": "C"}
+    messages = [
+        {"topic": topic, "partition_id": 0, "msg_offset": number, "sent_at": time, "payload": json.dumps(members | {"city_insee_code": str(number)})}
+        for number, listed_at in enumerate([at(), at(1), at(days=-20), at(-1, days=-20)])
+        for topic, members, time in (("property-ads", listing, listed_at), ("dvf-property-ads", home | {"building_type": 2}, at()))
+    ]
+    links = link_listings_to_sales(spark, write_tables(tmp_path, ad_messages=messages), limits=LinkLimits(max_days=20))
+    assert dict(links.select("sale_offset", "link_basis").collect()) == {0: "prior", 2: "prior"}
+
+
+def test_a_city_of_extreme_prices_is_learnt_too(spark, tmp_path):
+    home = {"building_type": 1, "is_rental": False, "area": 100.0, "publication_date": datetime(2024, 6, 1)}
+    ads = [home | {"city_insee_code": f"plain {n % 9}", "price": 2e5} for n in range(200)]
+    ads += [home | {"city_insee_code": "dear", "price": 2e6}] * 60
+    ads.append(ads[-1] | {"publication_date": CUT})
+    folder = write_tables(tmp_path, property_ads=[ad | {"ad_id": ad_id} for ad_id, ad in enumerate(ads)])
+    assert estimate_ad_prices(spark, folder).first().estimated_price > 8e5
