@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from dwellflow.functions.measures import is_positive
 from dwellflow.functions.sphere import is_placed
 from dwellflow.functions.times import DAY, period_number, seconds_between
-from dwellflow.operators.message_rules import judge_messages
-from dwellflow.sources.schemas import MESSAGE_KEY
+from dwellflow.operators.lineage import measure
+from dwellflow.operators.message_rules import judge_messages, object_messages
+from dwellflow.sources.schemas import MESSAGE_KEY, MESSAGE_TABLE
 from dwellflow.sources.topics import SALES_TOPIC
+from dwellflow.sources.warehouse import Warehouse
 from dwellflow.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings, keep_appending
 
 MATCH_DAYS = 30
 
-# Among how many state partitions the copies of one payload, and the listings of one spot, are split.
+# Among how many state partitions the copies of one payload are split.
 PAYLOAD_SHARDS = 256
-SPOT_SHARDS = 4
+# Busy spots are found in a sample of the listings, and get one shard for so many of these.
+SAMPLE_ONE_IN, SAMPLES_PER_SHARD = 100, 50
+BUSY_SPOT_TABLE = "busy_spots"
 
 _SPOT = ["city_insee_code", "latitude", "longitude"]
 
@@ -43,33 +47,28 @@ def stream_drop_resent_messages(
 
 
 def stream_listing_sale_match(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    stream: StreamSettings = UNTIL_CAUGHT_UP,
-    spot_shards: int = SPOT_SHARDS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stream: StreamSettings = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Pair each sale with the listings of the same spot in the 30 days before, to learn its class and discount.
 
     Either side may arrive first, so messages wait in the state for good, or until the stream's ``max_delay``
-    rules out a partner. The listings of one spot are split over `spot_shards` state keys per month; like all
-    of the state's layout, that number must stay the same for the life of a checkpoint.
+    rules out a partner. Each is kept once, except on the spots that are busy in the message log when the stream first
+    starts. Their listings are split by month and over as many shards as they need, all of which a sale there visits.
     """
     messages, is_sale = stream.messages(spark, data_dir), F.col("topic") == SALES_TOPIC
-    listings = _side(_located(messages.where(~is_sale)).where("NOT is_rent"), "listing", stream).selectExpr(
+    target = Warehouse.for_output(spark, output_dir)
+    busy = F.broadcast(_busy_spots(Warehouse(spark, data_dir), target))
+    listings = _side(_located(messages.where(~is_sale)).where("NOT is_rent"), "listing", busy, stream).selectExpr(
         *_side_columns("listing"),
         "topic AS listing_topic",
         "price AS asked_price",
         "energy_consumption",
-        f"{_shard(spot_shards)} AS shard",
+        f"{_shard('shards')} AS shard",
     )
-    # A sale looks into its own and the previous period of every shard, so no busy spot rests on one key.
     sales = (
-        _side(_located(messages.where(is_sale)), "sale", stream)
-        .selectExpr(*_side_columns("sale"), "price AS sold_price")
-        .withColumn("period", F.expr("explode(array(period - 1, period))"))
-        .withColumn("shard", F.expr(f"explode(sequence(0, {spot_shards - 1}))"))
+        _side(_located(messages.where(is_sale)), "sale", busy, stream)
+        .withColumn("period", F.expr("explode(sequence(period - int(shards > 1), period))"))
+        .selectExpr(*_side_columns("sale"), "price AS sold_price", "explode(sequence(0, shards - 1)) AS shard")
     )
     # The condition on the instants tells Spark when state has expired; the zone-less one is exact.
     in_time = f"""sale_instant >= listing_instant AND sale_instant <= listing_instant + INTERVAL {MATCH_DAYS + 1} DAYS
@@ -91,10 +90,10 @@ def stream_listing_sale_match(
             "energy_consumption",
         )
     )
-    return keep_appending(pairs, "listing_sale_pairs", output_dir, stream)
+    return keep_appending(pairs, "listing_sale_pairs", target.root, stream)
 
 
-def _shard(shard_count: int) -> str:
+def _shard(shard_count: int | str) -> str:
     return f"pmod(hash({', '.join(MESSAGE_KEY)}), {shard_count})"
 
 
@@ -103,9 +102,25 @@ def _located(messages: DataFrame) -> DataFrame:
     return judge_messages(messages).where(F.col("is_well_formed") & is_placed() & is_positive("price"))
 
 
-def _side(messages: DataFrame, name: str, stream: StreamSettings) -> DataFrame:
-    periods = messages.withColumn("period", period_number("sent_at", MATCH_DAYS * DAY))
-    return stream.timed(periods, "sent_at", f"{name}_instant")
+def _busy_spots(data: Warehouse, target: Warehouse) -> DataFrame:
+    """The ``shards`` of the spots that would overfill a state partition; there are fewer of them than partitions.
+
+    They are part of the state's layout, so they are stored with the output and stay for the life of its checkpoint.
+    """
+    if not target.has(BUSY_SPOT_TABLE):
+        listings = data.read(MESSAGE_TABLE, missing_ok=True).where(F.col("topic") != SALES_TOPIC)
+        sample = object_messages(listings.where(f"{_shard(SAMPLE_ONE_IN)} = 0"), *_SPOT)
+        spots, figures = measure(sample.groupBy(*_SPOT).count(), total="coalesce(sum(count), 0)")
+        fair_share = max(figures["total"] / int(data.spark.conf.get("spark.sql.shuffle.partitions")), SAMPLES_PER_SHARD)
+        sharded = spots.select(*_SPOT, F.ceil(F.col("count") / fair_share).cast("int").alias("shards"))
+        target.replace(BUSY_SPOT_TABLE, sharded.where("shards > 1"))
+    return target.read(BUSY_SPOT_TABLE)
+
+
+def _side(messages: DataFrame, name: str, busy_spots: DataFrame, stream: StreamSettings) -> DataFrame:
+    sharded = messages.join(busy_spots, _SPOT, "left").fillna({"shards": 1})
+    period = F.when(F.col("shards") > 1, period_number("sent_at", MATCH_DAYS * DAY)).otherwise(0)
+    return stream.timed(sharded.withColumn("period", period), "sent_at", f"{name}_instant")
 
 
 def _side_columns(name: str) -> list[str]:

@@ -1,5 +1,6 @@
 """Streams end with the same result whatever the arrival order, the batch boundaries and the stops in between."""
 
+import json
 from dataclasses import replace
 from functools import cache
 from random import Random
@@ -7,10 +8,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from dwellflow.plans.api.changes import apply_report_requests
 from dwellflow.plans.market.dashboards import class_distribution
 from dwellflow.plans.market.dwellings import remove_replayed_ads
 from dwellflow.plans.monitoring.acceptance import drawn_letter_bias
-from dwellflow.sources.live_tables import read_table
 from dwellflow.sources.schemas import FULL_AD_SCHEMA
 from dwellflow.sources.warehouse import Warehouse
 from dwellflow.streaming import plain_sql
@@ -59,7 +60,7 @@ def run_in_instalments(spark, tmp_path, job, source, sink):
 def test_instalments_and_a_replay_do_not_change_the_result(
     spark, awkward_dir, tmp_path, monkeypatch, job, source, sink
 ):
-    monkeypatch.setattr("dwellflow.sources.live_tables.COMPACT_AFTER_PARTS", 2)
+    monkeypatch.setattr("dwellflow.sources.warehouse.PACKED_PARTS", 2)
     result, _ = run_in_instalments(spark, tmp_path, job, source, sink)
     assert_same_rows(result, run_sql(awkward_dir, getattr(plain_sql, job.__name__.upper())))
 
@@ -168,7 +169,7 @@ def test_a_late_item_joins_two_bursts(spark, tmp_path):
     assert [tuple(burst) for burst in stream_crawl_sessions(spark, folder, folder).collect()] == [
         ("alpha", at(0), at(1200), 3, 0.15)
     ]
-    assert [burst.item_count for burst in read_table(Warehouse(spark, folder), "crawl_bursts").collect()] == [3]
+    assert [burst.item_count for burst in Warehouse(spark, folder).read("crawl_bursts").collect()] == [3]
 
 
 def test_a_known_greatest_delay_keeps_all_pairs(spark, awkward_dir, tmp_path):
@@ -189,3 +190,39 @@ def test_only_messages_beyond_the_greatest_delay_are_ignored(spark, tmp_path, jo
     job(spark, folder, folder, stream=stream)
     write_file(folder, "ad_messages", messages(1, 18))
     assert job(spark, folder, folder, stream=stream).count() == 2
+
+
+def test_only_busy_spots_are_sharded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dwellflow.streaming.matching.SAMPLE_ONE_IN", 1)
+    monkeypatch.setattr("dwellflow.streaming.matching.SAMPLES_PER_SHARD", 1)
+    home = {"city_insee_code": "a", "price": 9e4, "area": 9, "rooms_count": 1, "building_type": 1, "longitude": 1}
+    messages = [
+        {
+            "topic": "property-ads" if n % 7 else "dvf-property-ads",
+            "partition_id": 0,
+            "msg_offset": n,
+            "sent_at": at(days=n / 3),
+            "payload": json.dumps(home | {"latitude": 1 + n % 2 * (n % 40), "is_rent": False, "last_seen": 0}),
+        }
+        for n in range(300)
+    ]
+    store = Warehouse(spark, write_tables(tmp_path, ad_messages=messages[100:]))
+    stream_listing_sale_match(spark, store.root, store.root)
+    write_file(store.root, "ad_messages", messages[:100])
+    pairs = stream_listing_sale_match(spark, store.root, store.root)
+    assert_same_rows(pairs, run_sql(store.root, plain_sql.STREAM_LISTING_SALE_MATCH))
+    assert [(spot.latitude, spot.shards >= 4) for spot in store.read("busy_spots").collect()] == [(1, True)]
+
+
+def test_streams_see_rewritten_tables_as_they_see_appended_rows(spark, sample_dir, awkward_dir, awkward_copy, tmp_path):
+    edited = str(tmp_path / "edited")
+    reports = rows_of(apply_report_requests(spark, sample_dir, edited))
+    alerts = run_sql(write_tables(tmp_path / "plain", run_reports=reports), plain_sql.STREAM_BLOCKED_SOURCES)
+    assert alerts
+    assert_same_rows(stream_blocked_sources(spark, edited), alerts)
+
+    store, requests = Warehouse(spark, awkward_copy), Warehouse(spark, awkward_dir).read("api_requests")
+    for batch in ("request_id % 3 < 2", "request_id % 3 > 0"):
+        store.replace("api_requests", requests.where(batch))
+        states = stream_ad_changes(spark, store.root, store.root)
+    assert_same_rows(states, run_sql(awkward_dir, plain_sql.STREAM_AD_CHANGES))
