@@ -203,3 +203,17 @@ SELECT is_rental, {_ENERGY_CLASS}, count(*) AS spell_count, avg(length) AS mean_
     avg(is_reduced::INT) AS reduced_share, count(*) FILTER (spell_no > 0) AS relisted_count
 FROM spells GROUP BY 1, 2
 """
+
+DAILY_MARKET_STOCK = f"""
+WITH ads AS MATERIALIZED (
+    SELECT *, publication_date::DATE AS day, dense_rank()
+        OVER (ORDER BY city_insee_code, building_type, is_rental, area, rooms_count, latitude, longitude) AS dwelling
+    FROM {HOMES} LEFT JOIN {CITY_CODES} USING (city_insee_code) WHERE {IS_PLACED}),
+on_offer AS MATERIALIZED (
+    SELECT *, day + age::INT AS stock_day FROM ads, range(30) ages(age) WHERE stock_day <= (SELECT max(day) FROM ads)
+    QUALIFY row_number() OVER (PARTITION BY dwelling, stock_day ORDER BY publication_date DESC, ad_id DESC) = 1)
+SELECT t.stock_day, coalesce(t.department_code, 'unknown') AS department_code, t.is_rental, count(*) AS stock_count,
+    count(*) - count(y.dwelling) AS new_count, count(*) FILTER (t.energy_consumption IN ('F', 'G')) AS poor_count,
+    median(t.unit_price) AS median_unit_price
+FROM on_offer t LEFT JOIN on_offer y ON y.dwelling = t.dwelling AND y.stock_day = t.stock_day - 1 GROUP BY 1, 2, 3
+"""
