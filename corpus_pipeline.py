@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.llm.decontamination import drop_leaks
+from dwellflow.llm.frames import unused_name
 from dwellflow.llm.host_rules import drop_low_quality
 from dwellflow.llm.jaccard_join import drop_near_duplicates
 from dwellflow.llm.packing import pack_by_mixture
@@ -34,8 +35,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the words that disclose it. Every row stays, with ``n_chars`` brought up to date."""
-    return sanitise(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask personal data and the words that disclose it. Every row stays; ``n_chars`` follows its text."""
+    before = unused_name(docs, "length_before")
+    sanitised = sanitise(docs.withColumn(before, F.length("text")))
+    growth = F.zeroifnull(F.length("text") - F.col(before))
+    return sanitised.withColumn("n_chars", F.col("n_chars") + growth).drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
