@@ -28,6 +28,10 @@ _SEARCHED_WINDOWS = 6 * _VOTED_WINDOWS
 _VERIFIED_WINDOWS = 4096
 # A shingle is a hash with its weight in the lowest bits.
 _WEIGHT_BITS = 9
+_SLOT_BITS = 21
+
+# A length, the starts of windows of that length, and the passage to compare each with.
+_Windows = tuple[int, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -108,9 +112,10 @@ class PassageSearch:
     def hits(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of the items in it with their best windows."""
         words = plain_words(texts)
-        weights = self._weights.of(words.values)
+        is_known = self._known_shingles[_slots(window_hashes(words, self._settings.shingle_words)[0])]
+        known_before = offsets_of(is_known)
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for size, starts, passages in self._candidates(words, weights):
+        for size, starts, passages in _in_portions(self._promising(self._candidates(words), known_before)):
             window = starts[:, None] + np.arange(size)
             similarity = self._similarity(words.values[window], self._words.take(passages).values.reshape(-1, size))
             is_leak = similarity >= self._settings.min_similarity
@@ -141,8 +146,24 @@ class PassageSearch:
             indexes[size] = passages, HammingIndex(fingerprints, self._settings.radius)
         return indexes
 
-    def _candidates(self, words: Ragged, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """A length, the starts of windows of that length and the passages near them, in portions of bounded size."""
+    @cached_property
+    def _known_shingles(self) -> np.ndarray:
+        """Marks the slots of the passages' shingles."""
+        marks = np.zeros(2**_SLOT_BITS, bool)
+        marks[_slots(window_hashes(self._words, self._settings.shingle_words)[0])] = True
+        return marks
+
+    @cached_property
+    def _fewest_shared(self) -> np.ndarray:
+        """For each passage, how many whole shingles a window must share with it at the very least."""
+        width = self._settings.shingle_words
+        weights = [_distinct_weight(self._shingles(self._words[at][None]))[0] for at in range(len(self._words))]
+        needed_weights = np.array(weights) * self._settings.min_similarity
+        return np.floor(needed_weights / (width * MOST_WEIGHT)) * (self._words.sizes >= width)
+
+    def _candidates(self, words: Ragged) -> Iterator[_Windows]:
+        """All windows whose fingerprints are within the radius of a passage's."""
+        weights = self._weights.of(words.values)
         for first in range(0, len(weights), _SEARCHED_WINDOWS):
             begins = range(first, min(first + _SEARCHED_WINDOWS, len(weights)), _VOTED_WINDOWS)
             fingerprints = {size: [] for size in self._indexes}
@@ -153,11 +174,15 @@ class PassageSearch:
             for size, (passages, index) in self._indexes.items():
                 windows, near = index.search(np.concatenate(fingerprints[size]))
                 starts = first + windows
-                text_ends = words.offsets[np.searchsorted(words.offsets, starts, "right")]
-                within_text = np.flatnonzero(starts + size <= text_ends)
-                for portion in range(0, len(within_text), _VERIFIED_WINDOWS):
-                    chosen = within_text[portion : portion + _VERIFIED_WINDOWS]
-                    yield size, starts[chosen], passages[near[chosen]]
+                is_within_text = starts + size <= words.offsets[np.searchsorted(words.offsets, starts, "right")]
+                yield size, starts[is_within_text], passages[near[is_within_text]]
+
+    def _promising(self, candidates: Iterable[_Windows], known_before: np.ndarray) -> Iterator[_Windows]:
+        """Settle the candidates that have too few shingles of any passage to be similar enough to their own."""
+        for size, starts, passages in candidates:
+            known = known_before[starts + max(size - self._settings.shingle_words + 1, 0)] - known_before[starts]
+            is_open = known >= self._fewest_shared[passages]
+            yield size, starts[is_open], passages[is_open]
 
     def _similarity(self, windows: np.ndarray, passages: np.ndarray) -> np.ndarray:
         """The weighted Jaccard similarity of the shingle sets of two tables of words, row by row."""
@@ -175,6 +200,17 @@ class PassageSearch:
         return hashes.reshape(words.shape)[:, :count] << _WEIGHT_BITS | summed
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> (64 - _SLOT_BITS)).view(np.int64)
+
+
+def _in_portions(candidates: Iterable[_Windows]) -> Iterator[_Windows]:
+    for size, starts, passages in candidates:
+        for first in range(0, len(starts), _VERIFIED_WINDOWS):
+            portion = slice(first, first + _VERIFIED_WINDOWS)
+            yield size, starts[portion], passages[portion]
+
+
 def _distinct_weight(shingles: np.ndarray) -> np.ndarray:
     ordered = np.sort(shingles, axis=1)
     weights = (ordered & (2**_WEIGHT_BITS - 1)).view(np.int64)

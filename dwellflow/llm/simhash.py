@@ -4,6 +4,9 @@ See Charikar, "Similarity estimation techniques from rounding algorithms", 2002,
 "Fast search in Hamming space with multi-index hashing", 2012.
 """
 
+from functools import reduce
+from operator import iadd
+
 import numpy as np
 
 from dwellflow.llm.ragged import offsets_of, ranges
@@ -12,6 +15,8 @@ BITS = 64
 # The votes for a bit are summed in 16 bits.
 MOST_VOTES = 2**15 - 1
 
+_SIGNS = 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int16) - 1
+_SUMMED_ROWS = 32
 _BLOCKS = 4
 _BLOCK_VALUES = np.arange(2 ** (BITS // _BLOCKS), dtype=np.uint16)
 
@@ -24,14 +29,16 @@ class RunningVotes:
     """
 
     def __init__(self, hashes: np.ndarray, weights: np.ndarray):
-        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").astype(np.uint16)
-        sums = np.zeros((len(hashes) + 1, BITS), np.uint16)
-        # No sum overflows, so four of them can be added as one 64-bit number.
-        in_favour = bits.view(np.uint64).reshape(-1, BITS // 4) * weights.astype(np.uint64)[:, None]
-        np.cumsum(in_favour, axis=0, out=sums.view(np.uint64)[1:])
-        sums *= 2
-        sums[1:] -= np.cumsum(weights, dtype=np.uint16)[:, None]
-        self._sums = sums.view(np.int16)
+        count = len(hashes)
+        codes = np.zeros((-(-(count + 1) // _SUMMED_ROWS) * _SUMMED_ROWS, BITS // 8), np.intp)
+        codes[1 : count + 1] = hashes.view(np.uint8).reshape(count, BITS // 8) + 256 * weights.astype(np.intp)[:, None]
+        votes = np.arange(int(weights.max(initial=0)) + 1, dtype=np.int16)[:, None, None] * _SIGNS
+        sums = votes.reshape(-1, 8).take(codes, axis=0).reshape(-1, _SUMMED_ROWS, BITS)
+        # Summing row by row within many stretches at once is several times faster than one cumulative sum.
+        for row in range(1, _SUMMED_ROWS):
+            sums[:, row] += sums[:, row - 1]
+        sums[1:] += np.cumsum(sums[:-1, -1:], axis=0, dtype=np.int16)
+        self._sums = sums.reshape(-1, BITS)[: count + 1]
 
     def fingerprints(self, size: int) -> np.ndarray:
         """The fingerprint of every window of that many words, by its first word."""
@@ -56,18 +63,21 @@ class HammingIndex:
         self._offsets = offsets_of(np.bincount(keys, minlength=_BLOCKS * len(_BLOCK_VALUES)))
         self._offsets = self._offsets.astype(np.min_scalar_type(len(keys)))
         self._entries = (np.argsort(keys) // len(flips) % len(fingerprints)).astype(np.int32)
-        self._least_distances = [_distances_to_nearest(values) for values in blocks]
+        self._least_distances = np.array([_distances_to_nearest(values) for values in blocks])
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of query and indexed fingerprint, for all pairs within the radius."""
         blocks = queries.view(np.uint16).reshape(-1, _BLOCKS)
-        bound = sum(table.take(blocks[:, block], mode="wrap") for block, table in enumerate(self._least_distances))
+        tables = zip(self._least_distances, blocks.T, strict=True)
+        bound = reduce(iadd, (table.take(block, mode="wrap") for table, block in tables))
         open_queries = np.flatnonzero(bound <= self._radius)
-        keys = (queries[open_queries].view(np.uint16).reshape(-1, _BLOCKS) + self._table_starts).reshape(-1)
-        firsts = self._offsets[keys].astype(np.int64)
-        counts = self._offsets[keys + 1] - firsts
-        asking, found = open_queries.repeat(_BLOCKS).repeat(counts), self._entries[ranges(firsts, counts)]
-        is_near = np.bitwise_count(queries[asking] ^ self._fingerprints[found]) <= self._radius
+        keys = (queries.take(open_queries).view(np.uint16).reshape(-1, _BLOCKS).T + self._table_starts[:, None]).ravel()
+        listed = np.flatnonzero(self._least_distances.reshape(-1).take(keys) <= self._radius // _BLOCKS)
+        firsts = self._offsets.take(keys := keys.take(listed)).astype(np.int64)
+        counts = self._offsets.take(keys + 1) - firsts
+        asking = open_queries.take(listed, mode="wrap").repeat(counts)
+        found = self._entries.take(ranges(firsts, counts))
+        is_near = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(found)) <= self._radius
         pairs = np.unique(asking[is_near] * len(self._fingerprints) + found[is_near])
         return np.divmod(pairs, len(self._fingerprints))
 
