@@ -34,12 +34,12 @@ _EFFECTIVE_TESTS = 3
 def inferred_encoding(token: Column) -> Column:
     """The name of the token's encoding.
 
-    Without a digit, letters of one case are no sign of a one-case encoding, since every word is like that.
+    A one-case encoding needs both digits and letters, since any word or number would otherwise fit it too well.
     """
     cases = []
     for name, alphabet in ENCODINGS.items():
-        needs_digit = len(ENCODINGS["hex"]) < len(alphabet) < len(_ALPHANUMERIC)
-        cases.append(F.when(token.rlike(f"^{'(?=.*[0-9])' * needs_digit}[{re.escape(alphabet)}]++$"), name))
+        signs = "(?=.*[0-9])(?=.*[A-Za-z])" if len(alphabet) < len(_ALPHANUMERIC) else ""
+        cases.append(F.when(token.rlike(f"^{signs}[{re.escape(alphabet)}]++$"), name))
     return F.coalesce(*cases)
 
 

@@ -55,6 +55,11 @@ def test_random_tokens_are_reported_and_words_are_not(spark):
     assert sum(index >= len(keys) for index in flagged) <= 0.03 * len(plain)
 
 
+def test_long_numbers_are_not_taken_for_keys(spark):
+    numbers = [str(random.Random(seed).randrange(10**15, 10**16)) for seed in range(300)]
+    assert find_secrets(documents(spark, numbers)).where("size(spans) > 0").count() == 0
+
+
 def test_p_values_of_random_tokens_are_about_uniform(spark):
     p_values = randomness.battery(F.col("text"), randomness.inferred_encoding(F.col("text")))
     tested = documents(spark, drawn_tokens("base62", 120, 1500)).select(p_values.alias("p"))
