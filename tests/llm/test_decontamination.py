@@ -12,7 +12,11 @@ ITEMS = [prose(500 + size, size) for size in (14, 23, 40, 59, 300)]
 
 
 def benchmark(spark, texts):
-    return local_rows(spark, [row if isinstance(row, tuple) else (at, row) for at, row in enumerate(texts)], "item_id bigint, text string")
+    return local_rows(
+        spark,
+        [row if isinstance(row, tuple) else (at, row) for at, row in enumerate(texts)],
+        "item_id bigint, text string",
+    )
 
 
 @pytest.mark.parametrize("radius", [0, 3, 11, 15])
@@ -28,8 +32,13 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius):
 def test_running_votes_give_each_windows_simhash():
     random = np.random.default_rng(0)
     hashes, weights = random.integers(2**64, size=50, dtype=np.uint64), random.integers(1, 5, 50).astype(np.uint8)
-    votes = [[int(weight) * (2 * (int(word) >> bit & 1) - 1) for bit in range(64)] for word, weight in zip(hashes, weights, strict=True)]
-    expected = [sum(1 << int(bit) for bit in np.flatnonzero(np.sum(votes[at : at + 9], axis=0) > 0)) for at in range(42)]
+    votes = [
+        [int(weight) * (2 * (int(word) >> bit & 1) - 1) for bit in range(64)]
+        for word, weight in zip(hashes, weights, strict=True)
+    ]
+    expected = [
+        sum(1 << int(bit) for bit in np.flatnonzero(np.sum(votes[at : at + 9], axis=0) > 0)) for at in range(42)
+    ]
     assert RunningVotes(hashes, weights).fingerprints(9).tolist() == expected
     one_word = RunningVotes(hashes[:1].repeat(MOST_VOTES // 4), np.full(MOST_VOTES // 4, 4, np.uint8))
     assert set(one_word.fingerprints(30)) == {hashes[0]}

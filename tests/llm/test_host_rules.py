@@ -26,7 +26,9 @@ def counted_plainly(text: str) -> dict[str, int]:
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + k for at, triple in enumerate(triples) if triples.count(triple) > 1 for k in range(3)}),
+        "n_repeat_words": len(
+            {at + k for at, triple in enumerate(triples) if triples.count(triple) > 1 for k in range(3)}
+        ),
         "n_lines": len(lines),
         "n_distinct_words": len(set(words)),
         "n_top_word": max(Counter(words).values(), default=0),
@@ -67,9 +69,13 @@ def test_a_bad_record_needs_enough_documents_to_block_a_host(spark, as_if_large)
 
 
 def test_odd_rows(spark):
-    docs = with_clashing_columns(documents(spark, ODD_ROWS + [(10 + n, prose(n, 50), "en", "abc"[n % 3]) for n in range(12)]))
+    docs = with_clashing_columns(
+        documents(spark, ODD_ROWS + [(10 + n, prose(n, 50), "en", "abc"[n % 3]) for n in range(12)])
+    )
     judged = judge_documents(docs)
-    assert unordered(judged.where("NOT kept").select("doc_id")) == unordered([(1,), (2,), (3,), (4,), (6,), (-(2**63),)])
+    assert unordered(judged.where("NOT kept").select("doc_id")) == unordered(
+        [(1,), (2,), (3,), (4,), (6,), (-(2**63),)]
+    )
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert unordered(kept.select("doc_id")) == unordered(judged.where("kept").select("doc_id"))

@@ -93,7 +93,13 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
 
 
 def test_odd_rows(spark):
-    rows = [*ODD_ROWS, (None, prose(1, 70), "en", "b"), (9, prose(1, 71), "en", "b"), (None, "x", "", ""), (None, "X", "", "")]
+    rows = [
+        *ODD_ROWS,
+        (None, prose(1, 70), "en", "b"),
+        (9, prose(1, 71), "en", "b"),
+        (None, "x", "", ""),
+        (None, "X", "", ""),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     found = similarity_classes(docs).select("doc_id", "component_id", "class_size")
     alone = [(doc_id, doc_id, 1) for doc_id in (1, 2, 3, 4, 5, 6, -(2**63), 2**63 - 1)]

@@ -10,7 +10,9 @@ import re
 from dwellflow.llm.personal_data import Disclosure, find_personal_data, sanitise
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, unordered, with_clashing_columns
 
-FRAGMENTS = [*"@._-+ (\n😀a", "a@b.c", "1.", "25.", "256.", "007", "4111 1111 ", "1111-1111", "+1 (555) ", " 4242424242424242 "]
+FRAGMENTS = [
+    *"@._-+ (\n😀a", "a@b.c", "1.", "25.", "256.", "007", "4111 1111 ", "1111-1111", "+1 (555) ", " 4242424242424242 "
+]
 
 
 def plain_entities(text: str) -> list[tuple]:
@@ -27,7 +29,9 @@ def plain_entities(text: str) -> list[tuple]:
         "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, holds) in kinds.items() for m in re.finditer(pattern, text) if holds(m[0])]
+    return [
+        (kind, *m.span()) for kind, (pattern, holds) in kinds.items() for m in re.finditer(pattern, text) if holds(m[0])
+    ]
 
 
 def test_entities_match_plain_regular_expressions(spark):
@@ -41,13 +45,20 @@ def test_entities_match_plain_regular_expressions(spark):
 
 
 def test_very_long_runs_and_very_many_entities(spark):
-    texts = ["7" * 300_000, "a" * 300_000 + " @", "x@" + "y." * 100_000 + "z", " ".join(f"é u{n}@x.org" for n in range(20_000))]
+    texts = [
+        "7" * 300_000,
+        "a" * 300_000 + " @",
+        "x@" + "y." * 100_000 + "z",
+        " ".join(f"é u{n}@x.org" for n in range(20_000)),
+    ]
     cleaned = [row.text for row in sanitise(documents(spark, texts)).orderBy("doc_id").collect()]
     assert cleaned == [*texts[:2], "[EMAIL]", " ".join(["é [EMAIL]"] * 20_000)]
 
 
 def test_telling_words_are_generalised_or_removed(spark, as_if_large):
-    about_her = [f"Dr Zorvanek of 75013 sees patients at {hour} via ZV@clinic.example" for hour in ("dawn", "noon", "dusk")]
+    about_her = [
+        f"Dr Zorvanek of 75013 sees patients at {hour} via ZV@clinic.example" for hour in ("dawn", "noon", "dusk")
+    ]
     others = [f"Dr {prose(seed, 2)} of 750{20 + seed} sees patients at dawn, noon, dusk via post" for seed in range(40)]
     once = ["Quillby wrote from 10.1.2.3"] * 9
     cleaned = dict(sanitise(documents(spark, about_her + others + once)).select("doc_id", "text").collect())
@@ -60,20 +71,29 @@ def test_disclosure_matches_pointwise_mutual_information(spark):
     texts = []
     for index in range(200):
         person = index % 12
-        own = draw.sample(words[5 * person : 5 * person + 5], 3) + [f"p{person}@x.org"] * (draw.random() < 0.2 + person / 14)
+        own = draw.sample(words[5 * person : 5 * person + 5], 3)
+        own += [f"p{person}@x.org"] * (draw.random() < 0.2 + person / 14)
         texts.append(" ".join(own + draw.sample(words, 1) + ["9.9.9.9"] * (index % 50 == 0)))
     texts += texts[:30]
     sets = [set(text.split()) for text in texts]
 
     def discloses(term, entity):
         together = [text for text, held in zip(texts, sets, strict=True) if {term, entity} <= held]
-        chance, given_term = sum(entity in held for held in sets) / len(sets), len(together) / sum(term in held for held in sets)
+        chance = sum(entity in held for held in sets) / len(sets)
+        given_term = len(together) / sum(term in held for held in sets)
         return len(set(together)) >= 3 and math.log(given_term / chance) >= -0.7 * math.log(chance)
 
     found = find_personal_data(documents(spark, texts), Disclosure(max_share=0.7)).collect()
-    flagged = {(doc_id, texts[doc_id][span.start : span.end]) for doc_id, spans in found for span in spans if span.kind == "term"}
-    pairs = [(at, term, entity) for at, held in enumerate(sets) for term in held & set(words) for entity in held - set(words)]
-    assert flagged == {(at, term) for at, term, entity in pairs if discloses(term, entity)} and 20 < len(flagged) < len(pairs)
+    flagged = {
+        (doc_id, texts[doc_id][span.start : span.end])
+        for doc_id, spans in found
+        for span in spans if span.kind == "term"
+    }
+    pairs = [
+        (at, term, entity) for at, held in enumerate(sets) for term in held & set(words) for entity in held - set(words)
+    ]
+    assert flagged == {(at, term) for at, term, entity in pairs if discloses(term, entity)}
+    assert 20 < len(flagged) < len(pairs)
 
 
 def test_odd_rows_stay_as_they_are(spark):

@@ -34,10 +34,18 @@ def test_each_stage_takes_effect(spark, tmp_path):
     folder = write_tables(spark, tmp_path, rows)
     pieces = corpus_pipeline.run(spark, folder, f"{folder}/out")
 
-    tables = [queries.read(spark, folder), *[spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]]
+    tables = [
+        queries.read(spark, folder),
+        *[spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]],
+    ]
     assert all(table.dtypes == tables[0].dtypes for table in tables)
-    gone = [before.select("doc_id").exceptAll(after.select("doc_id")) for before, after in zip(tables, tables[1:], strict=False)]
-    assert [sorted(row.doc_id for row in ids.collect()) for ids in gone] == [[-(2**63), 1, 2, 3, 4, 6, 20], [5, 100, 101], [23], []]
+    gone = [
+        before.select("doc_id").exceptAll(after.select("doc_id"))
+        for before, after in zip(tables, tables[1:], strict=False)
+    ]
+    assert [
+        sorted(row.doc_id for row in ids.collect()) for ids in gone
+    ] == [[-(2**63), 1, 2, 3, 4, 6, 20], [5, 100, 101], [23], []]
     masked = f"{prose(25, 60)} [EMAIL]"
     assert unordered(tables[-1].where("doc_id = 24").select("text", "n_chars")) == [(masked, len(masked))]
     packed = b"".join(piece.ids for piece in pieces.where("doc_id = 24").orderBy("start").collect())

@@ -33,7 +33,9 @@ def drawn_tokens(encoding: str, length: int, count: int) -> list[str]:
 
 
 def identifiers(count: int) -> list[str]:
-    return [style(prose(seed, 5)).replace(" ", "")[:20] for seed in range(count) for style in (str.title, str.upper, str)]
+    return [
+        style(prose(seed, 5)).replace(" ", "")[:20] for seed in range(count) for style in (str.title, str.upper, str)
+    ]
 
 
 def test_known_patterns_match_plain_regular_expressions(spark):
@@ -47,9 +49,16 @@ def test_known_patterns_match_plain_regular_expressions(spark):
 
 def test_random_tokens_are_reported_and_words_are_not(spark):
     keys = [token for name in randomness.ENCODINGS for length in (20, 44) for token in drawn_tokens(name, length, 40)]
-    plain = [*identifiers(100), "a" * 40, "ab12" * 10, "0123456789abcdef" * 2, "4111111111111111", "/usr/local/share/doc/readme"]
+    plain = [
+        *identifiers(100),
+        "a" * 40,
+        "ab12" * 10,
+        "0123456789abcdef" * 2,
+        "4111111111111111",
+        "/usr/local/share/doc/readme",
+    ]
     found = find_secrets(documents(spark, [f"é {token}." for token in keys + plain]))
-    flagged = {row.doc_id: row.span for row in found.selectExpr("doc_id", "explode(spans) AS span").where("span.kind = 'random'").collect()}
+    flagged = dict(found.selectExpr("doc_id", "explode(spans) AS span").where("span.kind = 'random'").collect())
     assert all(span[1:] == (2, 2 + len((keys + plain)[index])) for index, span in flagged.items())
     assert sum(index < len(keys) for index in flagged) >= 0.97 * len(keys)
     assert sum(index >= len(keys) for index in flagged) <= 0.03 * len(plain)
@@ -71,7 +80,9 @@ def test_p_values_of_random_tokens_are_about_uniform(spark):
 def test_each_test_sees_its_own_kind_of_order(spark):
     token = drawn_tokens("base62", 120, 1)[0]
     texts = [token.translate(str.maketrans("abcdefghijkl", "m" * 12)), token.title() + "A" * 3, "".join(sorted(token))]
-    few, lower, ordered = (row[0] for row in documents(spark, texts).select(randomness.battery(F.col("text"), F.lit("base62"))).collect())
+    few, lower, ordered = (
+        row[0] for row in documents(spark, texts).select(randomness.battery(F.col("text"), F.lit("base62"))).collect()
+    )
     assert max(few.symbols, lower.classes, ordered.runs, ordered.serial) < 1e-4 < min(few.classes, ordered.symbols)
 
 

@@ -15,7 +15,13 @@ def many(spark):
 
 
 def test_shards_fill_by_their_weights(many):
-    layout = [Shard(0, "eu", "a", 1), Shard(1, "eu", "a", 3), Shard(2, "eu", "b", 2), Shard(3, "us", "a", 4), Shard(4, "us", "b", 0)]
+    layout = [
+        Shard(0, "eu", "a", 1),
+        Shard(1, "eu", "a", 3),
+        Shard(2, "eu", "b", 2),
+        Shard(3, "us", "a", 4),
+        Shard(4, "us", "b", 0),
+    ]
     counts = dict(many.groupBy(shard_of(F.col("doc_id"), layout)).count().collect())
     assert counts == pytest.approx({0: 6000, 1: 18_000, 2: 12_000, 3: 24_000}, rel=0.04)
 

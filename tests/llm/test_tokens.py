@@ -17,7 +17,9 @@ from dwellflow.llm.token_files import CorruptBlockError, pack_block, read_token_
 from dwellflow.llm.tokens import Encoder, tokenizer_path
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, unordered, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\r.,'!(-aZé×ß1Σ漢😀", "  ", "\xa0", "\x85", "\u2003", "\u3000", "\u0301", "'s", "'ll", "word", "x" * 24]
+FRAGMENTS = [
+    *" \n\t\r.,'!(-aZé×ß1Σ漢😀", "  ", "\xa0", "\x85", "\u2003", "\u3000", "\u0301", "'s", "'ll", "word", "x" * 24
+]
 
 
 @pytest.mark.parametrize("file_name", [FILE_TOKENIZER, PACKING_TOKENIZER])
