@@ -37,5 +37,7 @@ def answer_api_calls(spark: SparkSession, data_dir: str, output_dir: str | None
         apply_place_calls(target, requests, with_reads=True)
         return answers(PLACE_OUTCOME_TABLE, "geo_code", "place_name")
 
-    parts = concurrently(spark, lambda: on_rows(CALLED_ADS, "price"), lambda: on_rows(CALLED_REPORTS, "success"), on_places)
+    parts = concurrently(
+        spark, lambda: on_rows(CALLED_ADS, "price"), lambda: on_rows(CALLED_REPORTS, "success"), on_places
+    )
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -55,10 +55,9 @@ def answer_ad_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     flat = searches.select("search_no", "search.*")
     everywhere = flat.withColumn("block", F.expr(f"explode(sequence(0, {block_count - 1}))"))
-    counts = materialize(
-        meet(blocks, everywhere, _count, "search_no bigint, block int, size bigint")
-        .withColumn("before", F.sum("size").over(Window.partitionBy("search_no").orderBy("block")) - F.col("size"))
-    )
+    before = F.sum("size").over(Window.partitionBy("search_no").orderBy("block")) - F.col("size")
+    counted = meet(blocks, everywhere, _count, "search_no bigint, block int, size bigint")
+    counts = materialize(counted.withColumn("before", before))
     on_pages = (
         flat.join(counts, "search_no")
         .where("greatest(before, skip) < least(before + size, last)")
@@ -66,10 +65,9 @@ def answer_ad_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     paged_blocks = blocks.join(as_lookup(on_pages.select("block").distinct()), "block", "left_semi")
     pages = meet(paged_blocks, on_pages, _pick, "search_no bigint, ad_id bigint")
-    answers = (
-        searches.join(counts.groupBy("search_no").agg(F.sum("size").alias("size")), "search_no")
-        .join(pages.groupBy("search_no").agg(F.expr("sort_array(collect_list(ad_id)) AS ids")), "search_no", "left")
-    )
+    totals = counts.groupBy("search_no").agg(F.sum("size").alias("size"))
+    listed = pages.groupBy("search_no").agg(F.expr("sort_array(collect_list(ad_id)) AS ids"))
+    answers = searches.join(totals, "search_no").join(listed, "search_no", "left")
     return calls.join(answers, "search", "left").selectExpr(
         "request_id", "coalesce(size, 0) AS match_count", "concat_ws(',', CAST(ids AS array<string>)) AS page_ids"
     )
@@ -81,10 +79,11 @@ def _count(ads: pa.Table, searches: pa.Table) -> pa.Table:
 
 
 def _pick(ads: pa.Table, searches: pa.Table) -> pa.Table:
-    picked = [pa.table({"search_no": searches["search_no"][:0], "ad_id": ads["ad_id"][:0]})]
+    names = ["search_no", "ad_id"]
+    picked = [pa.table([pa.array([], pa.int64())] * 2, names)]
     if len(searches):
         ads = ads.sort_by("ad_id")
         index = RangeIndex(ads, searches, _COLUMNS)
         for asking, found in index.pages(searches["skip"].to_numpy(), searches["last"].to_numpy()):
-            picked.append(pa.table({"search_no": searches["search_no"].take(asking), "ad_id": ads["ad_id"].take(found)}))
+            picked.append(pa.table([searches["search_no"].take(asking), ads["ad_id"].take(found)], names))
     return pa.concat_tables(picked)

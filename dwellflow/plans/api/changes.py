@@ -71,7 +71,12 @@ def _derive_ad_figures(ads: DataFrame, refresh_unit_prices: bool = False) -> Dat
 
 CALLED_ADS = CalledTable(AD_TABLE, FULL_AD_SCHEMA, "ad_call_outcomes", [ADS], ["ad_id"], AD_FIELDS, _derive_ad_figures)
 CALLED_REPORTS = CalledTable(
-    REPORT_TABLE, FULL_REPORT_SCHEMA, "report_call_outcomes", REPORTS, ["report_id", "report_kind"], body_fields(REPORTS)
+    REPORT_TABLE,
+    FULL_REPORT_SCHEMA,
+    "report_call_outcomes",
+    REPORTS,
+    ["report_id", "report_kind"],
+    body_fields(REPORTS),
 )
 # For calls that were recorded before any new id was given out, and so can only mean the ads that the table began with.
 ORIGINAL_ADS = replace(CALLED_ADS, reachable="topic IS NULL AND created_by IS NULL")
@@ -134,7 +139,7 @@ class CallDesk:
         return IdSequence(self._store, self._table.name, self._id)
 
     def _outcomes(self, calls: DataFrame, first_id: int) -> DataFrame:
-        """Each call with its ``outcome``, the row that was ``stored`` before the batch, and the row as its ``result``."""
+        """Each call with its ``outcome``, the row as ``stored`` before the batch, and the row as its ``result``."""
         stored, key = _stored_rows(self._store, self._table), self._table.key
         named, created = concurrently(
             self._store.spark,
@@ -170,8 +175,8 @@ class CallDesk:
             least=f"min({self._id})",
             greatest=f"max({self._id})",
         )
-        in_range = stored.where(self._table.reachable).where(F.col(self._id).between(figures["least"], figures["greatest"]))
-        found = in_range.join(broadcast_if_fits(keys, figures["bytes"]), self._table.key)
+        in_range = stored.where(F.col(self._id).between(figures["least"], figures["greatest"]))
+        found = in_range.where(self._table.reachable).join(broadcast_if_fits(keys, figures["bytes"]), self._table.key)
         return as_lookup(found.select(*keys.columns, F.struct(*stored.columns).alias("stored")))
 
     def _with_read_rows(self, outcomes: DataFrame) -> DataFrame:

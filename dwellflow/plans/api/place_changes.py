@@ -3,20 +3,18 @@
 Whether a call succeeds depends only on whether its codes exist at that moment, and most calls settle that
 whatever their own outcome: after a create the code exists, and after a delete it does not. So a call just
 looks back to the nearest earlier one on its code. The exception is an update that changes the code. Such
-renames are decided first, in independent chains of renames that follow each other directly.
+renames are decided first, in slices of time that no task outgrows however long their chains are.
 """
 
-from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellflow.operators.components import connected_components
 from dwellflow.operators.lineage import materialize, measure
-from dwellflow.operators.ordering import OrderedGroups, nearest
-from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
+from dwellflow.operators.ordering import OrderedGroups, nearest, numbered
+from dwellflow.operators.sizing import as_lookup
 from dwellflow.plans.api.validation import (
     CALL_ORDER,
     DONE,
@@ -28,12 +26,14 @@ from dwellflow.plans.api.validation import (
     checked_calls,
 )
 from dwellflow.plans.geography.places import LEVELS, PLACE_COLUMNS, all_places
+from dwellflow.session import ship_library
 from dwellflow.sources.journal import Journal
 from dwellflow.sources.schemas import REQUEST_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 PLACE_OUTCOME_TABLE = "geography_call_outcomes"
 PLACE_TABLES = tuple(level.table for level in LEVELS)
+SLICE_RENAMES = 200_000
 
 _CODE = ["resource_name", "geo_code"]
 _ORDER = ["received_at", "request_id"]
@@ -133,67 +133,72 @@ def _with_outcomes(stored: DataFrame, calls: DataFrame) -> DataFrame:
 
 def _settle_renames(touches: OrderedGroups) -> OrderedGroups:
     """Fill in ``exists_after`` for both codes of every rename that succeeds."""
-    renames, figures = _renames(touches)
-    if figures["retries"]:
-        # Repeating a rename straight away changes nothing; without the retries, chains stay short.
-        retries = broadcast_if_fits(renames.where("is_retry").select("request_id"), figures["bytes"])
-        renames, figures = _renames(touches.transform(lambda rows: rows.join(retries, "request_id", "left_anti")))
-
+    renames, figures = measure(_renames(touches), chained="count(coalesce(old.rename_id, new.rename_id))")
     if figures["chained"]:
-        links = renames.selectExpr("request_id AS one", "explode(array(old.rename_id, new.rename_id)) AS other")
-        chains = connected_components(links.dropna()).toDF("request_id", "chain")
-        moves = (
-            renames.join(chains, "request_id", "left")
-            .selectExpr("*", "old.exists_after AS old_exists", "new.exists_after AS new_exists")
-            .withColumn("chain", F.coalesce("chain", "request_id"))
-            .repartition("chain")
-            .sortWithinPartitions("chain", *_ORDER)
-            .select("chain", "request_id", "old_code", "new_code", "old_exists", "new_exists")
-            .mapInArrow(_chain_player(), "request_id bigint")
-        )
-    else:
-        moves = renames.where("old.exists_after AND NOT new.exists_after")
-    moved = as_lookup(moves.selectExpr("request_id", "true AS moved"))
+        renames = _play_in_slices(renames, is_one_slice=figures["rows"] <= SLICE_RENAMES)
+    moved = as_lookup(renames.where("old.existed AND NOT new.existed").selectExpr("request_id", "true AS moved"))
     exists_after = F.expr("if(moved, role = 'to', exists_after)")
     return touches.transform(
         lambda rows: rows.join(moved, "request_id", "left").withColumn("exists_after", exists_after)
     )
 
 
-def _renames(touches: OrderedGroups) -> tuple[DataFrame, dict]:
-    """One row per rename, with what last happened to its ``old`` and ``new`` code: a known state or a rename."""
-    event = f"""CASE WHEN role IS DISTINCT FROM 'keep'
-        THEN struct(exists_after, if({_IS_RENAME}, request_id, NULL) AS rename_id, role) END"""
-    prior = "coalesce(prior, struct(false AS exists_after, NULL AS rename_id, NULL AS role))"
-    renames = (
-        touches.scan(before={"prior": nearest(F.expr(event))})
+def _renames(touches: OrderedGroups) -> DataFrame:
+    """One row per rename, with its ``old`` and ``new`` code and whether that ``existed`` when it was last settled.
+
+    If another rename has touched the code since, that is only a guess, and ``rename_id`` and ``role`` name the touch.
+    """
+    event = f"CASE WHEN role IS DISTINCT FROM 'keep' THEN struct(if({_IS_RENAME}, request_id, NULL) AS id, role) END"
+    side = """struct(concat_ws('/', resource_name, geo_code) AS code, settled IS TRUE AS existed,
+        prior.id AS rename_id, prior.role)"""
+    return (
+        touches.scan(before={"prior": nearest(F.expr(event)), "settled": nearest("exists_after")})
         .rows.where(_IS_RENAME)
         .groupBy(*_ORDER)
-        .agg(
-            F.expr("max(if(role = 'from', geo_code, NULL)) AS old_code"),
-            F.expr("max(if(role = 'to', geo_code, NULL)) AS new_code"),
-            F.expr(f"max(if(role = 'from', {prior}, NULL)) AS old"),
-            F.expr(f"max(if(role = 'to', {prior}, NULL)) AS new"),
-        )
-        .selectExpr("*", "old.rename_id = new.rename_id AND old.role = 'from' AS is_retry")
+        .agg(*[F.expr(f"max(if(role = '{role}', {side}, NULL))") for role in ("from", "to")])
+        .toDF(*_ORDER, "old", "new")
     )
-    return measure(renames, retries="count_if(is_retry)", chained="count(coalesce(old.rename_id, new.rename_id))")
-
-
-def _chain_player() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function that walks sorted chains of renames and yields the ids of those that succeed."""
-
-    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_chain, exists = None, {}
-        for batch in batches:
-            succeeded = []
-            for chain, request_id, old, new, old_exists, new_exists in zip(*batch.to_pydict().values(), strict=True):
-                if chain != current_chain:
-                    current_chain, exists = chain, {}
-                exists |= {code: known for code, known in ((old, old_exists), (new, new_exists)) if known is not None}
-                if exists[old] and not exists[new]:
-                    exists[old], exists[new] = False, True
-                    succeeded.append(request_id)
-            yield pa.record_batch({"request_id": pa.array(succeeded, pa.int64())})
-
-    return play
+
+
+def _play_in_slices(renames: DataFrame, is_one_slice: bool) -> DataFrame:
+    """Replace the guesses by the truth.
+
+    All slices of time are played at once from their guesses, and each then takes over what the slices before it have
+    found. Every round settles one more slice at least. A few rounds usually settle all, since a run of renames soon
+    ends in the same state however it was begun.
+    """
+    ship_library(renames.sparkSession)
+    renames = numbered(renames, [], _ORDER, "turn", 0).selectExpr("*", f"turn DIV {SLICE_RENAMES} AS slice")
+    while True:
+        played = materialize(renames.groupBy("slice").applyInArrow(_play, renames.schema))
+        if is_one_slice:
+            return played
+        aftermath = played.selectExpr(
+            "request_id AS earlier_id",
+            "stack(2, 'from', old.existed AND new.existed, 'to', old.existed OR new.existed) AS (earlier_role, found)",
+        )
+        renames = played.withColumn("is_revised", F.lit(False))
+        for side in ("old", "new"):
+            follows = F.expr(f"coalesce({side}.rename_id, request_id) = earlier_id AND {side}.role = earlier_role")
+            found = F.coalesce("found", f"{side}.existed")
+            is_revised = F.col("is_revised") | (found != F.col(f"{side}.existed"))
+            revision = {side: F.col(side).withField("existed", found), "is_revised": is_revised}
+            renames = renames.join(aftermath, follows, "left").withColumns(revision).drop(*aftermath.columns)
+        renames, figures = measure(renames, revised="count_if(is_revised)")
+        if not figures["revised"]:
+            return played
+        renames = renames.drop("is_revised")
+
+
+def _play(renames: pa.Table) -> pa.Table:
+    """Walk one slice in order, noting which codes each rename finds."""
+    renames, exists, found = renames.sort_by("turn"), {}, {"old": [], "new": []}
+    for old, new in zip(renames["old"].to_pylist(), renames["new"].to_pylist(), strict=True):
+        for name, side in (("old", old), ("new", new)):
+            if side["rename_id"] is not None:
+                side["existed"] = exists.get(side["code"], side["existed"])
+            found[name].append(side)
+        exists[old["code"]], exists[new["code"]] = sorted([old["existed"], new["existed"]])
+    for name, sides in found.items():
+        renames = renames.set_column(renames.schema.get_field_index(name), name, pa.array(sides, renames[name].type))
+    return renames

@@ -14,7 +14,14 @@ from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
 from dwellflow.session import concurrently
 from dwellflow.sources.parts import ADD, with_removals
 from dwellflow.sources.run_log import FETCH_TYPES, FETCHING, as_reports, report_ids
-from dwellflow.sources.schemas import CRAWL_TABLE, DOCUMENT_TABLE, FULL_REPORT_SCHEMA, OFFER_FIELDS, REPORT_TABLE, TABLES
+from dwellflow.sources.schemas import (
+    CRAWL_TABLE,
+    DOCUMENT_TABLE,
+    FULL_REPORT_SCHEMA,
+    OFFER_FIELDS,
+    REPORT_TABLE,
+    TABLES,
+)
 from dwellflow.sources.warehouse import Warehouse
 
 LOADED_TABLE = "loaded_crawls"

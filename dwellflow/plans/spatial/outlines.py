@@ -68,7 +68,7 @@ def ads_within_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_outlines(data: Warehouse) -> DataFrame:
-    """Per commune, its ``polygons`` as lists of rings, their box on the globe, and the sizes of its cells and strips."""
+    """Per commune, its ``polygons`` as lists of rings, their box on the map, and the sizes of its cells and strips."""
     rings = "array<array<array<variant>>>"
     polygons = f"""CASE geometry.type WHEN 'Polygon' THEN array(try_cast(geometry.coordinates AS {rings}))
         WHEN 'MultiPolygon' THEN try_cast(geometry.coordinates AS array<{rings}>) END"""

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -135,3 +136,15 @@ def stopped_at(table: str, *, after_writing: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
         patch.setattr(Warehouse, "publish", publish_or_stop)
         yield
+
+
+def count_inputs(patch: pytest.MonkeyPatch, module: ModuleType, function_name: str) -> list[int]:
+    """From now on, note in the returned list how many rows each call of the function is given."""
+    counts, function = [], getattr(module, function_name)
+
+    def counting(rows: DataFrame, *arguments, **options):
+        counts.append(rows.count())
+        return function(rows, *arguments, **options)
+
+    patch.setattr(module, function_name, counting)
+    return counts

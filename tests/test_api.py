@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from dwellflow.plans.api import plain_sql
+from dwellflow.plans.api import place_changes, plain_sql
 from dwellflow.plans.api.answers import answer_api_calls
 from dwellflow.plans.api.bulk_searches import answer_ad_searches
 from dwellflow.plans.api.changes import apply_ad_requests, apply_report_requests
@@ -15,7 +15,7 @@ from dwellflow.plans.api.searches import AdFilter, search_ads
 from dwellflow.plans.api.validation import BODIES, validate_request_bodies
 from dwellflow.sources.schemas import FULL_REPORT_SCHEMA
 from dwellflow.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, at, by_key, run_sql, stopped_at, write_file, write_tables
+from tests.support import assert_same_rows, at, by_key, count_inputs, run_sql, stopped_at, write_file, write_tables
 
 OWN_AND_PARENT_CODE = {
     "regions": ("region_insee_code", None),
@@ -55,7 +55,8 @@ def assert_replayed_alike(spark, folder, output):
     places, refused = replay_one_by_one(folder)
     assert_same_rows(apply_geography_requests(spark, folder, str(output)), places)
     outcomes = Warehouse(spark, str(output)).read("geography_call_outcomes")
-    assert dict(outcomes.where("outcome NOT IN ('done', 'invalid')").select("request_id", "outcome").collect()) == refused
+    failed = outcomes.where("outcome NOT IN ('done', 'invalid')")
+    assert dict(failed.select("request_id", "outcome").collect()) == refused
 
 
 def test_geography_calls_on_the_sample_tables(spark, sample_dir, tmp_path):
@@ -66,7 +67,10 @@ def test_geography_calls_with_many_entangled_renames(spark, awkward_dir, as_if_l
     assert_replayed_alike(spark, awkward_dir, tmp_path)
 
 
-def test_one_long_chain_of_renames_with_retries(spark, tmp_path):
+@pytest.mark.parametrize("slice_size", [20, 1_000])
+def test_one_long_chain_of_renames_with_retries(spark, tmp_path, monkeypatch, slice_size):
+    monkeypatch.setattr(place_changes, "SLICE_RENAMES", slice_size)
+    steps = count_inputs(monkeypatch, place_changes, "measure")
     random = Random(2)
     moves = [move for _ in range(200) for move in [random.sample("abcd", 2)] * random.choice([1, 1, 3])]
     calls = [
@@ -76,6 +80,7 @@ def test_one_long_chain_of_renames_with_retries(spark, tmp_path):
     regions = [{"region_insee_code": code, "region_name": code} for code in "ab"]
     folder = write_tables(tmp_path / "in", api_requests=calls, geo_regions=regions)
     assert_replayed_alike(spark, folder, tmp_path / "out")
+    assert len(steps) <= 5
 
 
 def test_ad_calls_are_refused_with_their_outcome(spark, tmp_path):
@@ -167,13 +172,21 @@ def test_searches_with_free_bounds_and_deep_pages(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("dwellflow.plans.api.bulk_searches.BLOCK_ADS", 2_500)
     random = Random(3)
     ads = [
-        AD | {"ad_id": 7 * n, "price": n + random.uniform(0, 900), "area": random.uniform(9, 99), "is_rental": n % 5 == 0}
+        AD | {
+            "ad_id": 7 * n, "price": n + random.uniform(0, 900), "area": random.uniform(9, 99), "is_rental": n % 5 == 0
+        }
         for n in range(6_000)
     ]
 
     def parameters():
-        bounds = {"min_price": random.uniform(0, 5_000), "max_price": random.choice(ads)["price"], "min_area": random.uniform(0, 99)}
-        given = bounds | {"is_rental": random.random() < 0.5, "skip_rows": random.randrange(900), "page_size": random.randrange(70)}
+        bounds = {
+            "min_price": random.uniform(0, 5_000),
+            "max_price": random.choice(ads)["price"],
+            "min_area": random.uniform(0, 99),
+        }
+        given = bounds | {
+            "is_rental": random.random() < 0.5, "skip_rows": random.randrange(900), "page_size": random.randrange(70)
+        }
         return {name: value for name, value in given.items() if random.random() < 0.7}
 
     calls = [call(number, "GET", "property_ads", query_params=parameters()) for number in range(1_500)]
@@ -215,7 +228,9 @@ def answer_one_by_one(folder):
         target = "geo_code" if resource in OWN_AND_PARENT_CODE else "ad_id" if "ads" in resource else "report_id"
         if method in ("POST", "PUT", "DELETE") or method == "GET" and request[target] is not None:
             status, row = answer(request, resource, method, target)
-            shown = {name: row.get(name) for name in ("row_id", "inserted_at", "price", "success", "geo_code", "place_name")}
+            shown = {
+                name: row.get(name) for name in ("row_id", "inserted_at", "price", "success", "geo_code", "place_name")
+            }
             yield {"request_id": request["request_id"], "http_status": status} | shown
 
 
@@ -226,7 +241,8 @@ def test_answers_on_the_sample_tables(spark, sample_dir):
 def test_answers_stay_the_same_when_calls_come_in_two_runs_with_stops(spark, awkward_dir, awkward_copy, as_if_large):
     store = Warehouse(spark, awkward_copy)
     requests = store.read("api_requests")
-    is_early = f"received_at < TIMESTAMP_NTZ '{run_sql(store.root, 'SELECT median(received_at) AS t FROM api_requests')[0]['t']}'"
+    (middle,) = run_sql(store.root, "SELECT median(received_at) AS time FROM api_requests")
+    is_early = f"received_at < TIMESTAMP_NTZ '{middle['time']}'"
     store.replace("api_requests", requests.where(is_early))
     with stopped_at("geo_departments"):
         answer_api_calls(spark, store.root, store.root)
@@ -239,15 +255,19 @@ def test_answers_stay_the_same_when_calls_come_in_two_runs_with_stops(spark, awk
 def test_calls_write_only_the_rows_that_they_touch(spark, tmp_path):
     body = AD | {"publication_date": "2025-01-01"}
     calls = [call(1, "PUT", "property_ads", body, ad_id=5), call(2, "DELETE", "property_ads", ad_id=499)]
-    store = Warehouse(spark, write_tables(tmp_path, api_requests=calls, property_ads=[{"ad_id": n} for n in range(500)]))
+    store = Warehouse(
+        spark, write_tables(tmp_path, api_requests=calls, property_ads=[{"ad_id": n} for n in range(500)])
+    )
     untouched = {path: path.stat().st_mtime_ns for path in tmp_path.glob("property_ads.parquet/*")}
     with stopped_at("property_ads"):
         apply_ad_requests(spark, store.root, store.root)
     assert store.read("property_ads").where("price IS NULL").count() == 500
 
-    write_file(store.root, "api_requests", [call(3, "GET", "property_ads", ad_id=5), call(4, "POST", "property_ads", body)])
-    ads = apply_ad_requests(spark, store.root, store.root)
-    assert dict(ads.where("ad_id = 5 OR ad_id > 497").select("ad_id", "last_change").collect()) == {5: "updated", 498: "none", 500: "created"}
+    write_file(
+        store.root, "api_requests", [call(3, "GET", "property_ads", ad_id=5), call(4, "POST", "property_ads", body)]
+    )
+    ads = apply_ad_requests(spark, store.root, store.root).where("ad_id = 5 OR ad_id > 497")
+    assert dict(ads.select("ad_id", "last_change").collect()) == {5: "updated", 498: "none", 500: "created"}
     assert [spark.read.parquet(part.path).count() for part in store.live_parts("property_ads")] == [500, 3, 1]
     assert untouched == {path: path.stat().st_mtime_ns for path in untouched}
 
@@ -261,12 +281,15 @@ def test_report_calls_reach_their_own_kind_and_keep_what_the_stages_wrote(spark,
         call(4, "POST", "scheduling_reports", run | {"scheduled_ads_count": "12", "accepted": True}),
     ]
     store = Warehouse(spark, write_tables(tmp_path, api_requests=calls))
-    batches = spark.range(1, 4).selectExpr("id AS report_id", "'analysis' AS report_kind", "true AS accepted", "id * 10 AS accepted_count")
+    batches = spark.range(1, 4).selectExpr(
+        "id AS report_id", "'analysis' AS report_kind", "true AS accepted", "id * 10 AS accepted_count"
+    )
     store.append("run_reports", batches)
     reports = apply_report_requests(spark, store.root, store.root).orderBy("report_id")
-    assert [tuple(row) for row in reports.select("report_id", "accepted", "scheduled_ads_count", "last_change").collect()] == [
+    assert reports.select("report_id", "accepted", "scheduled_ads_count", "last_change").collect() == [
         (1, False, None, "updated"),
         (2, True, None, "none"),
         (4, None, 12, "created"),
     ]
-    assert dict(store.read("run_reports", FULL_REPORT_SCHEMA).select("report_id", "accepted_count").collect()) == {1: 10, 2: 20, 4: None}
+    verdict_counts = store.read("run_reports", FULL_REPORT_SCHEMA).select("report_id", "accepted_count")
+    assert dict(verdict_counts.collect()) == {1: 10, 2: 20, 4: None}

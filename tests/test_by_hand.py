@@ -23,7 +23,9 @@ def numbered(name: str, rows: list[dict]) -> list[dict]:
 
 
 GEOGRAPHY = {
-    "geo_regions": table("region_insee_code region_name capital_city_insee_code", ("1", "North", "b"), ("2", "Void", "x")),
+    "geo_regions": table(
+        "region_insee_code region_name capital_city_insee_code", ("1", "North", "b"), ("2", "Void", "x")
+    ),
     "geo_departments": table(
         "department_insee_code department_name region_insee_code capital_city_insee_code",
         ("7", "Hills", "01", "a"),
@@ -215,7 +217,10 @@ def test_correlations(given):
 
 
 def test_the_life_of_a_dwelling(given):
-    sightings = [(at(days=day), price, letter) for day, price, letter in ((0, 100, "C"), (1, 100, "C"), (2, 80, "G"), (40, 100, "C"))]
+    sightings = [
+        (at(days=day), price, letter)
+        for day, price, letter in ((0, 100, "C"), (1, 100, "C"), (2, 80, "G"), (40, 100, "C"))
+    ]
     expect = given(property_ads=ads("publication_date price energy_consumption", *sightings))
     versions = [(1, at(days=2), 2, None), (2, at(days=40), 1, 0.8), (3, None, 1, 1.25)]
     expect("dwelling_price_history", "version_no valid_to sighting_count price_ratio", *versions)
@@ -264,7 +269,9 @@ def test_zones_join_at_corners(given):
 
 def test_the_message_log(given):
     sale = {"city_insee_code": "a", "price": 900, "area": 9, "rooms_count": 1, "building_type": 1}
-    log = messages((SALES, at(0), json.dumps(sale)), (SALES, at(60), json.dumps(sale | {"price": "1"})), (SALES, at(90), "{"))
+    log = messages(
+        (SALES, at(0), json.dumps(sale)), (SALES, at(60), json.dumps(sale | {"price": "1"})), (SALES, at(90), "{")
+    )
     batches = reports("analysis", "started_at ended_at accepted", (at(0), at(0.125), True), (at(61), at(64), False))
     expect = given(ad_messages=log, run_reports=batches, property_ads=ads("inserted_at", (at(),), (at(days=1),)))
     minutes = [(1, 0, None), (0, 2, "filter_conditions,invalid_json"), *[(0, 0, "no_records")] * 58]
@@ -286,14 +293,21 @@ def test_the_message_log(given):
 def test_analysis_reports(given):
     batches = [(1, True, "x"), (3, False, "x, y,x"), (-1, None, " ,"), (math.nan, False, "y")]
     expect = given(run_reports=reports("analysis", "duration_in_seconds accepted discard_reason", *batches))
-    expect("batch_latency_summary", "batch_count timed_count p50_seconds p95_seconds max_seconds", (4, 2, 2.0, 2.9, 3.0))
+    expect(
+        "batch_latency_summary", "batch_count timed_count p50_seconds p95_seconds max_seconds", (4, 2, 2.0, 2.9, 3.0)
+    )
     reasons = [("x", 0.25, 0.75), ("y", 0.5, 0.75), ("unknown", 0.25, 0.75)]
     expect("discard_breakdown", "reason reason_share day_error_rate", *reasons)
 
 
 def test_fetch_reports(given):
-    runs = [("p", items, seconds, bool(items)) for items, seconds in ((10, 30), (30, 0), (None, 30), (20, 60), (9, 0), (8, 0))]
-    expect = given(run_reports=reports("fetching", "source_name item_processed_count duration_in_seconds success", *runs))
+    runs = [
+        ("p", items, seconds, bool(items))
+        for items, seconds in ((10, 30), (30, 0), (None, 30), (20, 60), (9, 0), (8, 0))
+    ]
+    expect = given(
+        run_reports=reports("fetching", "source_name item_processed_count duration_in_seconds success", *runs)
+    )
     expect("fetch_health", "run_count success_rate item_count items_per_minute", (6, 5 / 6, 77, 15.0))
     volumes = [(1, None, False), (2, None, False), (4, None, False), (5, 20.0, True), (6, 15.0, False)]
     expect("fetch_volume_drops", "report_id usual_count is_drop", *volumes)

@@ -98,7 +98,8 @@ def test_messages_and_calls_in_any_order_give_the_same_shared_store(spark, awkwa
     ads = stream_shared_ad_store(spark, folder, folder, stream=StreamSettings(batch_limit=1))
 
     values = "city_insee_code, building_type, is_rental, price, area, rooms_count"
-    expected = f"""SELECT if(last_change = 'created', 'call', ad_id::VARCHAR) AS key, {values} FROM ({APPLY_AD_REQUESTS})
+    expected = f"""SELECT if(last_change = 'created', 'call', ad_id::VARCHAR) AS key, {values}
+        FROM ({APPLY_AD_REQUESTS})
         UNION ALL SELECT concat_ws('/', topic, partition_id, msg_offset), {values} FROM ({ANALYZED_ADS})"""
     keyed = ads.selectExpr("if(origin = 'call', origin, origin_key) AS key", *values.split(", "))
     assert_same_rows(keyed, run_sql(awkward_dir, expected))

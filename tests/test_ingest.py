@@ -193,7 +193,10 @@ def test_huge_unknown_members_do_not_matter(spark, tmp_path):
         f'"{"k" * 60_000}\\q": 1',
         '"city_insee_code": ' + "[" * 2400 + "]" * 2400,
     ]
-    log = [row | {"payload": f"{json.dumps(SALE)[:-1]}, {extra}}}"} for row, extra in zip(messages([(SALES, {})] * 5), extras, strict=True)]
+    log = [
+        row | {"payload": f"{json.dumps(SALE)[:-1]}, {extra}}}"}
+        for row, extra in zip(messages([(SALES, {})] * 5), extras, strict=True)
+    ]
     verdicts = classify_messages(spark, write_tables(tmp_path, ad_messages=log)).orderBy("msg_offset")
     assert [row.verdict for row in verdicts.collect()] == ["accepted"] * 3 + ["invalid_json", "filter_conditions"]
 
@@ -204,7 +207,9 @@ def test_a_new_crawl_writes_only_its_own_source_and_the_scheduler_reads_only_tha
     schedule_new_ads(spark, store.root, store.root)
     others, set_aside = store.read("raw_ads").where("NOT source_id <=> 'alpha'"), store.read("unschedulable_documents")
 
-    item = {"source_id": "alpha", "run_id": 999, "event_kind": "item", "event_time": at(days=900), "ad_item": {"price": 5}}
+    item = {
+        "source_id": "alpha", "run_id": 999, "event_kind": "item", "event_time": at(days=900), "ad_item": {"price": 5}
+    }
     write_file(store.root, "crawl_events", [item] * 2)
     assert store_crawl_runs(spark, store.root, store.root).count() == others.count() + 2
     written = spark.read.parquet(store.last_write("raw_ads").path)
@@ -243,7 +248,9 @@ def test_replaying_equals_judging_the_repaired_messages(spark, request, tmp_path
 
 
 def test_a_recovered_ad_is_stored_once(spark, tmp_path):
-    slips = {"city_insee_code": 7001, "price": "1 250,5", "building_type": " house", "ges": "d ", "last_seen": "03/02/2024"}
+    slips = {
+        "city_insee_code": 7001, "price": "1 250,5", "building_type": " house", "ges": "d ", "last_seen": "03/02/2024"
+    }
     log = messages([(LISTINGS, LISTING | slips), (LISTINGS, LISTING | {"city_insee_code": 7001.0}), (SALES, SALE)])
     store = Warehouse(spark, write_tables(tmp_path, ad_messages=log, property_ads=[{"ad_id": 6}]))
     with stopped_at("property_ads"):

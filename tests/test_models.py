@@ -305,9 +305,17 @@ def test_a_single_pair_is_linked_by_the_prior_and_by_exact_times(spark, tmp_path
     home = {"area": 60, "rooms_count": 3, "price": 2e5}
     listing = home | {"building_type": "HOUSE", "is_rent": False, "last_seen": 0, "energy_consumption": "B", "ges": "C"}
     messages = [
-        {"topic": topic, "partition_id": 0, "msg_offset": number, "sent_at": time, "payload": json.dumps(members | {"city_insee_code": str(number)})}
+        {
+            "topic": topic,
+            "partition_id": 0,
+            "msg_offset": number,
+            "sent_at": time,
+            "payload": json.dumps(members | {"city_insee_code": str(number)}),
+        }
         for number, listed_at in enumerate([at(), at(1), at(days=-20), at(-1, days=-20)])
-        for topic, members, time in (("property-ads", listing, listed_at), ("dvf-property-ads", home | {"building_type": 2}, at()))
+        for topic, members, time in (
+            ("property-ads", listing, listed_at), ("dvf-property-ads", home | {"building_type": 2}, at())
+        )
     ]
     links = link_listings_to_sales(spark, write_tables(tmp_path, ad_messages=messages), limits=LinkLimits(max_days=20))
     assert dict(links.select("sale_offset", "link_basis").collect()) == {0: "prior", 2: "prior"}

@@ -105,7 +105,9 @@ def test_edits_and_packs_amount_to_the_rows_of_a_dictionary(spark, tmp_path, mon
     assert sorted(map(tuple, store.read(ADS, PRICES).collect())) == sorted(expected.items())
     assert [part.number for part in store.live_parts(ADS)] == [0, 9, 12, 13]
 
-    added, removed, kept = (set(map(tuple, rows.collect())) for rows in store.snapshot(ADS).changes_since(version, PRICES))
+    added, removed, kept = (
+        set(map(tuple, rows.collect())) for rows in store.snapshot(ADS).changes_since(version, PRICES)
+    )
     assert (added, removed) == (expected.items() - earlier.items(), earlier.items() - expected.items())
     assert kept == earlier.items() & expected.items()
     write_file(tmp_path, ADS, [{"ad_id": 99}])

@@ -14,7 +14,7 @@ from dwellflow.plans.spatial.comparables import comparable_ads
 from dwellflow.plans.spatial.outlines import ads_within_outlines
 from dwellflow.plans.spatial.portal_clusters import cross_portal_clusters
 from dwellflow.plans.spatial.smoothing import smooth_city_prices
-from tests.support import assert_same_rows, at, by_key, run_sql, write_tables
+from tests.support import assert_same_rows, at, by_key, count_inputs, run_sql, write_tables
 
 HOME = {"city_insee_code": "a", "building_type": 1, "is_rental": False, "price": 1e5, "area": 50.0}
 
@@ -54,18 +54,6 @@ def test_comparables_on_spots_crowded_with_different_areas(spark, as_if_large, t
     assert_same_rows(comparable_ads(spark, folder), run_sql(folder, plain_sql.COMPARABLE_ADS))
 
 
-def count_inputs(monkeypatch, module, function_name):
-    """From now on, note how many rows each call of the function is given."""
-    counts, function = [], getattr(module, function_name)
-
-    def counting(rows, *arguments):
-        counts.append(rows.count())
-        return function(rows, *arguments)
-
-    monkeypatch.setattr(module, function_name, counting)
-    return counts
-
-
 def within_two_metres(count):
     random = Random(count)
     return [{"latitude": 45 + random.uniform(0, 2e-5), "longitude": 1 + random.uniform(0, 2e-5)} for _ in range(count)]
@@ -92,7 +80,9 @@ def test_crowds_that_nearly_touch_are_not_compared_pair_by_pair(spark, tmp_path,
         {
             "doc_id": 2 * n + side,
             "source_id": "ab"[side],
-            "property_ad_data": offer | {"latitude": 45 + (n / 4_000 + 1.001 * side) / 1024, "area": 51 - n / 3_200 + 1.251 * side},
+            "property_ad_data": offer | {
+                "latitude": 45 + (n / 4_000 + 1.001 * side) / 1024, "area": 51 - n / 3_200 + 1.251 * side
+            },
         }
         for n in range(2_000)
         for side in (0, 1)
@@ -203,7 +193,9 @@ def test_city_centres_are_geometric_medians(spark, tmp_path):
 
 def test_a_centre_that_cannot_be_proven_is_not_returned(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("dwellflow.plans.spatial.centres._SECTORS_BY_PASS", (2,))
-    folder = write_tables(tmp_path, property_ads=numbered_homes(within_two_metres(300)), geo_cities=[{"city_insee_code": "a"}])
+    folder = write_tables(
+        tmp_path, property_ads=numbered_homes(within_two_metres(300)), geo_cities=[{"city_insee_code": "a"}]
+    )
     with pytest.raises(RuntimeError, match="proven"):
         city_centre_from_ads(spark, folder)
 
@@ -213,17 +205,28 @@ def square(west, south, side):
 
 
 def commune_list(number, **geometries):
-    features = [{"properties": {"code": code}, "geometry": {"type": kind, "coordinates": rings}} for code, (kind, rings) in geometries.items()]
+    features = [
+        {"properties": {"code": code}, "geometry": {"type": kind, "coordinates": rings}}
+        for code, (kind, rings) in geometries.items()
+    ]
     answer = {"request_kind": "communes", "http_status": 200, "response_body": json.dumps({"features": [7, *features]})}
     return answer | {"response_id": number, "fetched_at": at(number)}
 
 
 def test_outlines_with_holes_islands_edges_and_faults(spark, tmp_path, as_if_large):
     responses = [
-        commune_list(1, a=("Polygon", [square(50, 50, 1)]), b=("MultiPolygon", [[square(3, 3, 3)], [square(-9, -9, 0.01)]])),
+        commune_list(
+            1, a=("Polygon", [square(50, 50, 1)]), b=("MultiPolygon", [[square(3, 3, 3)], [square(-9, -9, 0.01)]])
+        ),
         commune_list(2, a=("Polygon", [square(1, 1, 3), square(2, 2, 0.5)]), c=("Point", [1, 1])),
         # Deliberately malformed outlines, made up for the test.
-        commune_list(3, a=("Polygon", [square(1, 1, 80)[:-1]]), b=("Polygon", [[[1, "x"]] * 4]), c=("Polygon", []), d=("Polygon", 5)),
+        commune_list(
+            3,
+            a=("Polygon", [square(1, 1, 80)[:-1]]),
+            b=("Polygon", [[[1, "x"]] * 4]),
+            c=("Polygon", []),
+            d=("Polygon", 5),
+        ),
     ]
     cases = [
         ("a", 1.5, 2.0, "a", "inside"),
@@ -236,7 +239,9 @@ def test_outlines_with_holes_islands_edges_and_faults(spark, tmp_path, as_if_lar
         ("a", 5.0, 4.0, "b", "outside"),
         ("c", 3.5, 3.5, "a,b", "no_outline"),
     ]
-    ads = numbered_homes({"city_insee_code": code, "longitude": x, "latitude": y} for code, x, y, *_ in [*cases, ("a", 0, 0)])
+    ads = numbered_homes(
+        {"city_insee_code": code, "longitude": x, "latitude": y} for code, x, y, *_ in [*cases, ("a", 0, 0)]
+    )
     placed = ads_within_outlines(spark, write_tables(tmp_path, property_ads=ads, register_responses=responses))
     assert [row[2:] for row in placed.orderBy("ad_id").collect()] == [case[3:] for case in cases]
 
