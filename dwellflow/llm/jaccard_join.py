@@ -49,14 +49,14 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``class_size``.
 
     Words are split at ASCII white space, with A-Z lower-cased. A document's set is its distinct runs of
-    `shingle_words` words, or the whole text if it has fewer. Two documents are linked if the Jaccard similarity of their
-    sets is at least `threshold`, and ``component_id`` is the least id that links lead to. Shingles are compared by
-    their 64-bit hashes.
+    `shingle_words` words, or the whole text if it has fewer. Two documents are linked if the Jaccard similarity of
+    their sets is at least `threshold`, and ``component_id`` is the least id that links lead to. Shingles are compared
+    by their 64-bit hashes.
 
     A null, empty or blank text has no shingles and is alone in its class. Repeated rows are in one class. A row with
     a null id is linked like any other, and a class of only such rows has a null ``component_id``.
     """
-    return _SelfJoin(docs, shingle_words, threshold).classes().select("doc_id", "n_shingles", "component_id", "class_size")
+    return _SelfJoin(docs, shingle_words, threshold).classes().drop("text_key", "is_first")
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -74,7 +74,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     verdicts = shared.groupBy(F.struct("doc_id", "text_key").alias("key")).agg(
         F.count("*").alias("n_rows"), F.bool_or("is_first").alias("is_first")
     )
-    key, name = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_key().alias("text_key")), unused_name(docs, "verdict")
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_key().alias("text_key"))
+    name = unused_name(docs, "verdict")
     judged, verdict = look_up(docs, key, verdicts.withColumn("identity", F.col("key")), name), F.col(name)
     kept = judged.where(verdict.isNull() | verdict.is_first & (verdict.n_rows == 1))
     if not verdicts.where("is_first AND n_rows > 1").isEmpty():
@@ -98,7 +99,8 @@ class _SelfJoin:
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
         ship_library(docs.sparkSession)
-        self._docs = docs.select(F.col("doc_id").cast("bigint"), text_key().alias("text_key"), whole_text().alias("text"))
+        doc_id = F.col("doc_id").cast("bigint")
+        self._docs = docs.select(doc_id, text_key().alias("text_key"), whole_text().alias("text"))
         self._measure = _Measure(shingle_words, Fraction(threshold).limit_denominator(10_000))
 
     def classes(self) -> DataFrame:
@@ -137,12 +139,12 @@ class _SelfJoin:
 
     @cached_property
     def _sets(self) -> DataFrame:
-        """The distinct sets that are not empty, numbered, each with its sketch and its first row."""
+        """The distinct sets that are not empty, numbered, each with its first row."""
         first = F.min(F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "text_key"))
         return materialize(
             self._summaries.where("n_shingles > 0")
             .groupBy("tag", "proof", "n_shingles")
-            .agg(F.count("*").alias("n_rows"), first.alias("first"), F.first("sketch").alias("sketch"))
+            .agg(F.count("*").alias("n_rows"), first.alias("first"))
             .withColumn("node", F.monotonically_increasing_id())
         )
 
@@ -175,12 +177,14 @@ class _SelfJoin:
             .where("is_common OR holders > 1")
             .selectExpr("if(is_common, spread ^ tag, spread) AS key", "tag")
         )
-        buckets = shared.groupBy("key").agg(F.min("tag").alias("leader"), F.max("tag").alias("last"), F.count("*").alias("n_rows"))
+        buckets = shared.groupBy("key").agg(
+            F.min("tag").alias("leader"), F.max("tag").alias("last"), F.count("*").alias("n_rows")
+        )
         led = look_up(shared, F.col("key"), buckets.where("leader < last").drop("last"), "bucket")
         members = led.where("bucket IS NOT NULL").select("bucket.leader", "tag").distinct()
         sizes = self._sets.select("tag", "node", (F.col("n_shingles") + _MEMBER_OVERHEAD_SHINGLES).alias("load"))
         members = materialize(members.join(sizes, "tag").drop("tag"))
-        groups = members.groupBy(F.col("leader").alias("key")).agg(F.count("*").alias("n_rows"), _chunks().alias("chunks"))
+        groups = members.groupBy("leader").agg(F.count("*"), _chunks()).toDF("key", "n_rows", "chunks")
         chunked = look_up(members, F.col("leader"), groups.where("chunks > 1"), "group")
         return chunked.select("leader", "node", "load", F.coalesce("group.chunks", F.lit(1)).alias("chunks"))
 
@@ -193,13 +197,11 @@ class _SelfJoin:
     def _links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         """The links in the tiles; if `spanning`, only enough of them to connect what all would connect."""
         member = ["node", "component", "chunk", "n_shingles", "sketch"]
-        sketched = tiles.join(self._sets.select("node", "n_shingles", "sketch", "first.text_key"), "node")
-        gathered = _gather(sketched, *_TILE, *member, "text_key")
+        named = materialize(tiles.join(self._sets.select("node", "n_shingles", "first.text_key"), "node"))
+        gathered = _gather(_fetch(named, self._summaries, "sketch"), *_TILE, *member, "text_key")
         fields = gathered.schema["members"].dataType.elementType
         plausible = materialize(gathered.mapInArrow(partial(_plausible_members, self._measure), fields))
-        wanted = as_lookup(plausible.select("text_key").distinct())
-        texts = self._docs.join(wanted, "text_key", "left_semi").select("text_key", "text").dropDuplicates(["text_key"])
-        compared = _gather(plausible.join(texts, "text_key"), *member, "text").mapInArrow(
+        compared = _gather(_fetch(plausible, self._docs, "text"), *member, "text").mapInArrow(
             partial(_verified_links, self._measure, spanning), "one bigint, other bigint, similarity double"
         )
         return materialize(compared.distinct())
@@ -226,22 +228,25 @@ def _mark_main_class(members: DataFrame) -> DataFrame:
 
 def _covering_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which every two members of a group meet, unless both are of its main class."""
-    groups = members.groupBy(F.col("leader").alias("key")).agg(
-        F.count("*").alias("n_rows"), _chunks(~F.col("is_main")).alias("outer"), _chunks(F.col("is_main")).alias("inner")
-    )
+    counts = members.groupBy("leader").agg(F.count("*"), _chunks(~F.col("is_main")), _chunks(F.col("is_main")))
+    groups = counts.toDF("key", "n_rows", "outer", "inner")
     draw = "xxhash64(leader, node)"
     return (
         look_up(members, F.col("leader"), groups, "group")
         .where("group.outer > 0")
         .withColumn("chunk", F.expr(f"if(is_main, group.outer + pmod({draw}, group.inner), pmod({draw}, group.outer))"))
         .withColumn("partner", F.expr("explode(sequence(0, group.outer + if(is_main, 0, group.inner) - 1))"))
-        .selectExpr(
-            "leader", "node", "component", "chunk", "least(chunk, partner) AS row_chunk",
-            "greatest(chunk, partner) AS column_chunk",
-        )
+        .withColumns({"row_chunk": F.least("chunk", "partner"), "column_chunk": F.greatest("chunk", "partner")})
+        .select(*_TILE, "node", "component", "chunk")
     )
 
 
+def _fetch(members: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Add a bulky column of the members' rows. Other rows are dropped first, and copies before the shuffle."""
+    wanted = rows.join(as_lookup(members.select("text_key").distinct()), "text_key", "left_semi")
+    return members.join(wanted.select("text_key", column).dropDuplicates(["text_key"]), "text_key")
+
+
 def _gather(members: DataFrame, *fields: str) -> DataFrame:
     gathered = members.groupBy(*_TILE).agg(F.collect_list(F.struct(*fields)).alias("members"))
     return gathered.where(F.size("members") > 1).selectExpr("row_chunk = column_chunk AS is_diagonal", "members")
@@ -352,4 +357,5 @@ def _verified_links(measure: _Measure, spanning: bool, batches: Iterable[pa.Reco
                 ends = nodes[others[linked]]
                 found.append((np.minimum(ends, nodes[one]), np.maximum(ends, nodes[one]), (shared / union)[linked]))
             if found:
-                yield pa.record_batch(list(map(np.concatenate, zip(*found, strict=True))), ["one", "other", "similarity"])
+                columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
+                yield pa.record_batch(columns, ["one", "other", "similarity"])
