@@ -19,23 +19,25 @@ from dwellflow.operators.sizing import broadcast_if_fits
 EDGES_IN_MEMORY = 2_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edge_count: int | None = None) -> DataFrame:
     """Label every node of the undirected bigint `edges` (``one``, ``other``).
 
-    Returns ``node`` and ``component``, which is the id of some node of the same component.
+    Returns ``node`` and ``component``, which is the id of some node of the same component. Once the edges are
+    known to be as few as one task holds in memory, at first by `edge_count`, one last pass takes them all.
     """
     passes = []
     while True:
+        is_last = edge_count is not None and edge_count < EDGES_IN_MEMORY
+        dealt = edges.repartition(1) if is_last else edges.hint("rebalance", "one")
         merged = (
-            edges.selectExpr("one", "other", *[f"xxhash64({len(passes)}, {end})" for end in ("one", "other")])
-            .hint("rebalance", "one")
+            dealt.selectExpr("one", "other", *[f"xxhash64({len(passes)}, {end})" for end in ("one", "other")])
             .mapInArrow(_local_merger(EDGES_IN_MEMORY), "node bigint, component bigint")
             .groupBy("node")
             .agg(F.expr("sort_array(collect_set(component)) AS sets"))
         )
-        memberships, figures = measure(merged, ties="count_if(size(sets) > 1)")
+        memberships, figures = measure(merged, ties="sum(size(sets) - 1)")
         passes.append((memberships.selectExpr("node", "sets[0] AS component"), figures["bytes"]))
-        if not figures["ties"]:
+        if not (edge_count := figures["ties"]):
             break
         edges = memberships.selectExpr("sets[0] AS one", "explode(slice(sets, 2, size(sets))) AS other").distinct()
 
