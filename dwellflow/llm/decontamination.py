@@ -29,6 +29,8 @@ _VERIFIED_WINDOWS = 4096
 # A shingle is a hash with its weight in the lowest bits.
 _WEIGHT_BITS = 9
 _SLOT_BITS = 21
+# The weightless word that fills up a window which is longer than its text.
+_FILLER = 0
 
 # A length, the starts of windows of that length, and the passage to compare each with.
 _Windows = tuple[int, np.ndarray, np.ndarray]
@@ -56,8 +58,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     more than `PASSAGE_WORDS` words is searched as passages of that length which overlap by half.
 
     Returns ``doc_id``, ``item_id``, ``similarity``, ``first_word`` and ``n_words``; of equally good windows the first
-    counts. Null, empty and wordless texts or items match nothing, nor does a text shorter than the item. Repeated
-    documents are each reported, and repeated items once.
+    counts. Null, empty and wordless texts or items match nothing. A text that is shorter than an item, but at least
+    half as long, is compared with it whole. Repeated documents are each reported, and repeated items once.
     """
     found = (docs.select("doc_id", F.inline(hits)) for hits in _hits_by_block(benchmark, settings))
     return reduce(DataFrame.unionByName, found)
@@ -81,6 +83,7 @@ class WordWeights:
     """Inverse document frequencies among the benchmark's passages, as whole numbers from 1 to `MOST_WEIGHT`."""
 
     def __init__(self, common_words: dict[int, int]):
+        common_words = common_words | {_FILLER: 0}
         hashes = np.array(list(common_words), np.int64).view(np.uint64)
         order = np.argsort(hashes)
         self._hashes, self._weights = hashes[order], np.array(list(common_words.values()), np.uint8)[order]
@@ -93,8 +96,6 @@ class WordWeights:
         return cls(dict(counts.where(weight < MOST_WEIGHT).select("word", F.greatest(weight - 1, F.lit(1))).collect()))
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self._hashes):
-            return np.full(len(hashes), MOST_WEIGHT, np.uint8)
         nearest = np.searchsorted(self._hashes[:-1], hashes)
         return np.where(self._hashes[nearest] == hashes, self._weights[nearest], np.uint8(MOST_WEIGHT))
 
@@ -111,7 +112,7 @@ class PassageSearch:
 
     def hits(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of the items in it with their best windows."""
-        words = plain_words(texts)
+        words = _filled_up(plain_words(texts))
         is_known = self._known_shingles[_slots(window_hashes(words, self._settings.shingle_words)[0])]
         known_before = offsets_of(is_known)
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -174,8 +175,10 @@ class PassageSearch:
             for size, (passages, index) in self._indexes.items():
                 windows, near = index.search(np.concatenate(fingerprints[size]))
                 starts = first + windows
-                is_within_text = starts + size <= words.offsets[np.searchsorted(words.offsets, starts, "right")]
-                yield size, starts[is_within_text], passages[near[is_within_text]]
+                following = np.searchsorted(words.offsets, starts, "right")
+                is_window = starts + size <= words.offsets[following]
+                is_window &= (weights[starts + size - 1] > 0) | (starts == words.offsets[following - 1])
+                yield size, starts[is_window], passages[near[is_window]]
 
     def _promising(self, candidates: Iterable[_Windows], known_before: np.ndarray) -> Iterator[_Windows]:
         """Settle the candidates that have too few shingles of any passage to be similar enough to their own."""
@@ -191,15 +194,23 @@ class PassageSearch:
         return (_distinct_weight(one) + _distinct_weight(other) - union) / union
 
     def _shingles(self, words: np.ndarray) -> np.ndarray:
-        """A shingle weighs as much as its words together."""
+        """A shingle weighs as much as its words together, and nothing if it runs into the filler."""
         rows, size = words.shape
         width = min(size, self._settings.shingle_words)
         hashes, _ = window_hashes(Ragged(words.reshape(-1), np.arange(rows + 1) * size), width)
         weights, count = self._weights.of(words.reshape(-1)).reshape(words.shape).astype(np.uint64), size - width + 1
-        summed = sum(weights[:, shift : shift + count] for shift in range(width))
+        summed = sum(weights[:, shift : shift + count] for shift in range(width)) * (weights[:, width - 1 :] > 0)
         return hashes.reshape(words.shape)[:, :count] << _WEIGHT_BITS | summed
 
 
+def _filled_up(words: Ragged) -> Ragged:
+    """Lengthen short texts, so that each is also a window for the passages that are up to twice as long."""
+    missing = np.clip(PASSAGE_WORDS - words.sizes, 0, words.sizes)
+    return Ragged(
+        np.insert(words.values, words.offsets[1:].repeat(missing), _FILLER), offsets_of(words.sizes + missing)
+    )
+
+
 def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> (64 - _SLOT_BITS)).view(np.int64)
 

@@ -81,6 +81,13 @@ def test_edited_copies_have_their_exact_similarity(spark):
     assert found <= expected.keys() and len(found) >= 0.97 * len(expected)
 
 
+def test_a_text_that_lacks_a_few_words_of_an_item_is_compared_whole(spark):
+    words = ITEMS[2].split()
+    docs = documents(spark, [" ".join(words[2:]), " ".join(words[:20] + words[21:]), " ".join(words[:15])])
+    found = find_leaks(docs, benchmark(spark, ITEMS[2:3])).select("doc_id", "similarity")
+    assert dict(found.collect()) == pytest.approx({0: 36 / 38, 1: 35 / 40})
+
+
 def test_a_shared_template_is_no_leak_and_blocks_change_nothing(spark):
     template = prose(7, 24)
     items = [f"{template} {prose(seed, 8)}" for seed in range(100, 140)]
