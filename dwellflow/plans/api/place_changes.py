@@ -164,7 +164,7 @@ def _play_in_slices(renames: DataFrame, is_one_slice: bool) -> DataFrame:
     """Replace the guesses by the truth.
 
     All slices of time are played at once from their guesses, and each then takes over what the slices before it have
-    found. Every round settles one more slice at least. A few rounds usually settle all, since a run of renames soon
+    found. Every pass settles one more slice at least. A few passes usually settle all, since a run of renames soon
     ends in the same state however it was begun.
     """
     ship_library(renames.sparkSession)

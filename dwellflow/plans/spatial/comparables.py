@@ -164,7 +164,7 @@ def _closest(candidates: DataFrame) -> DataFrame:
 def _descend(searches: DataFrame, shelves: DataFrame) -> DataFrame:
     """The five best candidates of each site in crowded places, by branch and bound.
 
-    Each round shows the sites the smallest unseen ids of every box that they are still in. The rest of a box is then
+    Each pass shows the sites the smallest unseen ids of every box that they are still in. The rest of a box is then
     cut into smaller ones, for the sites to which it may yet offer something better than their ``fifth``.
     """
     fifth = f"struct(int(reach) + 1 AS metres, {2**63 - 1}L AS ad_id) AS fifth"

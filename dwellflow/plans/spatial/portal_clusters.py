@@ -120,7 +120,7 @@ def _links_across(offers: DataFrame) -> DataFrame:
 
     If one side is small, all offers are compared. If the boxes are wholly within the tolerances, everyone is linked to
     one offer. If each side is one component and a trial links them, nothing more is needed. Otherwise both sides are
-    sliced along a figure that is still in doubt, and the slices are paired in the next round.
+    sliced along a figure that is still in doubt, and the slices are paired in the next pass.
     """
     outlines = []
     for side in "ab":

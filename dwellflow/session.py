@@ -5,7 +5,9 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from io import BytesIO
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
+from weakref import WeakSet
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -35,6 +37,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHIPPING, _SHIPPED_TO = Lock(), WeakSet()
+
 
 def open_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. The jobs give the same results in any other session."""
@@ -63,15 +67,17 @@ def new_work_folder(spark: SparkSession) -> str:
 
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library, once per application. An archive given to ``--py-files`` is there already."""
-    package = Path(__file__).parent
-    archive_path = f"{checkpoint_folder(spark)}/{package.name}-sources.zip"
-    if not package.is_dir() or files.exists(spark, archive_path):
-        return
-    with ZipFile(content := BytesIO(), "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    files.create(spark, archive_path, content.getvalue())
-    spark.sparkContext.addPyFile(archive_path)
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _SHIPPING:
+        if not package.is_dir() or context in _SHIPPED_TO:
+            return
+        with ZipFile(content := BytesIO(), "w", strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        archive_path = f"{checkpoint_folder(spark)}/{package.name}-{uuid4().hex}.zip"
+        files.create(spark, archive_path, content.getvalue())
+        context.addPyFile(archive_path)
+        _SHIPPED_TO.add(context)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
