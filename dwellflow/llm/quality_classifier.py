@@ -18,6 +18,9 @@ from dwellflow.llm.text_statistics import STATISTICS, text_statistics
 from dwellflow.operators.lineage import measure
 from dwellflow.session import ship_library
 
+# A partition's sums take megabytes however few its rows are, so it gets about this many.
+SUMMED_ROWS = 100_000
+
 _PER_WORD = ("n_repeat_words", "n_distinct_words", "n_top_word", "n_lines")
 _PER_CHARACTER = ("n_words", "n_symbols", "n_capitals", "n_digits", "n_stops", "n_marks")
 _DIMENSIONS = len(STATISTICS)
@@ -78,7 +81,7 @@ class QualityClassifier:
         )
         features = FourierFeatures(np.array(figures["means"]), np.array(figures["deviations"]), settings)
         centred = examples.withColumn("label", F.col("label") - figures["share"])
-        equations = _normal_equations(centred, features, settings)
+        equations = _normal_equations(centred.repartition(1 + figures["rows"] // SUMMED_ROWS), features, settings)
         without_fold = np.array([_solve(equations.sum(axis=0) - own, settings.ridge) for own in equations])
         bins = _score_histogram(examples, features, without_fold) if figures["rows"] else ([0.0], [0.5], [1])
         return cls(features, _solve(equations.sum(axis=0), settings.ridge), *map(np.array, isotonic_knots(*bins)))
@@ -135,7 +138,7 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures, settings:
     Every partition sums its own rows, and the partitions' sums are added up in a tree.
     """
     shape = (settings.folds, features.count, features.count + 1)
-    sums = examples.hint("rebalance").mapInArrow(partial(_partition_sums, features, shape), "sums binary")
+    sums = examples.mapInArrow(partial(_partition_sums, features, shape), "sums binary")
     tables = sums.rdd.map(lambda row: np.frombuffer(row.sums).reshape(shape))
     return np.zeros(shape) + tables.treeAggregate(0.0, np.add, np.add, depth=3)
 

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from dwellflow.llm.byte_network import ByteNetwork
 from dwellflow.llm.language_id import LanguageIdentifier, NetworkSettings, _sample_windows
@@ -39,7 +38,8 @@ def test_held_out_languages(spark, sample_dir):
 
 
 def test_the_whole_text_decides_its_language(spark):
-    rows = [(n, prose(n, 90), "xx", "a") for n in range(90)] + [(-n, prose(n, 90, GREEK), "el", "a") for n in range(1, 30)]
+    rows = [(n, prose(n, 90), "xx", "a") for n in range(90)]
+    rows += [(-n, prose(n, 90, GREEK), "el", "a") for n in range(1, 30)]
     labelled = with_clashing_columns(documents(spark, [*rows, (None, None, "yy", None), (7, "abc", None, None)]))
     languages, sample = _sample_windows(labelled, QUICK)
     assert languages == ("el", "xx") and len(sample) <= 300 and 0.4 < np.mean(sample["label"]) < 0.6
@@ -65,19 +65,25 @@ def test_fourier_features_approach_the_gaussian_kernel():
 
 
 def test_isotonic_regression_pools_what_falls():
-    assert isotonic_knots([1, 2, 3, 4, 5], [0.1, 0.5, 0.75, 0.25, 0.9], [1, 1, 1, 3, 1]) == ([1, 2, 4, 5], [0.1, 0.4, 0.4, 0.9])
+    knots = isotonic_knots([1, 2, 3, 4, 5], [0.1, 0.5, 0.75, 0.25, 0.9], [1, 1, 1, 3, 1])
+    assert knots == ([1, 2, 4, 5], [0.1, 0.4, 0.4, 0.9])
 
 
 def test_held_out_quality(spark, sample_dir):
     scored = quality_scores(spark, sample_dir).join(read(spark, sample_dir, "labels"), "doc_id").where("held_out")
-    accuracy, brier, variance = scored.selectExpr("avg(int(predicted = quality))", "avg(pow(score - quality, 2))", "var_pop(quality)").first()
+    accuracy, brier, variance = scored.selectExpr(
+        "avg(int(predicted = quality))", "avg(pow(score - quality, 2))", "var_pop(quality)"
+    ).first()
     assert accuracy >= 0.93 and brier < 0.5 * variance
 
 
-def test_quality_need_not_be_linear_and_partitions_do_not_matter(spark):
+def test_quality_need_not_be_linear_and_partitions_do_not_matter(spark, monkeypatch):
     lengths = [(8, 90, 1000)[index % 3] + index % 7 for index in range(150)]
-    texts, marks = [prose(*each) for each in enumerate(lengths)], labels(spark, [(at, int(at % 3 == 1)) for at in range(120)])
-    one, many = (QualityClassifier.fit(documents(spark, texts, partitions), marks) for partitions in (1, 6))
+    texts = [prose(*each) for each in enumerate(lengths)]
+    marks = labels(spark, [(at, int(at % 3 == 1)) for at in range(120)])
+    one = QualityClassifier.fit(documents(spark, texts, partitions=1), marks)
+    monkeypatch.setattr("dwellflow.llm.quality_classifier.SUMMED_ROWS", 15)
+    many = QualityClassifier.fit(documents(spark, texts, partitions=6), marks)
     assert one.coefficients == pytest.approx(many.coefficients, abs=1e-6)
     for doc_id, score in one.predict(documents(spark, texts).where("doc_id >= 120")).collect():
         assert round(score) == (doc_id % 3 == 1)
