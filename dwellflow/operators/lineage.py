@@ -15,6 +15,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Materialize the rows and free the disk of their shuffles now, not at some later garbage collection."""
+    stored = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Materialize the rows, and take figures in the same pass: ``rows``, ``bytes`` and the named SQL aggregates."""
     observation = Observation()

@@ -1,6 +1,6 @@
 """The few file-system calls that jobs need, through Hadoop so that any storage scheme works.
 
-PySpark has no API for these, so this is the one module that talks to the JVM directly.
+PySpark has no API for these, so this module talks to the JVM directly.
 """
 
 from functools import cache
