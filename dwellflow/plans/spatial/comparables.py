@@ -22,8 +22,8 @@ from dwellflow.sources.warehouse import Warehouse
 COMPARABLES = 5
 COMPARABLE_RADIUS_M = 2_000
 COMPARABLE_AREA_RATIO = 1.25
-# With more searches than this, a cube is crowded.
-CROWDED_SITES = 300
+# With more searches than this, a cube is crowded: descending into it is then cheaper than pairing all that is in it.
+CROWDED_SITES = 1_000
 
 # A search uses the smallest of these cubes, in metres, whose side is at least twice its reach.
 _CUBE_SIDES = (16, 64, 256, 1_024, 4_096)
@@ -31,8 +31,10 @@ _CUBE_SIDES = (16, 64, 256, 1_024, 4_096)
 _PATCHES_PER_DEGREE, _PATCH_M = 100_000, 1.6
 # Which patches ahead and behind on the curve are looked at. The far ones serve where every patch is filled.
 _CURVE_STEPS = (1, 2, 3, 4, 16, 32, 48)
-# How many offers a box of a crowded cube shows at once, into about how many boxes it is cut, and along what.
-_HEAD_SIZE, _SPLIT_WAYS, _SPLIT_FIGURES = 8, 40, ("latitude", "longitude", "area")
+# A box of a crowded cube shows a few of its offers, or all if it is small.
+_HEAD_SIZE, _SHOWN_WHOLE = COMPARABLES, 32
+# Into about how many boxes the rest is cut, and along what.
+_SPLIT_WAYS, _SPLIT_FIGURES = 40, ("latitude", "longitude", "area")
 
 _KIND = ["building_type", "is_rental"]
 _SITE = [*_KIND, "latitude", "longitude", "area"]
@@ -178,10 +180,10 @@ def _descend(searches: DataFrame, shelves: DataFrame) -> DataFrame:
         visits = _promising(visits.where(_fits("min_area", "max_area")), "head[0].ad_id")
         shown = _candidates(visits.selectExpr(*probes.columns, "inline(head)"), "fifth")
         better = shown.where("struct(metres, ad_id) <= fifth").drop("fifth")
-        best = materialize(_closest(better if best is None else better.unionByName(best.drop("rank"))))
+        best, figures = measure(_closest(better if best is None else better.unionByName(best.drop("rank"))))
 
         fifths = best.where(f"rank = {COMPARABLES}").selectExpr("site_id", "struct(metres, ad_id) AS found")
-        updated = visits.where(f"size > {_HEAD_SIZE}").join(as_lookup(fifths), "site_id", "left")
+        updated = visits.where("size > size(head)").join(broadcast_if_fits(fifths, figures["bytes"]), "site_id", "left")
         still_open = _promising(updated.withColumn("fifth", F.least("fifth", "found")), _LAST_SHOWN_ID)
         probes, figures = measure(still_open.withColumn("parent", F.col("box")).select(*probes.columns))
         if not figures["rows"]:
@@ -195,12 +197,13 @@ def _boxes(members: DataFrame) -> DataFrame:
     extent = [F.expr(f"{end}({sql}) AS {end}_{name}") for name, sql in figures.items() for end in ("min", "max")]
     heads = (
         members.withColumn("turn", F.row_number().over(Window.partitionBy("box").orderBy("ad_id")))
-        .where(f"turn <= {_HEAD_SIZE}")
+        .where(f"turn <= {_SHOWN_WHOLE}")
         .groupBy("box")
         .agg(F.expr("sort_array(collect_list(struct(ad_id, point, area, unit_price))) AS head"))
     )
     outlines = members.groupBy("box").agg(F.min("parent").alias("parent"), F.count("*").alias("size"), *extent)
-    return outlines.join(heads, "box")
+    head = F.expr(f"if(size <= {_SHOWN_WHOLE}, head, slice(head, 1, {_HEAD_SIZE}))")
+    return outlines.join(heads, "box").withColumn("head", head)
 
 
 def _promising(visits: DataFrame, least_id: str) -> DataFrame:
