@@ -9,7 +9,7 @@ from dwellflow.plans.api.changes import CALLED_ADS, CALLED_REPORTS, CallDesk, Ca
 from dwellflow.plans.api.place_changes import PLACE_OUTCOME_TABLE, PLACE_TABLES, apply_place_calls
 from dwellflow.plans.api.validation import INVALID, KEY_CLASH, NOT_FOUND
 from dwellflow.session import concurrently
-from dwellflow.sources.schemas import AD_TABLE, REPORT_TABLE, REQUEST_TABLE
+from dwellflow.sources.schemas import REQUEST_TABLE
 from dwellflow.sources.warehouse import Warehouse
 
 _HTTP_STATUS = f"""CASE outcome WHEN '{INVALID}' THEN 422 WHEN '{NOT_FOUND}' THEN 404 WHEN '{KEY_CLASH}' THEN 500
@@ -23,7 +23,8 @@ def answer_api_calls(spark: SparkSession, data_dir: str, output_dir: str | None
     ids. The three tables of outcomes keep the whole rows, and a later run keeps all earlier answers.
     """
     data = Warehouse(spark, data_dir)
-    target = Warehouse.for_output(spark, output_dir).starting_from(data, AD_TABLE, REPORT_TABLE, *PLACE_TABLES)
+    tables = [*CALLED_ADS.with_outcomes, *CALLED_REPORTS.with_outcomes, *PLACE_TABLES, PLACE_OUTCOME_TABLE]
+    target = Warehouse.for_output(spark, output_dir).starting_from(data, *tables)
     requests = data.read(REQUEST_TABLE)
 
     def answers(outcome_table: str, *shown: str) -> DataFrame:

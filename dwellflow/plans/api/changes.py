@@ -62,6 +62,11 @@ class CalledTable:
     reachable: str = "true"
     """Which of the stored rows a call can name."""
 
+    @property
+    def with_outcomes(self) -> tuple[str, str]:
+        """The table and its journal, which must go together to another folder lest calls be applied there again."""
+        return self.name, self.outcome_table
+
 
 def _derive_ad_figures(ads: DataFrame, refresh_unit_prices: bool = False) -> DataFrame:
     is_fresh = F.lit(refresh_unit_prices) | (F.col("last_change") == "created")
@@ -91,7 +96,7 @@ def apply_ad_requests(
     `refresh_unit_prices` is set. ``ad_call_outcomes`` tells each call why it was refused, or its ad and id.
     """
     data = Warehouse(spark, data_dir)
-    target = Warehouse.for_output(spark, output_dir).starting_from(data, AD_TABLE)
+    target = Warehouse.for_output(spark, output_dir).starting_from(data, *CALLED_ADS.with_outcomes)
     table = replace(CALLED_ADS, derive=partial(_derive_ad_figures, refresh_unit_prices=refresh_unit_prices))
     CallDesk(target, table).apply(data.read(REQUEST_TABLE))
     ads = with_class_scores(_stored_rows(target, table)).fillna({"last_change": "none"})
@@ -104,7 +109,7 @@ def apply_report_requests(spark: SparkSession, data_dir: str, output_dir: str |
     A call reaches only reports of its own kind. ``report_call_outcomes`` tells each call what became of it.
     """
     data = Warehouse(spark, data_dir)
-    target = Warehouse.for_output(spark, output_dir).starting_from(data, REPORT_TABLE)
+    target = Warehouse.for_output(spark, output_dir).starting_from(data, *CALLED_REPORTS.with_outcomes)
     CallDesk(target, CALLED_REPORTS).apply(data.read(REQUEST_TABLE))
     reports = _stored_rows(target, CALLED_REPORTS).fillna({"last_change": "none"})
     return reports.select(*reports.columns[: reports.columns.index("inserted_at") + 1], "last_change")

@@ -54,7 +54,7 @@ def apply_geography_requests(spark: SparkSession, data_dir: str, output_dir: str
     Nothing cascades and links are not checked. ``geography_call_outcomes`` tells each call what became of it.
     """
     data = Warehouse(spark, data_dir)
-    target = Warehouse.for_output(spark, output_dir).starting_from(data, *PLACE_TABLES)
+    target = Warehouse.for_output(spark, output_dir).starting_from(data, *PLACE_TABLES, PLACE_OUTCOME_TABLE)
     apply_place_calls(target, data.read(REQUEST_TABLE))
     return all_places(target).drop("geo_level")
 

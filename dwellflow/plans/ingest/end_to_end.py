@@ -13,7 +13,7 @@ from dwellflow.functions.times import moment, utc_now
 from dwellflow.operators.sizing import as_lookup
 from dwellflow.plans.api.changes import CALLED_ADS, ORIGINAL_ADS, CallDesk, CalledTable
 from dwellflow.plans.ingest.crawls import load_crawls
-from dwellflow.plans.ingest.register import publish_new_sales
+from dwellflow.plans.ingest.register import SENT_TABLE, publish_new_sales
 from dwellflow.plans.ingest.scheduling import run_scheduler
 from dwellflow.plans.market.summary import MARKET_SUMMARY, AdSummary
 from dwellflow.session import concurrently
@@ -103,7 +103,8 @@ class _Flow:
 
     def __init__(self, data: Warehouse, target: Warehouse, stream: StreamSettings):
         self.data, self._stream = data, replace(stream, interval=None)
-        self.store = target.starting_from(data, AD_TABLE, DOCUMENT_TABLE, MARK_TABLE, REPORT_TABLE, CITY_TABLE)
+        progress = [MARK_TABLE, SENT_TABLE, CYCLE_TABLE, REPORT_TABLE]
+        self.store = target.starting_from(data, *CALLED_ADS.with_outcomes, DOCUMENT_TABLE, CITY_TABLE, *progress)
 
     def run_cycle(self, responses: DataFrame, called: CalledTable | None, with_crawls: bool = True) -> DataFrame:
         started_at, store, topics = utc_now(), self.store, _topics(self.store, self._stream)

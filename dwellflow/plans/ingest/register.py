@@ -78,9 +78,16 @@ def publish_new_sales(
     journal = Journal(target, SENT_TABLE, ["response_id"], send, PRODUCER_REPORT_TABLE)
     answered = responses.where(f"request_kind = '{MUTATIONS}' AND http_status = 200").select("response_id", *_SECTION)
     unsent = journal.unseen(answered)
-    if target.has(SENT_TABLE):
-        responses = responses.join(as_lookup(unsent.select("harvest_id").distinct()), "harvest_id", "left_semi")
-    return journal.record(unsent.join(_listed_sections(responses, data), _SECTION, "left_semi").select("response_id"))
+    if not target.has(SENT_TABLE):
+        return journal.record(_reached(unsent, responses, data))
+    of_open_harvests = responses.join(as_lookup(unsent.select("harvest_id").distinct()), "harvest_id", "left_semi")
+    due, figures = measure(_reached(unsent, of_open_harvests, data))
+    return journal.record(due) if figures["rows"] else _cleaned_sales(responses.limit(0), ad_type_codes)
+
+
+def _reached(answers: DataFrame, responses: DataFrame, data: Warehouse) -> DataFrame:
+    """The ids of the answers to which the walk from the stored departments leads."""
+    return answers.join(_listed_sections(responses, data), _SECTION, "left_semi").select("response_id")
 
 
 def _cleaned_sales(reached: DataFrame, ad_type_codes: bool) -> DataFrame:

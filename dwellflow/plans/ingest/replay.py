@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dwellflow.functions import json_values as js
 from dwellflow.functions.times import utc_now
 from dwellflow.operators.ids import with_ids
-from dwellflow.operators.lineage import materialize
+from dwellflow.operators.lineage import materialize, measure
 from dwellflow.operators.message_rules import (
     ACCEPTED,
     MESSAGE_AD_COLUMNS,
@@ -83,9 +83,10 @@ def replay_rejected_messages(spark: SparkSession, data_dir: str, output_dir: str
 
     journal = Journal(target, REPLAY_TABLE, MESSAGE_KEY, store_ads, AD_TABLE)
     rejected = materialize(rejected_messages(judge_messages(message_log(data))).drop("route", "verdict"))
-    judged = materialize(judge_messages(journal.unseen(rejected), forms=REPAIRING_FORMS))
+    judged, figures = measure(judge_messages(journal.unseen(rejected), forms=REPAIRING_FORMS))
     recovered = accepted_ads(judged, utc_now()).select(*REJECT_COLUMNS, F.struct(*MESSAGE_AD_COLUMNS).alias("ad"))
-    journal.record(recovered.unionByName(rejected_messages(judged), allowMissingColumns=True))
+    if figures["rows"] or not target.has(REPLAY_TABLE):
+        journal.record(recovered.unionByName(rejected_messages(judged), allowMissingColumns=True))
     return target.read(REPLAY_TABLE).selectExpr(
         *MESSAGE_KEY,
         f"verdict = '{ACCEPTED}' AS is_recovered",

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from dwellflow.sources.parts import ADD
 from dwellflow.sources.warehouse import Warehouse
 
 
@@ -30,7 +31,7 @@ class Journal:
         """
         if not (last := self.store.last_write(self.table)):
             return inputs
-        if not self.store.holds(self.last_table, last.label):
+        if last.kind == ADD and not self.store.holds(self.last_table, last.label):
             self.carry_out(self.store.spark.read.parquet(last.path), last.label)
         seen = self.store.read(self.table, inputs.select(*self.key).schema).where(among)
         return inputs.join(seen, list(self.key), "left_anti")

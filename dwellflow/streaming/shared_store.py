@@ -26,7 +26,7 @@ def stream_shared_ad_store(
     Set `reach_new_ads` where callers learn new ids from ``ad_call_outcomes`` or the table and go on to use them.
     """
     data = Warehouse(spark, data_dir)
-    target = Warehouse.for_output(spark, output_dir).starting_from(data, AD_TABLE)
+    target = Warehouse.for_output(spark, output_dir).starting_from(data, *CALLED_ADS.with_outcomes)
     desk = CallDesk(target, CALLED_ADS if reach_new_ads else ORIGINAL_ADS)
 
     def apply_calls(batch: DataFrame, label: str) -> None:

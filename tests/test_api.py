@@ -123,6 +123,7 @@ def test_a_retry_in_place_does_not_post_the_same_calls_twice(spark, tmp_path):
     post = call(1, "POST", "property_ads", AD | {"publication_date": "2025-01-01"})
     folder = write_tables(tmp_path, api_requests=[post])
     assert [apply_ad_requests(spark, folder, folder).count() for _ in range(2)] == [1, 1]
+    assert apply_ad_requests(spark, folder, f"{folder}/elsewhere").count() == 1
 
     store = Warehouse(spark, folder)
     store.replace("api_requests", store.read("api_requests").replace(1, 2, "request_id"))
