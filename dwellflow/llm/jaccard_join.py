@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellflow.llm import parity_sketch
-from dwellflow.llm.frames import look_up, text_key, unused_name, whole_text
+from dwellflow.llm.frames import look_up, unused_name, whole_text
 from dwellflow.llm.ragged import Ragged, run_starts
 from dwellflow.llm.words import in_slices, shingle_sets, word_hashes
 from dwellflow.operators.components import connected_components
-from dwellflow.operators.lineage import materialize
-from dwellflow.operators.sizing import as_lookup
+from dwellflow.operators.lineage import materialize, measure
+from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
 from dwellflow.session import ship_library
 
 TILE_SHINGLES = 500_000
@@ -38,9 +38,10 @@ _MEMBER_OVERHEAD_SHINGLES = 350
 _COUNTED_SHINGLES = 4_000_000
 _LEAST_REPEATS = 3
 _REMEMBERED_SETS = 500_000
+_LABEL_BYTES = 24
 _TILE = ["leader", "row_chunk", "column_chunk"]
 _SUMMARIES = (
-    "doc_id bigint, text_key binary, n_shingles bigint, tag bigint, proof bigint, sketch binary, "
+    "doc_id bigint, row_key binary, n_shingles bigint, tag bigint, proof bigint, sketch binary, "
     "repeats array<struct<shingle: bigint, sets: bigint>>"
 )
 
@@ -56,7 +57,7 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float
     A null, empty or blank text has no shingles and is alone in its class. Repeated rows are in one class. A row with
     a null id is linked like any other, and a class of only such rows has a null ``component_id``.
     """
-    return _SelfJoin(docs, shingle_words, threshold).classes().drop("text_key", "is_first")
+    return _SelfJoin(docs, shingle_words, threshold).classes().drop("row_key", "is_first")
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -71,20 +72,25 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each class of `similarity_classes`, the one with the least id, with all its columns."""
     shared = _SelfJoin(docs, shingle_words, threshold).classes().where("class_size > 1")
-    verdicts = shared.groupBy(F.struct("doc_id", "text_key").alias("key")).agg(
-        F.count("*").alias("n_rows"), F.bool_or("is_first").alias("is_first")
+    verdicts, figures = measure(
+        shared.groupBy("row_key", "is_first").agg(F.count("*").alias("n_rows")),
+        repeated="count_if(is_first AND n_rows > 1)",
     )
-    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_key().alias("text_key"))
     name = unused_name(docs, "verdict")
-    judged, verdict = look_up(docs, key, verdicts.withColumn("identity", F.col("key")), name), F.col(name)
+    judged, verdict = look_up(docs, _row_key(), verdicts.withColumn("key", F.col("row_key")), name), F.col(name)
     kept = judged.where(verdict.isNull() | verdict.is_first & (verdict.n_rows == 1))
-    if not verdicts.where("is_first AND n_rows > 1").isEmpty():
+    if figures["repeated"]:
         kept = kept.unionByName(judged.where(verdict.is_first & (verdict.n_rows > 1)).dropDuplicates([name]))
     return kept.drop(name)
 
 
+def _row_key() -> Column:
+    """A 128-bit digest of id and text, by which a row is found again even if its id is null or not unique."""
+    return F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), whole_text())))
+
+
 @dataclass(frozen=True)
-class _Measure:
+class _Rule:
     shingle_words: int
     threshold: Fraction
 
@@ -99,48 +105,50 @@ class _SelfJoin:
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
         ship_library(docs.sparkSession)
-        doc_id = F.col("doc_id").cast("bigint")
-        self._docs = docs.select(doc_id, text_key().alias("text_key"), whole_text().alias("text"))
-        self._measure = _Measure(shingle_words, Fraction(threshold).limit_denominator(10_000))
+        self._docs = docs.select(
+            F.col("doc_id").cast("bigint"), _row_key().alias("row_key"), whole_text().alias("text")
+        )
+        self._rule = _Rule(shingle_words, Fraction(threshold).limit_denominator(10_000))
 
     def classes(self) -> DataFrame:
-        links = self._links(self._random_tiles(), spanning=True)
+        links, link_count = self._links(self._random_tiles(), spanning=True)
+        components = _components(links, link_count)
         large = self._members.where("chunks > 1")
         if not large.isEmpty():
-            labelled = _with_components(large, links)
-            links = links.unionByName(self._links(_covering_tiles(_mark_main_class(labelled)), spanning=True))
-        sets = materialize(_with_components(self._sets.select("node", "tag", "proof", "n_rows", "first"), links))
-        classes = sets.groupBy(F.col("component").alias("key")).agg(
-            F.count("*").alias("n_rows"), F.sum("n_rows").alias("size"), F.min("first").alias("first")
-        )
+            tiles = _covering_tiles(_mark_main_class(_with_components(large, components)))
+            missed, missed_count = self._links(tiles, spanning=True)
+            components = _components(links.union(missed), link_count + missed_count) if missed_count else components
+
+        sets = _with_components(self._sets, components, "component IS NOT NULL OR n_rows > 1")
+        classes = sets.groupBy("component").agg(F.count("*"), F.sum("n_rows"), F.min("first"))
+        classified = look_up(sets, F.col("component"), classes.toDF("key", "n_rows", "size", "first"), "class")
         digest = F.struct("tag", "proof")
-        shared = look_up(sets, F.col("component"), classes.where("size > 1"), "class").where("class IS NOT NULL")
-        table = shared.select(digest.alias("key"), "n_rows", "class.size", "class.first")
+        table = classified.select(digest.alias("key"), "n_rows", "class.size", "class.first")
         return look_up(self._summaries.drop("sketch", "repeats"), digest, table, "class").selectExpr(
             "doc_id",
-            "text_key",
+            "row_key",
             "n_shingles",
             "if(class IS NULL, doc_id, class.first.doc_id) AS component_id",
             "coalesce(class.size, 1) AS class_size",
-            "class IS NULL OR class.first.doc_id <=> doc_id AND class.first.text_key = text_key AS is_first",
+            "class IS NULL OR class.first.row_key = row_key AS is_first",
         )
 
     def pairs(self) -> DataFrame:
         members = self._members.withColumns({"component": F.col("node"), "is_main": F.lit(False)})
-        links = self._links(_covering_tiles(members), spanning=False)
+        links, _ = self._links(_covering_tiles(members), spanning=False)
         names = self._sets.select("node", "first.doc_id")
-        named = links.join(names.toDF("one", "one_id"), "one").join(names.toDF("other", "other_id"), "other")
+        named = links.distinct().join(names.toDF("one", "one_id"), "one").join(names.toDF("other", "other_id"), "other")
         ordered = named.select(F.sort_array(F.array("one_id", "other_id")).alias("ids"), "similarity")
         return ordered.selectExpr("ids[0] AS doc_id", "ids[1] AS other_id", "similarity")
 
     @cached_property
     def _summaries(self) -> DataFrame:
-        return materialize(self._docs.mapInArrow(partial(_summarise, self._measure), _SUMMARIES))
+        return materialize(self._docs.mapInArrow(partial(_summarise, self._rule), _SUMMARIES))
 
     @cached_property
     def _sets(self) -> DataFrame:
         """The distinct sets that are not empty, numbered, each with its first row."""
-        first = F.min(F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "text_key"))
+        first = F.min(F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "row_key"))
         return materialize(
             self._summaries.where("n_shingles > 0")
             .groupBy("tag", "proof", "n_shingles")
@@ -149,15 +157,17 @@ class _SelfJoin:
         )
 
     def _tiers(self) -> Broadcast:
+        """The tiers of the most widespread shingles, from the repeats that all tasks have seen."""
         counts = self._summaries.select(F.inline("repeats")).groupBy("shingle").agg(F.sum("sets").alias("sets"))
-        levels = materialize(counts.select("shingle", F.floor(4 * F.log2("sets")).alias("level")))
-        room, least_level = TIERED_SHINGLES, 0
-        for least_level, count in sorted(levels.groupBy("level").count().collect(), reverse=True):
-            if (room := room - count) <= 0:
-                break
-        widest = levels.where(F.col("level") >= least_level).orderBy(F.desc("level")).limit(TIERED_SHINGLES).toArrow()
-        tiers = parity_sketch.Tiers(widest["shingle"].to_numpy().view(np.uint64), 1 + widest["level"].to_numpy() // 14)
-        return self._docs.sparkSession.sparkContext.broadcast(tiers)
+        tiered, figures = measure(
+            counts.select("shingle", F.ceil(F.log10("sets")).alias("tier")),
+            from_tier=f"array({', '.join(f'count_if(tier >= {tier})' for tier in range(parity_sketch.TIERS))})",
+        )
+        # Only the tier that overfills the table has to be cut, so that the lower ones need not be sorted.
+        last_tier = sum(count > TIERED_SHINGLES for count in figures["from_tier"]) - 1
+        widest = tiered.where(f"tier > {last_tier}").union(tiered.where(f"tier = {last_tier}").limit(TIERED_SHINGLES))
+        shingles, tiers = (column.to_numpy() for column in widest.toArrow().columns)
+        return self._docs.sparkSession.sparkContext.broadcast(parity_sketch.Tiers(shingles.view(np.uint64), tiers))
 
     @cached_property
     def _members(self) -> DataFrame:
@@ -168,7 +178,7 @@ class _SelfJoin:
         ever aggregated.
         """
         keys = self._docs.select("text").mapInArrow(
-            partial(_keys, self._measure, self._tiers()), "key bigint, tag bigint, is_common boolean"
+            partial(_keys, self._rule, self._tiers()), "key bigint, tag bigint, is_common boolean"
         )
         holders = F.count("*").over(Window.partitionBy("spread"))
         shared = materialize(
@@ -181,45 +191,53 @@ class _SelfJoin:
             F.min("tag").alias("leader"), F.max("tag").alias("last"), F.count("*").alias("n_rows")
         )
         led = look_up(shared, F.col("key"), buckets.where("leader < last").drop("last"), "bucket")
-        members = led.where("bucket IS NOT NULL").select("bucket.leader", "tag").distinct()
-        sizes = self._sets.select("tag", "node", (F.col("n_shingles") + _MEMBER_OVERHEAD_SHINGLES).alias("load"))
-        members = materialize(members.join(sizes, "tag").drop("tag"))
+        memberships = led.where("bucket IS NOT NULL").select("bucket.leader", "tag").distinct()
+        members = materialize(
+            memberships.join(self._sets, "tag").select("leader", "node", "n_shingles", "first.row_key")
+        )
         groups = members.groupBy("leader").agg(F.count("*"), _chunks()).toDF("key", "n_rows", "chunks")
         chunked = look_up(members, F.col("leader"), groups.where("chunks > 1"), "group")
-        return chunked.select("leader", "node", "load", F.coalesce("group.chunks", F.lit(1)).alias("chunks"))
+        return chunked.select(*members.columns, F.coalesce("group.chunks", F.lit(1)).alias("chunks"))
 
     def _random_tiles(self) -> DataFrame:
         """A small group is one tile. A member of a large one is in two random tiles, which ties these together."""
         draws = [F.pmod(F.xxhash64("leader", "node", F.lit(draw)), 2 * F.col("chunks") - 1) for draw in range(2)]
-        chunked = self._members.select("leader", "node", F.explode(F.array_distinct(F.array(*draws))).alias("chunk"))
+        chunked = self._members.withColumn("chunk", F.explode(F.array_distinct(F.array(*draws))))
         return chunked.selectExpr("*", "chunk AS row_chunk", "chunk AS column_chunk", "node AS component")
 
-    def _links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
-        """The links in the tiles; if `spanning`, only enough of them to connect what all would connect."""
-        member = ["node", "component", "chunk", "n_shingles", "sketch"]
-        named = materialize(tiles.join(self._sets.select("node", "n_shingles", "first.text_key"), "node"))
-        gathered = _gather(_fetch(named, self._summaries, "sketch"), *_TILE, *member, "text_key")
+    def _links(self, tiles: DataFrame, spanning: bool) -> tuple[DataFrame, int]:
+        """The links in the tiles and their number; if `spanning`, only enough to connect what all would connect."""
+        member = ["node", "component", "chunk", "n_shingles"]
+        placed = [*_TILE, *member, "row_key"]
+        sketched = self._summaries.select("row_key", "sketch").join(as_lookup(tiles.select(*placed)), "row_key")
+        gathered = _gather(sketched, *placed, "sketch")
         fields = gathered.schema["members"].dataType.elementType
-        plausible = materialize(gathered.mapInArrow(partial(_plausible_members, self._measure), fields))
-        compared = _gather(_fetch(plausible, self._docs, "text"), *member, "text").mapInArrow(
-            partial(_verified_links, self._measure, spanning), "one bigint, other bigint, similarity double"
+        plausible = as_lookup(gathered.mapInArrow(partial(_plausible_members, self._rule), fields).select(*placed))
+        links, figures = measure(
+            _gather(self._docs.join(plausible, "row_key"), *member, "text").mapInArrow(
+                partial(_verified_links, self._rule, spanning), "one bigint, other bigint, similarity double"
+            )
         )
-        return materialize(compared.distinct())
+        return links, figures["rows"]
 
 
 def _chunks(condition: Column | None = None) -> Column:
     """The aggregate for how many chunks the members need; a chunk may always take two, however long they are."""
-    load = F.least("load", F.lit(TILE_SHINGLES // 2))
+    load = F.least(F.col("n_shingles") + _MEMBER_OVERHEAD_SHINGLES, F.lit(TILE_SHINGLES // 2))
     return F.ceil(F.sum(load if condition is None else load * condition.cast("int")) / TILE_SHINGLES)
 
 
-def _with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    labelled = nodes.join(connected_components(links.select("one", "other")), "node", "left")
+def _components(links: DataFrame, link_count: int) -> DataFrame:
+    labels = connected_components(links.select("one", "other"), link_count)
+    return broadcast_if_fits(labels, 2 * link_count * _LABEL_BYTES)
+
+
+def _with_components(nodes: DataFrame, components: DataFrame, condition: str = "true") -> DataFrame:
+    labelled = nodes.join(components, "node", "left").where(condition)
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _mark_main_class(members: DataFrame) -> DataFrame:
-    members = materialize(members)
     sizes = members.groupBy(F.col("leader").alias("key"), "component").count()
     main = sizes.groupBy("key").agg(F.sum("count").alias("n_rows"), F.max_by("component", "count").alias("component"))
     marked = look_up(members, F.col("leader"), main, "main")
@@ -237,27 +255,21 @@ def _covering_tiles(members: DataFrame) -> DataFrame:
         .withColumn("chunk", F.expr(f"if(is_main, group.outer + pmod({draw}, group.inner), pmod({draw}, group.outer))"))
         .withColumn("partner", F.expr("explode(sequence(0, group.outer + if(is_main, 0, group.inner) - 1))"))
         .withColumns({"row_chunk": F.least("chunk", "partner"), "column_chunk": F.greatest("chunk", "partner")})
-        .select(*_TILE, "node", "component", "chunk")
     )
 
 
-def _fetch(members: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Add a bulky column of the members' rows. Other rows are dropped first, and copies before the shuffle."""
-    wanted = rows.join(as_lookup(members.select("text_key").distinct()), "text_key", "left_semi")
-    return members.join(wanted.select("text_key", column).dropDuplicates(["text_key"]), "text_key")
-
-
 def _gather(members: DataFrame, *fields: str) -> DataFrame:
-    gathered = members.groupBy(*_TILE).agg(F.collect_list(F.struct(*fields)).alias("members"))
+    """One row per tile. Repeated rows are merged before the shuffle."""
+    gathered = members.groupBy(*_TILE).agg(F.collect_set(F.struct(*fields)).alias("members"))
     return gathered.where(F.size("members") > 1).selectExpr("row_chunk = column_chunk AS is_diagonal", "members")
 
 
-def _summarise(measure: _Measure, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summarise(rule: _Rule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row's digest and sketch. Now and then a row also lists the shingles that several of the last sets had."""
     slices, held = in_slices(batches), {}
     rows, held_count = next(slices, None), 0
     while rows is not None:
-        sets, following = measure.sets(rows["text"]), next(slices, None)
+        sets, following = rule.sets(rows["text"]), next(slices, None)
         tags, proofs = parity_sketch.digests(sets)
         held |= {tag: sets[index] for index, tag in enumerate(tags.tolist())}
         held_count += len(sets.values) + len(sets)
@@ -268,7 +280,7 @@ def _summarise(measure: _Measure, batches: Iterable[pa.RecordBatch]) -> Iterator
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
-                "text_key": rows["text_key"],
+                "row_key": rows["row_key"],
                 "n_shingles": sets.sizes,
                 "tag": tags,
                 "proof": proofs,
@@ -288,18 +300,18 @@ def _repeats(shingles: np.ndarray) -> pa.StructArray:
     return pa.record_batch({"shingle": repeated[firsts].view(np.int64), "sets": counts}).to_struct_array()
 
 
-def _keys(measure: _Measure, tiers: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(rule: _Rule, tiers: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The keys of each set. A task skips the sets that it remembers, so that copies do not make a key hot."""
     seen = set()
     for rows in in_slices(batches):
-        sets = measure.sets(rows["text"])
+        sets = rule.sets(rows["text"])
         tags, _ = parity_sketch.digests(sets)
         fresh = {tag: index for index, tag in enumerate(tags.tolist()) if tag not in seen}
         if len(seen) > _REMEMBERED_SETS:
             seen.clear()
         seen.update(fresh)
         chosen = np.fromiter(fresh.values(), np.int64)
-        owners, keys, key_tiers = parity_sketch.pigeonhole_keys(sets.take(chosen), tiers.value, measure.threshold)
+        owners, keys, key_tiers = parity_sketch.pigeonhole_keys(sets.take(chosen), tiers.value, rule.threshold)
         yield pa.record_batch({"key": keys, "tag": tags[chosen[owners]], "is_common": key_tiers > 0})
 
 
@@ -311,45 +323,44 @@ class _Tile:
         self.components = members.field("component").to_numpy().copy()
         self._sizes = members.field("n_shingles").to_numpy()
         self._sides = np.arange(len(members)) if is_diagonal else members.field("chunk").to_numpy()
-        sketches = Ragged.from_bytes(members.field("sketch"), np.uint64)
-        self._sketches = parity_sketch.fold_alike([sketches[index] for index in range(len(members))])
 
     @classmethod
     def all_of(cls, batch: pa.RecordBatch, threshold: Fraction) -> Iterator["_Tile"]:
         for members, is_diagonal in zip(batch["members"], batch["is_diagonal"].to_pylist(), strict=True):
             yield cls(members.values, is_diagonal, threshold)
 
-    def plausible_pairs(self) -> Iterator[tuple[int, np.ndarray]]:
+    def plausible_pairs(self, sketches: Ragged) -> Iterator[tuple[int, np.ndarray]]:
         """Each member with the later ones of other components that neither size nor sketch rules out."""
+        folded = parity_sketch.fold_alike([sketches[index] for index in range(len(sketches))])
         for one in range(len(self.members) - 1):
             later = slice(one + 1, None)
             allowed = parity_sketch.greatest_difference(self._sizes[later] + self._sizes[one], self._threshold)
             is_open = (self.components[later] != self.components[one]) & (self._sides[later] != self._sides[one])
             steps = np.flatnonzero(is_open & (abs(self._sizes[later] - self._sizes[one]) <= allowed))
-            distances = np.bitwise_count(self._sketches[later][steps] ^ self._sketches[one]).sum(axis=1, dtype=np.int64)
+            distances = np.bitwise_count(folded[later][steps] ^ folded[one]).sum(axis=1, dtype=np.int64)
             if len(others := one + 1 + steps[distances <= allowed[steps]]):
                 yield one, others
 
 
-def _plausible_members(measure: _Measure, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plausible_members(rule: _Rule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         marks = []
-        for tile in _Tile.all_of(batch, measure.threshold):
+        for tile in _Tile.all_of(batch, rule.threshold):
             marks.append(has_partner := np.zeros(len(tile.members), bool))
-            for one, others in tile.plausible_pairs():
+            for one, others in tile.plausible_pairs(Ragged.from_bytes(tile.members.field("sketch"), np.uint64)):
                 has_partner[one] = has_partner[others] = True
         yield pa.RecordBatch.from_struct_array(batch["members"].flatten().filter(np.concatenate(marks)))
 
 
-def _verified_links(measure: _Measure, spanning: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verified_links(rule: _Rule, spanning: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for tile in _Tile.all_of(batch, measure.threshold):
-            sets, nodes, found = measure.sets(tile.members.field("text")), tile.members.field("node").to_numpy(), []
-            for one, others in tile.plausible_pairs():
+        for tile in _Tile.all_of(batch, rule.threshold):
+            sets, nodes, found = rule.sets(tile.members.field("text")), tile.members.field("node").to_numpy(), []
+            for one, others in tile.plausible_pairs(parity_sketch.folded_sketches(sets)):
                 own, partners = sets[one], sets.take(others)
                 shared = partners.with_values(own[np.searchsorted(own[:-1], partners.values)] == partners.values).sums()
                 union = len(own) + partners.sizes - shared
-                linked = np.flatnonzero(shared * measure.threshold.denominator >= union * measure.threshold.numerator)
+                linked = np.flatnonzero(shared * rule.threshold.denominator >= union * rule.threshold.numerator)
                 if spanning:
                     joined, firsts = np.unique(tile.components[others[linked]], return_index=True)
                     tile.components[np.isin(tile.components, joined)] = tile.components[one]
