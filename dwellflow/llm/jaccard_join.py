@@ -47,12 +47,12 @@ _SUMMARIES = (
 
 
 def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``class_size``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``class_size`` and ``set_id``.
 
     Words are split at ASCII white space, with A-Z lower-cased. A document's set is its distinct runs of
     `shingle_words` words, or the whole text if it has fewer. Two documents are linked if the Jaccard similarity of
-    their sets is at least `threshold`, and ``component_id`` is the least id that links lead to. Shingles are compared
-    by their 64-bit hashes.
+    their sets is at least `threshold`, and ``component_id`` is the least id that links lead to. ``set_id`` is the
+    least id with the very same set. Shingles are compared by their 64-bit hashes.
 
     A null, empty or blank text has no shingles and is alone in its class. Repeated rows are in one class. A row with
     a null id is linked like any other, and a class of only such rows has a null ``component_id``.
@@ -63,7 +63,7 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Every link of `similarity_classes` between different shingle sets: ``doc_id``, ``other_id`` and ``similarity``.
 
-    A set is named by the least id that has it. The result, and the work, grow with the square of a group of different
+    A set is named by its ``set_id``. The result, and the work, grow with the square of a group of different
     near copies, which `similarity_classes` avoids.
     """
     return _SelfJoin(docs, shingle_words, threshold).pairs()
@@ -122,14 +122,15 @@ class _SelfJoin:
         sets = _with_components(self._sets, components, "component IS NOT NULL OR n_rows > 1")
         classes = sets.groupBy("component").agg(F.count("*"), F.sum("n_rows"), F.min("first"))
         classified = look_up(sets, F.col("component"), classes.toDF("key", "n_rows", "size", "first"), "class")
-        digest = F.struct("tag", "proof")
-        table = classified.select(digest.alias("key"), "n_rows", "class.size", "class.first")
+        digest, set_id = F.struct("tag", "proof"), F.col("first.doc_id").alias("set_id")
+        table = classified.select(digest.alias("key"), "n_rows", "class.size", "class.first", set_id)
         return look_up(self._summaries.drop("sketch", "repeats"), digest, table, "class").selectExpr(
             "doc_id",
             "row_key",
             "n_shingles",
             "if(class IS NULL, doc_id, class.first.doc_id) AS component_id",
             "coalesce(class.size, 1) AS class_size",
+            "if(class IS NULL, doc_id, class.set_id) AS set_id",
             "class IS NULL OR class.first.row_key = row_key AS is_first",
         )
 

@@ -18,12 +18,14 @@ overlapping AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS MATERIALIZED (
-    SELECT one, other FROM overlapping JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    SELECT one, other, a.n + b.n = 2 * shared AS is_same
+    FROM overlapping JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared >= 80 * (a.n + b.n - shared)),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other)
-SELECT doc_id, n AS n_shingles, min(other) AS component_id, count(*) AS class_size
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, count(*) AS class_size,
+    coalesce((SELECT min(other) FROM links WHERE one = doc_id AND is_same), doc_id) AS set_id
 FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
 """
 

@@ -31,7 +31,10 @@ def classes(texts: list[str | None]) -> list[tuple]:
     for pair in links(sets):
         least, greatest = sorted(labels[end] for end in pair)
         labels = [least if label == greatest else label for label in labels]
-    return [(index, len(sets[index]), label, labels.count(label)) for index, label in enumerate(labels)]
+    return [
+        (index, len(own), label, labels.count(label), sets.index(own) if own else index)
+        for index, (own, label) in enumerate(zip(sets, labels, strict=True))
+    ]
 
 
 @pytest.fixture(scope="module")
