@@ -27,7 +27,7 @@ from dwellflow.llm.frames import look_up, unused_name, whole_text
 from dwellflow.llm.ragged import Ragged, run_starts
 from dwellflow.llm.words import in_slices, shingle_sets, word_hashes
 from dwellflow.operators.components import connected_components
-from dwellflow.operators.lineage import materialize, measure
+from dwellflow.operators.lineage import materialize, materialize_and_release, measure
 from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
 from dwellflow.session import ship_library
 
@@ -174,25 +174,26 @@ class _SelfJoin:
     def _members(self) -> DataFrame:
         """The groups: every two sets that share a key are together under some ``leader``.
 
-        Sets go by their ``tag``, half of their digest; a clash of tags can only add candidates. Most keys are of rare
-        shingles and have one holder, and are dropped first. Keys of widespread shingles may be hot, so they are only
-        ever aggregated.
+        Sets go by their ``tag``, half of their digest; a clash of tags can only add candidates. The holders of a key
+        of rare shingles meet in one task. Keys of widespread shingles may be hot, so they are only ever aggregated.
         """
         keys = self._docs.select("text").mapInArrow(
             partial(_keys, self._rule, self._tiers()), "key bigint, tag bigint, is_common boolean"
         )
-        holders = F.count("*").over(Window.partitionBy("spread"))
-        shared = materialize(
+        holders = Window.partitionBy("spread")
+        shared = materialize_and_release(
             keys.selectExpr("if(is_common, key ^ tag, key) AS spread", "tag", "is_common")
-            .withColumn("holders", holders)
-            .where("is_common OR holders > 1")
-            .selectExpr("if(is_common, spread ^ tag, spread) AS key", "tag")
+            .withColumns({"leader": F.min("tag").over(holders), "last": F.max("tag").over(holders)})
+            .where("is_common OR leader < last")
+            .selectExpr("if(is_common, spread ^ tag, NULL) AS key", "leader", "tag")
         )
-        buckets = shared.groupBy("key").agg(
+        common = shared.where("key IS NOT NULL")
+        buckets = common.groupBy("key").agg(
             F.min("tag").alias("leader"), F.max("tag").alias("last"), F.count("*").alias("n_rows")
         )
-        led = look_up(shared, F.col("key"), buckets.where("leader < last").drop("last"), "bucket")
-        memberships = led.where("bucket IS NOT NULL").select("bucket.leader", "tag").distinct()
+        led = look_up(common, F.col("key"), buckets.where("leader < last").drop("last"), "bucket")
+        by_rare_keys = shared.where("key IS NULL").select("leader", "tag")
+        memberships = led.where("bucket IS NOT NULL").select("bucket.leader", "tag").union(by_rare_keys).distinct()
         members = materialize(
             memberships.join(self._sets, "tag").select("leader", "node", "n_shingles", "first.row_key")
         )
