@@ -11,12 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellflow.llm.frames import map_texts
+from dwellflow.llm.frames import map_texts, prepare_python_tasks
 from dwellflow.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from dwellflow.llm.simhash import MOST_VOTES, HammingIndex, RunningVotes
 from dwellflow.llm.words import in_slices, window_hashes, word_hashes
 from dwellflow.operators.lineage import materialize, measure
-from dwellflow.session import ship_library
 
 PASSAGE_WORDS = 96
 MOST_WEIGHT = 4
@@ -231,7 +230,7 @@ def _distinct_weight(shingles: np.ndarray) -> np.ndarray:
 def _hits_by_block(benchmark: DataFrame, settings: LeakSettings) -> Iterator[Column]:
     """For each block of the benchmark, the column of its hits in ``text``."""
     spark = benchmark.sparkSession
-    ship_library(spark)
+    prepare_python_tasks(spark)
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
     passages, figures = measure(items.mapInArrow(_passages, "item_id bigint, words array<bigint>").distinct())
     weights = WordWeights.fit(passages, figures["rows"])

@@ -3,14 +3,26 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.llm.words import slice_bounds
 from dwellflow.operators import sizing
 from dwellflow.operators.lineage import measure
+from dwellflow.session import ship_library
 
 MOST_HOT_KEYS = 10_000
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Send the library to the executors and, unless the session says otherwise, keep the batches of texts small.
+
+    Several copies of each batch lie outside the heap, in the JVM and in Python, and Spark's default allows 64 MB.
+    """
+    ship_library(spark)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

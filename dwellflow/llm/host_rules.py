@@ -10,10 +10,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellflow.llm.frames import look_up, unused_name
+from dwellflow.llm.frames import look_up, prepare_python_tasks, unused_name
 from dwellflow.llm.text_statistics import STATISTICS, text_statistics
 from dwellflow.operators.lineage import materialize, measure
-from dwellflow.session import ship_library
 
 # Bounds on the prior's strength in documents: one document never condemns a host, and hundreds always can.
 LEAST_STRENGTH, MOST_STRENGTH = 2.0, 200.0
@@ -112,7 +111,7 @@ def _any_of(conditions: Mapping[str, str]) -> str:
 
 
 def _counted(docs: DataFrame, host: Column | str) -> DataFrame:
-    ship_library(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     return docs.select("doc_id", _as_host(host).alias("host"), text_statistics(F.col("text")).alias("counts"))
 
 

@@ -23,13 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellflow.llm import parity_sketch
-from dwellflow.llm.frames import look_up, unused_name, whole_text
+from dwellflow.llm.frames import look_up, prepare_python_tasks, unused_name, whole_text
 from dwellflow.llm.ragged import Ragged, run_starts
 from dwellflow.llm.words import in_slices, shingle_sets, word_hashes
 from dwellflow.operators.components import connected_components
 from dwellflow.operators.lineage import materialize, materialize_and_release, measure
 from dwellflow.operators.sizing import as_lookup, broadcast_if_fits
-from dwellflow.session import ship_library
 
 TILE_SHINGLES = 500_000
 TIERED_SHINGLES = 500_000
@@ -104,7 +103,7 @@ class _SelfJoin:
     def __init__(self, docs: DataFrame, shingle_words: int, threshold: float):
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
-        ship_library(docs.sparkSession)
+        prepare_python_tasks(docs.sparkSession)
         self._docs = docs.select(
             F.col("doc_id").cast("bigint"), _row_key().alias("row_key"), whole_text().alias("text")
         )

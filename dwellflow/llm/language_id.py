@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.llm.byte_network import ByteNetwork
-from dwellflow.llm.frames import map_texts
+from dwellflow.llm.frames import map_texts, prepare_python_tasks
 from dwellflow.llm.ragged import Ragged, offsets_of, ranges
-from dwellflow.session import local_rows, ship_library
+from dwellflow.session import local_rows
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 2048
@@ -58,7 +58,7 @@ class LanguageIdentifier:
         A text of any length is cut into windows, and ``score`` is the language's probability averaged over all its
         bytes. Of tied languages the first in the alphabet wins. A null text or one without a letter is ``und`` with 0.
         """
-        ship_library(docs.sparkSession)
+        prepare_python_tasks(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
         verdict = map_texts(F.col("text"), lambda texts: shared.value.identify(texts), "lang_pred string, score double")
         return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")

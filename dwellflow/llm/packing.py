@@ -10,14 +10,14 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellflow.llm.frames import shuffle_partitions, whole_text
+from dwellflow.llm.frames import prepare_python_tasks, shuffle_partitions, whole_text
 from dwellflow.llm.mixture import SPAN_WINDOWS, MixtureSchedule
 from dwellflow.llm.ragged import Ragged, ranges
 from dwellflow.llm.tokens import encoder_for, share_tokenizer
 from dwellflow.llm.words import in_slices
 from dwellflow.operators.lineage import materialize
 from dwellflow.operators.sizing import as_lookup
-from dwellflow.session import local_rows, ship_library
+from dwellflow.session import local_rows
 
 _QUEUED = "part int, queue int, start_in_part bigint, doc_id bigint, source string, doc_tokens bigint, ids binary"
 PIECES = (
@@ -52,7 +52,7 @@ def pack_by_mixture(
     if window < 1 or min([other_weight, *(weights or {}).values()]) <= 0:
         raise ValueError("the window and all weights must be positive")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_python_tasks(spark)
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), whole_text().alias("text"))
     sources = sorted({*(weights or ()), *_largest_sources(docs, own_queues)})
     queued = _queue_up(docs, sources, share_tokenizer(spark, tokenizer_file), end_id, seed)

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwellflow.llm.frames import prepare_python_tasks
 from dwellflow.llm.text_statistics import STATISTICS, text_statistics
 from dwellflow.operators.lineage import measure
-from dwellflow.session import ship_library
 
 # A partition's sums take megabytes however few its rows are, so it gets about this many.
 SUMMED_ROWS = 100_000
@@ -70,7 +70,7 @@ class QualityClassifier:
         Null labels and ids teach nothing, and several labels for one id are averaged. Without any labelled document,
         every score is 0.5.
         """
-        ship_library(docs.sparkSession)
+        prepare_python_tasks(docs.sparkSession)
         targets = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label")).dropna()
         fold = F.pmod(F.xxhash64(F.lit(settings.seed), "point"), F.lit(settings.folds))
         examples, figures = measure(
@@ -88,7 +88,7 @@ class QualityClassifier:
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and ``score``, the probability of the label 1 given the whole text. Null is empty."""
-        ship_library(docs.sparkSession)
+        prepare_python_tasks(docs.sparkSession)
         return _points(docs).select("doc_id", F.arrow_udf(self._scores, "double")("point").alias("score"))
 
     def _scores(self, points: pa.Array) -> pa.Array:

@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.llm import range_coder
-from dwellflow.llm.frames import whole_text
+from dwellflow.llm.frames import prepare_python_tasks, whole_text
 from dwellflow.llm.ragged import Ragged, offsets_of
 from dwellflow.llm.tokens import encoder_for, share_tokenizer
 from dwellflow.llm.words import in_slices
-from dwellflow.session import local_rows, ship_library
+from dwellflow.session import local_rows
 
 BLOCKS = (
     "part int, start_in_part bigint, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, "
@@ -59,7 +59,7 @@ def write_token_files(
     makes a larger one. An empty table gives a folder without blocks.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_python_tasks(spark)
     order = [F.col("doc_id"), F.xxhash64("text")]
     (
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
@@ -77,7 +77,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: tuple[int, int]
     Returns ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids`` (little-endian
     unsigned 32-bit integers). With `doc_ids`, the first and last id wanted, only their blocks are decoded.
     """
-    ship_library(spark)
+    prepare_python_tasks(spark)
     blocks = spark.read.schema(BLOCKS).parquet(folder)
     part_sizes = sorted(blocks.groupBy("part").sum("n_tokens").collect())
     part_starts = zip((part for part, _ in part_sizes), offsets_of([size for _, size in part_sizes]), strict=False)
