@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dwellflow.llm.frames import prepare_python_tasks, shuffle_partitions, whole_text
 from dwellflow.llm.mixture import SPAN_WINDOWS, MixtureSchedule
 from dwellflow.llm.ragged import Ragged, ranges
-from dwellflow.llm.tokens import encoder_for, share_tokenizer
+from dwellflow.llm.tokens import share_tokenizer
 from dwellflow.llm.words import in_slices
 from dwellflow.operators.lineage import materialize
 from dwellflow.operators.sizing import as_lookup
@@ -106,7 +106,7 @@ def _queue_up(docs: DataFrame, sources: list[str], tokenizer: Broadcast, end_id:
 def _tokenise(
     tokenizer: Broadcast, end_id: int, queue_count: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, queued = encoder_for(tokenizer.value), [0] * queue_count
+    encoder, queued = tokenizer.value.encoder, [0] * queue_count
     narrowest = np.min_scalar_type(max(end_id, encoder.greatest_id))
     for rows in in_slices(batches):
         ids, starts = encoder.encode(rows["text"], end_id), []

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from dwellflow.llm import range_coder
 from dwellflow.llm.frames import prepare_python_tasks, whole_text
 from dwellflow.llm.ragged import Ragged, offsets_of
-from dwellflow.llm.tokens import encoder_for, share_tokenizer
+from dwellflow.llm.tokens import share_tokenizer
 from dwellflow.llm.words import in_slices
 from dwellflow.session import local_rows
 
@@ -122,7 +122,7 @@ def unpack_block(block: bytes) -> tuple[pa.Array, Ragged]:
 def _encode_part(
     tokenizer: Broadcast, end_id: int, block_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, start = encoder_for(tokenizer.value), 0
+    encoder, start = tokenizer.value.encoder, 0
     encoded = ((rows["doc_id"], encoder.encode(rows["text"], end_id)) for rows in in_slices(batches))
     for doc_ids, ids in _gathered(encoded, block_tokens):
         yield pa.record_batch(

@@ -7,7 +7,8 @@ of a corpus are repeats, and looking them up is many times faster than encoding
 import os
 import re
 import string
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -40,16 +41,20 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer file of the submitting machine to the executors, where `encoder_for` takes its value."""
+    """Send a tokenizer file of the submitting machine to the executors, where its value has an ``encoder``."""
     if Path(path).stat().st_size > LARGEST_TOKENIZER_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer file")
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast(_SharedTokenizer(Path(path).read_text(encoding="utf-8")))
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> "Encoder":
-    """The worker's encoder, whose cache serves all its tasks."""
-    return Encoder(definition)
+@dataclass
+class _SharedTokenizer:
+    definition: str
+
+    @cached_property
+    def encoder(self) -> "Encoder":
+        """Its cache serves all tasks of a worker that use the broadcast, and is freed when the worker drops that."""
+        return Encoder(self.definition)
 
 
 class Encoder:
