@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from dwellflow.llm.words import slice_bounds
 from dwellflow.operators import sizing
-from dwellflow.operators.lineage import measure
+from dwellflow.operators.lineage import measure, total_bytes
 from dwellflow.session import ship_library
 
-MOST_HOT_KEYS = 10_000
+MOST_HOT_KEYS = 40_000
+# Salts reach the tasks by hash, and only several to a task even out.
+SALTS_PER_TASK = 4
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
@@ -48,6 +50,11 @@ def text_key() -> Column:
     return F.unhex(F.md5(whole_text()))
 
 
+def row_key() -> Column:
+    """A 128-bit digest of id and text, by which a row is found again even if its id is null or not unique."""
+    return F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), whole_text())))
+
+
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """Apply a vectorised function to a column of texts, about a megabyte at a time."""
 
@@ -57,24 +64,27 @@ def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], returns: s
     return F.arrow_udf(by_slices, returns)(text.cast("string"))
 
 
-def look_up(rows: DataFrame, key: Column, table: DataFrame, into: str) -> DataFrame:
-    """Add the row of `table` that has each row's key as the struct column `into`, or null.
+def look_up(rows: DataFrame, key: Column, table: DataFrame, into: str, only: str = "true") -> DataFrame:
+    """Add, as the struct column `into`, the row of `table` that has each row's key and meets `only`, or null.
 
-    The table has a unique ``key`` and says in ``n_rows`` how many of the rows have that key. It is broadcast if its
-    measured size allows. Otherwise the join shuffles, and keys that would overfill a task are spread over several.
+    The table has a unique ``key``, lists every key that may be hot, and says in ``n_rows`` how many of the rows have
+    it. The part that meets the condition is broadcast if its measured size allows. Otherwise the join shuffles, and
+    null and the keys that would overfill a task are spread over several, whether or not they meet the condition.
     """
-    stored, figures = measure(table, total="sum(n_rows)")
+    stored, figures = measure(table, total="sum(n_rows)", wanted_bytes=total_bytes(table, only))
     key_name, salt, spread = (unused_name(rows, f"{into}_{part}") for part in ("key", "salt", "spread"))
     entry = [F.col("key").alias(key_name), F.struct(*table.drop("key").columns).alias(into)]
-    keyed = rows.withColumn(key_name, key)
-    if figures["bytes"] <= sizing.BROADCAST_BYTES or not figures["rows"]:
-        return keyed.join(F.broadcast(stored.select(*entry)), key_name, "left").drop(key_name)
-
-    tasks = F.ceil(F.col("n_rows") * min(shuffle_partitions(rows), MOST_HOT_KEYS) / figures["total"])
-    hot_keys = stored.where(tasks > 1).select(entry[0], tasks.alias(spread))
+    keyed, wanted = rows.withColumn(key_name, key), stored.where(only)
+    if figures["wanted_bytes"] <= sizing.BROADCAST_BYTES or not figures["wanted_bytes"]:
+        return keyed.join(F.broadcast(wanted.select(*entry)), key_name, "left").drop(key_name)
+
+    most_salts = min(SALTS_PER_TASK * shuffle_partitions(rows), MOST_HOT_KEYS)
+    salts = F.ceil(F.col("n_rows") * most_salts / figures["total"])
+    hot_keys = stored.where(salts > 1).select(entry[0], salts.alias(spread))
+    own_salts = F.when(F.isnull(key_name), most_salts).otherwise(F.coalesce(spread, F.lit(1)))
     return (
         keyed.join(F.broadcast(hot_keys), key_name, "left")
-        .withColumn(salt, F.spark_partition_id() % F.coalesce(spread, F.lit(1)))
-        .join(stored.select(*entry, F.explode(F.sequence(F.lit(0), tasks - 1)).alias(salt)), [key_name, salt], "left")
+        .withColumn(salt, F.spark_partition_id() % own_salts)
+        .join(wanted.select(*entry, F.explode(F.sequence(F.lit(0), salts - 1)).alias(salt)), [key_name, salt], "left")
         .drop(key_name, salt, spread)
     )

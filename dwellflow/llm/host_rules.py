@@ -75,10 +75,10 @@ def drop_low_quality(docs: DataFrame, host: Column | str = "source", rules: Host
 
     The texts are counted a second time, which is cheaper than shuffling them to their verdicts.
     """
-    blocked = judge_hosts(docs, host, rules).where("host_blocked").selectExpr("host AS key", "n_docs AS n_rows")
+    hosts = judge_hosts(docs, host, rules).selectExpr("host AS key", "n_docs AS n_rows", "host_blocked")
     ban, counts = unused_name(docs, "ban"), unused_name(docs, "counted")
     return (
-        look_up(docs, _as_host(host), blocked, ban)
+        look_up(docs, _as_host(host), hosts, ban, only="host_blocked")
         .where(F.isnull(ban))
         .withColumn(counts, text_statistics(F.col("text")))
         .where(f"NOT exists(array({counts}), counts -> {_any_of(rules.base)})")

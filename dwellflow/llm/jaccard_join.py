@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellflow.llm import parity_sketch
-from dwellflow.llm.frames import look_up, prepare_python_tasks, unused_name, whole_text
+from dwellflow.llm.frames import look_up, prepare_python_tasks, row_key, unused_name, whole_text
 from dwellflow.llm.ragged import Ragged, run_starts
 from dwellflow.llm.words import in_slices, shingle_sets, word_hashes
 from dwellflow.operators.components import connected_components
@@ -76,16 +76,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
         repeated="count_if(is_first AND n_rows > 1)",
     )
     name = unused_name(docs, "verdict")
-    judged, verdict = look_up(docs, _row_key(), verdicts.withColumn("key", F.col("row_key")), name), F.col(name)
+    judged, verdict = look_up(docs, row_key(), verdicts.withColumn("key", F.col("row_key")), name), F.col(name)
     kept = judged.where(verdict.isNull() | verdict.is_first & (verdict.n_rows == 1))
     if figures["repeated"]:
         kept = kept.unionByName(judged.where(verdict.is_first & (verdict.n_rows > 1)).dropDuplicates([name]))
     return kept.drop(name)
 
 
-def _row_key() -> Column:
-    """A 128-bit digest of id and text, by which a row is found again even if its id is null or not unique."""
-    return F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), whole_text())))
+def _set_key() -> Column:
+    """The digest of a shingle set, or null for the empty set, which is linked with nothing."""
+    return F.when(F.col("n_shingles") > 0, F.struct("tag", "proof"))
 
 
 @dataclass(frozen=True)
@@ -104,9 +104,7 @@ class _SelfJoin:
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
         prepare_python_tasks(docs.sparkSession)
-        self._docs = docs.select(
-            F.col("doc_id").cast("bigint"), _row_key().alias("row_key"), whole_text().alias("text")
-        )
+        self._docs = docs.select(F.col("doc_id").cast("bigint"), row_key().alias("row_key"), whole_text().alias("text"))
         self._rule = _Rule(shingle_words, Fraction(threshold).limit_denominator(10_000))
 
     def classes(self) -> DataFrame:
@@ -121,9 +119,9 @@ class _SelfJoin:
         sets = _with_components(self._sets, components, "component IS NOT NULL OR n_rows > 1")
         classes = sets.groupBy("component").agg(F.count("*"), F.sum("n_rows"), F.min("first"))
         classified = look_up(sets, F.col("component"), classes.toDF("key", "n_rows", "size", "first"), "class")
-        digest, set_id = F.struct("tag", "proof"), F.col("first.doc_id").alias("set_id")
-        table = classified.select(digest.alias("key"), "n_rows", "class.size", "class.first", set_id)
-        return look_up(self._summaries.drop("sketch", "repeats"), digest, table, "class").selectExpr(
+        set_id = F.col("first.doc_id").alias("set_id")
+        table = classified.select(_set_key().alias("key"), "n_rows", "class.size", "class.first", set_id)
+        return look_up(self._summaries.drop("sketch", "repeats"), _set_key(), table, "class").selectExpr(
             "doc_id",
             "row_key",
             "n_shingles",

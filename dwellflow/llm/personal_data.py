@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from dwellflow.llm.frames import look_up, text_key, unused_name, whole_text
 from dwellflow.llm.spans import find_spans, let, no_spans, replace_spans, with_values
-from dwellflow.operators.lineage import materialize
-from dwellflow.operators.sizing import as_lookup
+from dwellflow.operators import sizing
+from dwellflow.operators.lineage import materialize, measure
 
 ENTITY_KINDS = ("email", "ip", "card", "phone")
 TERM_KIND = "term"
@@ -57,15 +57,17 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
     Spans are ordered by kind and start; positions count code points. A null or empty text has none, and a text of any
     length is searched whole. Repeated rows each count in the frequencies, but are one text as evidence.
     """
-    judged, spans = _with_spans(docs.select("doc_id", "text"), disclosure, "edits")
-    return judged.select("doc_id", spans.alias("spans"))
+    masked = docs.select("doc_id", "text", _masks().alias("spans"))
+    # Only texts with an entity are read again, so no others are carried into the join.
+    lightened = masked.withColumn("text", F.when(F.size("spans") > 0, F.col("text")))
+    return _add_term_spans(lightened, "spans", _stand_ins(docs, disclosure)).select("doc_id", "spans")
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """The rows with the spans of `find_personal_data` replaced in ``text``; a null text stays null."""
-    name = unused_name(docs, "edits")
-    judged, spans = _with_spans(docs, disclosure, name)
-    return judged.withColumn("text", replace_spans(F.col("text"), spans)).drop(name)
+    spans = unused_name(docs, "spans")
+    judged = _add_term_spans(docs.withColumn(spans, _masks()), spans, _stand_ins(docs, disclosure))
+    return judged.withColumn("text", replace_spans(F.col("text"), F.col(spans))).drop(spans)
 
 
 def entity_spans(text: Column) -> Column:
@@ -95,17 +97,22 @@ def _is_card_number(digits: Column) -> Column:
     return F.when(F.length(digits).between(16, 19), luhn_sum % 10 == 0).otherwise(False)
 
 
-def _with_spans(docs: DataFrame, disclosure: Disclosure, name: str) -> tuple[DataFrame, Column]:
-    """The rows with the working column `name`, and the column of their spans."""
-    text, edits = whole_text(), F.col(name)
-    masks = with_values(entity_spans(text), lambda found: F.format_string("[%s]", F.upper(found.kind)))
+def _masks() -> Column:
+    return with_values(entity_spans(whole_text()), lambda found: F.format_string("[%s]", F.upper(found.kind)))
 
-    def term_spans(stand_ins: Column) -> Column:
-        words = with_values(find_spans(text, TERM_KIND, _WORD), lambda word: stand_ins[F.lower(word.value)])
+
+def _add_term_spans(masked: DataFrame, spans: str, stand_ins: DataFrame) -> DataFrame:
+    """Append the disclosing words to the column `spans`, which has the masks of the entities."""
+    name = unused_name(masked, "edits")
+    key, edits = F.when(F.size(spans) > 0, text_key()), F.col(name)
+
+    def term_spans(stand_in_of: Column) -> Column:
+        words = with_values(find_spans(whole_text(), TERM_KIND, _WORD), lambda word: stand_in_of[F.lower(word.value)])
         return F.filter(words, lambda word: word.value.isNotNull())
 
     terms = F.when(edits.isNotNull(), let(F.map_from_entries(edits.stand_ins), term_spans)).otherwise(no_spans())
-    return look_up(docs, text_key(), _stand_ins(docs, disclosure), name), F.concat(masks, terms)
+    judged = look_up(masked, key, stand_ins, name, only="size(stand_ins) > 0")
+    return judged.withColumn(spans, F.concat(spans, terms)).drop(name)
 
 
 def _terms(text: Column) -> Column:
@@ -147,33 +154,46 @@ def _subjects(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
     return found.select("key", "known.subject", "known.subject_rows").distinct()
 
 
-def _stand_ins(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Per text with disclosing words: its ``key``, ``n_rows``, and these words with their ``stand_ins``."""
-    texts = _mentioning_texts(docs)
-    about = materialize(texts.drop("entities").join(_subjects(texts, disclosure), "key"))
+def _term_frequencies(docs: DataFrame, wanted: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Add to each `wanted` ``term`` its ``term_rows``, the number of all documents that have it.
+
+    If the wanted terms are too many to broadcast, all terms are counted, so that only sums are ever shuffled.
+    """
+    wanted, figures = measure(wanted)
+    terms = docs.select(F.explode_outer(_with_broader_terms(_terms(whole_text()), disclosure)).alias("term"))
+    if figures["bytes"] <= sizing.BROADCAST_BYTES:
+        terms = terms.join(F.broadcast(wanted), "term", "left_semi")
+    return wanted.join(terms.groupBy("term").agg(F.count("*").alias("term_rows")), "term")
+
+
+def _judged_pairs(docs: DataFrame, sightings: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Per subject and term with enough evidence: the two as ``key``, their texts as ``n_rows``, and ``discloses``."""
     together = materialize(
-        about.withColumn("term", F.explode(_with_broader_terms(F.col("terms"), disclosure)))
-        .groupBy("subject", "subject_rows", "term")
+        sightings.groupBy("subject", "subject_rows", "term")
         .agg(F.sum("n_rows").alias("joint_rows"), F.count("*").alias("texts"))
         .where(F.col("texts") >= disclosure.min_texts)
     )
-    frequencies = (
-        docs.select(F.explode_outer(_with_broader_terms(_terms(whole_text()), disclosure)).alias("term"))
-        .join(as_lookup(together.select("term").distinct()), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count("*").alias("term_rows"))
-    )
+    frequencies = _term_frequencies(docs, together.groupBy("term").agg(F.count("*").alias("n_rows")), disclosure)
     information = F.log(float(docs.count()) / F.col("subject_rows"))
-    revealed = information + F.log(F.col("joint_rows") / F.col("term_rows"))
-    disclosing = materialize(
-        together.join(frequencies, "term")
-        .where((information > 0) & (revealed >= disclosure.max_share * information))
-        .select("subject", "term")
+    revealed = information + F.log(F.col("joint_rows") / F.col("overall.term_rows"))
+    return look_up(together, F.col("term"), frequencies.withColumnRenamed("term", "key"), "overall").select(
+        F.struct("subject", "term").alias("key"),
+        F.col("texts").alias("n_rows"),
+        ((information > 0) & (revealed >= disclosure.max_share * information)).alias("discloses"),
     )
 
+
+def _stand_ins(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Per text with entities that has copies or disclosing words: ``key``, ``n_rows`` and the words' ``stand_ins``."""
+    texts = _mentioning_texts(docs)
+    about = materialize(texts.drop("entities").join(_subjects(texts, disclosure), "key"))
+    sightings = about.withColumn("term", F.explode(_with_broader_terms(F.col("terms"), disclosure)))
+    pairs = _judged_pairs(docs, sightings, disclosure)
     telling = (
-        about.withColumn("term", F.explode(_with_broader_terms(F.col("terms"), disclosure)))
-        .join(as_lookup(disclosing), ["subject", "term"], "left_semi")
+        look_up(sightings, F.struct("subject", "term"), pairs, "pair", only="discloses")
+        .where("pair IS NOT NULL")
+        .select("key", "n_rows", "term")
+        .unionByName(texts.where("n_rows > 1").select("key", "n_rows"), allowMissingColumns=True)
         .groupBy("key", "n_rows")
         .agg(F.collect_set("term").alias("terms"))
     )
