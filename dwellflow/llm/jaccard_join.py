@@ -68,6 +68,15 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
     return _SelfJoin(docs, shingle_words, threshold).pairs()
 
 
+def link_counts(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Per row: ``doc_id`` and ``n_links``, the number of other rows that `similarity_classes` links it with directly.
+
+    Copies and repeated rows count without being paired; the work is that of `similar_pairs`. A text without shingles
+    has no link.
+    """
+    return _SelfJoin(docs, shingle_words, threshold).link_counts()
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each class of `similarity_classes`, the one with the least id, with all its columns."""
     shared = _SelfJoin(docs, shingle_words, threshold).classes().where("class_size > 1")
@@ -132,13 +141,25 @@ class _SelfJoin:
         )
 
     def pairs(self) -> DataFrame:
-        members = self._members.withColumns({"component": F.col("node"), "is_main": F.lit(False)})
-        links, _ = self._links(_covering_tiles(members), spanning=False)
-        names = self._sets.select("node", "first.doc_id")
-        named = links.distinct().join(names.toDF("one", "one_id"), "one").join(names.toDF("other", "other_id"), "other")
+        links, names = self._all_links(), self._sets.select("node", "first.doc_id")
+        named = links.join(names.toDF("one", "one_id"), "one").join(names.toDF("other", "other_id"), "other")
         ordered = named.select(F.sort_array(F.array("one_id", "other_id")).alias("ids"), "similarity")
         return ordered.selectExpr("ids[0] AS doc_id", "ids[1] AS other_id", "similarity")
 
+    def link_counts(self) -> DataFrame:
+        ends = self._all_links().selectExpr("stack(2, one, other, other, one) AS (node, partner)")
+        partners = ends.join(self._sets.selectExpr("node AS partner", "n_rows"), "partner").select("node", "n_rows")
+        copies = self._sets.where("n_rows > 1").selectExpr("node", "n_rows - 1 AS n_rows")
+        counts = partners.union(copies).groupBy("node").agg(F.sum("n_rows").alias("n_links"))
+        table = self._sets.join(counts, "node").select(_set_key().alias("key"), "n_rows", "n_links")
+        counted = look_up(self._summaries.drop("sketch", "repeats"), _set_key(), table, "linked")
+        return counted.selectExpr("doc_id", "coalesce(linked.n_links, 0) AS n_links")
+
+    def _all_links(self) -> DataFrame:
+        members = self._members.withColumns({"component": F.col("node"), "is_main": F.lit(False)})
+        links, _ = self._links(_covering_tiles(members), spanning=False)
+        return links.distinct()
+
     @cached_property
     def _summaries(self) -> DataFrame:
         return materialize(self._docs.mapInArrow(partial(_summarise, self._rule), _SUMMARIES))

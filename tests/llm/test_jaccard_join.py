@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from dwellflow.llm import jaccard_join, parity_sketch
-from dwellflow.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
+from dwellflow.llm.jaccard_join import drop_near_duplicates, link_counts, similar_pairs, similarity_classes
 from dwellflow.llm.ragged import Ragged
 from dwellflow.llm.words import mix
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, unordered, with_clashing_columns
@@ -81,6 +81,12 @@ def test_all_pairs_of_different_sets(spark, tricky_texts, monkeypatch):
     assert unordered(similar_pairs(documents(spark, tricky_texts), 3, 0.7)) == unordered(expected)
 
 
+def test_link_counts_match_brute_force(spark, tricky_texts):
+    pairs = links([shingles(text) for text in tricky_texts])
+    expected = [(index, sum(index in pair for pair in pairs)) for index in range(len(tricky_texts))]
+    assert unordered(link_counts(documents(spark, tricky_texts))) == unordered(expected)
+
+
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 10_000)
     tile_rows, find_links = [], jaccard_join._SelfJoin._links
@@ -113,4 +119,4 @@ def test_odd_rows(spark):
 
 
 def test_an_empty_table(spark):
-    assert similarity_classes(documents(spark, [])).collect() == []
+    assert similarity_classes(documents(spark, [])).collect() == link_counts(documents(spark, [])).collect() == []
