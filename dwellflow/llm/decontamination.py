@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellflow.llm.frames import map_texts, prepare_python_tasks
+from dwellflow.llm.frames import look_up, map_texts, prepare_python_tasks, row_key, unused_name
 from dwellflow.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from dwellflow.llm.simhash import MOST_VOTES, HammingIndex, RunningVotes
 from dwellflow.llm.words import in_slices, window_hashes, word_hashes
@@ -65,10 +65,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, with all their columns."""
-    for block, hits in enumerate(_hits_by_block(benchmark, settings)):
-        docs = (materialize(docs) if block else docs).where(F.size(hits) == 0)
-    return docs
+    """The rows in which `find_leaks` finds nothing, with all their columns.
+
+    The first block of the benchmark is a plain filter. Of further ones, only the keys of the leaking rows are stored.
+    """
+    first, *further = _hits_by_block(benchmark, settings)
+    kept = docs.where(F.size(first) == 0)
+    if not further:
+        return kept
+    found = (materialize(docs.where(F.size(hits) > 0).select(row_key().alias("key"))) for hits in further)
+    leaks = reduce(DataFrame.union, found).groupBy("key").agg(F.count("*").alias("n_rows"))
+    name = unused_name(docs, "leak")
+    return look_up(kept, row_key(), leaks, name).where(F.isnull(name)).drop(name)
 
 
 def plain_words(texts: pa.Array) -> Ragged:
