@@ -100,21 +100,26 @@ class RangeIndex:
 
     def _descend(self, shelves: "_Shelves", width: int, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Cut stretches of `width` rows into shorter ones, and follow those that hold a part of the search's page."""
+        for start in range(0, nodes.shape[1], _NODES_AT_ONCE):
+            portion = nodes[:, start : start + _NODES_AT_ONCE]
+            if width == 1:
+                yield portion[0], shelves.rows[portion[1]]
+            else:
+                yield from self._descend(shelves, width // _FAN_OUT, self._nodes_below(shelves, width, portion))
+
+    def _nodes_below(self, shelves: "_Shelves", width: int, nodes: np.ndarray) -> np.ndarray:
+        """One step of the descent, whose working arrays are freed before the next."""
         step = width // _FAN_OUT
-        for portion in range(0, nodes.shape[1], _NODES_AT_ONCE):
-            searches, firsts, skips, lasts = nodes[:, portion : portion + _NODES_AT_ONCE, None]
-            if not step:
-                yield searches[:, 0], shelves.rows[firsts[:, 0]]
-                continue
-            depths = np.arange(self._row_count) - shelves.starts
-            inside = np.flatnonzero(np.isin(shelves.starts + depths // width * width, firsts))
-            children = firsts + step * np.arange(_FAN_OUT)
-            counts = self._count(shelves.rows[inside], inside - depths[inside] % step, searches, children)
-            counts *= children < shelves.ends[firsts]
-            before = counts.cumsum(axis=1) - counts
-            is_on_page = np.maximum(before, skips) < np.minimum(before + counts, lasts)
-            below = np.stack(np.broadcast_arrays(searches, children, skips - before, lasts - before))
-            yield from self._descend(shelves, step, below[:, is_on_page])
+        searches, firsts, skips, lasts = nodes[:, :, None]
+        depths = np.arange(self._row_count) - shelves.starts
+        inside = np.flatnonzero(np.isin(shelves.starts + depths // width * width, firsts))
+        children = firsts + step * np.arange(_FAN_OUT)
+        counts = self._count(shelves.rows[inside], inside - depths[inside] % step, searches, children)
+        counts *= children < shelves.ends[firsts]
+        before = counts.cumsum(axis=1) - counts
+        is_on_page = np.maximum(before, skips) < np.minimum(before + counts, lasts)
+        below = np.broadcast_arrays(searches, children, skips - before, lasts - before)
+        return np.stack([values[is_on_page] for values in below])
 
 
 class _Shelves(NamedTuple):

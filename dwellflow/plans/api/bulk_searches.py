@@ -2,15 +2,18 @@
 
 The ads are cut into *blocks* by ranges of ids. Every search is counted against an index of each block, whatever its
 bounds. The running counts tell in which blocks its page lies, however deep, and only there are its ids picked out.
-The work is that of sorting the ads, and a few steps for each search and block.
+A task indexes its block one *slice* at a time and hands on ids as it finds them, so its memory depends neither on the
+size of the block nor on that of the pages. The work is that of sorting the ads, and a few steps per search and slice.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellflow.operators.lineage import materialize, measure
@@ -24,8 +27,11 @@ from dwellflow.sources.warehouse import Warehouse
 # About how many ads and searches meet in one task.
 BLOCK_ADS = 1_000_000
 BATCH_SEARCHES = 250_000
+# At most so many of a task's ads are indexed at once.
+SLICE_ADS = 125_000
 
 _COLUMNS = Columns(EQUALITY_FILTERS, "price", "area")
+_RUN_KEY = ("block", "batch", "is_ad")
 
 
 def answer_ad_searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +54,16 @@ def answer_ad_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     batch_count = max(1, math.ceil(figures["rows"] / BATCH_SEARCHES))
 
-    def meet(rows: DataFrame, visits: DataFrame, task: Callable, schema: str) -> DataFrame:
+    def meet(rows: DataFrame, visits: DataFrame, task: Callable, schema: str, *ad_order: Column) -> DataFrame:
         copies = rows.withColumn("batch", F.expr(f"explode(sequence(0, {batch_count - 1}))"))
-        dealt = visits.withColumn("batch", F.expr(f"pmod(hash(search_no), {batch_count})"))
-        return copies.groupBy("block", "batch").cogroup(dealt.groupBy("block", "batch")).applyInArrow(task, schema)
+        dealt = visits.selectExpr("block", f"pmod(hash(search_no), {batch_count}) AS batch", "struct(*) AS search")
+        return (
+            copies.unionByName(dealt, allowMissingColumns=True)
+            .repartition("block", "batch")
+            .withColumn("is_ad", F.isnull("search"))
+            .sortWithinPartitions(*_RUN_KEY, *ad_order)
+            .mapInArrow(partial(_visit_blocks, task, SLICE_ADS), schema)
+        )
 
     flat = searches.select("search_no", "search.*")
     everywhere = flat.withColumn("block", F.expr(f"explode(sequence(0, {block_count - 1}))"))
@@ -64,7 +76,7 @@ def answer_ad_searches(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({name: F.col(name) - F.col("before") for name in ("skip", "last")})
     )
     paged_blocks = blocks.join(as_lookup(on_pages.select("block").distinct()), "block", "left_semi")
-    pages = meet(paged_blocks, on_pages, _pick, "search_no bigint, ad_id bigint")
+    pages = meet(paged_blocks, on_pages, _pick, "search_no bigint, ad_id bigint", F.asc_nulls_last("ad_id"))
     totals = counts.groupBy("search_no").agg(F.sum("size").alias("size"))
     listed = pages.groupBy("search_no").agg(F.expr("sort_array(collect_list(ad_id)) AS ids"))
     answers = searches.join(totals, "search_no").join(listed, "search_no", "left")
@@ -73,17 +85,53 @@ def answer_ad_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _count(ads: pa.Table, searches: pa.Table) -> pa.Table:
-    sizes = RangeIndex(ads, searches, _COLUMNS).counts() if len(ads) and len(searches) else np.zeros(len(searches), int)
-    return searches.select(["search_no", "block"]).append_column("size", [sizes]).filter(sizes > 0)
+def _visit_blocks(task: Callable, slice_ads: int, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give the task each batch of searches, with the slices of the block whose ads follow it."""
+    searches, searched = None, None
+    for (block, batch, is_ad), runs in groupby(_runs(rows), lambda run: [run[name][0].as_py() for name in _RUN_KEY]):
+        if not is_ad:
+            searches = pa.Table.from_batches(pa.RecordBatch.from_struct_array(run["search"]) for run in runs)
+            searched = block, batch
+        elif searched == (block, batch):
+            for result in task(_slices((run.drop_columns("search") for run in runs), slice_ads), searches):
+                yield from result.to_batches()
 
 
-def _pick(ads: pa.Table, searches: pa.Table) -> pa.Table:
-    names = ["search_no", "ad_id"]
-    picked = [pa.table([pa.array([], pa.int64())] * 2, names)]
-    if len(searches):
-        ads = ads.sort_by("ad_id")
-        index = RangeIndex(ads, searches, _COLUMNS)
-        for asking, found in index.pages(searches["skip"].to_numpy(), searches["last"].to_numpy()):
-            picked.append(pa.table([searches["search_no"].take(asking), ads["ad_id"].take(found)], names))
-    return pa.concat_tables(picked)
+def _runs(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, cut wherever the block, the batch or the kind of row changes."""
+    for part in rows:
+        keys = np.stack([part[name].to_numpy(zero_copy_only=False) for name in _RUN_KEY])
+        cuts = 1 + np.flatnonzero(np.diff(keys).any(axis=0))
+        yield from (part[start:end] for start, end in pairwise([0, *cuts, len(part)]))
+
+
+def _slices(runs: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows in tables of the given size; the last may be shorter."""
+    held, room = [], size
+    for run in runs:
+        while len(run) >= room:
+            yield pa.Table.from_batches([*held, run[:room]])
+            run, held, room = run[room:], [], size
+        held.append(run)
+        room -= len(run)
+    if room < size:
+        yield pa.Table.from_batches(held)
+
+
+def _count(slices: Iterable[pa.Table], searches: pa.Table) -> Iterator[pa.Table]:
+    sizes = sum(RangeIndex(ads, searches, _COLUMNS).counts() for ads in slices)
+    yield searches.select(["search_no", "block"]).append_column("size", [sizes]).filter(sizes > 0)
+
+
+def _pick(slices: Iterable[pa.Table], searches: pa.Table) -> Iterator[pa.Table]:
+    """The ids on the searches' pages, from slices in the order of their ids. A search leaves once its page is done."""
+    skips, lasts = searches["skip"].to_numpy(), np.minimum(searches["last"].to_numpy(), searches["size"].to_numpy())
+    for ads in slices:
+        sizes = RangeIndex(ads, searches, _COLUMNS).counts()
+        is_here, goes_on = np.maximum(skips, 0) < np.minimum(lasts, sizes), lasts > sizes
+        if len(here := searches.filter(is_here)):
+            for asking, found in RangeIndex(ads, here, _COLUMNS).pages(skips[is_here], lasts[is_here]):
+                yield pa.table({"search_no": here["search_no"].take(asking), "ad_id": ads["ad_id"].take(found)})
+        if not goes_on.any():
+            return
+        searches, skips, lasts = searches.filter(goes_on), (skips - sizes)[goes_on], (lasts - sizes)[goes_on]

@@ -1,11 +1,13 @@
 """Bulk calls against a replay of one call after another."""
 
 import json
+import tracemalloc
+from collections.abc import Iterator
 from random import Random
 
 import pytest
 
-from dwellflow.plans.api import place_changes, plain_sql
+from dwellflow.plans.api import bulk_searches, place_changes, plain_sql
 from dwellflow.plans.api.answers import answer_api_calls
 from dwellflow.plans.api.bulk_searches import answer_ad_searches
 from dwellflow.plans.api.changes import apply_ad_requests, apply_report_requests
@@ -15,7 +17,17 @@ from dwellflow.plans.api.searches import AdFilter, search_ads
 from dwellflow.plans.api.validation import BODIES, validate_request_bodies
 from dwellflow.sources.schemas import FULL_REPORT_SCHEMA
 from dwellflow.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, at, by_key, count_inputs, run_sql, stopped_at, write_file, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_key,
+    count_inputs,
+    run_sql,
+    settings,
+    stopped_at,
+    write_file,
+    write_tables,
+)
 
 OWN_AND_PARENT_CODE = {
     "regions": ("region_insee_code", None),
@@ -195,6 +207,41 @@ def test_searches_with_free_bounds_and_deep_pages(spark, tmp_path, monkeypatch):
     assert_same_rows(answer_ad_searches(spark, folder), run_sql(folder, plain_sql.ANSWER_AD_SEARCHES))
 
 
+@pytest.mark.parametrize(("slice_ads", "arrow_rows"), [(7, "10000"), (32, "16")])
+def test_searches_stay_exact_when_their_pages_run_over_slices(spark, awkward_dir, monkeypatch, slice_ads, arrow_rows):
+    monkeypatch.setattr("dwellflow.plans.api.bulk_searches.BLOCK_ADS", 150)
+    monkeypatch.setattr("dwellflow.plans.api.bulk_searches.BATCH_SEARCHES", 40)
+    monkeypatch.setattr("dwellflow.plans.api.bulk_searches.SLICE_ADS", slice_ads)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": arrow_rows}):
+        assert_same_rows(answer_ad_searches(spark, awkward_dir), run_sql(awkward_dir, plain_sql.ANSWER_AD_SEARCHES))
+
+
+def test_searching_a_large_block_takes_little_python_memory(spark, tmp_path, monkeypatch):
+    ads = spark.range(900_000).selectExpr("id AS ad_id", "id * 1D AS price", "id % 100 * 1D AS area")
+    ads.write.parquet(str(tmp_path / "property_ads.parquet"))
+    wanted = {"min_price": 100.0, "min_area": 50.0, "skip_rows": 400_000, "page_size": 2}
+    write_file(tmp_path, "api_requests", [call(1, "GET", "property_ads", query_params=wanted)])
+    peaks = tmp_path / "peaks.txt"
+
+    def traced(task):
+        def run(ads, searches):
+            tracemalloc.start()
+            result = task(ads, searches)
+            result = list(result) if isinstance(result, Iterator) else result
+            with peaks.open("a") as log:
+                print(tracemalloc.get_traced_memory()[1], file=log)
+            tracemalloc.stop()
+            return result
+
+        return run
+
+    for name in ("_count", "_pick"):
+        monkeypatch.setattr(bulk_searches, name, traced(getattr(bulk_searches, name)))
+    expected = [{"request_id": 1, "match_count": 449_950, "page_ids": "800150,800151"}]
+    assert_same_rows(answer_ad_searches(spark, str(tmp_path)), expected)
+    assert max(map(int, peaks.read_text().split())) < 40 * 2**20
+
+
 def answer_one_by_one(folder):
     rows = {("property_ads", ad["ad_id"]): ad | {"row_id": ad["ad_id"]} for ad in run_sql(folder, "FROM property_ads")}
     for report in run_sql(folder, "FROM run_reports"):
