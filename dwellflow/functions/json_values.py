@@ -35,15 +35,20 @@ class Member(NamedTuple):
         spelling: the content of a JSON string, or the JSON text of another value; null if absent or JSON null.
         variant: the value with its JSON type. It is costly, so forms look at it only where the spelling
             leaves doubt, as between ``true`` and ``"true"``.
+        may_be_nested: a cheap condition that every list and object meets, which saves looks at the variant.
     """
 
     spelling: str
     variant: str
+    may_be_nested: str = "true"
 
     @property
     def is_string(self) -> str:
         """Whether the member is a JSON string."""
-        return f"(schema_of_variant({self.variant}) = 'STRING')"
+        # The schema of a deep list or object overflows the stack. These casts spot both by their first level.
+        casts = (f"try_cast({self.variant} AS {kind}) IS NOT NULL" for kind in ("array<boolean>", "struct<_: boolean>"))
+        is_nested = f"{self.may_be_nested} AND ({' OR '.join(casts)})"
+        return f"if({is_nested}, false, schema_of_variant({self.variant}) = 'STRING')"
 
     def matches(self, pattern: str) -> str:
         """Whether the spelling matches a regular expression."""

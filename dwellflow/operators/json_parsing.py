@@ -57,7 +57,7 @@ def parse_objects(rows: DataFrame, column: str, forms: Mapping[str, js.Form]) ->
             members[key] = js.of_variant(f"_object.{key}")
         else:
             layout.append(f"{key}: string")
-            members[key] = js.Member(f"_object.{key}", _typed_member(key))
+            members[key] = js.Member(f"_object.{key}", _typed_member(key), f"left(_object.{key}, 1) IN ('[', '{{')")
 
     parsed = _with_readable_text(rows, column).withColumn("_sealed", _sealed(f"struct<{', '.join(layout)}>"))
     objects = parsed.selectExpr(*rows.columns, _READABLE, f"{_unsealed(column, '{}.seal')} AS _object")

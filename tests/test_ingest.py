@@ -201,6 +201,17 @@ def test_huge_unknown_members_do_not_matter(spark, tmp_path):
     assert [row.verdict for row in verdicts.collect()] == ["accepted"] * 3 + ["invalid_json", "filter_conditions"]
 
 
+def test_many_deep_members_are_told_from_text_without_failing(spark, tmp_path):
+    # Deliberately absurd city codes, made up for the test.
+    codes = ["[" * 2400 + "]" * 2400, '{"_": ' * 2400 + "1" + "}" * 2400] * 100
+    log = [
+        row | {"payload": f'{json.dumps(SALE)[:-1]}, "city_insee_code": {code}}}'}
+        for row, code in zip(messages([(SALES, {})] * len(codes)), codes, strict=True)
+    ]
+    verdicts = classify_messages(spark, write_tables(tmp_path, ad_messages=log))
+    assert [row.verdict for row in verdicts.collect()] == ["filter_conditions"] * len(codes)
+
+
 def test_a_new_crawl_writes_only_its_own_source_and_the_scheduler_reads_only_that(spark, awkward_copy):
     store = Warehouse(spark, awkward_copy)
     store_crawl_runs(spark, store.root, store.root)
